@@ -24,7 +24,7 @@ from strandline.operators.taxonomy import profile_chunks
 from strandline.jobs.stages import Stages
 from strandline.runtime import concurrently, materialize
 from strandline.sources import matrices, profiles
-from strandline.sources.tables import read_table, store, store_all
+from strandline.sources.tables import read_table, source_digest, store, store_all
 from strandline.sources.versions import new_version
 
 STAGES = ("quality", "clean", "profile", "merge", "model", "compare")
@@ -169,13 +169,14 @@ def community_workflow(
     def compare(folder: str) -> None:
         _write_comparison(stored.table("merge", "species_abundance"), runs, folder, PERMUTATIONS, seed)
 
-    stored.run("quality", quality, uses=[raw])
-    stored.run("clean", clean, uses=[raw, rules, reads_per_chunk])
-    stored.run("profile", profile, needs=["clean"], uses=[genes])
+    reads_digest = source_digest(spark, reads)
+    stored.run("quality", quality, uses=[reads_digest])
+    stored.run("clean", clean, uses=[reads_digest, rules, reads_per_chunk])
+    stored.run("profile", profile, needs=["clean"], uses=[source_digest(spark, markers)])
     stored.run("merge", merge, needs=["profile"])
     concurrently(
         spark,
-        lambda: stored.run("model", model, needs=["merge"], uses=[runs]),
-        lambda: stored.run("compare", compare, needs=["merge"], uses=[runs, seed]),
+        lambda: stored.run("model", model, needs=["merge"], uses=[source_digest(spark, manifest)]),
+        lambda: stored.run("compare", compare, needs=["merge"], uses=[source_digest(spark, manifest), seed]),
     )
     return stored.table("model", "species_summary")

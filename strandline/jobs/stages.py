@@ -25,13 +25,12 @@ class Stages:
         self._finished: dict[str, str] = {}
 
     def run(self, name: str, write: Callable[[str], None], needs: Sequence[str] = (), uses: Sequence = ()) -> None:
-        """Call `write(folder)` if the stage is chosen and not finished. `uses` lists input tables and settings."""
+        """Call `write(folder)` if the stage is chosen and not finished. `uses` lists settings and input digests."""
         if missing := [stage for stage in needs if stage not in self._finished]:
             if name in self._chosen:
                 raise ValueError(f"stage {name} needs {', '.join(missing)} to be run first")
             return
-        basis = [self._finished[stage].rpartition("/")[2] for stage in needs]
-        basis += [sorted(used.inputFiles()) if isinstance(used, DataFrame) else used for used in uses]
+        basis = [*(self._finished[stage].rpartition("/")[2] for stage in needs), *uses]
         fingerprint = hashlib.sha256(repr(basis).encode()).hexdigest()[:16]
         newest = finished_versions(self._spark, f"{self._out}/{name}")[-1:]
         if newest and newest[0].label == fingerprint:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.operators import classifiers, metrics
+from strandline.operators.classifiers import VariantModel
 from strandline.operators.exploration import profile_columns
-from strandline.operators.forests import Forest, ForestSettings
+from strandline.operators.forests import ForestSettings
 from strandline.operators.joins import lookup, with_totals
 from strandline.operators.splits import N_FOLDS, SPLIT_SEED
 from strandline.operators.variants import (
@@ -23,6 +24,7 @@ from strandline.operators.variants import (
 )
 from strandline.runtime import concurrently, materialize
 from strandline.sources.delimited import write_delimited
+from strandline.sources.models import load_model, save_model
 from strandline.sources.tables import read_table, store, store_all
 from strandline.sources.versions import new_version
 
@@ -84,12 +86,12 @@ def compare_classifiers(
     encoded = read_features(spark, variants)
     is_test, label = F.col("is_test"), F.col("label")
 
-    def train_and_score(name: str, folder: str) -> tuple[Forest, DataFrame, DataFrame]:
+    def train_and_score(name: str, folder: str) -> tuple[VariantModel, DataFrame, DataFrame]:
         split = classifiers.split_variants(encoded, FEATURE_SETS[name], split_seed).withColumn("model_name", F.lit(name))
-        model = classifiers.fit_variants(split.where(~is_test), FEATURE_SETS[name], forest)
-        scored = classifiers.score_variants(model, split.where(is_test), FEATURE_SETS[name])
+        model = VariantModel.fit(split.where(~is_test), FEATURE_SETS[name], forest)
+        scored = model.score(split.where(is_test))
         held_out = scored.select("model_name", "row_id", label.alias("true_label"), "prediction", "score")
-        held_out, _ = concurrently(spark, lambda: materialize(held_out), lambda: model.save(spark, f"{folder}/models/{name}"))
+        held_out, _ = concurrently(spark, lambda: materialize(held_out), lambda: save_model(spark, model, f"{folder}/models/{name}"))
         sizes = split.agg(
             F.lit(name).alias("model_name"),
             F.count_if(~is_test).alias("n_train"),
@@ -117,7 +119,7 @@ def compare_classifiers(
 
 def _save_scorer(variants: DataFrame, folder: str, forest: ForestSettings) -> None:
     model = classifiers.fit_for_scoring(encode_features(clean_variants(variants)), SCORING_FEATURES, forest)
-    model.save(variants.sparkSession, f"{folder}/model")
+    save_model(variants.sparkSession, model, f"{folder}/model")
 
 
 def train_scorer(spark: SparkSession, variants: str, out: str, forest: ForestSettings = ForestSettings()) -> None:
@@ -138,6 +140,5 @@ def score_uncertain(spark: SparkSession, variants: str, out: str, forest: Forest
     uncertain = germline_substitutions(table).where(F.col("clinical_significance") == UNCERTAIN)
     with new_version(spark, out) as folder:
         _save_scorer(table, folder, forest)
-        model = Forest.load(spark, f"{folder}/model")
-        scored = classifiers.score_variants(model, encode_features(uncertain, "allele_id"), SCORING_FEATURES)
+        scored = load_model(spark, f"{folder}/model").score(encode_features(uncertain, "allele_id"))
         return store(scored.select("row_id", "allele_id", "score", "prediction"), f"{folder}/scores")

@@ -1,8 +1,8 @@
 """Finding each sample's adapter from its reads alone.
 
-A read runs into the adapter wherever its insert ends, so the adapter's first bases follow all four bases about
-equally often, and they occur on one strand only. A stretch of a genome, however common, nearly always follows
-the same base and is read on both strands. That contrast picks the seed; a consensus of the reads extends it.
+A read runs into the adapter wherever its insert ends, so the adapter's first bases follow ever different bases,
+and they occur on one strand only. A stretch of a genome, however common, has one or a few contexts and is read
+on both strands. That contrast picks the seed; a consensus of the reads that hold it extends it.
 """
 
 import numpy as np
@@ -18,9 +18,10 @@ from strandline.operators.read_quality import base_counts
 from strandline.runtime import materialize
 
 SEED_LENGTH = 12
-# Occurrences that must follow another base than the seed's most usual one, as a number and as a share.
-MIN_VARIED = 3
-MIN_VARIED_SHARE = 0.25
+# A seed's context is the few bases before it.
+CONTEXT_LENGTH = 4
+MIN_CONTEXTS = 4
+MAX_ONE_CONTEXT_SHARE = 0.6
 MAX_OTHER_STRAND_SHARE = 0.1
 MAX_SINGLE_BASE_SHARE = 0.6
 MIN_CONSENSUS_READS = 3
@@ -30,40 +31,44 @@ _FILLER = "(?:A{8}|C{8}|G{8}|T{8}).*"
 
 
 def _seeds_in_context(letters: Letters) -> np.ndarray:
-    """Codes made of a seed in its canonical orientation, then one bit of strand, then the base before it."""
-    codes = Kmers(SEED_LENGTH + 1, BASES, both_strands=False).codes(letters)
-    seed, before = codes & (4**SEED_LENGTH - 1), codes >> 2 * SEED_LENGTH
+    """Codes made of a seed in its canonical orientation, then one bit of strand, then its context."""
+    codes = Kmers(CONTEXT_LENGTH + SEED_LENGTH, BASES, both_strands=False).codes(letters)
+    seed, context = codes & (4**SEED_LENGTH - 1), codes >> 2 * SEED_LENGTH
     opposite = reverse_complement_codes(seed, SEED_LENGTH)
-    return np.minimum(seed, opposite) << 3 | (opposite < seed) << 2 | before
+    return (2 * np.minimum(seed, opposite) + (opposite < seed)) << 2 * CONTEXT_LENGTH | context
 
 
 def _varied_seeds(_: dict, codes: np.ndarray, counts: np.ndarray) -> dict:
-    runs = run_offsets(codes >> 3)
-    table = np.zeros((len(runs) - 1, 2, len(BASES)), np.int64)
-    table[np.repeat(np.arange(len(table)), np.diff(runs)), codes >> 2 & 1, codes & 3] = counts
-    totals = table.sum(axis=2)
-    varied = totals - table.max(axis=2)
-    row, strand = np.nonzero(varied >= MIN_VARIED)
-    canonical = codes[runs[row]] >> 3
-    seed = np.where(strand, reverse_complement_codes(canonical, SEED_LENGTH), canonical)
+    """The evidence for each seed that has enough contexts, from sorted codes."""
+    runs = run_offsets(codes >> 2 * CONTEXT_LENGTH)
+    stranded, totals = codes[runs[:-1]] >> 2 * CONTEXT_LENGTH, np.add.reduceat(counts, runs[:-1])
+    varied = np.flatnonzero(np.diff(runs) >= MIN_CONTEXTS)
+    seeds, is_flipped = stranded[varied] >> 1, stranded[varied] & 1
+    twins = np.searchsorted(stranded[:-1], stranded[varied] ^ 1)
     return {
-        "seed": spell_kmers(seed, SEED_LENGTH).to_arrow(),
-        "n": totals[row, strand],
-        "n_varied": varied[row, strand],
-        "n_other_strand": totals[row, 1 - strand],
+        "seed": spell_kmers(np.where(is_flipped, reverse_complement_codes(seeds, SEED_LENGTH), seeds), SEED_LENGTH).to_arrow(),
+        "n": totals[varied],
+        "n_contexts": np.diff(runs)[varied],
+        "n_bases_before": np.bitwise_count(np.bitwise_or.reduceat(1 << (codes & 3), runs[:-1])[varied]),
+        "n_in_one_context": np.maximum.reduceat(counts, runs[:-1])[varied],
+        "n_other_strand": totals[twins] * (stranded[twins] == stranded[varied] ^ 1),
     }
 
 
 def adapter_seeds(reads: DataFrame) -> DataFrame:
-    """The first SEED_LENGTH bases of the adapter as `seed`, for the samples that show one."""
-    columns = "seed string, n long, n_varied long, n_other_strand long"
+    """The first SEED_LENGTH bases of the adapter as `seed`, for the samples that show one.
+
+    A stretch that starts just inside the adapter may have as many contexts, but always the same base before it.
+    """
+    columns = "seed string, n long, n_contexts long, n_bases_before long, n_in_one_context long, n_other_strand long"
     commonest_base = F.greatest(*[count_letters(F.col("seed"), base) for base in BASES])
-    candidates = count_codes(reads, _seeds_in_context, _varied_seeds, columns, detail_bits=3).where(
-        (F.col("n_varied") >= MIN_VARIED_SHARE * F.col("n"))
+    candidates = count_codes(reads, _seeds_in_context, _varied_seeds, columns, 2 * CONTEXT_LENGTH + 1).where(
+        (F.col("n_in_one_context") <= MAX_ONE_CONTEXT_SHARE * F.col("n"))
         & (F.col("n_other_strand") <= MAX_OTHER_STRAND_SHARE * F.col("n"))
         & (commonest_base <= MAX_SINGLE_BASE_SHARE * SEED_LENGTH)
     )
-    return candidates.groupBy("sample_id").agg(F.max(F.struct("n_varied", "n", "seed"))["seed"].alias("seed"))
+    best = F.max(F.struct("n_contexts", "n_bases_before", "n", "seed"))
+    return candidates.groupBy("sample_id").agg(best["seed"].alias("seed"))
 
 
 def with_detected_adapter(reads: DataFrame) -> DataFrame:

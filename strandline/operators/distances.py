@@ -69,26 +69,32 @@ def bray_curtis_of_changed(samples: DataFrame) -> DataFrame:
     return _sample_pairs(copies.where(F.col("row_block") < n_first))
 
 
-def gower_centre(samples: DataFrame) -> DataFrame:
-    """The upper triangle of -d^2/2 with row and column means taken out.
+def with_centring(samples: DataFrame) -> DataFrame:
+    """Add `shift`: the mean of the sample's row of -d^2/2, less half the mean of the whole matrix.
 
-    The tiles are computed twice, for the means and for the entries, which is cheaper than shuffling all pairs.
+    Computing the tiles once for these means and again for their use is cheaper than shuffling all pairs.
     """
 
     def row_sums(tile: Tile) -> Iterator[dict]:
         for rows, _, matrix in tile.both_ways(bray_curtis_of(tile) ** 2 / -2):
             yield {"sample_id": rows["id"].combine_chunks(), "total": matrix.sum(axis=1)}
 
-    def centred(tile: Tile) -> Iterator[dict]:
-        shifts = tile.rows["shift"].to_numpy()[:, None] + tile.columns["shift"].to_numpy()
-        yield tile.entries(bray_curtis_of(tile) ** 2 / -2 - shifts, with_self=True)
-
-    samples = materialize(samples)
     partial = map_tiles(sample_tiles(samples), row_sums, "sample_id string, total double")
     sums = materialize(partial.groupBy("sample_id").agg(F.sum("total").alias("total")))
     sums = with_totals(sums, sums.agg(F.avg("total").alias("mean_total"), F.count("*").alias("n")))
-    shifts = sums.select("sample_id", ((F.col("total") - F.col("mean_total") / 2) / F.col("n")).alias("shift"))
-    entries = map_tiles(sample_tiles(samples.join(shifts, "sample_id")), centred, _ENTRY)
+    shift = (F.col("total") - F.col("mean_total") / 2) / F.col("n")
+    return materialize(samples.join(sums.select("sample_id", shift.alias("shift")), "sample_id"))
+
+
+def centred_of(tile: Tile) -> np.ndarray:
+    """A tile of -d^2/2 with row and column means taken out, for samples that went through `with_centring`."""
+    return bray_curtis_of(tile) ** 2 / -2 - tile.rows["shift"].to_numpy()[:, None] - tile.columns["shift"].to_numpy()
+
+
+def gower_centre(samples: DataFrame) -> DataFrame:
+    """The upper triangle of the double-centred matrix, diagonal included."""
+    copies = sample_tiles(with_centring(samples))
+    entries = map_tiles(copies, lambda tile: [tile.entries(centred_of(tile), with_self=True)], _ENTRY)
     return entries.toDF("sample_a", "sample_b", "centered")
 
 

@@ -16,13 +16,7 @@ def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     return rows.withColumn("_totals", totals.select(F.struct("*")).scalar()).select(*rows.columns, "_totals.*")
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, among which one key may be very common, to a smaller table, as an inner or left join.
 
     The table is measured first. If it is small it is broadcast and `rows` stay where they are. Otherwise
@@ -30,7 +24,7 @@ def lookup(
     """
     table = materialize(table)
     n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if n_bytes <= max_broadcast_bytes:
+    if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how) if on else with_totals(rows, table)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

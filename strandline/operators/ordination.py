@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.operators import tiles
-from strandline.operators.distances import bray_curtis_of, in_blocks
+from strandline.operators.distances import bray_curtis_of, centred_of, in_blocks, with_centring
 from strandline.operators.joins import with_totals
 from strandline.operators.partials import fold_groups
 from strandline.operators.tiles import Tile, block_count, map_tiles, to_tiles
@@ -29,13 +29,10 @@ SEARCH_WIDTH = 48
 TOLERANCE = 1e-7
 MAX_PASSES = 200
 _AXES = "sample_id string, axis int, eigenvalue double, trace double, loading double"
+_SPACE = "ids array<string>, space binary, products array<double>"
 _TILE = ["row_block", "column_block"]
 
 
-def _similarity(tile: Tile) -> np.ndarray:
-    return bray_curtis_of(tile) ** 2 / -2
-
-
 def _axis_rows(ids: pa.Array, values: np.ndarray, vectors: np.ndarray, trace: float) -> Iterator[dict]:
     for axis, value in enumerate(values):
         constants = {"axis": axis + 1, "eigenvalue": value, "trace": trace}
@@ -44,7 +41,7 @@ def _axis_rows(ids: pa.Array, values: np.ndarray, vectors: np.ndarray, trace: fl
 
 def _solve_in_one_tile(samples: DataFrame, n_axes: int) -> DataFrame:
     def decompose(tile: Tile) -> Iterator[dict]:
-        matrix = _similarity(tile)
+        matrix = bray_curtis_of(tile) ** 2 / -2
         matrix += matrix.mean() - matrix.mean(axis=0) - matrix.mean(axis=1, keepdims=True)
         values, vectors = np.linalg.eigh(matrix)
         return _axis_rows(tile.rows["id"].combine_chunks(), values[::-1][:n_axes], vectors[:, ::-1], matrix.trace())
@@ -53,7 +50,7 @@ def _solve_in_one_tile(samples: DataFrame, n_axes: int) -> DataFrame:
 
 
 class _Step(NamedTuple):
-    """How to get on from a search space [1, V, AV], as coefficients of its columns."""
+    """How to get on from a search space [V, BV], as coefficients of its columns."""
 
     eigenvalues: np.ndarray
     basis: np.ndarray
@@ -92,7 +89,7 @@ def _advance(space: DataFrame, matrix: DataFrame, step: _Step, n_blocks: int) ->
                 product = product + _matrix(row["product"], n_new)
             else:
                 ids, old = row["ids"], _matrix(row["space"], width)
-        basis = np.hstack([old[:, :1], old @ step.basis, old @ step.directions])
+        basis = np.hstack([old @ step.basis, old @ step.directions])
         new = np.hstack([basis, old @ step.image, product])
         yield {"ids": [ids], "space": [new.tobytes()], "products": [(basis.T @ new).ravel()]}
 
@@ -102,65 +99,59 @@ def _advance(space: DataFrame, matrix: DataFrame, step: _Step, n_blocks: int) ->
     )
     products = matrix.join(operands.hint("merge"), _TILE).mapInArrow(multiply, "block int, product binary")
     parts = space.select("block", "ids", "space").unionByName(products, allowMissingColumns=True)
-    return materialize(fold_groups(parts, ["block"], extend, "ids array<string>, space binary, products array<double>"))
+    return materialize(fold_groups(parts, ["block"], extend, _SPACE))
 
 
-def _inner_products(space: DataFrame, n_vectors: int) -> np.ndarray:
-    """[1, V]' [1, V, AV], summed over the blocks."""
+def _inner_products(space: DataFrame, n_vectors: int) -> list[np.ndarray]:
+    """V'V and V'BV, summed over the blocks."""
     cells = space.select(F.posexplode("products")).groupBy("pos").agg(F.sum("col").alias("value"))
-    return cells.toArrow().sort_by("pos")["value"].to_numpy().reshape(n_vectors + 1, -1)
+    return np.hsplit(cells.toArrow().sort_by("pos")["value"].to_numpy().reshape(n_vectors, -1), 2)
 
 
-def _best_axes(products: np.ndarray, width: int) -> _Step:
-    """The Rayleigh-Ritz axes of a search space, and the centred residuals of the best as new directions."""
-    n = len(products) - 1
-    gram, projected = products[1:, 1 : n + 1], products[1:, n + 1 :]
-    scale = 1 / np.sqrt(np.maximum(gram.diagonal(), np.finfo(float).tiny))
+def _best_axes(gram: np.ndarray, projected: np.ndarray, width: int) -> _Step:
+    """The Rayleigh-Ritz axes of a search space, with the residuals of the best as new directions."""
+    scale = 1 / np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), np.inf))
     weights, turn = np.linalg.eigh(gram * scale * scale[:, None])
     independent = weights > 1e-9 * weights[-1]
     orthonormal = scale[:, None] * turn[:, independent] / np.sqrt(weights[independent])
     values, vectors = np.linalg.eigh(orthonormal.T @ (projected + projected.T) @ orthonormal / 2)
     values, axes = values[::-1][: 2 * width], orthonormal @ vectors[:, ::-1][:, : 2 * width]
-    none = np.zeros_like(axes)
-    basis, image = np.vstack([none[:1], axes, none]), np.vstack([none[:1], none, axes])
-    residuals = (image - basis * values)[:, :width]
-    residuals[0] -= products[0] @ residuals / products[0, 0]
-    return _Step(values, basis, image, residuals)
+    basis, image = np.vstack([axes, 0 * axes]), np.vstack([0 * axes, axes])
+    return _Step(values, basis, image, (image - basis * values)[:, :width])
+
 
+def _converge(space: DataFrame, matrix: DataFrame, width: int, n_blocks: int, n_axes: int) -> tuple[DataFrame, _Step]:
+    step = _Step(np.zeros(0), np.zeros((width, 0)), np.zeros((width, 0)), np.eye(width))
+    for _ in range(MAX_PASSES):
+        space, n_kept = _advance(space, matrix, step, n_blocks), len(step.eigenvalues)
+        gram, projected = _inner_products(space, n_kept + step.directions.shape[1])
+        residual = np.sqrt(gram.diagonal()[n_kept : n_kept + n_axes].max())
+        step = _best_axes(gram, projected, width)
+        if n_kept and residual <= TOLERANCE * step.eigenvalues[0]:
+            return space, step
+    raise RuntimeError(f"principal coordinates did not converge in {MAX_PASSES} passes")
 
-def _solve_by_iteration(samples: DataFrame, n_samples: int, n_axes: int) -> DataFrame:
-    n_blocks, width = block_count(n_samples), max(SEARCH_WIDTH, 2 * n_axes)
+
+def _solve_by_iteration(samples: DataFrame, n_blocks: int, n_axes: int) -> DataFrame:
+    width = max(SEARCH_WIDTH, 2 * n_axes)
 
     def entries(tile: Tile) -> Iterator[dict]:
-        similarity = _similarity(tile)
-        yield {"entries": [similarity.tobytes()], "total": [similarity.sum() * (1 if tile.on_diagonal else 2)]}
+        yield {"entries": [centred_of(tile).tobytes()]}
 
     def random_space(key: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         ids = pa.Table.from_batches(list(batches)).sort_by("id")["id"].to_pylist()
-        space = np.random.default_rng(key["block"]).standard_normal((len(ids), 1 + width))
-        space[:, 0] = 1
-        yield {"ids": [ids], "space": [space.tobytes()], "products": [space.sum(axis=0)]}
-
-    blocks = in_blocks(samples, n_blocks)
-    matrix = map_tiles(to_tiles(blocks, n_blocks), entries, "entries binary, total double", keep=_TILE)
+        space = np.random.default_rng(key["block"]).standard_normal((len(ids), width))
+        yield {"ids": [ids], "space": [space.tobytes()], "products": [[]]}
+
+    blocks = in_blocks(with_centring(samples), n_blocks)
+    trace = -2 * blocks.agg(F.sum("shift")).first()[0]
+    start = fold_groups(blocks.select("block", "id"), ["block"], random_space, _SPACE)
+    matrix = map_tiles(to_tiles(blocks, n_blocks), entries, "entries binary", keep=_TILE)
+    # A cached table keeps its partitioning, so no pass shuffles the tiles. Lost ones are rebuilt from the samples.
     matrix = matrix.repartition(task_count(samples.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
-    matrix = matrix.persist(StorageLevel.DISK_ONLY)
+    matrix.persist(StorageLevel.DISK_ONLY)
     try:
-        trace = -matrix.agg(F.sum("total")).first()[0] / n_samples
-        columns = "ids array<string>, space binary, products array<double>"
-        space = materialize(fold_groups(blocks.select("block", "id"), ["block"], random_space, columns))
-        centred = np.vstack([-_inner_products(space, 0)[:, 1:] / n_samples, np.eye(width)])
-        step = _Step(np.zeros(0), centred[:, :0], centred[:, :0], centred)
-        for _ in range(MAX_PASSES):
-            space = _advance(space, matrix, step, n_blocks)
-            n_old = len(step.eigenvalues)
-            products = _inner_products(space, n_old + step.directions.shape[1])
-            residual = np.sqrt(products.diagonal()[1 + n_old :][:n_axes].max())
-            step = _best_axes(products, width)
-            if n_old and residual <= TOLERANCE * step.eigenvalues[0]:
-                break
-        else:
-            raise RuntimeError(f"principal coordinates did not converge in {MAX_PASSES} passes")
+        space, step = _converge(start, matrix, width, n_blocks, n_axes)
     finally:
         matrix.unpersist()
 
@@ -177,7 +168,7 @@ def principal_axes(samples: DataFrame, n_axes: int = 2) -> DataFrame:
     n_samples = samples.count()
     if n_samples <= tiles.ITEMS_PER_BLOCK:
         return materialize(_solve_in_one_tile(samples, n_axes))
-    return materialize(_solve_by_iteration(samples, n_samples, n_axes))
+    return materialize(_solve_by_iteration(samples, block_count(n_samples), n_axes))
 
 
 def coordinates(axes: DataFrame, n_axes: int = 2) -> DataFrame:

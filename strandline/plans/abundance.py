@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strandline.jobs import community, profiles
 from strandline.jobs.updates import ProfileStore
 from strandline.operators import abundance, cohort, taxonomy
+from strandline.plans.inputs import load_abundance, profile_inputs
 from strandline.runtime import fresh_folder
 from strandline.sources.tables import load, table_path
 from strandline.streaming.profiles import stream_profiles
@@ -40,14 +41,6 @@ summary AS (
     FROM titled GROUP BY ALL)"""
 
 
-def load_abundance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return community.read_abundance(spark, table_path(sf_dir, "chunk_profiles"))
-
-
-def profile_inputs(sf_dir: str) -> tuple[str, str]:
-    return table_path(sf_dir, "chunk_profiles"), table_path(sf_dir, "run_manifest")
-
-
 def download_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The URL, file name and target path of every single-end run."""
     return cohort.downloadable_runs(load(spark, sf_dir, "run_manifest")).drop("sample_title")

@@ -8,7 +8,8 @@ from strandline.jobs.updates import DistanceStore
 from strandline.operators import clustering, distances, diversity, linear_model, ordination
 from strandline.operators import permanova as permutation_tests
 from strandline.operators.cohort import titled_only, with_title
-from strandline.plans.abundance import load_abundance, profile_inputs, species_sql
+from strandline.plans.abundance import species_sql
+from strandline.plans.inputs import load_abundance, profile_inputs
 from strandline.runtime import fresh_folder
 from strandline.sources.tables import load
 

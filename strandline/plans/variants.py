@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from strandline.jobs import variants as jobs
 from strandline.operators import classifiers, exploration, metrics, splits
 from strandline.operators.abundance import species_vectors
-from strandline.operators.forests import Forest
+from strandline.operators.classifiers import VariantModel
 from strandline.operators.variants import FEATURE_SETS, clean_variants
-from strandline.plans.abundance import load_abundance
+from strandline.plans.inputs import load_abundance
 from strandline.runtime import concurrently, fresh_folder
 from strandline.sources.tables import load, table_path
 from strandline.streaming.variants import stream_scores
@@ -109,14 +109,14 @@ SELECT row_id, label, count(*) OVER () / count(DISTINCT label) OVER () / count(*
 FROM labelled"""
 
 
-def _train(spark: SparkSession, sf_dir: str, feature_set: str) -> tuple[Forest, DataFrame]:
+def _train(spark: SparkSession, sf_dir: str, feature_set: str) -> tuple[VariantModel, DataFrame]:
     split = classifiers.split_variants(_features(spark, sf_dir), FEATURE_SETS[feature_set])
-    return classifiers.fit_variants(split.where(~F.col("is_test")), FEATURE_SETS[feature_set]), split
+    return VariantModel.fit(split.where(~F.col("is_test")), FEATURE_SETS[feature_set]), split
 
 
 def _train_and_score(spark: SparkSession, sf_dir: str, feature_set: str) -> DataFrame:
-    scored = classifiers.score_variants(*_train(spark, sf_dir, feature_set), FEATURE_SETS[feature_set])
-    return scored.select("row_id", "label", "is_test", "score", "prediction")
+    model, split = _train(spark, sf_dir, feature_set)
+    return model.score(split).select("row_id", "label", "is_test", "score", "prediction")
 
 
 def forest_alleles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def forest_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each feature contributes to the allele forest and to the locus forest."""
     names = ["alleles", "locus"]
     trained = concurrently(spark, *[partial(_train, spark, sf_dir, name) for name in names])
-    return classifiers.importance_table(spark, {name: forest for name, (forest, _) in zip(names, trained)})
+    return classifiers.importance_table(spark, {name: model for name, (model, _) in zip(names, trained)})
 
 
 def tree_count_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:

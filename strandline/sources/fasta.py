@@ -10,13 +10,14 @@ from strandline.sources import text_files
 CONTIG_SUFFIX = ".contigs.fa"
 PROTEIN_SUFFIX = ".faa"
 LINE_WIDTH = 60
+_ID_TAG = "id="
 
 
 def _read_records(spark: SparkSession, folder: str, pattern: str, kind: str) -> DataFrame:
     """Records as `<kind>_id`, `sample_id`, `chunk`, `<kind>_name` and `seq`, which is null where there is none.
 
     Files are named `<sample>.*` or `<sample>_chunk_<n>*`, and are split between tasks at record boundaries.
-    A header whose first word is a number keeps it as its id. Other ids are hashed from file name and header.
+    Headers made by `header_with_id` keep their id. Others need not be unique, so their records are numbered.
     """
     scan = spark.read.text(folder, lineSep="\n>", pathGlobFilter=pattern)
     pieces = F.split(F.replace("value", F.lit("\r")), "\n", 2)
@@ -27,9 +28,9 @@ def _read_records(spark: SparkSession, folder: str, pattern: str, kind: str) ->
         F.replace(F.get(pieces, 1), F.lit("\n")).alias("seq"),
     )
     file_name, header = F.col("file_name"), F.col("header")
-    own_id = F.substring_index(header, " ", 1).try_cast("long")
+    own_id = F.regexp_extract(header, rf"^{_ID_TAG}(-?\d+)(?: |$)", 1).try_cast("long")
     return records.select(
-        F.coalesce(own_id, F.xxhash64(file_name, header)).alias(f"{kind}_id"),
+        F.coalesce(own_id, F.monotonically_increasing_id()).alias(f"{kind}_id"),
         text_files.sample_in_name(F.substring_index(file_name, text_files.CHUNK_MARK, 1)).alias("sample_id"),
         F.coalesce(text_files.chunk_in_name(file_name), F.lit(0)).alias("chunk"),
         F.when(own_id.isNull(), header).otherwise(F.regexp_replace(header, r"^\S+ ?", "")).alias(f"{kind}_name"),
@@ -47,6 +48,11 @@ def read_proteins(spark: SparkSession, folder: str) -> DataFrame:
     return _read_records(spark, folder, f"*{PROTEIN_SUFFIX}", "protein")
 
 
+def header_with_id(id_column: str, description: Column | str) -> Column:
+    """A header from which the readers above recover the record's id."""
+    return F.concat(F.lit(_ID_TAG), id_column, F.lit(" "), description)
+
+
 def write_fasta(rows: DataFrame, folder: str, suffix: str, header: Column, order: Sequence[str]) -> None:
     """Write `seq` under `header`, in one file per sample, or per sample and chunk if the rows have a `chunk`."""
     wrapped = F.regexp_extract_all("seq", F.lit(f"(?s).{{1,{LINE_WIDTH}}}"), 0)

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandline.runtime import concurrently, spread
 from strandline.sources import fasta, fastq, profiles
@@ -69,6 +70,17 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
 
 
+def _locate(spark: SparkSession, source: str) -> tuple[str, str]:
+    kind, _, path = source.partition(":")
+    return (kind, resolve(spark, path)) if kind in _FORMATS else ("parquet", resolve(spark, source))
+
+
+def source_digest(spark: SparkSession, source: str) -> int | None:
+    """A number that changes when a file of the source is added, removed or rewritten. No content is read."""
+    files = spark.read.format("binaryFile").load(_locate(spark, source)[1], recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def read_table(spark: SparkSession, table: str, source: str) -> DataFrame:
     """Open a table from `[format:]path`.
 
@@ -76,10 +88,7 @@ def read_table(spark: SparkSession, table: str, source: str) -> DataFrame:
     table of ingested `records`, contigs and proteins a folder of `fasta` files, and chunk profiles a folder of
     `profiles`.
     """
-    kind, _, path = source.partition(":")
-    if kind not in _FORMATS:
-        kind, path = "parquet", source
-    path = resolve(spark, path)
+    kind, path = _locate(spark, source)
     if kind == "parquet":
         rows = spark.read.schema(COLUMNS[table]).parquet(path)
     elif kind in _SEPARATORS:

@@ -5,6 +5,7 @@ version is the output, so a rerun replaces it in one step and a failed run leave
 ever deleted: how long superseded versions are kept is left to the storage's retention policy.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from strandline.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 LATEST = "latest"
 _MARKER = "_FINISHED-"
 _VERSION_PATH = re.compile(rf"(.*/version=(\d+)-\w+)(?:/{_MARKER}(.*))?")
@@ -44,6 +47,7 @@ def new_version(spark: SparkSession, folder: str, label: str = "run") -> Iterato
     path = f"{folder}/version={number:08d}-{uuid.uuid4().hex[:8]}"
     yield path
     filesystem.touch(spark, f"{path}/{_MARKER}{quote(label, safe='')}")
+    log.info("finished %s", path)
 
 
 def resolve(spark: SparkSession, path: str) -> str:

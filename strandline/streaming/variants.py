@@ -1,26 +1,35 @@
 """Jobs on variants as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from strandline.jobs.variants import SCORING_FEATURES
-from strandline.operators.classifiers import score_variants
-from strandline.operators.forests import Forest
 from strandline.operators.variants import encode_features, germline_substitutions
 from strandline.sources import filesystem
-from strandline.sources.versions import finished_versions, new_version, resolve
-from strandline.streaming.plumbing import Pace, append_rows, arriving
+from strandline.sources.models import load_model
+from strandline.sources.versions import finished_versions, new_version, read_versions, resolve
+from strandline.streaming.plumbing import Pace, arriving, run
+
+_SCORES = "row_id long, clinical_significance string, score double, prediction int"
 
 
 def stream_scores(spark: SparkSession, variants: str, model: str, out: str, pace: Pace = Pace()) -> DataFrame:
-    """Score arriving germline substitutions with a saved forest, appending to `table`.
+    """Score arriving germline substitutions with a saved forest, adding one version to `table` per batch.
 
     The first run copies the model into `out`, and every later run uses that copy, so one table never mixes the
     scores of two models.
     """
-    if not finished_versions(spark, f"{out}/model"):
-        with new_version(spark, f"{out}/model") as folder:
-            filesystem.copy(spark, resolve(spark, model), f"{folder}/forest")
-    forest = Forest.load(spark, f"{finished_versions(spark, f'{out}/model')[0].path}/forest")
+    pinned, table = f"{out}/model", f"{out}/table"
+    if not finished_versions(spark, pinned):
+        with new_version(spark, pinned) as folder:
+            filesystem.copy(spark, resolve(spark, model), f"{folder}/model")
+    scorer = load_model(spark, resolve(spark, f"{pinned}/latest/model"))
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id}"
+        if label not in {version.label for version in finished_versions(spark, table)}:
+            with new_version(spark, table, label) as folder:
+                scorer.score(batch).to(StructType.fromDDL(_SCORES)).write.parquet(f"{folder}/scores")
+
     substitutions = germline_substitutions(arriving(spark, "variant_summary", variants, pace))
-    scored = score_variants(forest, encode_features(substitutions, "clinical_significance"), SCORING_FEATURES)
-    return append_rows(scored.select("row_id", "clinical_significance", "score", "prediction"), out, [], pace)
+    run(spark, encode_features(substitutions, "clinical_significance").writeStream.foreachBatch(add_batch), out, pace)
+    return read_versions(spark, finished_versions(spark, table), "scores", _SCORES).drop("version_no")
