@@ -38,11 +38,6 @@ def reverse_complement(seq: Column) -> Column:
     return F.reverse(F.translate(seq, "ACGT", "TGCA"))
 
 
-def sequence_digest(seq: Column) -> list[Column]:
-    """A 128-bit fingerprint in two columns, which stands in for a whole sequence in a shuffle."""
-    return [F.xxhash64(F.lit(half), seq).alias(f"digest_{half}") for half in (1, 2)]
-
-
 def read_measures(seq: Column, qual: Column) -> Column:
     """A struct of per-read counts: `n_gc`, `n_uncalled`, `n_q20`, `n_q30` and `quality_sum`.
 

@@ -39,6 +39,11 @@ def floor_divide(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def digest(value: Column) -> list[Column]:
+    """A 128-bit fingerprint in two columns, which stands in for a long value in a shuffle."""
+    return [F.xxhash64(F.lit(half), value).alias(f"digest_{half}") for half in (1, 2)]
+
+
 def estimate_distinct(value: Column) -> Column:
     """An aggregate: about how many distinct non-null values there are, and never more than there are values."""
     sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)

@@ -83,3 +83,21 @@ def average_linkage(distances: DataFrame) -> DataFrame:
         merges.append(materialize(_mutual_neighbours(pairs)))
         pairs = materialize(_after_merging(pairs, merges[-1]))
     return reduce(DataFrame.unionByName, merges, pairs.repartition(1).mapInArrow(_finish, _MERGE))
+
+
+def leaf_order(merges: DataFrame) -> DataFrame:
+    """Each leaf's `name` and its `position`, from 1, when the tree is drawn with the smaller name first.
+
+    A cluster starts where the one it was merged into starts, shifted by that one's size at the time. The shifts
+    are added up towards the root by pointer doubling.
+    """
+    merges = materialize(merges)
+    sizes = merges.groupBy(F.col("cluster_a").alias("cluster_b")).agg(F.max("size").alias("own_size"))
+    shift = F.col("size") - F.coalesce("own_size", F.lit(1))
+    links = merges.join(sizes, "cluster_b", "left").select("cluster_b", "cluster_a", shift).toDF("name", "anchor", "position")
+    root = merges.agg(F.min("cluster_a").alias("name"), F.lit(1).alias("position")).dropna()
+    links = materialize(links.unionByName(root, allowMissingColumns=True))
+    while not links.dropna().isEmpty():
+        hopped = links.join(links.toDF("anchor", "next", "shift"), "anchor", "left")
+        links = materialize(hopped.select("name", "next", F.col("position") + F.zeroifnull("shift")).toDF(*links.columns))
+    return links.drop("anchor")

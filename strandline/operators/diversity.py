@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.operators.cohort import titled_only, with_title
-from strandline.operators.group_stats import group_moments, with_anova
+from strandline.operators.group_stats import anova, group_moments, with_anova
 
 METRICS = ["richness", "shannon", "simpson"]
 
@@ -33,5 +33,4 @@ def alpha_diversity_anova(abundance: DataFrame, manifest: DataFrame) -> DataFram
 
 def species_anova(abundance: DataFrame, manifest: DataFrame) -> DataFrame:
     """For every species, whether its abundance differs between conditions."""
-    tests = with_anova(group_moments(with_title(abundance, manifest), ["species"], "abundance"), ["species"])
-    return tests.select("species", "df1", "df2", "f_value", "p_value").distinct()
+    return anova(group_moments(with_title(abundance, manifest), ["species"], "abundance"), ["species"])

@@ -70,3 +70,8 @@ def with_anova(moments: DataFrame, item: Sequence[str]) -> DataFrame:
     within = unless_noise(F.sum("deviations").over(across), F.sum(value_squares()).over(across))
     tested = centred.withColumn("f_value", F.try_divide(between * F.col("df2"), within * F.col("df1")))
     return tested.withColumn("p_value", f_upper_tail(F.col("f_value"), F.col("df1"), F.col("df2"))).drop("_overall")
+
+
+def anova(moments: DataFrame, item: Sequence[str]) -> DataFrame:
+    """`with_anova` as one row per item."""
+    return with_anova(moments, item).select(*item, "df1", "df2", "f_value", "p_value").distinct()

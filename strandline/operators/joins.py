@@ -26,7 +26,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how) if on else with_totals(rows, table)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    # A retried task must salt a row as before, which sums of doubles and collected arrays do not promise.
+    stable = [name for name, kind in rows.dtypes if kind in ("string", "int", "bigint")]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*stable), F.lit(SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

@@ -4,150 +4,125 @@ A catalogue that is measured to be small is indexed and broadcast, and sequences
 A larger one is joined on k-mer. Both ways are exact and give the same answer.
 """
 
-import itertools
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.arrays import letters_of, offsets_of, ranges, run_offsets, scramble, tally
+from strandline.functions.arrays import letters_of, offsets_of
+from strandline.functions.kmer_index import best_owners, bloom_bits, build_index
 from strandline.functions.kmers import Kmers
+from strandline.functions.values import digest
 from strandline.runtime import materialize
 
 MAX_BROADCAST_LETTERS = 8_000_000
-# In a join, a k-mer found in more entries than this is not paired with each sequence that holds it.
-COMMON_ABOVE = 64
-_PAIRS_PER_STEP = 4_000_000
-_LOW_HALF = 0xFFFFFFFF
+MAX_BLOOM_WORDS = 1 << 25
+# A k-mer is common if it lies in more than this many times as many entries as the average k-mer does.
+COMMON_FACTOR = 50
 
 
 class BroadcastMatcher:
-    """Matches against a hash index of the whole catalogue, without a shuffle."""
+    """Matches against an index of the whole catalogue, without a shuffle."""
 
     def __init__(self, catalogue: DataFrame, kmers: Kmers):
         entries = catalogue.toArrow().sort_by("match_id")
-        owners, codes = kmers.codes_by_text(letters_of(entries["seq"]))
-        hashes, slots = np.unique(scramble(codes), return_inverse=True)
-        postings, _ = tally(slots << 32 | owners)
-        bits = len(hashes).bit_length() + 1
+        index = build_index(*kmers.codes_by_text(letters_of(entries["seq"])))
         self._kmers = kmers
-        self._index = catalogue.sparkSession.sparkContext.broadcast(
-            {
-                "ids": entries["match_id"].to_numpy(),
-                "shift": 64 - bits,
-                "directory": offsets_of(np.bincount((hashes >> 64 - bits).view(np.int64), minlength=1 << bits)).astype(
-                    np.int32
-                ),
-                # The last hash is a stopper without owners, so that a search never runs off the end.
-                "hashes": np.append(hashes, ~np.uint64(0)),
-                "starts": np.append(run_offsets(postings >> 32), len(postings)).astype(np.int32),
-                "owners": (postings & _LOW_HALF).astype(np.int32),
-            }
-        )
+        self._shipped = catalogue.sparkSession.sparkContext.broadcast((index, entries["match_id"].to_numpy()))
 
     def match(self, rows: DataFrame, key: str) -> DataFrame:
-        index, kmers = self._index, self._kmers
+        shipped, kmers = self._shipped, self._kmers
 
         @F.arrow_udf("match_id long, n_shared long")
         def best_match(seqs: pa.Array) -> pa.Array:
+            index, ids = shipped.value
             distinct = seqs.fill_null("").dictionary_encode()
             match_ids, n_shared = np.zeros((2, len(distinct.dictionary)), np.int64)
-            for texts, owners, counts in _shared_counts(index.value, kmers, distinct.dictionary):
-                starts = run_offsets(texts)[:-1]
-                best = np.maximum.reduceat(counts << 32 | _LOW_HALF - owners, starts)
-                match_ids[texts[starts]] = index.value["ids"][_LOW_HALF - (best & _LOW_HALF)]
-                n_shared[texts[starts]] = best >> 32
+            for texts, owners, counts in best_owners(index, *kmers.codes_by_text(letters_of(distinct.dictionary))):
+                match_ids[texts], n_shared[texts] = ids[owners], counts
             found = pa.record_batch({"match_id": pa.array(match_ids, mask=n_shared == 0), "n_shared": n_shared})
             return found.to_struct_array().take(distinct.indices)
 
         return rows.withColumn("_best", best_match("seq")).select(*rows.columns, "_best.*")
 
 
-def _find(index: dict, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the hashes the index holds, and their slots in it."""
-    slots = index["directory"][(hashes >> index["shift"]).view(np.int64)]
-    met = index["hashes"][slots]
-    behind = np.flatnonzero(met < hashes)
-    while len(behind):
-        slots[behind] += 1
-        met[behind] = index["hashes"][slots[behind]]
-        behind = behind[met[behind] < hashes[behind]]
-    held = np.flatnonzero(met == hashes)
-    return held, slots[held]
-
-
-def _shared_counts(index: dict, kmers: Kmers, seqs: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield sequences, entries and their shared k-mers, for so few sequences at a time that memory is bounded."""
-    texts, codes = kmers.codes_by_text(letters_of(seqs))
-    held, slots = _find(index, scramble(codes))
-    hits, _ = tally(texts[held] << 32 | slots)
-    texts, slots = hits >> 32, hits & _LOW_HALF
-    starts = index["starts"][slots]
-    sizes = index["starts"][slots + 1] - starts
-    firsts = run_offsets(texts)
-    steps = firsts[run_offsets(offsets_of(sizes)[firsts[:-1]] // _PAIRS_PER_STEP)]
-    for step in itertools.starmap(slice, itertools.pairwise(steps)):
-        owners = index["owners"][ranges(starts[step], sizes[step])]
-        pairs, counts = tally(np.repeat(texts[step], sizes[step]) << 32 | owners)
-        yield pairs >> 32, pairs & _LOW_HALF, counts
-
-
 class JoinMatcher:
     """Matches by a join on k-mer, for catalogues of any size.
 
-    Joining on a k-mer that very many entries and sequences hold would pair them all. Such common k-mers are
-    kept out of the join and added back exactly: they are counted for the candidates that rare k-mers name,
-    and the best entry on common k-mers alone is found once for each distinct set of them.
+    Most k-mers of a metagenome are in no entry, and a Bloom filter of bounded size drops them before the shuffle.
+
+    Joining on a k-mer that very many entries and sequences hold would pair them all. Such common k-mers are kept
+    out of the join and added back exactly: they are counted for the candidates that rare k-mers name, and the
+    best entry on common k-mers alone is found once for each distinct set of them.
     """
 
     def __init__(self, catalogue: DataFrame, kmers: Kmers):
-        self._kmers = kmers
         entries = catalogue.groupBy(F.upper("seq").alias("seq")).agg(F.min("match_id").alias("match_id"))
-        postings = materialize(entries.select("match_id", self._each_kmer()))
-        common = postings.groupBy("kmer").count().where(F.col("count") > COMMON_ABOVE).select("kmer")
-        common = materialize(common)
-        self._index = materialize(postings.join(common, "kmer", "anti").unionByName(common, allowMissingColumns=True))
-        self._common_postings = materialize(postings.join(common, "kmer", "semi"))
-
-    def _each_kmer(self) -> Column:
-        kmers = self._kmers
-
-        @F.arrow_udf("array<long>")
-        def codes_of(seqs: pa.Array) -> pa.Array:
-            texts, codes = kmers.codes_by_text(letters_of(seqs))
-            return pa.ListArray.from_arrays(offsets_of(np.bincount(texts, minlength=len(seqs))), codes)
-
-        return F.explode(F.array_distinct(codes_of("seq"))).alias("kmer")
+        postings = materialize(entries.select("match_id", _each_kmer(kmers)))
+        counts = materialize(postings.groupBy("kmer").count())
+        n_kmers, mean_count = counts.agg(F.count("*"), F.avg("count")).first()
+        common = counts.where(F.col("count") > COMMON_FACTOR * F.lit(mean_count)).select("kmer")
+        self._kmers = kmers
+        self._bloom = _bloom_filter(counts, n_kmers)
+        self._common = materialize(postings.join(common, "kmer", "semi"))
+        self._rare = materialize(postings.join(common, "kmer", "anti").unionByName(common, allowMissingColumns=True))
 
     def match(self, rows: DataFrame, key: str) -> DataFrame:
         is_common = F.isnull("match_id")
-        hits = rows.select(key, self._each_kmer()).join(self._index.hint("merge"), "kmer")
-        votes = hits.groupBy(key, "match_id").agg(
-            F.count("*").alias("n_rare"), F.sort_array(F.collect_list(F.when(is_common, F.col("kmer")))).alias("common")
-        )
-        votes = materialize(votes)
-        signatures = votes.where(is_common).select(key, "common")
-        of_entry = self._common_postings.groupBy("match_id").agg(F.collect_list("kmer").alias("common_of_entry"))
+        # Adaptive execution splits the partitions of k-mers that very many sequences hold.
+        hits = rows.select(key, _each_kmer(self._kmers, self._bloom)).join(self._rare.hint("merge"), "kmer")
+        common_kmers = F.sort_array(F.collect_list(F.when(is_common, F.col("kmer"))))
+        votes = materialize(hits.groupBy(key, "match_id").agg(F.count("*").alias("n"), common_kmers.alias("common")))
+        sets = votes.where(is_common).select(key, "common", F.struct(*digest(F.col("common"))).alias("set_id"))
+        scores = self._score_candidates(votes.where(~is_common).drop("common"), sets, key)
+        best = _best(scores.unionByName(self._best_on_common(sets, key)), key)
+        return rows.join(best, key, "left").select(*rows.columns, "match_id", F.zeroifnull("n").alias("n_shared"))
+
+    def _score_candidates(self, candidates: DataFrame, sets: DataFrame, key: str) -> DataFrame:
+        of_entry = self._common.groupBy("match_id").agg(F.collect_list("kmer").alias("common_of_entry"))
         n_common = F.zeroifnull(F.array_size(F.array_intersect("common", "common_of_entry")))
-        by_rare = (
-            votes.where(~is_common)
-            .drop("common")
-            .join(signatures, key, "left")
-            .join(of_entry, "match_id", "left")
-            .select(key, "match_id", (F.col("n_rare") + n_common).alias("n_shared"))
-        )
-        sets = signatures.select("common").distinct().withColumn("kmer", F.explode("common"))
-        shared = sets.join(self._common_postings, "kmer").groupBy("common", "match_id").agg(F.count("*").alias("n_shared"))
-        by_common = signatures.join(_best(shared, "common"), "common").drop("common")
-        best = _best(by_rare.unionByName(by_common), key)
-        return rows.join(best, key, "left").select(*rows.columns, "match_id", F.zeroifnull("n_shared").alias("n_shared"))
+        both = candidates.join(sets, key, "left").join(of_entry, "match_id", "left")
+        return both.select(key, "match_id", (F.col("n") + n_common).alias("n"))
+
+    def _best_on_common(self, sets: DataFrame, key: str) -> DataFrame:
+        members = sets.select("set_id", "common").distinct().select("set_id", F.explode("common").alias("kmer"))
+        shared = members.join(self._common, "kmer").groupBy("set_id", "match_id").agg(F.count("*").alias("n"))
+        return sets.join(_best(shared, "set_id"), "set_id").select(key, "match_id", "n")
+
+
+def _each_kmer(kmers: Kmers, bloom: Broadcast | None = None) -> Column:
+    """A row per distinct `kmer` of `seq`, or only per one that passes the Bloom filter."""
+
+    @F.arrow_udf("array<long>")
+    def codes_of(seqs: pa.Array) -> pa.Array:
+        texts, codes = kmers.codes_by_text(letters_of(seqs))
+        if bloom is not None:
+            words, bits = bloom_bits(codes, len(bloom.value))
+            passes = (bloom.value[words] & bits) == bits
+            texts, codes = texts[passes], codes[passes]
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(texts, minlength=len(seqs))), codes)
+
+    return F.explode(F.array_distinct(codes_of("seq"))).alias("kmer")
+
+
+def _bloom_filter(distinct_kmers: DataFrame, n_kmers: int) -> Broadcast:
+    n_words = min(1 << (n_kmers // 4).bit_length(), MAX_BLOOM_WORDS)
+
+    @F.arrow_udf("word long, bits long")
+    def place(codes: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(bloom_bits(codes.to_numpy(), n_words), ["word", "bits"])
+
+    placed = distinct_kmers.select(place("kmer").alias("at")).select("at.*")
+    filled = placed.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    words = np.zeros(n_words, np.int64)
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return distinct_kmers.sparkSession.sparkContext.broadcast(words)
 
 
 def _best(scores: DataFrame, key: str) -> DataFrame:
-    winner = F.min(F.struct(-F.col("n_shared"), "match_id"))["match_id"]
-    return scores.groupBy(key).agg(winner.alias("match_id"), F.max("n_shared").alias("n_shared"))
+    winner = F.min(F.struct(-F.col("n"), "match_id"))["match_id"]
+    return scores.groupBy(key).agg(winner.alias("match_id"), F.max("n").alias("n"))
 
 
 def matcher_for(catalogue: DataFrame, id_column: str, kmers: Kmers) -> BroadcastMatcher | JoinMatcher:

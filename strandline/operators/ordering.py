@@ -1,11 +1,10 @@
 """Row numbers, running sums and look-ahead over ordered groups of any size.
 
-A plain window sends a whole group through one task. Here the order is cut into blocks at sampled boundaries,
+A plain window sends a whole group through one task. Here large groups are cut into blocks at sampled keys,
 windows run inside blocks, and one summary row per block carries the sums across the boundaries. A row's
 block depends on its key alone, so retried tasks agree with their first attempts.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 ROWS_PER_BLOCK = 250_000
 MAX_BLOCKS = 1 << 16
-SAMPLES_PER_BLOCK = 8
+SAMPLES_PER_BLOCK = 16
 
 
 def _sort_key(parts: Sequence[Column]) -> Column:
@@ -39,17 +38,18 @@ class Ordering:
         order: Sequence[Column | str],
         rows_per_block: int | None = None,
     ) -> "Ordering":
-        """Measure `rows` and choose at most MAX_BLOCKS blocks. `order` must be unique within a group."""
-        order = tuple(F.col(part) if isinstance(part, str) else part for part in order)
+        """Sample `rows` and cut the large groups, at most about MAX_BLOCKS times. `order` must be unique in a group."""
+        group, order = tuple(group), tuple(F.col(part) if isinstance(part, str) else part for part in order)
         n_rows = rows.count()
-        n_blocks = min(math.ceil(n_rows / (rows_per_block or ROWS_PER_BLOCK)), MAX_BLOCKS)
+        n_blocks = min(n_rows / (rows_per_block or ROWS_PER_BLOCK), MAX_BLOCKS)
         if n_blocks <= 1:
-            return cls(tuple(group), order)
-        keys = rows.select(_sort_key([*map(F.col, group), *order]).alias("key"))
+            return cls(group, order)
+        keys = rows.select(*group, _sort_key([*map(F.col, group), *order]).alias("_key"))
         sampled = keys.sample(min(1.0, n_blocks * SAMPLES_PER_BLOCK / n_rows), seed=0)
-        chosen = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: (index + 1) % SAMPLES_PER_BLOCK == 0)
-        text, n_boundaries = sampled.agg(F.to_json(chosen), F.size(chosen)).first()
-        return cls(tuple(group), order, F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType)), n_boundaries)
+        spaced = F.filter(F.sort_array(F.collect_list("_key")), lambda _, index: (index + 1) % SAMPLES_PER_BLOCK == 0)
+        cuts = F.sort_array(F.flatten(F.collect_list("_cuts")))
+        text, n_cuts = sampled.groupBy(*group).agg(spaced.alias("_cuts")).agg(F.to_json(cuts), F.size(cuts)).first()
+        return cls(group, order, F.from_json(F.lit(text), ArrayType(keys.schema["_key"].dataType)), n_cuts)
 
     def _locate(self, rows: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
         """Add the number of boundaries at or below each row's key, by an unrolled binary search."""
@@ -62,7 +62,7 @@ class Ordering:
         return rows.drop("_key")
 
     def with_part(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the row's block, counted from the first block that its group could reach."""
+        """Add the number of the row's block within its group, from 0."""
         lowest = [F.when(F.lit(False), part) for part in self.order]
         located = self._locate(self._locate(rows, name, self.order), "_first", lowest)
         return located.withColumn(name, F.col(name) - F.col("_first")).drop("_first")

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,11 +45,9 @@ def fold_runs(
     return rows.mapInArrow(fold, schema)
 
 
-def fold_within_tasks(
-    rows: DataFrame, keys: Sequence[str], kernel: Kernel, columns: str, keep: Sequence[str] | None = None
-) -> DataFrame:
-    """Call the kernel once for each group in each task, without a shuffle. Results are partial."""
-    return fold_runs(rows.sortWithinPartitions(*keys), keys, kernel, columns, keep)
+def fold_within_tasks(rows: DataFrame, keys: Sequence[str], kernel: Kernel, columns: str) -> DataFrame:
+    """Call the kernel on each task's share of a group, without a shuffle. Results are partial."""
+    return fold_runs(rows.sortWithinPartitions(F.xxhash64(*keys)), keys, kernel, columns)
 
 
 def fold_groups(
@@ -59,4 +58,5 @@ def fold_groups(
     The number of tasks is fixed, because the work of a kernel is far greater than its bytes suggest and
     adaptive execution would merge the tasks.
     """
-    return fold_within_tasks(rows.repartition(task_count(rows.sparkSession), *keys), keys, kernel, columns, keep)
+    grouped = rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+    return fold_runs(grouped, keys, kernel, columns, keep)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from strandline.functions.arrays import letters_of, tally
 from strandline.functions.kmers import BASES, symbols_of
-from strandline.functions.sequences import PHRED_OFFSET, is_usable_read, read_measures, sequence_digest
-from strandline.functions.values import floor_divide
+from strandline.functions.sequences import PHRED_OFFSET, is_usable_read, read_measures
+from strandline.functions.values import digest, floor_divide
 from strandline.operators.partials import fold_within_tasks
 
 # The first twelve bases of the library adapters; the first is the usual one.
@@ -142,7 +142,7 @@ def read_histograms(reads: DataFrame) -> DataFrame:
 
 def duplication_levels(reads: DataFrame) -> DataFrame:
     """How many sequences occur once, twice and so on. A sample of n reads has under sqrt(2n) levels."""
-    sequences = usable_reads(reads).groupBy("sample_id", *sequence_digest(F.col("seq"))).agg(F.count("*").alias("copies"))
+    sequences = usable_reads(reads).groupBy("sample_id", *digest(F.col("seq"))).agg(F.count("*").alias("copies"))
     levels = sequences.groupBy("sample_id", "copies").agg(F.count("*").alias("n_sequences"))
     n_reads = F.col("copies") * F.col("n_sequences")
     return levels.withColumn("read_share", n_reads / F.sum(n_reads).over(Window.partitionBy("sample_id")))
@@ -187,7 +187,7 @@ def quality_report(reads: DataFrame, adapters: Sequence[str] = ADAPTERS, checks:
     has_adapter = F.array_contains(F.array(*[F.col("seq").contains(adapter) for adapter in adapters]), True)
     sequences = (
         measured_reads(reads)
-        .groupBy("sample_id", *sequence_digest(F.col("seq")))
+        .groupBy("sample_id", *digest(F.col("seq")))
         .agg(
             F.count("*").alias("n_rows"),
             F.count("length").alias("n_reads"),

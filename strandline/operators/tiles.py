@@ -67,7 +67,8 @@ class Tile(NamedTuple):
 
 
 def block_count(n_items: int) -> int:
-    return max(MIN_BLOCKS, math.ceil(n_items / ITEMS_PER_BLOCK))
+    """Enough blocks to bound their size. Fewer items get smaller blocks, so that tiles still outnumber cores."""
+    return max(MIN_BLOCKS, math.ceil(math.sqrt(n_items) / 5), math.ceil(n_items / ITEMS_PER_BLOCK))
 
 
 def block_of(item: Column | str, n_blocks: int) -> Column:

@@ -37,8 +37,23 @@ def label_of(significance: Column) -> Column:
     return recode(significance, {name: label for label, name in enumerate(CLASS_NAMES)})
 
 
+def _is_germline_substitution() -> Column:
+    return F.col("origin_simple").isin(*ORIGINS) & (F.col("variant_type") == VARIANT_TYPE)
+
+
 def germline_substitutions(variants: DataFrame) -> DataFrame:
-    return variants.where(F.col("origin_simple").isin(*ORIGINS) & (F.col("variant_type") == VARIANT_TYPE))
+    return variants.where(_is_germline_substitution())
+
+
+def overview(variants: DataFrame) -> DataFrame:
+    """The size of the table, and how many of its rows are germline substitutions of each class."""
+    usable, verdict = _is_germline_substitution(), F.col("clinical_significance")
+    return variants.agg(
+        F.count("*").alias("n_rows"),
+        F.lit(len(variants.columns)).alias("n_columns"),
+        F.count_if(usable).alias("n_substitutions"),
+        *[F.count_if(usable & (verdict == name)).alias(f"n_{name.lower()}") for name in CLASS_NAMES],
+    )
 
 
 def clean_variants(variants: DataFrame) -> DataFrame:

@@ -113,6 +113,11 @@ CROSS JOIN (SELECT DISTINCT function_name FROM counts)
 LEFT JOIN counts USING (sample_id, sample_title, function_name) GROUP BY ALL"""
 
 
+def function_anova(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every gene function, whether its share differs between conditions."""
+    return annotation.function_anova(*_ortholog_counts(spark, sf_dir), load(spark, sf_dir, "run_manifest"))
+
+
 def pathway_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many proteins each sample has in each pathway, and how much of the pathway they cover."""
     return annotation.pathway_counts(*_ortholog_counts(spark, sf_dir))

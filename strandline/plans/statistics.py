@@ -118,6 +118,11 @@ def cluster_species(spark: SparkSession, sf_dir: str) -> DataFrame:
     return clustering.average_linkage(species_distances(spark, sf_dir)).withColumnRenamed("size", "n_species")
 
 
+def species_tree_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The heatmap row of every species in the tree, so that similar species lie next to each other."""
+    return clustering.leaf_order(clustering.average_linkage(species_distances(spark, sf_dir))).toDF("species", "row_pos")
+
+
 def bray_curtis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Bray-Curtis dissimilarity of every two samples; null if neither has a species."""
     return distances.bray_curtis(distances.communities(load_abundance(spark, sf_dir), keep_empty=True))

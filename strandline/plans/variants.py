@@ -9,7 +9,7 @@ from strandline.jobs import variants as jobs
 from strandline.operators import classifiers, exploration, metrics, splits
 from strandline.operators.abundance import species_vectors
 from strandline.operators.classifiers import VariantModel
-from strandline.operators.variants import FEATURE_SETS, clean_variants
+from strandline.operators.variants import FEATURE_SETS, clean_variants, overview
 from strandline.plans.inputs import load_abundance
 from strandline.runtime import concurrently, fresh_folder
 from strandline.sources.tables import load, table_path
@@ -25,6 +25,28 @@ cleaned AS (
 labelled AS (SELECT *, (clinical_significance = 'Pathogenic')::INT AS label FROM cleaned)"""
 
 
+def variant_preview(spark: SparkSession, sf_dir: str, n_rows: int = 5) -> DataFrame:
+    """The first cleaned variants in file order, to show what a row looks like."""
+    return clean_variants(load(spark, sf_dir, "variant_summary")).orderBy("row_id").limit(n_rows)
+
+
+VARIANT_PREVIEW_SQL = f"WITH {CLEAN_VARIANTS_SQL} FROM cleaned ORDER BY row_id LIMIT 5"
+
+
+def variant_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shape of the variant table, and the size of each class after cleaning."""
+    return overview(load(spark, sf_dir, "variant_summary"))
+
+
+VARIANT_OVERVIEW_SQL = f"""WITH {CLEAN_VARIANTS_SQL}
+SELECT count(*) AS n_rows, (SELECT count(*)::INT FROM (DESCRIBE variant_summary)) AS n_columns,
+       count(*) FILTER (variant_type = 'single nucleotide variant'
+                        AND origin_simple IN ('germline', 'germline/somatic', 'not applicable')) AS n_substitutions,
+       (SELECT count(*) FROM labelled WHERE label = 0) AS n_benign,
+       (SELECT count(*) FROM labelled WHERE label = 1) AS n_pathogenic
+FROM variant_summary"""
+
+
 def variant_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every column of the variant table: its size, distinct values, `na` cells and nulls."""
     return exploration.profile_columns(load(spark, sf_dir, "variant_summary"))

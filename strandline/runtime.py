@@ -7,9 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_CONCURRENT_ACTIONS = 8
-TASKS_PER_CORE = 4
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,16 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give a file scan at least one partition per core. Inputs that have as many are not shuffled."""
+    """Give every core a share of a file scan. Inputs that already keep half the cores busy are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    n_busy = scan.rdd.getNumPartitions()
+    if 2 * n_busy > cores > len(scan.inputFiles()):
+        # A Parquet file is split by size, but a split in which no row group lies is empty.
+        n_busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if 2 * n_busy > cores else scan.repartition(cores)
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a shuffle of many bounded groups: every core gets work, and none gets more than a few tasks."""
-    cores = spark.sparkContext.defaultParallelism
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return max(cores, min(int(configured), TASKS_PER_CORE * cores))
+    """Tasks for a shuffle that adaptive execution does not size: as configured, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 0))
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:

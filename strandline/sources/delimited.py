@@ -20,19 +20,21 @@ def read_delimited(
     separator: str = ",",
     headings: Mapping[str, str] | None = None,
     position: str | None = None,
+    optional: Sequence[str] = (),
     multiline: bool = False,
 ) -> DataFrame:
     """Read the declared columns by their headings, whatever else the file holds and in whatever order.
 
     Cells that do not parse as their type become null. `headings` maps other spellings to column names. If the
-    file lacks the column named by `position`, it is filled with the row's place in the file. `multiline`
-    allows line breaks in quoted cells, at the price of reading each file in one task.
+    file lacks the column named by `position`, it is filled with the row's place in the file; `optional` columns
+    that it lacks are null. `multiline` allows line breaks in quoted cells, but then a file is read by one task.
     """
     options = _QUOTING | {"nullValue": _NULL_SPELLING, "sep": separator, "header": True, "multiLine": multiline}
     rows = spark.read.options(**options).csv(path)
     if position and position not in rows.columns:
         rows = with_row_position(rows, position, per_file=False)
     rows = rows.withColumnsRenamed(dict(headings or {}))
+    rows = rows.withColumns({name: F.lit(None) for name in optional if name not in rows.columns})
     schema = StructType.fromDDL(columns)
     missing = [name for name in schema.names if name not in rows.columns]
     if missing:

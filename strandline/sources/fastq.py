@@ -15,7 +15,7 @@ from strandline.runtime import materialize
 from strandline.sources import text_files
 
 SUFFIX = ".fastq.gz"
-READS_PER_PART = 1_000_000
+READS_PER_PART = 500_000
 _LINES = ("header", "bases", "separator", "qualities")
 _GZIP_MAGIC = b"\x1f\x8b"
 _RECORD_BITS = 36
@@ -111,7 +111,7 @@ def write_fastq(reads: DataFrame, folder: str, sized_like: DataFrame | None = No
 def write_fastq_chunks(reads: DataFrame, folder: str) -> None:
     """Write one `<sample>_chunk_<n>.fastq.gz` per sample and chunk, in `read_idx` order."""
     name = F.concat(text_files.chunk_stem(), F.lit(SUFFIX))
-    text_files.write_files(reads, folder, ["sample_id", "chunk"], ["read_idx"], name, _record())
+    text_files.write_files(reads, folder, ["sample_id", "chunk"], ["read_idx"], name, _record(), compress=True)
 
 
 def require_compressed(spark: SparkSession, folder: str) -> None:

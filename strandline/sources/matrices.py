@@ -21,23 +21,21 @@ def read_abundance_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = text_files.with_row_position(spark.read.text(folder, lineSep="\n"), "line_no")
     lines = lines.where((F.col("value") != "") & ~F.col("value").startswith("#"))
-    headers = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "value")).alias("header"))
-    columns = headers.select(
-        "file_name",
-        F.col("header.line_no").alias("header_no"),
-        F.posexplode(F.split("header.value", "\t")).alias("index", "column_name"),
-    ).where((F.col("index") > 0) & F.col("column_name").contains("profile"))
-    cells = lines.select("file_name", "line_no", F.split("value", "\t").alias("cells"))
+    headers = lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"), F.min_by("value", "line_no").alias("header"))
+    body = lookup(lines, headers, ["file_name"]).where(F.col("line_no") > F.col("header_no"))
+    fields = F.arrays_zip(F.split("header", "\t").alias("heading"), F.split("value", "\t").alias("text"))
+    clade = F.substring_index("value", "\t", 1).alias("clade_name")
     return (
-        lookup(cells, columns, ["file_name"])
-        .where(F.col("line_no") > F.col("header_no"))
+        body.select("file_name", "line_no", clade, fields.alias("fields"))
+        .select("file_name", "line_no", "clade_name", F.posexplode_outer("fields").alias("index", "field"))
+        .where((F.col("index") > 0) & F.col("field.heading").contains("profile"))
         .select(
             "file_name",
             "line_no",
             (F.col("index") + 1).alias("column_no"),
-            F.substring_index("column_name", "_", 1).alias("sample_id"),
-            F.col("cells")[0].alias("clade_name"),
-            parse_decimal(F.get("cells", F.col("index"))).alias("relative_abundance"),
+            F.substring_index("field.heading", "_", 1).alias("sample_id"),
+            "clade_name",
+            parse_decimal(F.col("field.text")).alias("relative_abundance"),
         )
     )
 

@@ -53,7 +53,18 @@ CLINVAR_HEADINGS = {
     "SCVsForAggregateOncogenicityClassification": "oncogenicity_scvs",
 }
 
-_SEPARATORS = {"tsv": "\t", "csv": ","}
+# Variant files have no row numbers of their own, and exported subsets leave out two columns.
+_VARIANT_LAYOUT = {
+    "headings": CLINVAR_HEADINGS,
+    "position": "row_id",
+    "optional": ("reference_allele", "alternate_allele"),
+}
+_DELIMITED = {
+    "tsv": {"separator": "\t"},
+    "csv": {"separator": ","},
+    "multiline-tsv": {"separator": "\t", "multiline": True},
+    "multiline-csv": {"separator": ",", "multiline": True},
+}
 _FOLDER_READERS = {
     ("seq_reads", "fastq"): fastq.read_fastq,
     ("seq_reads", "records"): fastq.read_ingested,
@@ -61,7 +72,7 @@ _FOLDER_READERS = {
     ("proteins", "fasta"): fasta.read_proteins,
     ("chunk_profiles", "profiles"): profiles.read_chunk_profiles,
 }
-_FORMATS = {"parquet", *_SEPARATORS, *(kind for _, kind in _FOLDER_READERS)}
+_FORMATS = {"parquet", *_DELIMITED, *(kind for _, kind in _FOLDER_READERS)}
 # Work on these is per letter, so even a small file is worth spreading over all cores.
 _SEQUENCE_TABLES = {"seq_reads", "contigs", "proteins"}
 
@@ -84,16 +95,16 @@ def source_digest(spark: SparkSession, source: str) -> int | None:
 def read_table(spark: SparkSession, table: str, source: str) -> DataFrame:
     """Open a table from `[format:]path`.
 
-    Any table may be `parquet` (the default), `tsv` or `csv`. Reads may also be a folder of `fastq` files or a
-    table of ingested `records`, contigs and proteins a folder of `fasta` files, and chunk profiles a folder of
-    `profiles`.
+    Any table may be `parquet` (the default), `tsv` or `csv`, or `multiline-tsv` or `multiline-csv` if cells hold
+    line breaks. Reads may also be a folder of `fastq` files or a table of ingested `records`, contigs and
+    proteins a folder of `fasta` files, and chunk profiles a folder of `profiles`.
     """
     kind, path = _locate(spark, source)
     if kind == "parquet":
         rows = spark.read.schema(COLUMNS[table]).parquet(path)
-    elif kind in _SEPARATORS:
-        spelling = {"headings": CLINVAR_HEADINGS, "position": "row_id"} if table == "variant_summary" else {}
-        rows = read_delimited(spark, path, COLUMNS[table], _SEPARATORS[kind], **spelling)
+    elif kind in _DELIMITED:
+        layout = _VARIANT_LAYOUT if table == "variant_summary" else {}
+        rows = read_delimited(spark, path, COLUMNS[table], **_DELIMITED[kind], **layout)
     elif (table, kind) in _FOLDER_READERS:
         rows = _FOLDER_READERS[table, kind](spark, path)
     else:

@@ -4,9 +4,10 @@ import gzip
 import os
 import uuid
 from collections.abc import Iterator, Sequence
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,10 +16,11 @@ from strandline.functions.arrays import unpack
 from strandline.operators.joins import lookup
 from strandline.operators.ordering import Ordering
 from strandline.operators.partials import fold_runs
-from strandline.runtime import concurrently, materialize, task_count
+from strandline.runtime import task_count
 from strandline.sources import filesystem
 
-GZIP_LEVEL = 2
+GZIP_LEVEL = 1
+CONCURRENT_RENAMES = 64
 CHUNK_MARK = "_chunk_"
 
 
@@ -92,26 +94,25 @@ def write_files(
     name: Column,
     text: Column,
     header: Column | None = None,
+    compress: bool = False,
 ) -> None:
     """Write one file per `key`, called `name`, that holds `header` and then each row's `text` in `order`.
 
-    Names that end in `.gz` are compressed. Rows with null text write nothing, which allows for files with a
-    header alone. Each file appears under its name only when it is complete. One task writes a file, so use
-    `write_parts` unless a key is bounded.
+    Rows with null text write nothing, which allows for files with a header alone. Each file appears under its
+    name only when it is complete. One task writes a file, so use `write_parts` unless a key is bounded.
     """
     spark = rows.sparkSession
-    in_file = Window.partitionBy(*key).orderBy(*order)
     body = F.col("_text")
     if header is not None:
-        body = F.when(F.row_number().over(in_file) == 1, F.concat_ws("\n", header, body)).otherwise(body)
+        is_first = F.row_number().over(Window.partitionBy(*key).orderBy(*order)) == 1
+        body = F.when(is_first, F.concat_ws("\n", header, body)).otherwise(body)
     routed = rows.select(*key, *order, text.alias("_text")).repartition(task_count(spark), *key)
-    lines = routed.select(name.alias("_name"), *order, body.alias("_text")).where(F.col("_text").isNotNull())
+    lines = routed.withColumn("_text", body).dropna(subset=["_text"]).withColumn("_name", name)
     filesystem.make_folder(spark, folder)
-    mounted = filesystem.mounted_path(spark, folder)
-    if mounted:
-        _write_from_tasks(lines, mounted, order)
+    if mounted := filesystem.mounted_path(spark, folder):
+        _write_from_tasks(lines.sortWithinPartitions(*key, *order).select("_name", "_text"), mounted, compress)
     else:
-        _write_and_rename(lines, folder, order)
+        _write_and_rename(lines.sortWithinPartitions("_name", *order).select("_name", "_text"), folder, compress)
 
 
 def write_parts(
@@ -124,7 +125,7 @@ def write_parts(
     order = {f"_order_{index}": part for index, part in enumerate(parts.order)}
     numbered = parts.with_part(rows, "_part").withColumns(order)
     name = F.concat(stem, F.when(F.col("_part") > 0, F.format_string(".part%05d", "_part")).otherwise(""), F.lit(suffix))
-    write_files(numbered, folder, [*parts.group, "_part"], list(order), name, text, header)
+    write_files(numbered, folder, [*parts.group, "_part"], list(order), name, text, header, suffix.endswith(".gz"))
 
 
 def write_by_sample(
@@ -135,32 +136,32 @@ def write_by_sample(
     write_parts(rows, folder, Ordering.of(rows, key, order), stem, suffix, text, header)
 
 
-def _write_from_tasks(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
+def _write_from_tasks(lines: DataFrame, folder: str, compress: bool) -> None:
     """On mounted storage each task renames its own files into place; a retry writes the same content again."""
 
     def write(key: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        if os.sep in key["_name"]:
+            raise ValueError(f"{key['_name']} is not a plain file name")
         hidden = os.path.join(folder, f".{uuid.uuid4().hex}")
-        with gzip.open(hidden, "wb", GZIP_LEVEL) if key["_name"].endswith(".gz") else open(hidden, "wb") as file:
-            n_bytes = sum(file.write(unpack(batch["_text"], "uint8").data) for batch in batches)
+        with gzip.open(hidden, "wb", GZIP_LEVEL) if compress else open(hidden, "wb") as file:
+            for batch in batches:
+                file.write(unpack(batch["_text"], np.uint8).data)
         os.rename(hidden, os.path.join(folder, key["_name"]))
-        yield {"n_bytes": [n_bytes]}
+        yield {"written": [True]}
 
     terminated = lines.withColumn("_text", F.concat("_text", F.lit("\n")))
-    ordered = terminated.sortWithinPartitions("_name", *order).select("_name", "_text")
-    fold_runs(ordered, ["_name"], write, "n_bytes long").agg(F.sum("n_bytes")).first()
+    fold_runs(terminated, ["_name"], write, "written boolean").write.format("noop").mode("append").save()
 
 
-def _write_and_rename(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
+def _write_and_rename(lines: DataFrame, folder: str, compress: bool) -> None:
     """Elsewhere Spark's writer commits one file per name to a hidden folder, from which they move into place."""
     spark = lines.sparkSession
     staging = f"{folder}/_staging-{uuid.uuid4().hex}"
-    lines, is_gzip = materialize(lines), F.col("_name").endswith(".gz")
-    for compression, among in (("gzip", is_gzip), ("none", ~is_gzip)):
-        writer = lines.where(among).sortWithinPartitions("_name", *order).select("_name", "_text").write
-        writer.partitionBy("_name").option("maxRecordsPerFile", 0).text(f"{staging}/{compression}", compression)
+    lines.write.partitionBy("_name").option("maxRecordsPerFile", 0).text(staging, "gzip" if compress else "none")
 
     def move(path: str) -> None:
         name = unquote(path.split("/")[-2].removeprefix("_name="))
         filesystem.rename(spark, path, f"{folder}/{name}")
 
-    concurrently(spark, *[partial(move, path) for path in filesystem.matching(spark, f"{staging}/*/_name=*/part-*")])
+    with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+        list(pool.map(move, filesystem.matching(spark, f"{staging}/_name=*/part-*")))

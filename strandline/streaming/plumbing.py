@@ -9,13 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from strandline.runtime import task_count
+from strandline.runtime import SHUFFLE_PARTITIONS, task_count
 from strandline.sources import filesystem
 from strandline.sources.keyed_table import KeyedTable
 from strandline.sources.tables import COLUMNS
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,13 +37,15 @@ def arriving(spark: SparkSession, table: str, source: str, pace: Pace) -> DataFr
 
 def run(spark: SparkSession, writer: DataStreamWriter, out: str, pace: Pace) -> None:
     writer = writer.option("checkpointLocation", f"{out}/checkpoint")
-    # State partitions are fixed at the first start and never merged, and each costs files in every batch.
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, task_count(spark))
+    # State partitions are never merged and each costs files in every batch, so Spark's default of 200 is a poor fit.
+    is_configured = spark.conf.get(SHUFFLE_PARTITIONS, None) is not None
+    if not is_configured:
+        spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
     try:
         query = (writer if pace.follow else writer.trigger(availableNow=True)).start()
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+        if not is_configured:
+            spark.conf.unset(SHUFFLE_PARTITIONS)
     try:
         query.awaitTermination()
     finally:

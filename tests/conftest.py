@@ -48,7 +48,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 7)
     monkeypatch.setattr(fastq, "READS_PER_PART", 20)
     monkeypatch.setattr(matching, "MAX_BROADCAST_LETTERS", 0)
-    monkeypatch.setattr(matching, "COMMON_ABOVE", 2)
+    monkeypatch.setattr(matching, "COMMON_FACTOR", 2)
     monkeypatch.setattr(kmer_counts, "BASES_PER_BUCKET", 2000)
     monkeypatch.setattr(assembly, "PATH_BASES_PER_BUCKET", 4000)
     monkeypatch.setattr(tiles, "ITEMS_PER_BLOCK", 5)

@@ -35,9 +35,10 @@ def test_scan_equals_a_pass_over_each_sorted_group(skewed, rows_per_block):
 
 
 def test_a_hot_group_is_cut_into_small_ordered_parts(skewed):
-    parts = Ordering.of(skewed, ["team"], ["place"], 25).with_part(skewed, "part").where("team = 'hot'")
-    numbers = [row.part for row in parts.orderBy("place").collect()]
-    assert numbers == sorted(numbers) and numbers[0] <= 1
+    parts = Ordering.of(skewed, ["team"], ["place"], 25).with_part(skewed, "part")
+    assert parts.where("team LIKE 'cold%' AND part > 0").isEmpty()
+    numbers = [row.part for row in parts.where("team = 'hot'").orderBy("place").collect()]
+    assert numbers == sorted(numbers) and numbers[0] == 0
     assert max(map(numbers.count, numbers)) < 3 * 25
 
 

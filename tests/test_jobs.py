@@ -10,13 +10,13 @@ import pytest
 
 from strandline import cli
 from strandline.jobs import cohort, community, functional, profiles, reads, updates, variants
+from strandline.operators.variants import clean_variants
 from strandline.plans.abundance import UPSERT_SAMPLE_PROFILES_SQL
 from strandline.plans.profiling import COMMUNITY_ANALYSIS_SQL
 from strandline.plans.statistics import EXTEND_DISTANCE_MATRIX_SQL
 from strandline.sources import fasta
-from strandline.sources.delimited import read_delimited
 from strandline.sources.keyed_table import KeyedTable
-from strandline.sources.tables import COLUMNS, table_path
+from strandline.sources.tables import COLUMNS, read_table, table_path
 from strandline.sources.versions import finished_versions
 from tests import brute_force
 from tests.support import (
@@ -195,7 +195,7 @@ def test_variant_subset_reads_back_in_order(spark, awkward_study, tmp_path, per_
     subset, folder = heads[0] + heads[1], latest(spark, tmp_path, "subset")
     assert [row.subset_pos for row in subset] == list(range(1, len(subset) + 1))
     assert [int(row["row_id"]) for row in csv_rows(folder)] == [row.row_id for row in subset]
-    assert_same_rows(read_delimited(spark, str(folder), cleaned.drop("subset_pos").schema.toDDL()), [row[:-1] for row in subset])
+    assert_same_rows(clean_variants(read_table(spark, "variant_summary", f"csv:{folder}")), [row[:-1] for row in subset])
     assert latest_table(spark, tmp_path, "subset_profile").count() == 17
 
 

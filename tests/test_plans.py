@@ -28,6 +28,7 @@ ROWS_WITHOUT_DATA = {
     "tree_count_sweep": 12,
     "variant_classification": 4,
     "variant_column_profile": 19,
+    "variant_overview": 1,
 }
 SLOW_OPERATORS = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 

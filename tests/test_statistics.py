@@ -11,7 +11,7 @@ from strandline.functions.distributions import f_upper_tail, t_two_sided
 from strandline.operators import clustering, distances, diversity, linear_model, ordination, tiles
 from strandline.operators.cohort import titled_only
 from strandline.operators.permanova import pairwise_permanova, permanova
-from strandline.plans import statistics
+from strandline.plans import functional, statistics
 from strandline.plans.abundance import species_sql
 from tests import brute_force
 from tests.support import ABUNDANCE, assert_same_rows, manifest_frame, run_sql, tuples
@@ -105,6 +105,15 @@ def test_species_anova(spark, any_study):
     assert_same_rows(statistics.species_anova(spark, any_study), expected, 1e-9)
 
 
+def test_function_anova(spark, study):
+    proteins = run_sql(study, f"WITH {functional.ORTHOLOG_MATCHES_SQL} FROM titled").to_pandas()
+    shares = proteins.groupby(["sample_title", "sample_id"])["function_name"].value_counts(normalize=True).unstack(fill_value=0)
+    titles = shares.index.get_level_values("sample_title")
+    tested = {name: values for name, values in shares.items() if values.groupby(titles).std().max()}
+    expected = [(name, *brute_force.anova(values.to_numpy(), titles)) for name, values in tested.items()]
+    assert_same_rows(functional.function_anova(spark, study).dropna(), expected, 1e-9)
+
+
 def test_alpha_diversity_anova(spark, any_study):
     matrix, titles = dense(any_study, with_species=True)
     p = matrix[matrix > 0].div(matrix.sum(axis=1), axis=0)
@@ -198,4 +207,9 @@ def test_tree_equals_always_merging_the_closest_pair(spark, any_limits):
 
 def test_study_species_tree(spark, any_study):
     gaps = {(a, b): gap for a, b, gap in tuples(run_sql(any_study, statistics.SPECIES_DISTANCES_SQL))}
-    assert_same_rows(statistics.cluster_species(spark, any_study), brute_force.average_linkage(gaps))
+    merges = brute_force.average_linkage(gaps)
+    assert_same_rows(statistics.cluster_species(spark, any_study), merges)
+    leaves = {name: [name] for pair in gaps for name in pair}
+    for a, b, *_ in merges:
+        leaves[a] += leaves.pop(b)
+    assert_same_rows(statistics.species_tree_order(spark, any_study), zip(*leaves.values(), itertools.count(1)))
