@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from strandline.jobs import cohort, community, functional, profiles, reads, updates, variants
 from strandline.plans.export import export_plan
+from strandline.runtime import SESSION_DEFAULTS
 from strandline.streaming import profiles as profile_streams
 from strandline.streaming import reads as read_streams
 from strandline.streaming import variants as variant_streams
@@ -98,5 +99,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("strandline").setLevel(logging.INFO)
     job = flags["job"]
-    spark = SparkSession.builder.appName(f"strandline {job.__name__}").getOrCreate()
+    spark = SparkSession.builder.appName(f"strandline {job.__name__}").config(map=SESSION_DEFAULTS).getOrCreate()
     job(spark, **{parameter.name: _argument(parameter, flags) for parameter in _parameters(job)})

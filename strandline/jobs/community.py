@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.jobs.stages import Stages
 from strandline.operators import linear_model
 from strandline.operators.abundance import (
     heatmap_cells,
@@ -14,14 +15,20 @@ from strandline.operators.abundance import (
     species_summary,
     species_vectors,
 )
-from strandline.operators.cleaning import READS_PER_CHUNK, CleaningRules, assign_chunks, cleaning_report, kept_reads, screen_reads
+from strandline.operators.cleaning import (
+    READS_PER_CHUNK,
+    CleaningRules,
+    assign_chunks,
+    cleaning_report,
+    kept_reads,
+    screen_reads,
+)
 from strandline.operators.cohort import titled_only, with_title
 from strandline.operators.distances import bray_curtis, communities
 from strandline.operators.ordination import coordinates, explained_variance, principal_axes
 from strandline.operators.permanova import PERMUTATIONS, permanova
 from strandline.operators.read_quality import quality_report
 from strandline.operators.taxonomy import profile_chunks
-from strandline.jobs.stages import Stages
 from strandline.runtime import concurrently, materialize
 from strandline.sources import matrices, profiles
 from strandline.sources.tables import read_table, source_digest, store, store_all
@@ -74,7 +81,8 @@ def _write_models(abundance: DataFrame, runs: DataFrame, folder: str, alpha: flo
     model = materialize(linear_model.fit(abundance, runs))
     terms = store(linear_model.coefficients(model), f"{folder}/coefficients")
     significant = linear_model.significant_species(terms, model, alpha)
-    return store_all(folder, significant_species=significant, fit=linear_model.fit_summary(model))["significant_species"]
+    stored = store_all(folder, significant_species=significant, fit=linear_model.fit_summary(model))
+    return stored["significant_species"]
 
 
 def find_differential_species(
@@ -84,8 +92,9 @@ def find_differential_species(
 
     Writes `coefficients` and `fit` for both models, and `significant_species`.
     """
+    abundance, runs = read_abundance(spark, chunk_profiles), read_table(spark, "run_manifest", manifest)
     with new_version(spark, out) as folder:
-        return _write_models(read_abundance(spark, chunk_profiles), read_table(spark, "run_manifest", manifest), folder, alpha)
+        return _write_models(abundance, runs, folder, alpha)
 
 
 def _write_comparison(abundance: DataFrame, runs: DataFrame, folder: str, permutations: int, seed: int) -> DataFrame:
@@ -101,8 +110,8 @@ def _write_comparison(abundance: DataFrame, runs: DataFrame, folder: str, permut
         lambda: store(permanova(samples, permutations, seed), f"{folder}/permanova"),
         ordinate,
     )
-    shares = [axes.where(F.col("axis") == axis).select("proportion").scalar().alias(f"explained_{axis}") for axis in (1, 2)]
-    return test.select("n_samples", "n_groups", "pseudo_f", "p_value", *shares)
+    shares = {f"explained_{axis}": axes.where(F.col("axis") == axis).select("proportion").scalar() for axis in (1, 2)}
+    return test.select("n_samples", "n_groups", "pseudo_f", "p_value").withColumns(shares)
 
 
 def compare_communities(
@@ -143,7 +152,8 @@ def community_workflow(
 
     def clean(folder: str) -> None:
         screened = screen_reads(raw, rules)
-        store_all(folder, reads=assign_chunks(kept_reads(screened), reads_per_chunk), report=cleaning_report(screened))
+        chunked = assign_chunks(kept_reads(screened), reads_per_chunk, sized_like=raw)
+        store_all(folder, reads=chunked, report=cleaning_report(screened))
 
     def profile(folder: str) -> None:
         chunks = store(profile_chunks(stored.table("clean", "reads"), genes), f"{folder}/chunk_profiles")
@@ -169,14 +179,17 @@ def community_workflow(
     def compare(folder: str) -> None:
         _write_comparison(stored.table("merge", "species_abundance"), runs, folder, PERMUTATIONS, seed)
 
-    reads_digest = source_digest(spark, reads)
-    stored.run("quality", quality, uses=[reads_digest])
-    stored.run("clean", clean, uses=[reads_digest, rules, reads_per_chunk])
-    stored.run("profile", profile, needs=["clean"], uses=[source_digest(spark, markers)])
+    reads_digest, markers_digest, runs_digest = (source_digest(spark, path) for path in (reads, markers, manifest))
+    concurrently(
+        spark,
+        lambda: stored.run("quality", quality, uses=[reads_digest]),
+        lambda: stored.run("clean", clean, uses=[reads_digest, rules, reads_per_chunk]),
+    )
+    stored.run("profile", profile, needs=["clean"], uses=[markers_digest])
     stored.run("merge", merge, needs=["profile"])
     concurrently(
         spark,
-        lambda: stored.run("model", model, needs=["merge"], uses=[source_digest(spark, manifest)]),
-        lambda: stored.run("compare", compare, needs=["merge"], uses=[source_digest(spark, manifest), seed]),
+        lambda: stored.run("model", model, needs=["merge"], uses=[runs_digest]),
+        lambda: stored.run("compare", compare, needs=["merge"], uses=[runs_digest, seed]),
     )
     return stored.table("model", "species_summary")

@@ -34,8 +34,9 @@ def merge_profiles(spark: SparkSession, chunk_profiles: str, out: str) -> DataFr
 
     Writes the table `sample_profiles`, and the same as one `<sample>_profile.txt` each in `files`.
     """
+    chunks = read_table(spark, "chunk_profiles", chunk_profiles)
     with new_version(spark, out) as folder:
-        merged = store(sample_profiles(read_table(spark, "chunk_profiles", chunk_profiles)), f"{folder}/sample_profiles")
+        merged = store(sample_profiles(chunks), f"{folder}/sample_profiles")
         profiles.write_sample_profiles(merged, f"{folder}/files")
     return merged.select("sample_id", "clade_name", F.lit(0).alias("ncbi_tax_id"), "relative_abundance", "n_values")
 
@@ -45,8 +46,9 @@ def build_matrix(spark: SparkSession, chunk_profiles: str, out: str) -> DataFram
 
     Writes `sample_profiles` and the wide, tab-separated `matrix`, and returns the matrix's cells.
     """
+    chunks = read_table(spark, "chunk_profiles", chunk_profiles)
     with new_version(spark, out) as folder:
-        merged = store(sample_profiles(read_table(spark, "chunk_profiles", chunk_profiles)), f"{folder}/sample_profiles")
+        merged = store(sample_profiles(chunks), f"{folder}/sample_profiles")
         matrices.write_abundance_matrix(merged, f"{folder}/matrix")
     column_name = F.concat("sample_id", F.lit(matrices.COLUMN_SUFFIX)).alias("column_name")
     return abundance_matrix(merged).select("clade_name", "sample_id", column_name, "relative_abundance")

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.operators.adapters import with_detected_adapter
-from strandline.operators.cleaning import READS_PER_CHUNK, CleaningRules, assign_chunks, cleaning_report, kept_reads, screen_reads
+from strandline.operators.cleaning import (
+    READS_PER_CHUNK,
+    CleaningRules,
+    assign_chunks,
+    cleaning_report,
+    kept_reads,
+    screen_reads,
+)
 from strandline.operators.read_quality import quality_report
 from strandline.runtime import concurrently
 from strandline.sources import fastq

@@ -20,11 +20,12 @@ class ProfileStore:
     same result when repeated, so a load that stops midway leaves the old profiles and can simply be run again.
     """
 
+    _CHUNKS = "sample_id string, chunk long, written_at timestamp_ntz, clade_name string, relative_abundance double"
+    _PROFILES = "sample_id string, clade_name string, n_chunks long, relative_abundance double"
+
     def __init__(self, spark: SparkSession, folder: str):
-        chunk_columns = "sample_id string, chunk long, written_at timestamp_ntz, clade_name string, relative_abundance double"
-        profile_columns = "sample_id string, clade_name string, n_chunks long, relative_abundance double"
-        self._chunks = KeyedTable(spark, f"{folder}/chunks", chunk_columns, CHUNK)
-        self._profiles = KeyedTable(spark, f"{folder}/profiles", profile_columns, ["sample_id"])
+        self._chunks = KeyedTable(spark, f"{folder}/chunks", self._CHUNKS, CHUNK)
+        self._profiles = KeyedTable(spark, f"{folder}/profiles", self._PROFILES, ["sample_id"])
 
     def read(self) -> DataFrame:
         return self._profiles.read().dropna(subset=["clade_name"])
@@ -38,7 +39,8 @@ class ProfileStore:
         chunks = materialize(known.withColumn("is_newest", is_newest).where("is_newest"))
         self._chunks.upsert(chunks.join(touched, CHUNK, "semi"))
 
-        values = chunks.where(has_abundance()).groupBy(*CHUNK, "clade_name").agg(F.avg("relative_abundance").alias("relative_abundance"))
+        cells = chunks.where(has_abundance()).groupBy(*CHUNK, "clade_name")
+        values = cells.agg(F.avg("relative_abundance").alias("relative_abundance"))
         profiles = sample_profiles(values).withColumnRenamed("n_values", "n_chunks")
         # A row without a clade replaces the sample's old rows even if it has no values left.
         self._profiles.upsert(profiles.unionByName(samples, allowMissingColumns=True))
@@ -75,7 +77,9 @@ class DistanceStore:
         if name in {version.label for version in earlier}:
             return
         value = F.when(has_abundance(), F.col("relative_abundance"))
-        sums = load.groupBy("sample_id", "clade_name").agg(F.sum(value).alias("total"), F.count(value).alias("n_values"))
+        sums = load.groupBy("sample_id", "clade_name").agg(
+            F.sum(value).alias("total"), F.count(value).alias("n_values")
+        )
         with new_version(self._spark, self._folder, name) as folder:
             added = store(sums, f"{folder}/sums")
             everything = read_versions(self._spark, earlier, "sums", self._SUMS).drop("version_no").unionByName(added)

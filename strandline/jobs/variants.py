@@ -22,7 +22,7 @@ from strandline.operators.variants import (
     germline_substitutions,
     subset_positions,
 )
-from strandline.runtime import concurrently, materialize
+from strandline.runtime import concurrently
 from strandline.sources.delimited import write_delimited
 from strandline.sources.models import load_model, save_model
 from strandline.sources.tables import read_table, store, store_all
@@ -62,7 +62,11 @@ def encode_variants(spark: SparkSession, variants: str, out: str) -> DataFrame:
 
 
 def sweep_tree_counts(
-    spark: SparkSession, variants: str, out: str, tree_counts: Sequence[int] = classifiers.TREE_COUNTS, seed: int = SPLIT_SEED
+    spark: SparkSession,
+    variants: str,
+    out: str,
+    tree_counts: Sequence[int] = classifiers.TREE_COUNTS,
+    seed: int = SPLIT_SEED,
 ) -> DataFrame:
     """Cross-validate the allele forest at several sizes, on the training rows only.
 
@@ -76,44 +80,57 @@ def sweep_tree_counts(
         return store(summary.select("n_tree", "n_train", "mean_auc"), f"{folder}/summary")
 
 
+def _split_sizes(name: str, split: DataFrame) -> DataFrame:
+    is_test = F.col("is_test")
+    return split.agg(
+        F.lit(name).alias("model_name"),
+        F.count_if(~is_test).alias("n_train"),
+        F.count_if(is_test).alias("n_test"),
+        (F.size(F.collect_set(F.struct(is_test, "label"))) == 4).alias("has_all_labels"),
+    )
+
+
+def _comparison(sizes: DataFrame, predictions: DataFrame) -> DataFrame:
+    """ROC area and accuracy per model, which are null unless both sides of its split have both labels."""
+    is_right = (F.col("prediction") == F.col("true_label")).cast("double")
+    accuracies = predictions.groupBy("model_name").agg(F.avg(is_right).alias("accuracy"))
+    measures = accuracies.join(metrics.roc_areas(predictions), "model_name")
+    reliable = [F.when(F.col("has_all_labels"), F.col(name)).alias(name) for name in ("auc", "accuracy")]
+    return sizes.join(measures, "model_name", "left").select("model_name", "n_train", "n_test", *reliable)
+
+
 def compare_classifiers(
-    spark: SparkSession, variants: str, out: str, split_seed: int = SPLIT_SEED, forest: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    variants: str,
+    out: str,
+    split_seed: int = SPLIT_SEED,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Train a forest on each of the four feature sets and evaluate it on held-out variants.
 
     Writes the forests to `models`, and `predictions`, `class_report`, `roc_curves`, `importances` and `summary`.
     """
     encoded = read_features(spark, variants)
-    is_test, label = F.col("is_test"), F.col("label")
 
     def train_and_score(name: str, folder: str) -> tuple[VariantModel, DataFrame, DataFrame]:
-        split = classifiers.split_variants(encoded, FEATURE_SETS[name], split_seed).withColumn("model_name", F.lit(name))
-        model = VariantModel.fit(split.where(~is_test), FEATURE_SETS[name], forest)
-        scored = model.score(split.where(is_test))
-        held_out = scored.select("model_name", "row_id", label.alias("true_label"), "prediction", "score")
-        held_out, _ = concurrently(spark, lambda: materialize(held_out), lambda: save_model(spark, model, f"{folder}/models/{name}"))
-        sizes = split.agg(
-            F.lit(name).alias("model_name"),
-            F.count_if(~is_test).alias("n_train"),
-            F.count_if(is_test).alias("n_test"),
-            (F.size(F.collect_set(F.struct(is_test, label))) == 4).alias("has_all_labels"),
+        split = classifiers.split_variants(encoded, FEATURE_SETS[name], split_seed)
+        model = VariantModel.fit(split.where(~F.col("is_test")), FEATURE_SETS[name], forest)
+        save_model(spark, model, f"{folder}/models/{name}")
+        held_out = model.score(split.where("is_test")).select(
+            F.lit(name).alias("model_name"), "row_id", F.col("label").alias("true_label"), "prediction", "score"
         )
-        return model, held_out, sizes
+        return model, held_out, _split_sizes(name, split)
 
     with new_version(spark, out) as folder:
-        models, held_out, sizes = zip(*concurrently(spark, *[partial(train_and_score, name, folder) for name in FEATURE_SETS]))
-        predictions = reduce(DataFrame.unionByName, held_out)
-        is_right = (F.col("prediction") == F.col("true_label")).cast("double")
-        measures = predictions.groupBy("model_name").agg(F.avg(is_right).alias("accuracy"))
-        summary = reduce(DataFrame.unionByName, sizes).join(measures.join(metrics.roc_areas(predictions), "model_name"), "model_name", "left")
-        reliable = [F.when(F.col("has_all_labels"), F.col(name)).alias(name) for name in ("auc", "accuracy")]
+        trained = concurrently(spark, *[partial(train_and_score, name, folder) for name in FEATURE_SETS])
+        models, held_out, sizes = zip(*trained)
+        predictions = store(reduce(DataFrame.unionByName, held_out), f"{folder}/predictions")
         return store_all(
             folder,
-            predictions=predictions,
             class_report=metrics.classification_report(predictions),
             roc_curves=metrics.roc_curves(predictions),
             importances=classifiers.importance_table(spark, dict(zip(FEATURE_SETS, models))),
-            summary=summary.select("model_name", "n_train", "n_test", *reliable),
+            summary=_comparison(reduce(DataFrame.unionByName, sizes), predictions),
         )["summary"]
 
 
@@ -131,7 +148,9 @@ def train_scorer(spark: SparkSession, variants: str, out: str, forest: ForestSet
         _save_scorer(read_table(spark, "variant_summary", variants), folder, forest)
 
 
-def score_uncertain(spark: SparkSession, variants: str, out: str, forest: ForestSettings = ForestSettings()) -> DataFrame:
+def score_uncertain(
+    spark: SparkSession, variants: str, out: str, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Rank the variants of uncertain significance with a forest trained on the labelled ones.
 
     Writes `model`, and the `scores` that this saved model gives.

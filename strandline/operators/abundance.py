@@ -27,7 +27,8 @@ def has_abundance() -> Column:
 def sample_profiles(chunk_profiles: DataFrame, *aggregates: Column) -> DataFrame:
     """Each clade's mean over the rows that report it, and their number. Chunks that lack it are skipped."""
     clades = chunk_profiles.where(has_abundance()).groupBy("sample_id", "clade_name")
-    return clades.agg(F.avg("relative_abundance").alias("relative_abundance"), F.count("*").alias("n_values"), *aggregates)
+    mean = F.avg("relative_abundance").alias("relative_abundance")
+    return clades.agg(mean, F.count("*").alias("n_values"), *aggregates)
 
 
 def _chunk_values(chunk_profiles: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def sample_profiles_with_zeros(chunk_profiles: DataFrame) -> DataFrame:
 def align_chunks(chunk_profiles: DataFrame) -> DataFrame:
     """Each of a sample's clades in each of its chunks, null where the chunk has no value for it."""
     clades = chunk_profiles.select("sample_id", "clade_name").distinct()
-    grid = dense_cells(_chunk_values(chunk_profiles), clades, ["sample_id", "chunk"], "clade_name", within=["sample_id"])
+    cells = _chunk_values(chunk_profiles)
+    grid = dense_cells(cells, clades, ["sample_id", "chunk"], "clade_name", within=["sample_id"])
     return grid.select("sample_id", "clade_name", "chunk", "relative_abundance")
 
 
@@ -91,7 +93,8 @@ def species_abundance(profiles: DataFrame) -> DataFrame:
     zero are dropped. The table is materialized, because every analysis reads it more than once.
     """
     species = species_of(F.col("clade_name")).alias("species")
-    sums = profiles.repartition("sample_id").groupBy("sample_id", species).agg(F.sum("relative_abundance").alias("value"))
+    by_sample = profiles.repartition("sample_id")
+    sums = by_sample.groupBy("sample_id", species).agg(F.sum("relative_abundance").alias("value"))
     totals = sums.withColumn("total", F.sum("value").over(Window.partitionBy("sample_id"))).where(F.col("total") > 0)
     return materialize(totals.select("sample_id", "species", (F.col("value") / F.col("total")).alias("abundance")))
 
@@ -102,7 +105,8 @@ def species_names(abundance: DataFrame) -> DataFrame:
 
 def observations(abundance: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every species in every sample that has a condition, zeros included, plain and as ln(1 + x)."""
-    grid = dense_cells(titled_only(abundance, manifest), species_names(abundance), ["sample_id", "sample_title"], "species")
+    cells = titled_only(abundance, manifest)
+    grid = dense_cells(cells, species_names(abundance), ["sample_id", "sample_title"], "species")
     return grid.fillna(0.0).select(
         "sample_id", "species", "sample_title", "abundance", F.log1p("abundance").alias("log_abundance")
     )

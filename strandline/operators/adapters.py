@@ -15,60 +15,59 @@ from strandline.functions.sequences import count_letters
 from strandline.operators.joins import lookup
 from strandline.operators.kmer_counts import count_codes
 from strandline.operators.read_quality import base_counts
-from strandline.runtime import materialize
 
 SEED_LENGTH = 12
 # A seed's context is the few bases before it.
 CONTEXT_LENGTH = 4
 MIN_CONTEXTS = 4
 MAX_ONE_CONTEXT_SHARE = 0.6
-MAX_OTHER_STRAND_SHARE = 0.1
-MAX_SINGLE_BASE_SHARE = 0.6
+MIN_ONE_STRAND_SHARE = 0.9
+MAX_ONE_BASE_SHARE = 0.6
 MIN_CONSENSUS_READS = 3
 MIN_CONSENSUS_SHARE = 0.7
 # Once past the adapter, the instrument reports a run of one base.
-_FILLER = "(?:A{8}|C{8}|G{8}|T{8}).*"
+_FILLER = r"(.)\1{7}.*|(.)\2{4,}$"
+_CONTEXT_BITS = 2 * CONTEXT_LENGTH
 
 
 def _seeds_in_context(letters: Letters) -> np.ndarray:
     """Codes made of a seed in its canonical orientation, then one bit of strand, then its context."""
     codes = Kmers(CONTEXT_LENGTH + SEED_LENGTH, BASES, both_strands=False).codes(letters)
-    seed, context = codes & (4**SEED_LENGTH - 1), codes >> 2 * SEED_LENGTH
+    seed, context = codes & (4**SEED_LENGTH - 1), codes >> (2 * SEED_LENGTH)
     opposite = reverse_complement_codes(seed, SEED_LENGTH)
-    return (2 * np.minimum(seed, opposite) + (opposite < seed)) << 2 * CONTEXT_LENGTH | context
-
-
-def _varied_seeds(_: dict, codes: np.ndarray, counts: np.ndarray) -> dict:
-    """The evidence for each seed that has enough contexts, from sorted codes."""
-    runs = run_offsets(codes >> 2 * CONTEXT_LENGTH)
-    stranded, totals = codes[runs[:-1]] >> 2 * CONTEXT_LENGTH, np.add.reduceat(counts, runs[:-1])
-    varied = np.flatnonzero(np.diff(runs) >= MIN_CONTEXTS)
-    seeds, is_flipped = stranded[varied] >> 1, stranded[varied] & 1
-    twins = np.searchsorted(stranded[:-1], stranded[varied] ^ 1)
-    return {
-        "seed": spell_kmers(np.where(is_flipped, reverse_complement_codes(seeds, SEED_LENGTH), seeds), SEED_LENGTH).to_arrow(),
-        "n": totals[varied],
-        "n_contexts": np.diff(runs)[varied],
-        "n_bases_before": np.bitwise_count(np.bitwise_or.reduceat(1 << (codes & 3), runs[:-1])[varied]),
-        "n_in_one_context": np.maximum.reduceat(counts, runs[:-1])[varied],
-        "n_other_strand": totals[twins] * (stranded[twins] == stranded[varied] ^ 1),
-    }
+    return (2 * np.minimum(seed, opposite) + (opposite < seed)) << _CONTEXT_BITS | context
+
+
+def _run_totals(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    runs = run_offsets(keys)
+    return np.repeat(np.add.reduceat(counts, runs[:-1]), np.diff(runs))
+
+
+def _one_sided_seeds(_: dict, codes: np.ndarray, counts: np.ndarray) -> dict:
+    """A row per context of the seeds that have several and lie on one strand. The codes come sorted."""
+    stranded = codes >> _CONTEXT_BITS
+    one_sided = _run_totals(stranded, counts) >= MIN_ONE_STRAND_SHARE * _run_totals(stranded >> 1, counts)
+    kept = one_sided & (_run_totals(stranded, np.ones_like(counts)) >= MIN_CONTEXTS)
+    canonical = stranded[kept] >> 1
+    seeds = np.where(stranded[kept] & 1, reverse_complement_codes(canonical, SEED_LENGTH), canonical)
+    return {"seed": spell_kmers(seeds, SEED_LENGTH).to_arrow(), "base_before": codes[kept] & 3, "n": counts[kept]}
 
 
 def adapter_seeds(reads: DataFrame) -> DataFrame:
     """The first SEED_LENGTH bases of the adapter as `seed`, for the samples that show one.
 
-    A stretch that starts just inside the adapter may have as many contexts, but always the same base before it.
+    The most varied candidate wins. One that starts too early has a quarter of the reads, and one that starts too
+    late always follows the same base.
     """
-    columns = "seed string, n long, n_contexts long, n_bases_before long, n_in_one_context long, n_other_strand long"
-    commonest_base = F.greatest(*[count_letters(F.col("seed"), base) for base in BASES])
-    candidates = count_codes(reads, _seeds_in_context, _varied_seeds, columns, 2 * CONTEXT_LENGTH + 1).where(
-        (F.col("n_in_one_context") <= MAX_ONE_CONTEXT_SHARE * F.col("n"))
-        & (F.col("n_other_strand") <= MAX_OTHER_STRAND_SHARE * F.col("n"))
-        & (commonest_base <= MAX_SINGLE_BASE_SHARE * SEED_LENGTH)
+    columns, n = "seed string, base_before int, n long", F.col("n")
+    contexts = count_codes(reads, _seeds_in_context, _one_sided_seeds, columns, detail_bits=_CONTEXT_BITS + 1)
+    n_after_one_base = F.greatest(*[F.sum(F.when(F.col("base_before") == base, n)) for base in range(len(BASES))])
+    seeds = contexts.groupBy("sample_id", "seed").agg(
+        (F.count(n) + F.sum(n) - n_after_one_base).alias("variety"), (F.max(n) / F.sum(n)).alias("one_context_share")
     )
-    best = F.max(F.struct("n_contexts", "n_bases_before", "n", "seed"))
-    return candidates.groupBy("sample_id").agg(best["seed"].alias("seed"))
+    one_base_share = F.greatest(*[count_letters(F.col("seed"), base) for base in BASES]) / SEED_LENGTH
+    plausible = (F.col("one_context_share") <= MAX_ONE_CONTEXT_SHARE) & (one_base_share <= MAX_ONE_BASE_SHARE)
+    return seeds.where(plausible).groupBy("sample_id").agg(F.max(F.struct("variety", "seed"))["seed"].alias("seed"))
 
 
 def with_detected_adapter(reads: DataFrame) -> DataFrame:
@@ -76,22 +75,23 @@ def with_detected_adapter(reads: DataFrame) -> DataFrame:
     return lookup(reads, adapter_seeds(reads).withColumnRenamed("seed", "adapter"), ["sample_id"], "left")
 
 
+def _consensus(tails: DataFrame) -> DataFrame:
+    """Each sample's commonest base at every position, as far as enough reads agree."""
+    agreed = (F.sum("n") >= MIN_CONSENSUS_READS) & (F.max("n") >= MIN_CONSENSUS_SHARE * F.sum("n"))
+    positions = base_counts(tails).groupBy("sample_id", "pos").agg(F.when(agreed, F.max_by("base", "n")).alias("base"))
+    spelled = F.array_join(F.sort_array(F.collect_list(F.struct("pos", "base")))["base"], "", "N")
+    return positions.groupBy("sample_id").agg(F.substring_index(spelled, "N", 1).alias("consensus"))
+
+
 def detect_adapters(reads: DataFrame) -> DataFrame:
-    """Per sample: the `adapter_seed`, the whole `adapter`, and the number and share of reads that contain it."""
-    seeded = lookup(reads, materialize(adapter_seeds(reads)), ["sample_id"], "left")
-    located = seeded.select("sample_id", "seed", "seq", F.instr(F.upper("seq"), F.col("seed")).alias("start"))
+    """Per sample: the `adapter_seed`, the whole `adapter`, and the number and share of reads that hold the seed."""
+    located = with_detected_adapter(reads).withColumn("start", F.instr(F.upper("seq"), F.col("adapter")))
     found = F.col("start") > 0
     tails = located.where(found).select("sample_id", F.substr("seq", "start").alias("seq"))
-    agreed = (F.sum("n") >= MIN_CONSENSUS_READS) & (F.max("n") >= MIN_CONSENSUS_SHARE * F.sum("n"))
-    columns = base_counts(tails).groupBy("sample_id", "pos").agg(F.when(agreed, F.max_by("base", "n")).alias("base"))
-    spelled = F.array_join(F.sort_array(F.collect_list(F.struct("pos", "base")))["base"], "", "N")
-    consensus = columns.groupBy("sample_id").agg(F.substring_index(spelled, "N", 1).alias("consensus"))
+    samples = located.groupBy("sample_id", F.col("adapter").alias("adapter_seed")).agg(
+        F.count_if(found).alias("n_reads"), (F.count_if(found) / F.count("*")).alias("read_share")
+    )
     extension = F.regexp_replace(F.substr("consensus", F.lit(SEED_LENGTH + 1)), _FILLER, "")
-    samples = located.groupBy("sample_id", "seed").agg(F.count_if(found).alias("n_reads"), F.count("*").alias("n_all"))
-    return samples.join(consensus, "sample_id", "left").select(
-        "sample_id",
-        F.col("seed").alias("adapter_seed"),
-        F.concat("seed", extension).alias("adapter"),
-        "n_reads",
-        (F.col("n_reads") / F.col("n_all")).alias("read_share"),
+    return samples.join(_consensus(tails), "sample_id", "left").select(
+        "sample_id", "adapter_seed", F.concat("adapter_seed", extension).alias("adapter"), "n_reads", "read_share"
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from strandline.runtime import materialize
 
 MAX_PAIRS_IN_TASK = 2_000_000
+_PAIR = ("a", "b", "distance", "size_a", "size_b")
 _MERGE = "cluster_a string, cluster_b string, height double, size long"
 
 
@@ -50,7 +51,8 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _mutual_neighbours(pairs: DataFrame) -> DataFrame:
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("cluster"), F.struct("distance", "a", "b", "size_a", "size_b").alias("pair"))
+    pair = F.struct("distance", "a", "b", "size_a", "size_b")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("cluster"), pair.alias("pair"))
     votes = ends.groupBy("cluster").agg(F.min("pair").alias("pair")).groupBy("pair").count()
     return votes.where(F.col("count") == 2).select(
         F.col("pair.a").alias("cluster_a"),
@@ -67,11 +69,12 @@ def _after_merging(pairs: DataFrame, merges: DataFrame) -> DataFrame:
         renames = merges.select(F.explode(F.array("cluster_a", "cluster_b")).alias(end), grown)
         unchanged = F.struct(F.col(end).alias("name"), F.col(f"size_{end}").alias("size"))
         pairs = pairs.join(renames, end, "left").withColumn(end, F.coalesce("grown", unchanged)).drop("grown")
-    apart = pairs.where(F.col("a") != F.col("b")).groupBy(F.least("a", "b").alias("one"), F.greatest("a", "b").alias("other"))
+    in_order = F.least("a", "b").alias("one"), F.greatest("a", "b").alias("other")
+    apart = pairs.where(F.col("a") != F.col("b")).groupBy(*in_order)
     # Clamping keeps the mean of equal distances exactly equal, so that ties stay ties.
     mean = F.sum(F.col("distance") * F.col("weight")) / F.sum("weight")
     pooled = apart.agg(F.least(F.greatest(mean, F.min("distance")), F.max("distance")).alias("distance"))
-    return pooled.select("one.name", "other.name", "distance", "one.size", "other.size").toDF("a", "b", "distance", "size_a", "size_b")
+    return pooled.select("one.name", "other.name", "distance", "one.size", "other.size").toDF(*_PAIR)
 
 
 def average_linkage(distances: DataFrame) -> DataFrame:
@@ -94,10 +97,12 @@ def leaf_order(merges: DataFrame) -> DataFrame:
     merges = materialize(merges)
     sizes = merges.groupBy(F.col("cluster_a").alias("cluster_b")).agg(F.max("size").alias("own_size"))
     shift = F.col("size") - F.coalesce("own_size", F.lit(1))
-    links = merges.join(sizes, "cluster_b", "left").select("cluster_b", "cluster_a", shift).toDF("name", "anchor", "position")
+    sized = merges.join(sizes, "cluster_b", "left")
+    links = sized.select("cluster_b", "cluster_a", shift).toDF("name", "anchor", "position")
     root = merges.agg(F.min("cluster_a").alias("name"), F.lit(1).alias("position")).dropna()
     links = materialize(links.unionByName(root, allowMissingColumns=True))
     while not links.dropna().isEmpty():
         hopped = links.join(links.toDF("anchor", "next", "shift"), "anchor", "left")
-        links = materialize(hopped.select("name", "next", F.col("position") + F.zeroifnull("shift")).toDF(*links.columns))
+        position = F.col("position") + F.zeroifnull("shift")
+        links = materialize(hopped.select("name", F.col("next").alias("anchor"), position.alias("position")))
     return links.drop("anchor")

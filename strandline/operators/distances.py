@@ -117,12 +117,12 @@ def group_distances(samples: DataFrame) -> DataFrame:
             "deviations": np.bincount(cell, (distances - mean[cell]) ** 2)[used],
         }
 
-    partial = map_tiles(sample_tiles(samples), moments, "one string, other string, n long, mean double, deviations double")
+    columns = "one string, other string, n long, mean double, deviations double"
+    partial = map_tiles(sample_tiles(samples), moments, columns)
+    named = partial.withColumns({"title_a": F.least("one", "other"), "title_b": F.greatest("one", "other")})
     n, mean = F.col("n"), F.col("mean")
     pair = Window.partitionBy("title_a", "title_b")
-    pooled = partial.withColumns({"title_a": F.least("one", "other"), "title_b": F.greatest("one", "other")}).withColumn(
-        "overall", F.sum(n * mean).over(pair) / F.sum(n).over(pair)
-    )
+    pooled = named.withColumn("overall", F.sum(n * mean).over(pair) / F.sum(n).over(pair))
     deviations = F.sum(F.col("deviations") + n * (mean - F.col("overall")) ** 2)
     return pooled.groupBy("title_a", "title_b").agg(
         F.sum(n).alias("n_pairs"),
@@ -170,9 +170,11 @@ def species_distances(abundance: DataFrame) -> DataFrame:
     cells = abundance.dropna().withColumnRenamed("species", "id")
     n_species, n_samples = cells.agg(F.count_distinct("id"), F.approx_count_distinct("sample_id")).first()
     n_blocks, n_slices = block_count(n_species), max(1, math.ceil(n_samples / tiles.ITEMS_PER_BLOCK))
-    everywhere = cells.select("id").distinct().withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))))
-    sliced = cells.withColumn("slice", block_of("sample_id", n_slices)).unionByName(everywhere, allowMissingColumns=True)
-    vectors = sliced.groupBy("id", "slice").agg(*sparse_vector("sample_id", "abundance"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1)))
+    placeholders = cells.select("id").distinct().withColumn("slice", every_slice)
+    sliced = cells.withColumn("slice", block_of("sample_id", n_slices))
+    padded = sliced.unionByName(placeholders, allowMissingColumns=True)
+    vectors = padded.groupBy("id", "slice").agg(*sparse_vector("sample_id", "abundance"))
     copies = to_tiles(vectors.withColumn("block", block_of("id", n_blocks)), n_blocks)
     pairs = map_tiles(copies, squared, _ENTRY, by=["slice"]).groupBy("a", "b").agg(F.sqrt(F.sum("value")))
     return pairs.toDF("species_a", "species_b", "distance")

@@ -24,7 +24,9 @@ def alpha_diversity_anova(abundance: DataFrame, manifest: DataFrame) -> DataFram
     samples = titled_only(alpha_diversity(abundance).where(F.col("richness") > 0), manifest)
     groups = samples.unpivot("sample_title", METRICS, "metric", "value").groupBy("metric", "sample_title")
     moments = groups.agg(
-        F.count("*").alias("n_samples"), F.avg("value").alias("mean"), (F.var_pop("value") * F.count("*")).alias("deviations")
+        F.count("*").alias("n_samples"),
+        F.avg("value").alias("mean"),
+        (F.var_pop("value") * F.count("*")).alias("deviations"),
     )
     return with_anova(moments, ["metric"]).select(
         "metric", "sample_title", "n_samples", F.col("mean").alias("mean_value"), "f_value", "p_value"

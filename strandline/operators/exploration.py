@@ -24,12 +24,13 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
     tallies = _value_tallies(rows, rows.columns).unionByName(names, allowMissingColumns=True)
     n, value = F.col("n"), F.col("value_text")
-    return tallies.groupBy("column_name").agg(
+    profile = tallies.groupBy("column_name").agg(
         F.sum(n).alias("n_rows"),
         F.count(n).alias("n_unique"),
         F.sum(F.when(value == MISSING_TEXT, n)).alias("n_na"),
         F.sum(F.when(value.isNull(), n)).alias("n_null"),
-    ).fillna(0)
+    )
+    return profile.fillna(0)
 
 
 def estimate_cardinality(rows: DataFrame) -> DataFrame:

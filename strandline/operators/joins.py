@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.runtime import materialize
+from strandline.runtime import materialize, task_count
 
 MAX_BROADCAST_BYTES = 64 << 20
-SALTS = 32
 
 
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
@@ -26,11 +25,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how) if on else with_totals(rows, table)
+    return _salted_join(rows, table, list(on), how)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Split each key that holds more than one task's share of `rows`, and copy the table's rows of only those keys."""
+    n_tasks = task_count(rows.sparkSession)
+    sizes = materialize(rows.groupBy(*on).count())
+    sizes = with_totals(sizes, sizes.agg(F.sum("count").alias("total")))
+    # Fewer keys than there are tasks can be this large, which bounds the broadcast.
+    hot = sizes.select(*on, F.ceil(F.try_divide(n_tasks * F.col("count"), "total")).alias("_salts")).where("_salts > 1")
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(F.broadcast(hot), on, "left") if on else with_totals(side, hot)
+        return counted.select(*side.columns, salt.alias("_salt"))
+
     # A retried task must salt a row as before, which sums of doubles and collected arrays do not promise.
     stable = [name for name, kind in rows.dtypes if kind in ("string", "int", "bigint")]
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*stable), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    n_salts = F.coalesce("_salts", F.lit(1))
+    copies = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1))).hint("merge")
+    return with_salt(rows, F.pmod(F.xxhash64(*stable), n_salts)).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def dense_rows(

@@ -72,6 +72,11 @@ def fit(abundance: DataFrame, manifest: DataFrame, responses: Sequence[str] = RE
     )
 
 
+def _at_baselines() -> tuple[Column, Column]:
+    """Whether a row of a fitted model is of the baseline condition, and whether of the baseline species."""
+    return F.col("sample_title") == F.col("base_title.sample_title"), F.col("species") == F.col("base_species.species")
+
+
 def coefficients(model: DataFrame) -> DataFrame:
     """Each term's estimate and two-sided t test. `species` names the level of a species term and is else null."""
 
@@ -80,8 +85,7 @@ def coefficients(model: DataFrame) -> DataFrame:
         return F.when(among, F.struct(*[value.alias(field) for field, value in fields.items()]))
 
     base_title, base_species = F.col("base_title"), F.col("base_species")
-    at_base_title = F.col("sample_title") == base_title["sample_title"]
-    at_base_species = F.col("species") == base_species["species"]
+    at_base_title, at_base_species = _at_baselines()
     n_samples, n_species, n_base = F.col("n_all_samples"), F.col("n_species"), base_title["n_samples"]
     terms = F.coalesce(
         term(
@@ -134,8 +138,8 @@ def fit_summary(model: DataFrame) -> DataFrame:
     n, df_model, df_resid, residual = map(F.col, ("n", "df_model", "df_resid", "residual_ss"))
     r_squared = F.col("model_ss") / (F.col("model_ss") + residual)
     log_likelihood = -n / 2 * (F.log(2 * math.pi * residual / n) + 1)
-    is_first = (F.col("species") == F.col("base_species.species")) & (F.col("sample_title") == F.col("base_title.sample_title"))
-    return model.where(is_first).select(
+    at_base_title, at_base_species = _at_baselines()
+    return model.where(at_base_title & at_base_species).select(
         "response",
         n,
         df_model,
@@ -156,7 +160,8 @@ def residual_diagnostics(abundance: DataFrame, manifest: DataFrame) -> DataFrame
     """
     model = fit(abundance, manifest).select("response", "sample_title", "species", "fitted")
     cells = _responses(titled_only(abundance, manifest), RESPONSES)
-    vectors = dense_rows(cells, model, ["response", "sample_title", "sample_id"], "species", ["response", "sample_title"])
+    condition = ["response", "sample_title"]
+    vectors = dense_rows(cells, model, [*condition, "sample_id"], "species", within=condition)
     errors = F.transform("cells", lambda cell: F.zeroifnull(cell["value"]) - cell["fitted"])
     residuals = vectors.select("response", "sample_id", errors.alias("errors"), F.col("cells.fitted").alias("fitted"))
 
@@ -180,9 +185,10 @@ def residual_diagnostics(abundance: DataFrame, manifest: DataFrame) -> DataFrame
     n, residual_ss = F.sum("n"), unless_noise(F.sum("power_2"), F.sum("fitted_ss"))
     skew = F.sum("power_3") / n / (residual_ss / n) ** 1.5
     kurtosis = F.sum("power_4") / n / (residual_ss / n) ** 2
+    step_ss = F.sum(F.col("step_ss") + F.zeroifnull(F.col("next") - F.col("last")) ** 2)
     return linked.groupBy("response").agg(
         skew.alias("resid_skew"),
         kurtosis.alias("resid_kurtosis"),
         (n / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4)).alias("jarque_bera"),
-        (F.sum(F.col("step_ss") + F.zeroifnull(F.col("next") - F.col("last")) ** 2) / residual_ss).alias("durbin_watson"),
+        (step_ss / residual_ss).alias("durbin_watson"),
     )

@@ -72,12 +72,14 @@ def _advance(space: DataFrame, matrix: DataFrame, step: _Step, n_blocks: int) ->
 
     @F.arrow_udf("binary")
     def directions_of(spaces: pa.Array) -> pa.Array:
-        return pa.array([(_matrix(cell, width) @ step.directions).tobytes() for cell in spaces.to_pylist()], pa.binary())
+        directions = [_matrix(cell, width) @ step.directions for cell in spaces.to_pylist()]
+        return pa.array([block.tobytes() for block in directions], pa.binary())
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in _rows_of(batches):
             of_rows, of_columns = _matrix(tile["of_rows"], n_new), _matrix(tile["of_columns"], n_new)
             entries = _matrix(tile["entries"], len(of_columns))
+            # On the diagonal the two blocks are one key, so the tile counts once.
             products = {tile["column_block"]: entries.T @ of_rows, tile["row_block"]: entries @ of_columns}
             blocks = pa.array(list(products), pa.int32())
             yield pa.record_batch({"block": blocks, "product": [product.tobytes() for product in products.values()]})
@@ -182,9 +184,8 @@ def coordinates(axes: DataFrame, n_axes: int = 2) -> DataFrame:
         *[F.zeroifnull(F.max(F.when(F.col("axis") == axis, scaled))).alias(name) for axis, name in enumerate(names, 1)]
     )
     farthest = [F.min_by(name, F.struct(-F.round(F.abs(name), 12), "sample_id")).alias(f"far_{name}") for name in names]
-    return with_totals(placed, placed.agg(*farthest)).select(
-        "sample_id", *[F.when(F.col(f"far_{name}") < 0, 0 - F.col(name)).otherwise(F.col(name)).alias(name) for name in names]
-    )
+    turned = {name: F.when(F.col(f"far_{name}") < 0, 0 - F.col(name)).otherwise(F.col(name)) for name in names}
+    return with_totals(placed, placed.agg(*farthest)).withColumns(turned).select(placed.columns)
 
 
 def explained_variance(axes: DataFrame) -> DataFrame:

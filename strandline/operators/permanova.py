@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.operators.distances import bray_curtis_of, in_blocks
@@ -40,52 +40,65 @@ def _shuffled_labels(counts: np.ndarray, block: int, permutations: int, seed: in
     return np.random.default_rng([seed, 1, block]).permuted(labels, axis=1)
 
 
+def _tile_sums(tile: Tile, titles: Sequence[str], counts: np.ndarray, permutations: int, seed: int) -> dict:
+    """The tile's part of the total and the within-group sum of squares. Shuffle 0 is the observed labelling."""
+
+    def labels(items: pa.Table, block: int) -> np.ndarray:
+        observed = pc.index_in(items["sample_title"], pa.array(titles)).to_numpy()
+        return np.vstack([observed, _shuffled_labels(counts, block, permutations, seed)])
+
+    of_rows, of_columns = labels(tile.rows, tile.key["row_block"]), labels(tile.columns, tile.key["column_block"])
+    squares = bray_curtis_of(tile) ** 2 / (2 if tile.on_diagonal else 1)
+    within = sum(
+        np.einsum("ij,ij->i", (of_rows == group) @ squares, of_columns == group) / size
+        for group, size in enumerate(counts.sum(axis=0))
+    )
+    return {
+        "shuffle": np.arange(len(within)),
+        "within": within,
+        "total": np.full(len(within), squares.sum() / counts.sum()),
+        "n_samples": np.full(len(within), counts.sum()),
+    }
+
+
+def _outcomes(sums: DataFrame, titles: Column) -> DataFrame:
+    """Add up the tiles. A shuffle reaches the observed statistic if its within-group sum is no larger."""
+    shuffles = sums.groupBy("test", "n_samples", "shuffle").agg(
+        F.sum("within").alias("within"), F.sum("total").alias("total")
+    )
+    observed = F.nullifzero(F.min_by("within", "shuffle").over(Window.partitionBy("test")))
+    reaches = F.col("within") <= F.col("observed") * (1 + _TIE_TOLERANCE)
+    between = F.try_divide(F.col("total") - F.col("observed"), F.col("n_groups") - 1)
+    return (
+        shuffles.withColumn("observed", observed)
+        .groupBy("test", "n_samples", "observed")
+        .agg(F.max("total").alias("total"), F.avg(reaches.cast("double")).alias("reached"))
+        .withColumn("titles", F.get(titles, "test"))
+        .withColumn("n_groups", F.size("titles").cast("long"))
+        .withColumn("pseudo_f", between * (F.col("n_samples") - F.col("n_groups")) / F.col("observed"))
+        .withColumn("p_value", F.when(F.isnotnull("pseudo_f"), F.col("reached")))
+    )
+
+
 def _run_tests(samples: DataFrame, pairwise: bool, permutations: int, seed: int) -> DataFrame:
-    """A row per test, with the `titles` it compares. Only the block by condition counts leave the cluster."""
+    """A row per test, with the `titles` it compares. Only the block by condition counts are collected."""
     samples = materialize(samples)
     n_blocks = block_count(samples.count())
     blocks = in_blocks(samples, n_blocks)
-    sizes = Counter({(block, title): n for block, title, n in blocks.groupBy("block", "sample_title").count().collect()})
+    sizes = Counter({row[:2]: row[2] for row in blocks.groupBy("block", "sample_title").count().collect()})
     conditions = sorted({title for _, title in sizes})
-    tests: Sequence = list(itertools.combinations(conditions, 2)) if pairwise else [conditions]
-
-    def sums_of_squares(tile: Tile) -> Iterator[dict]:
-        titles = tests[tile.key["test"]]
-        counts = np.array([[sizes[block, title] for title in titles] for block in range(n_blocks)])
-
-        def labels(items: pa.Table, block: int) -> np.ndarray:
-            observed = pc.index_in(items["sample_title"], pa.array(titles)).to_numpy()
-            return np.vstack([observed, _shuffled_labels(counts, block, permutations, seed)])
-
-        of_rows, of_columns = labels(tile.rows, tile.key["row_block"]), labels(tile.columns, tile.key["column_block"])
-        squares = bray_curtis_of(tile) ** 2 / (2 if tile.on_diagonal else 1)
-        within = sum(
-            np.einsum("ij,ij->i", (of_rows == group) @ squares, of_columns == group) / size
-            for group, size in enumerate(counts.sum(axis=0))
-        )
-        yield {
-            "shuffle": np.arange(len(within)),
-            "within": within,
-            "total": np.full(len(within), squares.sum() / counts.sum()),
-            "n_samples": np.full(len(within), counts.sum()),
-        }
-
-    titles = F.lit([list(test) for test in tests]).cast("array<array<string>>")
+    tests = list(map(list, itertools.combinations(conditions, 2))) if pairwise else [conditions]
+
+    def sum_up(tile: Tile) -> Iterator[dict]:
+        compared = tests[tile.key["test"]]
+        counts = np.array([[sizes[block, title] for title in compared] for block in range(n_blocks)])
+        yield _tile_sums(tile, compared, counts, permutations, seed)
+
+    titles = F.lit(tests).cast("array<array<string>>")
     members = blocks.select("*", F.posexplode(titles).alias("test", "titles"))
     copies = to_tiles(members.where(F.array_contains("titles", F.col("sample_title"))).drop("titles"), n_blocks)
     columns = "shuffle int, within double, total double, n_samples long"
-    partial = map_tiles(copies, sums_of_squares, columns, by=["test"], keep=["test"])
-    shuffles = partial.groupBy("test", "n_samples", "shuffle").agg(F.sum("within").alias("within"), F.sum("total").alias("total"))
-    observed = F.min_by("within", "shuffle").over(Window.partitionBy("test"))
-    outcomes = shuffles.withColumn("observed", F.nullifzero(observed)).groupBy("test", "n_samples", "observed").agg(
-        F.max("total").alias("total"),
-        F.avg((F.col("within") <= F.col("observed") * (1 + _TIE_TOLERANCE)).cast("double")).alias("reached"),
-    )
-    compared = outcomes.withColumn("titles", F.get(titles, "test")).withColumn("n_groups", F.size("titles").cast("long"))
-    between = F.try_divide(F.col("total") - F.col("observed"), F.col("n_groups") - 1)
-    pseudo_f = between * (F.col("n_samples") - F.col("n_groups")) / F.col("observed")
-    p_value = F.when(pseudo_f.isNotNull(), F.col("reached"))
-    return compared.select("titles", "n_samples", "n_groups", pseudo_f.alias("pseudo_f"), p_value.alias("p_value"))
+    return _outcomes(map_tiles(copies, sum_up, columns, by=["test"], keep=["test"]), titles)
 
 
 def permanova(samples: DataFrame, permutations: int = PERMUTATIONS, seed: int = 0) -> DataFrame:

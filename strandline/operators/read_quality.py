@@ -16,6 +16,7 @@ from strandline.functions.arrays import letters_of, tally
 from strandline.functions.kmers import BASES, symbols_of
 from strandline.functions.sequences import PHRED_OFFSET, is_usable_read, read_measures
 from strandline.functions.values import digest, floor_divide
+from strandline.operators.joins import lookup
 from strandline.operators.partials import fold_within_tasks
 
 # The first twelve bases of the library adapters; the first is the usual one.
@@ -150,9 +151,10 @@ def duplication_levels(reads: DataFrame) -> DataFrame:
 
 def overrepresented_sequences(reads: DataFrame, share: float = 0.001) -> DataFrame:
     """Repeated sequences that make up more than `share` of their sample."""
-    counts = usable_reads(reads).groupBy("sample_id", "seq").agg(F.count("*").alias("n_reads"))
-    totals = counts.groupBy("sample_id").agg(F.sum("n_reads").alias("n_all"))
-    repeated = counts.where(F.col("n_reads") > 1).join(totals, "sample_id")
+    usable = usable_reads(reads)
+    counts = usable.groupBy("sample_id", "seq").agg(F.count("*").alias("n_reads"))
+    totals = usable.groupBy("sample_id").agg(F.count("*").alias("n_all"))
+    repeated = lookup(counts.where(F.col("n_reads") > 1), totals, ["sample_id"])
     shares = repeated.select("sample_id", "seq", "n_reads", (F.col("n_reads") / F.col("n_all")).alias("read_share"))
     return shares.where(F.col("read_share") > share)
 

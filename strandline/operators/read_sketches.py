@@ -40,7 +40,8 @@ def distinct_kmers(reads: DataFrame, k: int = K) -> DataFrame:
         used = np.flatnonzero(counts)
         yield {"register": used, "rank": 65 - SKETCH_BITS - np.frexp(smallest[used])[1], "n": counts[used]}
 
-    partial = fold_within_tasks(reads.select("sample_id", "seq"), ["sample_id"], sketch, "register int, rank int, n long")
+    seqs = reads.select("sample_id", "seq")
+    partial = fold_within_tasks(seqs, ["sample_id"], sketch, "register int, rank int, n long")
     registers = partial.groupBy("sample_id", "register").agg(F.max("rank").alias("rank"), F.sum("n").alias("n"))
     samples = registers.groupBy("sample_id").agg(
         F.sum("n").alias("n_kmers"),
@@ -52,7 +53,8 @@ def distinct_kmers(reads: DataFrame, k: int = K) -> DataFrame:
         F.sequence(F.lit(1), F.lit(2 * SKETCH_BITS)), empty, lambda total, i: total + F.pow(empty, 2**i) * 2 ** (i - 1)
     )
     estimate = n_registers**2 / (2 * math.log(2)) / (n_registers * weight_of_empty + F.col("weight"))
-    return samples.select("sample_id", "n_kmers", F.least(F.round(estimate).cast("long"), "n_kmers").alias("distinct_estimate"))
+    rounded = F.least(F.round(estimate).cast("long"), "n_kmers")
+    return samples.select("sample_id", "n_kmers", rounded.alias("distinct_estimate"))
 
 
 def duplication_rate(reads: DataFrame) -> DataFrame:

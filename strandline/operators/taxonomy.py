@@ -56,7 +56,7 @@ def profile_chunks(
     known = [name for name in ("read_idx", *CHUNK, "seq") if name in reads.columns]
     matched = marker_matcher(markers, k).match(reads.select(known), "read_idx").drop("seq")
     if "chunk" not in known:
-        matched = assign_chunks(matched, reads_per_chunk)
+        matched = assign_chunks(matched, reads_per_chunk, sized_like=reads)
     species = with_abundance(clade_hits(matched, markers, CHUNK), markers, CHUNK)
     credited = species.withColumn("clade_name", F.explode_outer(with_ancestors(F.col("clade_name"))))
     return credited.groupBy(*CHUNK, "clade_name").agg(F.sum("relative_abundance").alias("relative_abundance"))

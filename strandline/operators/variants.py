@@ -58,7 +58,8 @@ def overview(variants: DataFrame) -> DataFrame:
 
 def clean_variants(variants: DataFrame) -> DataFrame:
     """Germline substitutions with a clear verdict, without the empty columns."""
-    return germline_substitutions(variants).where(F.col("clinical_significance").isin(*CLASS_NAMES)).drop(*EMPTY_COLUMNS)
+    has_verdict = F.col("clinical_significance").isin(*CLASS_NAMES)
+    return germline_substitutions(variants).where(has_verdict).drop(*EMPTY_COLUMNS)
 
 
 def encode_features(variants: DataFrame, *carry: str) -> DataFrame:
@@ -80,10 +81,8 @@ def encode_features(variants: DataFrame, *carry: str) -> DataFrame:
 
 def subset_positions(cleaned: DataFrame, per_class: int = SUBSET_PER_CLASS) -> DataFrame:
     """`subset_pos` for the first pathogenic rows and then the first benign ones, by `row_id`."""
-    heads = [
-        cleaned.where(F.col("clinical_significance") == name).select("row_id", F.lit(label).alias("label")).orderBy("row_id").limit(per_class)
-        for label, name in enumerate(CLASS_NAMES)
-    ]
-    subset = with_totals(heads[0].unionByName(heads[1]), heads[1].agg(F.count("*").alias("n_pathogenic")))
+    labelled = cleaned.select("row_id", label_of(F.col("clinical_significance")).alias("label"))
+    benign, pathogenic = (labelled.where(F.col("label") == i).orderBy("row_id").limit(per_class) for i in (0, 1))
+    subset = with_totals(benign.unionByName(pathogenic), pathogenic.agg(F.count("*").alias("n_pathogenic")))
     place = F.row_number().over(Window.partitionBy("label").orderBy("row_id"))
     return subset.select("row_id", (place + (1 - F.col("label")) * F.col("n_pathogenic")).alias("subset_pos"))

@@ -84,7 +84,8 @@ def _peptides_sql(table: str, key: str) -> str:
 ORTHOLOG_MATCHES_SQL = f"""
 shared AS (
     SELECT protein_id, sample_id, ortholog_id, count(*) AS n_shared
-    FROM {_peptides_sql("proteins", "protein_id, sample_id")} JOIN {_peptides_sql("orthologs", "ortholog_id")} USING (kmer)
+    FROM {_peptides_sql("proteins", "protein_id, sample_id")}
+    JOIN {_peptides_sql("orthologs", "ortholog_id")} USING (kmer)
     GROUP BY ALL),
 matches AS (
     SELECT * FROM shared JOIN orthologs USING (ortholog_id)
@@ -105,7 +106,8 @@ def function_share_by_group(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 FUNCTION_SHARE_BY_GROUP_SQL = f"""WITH {ORTHOLOG_MATCHES_SQL},
 counts AS (
-    SELECT sample_id, sample_title, function_name, count(*) AS n FROM titled WHERE function_name IS NOT NULL GROUP BY ALL)
+    SELECT sample_id, sample_title, function_name, count(*) AS n
+    FROM titled WHERE function_name IS NOT NULL GROUP BY ALL)
 SELECT function_name, sample_title, count(*) AS n_samples, sum(coalesce(n, 0))::BIGINT AS n_proteins,
        avg(coalesce(n, 0) / n_all) AS mean_share, stddev_samp(coalesce(n, 0) / n_all) AS sd_share
 FROM (SELECT sample_id, sample_title, sum(n) AS n_all FROM counts GROUP BY ALL)

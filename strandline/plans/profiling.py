@@ -26,7 +26,8 @@ shared AS (
     GROUP BY ALL),
 hits AS (SELECT * FROM shared QUALIFY row_number() OVER (PARTITION BY read_idx ORDER BY -n_shared, marker_id) = 1),
 weighted AS (
-    SELECT * FROM hits JOIN (SELECT clade_name, 1 / sum(length(seq)) AS weight FROM markers GROUP BY 1) USING (clade_name)
+    SELECT * FROM hits
+    JOIN (SELECT clade_name, 1 / sum(length(seq)) AS weight FROM markers GROUP BY 1) USING (clade_name)
     JOIN (SELECT read_idx, (row_number() OVER (PARTITION BY sample_id ORDER BY read_idx) - 1) // 1000000 AS chunk
           FROM {reads}) USING (read_idx)),
 percents AS (

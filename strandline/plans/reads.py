@@ -28,7 +28,8 @@ screened AS (
                    WHEN cut_n < 15 THEN 'too_short' ELSE 'kept' END AS status
     FROM cut),
 cleaned AS (
-    SELECT read_idx, sample_id, read_id, cut_seq AS seq, left(qual, cut_n) AS qual FROM screened WHERE status = 'kept')"""
+    SELECT read_idx, sample_id, read_id, cut_seq AS seq, left(qual, cut_n) AS qual
+    FROM screened WHERE status = 'kept')"""
 
 
 def qc_basic_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,7 +97,8 @@ sequences AS (
     FROM usable GROUP BY sample_id, seq)"""
 
 QC_DUPLICATION_SQL = f"""WITH {_COPIES}
-SELECT sample_id, copies, count(*) AS n_sequences, sum(copies) / max(n_all) AS read_share FROM sequences GROUP BY 1, 2"""
+SELECT sample_id, copies, count(*) AS n_sequences, sum(copies) / max(n_all) AS read_share
+FROM sequences GROUP BY 1, 2"""
 
 
 def qc_overrepresented(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def _titled_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _coefficients(spark: SparkSession, sf_dir: str, response: str) -> DataFrame:
-    return linear_model.coefficients(linear_model.fit(*_with_manifest(spark, sf_dir), [response])).drop("response", "species")
+    model = linear_model.fit(*_with_manifest(spark, sf_dir), [response])
+    return linear_model.coefficients(model).drop("response", "species")
 
 
 def ols_abundance(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def ols_fit_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 _RESIDUALS = f"""{species_sql()},
 responses AS (
-    SELECT *, unnest(['abundance', 'log_abundance']) AS response, unnest([abundance, ln(1 + abundance)]) AS y FROM titled),
+    SELECT *, unnest(['abundance', 'log_abundance']) AS response, unnest([abundance, ln(1 + abundance)]) AS y
+    FROM titled),
 residuals AS (
     SELECT *, y - avg(y) OVER (PARTITION BY response, species) - avg(y) OVER (PARTITION BY response, sample_title)
                 + avg(y) OVER (PARTITION BY response) AS e
@@ -120,7 +122,8 @@ def cluster_species(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def species_tree_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The heatmap row of every species in the tree, so that similar species lie next to each other."""
-    return clustering.leaf_order(clustering.average_linkage(species_distances(spark, sf_dir))).toDF("species", "row_pos")
+    tree = clustering.average_linkage(species_distances(spark, sf_dir))
+    return clustering.leaf_order(tree).toDF("species", "row_pos")
 
 
 def bray_curtis(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 
 MAX_CONCURRENT_ACTIONS = 8
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Settings for sessions that the command line starts. Nothing depends on them for its results.
+SESSION_DEFAULTS = {
+    # Spark removes the checkpoints that it wrote in this session once they are no longer used.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:

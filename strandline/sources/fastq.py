@@ -19,6 +19,9 @@ READS_PER_PART = 500_000
 _LINES = ("header", "bases", "separator", "qualities")
 _GZIP_MAGIC = b"\x1f\x8b"
 _RECORD_BITS = 36
+_STORED_RECORD = (
+    "file_name string, record_no long, status string, read_id string, seq string, qual string, sample_id string"
+)
 
 
 def _in_fours(_: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -90,8 +93,7 @@ def read_fastq(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The sound reads of a stored table of FASTQ records."""
-    columns = "file_name string, record_no long, status string, read_id string, seq string, qual string, sample_id string"
-    records = spark.read.schema(columns).parquet(table)
+    records = spark.read.schema(_STORED_RECORD).parquet(table).fillna("", ["sample_id"])
     return _numbered_reads(records, records.select("file_name"))
 
 

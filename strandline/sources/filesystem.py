@@ -1,5 +1,9 @@
 """The few file system calls that jobs need, on any storage that the session's Hadoop setup can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -45,3 +49,14 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def copy(spark: SparkSession, source: str, target: str) -> None:
     settings = spark._jsc.hadoopConfiguration()
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_resolve(spark, source), *_resolve(spark, target), False, settings)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a new hidden path under `parent`, and afterwards remove it, and nothing else."""
+    path = f"{parent}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        files, location = _resolve(spark, path)
+        files.delete(location, True)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strandline.sources.versions import Version, finished_versions, new_version, read_versions
+from strandline.sources.versions import Version, finished_versions, new_version, read_versions, resolve
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -26,6 +26,11 @@ class KeyedTable:
     key: Sequence[str]
     snapshot_every: int = 32
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, key: Sequence[str]) -> "KeyedTable":
+        """An existing table, with the columns of its latest version."""
+        return cls(spark, folder, spark.read.parquet(resolve(spark, f"{folder}/latest/rows")).schema.toDDL(), key)
+
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match `among` on its columns, which must be part of the key."""
         versions = self._live_versions()

@@ -21,7 +21,9 @@ def read_abundance_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = text_files.with_row_position(spark.read.text(folder, lineSep="\n"), "line_no")
     lines = lines.where((F.col("value") != "") & ~F.col("value").startswith("#"))
-    headers = lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"), F.min_by("value", "line_no").alias("header"))
+    headers = lines.groupBy("file_name").agg(
+        F.min("line_no").alias("header_no"), F.min_by("value", "line_no").alias("header")
+    )
     body = lookup(lines, headers, ["file_name"]).where(F.col("line_no") > F.col("header_no"))
     fields = F.arrays_zip(F.split("header", "\t").alias("heading"), F.split("value", "\t").alias("text"))
     clade = F.substring_index("value", "\t", 1).alias("clade_name")
@@ -51,7 +53,8 @@ def write_abundance_matrix(profiles: DataFrame, folder: str, samples_per_file: i
     that neither a line nor a file grows with the cohort.
     """
     samples = with_row_number(materialize(profiles.select("sample_id").distinct()), "position", [], ["sample_id"])
-    samples = materialize(samples.select("sample_id", floor_divide(F.col("position") - 1, samples_per_file).alias("page")))
+    page = floor_divide(F.col("position") - 1, samples_per_file)
+    samples = materialize(samples.select("sample_id", page.alias("page")))
     clades = with_totals(profiles.select("clade_name").distinct(), samples.agg(F.max("page").alias("last_page")))
     every_line = clades.select("clade_name", F.explode(F.sequence(F.lit(0), "last_page")).alias("page"))
     cells = profiles.select("sample_id", "clade_name", "relative_abundance").join(samples, "sample_id")

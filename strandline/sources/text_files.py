@@ -22,11 +22,12 @@ from strandline.sources import filesystem
 GZIP_LEVEL = 1
 CONCURRENT_RENAMES = 64
 CHUNK_MARK = "_chunk_"
+_EMPTY_KEY = "%00"
 
 
 def escape_name(key: Column) -> Column:
-    """A key as part of a file name. Slashes, dots and a leading underscore are percent-encoded."""
-    escaped = F.url_encode(key)
+    """A key as part of a file name. Whatever would split, hide or empty the name is percent-encoded."""
+    escaped = F.when(key == "", _EMPTY_KEY).otherwise(F.url_encode(key))
     for character, code in (("+", "%20"), (".", "%2E"), ("*", "%2A")):
         escaped = F.replace(escaped, F.lit(character), F.lit(code))
     return F.regexp_replace(escaped, "^_|_(?=chunk)", "%5F")
@@ -51,7 +52,8 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 def sample_in_name(file_name: Column, delimiter: str = ".") -> Column:
     """The sample of a file: its name up to the first delimiter."""
-    return unescape_name(F.substring_index(file_name, delimiter, 1))
+    stem = F.substring_index(file_name, delimiter, 1)
+    return F.when(stem == _EMPTY_KEY, "").otherwise(unescape_name(stem))
 
 
 def chunk_in_name(file_name: Column) -> Column:
@@ -124,7 +126,8 @@ def write_parts(
     """
     order = {f"_order_{index}": part for index, part in enumerate(parts.order)}
     numbered = parts.with_part(rows, "_part").withColumns(order)
-    name = F.concat(stem, F.when(F.col("_part") > 0, F.format_string(".part%05d", "_part")).otherwise(""), F.lit(suffix))
+    part = F.when(F.col("_part") > 0, F.format_string(".part%05d", "_part")).otherwise("")
+    name = F.concat(stem, part, F.lit(suffix))
     write_files(numbered, folder, [*parts.group, "_part"], list(order), name, text, header, suffix.endswith(".gz"))
 
 
@@ -156,12 +159,11 @@ def _write_from_tasks(lines: DataFrame, folder: str, compress: bool) -> None:
 def _write_and_rename(lines: DataFrame, folder: str, compress: bool) -> None:
     """Elsewhere Spark's writer commits one file per name to a hidden folder, from which they move into place."""
     spark = lines.sparkSession
-    staging = f"{folder}/_staging-{uuid.uuid4().hex}"
-    lines.write.partitionBy("_name").option("maxRecordsPerFile", 0).text(staging, "gzip" if compress else "none")
 
     def move(path: str) -> None:
         name = unquote(path.split("/")[-2].removeprefix("_name="))
         filesystem.rename(spark, path, f"{folder}/{name}")
 
-    with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+    with filesystem.staging_folder(spark, folder) as staging, ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+        lines.write.partitionBy("_name").option("maxRecordsPerFile", 0).text(staging, "gzip" if compress else "none")
         list(pool.map(move, filesystem.matching(spark, f"{staging}/_name=*/part-*")))

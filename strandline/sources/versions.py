@@ -1,8 +1,8 @@
 """Outputs that appear whole or not at all.
 
 Each run writes a new `version=<number>-<token>` folder and marks it as finished last. The newest finished
-version is the output, so a rerun replaces it in one step and a failed run leaves it untouched. Nothing is
-ever deleted: how long superseded versions are kept is left to the storage's retention policy.
+version is the output, so a rerun replaces it in one step and a failed run leaves it untouched. Versions are
+never deleted: how long superseded ones are kept is left to the storage's retention policy.
 """
 
 import logging

@@ -56,7 +56,8 @@ def append_rows(rows: DataFrame, out: str, partition_by: list[str], pace: Pace)
     """Append a stream to the Parquet table `<out>/table`, exactly once, and return that table."""
     spark, table = rows.sparkSession, f"{out}/table"
     run(spark, rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", table), out, pace)
-    return spark.read.schema(rows.schema).parquet(table).select(rows.columns)
+    # Spark reads an empty partition value back as null.
+    return spark.read.schema(rows.schema).parquet(table).select(rows.columns).fillna("", partition_by)
 
 
 def keep_totals(totals: DataFrame, out: str, key: list[str], pace: Pace) -> DataFrame:
@@ -67,5 +68,6 @@ def keep_totals(totals: DataFrame, out: str, key: list[str], pace: Pace) -> Data
     """
     spark = totals.sparkSession
     table = KeyedTable(spark, f"{out}/table", totals.schema.toNullable().toDDL(), key)
-    run(spark, totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed)), out, pace)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+    run(spark, writer, out, pace)
     return table.read()

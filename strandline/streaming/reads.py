@@ -59,10 +59,12 @@ def stream_species(spark: SparkSession, reads: str, markers: str, out: str, pace
     table = KeyedTable(spark, f"{out}/table", "sample_id string, clade_name string, n_reads long, batch_id long", key)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        matched = matcher.match(spread(batch.select("read_idx", "sample_id", "seq")), "read_idx")
-        hits = materialize(clade_hits(matched, genes, ["sample_id"]).dropna().withColumnRenamed("n_reads", "n_new"))
-        counts = hits.join(table.read(among=hits.select(key)), key, "left").where(~F.col("batch_id").eqNullSafe(batch_id))
-        table.upsert(counts.withColumns({"n_reads": F.zeroifnull("n_reads") + F.col("n_new"), "batch_id": F.lit(batch_id)}))
-
-    run(spark, arriving(spark, "seq_reads", reads, pace).select("read_idx", "sample_id", "seq").writeStream.foreachBatch(add_batch), out, pace)
+        hits = materialize(clade_hits(matcher.match(spread(batch), "read_idx"), genes, ["sample_id"]).dropna())
+        stored = table.read(among=hits.select(key)).withColumnRenamed("n_reads", "n_stored")
+        pending = hits.join(stored, key, "left").where(~F.col("batch_id").eqNullSafe(batch_id))
+        n_reads = F.col("n_reads") + F.zeroifnull("n_stored")
+        table.upsert(pending.withColumns({"n_reads": n_reads, "batch_id": F.lit(batch_id)}))
+
+    stream = arriving(spark, "seq_reads", reads, pace).select("read_idx", "sample_id", "seq")
+    run(spark, stream.writeStream.foreachBatch(add_batch), out, pace)
     return with_abundance(table.read().drop("batch_id"), genes, ["sample_id"])

@@ -62,6 +62,7 @@ def _reads(rng: random.Random, markers: list[tuple]) -> list[tuple]:
         "007": fragments(10) + on_the_limits + damaged,
         ODD_SAMPLE: fragments(8),
         "unlisted": fragments(4),
+        "": fragments(3),
         "alone": [insert + "GTCAGTTCGACC"] * 2,
         "ruined": damaged,
     }
@@ -73,16 +74,21 @@ def _chunk_profiles(rng: random.Random) -> list[tuple]:
     clades = [lineage(name) for name in ("a", "B", "sp._1", "é", "z")] + [lineage("a", "other"), "k__B", "k__B||"]
     rows = [
         profile_row(sample, chunk, clade, rng.uniform(0, 50), datetime(2025, 1 + chunk % 3, 1))
-        for sample, chunks in {"deep": range(0, 40, 2), "007": [1], ODD_SAMPLE: [0, 4], "Zed": [2], "alone": [0]}.items()
+        for sample, chunks in {
+            "deep": range(0, 40, 2), "007": [1], ODD_SAMPLE: [0, 4], "Zed": [2], "alone": [0]
+        }.items()
         for chunk in chunks
         for clade in rng.sample(clades, 5)
     ]
     rows += rows[:7] + [profile_row("007", 1, lineage("z"), value, datetime(2025, 2, 2)) for value in (1.0, 1.0, 4.0)]
     rows += [profile_row("Zed", 3, lineage("bad"), value) for value in (None, math.nan, math.inf, -1.0)]
-    rows += [profile_row(twin, 0, lineage(name), 0.1 * len(name)) for twin in ("twin1", "twin2") for name in ("a", "sp._1")]
+    rows += [
+        profile_row(twin, 0, lineage(name), 0.1 * len(name)) for twin in ("twin1", "twin2") for name in ("a", "sp._1")
+    ]
     return rows + [
         profile_row("Zed", 3, lineage("a") + "|t__strain", 3.0),
         profile_row("Zed", 3, lineage("always_zero"), 0.0),
+        profile_row("", 0, lineage("z"), 2.0),
         profile_row("no_species", 0, "UNKNOWN", 100.0),
         profile_row("unlisted_empty", 0, "UNKNOWN", 100.0),
         profile_row("all_zero", 0, lineage("dropped"), 0.0),
@@ -96,7 +102,9 @@ def _contigs(rng: random.Random) -> list[tuple]:
     gene = "ATG" + "GCA" * 14 + "ATG" + "GNA" + "Gé€" + "AAA" * 11 + "TAG"
     seqs = [gene, gene[:3] + gene[6:], "C" + brute_force.reverse_complement(gene).lower(), gene[:-3], None, "", "AT"]
     seqs += [random_text(rng, length) for length in (499, 500, 500, 1000, 2000, 6000)]
-    return [(i, ["deep", ODD_SAMPLE][i % 2], i % 3, "same name", seq) for i, seq in enumerate(seqs)] + [(99, "007", 0, "x", "")]
+    return [(i, ["deep", ODD_SAMPLE][i % 2], i % 3, "same name", seq) for i, seq in enumerate(seqs)] + [
+        (99, "007", 0, "x", "")
+    ]
 
 
 def _orthologs(rng: random.Random) -> list[tuple]:
@@ -128,21 +136,34 @@ def _variants(rng: random.Random) -> list[dict]:
         "variant_type": ["Deletion", None],
     }
     changes = [{column: value} for column, values in choices.items() for value in values] + [{}] * 12
-    rows = [variant_row(100 - 2 * i, rng.choice(["Benign", "Pathogenic"]), **change) for i, change in enumerate(changes)]
+    rows = [
+        variant_row(100 - 2 * i, rng.choice(["Benign", "Pathogenic"]), **change) for i, change in enumerate(changes)
+    ]
     return rows + [variant_row(200 + i, text) for i, text in enumerate(["Benign ", "Uncertain significance", None])]
 
 
 def _scores(rng: random.Random) -> list[tuple]:
     rows = [(i, "tied", rng.randrange(2), rng.randrange(11) / 10) for i in range(80)]
     rows += [(i, "smooth", i // 4 % 2, i / 10 - 2) for i in range(60)]
-    rows += [(i, "one_class", 1, 0.25 * (i % 2)) for i in range(3)] + [(0, "signed_zero", 1, 0.0), (1, "signed_zero", 0, -0.0)]
-    return rows + [(0, name, label, score) for name in ("tied", "void") for label, score in [(None, 0.5), (2, 0.5), (1, None), (1, math.nan), (0, math.inf)]]
+    rows += [(i, "one_class", 1, 0.25 * (i % 2)) for i in range(3)] + [
+        (0, "signed_zero", 1, 0.0), (1, "signed_zero", 0, -0.0)
+    ]
+    return rows + [
+        (0, name, label, score)
+        for name in ("tied", "void")
+        for label, score in [(None, 0.5), (2, 0.5), (1, None), (1, math.nan), (0, math.inf)]
+    ]
 
 
 def awkward_tables() -> dict[str, list]:
     rng = random.Random(5)
     markers, orthologs = _markers(rng), _orthologs(rng)
-    files = [("a.clean.single.fq", "host/a/1.gz;host/b/2.gz"), ("clean_single", " bare "), ("CLEAN.SINGLE", "h/x"), (None, "h/x")]
+    files = [
+        ("a.clean.single.fq", "host/a/1.gz;host/b/2.gz"),
+        ("clean_single", " bare "),
+        ("CLEAN.SINGLE", "h/x"),
+        (None, "h/x"),
+    ]
     files += [("clean.single", ""), ("clean.single", None), ("clean.pair", "h/x")]
     return {
         "run_manifest": [(sample, title, *files[i % 7]) for i, (sample, title) in enumerate(TITLES.items())],

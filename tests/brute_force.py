@@ -104,7 +104,9 @@ def f_upper_tail(f: float, df1: int, df2: int) -> float:
     end = math.atan2(math.sqrt(df2), math.sqrt(df1 * f))
     angles = (nodes + 1) * end / 2
     scale = math.lgamma((df1 + df2) / 2) - math.lgamma(df1 / 2) - math.lgamma(df2 / 2)
-    return float(end * weights @ np.exp(scale + (df2 - 1) * np.log(np.sin(angles)) + (df1 - 1) * np.log(np.cos(angles))))
+    return float(
+        end * weights @ np.exp(scale + (df2 - 1) * np.log(np.sin(angles)) + (df1 - 1) * np.log(np.cos(angles)))
+    )
 
 
 def anova(values: np.ndarray, labels: Iterable) -> tuple[int, int, float, float]:

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from strandline.operators import assembly, clustering, joins, kmer_counts, matching, ordering, tiles
+from strandline.operators import clustering, joins, kmer_counts, matching, ordering, tiles, unitigs
+from strandline.runtime import SESSION_DEFAULTS
 from strandline.sources import fastq
 from tests.awkward_study import awkward_tables
 from tests.support import write_study
@@ -16,6 +17,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config(map=SESSION_DEFAULTS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that a date which leans on the session's zone shows up as wrong.
@@ -50,7 +52,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(matching, "MAX_BROADCAST_LETTERS", 0)
     monkeypatch.setattr(matching, "COMMON_FACTOR", 2)
     monkeypatch.setattr(kmer_counts, "BASES_PER_BUCKET", 2000)
-    monkeypatch.setattr(assembly, "PATH_BASES_PER_BUCKET", 4000)
+    monkeypatch.setattr(unitigs, "PATH_BASES_PER_BUCKET", 4000)
     monkeypatch.setattr(tiles, "ITEMS_PER_BLOCK", 5)
     monkeypatch.setattr(clustering, "MAX_PAIRS_IN_TASK", 10)
 

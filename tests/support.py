@@ -89,7 +89,9 @@ def random_text(rng: random.Random, length: int, alphabet: str = "ACGT") -> str:
 def read_rows(seqs_by_sample: dict[str, list], first_idx: int = 1) -> list[tuple]:
     """Reads from sequences, which get top quality, or from pairs of sequence and quality."""
     reads = [(sample, read) for sample, seqs in seqs_by_sample.items() for read in seqs]
-    pairs = [(sample, *(read if isinstance(read, tuple) else (read, read and "I" * len(read)))) for sample, read in reads]
+    pairs = [
+        (sample, *(read if isinstance(read, tuple) else (read, read and "I" * len(read)))) for sample, read in reads
+    ]
     return [(first_idx + 3 * i, sample, f"read {i}", seq, qual, NOON) for i, (sample, seq, qual) in enumerate(pairs)]
 
 

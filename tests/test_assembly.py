@@ -15,7 +15,9 @@ from tests.support import assert_same_rows, random_text, reads_frame, run_sql, s
 
 
 def expected_contigs(samples: dict[str, list], k: int = 21, min_length: int = 500) -> list[tuple]:
-    return [(sample, seq, len(seq)) for sample, seqs in samples.items() for seq in brute_force.contigs(seqs, k, min_length)]
+    return [
+        (sample, seq, len(seq)) for sample, seqs in samples.items() for seq in brute_force.contigs(seqs, k, min_length)
+    ]
 
 
 def by_sample(reads: list[dict]) -> dict[str, list]:
@@ -78,6 +80,14 @@ def test_error_removal_recovers_whole_genomes(spark, monkeypatch):
         assert contig.seq in genome or reverse_complement(contig.seq) in genome
 
 
+def test_error_removal_closes_a_very_deep_plasmid(spark):
+    rng = random.Random(5)
+    ring = random_text(rng, 1000)
+    reads = reads_frame(spark, {"S": shotgun(rng, ring * 3, 500, 0.01)})
+    (contig,) = assembly.assemble(reads, cleaning_passes=3).collect()
+    assert {contig.seq} == brute_force.contigs([ring * 3])
+
+
 def test_error_removal_does_not_cross_a_repeat(spark):
     rng = random.Random(4)
     repeat = random_text(rng, 40)

@@ -48,10 +48,18 @@ def test_lookup_equals_a_plain_join(spark, skewed, any_limits, how):
     assert_same_rows(lookup(skewed, table, ["team"], how), skewed.join(table, "team", how))
 
 
-def test_lookup_does_not_broadcast_past_its_limit(spark, skewed, tiny_limits):
+def test_lookup_past_its_limit_shuffles_the_table_and_spreads_the_hot_key(spark, skewed, tiny_limits):
     joined = lookup(skewed, spark.createDataFrame([("hot", 1)], "team string, tag int"), ["team"])
-    joined.collect()
-    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = joined.rdd.glom().map(len).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    inner_joins = [
+        line for line in joined._jdf.queryExecution().executedPlan().toString().split("\n") if "Inner" in line
+    ]
+    assert inner_joins and all("SortMergeJoin" in line for line in inner_joins)
+    assert max(sizes) < 0.7 * sum(sizes)
 
 
 def test_dense_cells_fill_gaps_with_null(spark, any_limits):

@@ -35,7 +35,9 @@ def area(rows) -> float:
     return float((np.sign(positives[:, None] - negatives).mean() + 1) / 2)
 
 
-@pytest.mark.parametrize(("sizes", "quotas"), [((5, 5), (1, 1)), ((2, 2), (1, 0)), ((31, 45), (7, 9)), ((0, 15), (0, 3))])
+@pytest.mark.parametrize(
+    ("sizes", "quotas"), [((5, 5), (1, 1)), ((2, 2), (1, 0)), ((31, 45), (7, 9)), ((0, 15), (0, 3))]
+)
 def test_split_meets_its_quotas_in_any_row_order(spark, any_limits, sizes, quotas):
     rows = spark.createDataFrame(list(enumerate([0] * sizes[0] + [1] * sizes[1])), "row_id long, label int")
     split = splits.stratified_split(rows).collect()
@@ -46,7 +48,12 @@ def test_split_meets_its_quotas_in_any_row_order(spark, any_limits, sizes, quota
 
 @pytest.mark.parametrize(
     ("plan", "lowest"),
-    [(variants.forest_alleles, 0.55), (variants.forest_locus, 0.65), (variants.forest_alleles_locus, 0.65), (variants.forest_locus_onco, 0.65)],
+    [
+        (variants.forest_alleles, 0.55),
+        (variants.forest_locus, 0.65),
+        (variants.forest_alleles_locus, 0.65),
+        (variants.forest_locus_onco, 0.65),
+    ],
 )
 def test_forests_rank_held_out_variants(spark, study, plan, lowest):
     rows = plan(spark, study).collect()
@@ -94,7 +101,9 @@ def test_sweep(spark, study, tmp_path):
 def test_classes_are_balanced_and_the_seed_repeats_the_forest(spark):
     # Label 1 is rare overall, but where x is 1 it is as common as label 0.
     cases = [(1, 1)] * 40 + [(0, 1)] * 40 + [(0, 0)] * 720
-    rows = spark.createDataFrame([(i, *case, 5) for i, case in enumerate(cases)], "row_id long, label int, x int, flat int")
+    rows = spark.createDataFrame(
+        [(i, *case, 5) for i, case in enumerate(cases)], "row_id long, label int, x int, flat int"
+    )
     models = [VariantModel.fit(train, ["x", "flat"], SMALL_FOREST) for train in (rows, rows.repartition(3))]
     first, second = (model.score(rows).select("x", "score").distinct() for model in models)
     assert dict(tuples(first)) == pytest.approx({0: 0, 1: 0.95}, abs=0.03)
@@ -123,9 +132,13 @@ def test_stages_are_predicted_from_a_planted_species(spark, tmp_path):
     rng = np.random.default_rng(0)
     titles = {f"S{i}": classifiers.STAGE_TITLES[i % 3] for i in range(47)}
     profiles = [
-        profile_row(f"S{i}", 0, lineage(str(j)), float(rng.random() + 2 * (j == i % 3))) for i in range(48) for j in range(9)
+        profile_row(
+            f"S{i}", 0, lineage(str(j)), float(rng.random() + 2 * (j == i % 3))
+        ) for i in range(48) for j in range(9)
     ]
-    rows = variants.stage_forest_from_species(spark, write_study(tmp_path, chunk_profiles=profiles, run_manifest=titles.items())).collect()
+    rows = variants.stage_forest_from_species(
+        spark, write_study(tmp_path, chunk_profiles=profiles, run_manifest=titles.items())
+    ).collect()
     assert {row.sample_id: row.sample_title for row in rows} == titles
     assert set(Counter((row.sample_title, row.fold) for row in rows).values()) == {3, 4}
     assert np.mean([row.predicted_title == row.sample_title for row in rows]) > 0.9
@@ -135,4 +148,6 @@ def test_stages_are_predicted_from_a_planted_species(spark, tmp_path):
 def test_stages_of_a_tiny_cohort(spark, tmp_path, n_samples, predicted):
     profiles = [profile_row(f"S{i}", 0, "UNKNOWN", 100.0) for i in range(n_samples)]
     study = write_study(tmp_path, chunk_profiles=profiles, run_manifest=[("S0", CARCINOMA), ("S1", CARCINOMA)])
-    assert [row.predicted_title for row in variants.stage_forest_from_species(spark, study).collect()] == [predicted] * n_samples
+    assert [
+        row.predicted_title for row in variants.stage_forest_from_species(spark, study).collect()
+    ] == [predicted] * n_samples

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +28,10 @@ def about(n_distinct: int):
 
 
 def test_distinct_kmers(spark, any_study):
-    counts = {s: brute_force.kmer_counts((r["seq"] for r in rows), 21) for s, rows in reads_by_sample(any_study, False).items()}
+    counts = {
+        s: brute_force.kmer_counts((r["seq"] for r in rows), 21)
+        for s, rows in reads_by_sample(any_study, False).items()
+    }
     expected = {sample: (kmers.total(), about(len(kmers))) for sample, kmers in counts.items() if kmers}
     assert {row[0]: row[1:] for row in tuples(profiling.approx_distinct_kmers(spark, any_study))} == expected
 
@@ -78,14 +82,18 @@ def test_variant_cardinality(spark, any_study):
 
 def test_roc_area(spark, any_study):
     exact = tuples(run_sql(any_study, variants.ROC_AUC_SQL))
-    expected = {model: (positive, negative, pytest.approx(auc, abs=0.002)) for model, positive, negative, auc, _ in exact}
+    expected = {
+        model: (positive, negative, pytest.approx(auc, abs=0.002)) for model, positive, negative, auc, _ in exact
+    }
     assert {row[0]: row[1:] for row in tuples(variants.approx_roc_auc(spark, any_study))} == expected
 
 
 def test_roc_area_of_crowded_scores(spark):
     label = (F.col("id") % 50 == 0).cast("int")
     score = 0.5 + 1e-9 * F.greatest(F.rand(1) + 0.3 * label, F.lit(0.4))
-    scores = spark.range(300_000).select(F.lit("m").alias("model_name"), label.alias("true_label"), score.alias("score"))
+    scores = spark.range(300_000).select(
+        F.lit("m").alias("model_name"), label.alias("true_label"), score.alias("score")
+    )
     exact = metrics.roc_areas(scores).first().auc
     assert metrics.estimate_roc_areas(scores).first().auc_estimate == pytest.approx(exact, abs=0.002)
 
@@ -102,10 +110,14 @@ def test_planted_adapters_are_found_and_decoys_are_not(spark, any_limits):
 
     decoys = [duplicate] * 150 + ["G" * 80] * 100 + [None, ""]
     samples = {name: [sequence(adapter) for _ in range(500)] + decoys for name, adapter in planted.items()}
-    assert {row.sample_id: row.adapter for row in adapters.detect_adapters(reads_frame(spark, samples)).collect()} == planted
+    assert {
+        row.sample_id: row.adapter for row in adapters.detect_adapters(reads_frame(spark, samples)).collect()
+    } == planted
 
 
-def test_study_adapters(spark, study):
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_study_adapters(spark, study, size):
+    study = str(Path(study).with_name(size))
     samples = reads_by_sample(study)
     found = {row.sample_id: row.adapter_seed for row in reads.detect_adapters(spark, study).collect()}
     for sample, rows in samples.items():

@@ -55,7 +55,9 @@ def test_cohort_draw(spark, tmp_path):
 
     other, reordered, drawn = draw(runs, 2), draw(runs[::-1], 1), draw(runs, 1)
     assert reordered == drawn != other
-    assert [row[:3] for row in drawn] == [(ADENOMA, i, "Advanced Adenoma") for i in (1, 2)] + [(CONTROLS, i, "Controls") for i in range(1, 6)]
+    assert [row[:3] for row in drawn] == [(ADENOMA, i, "Advanced Adenoma") for i in (1, 2)] + [
+        (CONTROLS, i, "Controls") for i in range(1, 6)
+    ]
     run = drawn[0][3]
     assert csv_rows(latest(spark, tmp_path / "out", "downloads"))[0] == {
         "url": f"https://host/{run}.gz",
@@ -76,7 +78,9 @@ def test_cleaning_from_the_command_line(spark, tmp_path):
         written = gzip.decompress(latest(spark, tmp_path / out, "fastq/S.fastq.gz").read_bytes()).decode()
         assert written == "@read 0\nACGTACGT\n+\nIIIIIIII\n@read 4\nCCCCCCCC\n+\nIIIIIIII\n"
     report = latest_table(spark, tmp_path / "once", "report").first()
-    assert (report.n_unusable, report.n_cut, report.n_low_quality, report.n_too_short, report.reads_after) == (1, 2, 1, 1, 2)
+    assert (report.n_unusable, report.n_cut, report.n_low_quality, report.n_too_short, report.reads_after) == (
+        1, 2, 1, 1, 2
+    )
 
 
 def test_any_plan_runs_from_the_command_line(spark, awkward_study, tmp_path):
@@ -119,7 +123,7 @@ def test_species_exports(spark, awkward_study, tmp_path):
     chunks, manifest = table_path(awkward_study, "chunk_profiles"), table_path(awkward_study, "run_manifest")
     community.export_observations(spark, chunks, manifest, str(tmp_path))
     untitled = latest_table(spark, tmp_path, "samples_without_condition")
-    assert_same_rows(untitled, [("untitled",), ("unlisted",), ("unlisted_empty",)])
+    assert_same_rows(untitled, [("untitled",), ("unlisted",), ("unlisted_empty",), ("",)])
 
     vectors = community.export_species_table(spark, chunks, str(tmp_path))
     text = latest(spark, tmp_path, "wide/species.abundance.tsv").read_text()
@@ -145,7 +149,9 @@ def test_community_workflow_resumes_after_a_failed_stage(spark, awkward_study, t
     assert runs_per_stage() == [1] * 6
     community.community_workflow(spark, *inputs, str(tmp_path), seed=7)
     assert runs_per_stage() == [1, 1, 1, 1, 1, 2]
-    assert latest_table(spark, tmp_path / "compare", "coordinates").columns == ["sample_id", "pc1", "pc2", "sample_title"]
+    assert latest_table(spark, tmp_path / "compare", "coordinates").columns == [
+        "sample_id", "pc1", "pc2", "sample_title"
+    ]
 
 
 def test_functional_workflow_stage_by_stage(spark, tmp_path):
@@ -165,7 +171,10 @@ def test_functional_workflow_stage_by_stage(spark, tmp_path):
     functions = functional.functional_workflow(spark, source, orthologs, str(out))
     assert tuples(functions.drop("best_shared")) == [("S", 8, "kinase", 1)]
     assert len(finished_versions(spark, f"{out}/assemble")) == 1
-    written = {row.seq: row.protein_name for row in fasta.read_proteins(spark, str(latest(spark, out / "predict", "fasta"))).collect()}
+    written = {
+        row.seq: row.protein_name
+        for row in fasta.read_proteins(spark, str(latest(spark, out / "predict", "fasta"))).collect()
+    }
     assert written[protein].startswith(f"{contig.contig_id}:")
 
     write_table(tmp_path / "orthologs.parquet", "orthologs", [(9, protein, "renamed kinase", [])])
@@ -174,10 +183,18 @@ def test_functional_workflow_stage_by_stage(spark, tmp_path):
 
 
 def test_genes_and_annotations_pass_through_fasta(spark, awkward_study, tmp_path):
-    predicted = functional.predict_proteins(spark, table_path(awkward_study, "contigs"), str(tmp_path / "genes")).collect()
-    expected = [protein for row in stored_rows(awkward_study, "contigs") for protein in brute_force.proteins((row["seq"] or "").upper())]
+    predicted = functional.predict_proteins(
+        spark, table_path(awkward_study, "contigs"), str(tmp_path / "genes")
+    ).collect()
+    expected = [
+        protein
+        for row in stored_rows(awkward_study, "contigs")
+        for protein in brute_force.proteins((row["seq"] or "").upper())
+    ]
     assert Counter(row.protein for row in predicted) == Counter(expected)
-    assert sorted(row.contig_id for row in latest_table(spark, tmp_path / "genes", "skipped_contigs").collect()) == [4, 5, 99]
+    assert sorted(
+        row.contig_id for row in latest_table(spark, tmp_path / "genes", "skipped_contigs").collect()
+    ) == [4, 5, 99]
 
     source, orthologs = f"fasta:{tmp_path}/genes/latest/fasta", table_path(awkward_study, "orthologs")
     annotated = functional.annotate_proteins(spark, source, orthologs, str(tmp_path / "functions")).collect()
@@ -191,11 +208,15 @@ def test_genes_and_annotations_pass_through_fasta(spark, awkward_study, tmp_path
 def test_variant_subset_reads_back_in_order(spark, awkward_study, tmp_path, per_class):
     cleaned = variants.prepare_variants(spark, table_path(awkward_study, "variant_summary"), str(tmp_path), per_class)
     rows = cleaned.orderBy("row_id").collect()
-    heads = [[row for row in rows if row.clinical_significance == name][:per_class] for name in ("Pathogenic", "Benign")]
+    heads = [
+        [row for row in rows if row.clinical_significance == name][:per_class] for name in ("Pathogenic", "Benign")
+    ]
     subset, folder = heads[0] + heads[1], latest(spark, tmp_path, "subset")
     assert [row.subset_pos for row in subset] == list(range(1, len(subset) + 1))
     assert [int(row["row_id"]) for row in csv_rows(folder)] == [row.row_id for row in subset]
-    assert_same_rows(clean_variants(read_table(spark, "variant_summary", f"csv:{folder}")), [row[:-1] for row in subset])
+    assert_same_rows(
+        clean_variants(read_table(spark, "variant_summary", f"csv:{folder}")), [row[:-1] for row in subset]
+    )
     assert latest_table(spark, tmp_path, "subset_profile").count() == 17
 
 
@@ -216,7 +237,9 @@ def test_a_stopped_profile_load_can_be_repeated(spark, tmp_path, monkeypatch):
     before, emptied = stored.read().collect(), load(profile_row("S", 0, "new", None, datetime(2025, 3, 1)))
     upsert = KeyedTable.upsert
     with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="stopped"):
-        broken.setattr(KeyedTable, "upsert", lambda table, rows: (stop if "n_chunks" in rows.columns else upsert)(table, rows))
+        broken.setattr(
+            KeyedTable, "upsert", lambda table, rows: (stop if "n_chunks" in rows.columns else upsert)(table, rows)
+        )
         stored.apply(emptied)
     assert_same_rows(stored.read(), before)
     stored.apply(emptied)
@@ -232,6 +255,8 @@ def test_distances_are_redone_only_for_touched_samples(spark, awkward_study, tmp
     updates.update_distances(spark, first, "first", out)
     for _ in range(2):
         pairs = updates.update_distances(spark, second, "second", out)
-        expected = [(a, b, gap, "deep" in (a, b)) for a, b, gap, _ in tuples(run_sql(awkward_study, EXTEND_DISTANCE_MATRIX_SQL))]
+        expected = [
+            (a, b, gap, "deep" in (a, b)) for a, b, gap, _ in tuples(run_sql(awkward_study, EXTEND_DISTANCE_MATRIX_SQL))
+        ]
         assert_same_rows(pairs, expected)
     assert_same_rows(latest_table(spark, out, "pairs"), [row[:3] for row in expected if row[3]])

@@ -23,7 +23,9 @@ def test_letters_read_back_from_a_slice(seqs, skipped):
 @given(SEQS, st.integers(2, 31))
 def test_dna_codes_spell_the_canonical_kmers(seqs, k):
     texts, codes = Kmers.of_dna(k).codes_by_text(letters_of(pa.array(seqs, pa.string())))
-    expected = [(i, brute_force.canonical(kmer)) for i, seq in enumerate(seqs) for kmer in brute_force.stretches(seq, k)]
+    expected = [
+        (i, brute_force.canonical(kmer)) for i, seq in enumerate(seqs) for kmer in brute_force.stretches(seq, k)
+    ]
     assert list(zip(texts, spell_kmers(codes, k).to_arrow().to_pylist())) == expected
     opposite = spell_kmers(reverse_complement_codes(codes, k), k).to_arrow().to_pylist()
     assert opposite == [brute_force.reverse_complement(kmer) for _, kmer in expected]

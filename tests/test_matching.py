@@ -21,7 +21,9 @@ def test_families_that_share_motifs(spark, any_limits, monkeypatch):
     pieces = [entry[start : start + rng.randrange(3, 25)] for entry in entries.values() for start in (0, 11, 27)]
     seqs = ["X".join(rng.sample(pieces, rng.randrange(1, 4))) for _ in range(300)] + motifs * 20 + [None, ""]
 
-    matcher = matcher_for(spark.createDataFrame(list(entries.items()), "id long, seq string"), "id", Kmers.of_protein(5))
+    matcher = matcher_for(
+        spark.createDataFrame(list(entries.items()), "id long, seq string"), "id", Kmers.of_protein(5)
+    )
     matched = matcher.match(spark.createDataFrame(list(enumerate(seqs)), "key long, seq string"), "key")
     peptides = {key: set(brute_force.stretches(seq, 5, RESIDUES)) for key, seq in entries.items()}
     assert_same_rows(matched, [(key, seq, *brute_force.best_ortholog(seq, peptides)) for key, seq in enumerate(seqs)])

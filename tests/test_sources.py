@@ -111,13 +111,17 @@ def test_matrix_reads_back(spark, tmp_path, samples_per_file, n_files):
     matrices.write_abundance_matrix(frame, str(tmp_path), samples_per_file)
     assert len(list(tmp_path.glob("*.txt"))) == n_files
     cells = matrices.read_abundance_matrices(spark, str(tmp_path)).select(frame.columns)
-    assert_same_rows(cells, [(f"S{i}", f"k__{j}", values.get((f"S{i}", f"k__{j}"), 0.0)) for i in range(5) for j in range(5)])
+    assert_same_rows(
+        cells, [(f"S{i}", f"k__{j}", values.get((f"S{i}", f"k__{j}"), 0.0)) for i in range(5) for j in range(5)]
+    )
 
 
 def test_matrix_lines_are_numbered_across_splits(spark, tmp_path, tiny_splits):
     body = [f"k__{i}\tnote\t {i}.5 \tNA\textra" for i in range(4, 90)]
     (tmp_path / "a.txt").write_text("\n".join(["#x\ty", "", "profile\tnotes\tS_1_profile\tprofile", *body, "short"]))
-    expected = [(i, 3, "S", f"k__{i}", i + 0.5) for i in range(4, 90)] + [(i, 4, "profile", f"k__{i}", None) for i in range(4, 90)]
+    expected = [(i, 3, "S", f"k__{i}", i + 0.5) for i in range(4, 90)] + [
+        (i, 4, "profile", f"k__{i}", None) for i in range(4, 90)
+    ]
     expected += [(90, 3, "S", "short", None), (90, 4, "profile", "short", None)]
     assert_same_rows(matrices.read_abundance_matrices(spark, str(tmp_path)).drop("file_name"), expected)
 
@@ -127,7 +131,9 @@ def test_delimited_text_reads_back(spark, tmp_path, separator):
     texts = [None, "", " ", "na", ' "a", b\\\t', '"', '""', "é€", "#x", "\\N", "two\nlines", "text"]
     frame = spark.createDataFrame([(text, i or None) for i, text in enumerate(texts)], "text string, n long")
     write_delimited(frame, str(tmp_path / "t"), separator)
-    assert_same_rows(read_delimited(spark, str(tmp_path / "t"), "text string, n long", separator, multiline=True), frame)
+    assert_same_rows(
+        read_delimited(spark, str(tmp_path / "t"), "text string, n long", separator, multiline=True), frame
+    )
 
 
 def test_clinvar_headings_are_read_in_file_order(spark, tmp_path, tiny_splits):

@@ -71,7 +71,9 @@ def test_models_equal_least_squares_on_the_full_design(spark, any_study):
     matrix, titles = dense(any_study)
 
     def fitted(values):
-        return brute_force.least_squares([(titles[sample], species, y) for (sample, species), y in values.stack().items()])
+        return brute_force.least_squares(
+            [(titles[sample], species, y) for (sample, species), y in values.stack().items()]
+        )
 
     logged = fitted(np.log1p(matrix))
     assert_same_rows(statistics.ols_abundance(spark, any_study), fitted(matrix), 1e-9)
@@ -85,7 +87,9 @@ def test_models_equal_least_squares_on_the_full_design(spark, any_study):
     assert_same_rows(statistics.differential_abundance(spark, any_study), expected, 1e-9)
 
 
-@pytest.mark.parametrize(("matrix", "titles"), [([[0.1, 0.3]] * 4, "aaab"), ([[0.1, 0.1]] * 3 + [[0.4, 0.4]], "aaab"), ([[0.1, 0.7]], "a")])
+@pytest.mark.parametrize(
+    ("matrix", "titles"), [([[0.1, 0.3]] * 4, "aaab"), ([[0.1, 0.1]] * 3 + [[0.4, 0.4]], "aaab"), ([[0.1, 0.7]], "a")]
+)
 def test_a_perfect_fit_has_no_tests(spark, matrix, titles):
     inputs = frames(spark, np.array(matrix), titles)
     model = linear_model.fit(*inputs)
@@ -107,7 +111,9 @@ def test_species_anova(spark, any_study):
 
 def test_function_anova(spark, study):
     proteins = run_sql(study, f"WITH {functional.ORTHOLOG_MATCHES_SQL} FROM titled").to_pandas()
-    shares = proteins.groupby(["sample_title", "sample_id"])["function_name"].value_counts(normalize=True).unstack(fill_value=0)
+    shares = proteins.groupby(["sample_title", "sample_id"])["function_name"].value_counts(normalize=True).unstack(
+        fill_value=0
+    )
     titles = shares.index.get_level_values("sample_title")
     tested = {name: values for name, values in shares.items() if values.groupby(titles).std().max()}
     expected = [(name, *brute_force.anova(values.to_numpy(), titles)) for name, values in tested.items()]
@@ -132,7 +138,9 @@ def test_alpha_diversity_anova(spark, any_study):
 def test_permanova_is_near_the_share_of_all_shuffles(spark, matrix, titles):
     gaps = brute_force.bray_curtis(matrix)
     observed = brute_force.pseudo_f(gaps, titles)
-    exact = np.mean([brute_force.pseudo_f(gaps, order) >= observed - 1e-9 for order in set(itertools.permutations(titles))])
+    exact = np.mean(
+        [brute_force.pseudo_f(gaps, order) >= observed - 1e-9 for order in set(itertools.permutations(titles))]
+    )
     samples = titled_communities(spark, matrix, titles)
     result = permanova(samples, permutations=19_999).first()
     assert result.pseudo_f == pytest.approx(observed)
@@ -140,7 +148,9 @@ def test_permanova_is_near_the_share_of_all_shuffles(spark, matrix, titles):
     assert permanova(samples.repartition(5), permutations=19_999).first().p_value == result.p_value
 
 
-@pytest.mark.parametrize(("matrix", "titles"), [(WORKED, "aaaaaa"), (WORKED[[0, 0, 1, 1]] / 3, "aabb"), (WORKED[:2], "ab")])
+@pytest.mark.parametrize(
+    ("matrix", "titles"), [(WORKED, "aaaaaa"), (WORKED[[0, 0, 1, 1]] / 3, "aabb"), (WORKED[:2], "ab")]
+)
 def test_permanova_needs_groups_that_vary(spark, matrix, titles):
     samples = titled_communities(spark, matrix, titles)
     assert tuples(permanova(samples)) == [("PERMANOVA", 999, len(titles), len(set(titles)), None, None)]
@@ -180,7 +190,9 @@ def test_iteration_converges_in_a_space_far_smaller_than_the_cohort(spark, monke
     matrix = rng.random((700, 30)) * (rng.random((700, 30)) < 0.4)
     _, placed = brute_force.principal_coordinates(brute_force.bray_curtis(matrix))
     axes = ordination.principal_axes(distances.communities(frames(spark, matrix)[0]))
-    assert np.array(tuples(ordination.coordinates(axes).orderBy("sample_id").drop("sample_id"))) == pytest.approx(placed, abs=1e-6)
+    assert np.array(tuples(ordination.coordinates(axes).orderBy("sample_id").drop("sample_id"))) == pytest.approx(
+        placed, abs=1e-6
+    )
 
 
 @pytest.mark.parametrize(
@@ -200,7 +212,9 @@ def test_worked_species_tree(spark):
 
 def test_tree_equals_always_merging_the_closest_pair(spark, any_limits):
     points = [*np.random.default_rng(1).random((14, 3)), *[np.zeros(3)] * 3, *(5 + np.eye(3))]
-    gaps = {(f"n{i:02d}", f"n{j:02d}"): math.dist(points[i], points[j]) for i, j in itertools.combinations(range(20), 2)}
+    gaps = {
+        (f"n{i:02d}", f"n{j:02d}"): math.dist(points[i], points[j]) for i, j in itertools.combinations(range(20), 2)
+    }
     frame = spark.createDataFrame([(*pair, gap) for pair, gap in gaps.items()], "a string, b string, distance double")
     assert_same_rows(clustering.average_linkage(frame), brute_force.average_linkage(gaps))
 

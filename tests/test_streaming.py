@@ -11,6 +11,7 @@ from strandline.operators.forests import ForestSettings
 from strandline.operators.metrics import roc_areas
 from strandline.operators.variants import encode_features, germline_substitutions, label_of
 from strandline.plans import abundance, profiling, reads, variants
+from strandline.sources.keyed_table import KeyedTable
 from strandline.sources.models import load_model
 from strandline.sources.tables import load, read_table, table_path
 from strandline.streaming.plumbing import Pace
@@ -41,9 +42,10 @@ def interrupted(awkward_study, tmp_path):
     return run
 
 
-def test_quality(spark, awkward_study, interrupted):
+def test_quality(spark, awkward_study, interrupted, tmp_path):
     totals = interrupted("seq_reads", lambda inbox, out: stream_quality(spark, inbox, out, ONE_BY_ONE))
     assert_same_rows(totals, reads.stream_read_qc(spark, awkward_study))
+    assert_same_rows(KeyedTable.open(spark, f"{tmp_path}/out/table", ["sample_id", "run_day"]).read(), totals)
 
 
 def test_cleaning(spark, awkward_study, interrupted):
@@ -75,14 +77,18 @@ def test_scoring_keeps_its_first_model(spark, awkward_study, interrupted, tmp_pa
         return stream_scores(spark, inbox, f"{tmp_path}/training/latest/model", out, ONE_BY_ONE)
 
     scores = interrupted("variant_summary", retrain_and_score)
-    encoded = encode_features(germline_substitutions(load(spark, awkward_study, "variant_summary")), "clinical_significance")
+    encoded = encode_features(
+        germline_substitutions(load(spark, awkward_study, "variant_summary")), "clinical_significance"
+    )
     expected = load_model(spark, models[0]).score(encoded)
     assert_same_rows(scores, expected.select(scores.columns))
 
 
 def test_streamed_scores_rank_the_labelled_variants(spark, study):
     scores = variants.stream_variant_scoring(spark, study)
-    labelled = scores.withColumns({"model_name": F.lit("stream"), "true_label": label_of(F.col("clinical_significance"))})
+    labelled = scores.withColumns(
+        {"model_name": F.lit("stream"), "true_label": label_of(F.col("clinical_significance"))}
+    )
     assert roc_areas(labelled).first().auc >= 0.7
 
 
