@@ -23,7 +23,7 @@ def profile_taxa(
     pending = read_table(spark, "seq_reads", reads).select("read_idx", "sample_id", "seq")
     filesystem.make_folder(spark, out)
     done = profiles.profiled_chunks(spark, out).withColumn("done", F.lit(True))
-    if done.inputFiles():
+    if not done.isEmpty():
         pending = lookup(assign_chunks(pending, reads_per_chunk), done, CHUNK, "left").where(F.isnull("done"))
     profiles.write_chunk_profiles(profile_chunks(pending, read_table(spark, "markers", markers), reads_per_chunk), out)
     return profiles.read_chunk_profiles(spark, out)

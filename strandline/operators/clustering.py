@@ -1,11 +1,12 @@
 """Average-linkage clustering from a table of pairwise distances.
 
 Under average linkage, two clusters that are each other's nearest are merged whatever happens elsewhere
-(Murtagh 1983). While there are many clusters, Spark merges all such pairs at once, pass by pass. Once they are
-few enough for their distances to be a bounded matrix, one task finishes the tree by the same rule. A cluster is
-named after its first member, and ties go to the smallest names.
+(Murtagh 1983). Clusters are therefore dealt into groups of bounded size, and each task merges within its group for
+as long as it can prove that nothing outside is nearer. Spark then pools the distances and deals again, until the
+rest fits into one group. A cluster is named after its first member, and ties go to the smallest names.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -15,60 +16,94 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.runtime import materialize
+from strandline.functions.values import floor_divide
+from strandline.operators.joins import lookup
+from strandline.operators.ordering import with_row_number
+from strandline.operators.partials import fold_groups
+from strandline.runtime import materialize_as_table
 
-MAX_PAIRS_IN_TASK = 2_000_000
+CLUSTERS_PER_GROUP = 2000
 _PAIR = ("a", "b", "distance", "size_a", "size_b")
-_MERGE = "cluster_a string, cluster_b string, height double, size long"
+_MERGE = "cluster_a string, cluster_b string, height double, size long, ends_in string, end_size long"
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow nearest neighbours until two are mutual, merge them, and go on from the rest of the chain."""
-    received = list(batches)
-    if not received:
-        return
-    pairs = pa.Table.from_batches(received)
-    names = pc.unique(pa.chunked_array(pairs["a"].chunks + pairs["b"].chunks)).sort()
-    a, b = (pc.index_in(pairs[end], names).to_numpy() for end in "ab")
-    distances, sizes = np.full((len(names), len(names)), np.inf), np.zeros(len(names), np.int64)
-    distances[a, b] = distances[b, a] = pairs["distance"].to_numpy()
-    sizes[a], sizes[b] = pairs["size_a"].to_numpy(), pairs["size_b"].to_numpy()
-    merges, chain = [], []
-    while len(merges) < len(names) - 1:
-        chain = chain or [0]
+def _safe_merges(distances: np.ndarray, sizes: np.ndarray, outside: list[tuple]) -> list[tuple]:
+    """Follow nearest neighbours until two are mutual, merge them, and go on from the rest of the chain.
+
+    `outside` holds, for each cluster, a lower bound on the distance and number of its nearest one in other groups.
+    A chain that may lead there is left for a later pass. The arguments are updated in place.
+    """
+    merges, chain, is_open = [], [], sizes > 0
+    while is_open.any():
+        chain = chain or [int(is_open.argmax())]
         nearest = int(distances[chain[-1]].argmin())
-        if chain[-2:-1] != [nearest]:
+        if not is_open[nearest] or (distances[chain[-1], nearest], nearest) >= outside[chain[-1]]:
+            is_open[chain], chain = False, []
+        elif chain[-2:-1] != [nearest]:
             chain.append(nearest)
-            continue
-        first, second = sorted((chain.pop(), chain.pop()))
-        sizes[first] += sizes[second]
-        merges.append((names[first].as_py(), names[second].as_py(), distances[first, second], sizes[first]))
-        rest = np.flatnonzero(np.isfinite(distances[first] + distances[second]))
-        distances[first, rest] += (distances[second, rest] - distances[first, rest]) * sizes[second] / sizes[first]
-        distances[rest, first] = distances[first, rest]
-        distances[second] = distances[:, second] = np.inf
-    yield pa.record_batch(list(map(list, zip(*merges))), ["cluster_a", "cluster_b", "height", "size"])
-
-
-def _mutual_neighbours(pairs: DataFrame) -> DataFrame:
-    pair = F.struct("distance", "a", "b", "size_a", "size_b")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("cluster"), pair.alias("pair"))
-    votes = ends.groupBy("cluster").agg(F.min("pair").alias("pair")).groupBy("pair").count()
-    return votes.where(F.col("count") == 2).select(
-        F.col("pair.a").alias("cluster_a"),
-        F.col("pair.b").alias("cluster_b"),
-        F.col("pair.distance").alias("height"),
-        (F.col("pair.size_a") + F.col("pair.size_b")).alias("size"),
-    )
+        else:
+            a, b = sorted((chain.pop(), chain.pop()))
+            sizes[a] += sizes[b]
+            merges.append((a, b, distances[a, b], sizes[a]))
+            weight, rest = sizes[b] / sizes[a], np.flatnonzero(np.isfinite(distances[a] + distances[b]))
+            distances[a, rest] += (distances[b, rest] - distances[a, rest]) * weight
+            distances[rest, a] = distances[a, rest]
+            distances[b], distances[:, b], is_open[b] = np.inf, np.inf, False
+            (gap_a, other_a), (gap_b, other_b) = outside[a], outside[b]
+            outside[a] = (gap_a if gap_a == gap_b else gap_a + (gap_b - gap_a) * weight), min(other_a, other_b)
+    return merges
+
+
+def _merge_group(_: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The merges within one group. In a row without sizes, `b` is the nearest cluster outside the group."""
+    rows = pa.Table.from_batches(list(batches))
+    names = pc.unique(pa.chunked_array(rows["a"].chunks + rows["b"].chunks)).sort()
+    a, b = (pc.index_in(rows[end], names).to_numpy() for end in "ab")
+    gaps, inner = rows["distance"].to_numpy(), rows["size_b"].is_valid().to_numpy()
+    distances, sizes = np.full((len(names), len(names)), np.inf), np.zeros(len(names), np.int64)
+    distances[a[inner], b[inner]] = distances[b[inner], a[inner]] = gaps[inner]
+    sizes[a[inner]], sizes[b[inner]] = (rows[size].drop_null().to_numpy() for size in ("size_a", "size_b"))
+    outside = [(np.inf, 0)] * len(names)
+    for cluster, gap, other in zip(a[~inner], gaps[~inner], b[~inner]):
+        outside[cluster] = gap, other
+
+    if merges := _safe_merges(distances, sizes, outside):
+        ends_in = np.arange(len(names))
+        for kept, absorbed, *_ in reversed(merges):
+            ends_in[absorbed] = ends_in[kept]
+        kept, absorbed, heights, new_sizes = map(np.array, zip(*merges))
+        yield {
+            "cluster_a": names.take(kept),
+            "cluster_b": names.take(absorbed),
+            "height": heights,
+            "size": new_sizes,
+            "ends_in": names.take(ends_in[kept]),
+            "end_size": sizes[ends_in[kept]],
+        }
+
+
+def _in_groups(pairs: DataFrame) -> DataFrame:
+    """Group clusters in order of their closest pair, so that mutual neighbours and links of a chain stay together."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("cluster"), F.struct("distance", "a", "b").alias("pair"))
+    closest = materialize_as_table(ends.groupBy("cluster").agg(F.min("pair").alias("pair")))
+    ranked = with_row_number(closest, "rank", [], ["pair", "cluster"])
+    groups = ranked.select("cluster", floor_divide(F.col("rank") - 1, CLUSTERS_PER_GROUP))
+    placed = lookup(lookup(pairs, groups.toDF("a", "group"), ["a"]), groups.toDF("b", "group_b"), ["b"])
+    is_inner = F.col("group") == F.col("group_b")
+    across = placed.where(~is_inner)
+    both_ways = across.select("group", "a", "distance", "b").union(across.select("group_b", "b", "distance", "a"))
+    nearest = both_ways.groupBy("group", "a").agg(F.min(F.struct("distance", "b")).alias("other"))
+    return placed.where(is_inner).unionByName(nearest.select("group", "a", "other.*"), allowMissingColumns=True)
 
 
 def _after_merging(pairs: DataFrame, merges: DataFrame) -> DataFrame:
+    grown = F.struct(F.col("ends_in").alias("name"), F.col("end_size").alias("size"))
+    renames = merges.select(F.explode(F.array("cluster_a", "cluster_b")), grown).distinct()
     pairs = pairs.withColumn("weight", F.col("size_a") * F.col("size_b"))
     for end in "ab":
-        grown = F.struct(F.col("cluster_a").alias("name"), "size").alias("grown")
-        renames = merges.select(F.explode(F.array("cluster_a", "cluster_b")).alias(end), grown)
         unchanged = F.struct(F.col(end).alias("name"), F.col(f"size_{end}").alias("size"))
-        pairs = pairs.join(renames, end, "left").withColumn(end, F.coalesce("grown", unchanged)).drop("grown")
+        pairs = lookup(pairs, renames.toDF(end, "grown"), [end], "left")
+        pairs = pairs.withColumn(end, F.coalesce("grown", unchanged)).drop("grown")
     in_order = F.least("a", "b").alias("one"), F.greatest("a", "b").alias("other")
     apart = pairs.where(F.col("a") != F.col("b")).groupBy(*in_order)
     # Clamping keeps the mean of equal distances exactly equal, so that ties stay ties.
@@ -79,13 +114,17 @@ def _after_merging(pairs: DataFrame, merges: DataFrame) -> DataFrame:
 
 def average_linkage(distances: DataFrame) -> DataFrame:
     """A row per merge, from three columns that hold every pair once: the lower name, the higher, the distance."""
+
+    def merge(grouped: DataFrame) -> DataFrame:
+        return fold_groups(grouped, ["group"], _merge_group, _MERGE, keep=[])
+
     single = F.lit(1).cast("long")
-    pairs = materialize(distances.toDF("a", "b", "distance").withColumns({"size_a": single, "size_b": single}))
-    merges = []
-    while pairs.count() > MAX_PAIRS_IN_TASK:
-        merges.append(materialize(_mutual_neighbours(pairs)))
-        pairs = materialize(_after_merging(pairs, merges[-1]))
-    return reduce(DataFrame.unionByName, merges, pairs.repartition(1).mapInArrow(_finish, _MERGE))
+    pairs, merges = materialize_as_table(distances.select("*", single, single).toDF(*_PAIR)), []
+    while pairs.count() > math.comb(CLUSTERS_PER_GROUP, 2):
+        merges.append(materialize_as_table(merge(_in_groups(pairs))))
+        pairs = materialize_as_table(_after_merging(pairs, merges[-1]))
+    merges.append(merge(pairs.withColumn("group", F.lit(0))))
+    return reduce(DataFrame.unionByName, merges).drop("ends_in", "end_size")
 
 
 def leaf_order(merges: DataFrame) -> DataFrame:
@@ -94,15 +133,15 @@ def leaf_order(merges: DataFrame) -> DataFrame:
     A cluster starts where the one it was merged into starts, shifted by that one's size at the time. The shifts
     are added up towards the root by pointer doubling.
     """
-    merges = materialize(merges)
+    merges = materialize_as_table(merges)
     sizes = merges.groupBy(F.col("cluster_a").alias("cluster_b")).agg(F.max("size").alias("own_size"))
     shift = F.col("size") - F.coalesce("own_size", F.lit(1))
     sized = merges.join(sizes, "cluster_b", "left")
     links = sized.select("cluster_b", "cluster_a", shift).toDF("name", "anchor", "position")
     root = merges.agg(F.min("cluster_a").alias("name"), F.lit(1).alias("position")).dropna()
-    links = materialize(links.unionByName(root, allowMissingColumns=True))
+    links = materialize_as_table(links.unionByName(root, allowMissingColumns=True))
     while not links.dropna().isEmpty():
         hopped = links.join(links.toDF("anchor", "next", "shift"), "anchor", "left")
         position = F.col("position") + F.zeroifnull("shift")
-        links = materialize(hopped.select("name", F.col("next").alias("anchor"), position.alias("position")))
+        links = materialize_as_table(hopped.select("name", F.col("next").alias("anchor"), position.alias("position")))
     return links.drop("anchor")

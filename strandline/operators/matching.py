@@ -14,7 +14,7 @@ from strandline.functions.arrays import letters_of, offsets_of
 from strandline.functions.kmer_index import best_owners, bloom_bits, build_index
 from strandline.functions.kmers import Kmers
 from strandline.functions.values import digest
-from strandline.runtime import materialize
+from strandline.runtime import materialize_as_table
 
 MAX_BROADCAST_LETTERS = 8_000_000
 MAX_BLOOM_WORDS = 1 << 25
@@ -59,23 +59,27 @@ class JoinMatcher:
 
     def __init__(self, catalogue: DataFrame, kmers: Kmers):
         entries = catalogue.groupBy(F.upper("seq").alias("seq")).agg(F.min("match_id").alias("match_id"))
-        postings = materialize(entries.select("match_id", _each_kmer(kmers)))
-        counts = materialize(postings.groupBy("kmer").count())
+        postings = materialize_as_table(entries.select("match_id", _each_kmer(kmers)))
+        counts = materialize_as_table(postings.groupBy("kmer").count())
         n_kmers, mean_count = counts.agg(F.count("*"), F.avg("count")).first()
         common = counts.where(F.col("count") > COMMON_FACTOR * F.lit(mean_count)).select("kmer")
         self._kmers = kmers
         self._bloom = _bloom_filter(counts, n_kmers)
-        self._common = materialize(postings.join(common, "kmer", "semi"))
-        self._rare = materialize(postings.join(common, "kmer", "anti").unionByName(common, allowMissingColumns=True))
+        self._common = materialize_as_table(postings.join(common, "kmer", "semi"))
+        rare = postings.join(common, "kmer", "anti")
+        # A common k-mer keeps a single row, without an entry, which tells the join that it is common.
+        self._index = materialize_as_table(rare.unionByName(common, allowMissingColumns=True))
 
     def match(self, rows: DataFrame, key: str) -> DataFrame:
         is_common = F.isnull("match_id")
         # Adaptive execution splits the partitions of k-mers that very many sequences hold.
-        hits = rows.select(key, _each_kmer(self._kmers, self._bloom)).join(self._rare.hint("merge"), "kmer")
-        common_kmers = F.sort_array(F.collect_list(F.when(is_common, F.col("kmer"))))
-        votes = materialize(hits.groupBy(key, "match_id").agg(F.count("*").alias("n"), common_kmers.alias("common")))
-        sets = votes.where(is_common).select(key, "common", F.struct(*digest(F.col("common"))).alias("set_id"))
-        scores = self._score_candidates(votes.where(~is_common).drop("common"), sets, key)
+        hits = rows.select(key, _each_kmer(self._kmers, self._bloom)).join(self._index.hint("merge"), "kmer")
+        votes = materialize_as_table(
+            hits.groupBy(key, "match_id", F.when(is_common, F.col("kmer")).alias("kmer")).count()
+        )
+        sets = votes.where(is_common).groupBy(key).agg(F.sort_array(F.collect_list("kmer")).alias("common"))
+        sets = materialize_as_table(sets.withColumn("set_id", F.struct(*digest(F.col("common")))))
+        scores = self._score_candidates(votes.where(~is_common), sets, key)
         best = _best(scores.unionByName(self._best_on_common(sets, key)), key)
         return rows.join(best, key, "left").select(*rows.columns, "match_id", F.zeroifnull("n").alias("n_shared"))
 
@@ -83,7 +87,7 @@ class JoinMatcher:
         of_entry = self._common.groupBy("match_id").agg(F.collect_list("kmer").alias("common_of_entry"))
         n_common = F.zeroifnull(F.array_size(F.array_intersect("common", "common_of_entry")))
         both = candidates.join(sets, key, "left").join(of_entry, "match_id", "left")
-        return both.select(key, "match_id", (F.col("n") + n_common).alias("n"))
+        return both.select(key, "match_id", (F.col("count") + n_common).alias("n"))
 
     def _best_on_common(self, sets: DataFrame, key: str) -> DataFrame:
         members = sets.select("set_id", "common").distinct().select("set_id", F.explode("common").alias("kmer"))

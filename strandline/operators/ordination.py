@@ -22,7 +22,7 @@ from strandline.operators.distances import bray_curtis_of, centred_of, in_blocks
 from strandline.operators.joins import with_totals
 from strandline.operators.partials import fold_groups
 from strandline.operators.tiles import Tile, block_count, map_tiles, to_tiles
-from strandline.runtime import materialize, task_count
+from strandline.runtime import materialize, materialize_as_table, task_count
 
 MIN_EIGENVALUE = 1e-9
 SEARCH_WIDTH = 48
@@ -101,7 +101,7 @@ def _advance(space: DataFrame, matrix: DataFrame, step: _Step, n_blocks: int) ->
     )
     products = matrix.join(operands.hint("merge"), _TILE).mapInArrow(multiply, "block int, product binary")
     parts = space.select("block", "ids", "space").unionByName(products, allowMissingColumns=True)
-    return materialize(fold_groups(parts, ["block"], extend, _SPACE))
+    return materialize_as_table(fold_groups(parts, ["block"], extend, _SPACE))
 
 
 def _inner_products(space: DataFrame, n_vectors: int) -> list[np.ndarray]:

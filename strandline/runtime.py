@@ -47,14 +47,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """`materialize` through Parquet, for the state of a loop and for large tables that are read many times.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop the estimate's digits
+    double with each pass until planning stalls. A written table starts again from its true size.
+    """
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a file scan. Inputs that already keep half the cores busy are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     n_busy = scan.rdd.getNumPartitions()
-    if 2 * n_busy > cores > len(scan.inputFiles()):
+    if cores / 2 < n_busy <= 2 * cores and len(scan.inputFiles()) < n_busy:
         # A Parquet file is split by size, but a split in which no row group lies is empty.
         n_busy = scan.select(F.spark_partition_id()).distinct().count()
-    return scan if 2 * n_busy > cores else scan.repartition(cores)
+    return scan if n_busy > cores / 2 else scan.repartition(cores)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from strandline.functions.values import floor_divide, parse_decimal
 from strandline.operators.joins import dense_rows, lookup, with_totals
 from strandline.operators.ordering import Ordering, with_row_number
-from strandline.runtime import materialize
+from strandline.runtime import materialize, task_count
 from strandline.sources import text_files
 
 COLUMN_SUFFIX = "_profile"
@@ -24,7 +24,9 @@ def read_abundance_matrices(spark: SparkSession, folder: str) -> DataFrame:
     headers = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_no"), F.min_by("value", "line_no").alias("header")
     )
-    body = lookup(lines, headers, ["file_name"]).where(F.col("line_no") > F.col("header_no"))
+    # Spark packs the largest files into the same task, and wide lines are costly, so the lines are dealt out anew.
+    dealt = lines.repartition(task_count(spark), "file_name", "line_no")
+    body = lookup(dealt, headers, ["file_name"]).where(F.col("line_no") > F.col("header_no"))
     fields = F.arrays_zip(F.split("header", "\t").alias("heading"), F.split("value", "\t").alias("text"))
     clade = F.substring_index("value", "\t", 1).alias("clade_name")
     return (

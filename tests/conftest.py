@@ -54,7 +54,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(kmer_counts, "BASES_PER_BUCKET", 2000)
     monkeypatch.setattr(unitigs, "PATH_BASES_PER_BUCKET", 4000)
     monkeypatch.setattr(tiles, "ITEMS_PER_BLOCK", 5)
-    monkeypatch.setattr(clustering, "MAX_PAIRS_IN_TASK", 10)
+    monkeypatch.setattr(clustering, "CLUSTERS_PER_GROUP", 5)
 
 
 @pytest.fixture(params=["default_limits", "tiny_limits"])

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from strandline.functions.kmers import RESIDUES
-from strandline.operators import assembly, kmer_counts
+from strandline.operators import assembly, kmer_counts, unitigs
 from strandline.plans import functional
 from strandline.plans.reads import CLEAN_FASTQ_SQL
 from tests import brute_force
@@ -61,6 +61,13 @@ def test_depth_counts_each_kmer_once(spark, any_limits):
     assert_same_rows(contigs, [("S", brute_force.canonical(genome), 900, 7.0)])
 
 
+def test_a_contig_that_takes_many_passes(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr(unitigs, "PATH_BASES_PER_BUCKET", 1)
+    genome = random_text(random.Random(1), 1500)
+    contigs = assembly.assemble(reads_frame(spark, {"S": [genome] * 2}))
+    assert_same_rows(contigs, [("S", brute_force.canonical(genome), 1500, 2.0)])
+
+
 def test_an_even_k_is_refused(spark):
     with pytest.raises(ValueError, match="odd"):
         assembly.assemble(reads_frame(spark, {}), k=20)

@@ -219,7 +219,9 @@ def test_tree_equals_always_merging_the_closest_pair(spark, any_limits):
     assert_same_rows(clustering.average_linkage(frame), brute_force.average_linkage(gaps))
 
 
-def test_study_species_tree(spark, any_study):
+@pytest.mark.parametrize("group_size", [40, clustering.CLUSTERS_PER_GROUP])
+def test_study_species_tree(spark, any_study, monkeypatch, group_size):
+    monkeypatch.setattr(clustering, "CLUSTERS_PER_GROUP", group_size)
     gaps = {(a, b): gap for a, b, gap in tuples(run_sql(any_study, statistics.SPECIES_DISTANCES_SQL))}
     merges = brute_force.average_linkage(gaps)
     assert_same_rows(statistics.cluster_species(spark, any_study), merges)
