@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandline.sources.versions import finished_versions, new_version
+from strandline.sources.versions import new_version, newest_version
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +32,10 @@ class Stages:
             return
         basis = [*(self._finished[stage].rpartition("/")[2] for stage in needs), *uses]
         fingerprint = hashlib.sha256(repr(basis).encode()).hexdigest()[:16]
-        newest = finished_versions(self._spark, f"{self._out}/{name}")[-1:]
-        if newest and newest[0].label == fingerprint:
+        newest = newest_version(self._spark, f"{self._out}/{name}")
+        if newest and newest.label == fingerprint:
             log.info("stage %s is already finished", name)
-            self._finished[name] = newest[0].path
+            self._finished[name] = newest.path
         elif name in self._chosen:
             log.info("running stage %s", name)
             with new_version(self._spark, f"{self._out}/{name}", fingerprint) as folder:

@@ -19,7 +19,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """Join `rows`, among which one key may be very common, to a smaller table, as an inner or left join.
 
     The table is measured first. If it is small it is broadcast and `rows` stay where they are. Otherwise
-    the join is salted, so that the rows of a hot key are shared among many tasks.
+    the join is salted, so that the rows of a hot key are shared among many tasks. Without keys, the table
+    must be a one-row aggregate.
     """
     table = materialize(table)
     n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -17,6 +17,10 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Workflows and loops meet the same generated code again, and more of it than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job has one session and adds no jars, so generated code need not look for classes over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strandline.sources.versions import Version, finished_versions, new_version, read_versions, resolve
+from strandline.sources.versions import Version, new_version, newest_first, read_versions, resolve
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -18,6 +18,7 @@ class KeyedTable:
 
     An upsert writes only those keys, as a new version, so it is atomic and safe to repeat. Every
     `snapshot_every`-th upsert writes the whole table instead, which bounds what a read has to merge.
+    Versions older than the last snapshot are no longer read.
     """
 
     spark: SparkSession
@@ -49,8 +50,12 @@ class KeyedTable:
             rows.write.parquet(f"{version}/rows")
 
     def _live_versions(self) -> list[Version]:
-        versions = finished_versions(self.spark, self.folder)
-        return versions[max((i for i, version in enumerate(versions) if version.label == _SNAPSHOT), default=0) :]
+        live = []
+        for version in newest_first(self.spark, self.folder):
+            live.append(version)
+            if version.label == _SNAPSHOT:
+                break
+        return live
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("version_no")))

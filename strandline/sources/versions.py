@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 LATEST = "latest"
 _MARKER = "_FINISHED-"
-_VERSION_PATH = re.compile(rf"(.*/version=(\d+)-\w+)(?:/{_MARKER}(.*))?")
+_VERSION_PATH = re.compile(r".*/version=(\d+)-\w+")
 
 
 class Version(NamedTuple):
@@ -33,17 +33,31 @@ class Version(NamedTuple):
     label: str
 
 
+def _begun(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    found = map(_VERSION_PATH.fullmatch, filesystem.matching(spark, f"{folder}/version=*"))
+    return [(match[0], int(match[1])) for match in found if match]
+
+
+def newest_first(spark: SparkSession, folder: str) -> Iterator[Version]:
+    """The finished versions of an output. Older ones are looked into only if they are asked for."""
+    for path, number in reversed(_begun(spark, folder)):
+        for marker in filesystem.matching(spark, f"{path}/{_MARKER}*"):
+            yield Version(path, number, unquote(marker.removeprefix(f"{path}/{_MARKER}")))
+
+
+def newest_version(spark: SparkSession, folder: str) -> Version | None:
+    return next(newest_first(spark, folder), None)
+
+
 def finished_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The finished versions of an output, oldest first."""
-    found = map(_VERSION_PATH.fullmatch, filesystem.matching(spark, f"{folder}/version=*/{_MARKER}*"))
-    return [Version(match[1], int(match[2]), unquote(match[3])) for match in found if match]
+    """All finished versions of an output, oldest first."""
+    return list(newest_first(spark, folder))[::-1]
 
 
 @contextmanager
 def new_version(spark: SparkSession, folder: str, label: str = "run") -> Iterator[str]:
     """Yield the path of the next version, and mark it as finished if the block succeeds."""
-    begun = map(_VERSION_PATH.fullmatch, filesystem.matching(spark, f"{folder}/version=*"))
-    number = max((int(match[2]) for match in begun if match), default=0) + 1
+    number = max((number for _, number in _begun(spark, folder)), default=0) + 1
     path = f"{folder}/version={number:08d}-{uuid.uuid4().hex[:8]}"
     yield path
     filesystem.touch(spark, f"{path}/{_MARKER}{quote(label, safe='')}")
@@ -53,8 +67,8 @@ def new_version(spark: SparkSession, folder: str, label: str = "run") -> Iterato
 def resolve(spark: SparkSession, path: str) -> str:
     """Replace the segment `latest`, as in `out/latest/report`, with the newest finished version of `out`."""
     folder, found, rest = f"{path}/".rpartition(f"/{LATEST}/")
-    versions = finished_versions(spark, folder) if found else []
-    return f"{versions[-1].path}/{rest}".rstrip("/") if versions else path
+    version = newest_version(spark, folder) if found else None
+    return f"{version.path}/{rest}".rstrip("/") if version else path
 
 
 def read_versions(spark: SparkSession, versions: Sequence[Version], table: str, columns: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from strandline.operators.variants import encode_features, germline_substitutions
 from strandline.sources import filesystem
 from strandline.sources.models import load_model
-from strandline.sources.versions import finished_versions, new_version, read_versions, resolve
+from strandline.sources.versions import finished_versions, new_version, newest_version, read_versions, resolve
 from strandline.streaming.plumbing import Pace, arriving, run
 
 _SCORES = "row_id long, clinical_significance string, score double, prediction int"
@@ -19,14 +19,15 @@ def stream_scores(spark: SparkSession, variants: str, model: str, out: str, pace
     scores of two models.
     """
     pinned, table = f"{out}/model", f"{out}/table"
-    if not finished_versions(spark, pinned):
+    if newest_version(spark, pinned) is None:
         with new_version(spark, pinned) as folder:
             filesystem.copy(spark, resolve(spark, model), f"{folder}/model")
     scorer = load_model(spark, resolve(spark, f"{pinned}/latest/model"))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if label not in {version.label for version in finished_versions(spark, table)}:
+        # Only the last batch can be replayed after a stop.
+        label, last = f"batch-{batch_id}", newest_version(spark, table)
+        if last is None or last.label != label:
             with new_version(spark, table, label) as folder:
                 scorer.score(batch).to(StructType.fromDDL(_SCORES)).write.parquet(f"{folder}/scores")
 
