@@ -136,9 +136,8 @@ def read_histograms(reads: DataFrame) -> DataFrame:
         (floor_divide(F.col("quality_sum") + PHRED_OFFSET * length, length) - PHRED_OFFSET).alias("quality"),
     )
     long_form = bins.unpivot("sample_id", ["length", "gc", "quality"], "metric", "bin")
-    return long_form.groupBy("sample_id", "metric", F.col("bin").cast("int").alias("bin")).agg(
-        F.count("*").alias("n_reads")
-    )
+    counts = long_form.groupBy("sample_id", "metric", "bin").agg(F.count("*").alias("n_reads"))
+    return counts.withColumn("bin", F.col("bin").cast("int"))
 
 
 def duplication_levels(reads: DataFrame) -> DataFrame:

@@ -34,6 +34,13 @@ def test_scan_equals_a_pass_over_each_sorted_group(skewed, rows_per_block):
     assert_same_rows(result, expected)
 
 
+def test_tens_of_thousands_of_blocks_can_be_planned(spark):
+    rows = spark.range(400_000).withColumn("team", F.col("id") % 4)
+    ordering = Ordering.of(rows, ["team"], ["id"], rows_per_block=16)
+    assert ordering.n_boundaries > 20_000
+    assert ordering.scan(rows, running={"number": F.lit(1)}).where("number != id div 4 + 1").count() == 0
+
+
 def test_a_hot_group_is_cut_into_small_ordered_parts(skewed):
     parts = Ordering.of(skewed, ["team"], ["place"], 25).with_part(skewed, "part")
     assert parts.where("team LIKE 'cold%' AND part > 0").isEmpty()

@@ -111,9 +111,8 @@ def test_species_anova(spark, any_study):
 
 def test_function_anova(spark, study):
     proteins = run_sql(study, f"WITH {functional.ORTHOLOG_MATCHES_SQL} FROM titled").to_pandas()
-    shares = proteins.groupby(["sample_title", "sample_id"])["function_name"].value_counts(normalize=True).unstack(
-        fill_value=0
-    )
+    functions = proteins.groupby(["sample_title", "sample_id"])["function_name"]
+    shares = functions.value_counts(normalize=True).unstack(fill_value=0)
     titles = shares.index.get_level_values("sample_title")
     tested = {name: values for name, values in shares.items() if values.groupby(titles).std().max()}
     expected = [(name, *brute_force.anova(values.to_numpy(), titles)) for name, values in tested.items()]
@@ -190,9 +189,8 @@ def test_iteration_converges_in_a_space_far_smaller_than_the_cohort(spark, monke
     matrix = rng.random((700, 30)) * (rng.random((700, 30)) < 0.4)
     _, placed = brute_force.principal_coordinates(brute_force.bray_curtis(matrix))
     axes = ordination.principal_axes(distances.communities(frames(spark, matrix)[0]))
-    assert np.array(tuples(ordination.coordinates(axes).orderBy("sample_id").drop("sample_id"))) == pytest.approx(
-        placed, abs=1e-6
-    )
+    found = tuples(ordination.coordinates(axes).orderBy("sample_id").drop("sample_id"))
+    assert np.array(found) == pytest.approx(placed, abs=1e-6)
 
 
 @pytest.mark.parametrize(
