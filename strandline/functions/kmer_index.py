@@ -1,4 +1,4 @@
-"""Compact lookups of k-mer codes that tasks receive by broadcast. They are plain arrays, so they pickle anywhere."""
+"""An index of k-mer codes that tasks receive by broadcast. It is made of plain arrays, so it pickles anywhere."""
 
 import itertools
 from collections.abc import Iterator
@@ -59,9 +59,3 @@ def best_owners(index: dict, texts: np.ndarray, codes: np.ndarray) -> Iterator[t
         runs = run_offsets(pairs >> 32)[:-1]
         best = np.maximum.reduceat(counts << 32 | (~pairs & _LOW_HALF), runs)
         yield pairs[runs] >> 32, ~best & _LOW_HALF, best >> 32
-
-
-def bloom_bits(codes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each code's word in a Bloom filter, whose size is a power of two, and its two bits in that word."""
-    hashes = scramble(codes).view(np.int64)
-    return (hashes >> 12) & (n_words - 1), 1 << (hashes & 63) | 1 << ((hashes >> 6) & 63)

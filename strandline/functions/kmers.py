@@ -37,7 +37,8 @@ def window_codes(symbols: np.ndarray, width: int, bits: int) -> np.ndarray:
     return codes
 
 
-def _any_in_window(flags: np.ndarray, width: int) -> np.ndarray:
+def any_in_window(flags: np.ndarray, width: int) -> np.ndarray:
+    """For every `width` consecutive flags, whether one of them is set."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
@@ -89,16 +90,18 @@ class Kmers:
         codes = window_codes(symbols, self.k, self.bits)
         if self.both_strands:
             np.minimum(codes, window_codes(3 - symbols[::-1], self.k, self.bits)[::-1], out=codes)
-        return codes.astype(np.uint64, copy=False).view(np.int64), ~_any_in_window(broken_before[1:-1], self.k - 1)
+        return codes.astype(np.uint64, copy=False).view(np.int64), ~any_in_window(broken_before[1:-1], self.k - 1)
 
     def codes(self, letters: Letters) -> np.ndarray:
         """Every occurrence of a k-mer in the texts."""
         codes, valid = self.windows(letters)
         return codes[valid]
 
-    def codes_by_text(self, letters: Letters) -> tuple[np.ndarray, np.ndarray]:
-        """For every occurrence of a k-mer, the number of its text and its code."""
+    def codes_by_text(self, letters: Letters, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The number of its text and the code of every k-mer, or of those at the `wanted` start positions."""
         codes, valid = self.windows(letters)
+        if wanted is not None:
+            valid &= wanted
         lengths = letters.lengths
         return np.repeat(np.arange(len(lengths)), lengths)[: len(valid)][valid], codes[valid]
 

@@ -15,21 +15,15 @@ from strandline.operators.abundance import (
     species_summary,
     species_vectors,
 )
-from strandline.operators.cleaning import (
-    READS_PER_CHUNK,
-    CleaningRules,
-    assign_chunks,
-    cleaning_report,
-    kept_reads,
-    screen_reads,
-)
+from strandline.operators.chunks import READS_PER_CHUNK, assign_chunks
+from strandline.operators.cleaning import CleaningRules, cleaning_report, kept_reads, screen_reads
 from strandline.operators.cohort import titled_only, with_title
 from strandline.operators.distances import bray_curtis, communities
 from strandline.operators.ordination import coordinates, explained_variance, principal_axes
 from strandline.operators.permanova import PERMUTATIONS, permanova
 from strandline.operators.read_quality import quality_report
 from strandline.operators.taxonomy import profile_chunks
-from strandline.runtime import concurrently, materialize
+from strandline.runtime import concurrently, materialize, materialize_as_table
 from strandline.sources import matrices, profiles
 from strandline.sources.tables import read_table, source_digest, store, store_all
 from strandline.sources.versions import new_version
@@ -152,8 +146,9 @@ def community_workflow(
 
     def clean(folder: str) -> None:
         screened = screen_reads(raw, rules)
-        chunked = assign_chunks(kept_reads(screened), reads_per_chunk, sized_like=raw)
-        store_all(folder, reads=chunked, report=cleaning_report(screened))
+        kept = kept_reads(screened)
+        keys = materialize_as_table(kept.select("sample_id", "read_idx"))
+        store_all(folder, reads=assign_chunks(kept, reads_per_chunk, keys), report=cleaning_report(screened))
 
     def profile(folder: str) -> None:
         chunks = store(profile_chunks(stored.table("clean", "reads"), genes), f"{folder}/chunk_profiles")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.operators.abundance import abundance_matrix, sample_profiles
-from strandline.operators.cleaning import READS_PER_CHUNK, assign_chunks
+from strandline.operators.chunks import CHUNK, READS_PER_CHUNK, assign_chunks
 from strandline.operators.joins import lookup
-from strandline.operators.taxonomy import CHUNK, profile_chunks
+from strandline.operators.taxonomy import profile_chunks
 from strandline.sources import filesystem, matrices, profiles
 from strandline.sources.tables import read_table, store
 from strandline.sources.versions import new_version, resolve
@@ -20,12 +20,12 @@ def profile_taxa(
     Writes `<sample>_chunk_<n>_profile.txt` straight into `out`. Chunks that already have a file there are not
     matched again, so a rerun completes a stopped run or adds new samples.
     """
-    pending = read_table(spark, "seq_reads", reads).select("read_idx", "sample_id", "seq")
+    pending = assign_chunks(read_table(spark, "seq_reads", reads), reads_per_chunk)
     filesystem.make_folder(spark, out)
     done = profiles.profiled_chunks(spark, out).withColumn("done", F.lit(True))
     if not done.isEmpty():
-        pending = lookup(assign_chunks(pending, reads_per_chunk), done, CHUNK, "left").where(F.isnull("done"))
-    profiles.write_chunk_profiles(profile_chunks(pending, read_table(spark, "markers", markers), reads_per_chunk), out)
+        pending = lookup(pending, done, CHUNK, "left").where(F.isnull("done"))
+    profiles.write_chunk_profiles(profile_chunks(pending, read_table(spark, "markers", markers)), out)
     return profiles.read_chunk_profiles(spark, out)
 
 

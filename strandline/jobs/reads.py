@@ -4,14 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.operators.adapters import with_detected_adapter
-from strandline.operators.cleaning import (
-    READS_PER_CHUNK,
-    CleaningRules,
-    assign_chunks,
-    cleaning_report,
-    kept_reads,
-    screen_reads,
-)
+from strandline.operators.chunks import READS_PER_CHUNK, assign_chunks, with_slot
+from strandline.operators.cleaning import CleaningRules, cleaning_report, kept_reads, screen_reads
 from strandline.operators.read_quality import quality_report
 from strandline.runtime import concurrently
 from strandline.sources import fastq
@@ -58,4 +52,4 @@ def split_reads(spark: SparkSession, reads: str, out: str, reads_per_chunk: int
         fastq.write_fastq_chunks(chunked, f"{folder}/fastq")
         fastq.require_compressed(spark, f"{folder}/fastq")
     chunk_name = F.concat("sample_id", F.lit(CHUNK_MARK), "chunk", F.lit(fastq.SUFFIX))
-    return chunked.select("read_idx", "sample_id", "chunk", "slot", chunk_name.alias("chunk_name"))
+    return with_slot(chunked).select("read_idx", "sample_id", "chunk", "slot", chunk_name.alias("chunk_name"))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandline.operators.abundance import has_abundance, sample_profiles, species_abundance
+from strandline.operators.chunks import CHUNK
 from strandline.operators.distances import bray_curtis_of_changed, communities
 from strandline.operators.joins import lookup
-from strandline.operators.taxonomy import CHUNK
 from strandline.runtime import materialize
 from strandline.sources.keyed_table import KeyedTable
 from strandline.sources.tables import read_table, store

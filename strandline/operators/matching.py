@@ -6,18 +6,17 @@ A larger one is joined on k-mer. Both ways are exact and give the same answer.
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.arrays import letters_of, offsets_of
-from strandline.functions.kmer_index import best_owners, bloom_bits, build_index
+from strandline.functions.kmer_index import best_owners, build_index
 from strandline.functions.kmers import Kmers
 from strandline.functions.values import digest
+from strandline.operators.kmer_filter import KmerFilter
 from strandline.runtime import materialize_as_table
 
 MAX_BROADCAST_LETTERS = 8_000_000
-MAX_BLOOM_WORDS = 1 << 25
 # A k-mer is common if it lies in more than this many times as many entries as the average k-mer does.
 COMMON_FACTOR = 50
 
@@ -64,7 +63,7 @@ class JoinMatcher:
         n_kmers, mean_count = counts.agg(F.count("*"), F.avg("count")).first()
         common = counts.where(F.col("count") > COMMON_FACTOR * F.lit(mean_count)).select("kmer")
         self._kmers = kmers
-        self._bloom = _bloom_filter(counts, n_kmers)
+        self._filter = KmerFilter.of(entries, kmers, n_kmers)
         self._common = materialize_as_table(postings.join(common, "kmer", "semi"))
         rare = postings.join(common, "kmer", "anti")
         # A common k-mer keeps a single row, without an entry, which tells the join that it is common.
@@ -73,7 +72,7 @@ class JoinMatcher:
     def match(self, rows: DataFrame, key: str) -> DataFrame:
         is_common = F.isnull("match_id")
         # Adaptive execution splits the partitions of k-mers that very many sequences hold.
-        hits = rows.select(key, _each_kmer(self._kmers, self._bloom)).join(self._index.hint("merge"), "kmer")
+        hits = rows.select(key, _each_kmer(self._kmers, self._filter)).join(self._index.hint("merge"), "kmer")
         votes = materialize_as_table(
             hits.groupBy(key, "match_id", F.when(is_common, F.col("kmer")).alias("kmer")).count()
         )
@@ -95,35 +94,18 @@ class JoinMatcher:
         return sets.join(_best(shared, "set_id"), "set_id").select(key, "match_id", "n")
 
 
-def _each_kmer(kmers: Kmers, bloom: Broadcast | None = None) -> Column:
-    """A row per distinct `kmer` of `seq`, or only per one that passes the Bloom filter."""
+def _each_kmer(kmers: Kmers, known: KmerFilter | None = None) -> Column:
+    """A row per distinct `kmer` of `seq`, or only per one that passes the filter."""
 
     @F.arrow_udf("array<long>")
     def codes_of(seqs: pa.Array) -> pa.Array:
-        texts, codes = kmers.codes_by_text(letters_of(seqs))
-        if bloom is not None:
-            words, bits = bloom_bits(codes, len(bloom.value))
-            passes = (bloom.value[words] & bits) == bits
-            texts, codes = texts[passes], codes[passes]
+        letters = letters_of(seqs)
+        texts, codes = kmers.codes_by_text(letters, known.may_hold(letters, kmers.k) if known else None)
         return pa.ListArray.from_arrays(offsets_of(np.bincount(texts, minlength=len(seqs))), codes)
 
     return F.explode(F.array_distinct(codes_of("seq"))).alias("kmer")
 
 
-def _bloom_filter(distinct_kmers: DataFrame, n_kmers: int) -> Broadcast:
-    n_words = min(1 << (n_kmers // 4).bit_length(), MAX_BLOOM_WORDS)
-
-    @F.arrow_udf("word long, bits long")
-    def place(codes: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(bloom_bits(codes.to_numpy(), n_words), ["word", "bits"])
-
-    placed = distinct_kmers.select(place("kmer").alias("at")).select("at.*")
-    filled = placed.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    words = np.zeros(n_words, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return distinct_kmers.sparkSession.sparkContext.broadcast(words)
-
-
 def _best(scores: DataFrame, key: str) -> DataFrame:
     winner = F.min(F.struct(-F.col("n"), "match_id"))["match_id"]
     return scores.groupBy(key).agg(winner.alias("match_id"), F.max("n").alias("n"))

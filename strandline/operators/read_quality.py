@@ -149,13 +149,20 @@ def duplication_levels(reads: DataFrame) -> DataFrame:
 
 
 def overrepresented_sequences(reads: DataFrame, share: float = 0.001) -> DataFrame:
-    """Repeated sequences that make up more than `share` of their sample."""
-    usable = usable_reads(reads)
-    counts = usable.groupBy("sample_id", "seq").agg(F.count("*").alias("n_reads"))
-    totals = usable.groupBy("sample_id").agg(F.count("*").alias("n_all"))
-    repeated = lookup(counts.where(F.col("n_reads") > 1), totals, ["sample_id"])
-    shares = repeated.select("sample_id", "seq", "n_reads", (F.col("n_reads") / F.col("n_all")).alias("read_share"))
-    return shares.where(F.col("read_share") > share)
+    """Repeated sequences that make up more than `share` of their sample.
+
+    Hashes are counted first, and fewer than 1 / `share` of them per sample can be that common. Only the reads
+    with these hashes are then counted by their whole sequence, so a collision cannot change the result.
+    """
+    key, n_reads = ["sample_id", "seq_hash"], F.count("*").alias("n_reads")
+    read_share = F.col("n_reads") / F.col("n_all")
+    is_common = (F.col("n_reads") > 1) & (read_share > share)
+    hashed = usable_reads(reads).withColumn("seq_hash", F.xxhash64("seq"))
+    counts = hashed.groupBy(key).agg(n_reads)
+    totals = hashed.groupBy("sample_id").agg(F.count("*").alias("n_all"))
+    suspects = lookup(counts, totals, ["sample_id"]).where(is_common).drop("n_reads")
+    exact = lookup(hashed, suspects, key).groupBy("sample_id", "seq", "n_all").agg(n_reads)
+    return exact.where(is_common).select("sample_id", "seq", "n_reads", read_share.alias("read_share"))
 
 
 def adapter_content(reads: DataFrame, adapters: Sequence[str] = ADAPTERS) -> DataFrame:

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from strandline.functions.kmers import Kmers
 from strandline.functions.lineages import rank_columns, rank_count, with_ancestors
-from strandline.operators.cleaning import READS_PER_CHUNK, assign_chunks
+from strandline.operators.chunks import CHUNK
 from strandline.operators.joins import lookup
 from strandline.operators.kmer_counts import K
 from strandline.operators.matching import BroadcastMatcher, JoinMatcher, matcher_for
 
-CHUNK = ["sample_id", "chunk"]
-
 
 def marker_matcher(markers: DataFrame, k: int = K) -> BroadcastMatcher | JoinMatcher:
     return matcher_for(markers, "marker_id", Kmers.of_dna(k))
@@ -46,17 +44,9 @@ def with_abundance(hits: DataFrame, markers: DataFrame, unit: Sequence[str]) ->
     return hits.join(sizes, "clade_name", "left").select(*hits.columns, percent.alias("relative_abundance"))
 
 
-def profile_chunks(
-    reads: DataFrame, markers: DataFrame, reads_per_chunk: int = READS_PER_CHUNK, k: int = K
-) -> DataFrame:
-    """Percent abundance per chunk at every rank. A chunk with unassigned reads also has a row with a null clade.
-
-    Reads that have no `chunk` yet are numbered after matching, when they no longer carry their bases.
-    """
-    known = [name for name in ("read_idx", *CHUNK, "seq") if name in reads.columns]
-    matched = marker_matcher(markers, k).match(reads.select(known), "read_idx").drop("seq")
-    if "chunk" not in known:
-        matched = assign_chunks(matched, reads_per_chunk, sized_like=reads)
+def profile_chunks(chunked: DataFrame, markers: DataFrame, k: int = K) -> DataFrame:
+    """Percent abundance per `chunk` at every rank. A chunk with unassigned reads also has a row with a null clade."""
+    matched = marker_matcher(markers, k).match(chunked.select("read_idx", *CHUNK, "seq"), "read_idx")
     species = with_abundance(clade_hits(matched, markers, CHUNK), markers, CHUNK)
     credited = species.withColumn("clade_name", F.explode_outer(with_ancestors(F.col("clade_name"))))
     return credited.groupBy(*CHUNK, "clade_name").agg(F.sum("relative_abundance").alias("relative_abundance"))

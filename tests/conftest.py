@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from strandline.operators import clustering, joins, kmer_counts, matching, ordering, tiles, unitigs
+from strandline.operators import chunks, clustering, joins, kmer_counts, matching, ordering, tiles, unitigs
 from strandline.runtime import SESSION_DEFAULTS
 from strandline.sources import fastq
 from tests.awkward_study import awkward_tables
@@ -48,6 +48,7 @@ def tiny_limits(monkeypatch):
     """Shrink every size limit, so that a few rows take the paths meant for very large inputs."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 7)
+    monkeypatch.setattr(chunks, "SPAN_BITS", 4)
     monkeypatch.setattr(fastq, "READS_PER_PART", 20)
     monkeypatch.setattr(matching, "MAX_BROADCAST_LETTERS", 0)
     monkeypatch.setattr(matching, "COMMON_FACTOR", 2)

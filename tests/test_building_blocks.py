@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from strandline.operators import chunks
 from strandline.operators.joins import dense_cells, lookup
 from strandline.operators.ordering import Ordering
 from strandline.runtime import shared_folder
@@ -49,6 +50,37 @@ def test_a_hot_group_is_cut_into_small_ordered_parts(skewed):
     assert max(map(numbers.count, numbers)) < 3 * 25
 
 
+@pytest.fixture(scope="module")
+def read_keys() -> dict[str, list[int]]:
+    """Interleaved samples whose `read_idx` runs densely through zero and has wide gaps elsewhere."""
+    rng = random.Random(2)
+    indices = [*range(-150, 150), *rng.sample(range(2**61, 2**62), 30), -(2**63), 2**63 - 1]
+    rng.shuffle(indices)
+    return {"deep": sorted(indices[30:]), "": sorted(indices[1:29]), "single": indices[:1]}
+
+
+def read_key_frame(spark, read_keys: dict[str, list[int]]):
+    rows = [(sample, read_idx) for sample, indices in read_keys.items() for read_idx in reversed(indices)]
+    return spark.createDataFrame(rows, "sample_id string, read_idx long")
+
+
+def expected_places(read_keys: dict[str, list[int]], size: int) -> list[tuple]:
+    return [(sample, idx, *divmod(i, size)) for sample, indices in read_keys.items() for i, idx in enumerate(indices)]
+
+
+@pytest.mark.parametrize("size", [1, 14, 301, 302])
+def test_chunks_follow_read_order_and_move_no_read(spark, read_keys, any_limits, size):
+    chunked = chunks.assign_chunks(read_key_frame(spark, read_keys), size)
+    assert "Exchange" not in chunked._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(chunks.with_slot(chunked), expected_places(read_keys, size))
+
+
+def test_chunks_too_many_to_broadcast(spark, read_keys, tiny_limits, monkeypatch):
+    monkeypatch.setattr(chunks, "MAX_BROADCAST_STARTS", 3)
+    chunked = chunks.assign_chunks(read_key_frame(spark, read_keys), 14)
+    assert_same_rows(chunks.with_slot(chunked), expected_places(read_keys, 14))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_equals_a_plain_join(spark, skewed, any_limits, how):
     table = spark.createDataFrame([("hot", 1), ("hot", 2), ("cold1", 3), (None, 4)], "team string, tag int")

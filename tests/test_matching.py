@@ -2,8 +2,12 @@
 
 import random
 
+import pyarrow as pa
+
 from strandline.functions import kmer_index
+from strandline.functions.arrays import letters_of
 from strandline.functions.kmers import RESIDUES, Kmers
+from strandline.operators import kmer_filter
 from strandline.operators.matching import matcher_for
 from tests import brute_force
 from tests.support import assert_same_rows, random_text
@@ -27,3 +31,20 @@ def test_families_that_share_motifs(spark, any_limits, monkeypatch):
     matched = matcher.match(spark.createDataFrame(list(enumerate(seqs)), "key long, seq string"), "key")
     peptides = {key: set(brute_force.stretches(seq, 5, RESIDUES)) for key, seq in entries.items()}
     assert_same_rows(matched, [(key, seq, *brute_force.best_ortholog(seq, peptides)) for key, seq in enumerate(seqs)])
+
+
+def test_a_crowded_filter_keeps_every_known_kmer_and_few_others(spark, monkeypatch):
+    # 3.5 bits per k-mer, as a million marker genes have in the largest filter.
+    monkeypatch.setattr(kmer_filter, "MAX_WORDS", 4096)
+    rng, kmers = random.Random(1), Kmers.of_dna(21)
+    genes = [random_text(rng, 620) for _ in range(125)]
+    catalogue = spark.createDataFrame([(gene.lower(),) for gene in genes], "seq string")
+    known = kmer_filter.KmerFilter.of(catalogue, kmers, 125 * 600)
+
+    def n_passing(seqs: list) -> int:
+        letters = letters_of(pa.array(seqs, pa.string()))
+        return len(kmers.codes_by_text(letters, known.may_hold(letters, kmers.k))[1])
+
+    assert n_passing(genes) == n_passing(list(map(brute_force.reverse_complement, genes))) == 125 * 600
+    assert n_passing([random_text(rng, 100_020)]) < 1000
+    assert [n_passing([genes[0][:length], None]) for length in (0, 17, 18, 20, 21)] == [0, 0, 0, 0, 1]
