@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from strandline.jobs import cohort, community, functional, profiles, reads, updates, variants
-from strandline.plans.export import export_plan
+from strandline.plans.export import available_plans, export_plan
 from strandline.runtime import SESSION_DEFAULTS
 from strandline.streaming import profiles as profile_streams
 from strandline.streaming import reads as read_streams
@@ -71,12 +71,31 @@ def _add_flag(parser: argparse.ArgumentParser, name: str, kind: type, default: o
     parser.add_argument(f"--{name.replace('_', '-')}", **options)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, is_pair, value = text.partition("=")
+    if not is_pair:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form KEY=VALUE")
+    return key, value
+
+
+def _plan_list() -> str:
+    entries = [f"  {name}\n      {inspect.getdoc(plan)}" for name, plan in available_plans().items()]
+    return "\n".join(["plans:", *entries])
+
+
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose commands, flags and help come from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="strandline", description="Metagenomics and variant analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in JOBS:
         text = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"),
+            help=text.splitlines()[0],
+            description=text,
+            epilog=_plan_list() if job is export_plan else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             if dataclasses.is_dataclass(parameter.annotation):
@@ -84,6 +103,9 @@ def build_parser() -> argparse.ArgumentParser:
                     _add_flag(command, field.name, field.type, getattr(parameter.default, field.name))
             else:
                 _add_flag(command, parameter.name, parameter.annotation, parameter.default)
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
@@ -95,9 +117,10 @@ def _argument(parameter: inspect.Parameter, flags: dict) -> object:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     flags = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("strandline").setLevel(logging.INFO)
-    job = flags["job"]
-    spark = SparkSession.builder.appName(f"strandline {job.__name__}").config(map=SESSION_DEFAULTS).getOrCreate()
+    job, settings = flags["job"], SESSION_DEFAULTS | dict(flags["conf"])
+    spark = SparkSession.builder.appName(f"strandline {job.__name__}").config(map=settings).getOrCreate()
     job(spark, **{parameter.name: _argument(parameter, flags) for parameter in _parameters(job)})

@@ -31,8 +31,9 @@ from strandline.sources.versions import new_version
 SCORING_FEATURES = FEATURE_SETS["locus_onco"]
 
 
-def read_features(spark: SparkSession, variants: str) -> DataFrame:
-    return encode_features(clean_variants(read_table(spark, "variant_summary", variants)))
+def read_features(spark: SparkSession, variants: str, *carry: str) -> DataFrame:
+    """The cleaned variants of a source, encoded, with their `carry` columns."""
+    return encode_features(clean_variants(read_table(spark, "variant_summary", variants)), *carry)
 
 
 def prepare_variants(spark: SparkSession, variants: str, out: str, per_class: int = SUBSET_PER_CLASS) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strandline.functions.arrays import Letters, run_offsets
 from strandline.functions.kmers import BASES, Kmers, reverse_complement_codes, spell_kmers
 from strandline.functions.sequences import count_letters
+from strandline.functions.values import floor_divide
 from strandline.operators.joins import lookup
 from strandline.operators.kmer_counts import count_codes
 from strandline.operators.read_quality import base_counts
@@ -20,6 +21,8 @@ SEED_LENGTH = 12
 # A seed's context is the few bases before it.
 CONTEXT_LENGTH = 4
 MIN_CONTEXTS = 4
+# Beyond those, a seed must occur once more for every so many bases of its sample, some 60 times as often as chance.
+BASES_PER_OCCURRENCE = 250_000
 MAX_ONE_CONTEXT_SHARE = 0.6
 MIN_ONE_STRAND_SHARE = 0.9
 MAX_ONE_BASE_SHARE = 0.6
@@ -43,6 +46,14 @@ def _run_totals(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(np.add.reduceat(counts, runs[:-1]), np.diff(runs))
 
 
+def _of_frequent_seeds(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Which codes of a slab of reads have a seed that, on both strands together, reaches half the needed rate.
+
+    In a deep sample this spares the shuffle nearly all codes, and a count falls short by at most that half.
+    """
+    return _run_totals(codes >> (_CONTEXT_BITS + 1), counts) >= counts.sum() / (2 * BASES_PER_OCCURRENCE)
+
+
 def _one_sided_seeds(_: dict, codes: np.ndarray, counts: np.ndarray) -> dict:
     """A row per context of the seeds that have several and lie on one strand. The codes come sorted."""
     stranded = codes >> _CONTEXT_BITS
@@ -60,11 +71,19 @@ def adapter_seeds(reads: DataFrame) -> DataFrame:
     late always follows the same base.
     """
     columns, n = "seed string, base_before int, n long", F.col("n")
-    contexts = count_codes(reads, _seeds_in_context, _one_sided_seeds, columns, detail_bits=_CONTEXT_BITS + 1)
+    contexts = count_codes(
+        reads, _seeds_in_context, _one_sided_seeds, columns, detail_bits=_CONTEXT_BITS + 1, keep=_of_frequent_seeds
+    )
     n_after_one_base = F.greatest(*[F.sum(F.when(F.col("base_before") == base, n)) for base in range(len(BASES))])
     seeds = contexts.groupBy("sample_id", "seed").agg(
-        (F.count(n) + F.sum(n) - n_after_one_base).alias("variety"), (F.max(n) / F.sum(n)).alias("one_context_share")
+        F.sum(n).alias("n"),
+        (F.count(n) + F.sum(n) - n_after_one_base).alias("variety"),
+        (F.max(n) / F.sum(n)).alias("one_context_share"),
     )
+    n_needed = MIN_CONTEXTS + floor_divide(F.sum(F.octet_length("seq")), BASES_PER_OCCURRENCE)
+    floors = reads.groupBy("sample_id").agg(n_needed.alias("n_needed"))
+    seeds = lookup(seeds, floors, ["sample_id"]).where(n >= F.col("n_needed"))
+
     one_base_share = F.greatest(*[count_letters(F.col("seed"), base) for base in BASES]) / SEED_LENGTH
     plausible = (F.col("one_context_share") <= MAX_ONE_CONTEXT_SHARE) & (one_base_share <= MAX_ONE_BASE_SHARE)
     return seeds.where(plausible).groupBy("sample_id").agg(F.max(F.struct("variety", "seed"))["seed"].alias("seed"))

@@ -34,6 +34,11 @@ def group_title(sample_title: Column) -> Column:
     return recode(sample_title, {stage.sample_title: stage.group_title for stage in STAGES}, FALLBACK_GROUP)
 
 
+def stage_number(sample_title: Column) -> Column:
+    """A stage's place in the progression, from 1. Null for any other title."""
+    return recode(sample_title, {title: number for number, title in enumerate(STAGE_TITLES, 1)})
+
+
 def downloadable_runs(manifest: DataFrame, folder: str = DOWNLOAD_FOLDER) -> DataFrame:
     """Single-end runs that have a file, with its URL, its name and where to save it."""
     file_name = F.substring_index("fastq_ftp", "/", -1)
@@ -81,7 +86,7 @@ def sample_sheet(chunk_profiles: DataFrame, manifest: DataFrame) -> DataFrame:
         "n_chunks",
         F.col("listed").isNotNull().alias("listed"),
         title,
-        recode(title, {stage.sample_title: no for no, stage in enumerate(STAGES, 1)}).alias("stage_no"),
+        stage_number(title).alias("stage_no"),
         recode(title, {stage.sample_title: stage.colour for stage in STAGES}).alias("colour"),
     )
     return with_row_number(materialize(sheet), "sample_pos", [], [F.isnull("stage_no"), "stage_no", "sample_id"])

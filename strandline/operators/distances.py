@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.operators import tiles
-from strandline.operators.joins import with_totals
+from strandline.operators.joins import lookup, with_totals
 from strandline.operators.tiles import Tile, block_count, block_of, map_tiles, sparse_vector, to_tiles
 from strandline.runtime import materialize
 
@@ -131,6 +131,27 @@ def group_distances(samples: DataFrame) -> DataFrame:
     )
 
 
+def centroid_distances(samples: DataFrame) -> DataFrame:
+    """Each titled community's `distance` from the centre of its condition (Anderson 2006).
+
+    It follows from the squared distances within the condition, without an ordination. Bray-Curtis is not
+    Euclidean, so the square can come out below zero, which counts as no distance.
+    """
+
+    def own_sums(tile: Tile) -> Iterator[dict]:
+        same_title = np.equal.outer(tile.rows["sample_title"].to_numpy(), tile.columns["sample_title"].to_numpy())
+        for rows, _, matrix in tile.both_ways(bray_curtis_of(tile) ** 2 * same_title):
+            ids, titles = rows["id"].combine_chunks(), rows["sample_title"].combine_chunks()
+            yield {"sample_id": ids, "sample_title": titles, "total": matrix.sum(axis=1)}
+
+    partial = map_tiles(sample_tiles(samples), own_sums, "sample_id string, sample_title string, total double")
+    sums = materialize(partial.groupBy("sample_id", "sample_title").agg(F.sum("total").alias("total")))
+    conditions = sums.groupBy("sample_title").agg(F.avg("total").alias("mean_total"), F.count("*").alias("n"))
+    square = (F.col("total") - F.col("mean_total") / 2) / F.col("n")
+    distance = F.sqrt(F.greatest(square, F.lit(0.0))).alias("distance")
+    return lookup(sums, conditions, ["sample_title"]).select("sample_id", "sample_title", distance)
+
+
 def nearest_samples(samples: DataFrame, n: int = 5) -> DataFrame:
     """Each sample's `n` most similar communities, exactly. A tile passes on only its own best `n` per sample."""
 

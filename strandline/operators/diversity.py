@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.operators.cohort import titled_only, with_title
+from strandline.operators.distances import centroid_distances
 from strandline.operators.group_stats import anova, group_moments, with_anova
 
 METRICS = ["richness", "shannon", "simpson"]
@@ -19,10 +20,9 @@ def alpha_diversity(abundance: DataFrame) -> DataFrame:
     )
 
 
-def alpha_diversity_anova(abundance: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Each index's mean per condition, with the analysis of variance across conditions."""
-    samples = titled_only(alpha_diversity(abundance).where(F.col("richness") > 0), manifest)
-    groups = samples.unpivot("sample_title", METRICS, "metric", "value").groupBy("metric", "sample_title")
+def _compare_conditions(samples: DataFrame, metrics: list[str]) -> DataFrame:
+    """A row per condition and `metric`, each of which is a column of the titled samples."""
+    groups = samples.unpivot("sample_title", metrics, "metric", "value").groupBy("metric", "sample_title")
     moments = groups.agg(
         F.count("*").alias("n_samples"),
         F.avg("value").alias("mean"),
@@ -33,6 +33,21 @@ def alpha_diversity_anova(abundance: DataFrame, manifest: DataFrame) -> DataFram
     )
 
 
+def alpha_diversity_anova(abundance: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each index's mean per condition, with the analysis of variance across conditions."""
+    samples = titled_only(alpha_diversity(abundance).where(F.col("richness") > 0), manifest)
+    return _compare_conditions(samples, METRICS)
+
+
+def dispersion_anova(samples: DataFrame) -> DataFrame:
+    """How far each condition's communities lie from their centre, with the analysis of variance across conditions.
+
+    PERMANOVA responds to unequal spread as well as to shifted centres. This test tells the two apart.
+    """
+    compared = _compare_conditions(centroid_distances(samples), ["distance"])
+    return compared.drop("metric").withColumnRenamed("mean_value", "mean_distance")
+
+
 def species_anova(abundance: DataFrame, manifest: DataFrame) -> DataFrame:
     """For every species, whether its abundance differs between conditions."""
     return anova(group_moments(with_title(abundance, manifest), ["species"], "abundance"), ["species"])

@@ -64,16 +64,21 @@ def count_codes(
     finish: Finish,
     columns: str,
     detail_bits: int = 0,
+    keep: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """Count the codes that `extract` finds in each sample's reads, and hand every bucket to `finish`.
 
-    Codes that differ only in their lowest `detail_bits` share a bucket.
+    Codes that differ only in their lowest `detail_bits` share a bucket. `keep(codes, counts)` may choose which
+    codes of each slab of reads are worth shuffling; without it the counts are exact.
     """
     bucket_size = BASES_PER_BUCKET
 
     def deal(key: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for found in _in_slabs((extract(letters_of(batch["seq"])) for batch in batches), bucket_size):
             codes, counts = tally(found)
+            if keep:
+                kept = keep(codes, counts)
+                codes, counts = codes[kept], counts[kept]
             yield packets(bucket_of(codes >> detail_bits, key["n_buckets"]), codes, counts)
 
     sized = with_bucket_count(reads.select("sample_id", "seq"), F.octet_length("seq"), bucket_size)

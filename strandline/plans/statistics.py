@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strandline.jobs import community
 from strandline.jobs.updates import DistanceStore
-from strandline.operators import clustering, distances, diversity, linear_model, ordination
+from strandline.operators import associations, clustering, distances, diversity, linear_model, ordination
 from strandline.operators import permanova as permutation_tests
 from strandline.operators.cohort import titled_only, with_title
 from strandline.plans.abundance import species_sql
@@ -90,6 +90,11 @@ def species_anova(spark: SparkSession, sf_dir: str) -> DataFrame:
     return diversity.species_anova(*_with_manifest(spark, sf_dir))
 
 
+def species_stage_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which species rise or fall as the disease progresses, with false discoveries held to a twentieth."""
+    return associations.stage_trends(*_with_manifest(spark, sf_dir))
+
+
 def alpha_diversity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sample's species richness and its Shannon and Simpson diversity."""
     return diversity.alpha_diversity(load_abundance(spark, sf_dir))
@@ -192,6 +197,11 @@ def pairwise_permanova(spark: SparkSession, sf_dir: str) -> DataFrame:
     return permutation_tests.pairwise_permanova(_titled_communities(spark, sf_dir))
 
 
+def beta_dispersion(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether communities scatter more in some conditions, which could pass for a shift in the permutation test."""
+    return diversity.dispersion_anova(_titled_communities(spark, sf_dir))
+
+
 def gower_center(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The double-centred squared distances, which ordination decomposes."""
     return distances.gower_centre(_communities(spark, sf_dir))
@@ -215,6 +225,13 @@ def pcoa_explained(spark: SparkSession, sf_dir: str) -> DataFrame:
     return axes.where(F.col("eigenvalue") > ordination.MIN_EIGENVALUE)
 
 
+def species_axis_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How closely each species follows the first two principal coordinates, to pick those that separate samples."""
+    abundance = load_abundance(spark, sf_dir)
+    placed = ordination.coordinates(ordination.principal_axes(distances.communities(abundance)))
+    return associations.axis_correlations(abundance, placed)
+
+
 def beta_diversity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distances, permutation test and ordination in one job, summarised in one row."""
     return community.compare_communities(spark, *profile_inputs(sf_dir), fresh_folder(spark, "comparison"))

@@ -161,6 +161,15 @@ def forest_locus_onco(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _train_and_score(spark, sf_dir, "locus_onco")
 
 
+def forest_unseen_genes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`forest_locus_onco` with whole genes held out, which shows how much of its accuracy is memory of known genes."""
+    features = FEATURE_SETS["locus_onco"]
+    encoded = jobs.read_features(spark, table_path(sf_dir, "variant_summary"), "gene_id", "allele_id")
+    split = classifiers.split_by_gene(encoded, features)
+    model = VariantModel.fit(split.where(~F.col("is_test")), features)
+    return model.score(split).select("row_id", "label", "is_test", "score", "prediction")
+
+
 def forest_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each feature contributes to the allele forest and to the locus forest."""
     names = ["alleles", "locus"]

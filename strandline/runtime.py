@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 MAX_CONCURRENT_ACTIONS = 8
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-# Settings for sessions that the command line starts. Nothing depends on them for its results.
+# Settings for sessions that the command line starts. No result depends on them, and `--conf` overrides them.
 SESSION_DEFAULTS = {
     # Spark removes the checkpoints that it wrote in this session once they are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A job has one session and adds no jars, so generated code need not look for classes over the network.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A job serves no web page unless it is asked to.
+    "spark.ui.enabled": "false",
 }
 
 

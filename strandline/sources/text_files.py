@@ -5,6 +5,7 @@ import os
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from urllib.parse import unquote
 
 import numpy as np
@@ -145,11 +146,14 @@ def _write_from_tasks(lines: DataFrame, folder: str, compress: bool) -> None:
     def write(key: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         if os.sep in key["_name"]:
             raise ValueError(f"{key['_name']} is not a plain file name")
-        hidden = os.path.join(folder, f".{uuid.uuid4().hex}")
-        with gzip.open(hidden, "wb", GZIP_LEVEL) if compress else open(hidden, "wb") as file:
-            for batch in batches:
-                file.write(unpack(batch["_text"], np.uint8).data)
-        os.rename(hidden, os.path.join(folder, key["_name"]))
+        draft = Path(folder, f".{uuid.uuid4().hex}")
+        try:
+            with gzip.open(draft, "wb", GZIP_LEVEL) if compress else open(draft, "wb") as file:
+                for batch in batches:
+                    file.write(unpack(batch["_text"], np.uint8).data)
+            draft.rename(Path(folder, key["_name"]))
+        finally:
+            draft.unlink(missing_ok=True)
         yield {"written": [True]}
 
     terminated = lines.withColumn("_text", F.concat("_text", F.lit("\n")))

@@ -13,8 +13,9 @@ from tests.support import write_study
 
 @pytest.fixture(scope="session")
 def spark():
+    # A failed task is tried once more, as on a cluster.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config(map=SESSION_DEFAULTS)

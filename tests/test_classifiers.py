@@ -63,6 +63,31 @@ def test_forests_rank_held_out_variants(spark, study, plan, lowest):
     assert area(held_out) >= lowest
 
 
+def test_held_out_genes_keep_real_signal_and_lose_memorised_position(spark, tmp_path):
+    # Every gene has a random verdict of its own. Only in the odd genes does oncogenicity tell it.
+    labels = np.random.default_rng(0).integers(2, size=1000)
+    rows = [
+        variant_row(
+            4 * gene + copy,
+            ("Benign", "Pathogenic")[label],
+            gene_id=(-1, None)[gene % 2] if gene < 40 else gene,
+            allele_id=gene,
+            chromosome=str(gene // 2 % 22 + 1),
+            position_vcf=1000 * gene + copy,
+            oncogenicity=("Likely oncogenic", "Oncogenic")[label] if gene % 2 else "-",
+        )
+        for gene, label in enumerate(labels)
+        for copy in range(4)
+    ]
+    study = write_study(tmp_path, variant_summary=[*rows, variant_row(-1, "Benign", chromosome="na")])
+    scored = variants.forest_unseen_genes(spark, study).collect()
+    held_out = [row for row in scored if row.is_test]
+    assert len(scored) == len(rows) and len(held_out) == pytest.approx(len(rows) / 5, rel=0.2)
+    assert len({(row.row_id // 4, row.is_test) for row in scored}) == len(labels)
+    assert area([row for row in held_out if row.row_id // 4 % 2]) > 0.95
+    assert area([row for row in held_out if not row.row_id // 4 % 2]) == pytest.approx(0.5, abs=0.18)
+
+
 def test_comparison_writes_models_that_give_the_same_scores(spark, study, tmp_path):
     source = table_path(study, "variant_summary")
     summary = {row.model_name: row for row in jobs.compare_classifiers(spark, source, str(tmp_path)).collect()}

@@ -115,6 +115,15 @@ def test_planted_adapters_are_found_and_decoys_are_not(spark, any_limits):
     } == planted
 
 
+def test_chance_makes_no_adapter_in_a_deep_sample_and_hides_no_rare_one(spark):
+    rng = random.Random(3)
+    diverse = [random_text(rng, 100) for _ in range(50_000)]
+    rare = [(random_text(rng, rng.randrange(10, 80)) + ADAPTERS[1] + "G" * 80)[:100] for _ in range(50)]
+    samples = {"deep": diverse, "middling": diverse[:12_000], "rare": rng.sample(diverse + rare, 50_050)}
+    seeds = adapters.adapter_seeds(reads_frame(spark, samples).coalesce(2))
+    assert tuples(seeds) == [("rare", ADAPTERS[1])]
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_study_adapters(spark, study, size):
     study = str(Path(study).with_name(size))

@@ -12,6 +12,7 @@ from strandline import cli
 from strandline.jobs import cohort, community, functional, profiles, reads, updates, variants
 from strandline.operators.variants import clean_variants
 from strandline.plans.abundance import UPSERT_SAMPLE_PROFILES_SQL
+from strandline.plans.export import available_plans
 from strandline.plans.profiling import COMMUNITY_ANALYSIS_SQL
 from strandline.plans.statistics import EXTEND_DISTANCE_MATRIX_SQL
 from strandline.sources import fasta
@@ -88,6 +89,21 @@ def test_any_plan_runs_from_the_command_line(spark, awkward_study, tmp_path):
     assert latest_table(spark, tmp_path, "result").count() == 4
 
 
+def test_the_command_line_describes_every_plan(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["export-plan", "--help"])
+    shown = capsys.readouterr().out
+    assert all(f"  {name}\n      {plan.__doc__}" in shown for name, plan in available_plans().items())
+
+
+def test_settings_from_the_command_line_reach_the_session(spark, awkward_study, tmp_path):
+    job = ["export-plan", "--plan", "variant_overview", "--study", awkward_study, "--out", str(tmp_path)]
+    cli.main([*job, "--conf", "strandline.note=a=b"])
+    assert spark.conf.get("strandline.note") == "a=b"
+    with pytest.raises(SystemExit):
+        cli.main([*job, "--conf", "strandline.note"])
+
+
 def test_quality_report_names_samples_without_usable_reads(spark, awkward_study, tmp_path):
     report = reads.report_quality(spark, table_path(awkward_study, "seq_reads"), str(tmp_path))
     assert tuples(report.where("n_reads = 0").select("sample_id", "n_unusable", "status")) == [("ruined", 5, None)]

@@ -4,12 +4,13 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from strandline.functions.distributions import f_upper_tail, t_two_sided
-from strandline.operators import clustering, distances, diversity, linear_model, ordination, tiles
-from strandline.operators.cohort import titled_only
+from strandline.operators import associations, clustering, distances, diversity, linear_model, ordination, tiles
+from strandline.operators.cohort import STAGE_TITLES, titled_only
 from strandline.operators.permanova import pairwise_permanova, permanova
 from strandline.plans import functional, statistics
 from strandline.plans.abundance import species_sql
@@ -109,6 +110,41 @@ def test_species_anova(spark, any_study):
     assert_same_rows(statistics.species_anova(spark, any_study), expected, 1e-9)
 
 
+def test_stage_trends_equal_a_line_through_each_species(spark, any_study):
+    matrix, titles = dense(any_study)
+    stages = titles.map({title: number for number, title in enumerate(STAGE_TITLES)}).dropna()
+    expected = []
+    for species, values in matrix.loc[stages.index].items():
+        (slope, _), covariance = np.polyfit(stages, values, 1, cov=True)
+        test = (None, None, None)
+        if std_err := math.sqrt(covariance[0, 0]):
+            test = (std_err, slope / std_err, brute_force.f_upper_tail((slope / std_err) ** 2, 1, len(stages) - 2))
+        expected.append((species, len(stages), slope, *test))
+    assert_same_rows(statistics.species_stage_trends(spark, any_study).drop("is_discovery"), expected, 1e-9)
+
+
+def test_planted_trends_are_the_discoveries(spark):
+    stages = np.arange(60) % 3
+    matrix = np.random.default_rng(1).random((60, 30))
+    matrix[:, 0] += stages
+    matrix[:, 1] += 2 - stages
+    trends = associations.stage_trends(*frames(spark, matrix, [STAGE_TITLES[stage] for stage in stages]), rate=0.001)
+    assert_same_rows(trends.where("is_discovery").select("species", "slope"), [("s__0", 1.0), ("s__1", -1.0)], 0.15)
+
+
+def test_a_single_stage_has_no_trend(spark):
+    trends = associations.stage_trends(*frames(spark, WORKED, [STAGE_TITLES[1]] * 5 + ["other"]))
+    assert {row[1:] for row in tuples(trends)} == {(5, None, None, None, None, False)}
+
+
+def test_a_qualifying_p_value_carries_all_smaller_ones(spark):
+    # Of five tests, 0.011 misses its own limit of 0.01, but the second 0.029 meets 0.03.
+    p_values = {"a": 0.011, "b": 0.029, "c": 0.029, "d": 0.041, "e": 0.9, "untested": None}
+    tests = spark.createDataFrame(list(p_values.items()), "name string, p_value double")
+    marked = associations.with_discoveries(tests, "name")
+    assert_same_rows(marked, [(name, p, name in ("a", "b", "c")) for name, p in p_values.items()])
+
+
 def test_function_anova(spark, study):
     proteins = run_sql(study, f"WITH {functional.ORTHOLOG_MATCHES_SQL} FROM titled").to_pandas()
     functions = proteins.groupby(["sample_title", "sample_id"])["function_name"]
@@ -176,6 +212,27 @@ def test_study_comparison(spark, any_study):
             assert row.pseudo_f is None
 
 
+def test_dispersion_equals_distances_in_the_full_ordination(spark, any_study, any_limits):
+    matrix, titles = dense(any_study, with_species=True)
+    centring = np.eye(len(matrix)) - 1 / len(matrix)
+    values, vectors = np.linalg.eigh(centring @ brute_force.bray_curtis(matrix.to_numpy()) ** 2 @ centring / -2)
+    axes = pd.DataFrame(vectors, matrix.index)
+    squares = (axes - axes.groupby(titles).transform("mean")) ** 2 @ values
+    gaps = np.sqrt(squares.clip(lower=0))
+    varies = gaps.groupby(titles).std().max() > 1e-9
+    test = brute_force.anova(gaps.to_numpy(), titles)[2:] if varies else (None, None)
+    expected = [(title, len(group), group.mean(), *test) for title, group in gaps.groupby(titles)]
+    assert_same_rows(statistics.beta_dispersion(spark, any_study), expected, 1e-8)
+
+
+def test_axis_correlations(spark, any_study):
+    matrix, _ = dense(any_study, titled=False, with_species=True)
+    _, placed = brute_force.principal_coordinates(brute_force.bray_curtis(matrix.to_numpy()))
+    correlations = {name: np.corrcoef(values, placed.T)[0, 1:] for name, values in matrix.items() if values.std()}
+    expected = [(name, *pair, pair @ pair) for name, pair in correlations.items()]
+    assert_same_rows(statistics.species_axis_correlations(spark, any_study).dropna(thresh=2), expected, 1e-7)
+
+
 def test_study_ordination(spark, any_study, any_limits):
     matrix, titles = dense(any_study, titled=False, with_species=True)
     values, placed = brute_force.principal_coordinates(brute_force.bray_curtis(matrix.to_numpy()))
