@@ -29,6 +29,7 @@ class Letters(NamedTuple):
         return sums
 
     def to_arrow(self) -> pa.Array:
+        """The texts as a string column."""
         if self.points.dtype == np.uint8:
             buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(np.ascontiguousarray(self.points))]
             return pa.Array.from_buffers(pa.large_string(), len(self.offsets) - 1, buffers).cast(pa.string())

@@ -69,14 +69,17 @@ class Kmers:
 
     @classmethod
     def of_dna(cls, k: int) -> "Kmers":
+        """K-mers of bases, which may be read on either strand."""
         return cls(k, BASES, both_strands=True)
 
     @classmethod
     def of_protein(cls, k: int) -> "Kmers":
+        """K-mers of the twenty standard residues."""
         return cls(k, RESIDUES, both_strands=False)
 
     @property
     def bits(self) -> int:
+        """The bits that one letter takes in a code."""
         return (len(self.alphabet) - 1).bit_length()
 
     def windows(self, letters: Letters) -> tuple[np.ndarray, np.ndarray]:

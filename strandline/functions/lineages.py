@@ -7,10 +7,12 @@ RANKS = ("domain", "phylum", "class", "order", "family", "genus", "species")
 
 
 def ranks_of(lineage: Column) -> Column:
+    """The parts of a lineage as an array, empty ones included."""
     return F.split(lineage, r"\|")
 
 
 def rank_count(lineage: Column) -> Column:
+    """How many ranks a lineage reaches: 1 for a domain, 7 for a species."""
     return F.size(ranks_of(lineage))
 
 

@@ -32,6 +32,7 @@ STAGES = ("quality", "clean", "profile", "merge", "model", "compare")
 
 
 def read_abundance(spark: SparkSession, chunk_profiles: str) -> DataFrame:
+    """The normalised species abundances of a source of chunk profiles."""
     return species_abundance(sample_profiles(read_table(spark, "chunk_profiles", chunk_profiles)))
 
 

@@ -28,9 +28,11 @@ class ProfileStore:
         self._profiles = KeyedTable(spark, f"{folder}/profiles", self._PROFILES, ["sample_id"])
 
     def read(self) -> DataFrame:
+        """The current profiles: a row per sample and clade."""
         return self._profiles.read().dropna(subset=["clade_name"])
 
     def apply(self, load: DataFrame) -> None:
+        """Merge a load of chunk profiles, rewriting only the samples that it names."""
         touched = materialize(load.select(CHUNK).distinct())
         samples = touched.select("sample_id").distinct()
         stored = self._chunks.read(among=samples)

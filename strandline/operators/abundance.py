@@ -100,6 +100,7 @@ def species_abundance(profiles: DataFrame) -> DataFrame:
 
 
 def species_names(abundance: DataFrame) -> DataFrame:
+    """Every `species` that some sample has."""
     return abundance.select("species").dropna().distinct()
 
 

@@ -11,6 +11,8 @@ from strandline.runtime import materialize
 
 
 class Stage(NamedTuple):
+    """A stage of the disease, with the names and the colour it goes by."""
+
     sample_title: str
     group_title: str
     colour: str

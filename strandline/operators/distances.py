@@ -27,10 +27,12 @@ def communities(abundance: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 
 def in_blocks(samples: DataFrame, n_blocks: int) -> DataFrame:
+    """Communities as the items of tiles, with their `id` and `block`."""
     return samples.withColumn("block", block_of("sample_id", n_blocks)).withColumnRenamed("sample_id", "id")
 
 
 def sample_tiles(samples: DataFrame) -> DataFrame:
+    """Communities copied to the tiles of their distance matrix, ready for `map_tiles`."""
     n_blocks = block_count(samples.count())
     return to_tiles(in_blocks(samples, n_blocks), n_blocks)
 

@@ -14,6 +14,7 @@ from strandline.operators.joins import dense_cells
 
 
 def group_sizes(cells: DataFrame) -> DataFrame:
+    """The number of samples in each condition."""
     return cells.groupBy("sample_title").agg(F.count_distinct("sample_id").alias("n_samples"))
 
 

@@ -33,6 +33,7 @@ def with_bucket_count(rows: DataFrame, size: Column, bucket_size: int) -> DataFr
 
 
 def bucket_of(codes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Each code's bucket by hash, in the narrowest type, which sorts fastest."""
     return (scramble(codes) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
 
 

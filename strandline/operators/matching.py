@@ -13,6 +13,7 @@ from strandline.functions.arrays import letters_of, offsets_of
 from strandline.functions.kmer_index import best_owners, build_index
 from strandline.functions.kmers import Kmers
 from strandline.functions.values import digest
+from strandline.operators.joins import lookup
 from strandline.operators.kmer_filter import KmerFilter
 from strandline.runtime import materialize_as_table
 
@@ -31,6 +32,7 @@ class BroadcastMatcher:
         self._shipped = catalogue.sparkSession.sparkContext.broadcast((index, entries["match_id"].to_numpy()))
 
     def match(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add `match_id` and `n_shared`, as `matcher_for` describes."""
         shipped, kmers = self._shipped, self._kmers
 
         @F.arrow_udf("match_id long, n_shared long")
@@ -50,6 +52,7 @@ class JoinMatcher:
     """Matches by a join on k-mer, for catalogues of any size.
 
     Most k-mers of a metagenome are in no entry, and a Bloom filter of bounded size drops them before the shuffle.
+    The sequences that are left are matched once each, however many copies they have.
 
     Joining on a k-mer that very many entries and sequences hold would pair them all. Such common k-mers are kept
     out of the join and added back exactly: they are counted for the candidates that rare k-mers name, and the
@@ -70,6 +73,15 @@ class JoinMatcher:
         self._index = materialize_as_table(rare.unionByName(common, allowMissingColumns=True))
 
     def match(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add `match_id` and `n_shared`, as `matcher_for` describes."""
+        copies = materialize_as_table(rows.select(key, "seq").where(_may_match(self._kmers, self._filter)))
+        originals = materialize_as_table(copies.groupBy("seq").agg(F.min(key).alias(key)))
+        by_sequence = originals.join(self._best_matches(originals, key), key).drop(key)
+        best = lookup(copies, by_sequence, ["seq"]).drop("seq")
+        return rows.join(best, key, "left").select(*rows.columns, "match_id", F.zeroifnull("n").alias("n_shared"))
+
+    def _best_matches(self, rows: DataFrame, key: str) -> DataFrame:
+        """The `match_id` of each row that has one, and the number `n` of k-mers they share."""
         is_common = F.isnull("match_id")
         # Adaptive execution splits the partitions of k-mers that very many sequences hold.
         hits = rows.select(key, _each_kmer(self._kmers, self._filter)).join(self._index.hint("merge"), "kmer")
@@ -79,8 +91,7 @@ class JoinMatcher:
         sets = votes.where(is_common).groupBy(key).agg(F.sort_array(F.collect_list("kmer")).alias("common"))
         sets = materialize_as_table(sets.withColumn("set_id", F.struct(*digest(F.col("common")))))
         scores = self._score_candidates(votes.where(~is_common), sets, key)
-        best = _best(scores.unionByName(self._best_on_common(sets, key)), key)
-        return rows.join(best, key, "left").select(*rows.columns, "match_id", F.zeroifnull("n").alias("n_shared"))
+        return _best(scores.unionByName(self._best_on_common(sets, key)), key)
 
     def _score_candidates(self, candidates: DataFrame, sets: DataFrame, key: str) -> DataFrame:
         of_entry = self._common.groupBy("match_id").agg(F.collect_list("kmer").alias("common_of_entry"))
@@ -94,6 +105,20 @@ class JoinMatcher:
         return sets.join(_best(shared, "set_id"), "set_id").select(key, "match_id", "n")
 
 
+def _may_match(kmers: Kmers, known: KmerFilter) -> Column:
+    """Whether any k-mer of `seq` passes the filter."""
+
+    @F.arrow_udf("boolean")
+    def passes(seqs: pa.Array) -> pa.Array:
+        distinct = seqs.fill_null("").dictionary_encode()
+        letters = letters_of(distinct.dictionary)
+        texts, _ = kmers.codes_by_text(letters, known.may_hold(letters, kmers.k))
+        return pa.array(np.isin(distinct.indices.to_numpy(), texts))
+
+    # Catalyst would otherwise move the test below a repartition that was made to spread its work.
+    return passes.asNondeterministic()("seq")
+
+
 def _each_kmer(kmers: Kmers, known: KmerFilter | None = None) -> Column:
     """A row per distinct `kmer` of `seq`, or only per one that passes the filter."""
 

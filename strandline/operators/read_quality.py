@@ -34,6 +34,7 @@ class Check(NamedTuple):
     fail: float
 
     def severity(self) -> Column:
+        """The number of limits that the measure crosses, which is an index into VERDICTS."""
         value = F.col(self.measure)
         crossed = [value > limit if self.fail > self.warn else value < limit for limit in (self.warn, self.fail)]
         return crossed[0].cast("int") + crossed[1].cast("int")
@@ -66,6 +67,7 @@ def per_base(total: str) -> Column:
 
 
 def basic_stats(reads: DataFrame) -> DataFrame:
+    """Per sample: usable and unusable reads, bases, range of lengths, GC share and mean quality."""
     return (
         measured_reads(reads)
         .groupBy("sample_id")
@@ -119,6 +121,8 @@ def base_counts(reads: DataFrame) -> DataFrame:
 
 
 def position_content(reads: DataFrame) -> DataFrame:
+    """The share of each base at each position, which shows bias at the ends of a sample's reads."""
+
     def share(base: str) -> Column:
         return F.sum(F.when(F.col("base") == base, F.col("n")).otherwise(0)) / F.sum("n")
 

@@ -14,6 +14,7 @@ from strandline.operators.matching import BroadcastMatcher, JoinMatcher, matcher
 
 
 def marker_matcher(markers: DataFrame, k: int = K) -> BroadcastMatcher | JoinMatcher:
+    """Prepare the marker genes once, for matching any number of reads."""
     return matcher_for(markers, "marker_id", Kmers.of_dna(k))
 
 

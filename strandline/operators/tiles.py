@@ -72,6 +72,7 @@ def block_count(n_items: int) -> int:
 
 
 def block_of(item: Column | str, n_blocks: int) -> Column:
+    """An item's block, by a hash of its id."""
     return F.pmod(F.xxhash64(item), F.lit(n_blocks)).cast("int")
 
 

@@ -42,6 +42,7 @@ def _is_germline_substitution() -> Column:
 
 
 def germline_substitutions(variants: DataFrame) -> DataFrame:
+    """The inherited single-base changes, whatever their verdict."""
     return variants.where(_is_germline_substitution())
 
 

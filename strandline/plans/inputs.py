@@ -7,8 +7,10 @@ from strandline.sources.tables import table_path
 
 
 def load_abundance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The normalised species abundances of the study's samples."""
     return read_abundance(spark, table_path(sf_dir, "chunk_profiles"))
 
 
 def profile_inputs(sf_dir: str) -> tuple[str, str]:
+    """The paths of the study's chunk profiles and run manifest."""
     return table_path(sf_dir, "chunk_profiles"), table_path(sf_dir, "run_manifest")

@@ -118,8 +118,8 @@ def write_fastq_chunks(reads: DataFrame, folder: str) -> None:
 
 def require_compressed(spark: SparkSession, folder: str) -> None:
     """Fail if a `*.fastq.gz` file is not really gzip, which would stop every tool that opens it later."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{SUFFIX}")
-    plain = files.where(F.substring("content", 1, len(_GZIP_MAGIC)) != F.lit(_GZIP_MAGIC))
-    n_plain, example = plain.agg(F.count("*"), F.min("path")).first()
+    files = text_files.file_heads(spark, folder, f"*{SUFFIX}", len(_GZIP_MAGIC))
+    plain = F.when(F.col("head") != F.lit(_GZIP_MAGIC), F.col("file_name"))
+    n_plain, example = files.agg(F.count(plain), F.min(plain)).first()
     if n_plain:
-        raise ValueError(f"{n_plain} files are not compressed, such as {example}")
+        raise ValueError(f"{n_plain} files in {folder} are not compressed, such as {example}")

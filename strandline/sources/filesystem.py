@@ -36,17 +36,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, failing if the path is taken."""
     files, location = _resolve(spark, path)
     files.create(location, False).close()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file, failing where Hadoop would only return false."""
     files, location = _resolve(spark, source)
     if not files.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
 
 
 def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or folder, also from one storage to another."""
     settings = spark._jsc.hadoopConfiguration()
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_resolve(spark, source), *_resolve(spark, target), False, settings)
 

@@ -41,6 +41,7 @@ class KeyedTable:
         return self._newest(rows) if len(versions) > 1 else rows.drop("version_no")
 
     def upsert(self, rows: DataFrame) -> None:
+        """Make `rows` the only rows of their keys."""
         rows = rows.to(StructType.fromDDL(self.columns))
         is_snapshot = len(self._live_versions()) >= self.snapshot_every
         if is_snapshot:

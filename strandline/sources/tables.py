@@ -78,6 +78,7 @@ _SEQUENCE_TABLES = {"seq_reads", "contigs", "proteins"}
 
 
 def table_path(folder: str, table: str) -> str:
+    """Where a study folder keeps a table."""
     return f"{folder}/{table}.parquet"
 
 

@@ -51,6 +51,23 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return files.select(scanned_file_name().alias("file_name"))
 
 
+def file_heads(spark: SparkSession, folder: str, pattern: str, n_bytes: int) -> DataFrame:
+    """`list_files` with each file's first bytes as `head`. On mounted storage no more than these is read."""
+    mounted = filesystem.mounted_path(spark, folder)
+
+    def read_head(name: str) -> bytes:
+        with open(Path(mounted, name), "rb") as file:
+            return file.read(n_bytes)
+
+    @F.arrow_udf("binary")
+    def head_of(names: pa.Array) -> pa.Array:
+        return pa.array([read_head(name) for name in names.to_pylist()], pa.binary())
+
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
+    head = head_of("file_name") if mounted else F.substring("content", 1, n_bytes)
+    return files.withColumn("file_name", scanned_file_name()).select("file_name", head.alias("head"))
+
+
 def sample_in_name(file_name: Column, delimiter: str = ".") -> Column:
     """The sample of a file: its name up to the first delimiter."""
     stem = F.substring_index(file_name, delimiter, 1)
@@ -63,10 +80,12 @@ def chunk_in_name(file_name: Column) -> Column:
 
 
 def sample_stem() -> Column:
+    """The start of the name of a row's `<sample>` file."""
     return escape_name(F.col("sample_id"))
 
 
 def chunk_stem() -> Column:
+    """The start of the name of a row's `<sample>_chunk_<n>` file."""
     return F.concat(sample_stem(), F.lit(CHUNK_MARK), F.col("chunk"))
 
 

@@ -46,6 +46,7 @@ def newest_first(spark: SparkSession, folder: str) -> Iterator[Version]:
 
 
 def newest_version(spark: SparkSession, folder: str) -> Version | None:
+    """The current version of an output, or None if no run has finished."""
     return next(newest_first(spark, folder), None)
 
 

@@ -23,6 +23,7 @@ class Pace:
     follow: bool = False
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A file stream reader that keeps this pace."""
         # Files count however old they are when they arrive.
         return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch).option("maxFileAge", "36500d")
 
@@ -36,6 +37,7 @@ def arriving(spark: SparkSession, table: str, source: str, pace: Pace) -> DataFr
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, out: str, pace: Pace) -> None:
+    """Start or resume a stream, and wait until it ends."""
     writer = writer.option("checkpointLocation", f"{out}/checkpoint")
     # State partitions are never merged and each costs files in every batch, so Spark's default of 200 is a poor fit.
     is_configured = spark.conf.get(SHUFFLE_PARTITIONS, None) is not None

@@ -64,7 +64,7 @@ def test_fastq_records_are_judged_by_position(spark, tmp_path, tiny_splits):
     )
 
 
-def test_plain_text_under_a_gzip_name_is_refused(spark, tmp_path):
+def test_plain_text_under_a_gzip_name_is_refused(spark, tmp_path, any_storage):
     (tmp_path / "S_chunk_1.fastq.gz").write_text("@a\nA\n+\nI\n")
     with pytest.raises(ValueError, match="S_chunk_1"):
         fastq.require_compressed(spark, str(tmp_path))
