@@ -18,6 +18,7 @@ from strandline.functions.sequences import PHRED_OFFSET, is_usable_read, read_me
 from strandline.functions.values import digest, floor_divide
 from strandline.operators.joins import lookup
 from strandline.operators.partials import fold_within_tasks
+from strandline.runtime import materialize
 
 # The first twelve bases of the library adapters; the first is the usual one.
 ADAPTERS = ("GTCAGTTCGACC", "CATGGCTAACGT", "TACCGGATTCAG")
@@ -162,9 +163,12 @@ def overrepresented_sequences(reads: DataFrame, share: float = 0.001) -> DataFra
     read_share = F.col("n_reads") / F.col("n_all")
     is_common = (F.col("n_reads") > 1) & (read_share > share)
     hashed = usable_reads(reads).withColumn("seq_hash", F.xxhash64("seq"))
-    counts = hashed.groupBy(key).agg(n_reads)
-    totals = hashed.groupBy("sample_id").agg(F.count("*").alias("n_all"))
-    suspects = lookup(counts, totals, ["sample_id"]).where(is_common).drop("n_reads")
+    # Hashes that occur once are pooled under null, since they only add to their sample's total.
+    if_repeated = F.when(F.col("n_reads") > 1, F.col("seq_hash")).alias("seq_hash")
+    pooled = hashed.groupBy(key).agg(n_reads).groupBy("sample_id", if_repeated)
+    counts = materialize(pooled.agg(F.sum("n_reads").alias("n_reads")))
+    totals = counts.groupBy("sample_id").agg(F.sum("n_reads").alias("n_all"))
+    suspects = lookup(counts.dropna(), totals, ["sample_id"]).where(is_common).drop("n_reads")
     exact = lookup(hashed, suspects, key).groupBy("sample_id", "seq", "n_all").agg(n_reads)
     return exact.where(is_common).select("sample_id", "seq", "n_reads", read_share.alias("read_share"))
 

@@ -18,7 +18,7 @@ SIZE_DEPENDENT = """
     align_chunks bray_curtis build_abundance_matrix count_kmers extend_distance_matrix function_share_by_group
     kmer_spectrum marker_hits ols_residual_diagnostics profile_taxa profiled_sample_sheet roc_auc roc_curve
     sample_species_vectors species_distances species_heatmap split_fastq_chunks stratified_folds
-    stream_species_hits variant_value_counts
+    qc_overrepresented stream_species_hits variant_value_counts
 """.split()
 ROWS_WITHOUT_DATA = {
     "approx_variant_cardinality": 19,
