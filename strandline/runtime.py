@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.sources import filesystem
+
+Store = Callable[[DataFrame], DataFrame]
+
 MAX_CONCURRENT_ACTIONS = 8
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Settings for sessions that the command line starts. No result depends on them, and `--conf` overrides them.
@@ -65,6 +70,22 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function that writes rows to a table in the shared folder, and remove those tables afterwards.
+
+    A result that is to outlive the block must be passed through `materialize` inside it.
+    """
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/table-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    with filesystem.staging_folder(spark, shared_folder(spark)) as folder:
+        yield store
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a file scan. Inputs that already keep half the cores busy are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
