@@ -121,9 +121,16 @@ class _Scanner:
                 yield match.span()
 
     def _bytes_per_char(self, text: str, start: int, end: int) -> float:
-        """Copies of the candidate are left out of its context, or a secret that is used twice would hide itself."""
+        """What the candidate adds to its compressed context.
+
+        A secret that is used twice must not hide itself, so its copies are left out of the context. Only a bare
+        string keeps those on harmless lines, since that is how a variable is declared and used.
+        """
         candidate, margin = text[start:end], self.novelty.context
-        context = (text[end : end + margin] + text[max(start - margin, 0) : start]).replace(candidate, "").encode()
+        is_quoted = text[end : end + 1] in ("'", '"')
+        lines = (text[end : end + margin] + text[max(start - margin, 0) : start]).split("\n")
+        kept = [line.replace(candidate, "") if is_quoted or self.sensitive.search(line) else line for line in lines]
+        context = "\n".join(kept).encode()
         sizes = [len(self.compressor.compress(data)) for data in (context, context + candidate.encode())]
         return (sizes[1] - sizes[0]) / len(candidate)
 
