@@ -127,11 +127,15 @@ def _marker_classes(lines: list[_Line]) -> list[int]:
     return [by_number.get(line.number, _QUOTED if line.marker else _UNMARKED) for line in lines]
 
 
+def _names_speaker(markers: np.ndarray) -> np.ndarray:
+    return (markers > _UNMARKED) & (markers < _OTHER_NAME)
+
+
 def _features(lines: list[_Line]) -> np.ndarray:
     """A row per emission table of the model, and a column per line."""
     markers = np.array(_marker_classes(lines))
     spaced = np.array([line.is_spaced and not line.is_fenced for line in lines])
-    before_speakers = spaced[1:][(markers[1:] > _UNMARKED) & (markers[1:] < _OTHER_NAME)]
+    before_speakers = spaced[1:][_names_speaker(markers[1:])]
     spaces_turns = 2 * before_speakers.sum() >= len(before_speakers)
     spaced[0] = spaces_turns
     lengths = np.searchsorted([16, 64, 256], [len(line.text) for line in lines], "right")
@@ -164,7 +168,9 @@ def _decode(texts: pa.Array, model: RoleModel) -> Iterator[_Decoded | None]:
         raw = re.split(r"\r\n?|\n", text)
         if lines := _filled_lines(raw):
             features = _features(lines)
-            scores = sum(table.T[values] for table, values in zip(emissions, features))
+            by_marker, *by_form = (table.T[values] for table, values in zip(emissions, features))
+            # Where no line names a speaker, a missing marker tells nothing.
+            scores = sum(by_form) + (by_marker if _names_speaker(features[0]).any() else 0)
             yield _Decoded(raw, lines, features, viterbi(transitions, scores))
         else:
             yield None
@@ -175,7 +181,7 @@ def _turns(decoded: _Decoded) -> list[tuple[str, str]]:
     ends = [*[decoded.lines[index].number for index in opening[1:]], len(decoded.raw)]
     turns = []
     for index, end in zip(opening, ends):
-        line, is_speaker = decoded.lines[index], _UNMARKED < decoded.features[0, index] < _OTHER_NAME
+        line, is_speaker = decoded.lines[index], _names_speaker(decoded.features[0, index])
         content = "\n".join([line.text[line.marker.end() if is_speaker else 0 :], *decoded.raw[line.number + 1 : end]])
         turns.append((ROLES[decoded.states[index]], content.strip().removesuffix(TURN_END).strip()))
     return turns
