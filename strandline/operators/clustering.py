@@ -20,7 +20,7 @@ from strandline.functions.values import floor_divide
 from strandline.operators.joins import lookup
 from strandline.operators.ordering import with_row_number
 from strandline.operators.partials import fold_groups
-from strandline.runtime import materialize_as_table
+from strandline.runtime import Store, materialize, working_tables
 
 CLUSTERS_PER_GROUP = 2000
 _PAIR = ("a", "b", "distance", "size_a", "size_b")
@@ -82,10 +82,10 @@ def _merge_group(_: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         }
 
 
-def _in_groups(pairs: DataFrame) -> DataFrame:
+def _in_groups(pairs: DataFrame, store: Store) -> DataFrame:
     """Group clusters in order of their closest pair, so that mutual neighbours and links of a chain stay together."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("cluster"), F.struct("distance", "a", "b").alias("pair"))
-    closest = materialize_as_table(ends.groupBy("cluster").agg(F.min("pair").alias("pair")))
+    closest = store(ends.groupBy("cluster").agg(F.min("pair").alias("pair")))
     ranked = with_row_number(closest, "rank", [], ["pair", "cluster"])
     groups = ranked.select("cluster", floor_divide(F.col("rank") - 1, CLUSTERS_PER_GROUP))
     placed = lookup(lookup(pairs, groups.toDF("a", "group"), ["a"]), groups.toDF("b", "group_b"), ["b"])
@@ -119,29 +119,30 @@ def average_linkage(distances: DataFrame) -> DataFrame:
         return fold_groups(grouped, ["group"], _merge_group, _MERGE, keep=[])
 
     single = F.lit(1).cast("long")
-    pairs, merges = materialize_as_table(distances.select("*", single, single).toDF(*_PAIR)), []
-    while pairs.count() > math.comb(CLUSTERS_PER_GROUP, 2):
-        merges.append(materialize_as_table(merge(_in_groups(pairs))))
-        pairs = materialize_as_table(_after_merging(pairs, merges[-1]))
-    merges.append(merge(pairs.withColumn("group", F.lit(0))))
-    return reduce(DataFrame.unionByName, merges).drop("ends_in", "end_size")
+    with working_tables(distances.sparkSession) as store:
+        pairs, merges = store(distances.select("*", single, single).toDF(*_PAIR)), []
+        while pairs.count() > math.comb(CLUSTERS_PER_GROUP, 2):
+            merges.append(store(merge(_in_groups(pairs, store))))
+            pairs = store(_after_merging(pairs, merges[-1]))
+        merges.append(merge(pairs.withColumn("group", F.lit(0))))
+        return materialize(reduce(DataFrame.unionByName, merges).drop("ends_in", "end_size"))
 
 
-def leaf_order(merges: DataFrame) -> DataFrame:
-    """Each leaf's `name` and its `position`, from 1, when the tree is drawn with the smaller name first.
+def leaf_order(merges: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The `name` of each of the one-column `leaves`, and its `position` from 1 with the smaller name drawn first.
 
     A cluster starts where the one it was merged into starts, shifted by that one's size at the time. The shifts
     are added up towards the root by pointer doubling.
     """
-    merges = materialize_as_table(merges)
     sizes = merges.groupBy(F.col("cluster_a").alias("cluster_b")).agg(F.max("size").alias("own_size"))
     shift = F.col("size") - F.coalesce("own_size", F.lit(1))
     sized = merges.join(sizes, "cluster_b", "left")
     links = sized.select("cluster_b", "cluster_a", shift).toDF("name", "anchor", "position")
-    root = merges.agg(F.min("cluster_a").alias("name"), F.lit(1).alias("position")).dropna()
-    links = materialize_as_table(links.unionByName(root, allowMissingColumns=True))
-    while not links.dropna().isEmpty():
-        hopped = links.join(links.toDF("anchor", "next", "shift"), "anchor", "left")
-        position = F.col("position") + F.zeroifnull("shift")
-        links = materialize_as_table(hopped.select("name", F.col("next").alias("anchor"), position.alias("position")))
-    return links.drop("anchor")
+    root = leaves.toDF("name").agg(F.min("name").alias("name"), F.lit(1).alias("position")).dropna()
+    with working_tables(merges.sparkSession) as store:
+        links = store(links.unionByName(root, allowMissingColumns=True))
+        while not links.dropna().isEmpty():
+            hopped = links.join(links.toDF("anchor", "next", "shift"), "anchor", "left")
+            position = F.col("position") + F.zeroifnull("shift")
+            links = store(hopped.select("name", F.col("next").alias("anchor"), position.alias("position")))
+        return materialize(links.drop("anchor"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.functions.values import recode
+from strandline.operators.joins import lookup
 from strandline.operators.ordering import with_row_number
 from strandline.runtime import materialize
 
@@ -79,6 +80,11 @@ def titled_only(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     return rows.join(_titles(manifest).dropna(), "sample_id")
 
 
+def titled_sequences(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """`titled_only` for reads or contigs, of which one sample may hold a large share."""
+    return lookup(rows, _titles(manifest).dropna(), ["sample_id"], is_stored=True)
+
+
 def sample_sheet(chunk_profiles: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every profiled sample with its stage and colour, numbered by stage and then by id."""
     samples = chunk_profiles.groupBy("sample_id").agg(F.count_distinct("chunk").alias("n_chunks"))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType, StructField
 
 from strandline.runtime import materialize, task_count
 
@@ -15,17 +16,32 @@ def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     return rows.withColumn("_totals", totals.select(F.struct("*")).scalar()).select(*rows.columns, "_totals.*")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def _n_bytes(table: DataFrame) -> int:
+    """About the memory that a table takes: a word per cell and row, and the length of what is not a number."""
+
+    def length(field: StructField) -> Column:
+        value = F.col(field.name)
+        is_text = isinstance(field.dataType, (StringType, BinaryType))
+        return F.zeroifnull(F.octet_length(value if is_text else F.to_json(F.struct(value))))
+
+    lengths = [length(field) for field in table.schema if not isinstance(field.dataType, NumericType)]
+    return table.agg(F.sum(sum(lengths, F.lit(8 * len(table.columns) + 8).cast("long")))).first()[0] or 0
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", is_stored: bool = False
+) -> DataFrame:
     """Join `rows`, among which one key may be very common, to a smaller table, as an inner or left join.
 
-    The table is measured first. If it is small it is broadcast and `rows` stay where they are. Otherwise
-    the join is salted, so that the rows of a hot key are shared among many tasks. Without keys, the table
-    must be a one-row aggregate.
+    The table is stored, unless it already `is_stored`, and measured. If it is small it is broadcast and `rows` stay
+    where they are. Otherwise the join is salted, so that the rows of a hot key are shared among many tasks. Without
+    keys, the table must be a one-row aggregate, which every row needs whole and which is therefore not measured.
     """
-    table = materialize(table)
-    n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if n_bytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(on), how) if on else with_totals(rows, table)
+    table = table if is_stored else materialize(table)
+    if not on:
+        return with_totals(rows, table)
+    if _n_bytes(table) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(on), how)
     return _salted_join(rows, table, list(on), how)
 
 
@@ -38,8 +54,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
     hot = sizes.select(*on, F.ceil(F.try_divide(n_tasks * F.col("count"), "total")).alias("_salts")).where("_salts > 1")
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.join(F.broadcast(hot), on, "left") if on else with_totals(side, hot)
-        return counted.select(*side.columns, salt.alias("_salt"))
+        return side.join(F.broadcast(hot), on, "left").select(*side.columns, salt.alias("_salt"))
 
     # A retried task must salt a row as before, which sums of doubles and collected arrays do not promise.
     stable = [name for name, kind in rows.dtypes if kind in ("string", "int", "bigint")]

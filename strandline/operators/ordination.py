@@ -22,7 +22,7 @@ from strandline.operators.distances import bray_curtis_of, centred_of, in_blocks
 from strandline.operators.joins import with_totals
 from strandline.operators.partials import fold_groups
 from strandline.operators.tiles import Tile, block_count, map_tiles, to_tiles
-from strandline.runtime import materialize, materialize_as_table, task_count
+from strandline.runtime import materialize, task_count, working_tables
 
 MIN_EIGENVALUE = 1e-9
 SEARCH_WIDTH = 48
@@ -101,7 +101,7 @@ def _advance(space: DataFrame, matrix: DataFrame, step: _Step, n_blocks: int) ->
     )
     products = matrix.join(operands.hint("merge"), _TILE).mapInArrow(multiply, "block int, product binary")
     parts = space.select("block", "ids", "space").unionByName(products, allowMissingColumns=True)
-    return materialize_as_table(fold_groups(parts, ["block"], extend, _SPACE))
+    return fold_groups(parts, ["block"], extend, _SPACE)
 
 
 def _inner_products(space: DataFrame, n_vectors: int) -> list[np.ndarray]:
@@ -124,13 +124,14 @@ def _best_axes(gram: np.ndarray, projected: np.ndarray, width: int) -> _Step:
 
 def _converge(space: DataFrame, matrix: DataFrame, width: int, n_blocks: int, n_axes: int) -> tuple[DataFrame, _Step]:
     step = _Step(np.zeros(0), np.zeros((width, 0)), np.zeros((width, 0)), np.eye(width))
-    for _ in range(MAX_PASSES):
-        space, n_kept = _advance(space, matrix, step, n_blocks), len(step.eigenvalues)
-        gram, projected = _inner_products(space, n_kept + step.directions.shape[1])
-        residual = np.sqrt(gram.diagonal()[n_kept : n_kept + n_axes].max())
-        step = _best_axes(gram, projected, width)
-        if n_kept and residual <= TOLERANCE * step.eigenvalues[0]:
-            return space, step
+    with working_tables(space.sparkSession) as store:
+        for _ in range(MAX_PASSES):
+            space, n_kept = store(_advance(space, matrix, step, n_blocks)), len(step.eigenvalues)
+            gram, projected = _inner_products(space, n_kept + step.directions.shape[1])
+            residual = np.sqrt(gram.diagonal()[n_kept : n_kept + n_axes].max())
+            step = _best_axes(gram, projected, width)
+            if n_kept and residual <= TOLERANCE * step.eigenvalues[0]:
+                return materialize(space), step
     raise RuntimeError(f"principal coordinates did not converge in {MAX_PASSES} passes")
 
 

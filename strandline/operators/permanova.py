@@ -22,6 +22,8 @@ from strandline.runtime import materialize
 
 METHOD = "PERMANOVA"
 PERMUTATIONS = 999
+# Titles are free text. More of them than this are not the conditions of a study, and their pairs could not be held.
+MAX_CONDITIONS = 200
 # A shuffle that only swaps whole groups ties with the observed labels, up to the order of summation.
 _TIE_TOLERANCE = 1e-9
 
@@ -83,7 +85,10 @@ def _outcomes(sums: DataFrame, titles: Column) -> DataFrame:
 def _run_tests(samples: DataFrame, pairwise: bool, permutations: int, seed: int) -> DataFrame:
     """A row per test, with the `titles` it compares. Only the block by condition counts are collected."""
     samples = materialize(samples)
-    n_blocks = block_count(samples.count())
+    n_samples, n_conditions = samples.agg(F.count("*"), F.count_distinct("sample_title")).first()
+    if n_conditions > MAX_CONDITIONS:
+        raise ValueError(f"the samples have {n_conditions} titles; map them to at most {MAX_CONDITIONS} conditions")
+    n_blocks = block_count(n_samples)
     blocks = in_blocks(samples, n_blocks)
     sizes = Counter({row[:2]: row[2] for row in blocks.groupBy("block", "sample_title").count().collect()})
     conditions = sorted({title for _, title in sizes})

@@ -7,6 +7,7 @@ from strandline.jobs import community
 from strandline.jobs.updates import DistanceStore
 from strandline.operators import associations, clustering, distances, diversity, linear_model, ordination
 from strandline.operators import permanova as permutation_tests
+from strandline.operators.abundance import species_names
 from strandline.operators.cohort import titled_only, with_title
 from strandline.plans.abundance import species_sql
 from strandline.plans.inputs import load_abundance, profile_inputs
@@ -127,8 +128,9 @@ def cluster_species(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def species_tree_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The heatmap row of every species in the tree, so that similar species lie next to each other."""
-    tree = clustering.average_linkage(species_distances(spark, sf_dir))
-    return clustering.leaf_order(tree).toDF("species", "row_pos")
+    abundance = load_abundance(spark, sf_dir)
+    tree = clustering.average_linkage(distances.species_distances(abundance))
+    return clustering.leaf_order(tree, species_names(abundance)).toDF("species", "row_pos")
 
 
 def bray_curtis(spark: SparkSession, sf_dir: str) -> DataFrame:

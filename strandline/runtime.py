@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A job has one session and adds no jars, so generated code need not look for classes over the network.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Sequence files are written for the next tool, and the fastest level of gzip takes a fraction of the time.
+    "spark.hadoop.zlib.compress.level": "BEST_SPEED",
     # A job serves no web page unless it is asked to.
     "spark.ui.enabled": "false",
 }
@@ -38,12 +41,15 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    is_local = context.master.partition("[")[0] == "local"
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local:
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="strandline-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
+    if not is_local and context.getCheckpointDir().startswith("file:"):
+        warnings.warn(f"spark.checkpoint.dir is the local path {folder}; it must be mounted on every machine")
     return folder.rstrip("/")
 
 

@@ -15,7 +15,16 @@ from strandline.operators.permanova import pairwise_permanova, permanova
 from strandline.plans import functional, statistics
 from strandline.plans.abundance import species_sql
 from tests import brute_force
-from tests.support import ABUNDANCE, assert_same_rows, manifest_frame, run_sql, tuples
+from tests.support import (
+    ABUNDANCE,
+    assert_same_rows,
+    lineage,
+    manifest_frame,
+    profile_row,
+    run_sql,
+    tuples,
+    write_study,
+)
 
 # Six samples, two per condition, with four species each.
 WORKED = np.array([[5, 3, 2, 0], [4, 4, 1, 1], [2, 3, 4, 1], [3, 2, 5, 0], [1, 1, 2, 6], [0, 2, 3, 5]]) / 10
@@ -49,6 +58,12 @@ def test_student_tail(spark, t, df, p):
     assert spark.range(1).select(t_two_sided(F.lit(t), F.lit(df))).first()[0] == pytest.approx(p, rel=1e-9)
 
 
+# Statistics and p-values of a published species model with 5,898 residual degrees of freedom, as rounded there.
+@pytest.mark.parametrize(("t", "p"), [(2.1029, 0.035517), (5.77429, 8.12191e-09), (11.9581, 1.39907e-32)])
+def test_student_tail_far_out(spark, t, p):
+    assert spark.range(1).select(t_two_sided(F.lit(t), F.lit(5898))).first()[0] == pytest.approx(p, rel=1e-3, abs=0)
+
+
 @pytest.mark.parametrize("arguments", [(0.3, 4, 7), (16.0, 2, 3), (143.0, 1, 5898)])
 def test_f_tail(spark, arguments):
     p = spark.range(1).select(f_upper_tail(*map(F.lit, arguments))).first()[0]
@@ -192,6 +207,29 @@ def test_permanova_needs_groups_that_vary(spark, matrix, titles):
     assert all(row.pseudo_f is None and row.p_value is None for row in pairwise_permanova(samples).collect())
 
 
+def test_pairwise_p_values_are_near_the_share_of_all_shuffles(spark):
+    titles = np.array([*"aaaabbbbccc"])
+    matrix = np.random.default_rng(3).random((11, 5)) + np.repeat(np.eye(5)[:3], [4, 4, 3], 0) / 2
+    rows = pairwise_permanova(titled_communities(spark, matrix, titles.tolist())).collect()
+    assert len(rows) == 3
+    for row in rows:
+        chosen = np.isin(titles, row[:2])
+        gaps = brute_force.bray_curtis(matrix[chosen])
+        orders = set(itertools.permutations(titles[chosen]))
+        exact = np.mean([brute_force.pseudo_f(gaps, order) >= row.pseudo_f - 1e-9 for order in orders])
+        assert row.p_value == pytest.approx(exact, abs=0.005 + 4 * math.sqrt(exact * (1 - exact) / 999))
+
+
+def test_free_text_titles_are_refused(spark):
+    with pytest.raises(ValueError, match="201 titles"):
+        pairwise_permanova(titled_communities(spark, np.ones((201, 1)), map(str, range(201))))
+
+
+def test_a_lone_species_has_the_first_row(spark, tmp_path):
+    study = write_study(tmp_path, chunk_profiles=[profile_row("S", 0, lineage("x"), 1.0)])
+    assert tuples(statistics.species_tree_order(spark, study)) == [("s__x", 1)]
+
+
 def test_study_comparison(spark, any_study):
     matrix, titles = dense(any_study, with_species=True)
     gaps = brute_force.bray_curtis(matrix.to_numpy())
