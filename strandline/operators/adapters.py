@@ -5,16 +5,18 @@ and they occur on one strand only. A stretch of a genome, however common, has on
 on both strands. That contrast picks the seed; a consensus of the reads that hold it extends it.
 """
 
+import zlib
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.arrays import Letters, run_offsets
+from strandline.functions.arrays import Letters, run_offsets, scramble
 from strandline.functions.kmers import BASES, Kmers, reverse_complement_codes, spell_kmers
 from strandline.functions.sequences import count_letters
 from strandline.functions.values import floor_divide
 from strandline.operators.joins import lookup
-from strandline.operators.kmer_counts import count_codes
+from strandline.operators.kmer_counts import count_codes, sample_sizes, sized_reads
 from strandline.operators.read_quality import base_counts
 
 SEED_LENGTH = 12
@@ -28,6 +30,7 @@ MIN_ONE_STRAND_SHARE = 0.9
 MAX_ONE_BASE_SHARE = 0.6
 MIN_CONSENSUS_READS = 3
 MIN_CONSENSUS_SHARE = 0.7
+FILTER_BITS = 27
 # Once past the adapter, the instrument reports a run of one base.
 _FILLER = r"(.)\1{7}.*|(.)\2{4,}$"
 _CONTEXT_BITS = 2 * CONTEXT_LENGTH
@@ -46,12 +49,36 @@ def _run_totals(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(np.add.reduceat(counts, runs[:-1]), np.diff(runs))
 
 
-def _of_frequent_seeds(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Which codes of a slab of reads have a seed that, on both strands together, reaches half the needed rate.
+def _filter_slots(key: dict, seeds: np.ndarray) -> np.ndarray:
+    """Where a sample's seeds lie in the filter of nominees."""
+    return (scramble(seeds ^ zlib.crc32(key["sample_id"].encode()) << 24) >> (64 - FILTER_BITS)).view(np.int64)
+
+
+def _frequent_in_slab(_: dict, seeds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return counts >= counts.sum() / (2 * BASES_PER_OCCURRENCE)
 
-    In a deep sample this spares the shuffle nearly all codes, and a count falls short by at most that half.
+
+def _nominees(sized: DataFrame, sizes: DataFrame) -> np.ndarray:
+    """A filter of bounded size that holds every seed which can reach its sample's floor, and some that cannot.
+
+    A slab of reads shuffles only the seeds that reach half the needed rate in it, which in a deep sample are very
+    few. A seed's total then falls short by less than that half, and the floor is lowered by as much.
     """
-    return _run_totals(codes >> (_CONTEXT_BITS + 1), counts) >= counts.sum() / (2 * BASES_PER_OCCURRENCE)
+
+    def frequent(key: dict, seeds: np.ndarray, counts: np.ndarray) -> dict:
+        return {"slot": _filter_slots(key, seeds[counts >= MIN_CONTEXTS]), "n": counts[counts >= MIN_CONTEXTS]}
+
+    counted = count_codes(sized, Kmers.of_dna(SEED_LENGTH).codes, frequent, "slot long, n long", keep=_frequent_in_slab)
+    shortfall = F.col("n_bases") / (2 * BASES_PER_OCCURRENCE)
+    nominated = lookup(counted, sizes, ["sample_id"], is_stored=True).where(F.col("n") >= _floor() - shortfall)
+    filled = nominated.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))")).toArrow()
+    words = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    words[filled[0].to_numpy()] = filled[1].to_numpy()
+    return words
+
+
+def _floor() -> Column:
+    return MIN_CONTEXTS + floor_divide(F.col("n_bases"), BASES_PER_OCCURRENCE)
 
 
 def _one_sided_seeds(_: dict, codes: np.ndarray, counts: np.ndarray) -> dict:
@@ -68,21 +95,26 @@ def adapter_seeds(reads: DataFrame) -> DataFrame:
     """The first SEED_LENGTH bases of the adapter as `seed`, for the samples that show one.
 
     The most varied candidate wins. One that starts too early has a quarter of the reads, and one that starts too
-    late always follows the same base.
+    late always follows the same base. A first pass only nominates seeds; every test is made on exact counts over all
+    reads, so the answer does not depend on how the reads are divided among files or tasks.
     """
+    sizes = sample_sizes(reads)
+    sized = sized_reads(reads, sizes)
+    nominees = reads.sparkSession.sparkContext.broadcast(_nominees(sized, sizes))
+
+    def is_nominated(key: dict, codes: np.ndarray, _: np.ndarray) -> np.ndarray:
+        slots = _filter_slots(key, codes >> (_CONTEXT_BITS + 1))
+        return (nominees.value[slots >> 6] >> (slots & 63)) & 1 == 1
+
     columns, n = "seed string, base_before int, n long", F.col("n")
-    contexts = count_codes(
-        reads, _seeds_in_context, _one_sided_seeds, columns, detail_bits=_CONTEXT_BITS + 1, keep=_of_frequent_seeds
-    )
+    contexts = count_codes(sized, _seeds_in_context, _one_sided_seeds, columns, _CONTEXT_BITS + 1, is_nominated)
     n_after_one_base = F.greatest(*[F.sum(F.when(F.col("base_before") == base, n)) for base in range(len(BASES))])
     seeds = contexts.groupBy("sample_id", "seed").agg(
         F.sum(n).alias("n"),
         (F.count(n) + F.sum(n) - n_after_one_base).alias("variety"),
         (F.max(n) / F.sum(n)).alias("one_context_share"),
     )
-    n_needed = MIN_CONTEXTS + floor_divide(F.sum(F.octet_length("seq")), BASES_PER_OCCURRENCE)
-    floors = reads.groupBy("sample_id").agg(n_needed.alias("n_needed"))
-    seeds = lookup(seeds, floors, ["sample_id"]).where(n >= F.col("n_needed"))
+    seeds = lookup(seeds, sizes, ["sample_id"], is_stored=True).where(n >= _floor())
 
     one_base_share = F.greatest(*[count_letters(F.col("seed"), base) for base in BASES]) / SEED_LENGTH
     plausible = (F.col("one_context_share") <= MAX_ONE_CONTEXT_SHARE) & (one_base_share <= MAX_ONE_BASE_SHARE)

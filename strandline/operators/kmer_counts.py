@@ -17,6 +17,7 @@ from strandline.functions.arrays import Letters, letters_of, pack, run_offsets,
 from strandline.functions.kmers import Kmers, spell_kmers
 from strandline.operators.joins import lookup
 from strandline.operators.partials import fold_groups, fold_within_tasks
+from strandline.runtime import materialize
 
 K = 21
 MIN_COUNT = 2
@@ -32,6 +33,17 @@ def with_bucket_count(rows: DataFrame, size: Column, bucket_size: int) -> DataFr
     return lookup(rows, rows.groupBy("sample_id").agg(needed.alias("n_buckets")), ["sample_id"])
 
 
+def sample_sizes(reads: DataFrame) -> DataFrame:
+    """A stored table of each sample's `n_bases`."""
+    return materialize(reads.groupBy("sample_id").agg(F.sum(F.octet_length("seq")).alias("n_bases")))
+
+
+def sized_reads(reads: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each read's sample and `seq`, with the `n_buckets` among which that sample's k-mers are shared."""
+    needed = F.greatest(F.ceil(F.col("n_bases") / BASES_PER_BUCKET), F.lit(1)).alias("n_buckets")
+    return lookup(reads.select("sample_id", "seq"), sizes.select("sample_id", needed), ["sample_id"], is_stored=True)
+
+
 def bucket_of(codes: np.ndarray, n_buckets: int) -> np.ndarray:
     """Each code's bucket by hash, in the narrowest type, which sorts fastest."""
     return (scramble(codes) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
@@ -65,12 +77,12 @@ def count_codes(
     finish: Finish,
     columns: str,
     detail_bits: int = 0,
-    keep: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+    keep: Callable[[dict, np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """Count the codes that `extract` finds in each sample's reads, and hand every bucket to `finish`.
 
-    Codes that differ only in their lowest `detail_bits` share a bucket. `keep(codes, counts)` may choose which
-    codes of each slab of reads are worth shuffling; without it the counts are exact.
+    Codes that differ only in their lowest `detail_bits` share a bucket. `keep(key, codes, counts)` may choose which
+    codes of each slab of reads are worth shuffling. Reads that are counted repeatedly may come from `sized_reads`.
     """
     bucket_size = BASES_PER_BUCKET
 
@@ -78,11 +90,11 @@ def count_codes(
         for found in _in_slabs((extract(letters_of(batch["seq"])) for batch in batches), bucket_size):
             codes, counts = tally(found)
             if keep:
-                kept = keep(codes, counts)
+                kept = keep(key, codes, counts)
                 codes, counts = codes[kept], counts[kept]
             yield packets(bucket_of(codes >> detail_bits, key["n_buckets"]), codes, counts)
 
-    sized = with_bucket_count(reads.select("sample_id", "seq"), F.octet_length("seq"), bucket_size)
+    sized = reads if "n_buckets" in reads.columns else sized_reads(reads, sample_sizes(reads))
     return merge_packets(fold_within_tasks(sized, ["sample_id", "n_buckets"], deal, PACKET), finish, columns)
 
 

@@ -12,7 +12,7 @@ from strandline.operators import adapters, metrics, read_sketches
 from strandline.operators.read_quality import ADAPTERS
 from strandline.plans import profiling, reads, variants
 from tests import brute_force
-from tests.support import random_text, reads_frame, run_sql, stored_rows, tuples
+from tests.support import random_text, read_rows, reads_frame, run_sql, stored_rows, tuples, write_table
 
 
 def reads_by_sample(study: str, usable_only: bool = True) -> dict[str, list[dict]]:
@@ -124,6 +124,16 @@ def test_chance_makes_no_adapter_in_a_deep_sample_and_hides_no_rare_one(spark):
     assert tuples(seeds) == [("rare", ADAPTERS[1])]
 
 
+@pytest.mark.parametrize(("shares", "is_found"), [((15, 14), True), ((25, 4), True), ((27, 0), False)])
+def test_an_adapter_at_the_floor_is_judged_alike_however_reads_are_divided(spark, tmp_path, shares, is_found):
+    rng = random.Random(4)
+    for part, n_carriers in enumerate(shares):
+        carriers = [random_text(rng, 60) + ADAPTERS[1] + "G" * 28 for _ in range(n_carriers)]
+        seqs = [random_text(rng, 100).replace(ADAPTERS[1], "A" * 12) for _ in range(30_000)] + carriers
+        write_table(tmp_path / f"{part}.parquet", "seq_reads", read_rows({"S": seqs}))
+    assert tuples(adapters.adapter_seeds(spark.read.parquet(str(tmp_path)))) == [("S", ADAPTERS[1])] * is_found
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_study_adapters(spark, study, size):
     study = str(Path(study).with_name(size))
@@ -132,5 +142,11 @@ def test_study_adapters(spark, study, size):
     for sample, rows in samples.items():
         n_reads, adapter = max((sum(a in read["seq"].upper()[1:] for read in rows), a) for a in ADAPTERS)
         assert found[sample] == adapter or (n_reads < 10 and found[sample] is None)
-    for read in reads.clean_with_detected_adapters(spark, study).collect():
-        assert (found[read.sample_id] or ADAPTERS[0]) not in read.seq
+    expected = {}
+    for sample, rows in samples.items():
+        for read in rows:
+            seq = read["seq"].upper().partition(found[sample] or ADAPTERS[0])[0]
+            n_low = sum(char < "0" for char in read["qual"][: len(seq)])
+            if len(seq) >= 15 and seq.count("N") <= 5 and 10 * n_low <= 4 * len(seq):
+                expected[read["read_idx"]] = seq
+    assert dict(tuples(reads.clean_with_detected_adapters(spark, study).select("read_idx", "seq"))) == expected != {}
