@@ -1,36 +1,25 @@
 """Jobs on variants as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from strandline.operators.variants import encode_features, germline_substitutions
 from strandline.sources import filesystem
 from strandline.sources.models import load_model
-from strandline.sources.versions import finished_versions, new_version, newest_version, read_versions, resolve
-from strandline.streaming.plumbing import Pace, arriving, run
-
-_SCORES = "row_id long, clinical_significance string, score double, prediction int"
+from strandline.sources.versions import new_version, newest_version, resolve
+from strandline.streaming.plumbing import Pace, append_rows, arriving
 
 
 def stream_scores(spark: SparkSession, variants: str, model: str, out: str, pace: Pace = Pace()) -> DataFrame:
-    """Score arriving germline substitutions with a saved forest, adding one version to `table` per batch.
+    """Score arriving germline substitutions with a saved forest, and append them to `table`.
 
     The first run copies the model into `out`, and every later run uses that copy, so one table never mixes the
     scores of two models.
     """
-    pinned, table = f"{out}/model", f"{out}/table"
+    pinned = f"{out}/model"
     if newest_version(spark, pinned) is None:
         with new_version(spark, pinned) as folder:
             filesystem.copy(spark, resolve(spark, model), f"{folder}/model")
     scorer = load_model(spark, resolve(spark, f"{pinned}/latest/model"))
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        # Only the last batch can be replayed after a stop.
-        label, last = f"batch-{batch_id}", newest_version(spark, table)
-        if last is None or last.label != label:
-            with new_version(spark, table, label) as folder:
-                scorer.score(batch).to(StructType.fromDDL(_SCORES)).write.parquet(f"{folder}/scores")
-
     substitutions = germline_substitutions(arriving(spark, "variant_summary", variants, pace))
-    run(spark, encode_features(substitutions, "clinical_significance").writeStream.foreachBatch(add_batch), out, pace)
-    return read_versions(spark, finished_versions(spark, table), "scores", _SCORES).drop("version_no")
+    scored = scorer.score_each(encode_features(substitutions, "clinical_significance"))
+    return append_rows(scored.select("row_id", "clinical_significance", "score", "prediction"), out, [], pace)

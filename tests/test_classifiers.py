@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -47,20 +48,20 @@ def test_split_meets_its_quotas_in_any_row_order(spark, any_limits, sizes, quota
 
 
 @pytest.mark.parametrize(
-    ("plan", "lowest"),
+    ("plan", "lowest", "highest"),
     [
-        (variants.forest_alleles, 0.55),
-        (variants.forest_locus, 0.65),
-        (variants.forest_alleles_locus, 0.65),
-        (variants.forest_locus_onco, 0.65),
+        (variants.forest_alleles, 0.55, 0.85),
+        (variants.forest_locus, 0.65, 1),
+        (variants.forest_alleles_locus, 0.65, 1),
+        (variants.forest_locus_onco, 0.65, 1),
     ],
 )
-def test_forests_rank_held_out_variants(spark, study, plan, lowest):
+def test_forests_rank_held_out_variants(spark, study, plan, lowest, highest):
     rows = plan(spark, study).collect()
     held_out = [row for row in rows if row.is_test]
     assert len(held_out) == math.ceil(len(rows) / 5)
     assert all(0 <= row.score <= 1 and row.prediction == (row.score > 0.5) for row in rows)
-    assert area(held_out) >= lowest
+    assert lowest <= area(held_out) <= highest
 
 
 def test_held_out_genes_keep_real_signal_and_lose_memorised_position(spark, tmp_path):
@@ -80,12 +81,38 @@ def test_held_out_genes_keep_real_signal_and_lose_memorised_position(spark, tmp_
         for copy in range(4)
     ]
     study = write_study(tmp_path, variant_summary=[*rows, variant_row(-1, "Benign", chromosome="na")])
-    scored = variants.forest_unseen_genes(spark, study).collect()
+    encoded = jobs.read_features(spark, table_path(study, "variant_summary"), "gene_id", "allele_id")
+    split = classifiers.split_by_gene(encoded, FEATURE_SETS["locus_onco"])
+    scored = VariantModel.fit(split.where("NOT is_test"), FEATURE_SETS["locus_onco"]).score(split).collect()
     held_out = [row for row in scored if row.is_test]
     assert len(scored) == len(rows) and len(held_out) == pytest.approx(len(rows) / 5, rel=0.2)
     assert len({(row.row_id // 4, row.is_test) for row in scored}) == len(labels)
     assert area([row for row in held_out if row.row_id // 4 % 2]) > 0.95
     assert area([row for row in held_out if not row.row_id // 4 % 2]) == pytest.approx(0.5, abs=0.18)
+    areas = variants.forest_unseen_genes(spark, study).first()
+    assert areas.auc_unseen_genes == pytest.approx(area(held_out))
+    assert areas.gap == areas.auc_random_split - areas.auc_unseen_genes > 0.03
+
+
+def test_a_narrow_pathogenic_region_is_found(spark):
+    # The region holds one variant in 500, and the same positions of the other chromosomes are benign.
+    rows = spark.range(16_000).selectExpr("id AS row_id", "int(id % 4 + 1) AS chromosome_no", "id * 70 AS position_vcf")
+    rows = rows.selectExpr("*", "int(chromosome_no = 3 AND row_id BETWEEN 9000 AND 9127) AS label")
+    model = VariantModel.fit(rows.where("row_id % 3 > 0"), ["chromosome_no", "position_vcf"], SMALL_FOREST)
+    held_out = model.score(rows.where("row_id % 3 = 0")).collect()
+    outcomes = Counter((row.label, row.prediction) for row in held_out)
+    assert outcomes[1, 1] >= 9 and outcomes[1, 0] <= 1 and outcomes[0, 1] <= 8
+
+
+def test_every_row_is_bootstrapped_up_to_the_bound(spark):
+    # A lone tree's score is the share of label 1 in its bootstrap, whose spread tells how many rows were drawn.
+    rows = spark.range(40_000).selectExpr("id AS row_id", "int(id % 2) AS label", "0 AS flat")
+
+    def spread(max_rows: int) -> float:
+        model = VariantModel.fit(rows, ["flat"], ForestSettings(n_trees=8, max_rows=max_rows))
+        return np.std([votes[1] for votes in model.forest.with_votes(model.space.with_cell(rows)).first().votes])
+
+    assert spread(40_000) < 0.005 and 0.01 < spread(400) < 0.05
 
 
 def test_comparison_writes_models_that_give_the_same_scores(spark, study, tmp_path):
@@ -169,6 +196,13 @@ def test_stages_are_predicted_from_a_planted_species(spark, tmp_path):
     assert np.mean([row.predicted_title == row.sample_title for row in rows]) > 0.9
 
 
+def test_stages_of_the_study_are_recalled(spark, study):
+    rows = variants.stage_forest_from_species(spark, str(Path(study).with_name("sf0.1"))).collect()
+    titles = classifiers.STAGE_TITLES
+    recalls = [np.mean([row.predicted_title == title for row in rows if row.sample_title == title]) for title in titles]
+    assert np.mean(recalls) >= 0.45
+
+
 @pytest.mark.parametrize(("n_samples", "predicted"), [(1, None), (2, CARCINOMA)])
 def test_stages_of_a_tiny_cohort(spark, tmp_path, n_samples, predicted):
     profiles = [profile_row(f"S{i}", 0, "UNKNOWN", 100.0) for i in range(n_samples)]
