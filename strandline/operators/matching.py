@@ -1,108 +1,135 @@
 """The catalogue entry that shares most distinct k-mers with each sequence; ties go to the lowest id.
 
-A catalogue that is measured to be small is indexed and broadcast, and sequences are matched where they lie.
-A larger one is joined on k-mer. Both ways are exact and give the same answer.
+A catalogue that is measured to be small is indexed and broadcast, and sequences are matched where they lie. A larger
+one is cut into shards of that size, each of which meets every block of sequences in one task. Both ways are exact,
+and in both the votes of single entries never leave the task.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.arrays import letters_of, offsets_of
+from strandline.functions.arrays import letters_of
 from strandline.functions.kmer_index import best_owners, build_index
 from strandline.functions.kmers import Kmers
 from strandline.functions.values import digest
 from strandline.operators.joins import lookup
 from strandline.operators.kmer_filter import KmerFilter
-from strandline.runtime import materialize_as_table
+from strandline.operators.partials import fold_runs
+from strandline.runtime import materialize, task_count
 
 MAX_BROADCAST_LETTERS = 8_000_000
-# A k-mer is common if it lies in more than this many times as many entries as the average k-mer does.
-COMMON_FACTOR = 50
+LETTERS_PER_SHARD = 8_000_000
+# A block is streamed past its shard's index, so it may be large, which spares copies of the shards.
+LETTERS_PER_BLOCK = 64_000_000
+
+_DIGEST = ["digest_1", "digest_2"]
+_TILE = ["block", "shard"]
+
+
+def _index_of(entries: pa.Table, kmers: Kmers) -> tuple[dict, np.ndarray]:
+    entries = entries.sort_by("match_id")
+    return build_index(*kmers.codes_by_text(letters_of(entries["seq"]))), entries["match_id"].to_numpy()
+
+
+def _best_entries(index: dict, ids: np.ndarray, kmers: Kmers, seqs: pa.Array) -> pa.RecordBatch:
+    match_ids, n_shared = np.zeros((2, len(seqs)), np.int64)
+    for texts, owners, counts in best_owners(index, *kmers.codes_by_text(letters_of(seqs))):
+        match_ids[texts], n_shared[texts] = ids[owners], counts
+    return pa.record_batch({"match_id": pa.array(match_ids, mask=n_shared == 0), "n_shared": n_shared})
+
+
+def _n_letters(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length("seq"))).first()[0] or 0
 
 
 class BroadcastMatcher:
     """Matches against an index of the whole catalogue, without a shuffle."""
 
     def __init__(self, catalogue: DataFrame, kmers: Kmers):
-        entries = catalogue.toArrow().sort_by("match_id")
-        index = build_index(*kmers.codes_by_text(letters_of(entries["seq"])))
         self._kmers = kmers
-        self._shipped = catalogue.sparkSession.sparkContext.broadcast((index, entries["match_id"].to_numpy()))
+        self._shipped = catalogue.sparkSession.sparkContext.broadcast(_index_of(catalogue.toArrow(), kmers))
 
-    def match(self, rows: DataFrame, key: str) -> DataFrame:
+    def match(self, rows: DataFrame) -> DataFrame:
         """Add `match_id` and `n_shared`, as `matcher_for` describes."""
         shipped, kmers = self._shipped, self._kmers
 
         @F.arrow_udf("match_id long, n_shared long")
         def best_match(seqs: pa.Array) -> pa.Array:
-            index, ids = shipped.value
             distinct = seqs.fill_null("").dictionary_encode()
-            match_ids, n_shared = np.zeros((2, len(distinct.dictionary)), np.int64)
-            for texts, owners, counts in best_owners(index, *kmers.codes_by_text(letters_of(distinct.dictionary))):
-                match_ids[texts], n_shared[texts] = ids[owners], counts
-            found = pa.record_batch({"match_id": pa.array(match_ids, mask=n_shared == 0), "n_shared": n_shared})
-            return found.to_struct_array().take(distinct.indices)
+            return _best_entries(*shipped.value, kmers, distinct.dictionary).to_struct_array().take(distinct.indices)
 
-        return rows.withColumn("_best", best_match("seq")).select(*rows.columns, "_best.*")
+        # Catalyst would otherwise match once more for a filter on the result.
+        return rows.withColumn("_best", best_match.asNondeterministic()("seq")).select(*rows.columns, "_best.*")
 
+    def hits(self, rows: DataFrame) -> DataFrame:
+        """`match` without the rows that match nothing."""
+        return self.match(rows).where("n_shared > 0")
 
-class JoinMatcher:
-    """Matches by a join on k-mer, for catalogues of any size.
 
-    Most k-mers of a metagenome are in no entry, and a Bloom filter of bounded size drops them before the shuffle.
-    The sequences that are left are matched once each, however many copies they have.
+class ShardedMatcher:
+    """Matches in tiles of a block of sequences and a shard of the catalogue, for catalogues of any size.
 
-    Joining on a k-mer that very many entries and sequences hold would pair them all. Such common k-mers are kept
-    out of the join and added back exactly: they are counted for the candidates that rare k-mers name, and the
-    best entry on common k-mers alone is found once for each distinct set of them.
+    A Bloom filter of bounded size first drops the sequences that cannot match, which in a metagenome are most. The
+    others are matched once each, however many copies they have. A tile passes on one winner per sequence.
     """
 
     def __init__(self, catalogue: DataFrame, kmers: Kmers):
-        entries = catalogue.groupBy(F.upper("seq").alias("seq")).agg(F.min("match_id").alias("match_id"))
-        postings = materialize_as_table(entries.select("match_id", _each_kmer(kmers)))
-        counts = materialize_as_table(postings.groupBy("kmer").count())
-        n_kmers, mean_count = counts.agg(F.count("*"), F.avg("count")).first()
-        common = counts.where(F.col("count") > COMMON_FACTOR * F.lit(mean_count)).select("kmer")
-        self._kmers = kmers
-        self._filter = KmerFilter.of(entries, kmers, n_kmers)
-        self._common = materialize_as_table(postings.join(common, "kmer", "semi"))
-        rare = postings.join(common, "kmer", "anti")
-        # A common k-mer keeps a single row, without an entry, which tells the join that it is common.
-        self._index = materialize_as_table(rare.unionByName(common, allowMissingColumns=True))
-
-    def match(self, rows: DataFrame, key: str) -> DataFrame:
+        distinct = catalogue.groupBy(F.upper("seq").alias("seq")).agg(F.min("match_id").alias("match_id"))
+        self._entries = materialize(distinct)
+        n_letters = _n_letters(self._entries)
+        self._kmers, self._n_shards = kmers, math.ceil(n_letters / LETTERS_PER_SHARD)
+        # A catalogue that holds most possible k-mers, as one of peptides does, rules no sequence out.
+        is_sparse = n_letters < len(kmers.alphabet) ** kmers.k
+        known = KmerFilter.of(self._entries, kmers, n_letters) if is_sparse else None
+        self._may_match = _may_match(kmers, known) if known else F.lit(True)
+
+    def match(self, rows: DataFrame) -> DataFrame:
         """Add `match_id` and `n_shared`, as `matcher_for` describes."""
-        copies = materialize_as_table(rows.select(key, "seq").where(_may_match(self._kmers, self._filter)))
-        originals = materialize_as_table(copies.groupBy("seq").agg(F.min(key).alias(key)))
-        by_sequence = originals.join(self._best_matches(originals, key), key).drop(key)
-        best = lookup(copies, by_sequence, ["seq"]).drop("seq")
-        return rows.join(best, key, "left").select(*rows.columns, "match_id", F.zeroifnull("n").alias("n_shared"))
-
-    def _best_matches(self, rows: DataFrame, key: str) -> DataFrame:
-        """The `match_id` of each row that has one, and the number `n` of k-mers they share."""
-        is_common = F.isnull("match_id")
-        # Adaptive execution splits the partitions of k-mers that very many sequences hold.
-        hits = rows.select(key, _each_kmer(self._kmers, self._filter)).join(self._index.hint("merge"), "kmer")
-        votes = materialize_as_table(
-            hits.groupBy(key, "match_id", F.when(is_common, F.col("kmer")).alias("kmer")).count()
-        )
-        sets = votes.where(is_common).groupBy(key).agg(F.sort_array(F.collect_list("kmer")).alias("common"))
-        sets = materialize_as_table(sets.withColumn("set_id", F.struct(*digest(F.col("common")))))
-        scores = self._score_candidates(votes.where(~is_common), sets, key)
-        return _best(scores.unionByName(self._best_on_common(sets, key)), key)
-
-    def _score_candidates(self, candidates: DataFrame, sets: DataFrame, key: str) -> DataFrame:
-        of_entry = self._common.groupBy("match_id").agg(F.collect_list("kmer").alias("common_of_entry"))
-        n_common = F.zeroifnull(F.array_size(F.array_intersect("common", "common_of_entry")))
-        both = candidates.join(sets, key, "left").join(of_entry, "match_id", "left")
-        return both.select(key, "match_id", (F.col("count") + n_common).alias("n"))
-
-    def _best_on_common(self, sets: DataFrame, key: str) -> DataFrame:
-        members = sets.select("set_id", "common").distinct().select("set_id", F.explode("common").alias("kmer"))
-        shared = members.join(self._common, "kmer").groupBy("set_id", "match_id").agg(F.count("*").alias("n"))
-        return sets.join(_best(shared, "set_id"), "set_id").select(key, "match_id", "n")
+        return self._with_winners(rows, rows.where(self._may_match), "left").fillna(0, ["n_shared"])
+
+    def hits(self, rows: DataFrame) -> DataFrame:
+        """`match` without the rows that match nothing. `rows` are read once, and only possible hits are kept."""
+        candidates = materialize(rows.where(self._may_match))
+        return self._with_winners(candidates, candidates, "inner")
+
+    def _with_winners(self, rows: DataFrame, candidates: DataFrame, how: str) -> DataFrame:
+        winners = self._winners(materialize(candidates.select("seq").distinct()))
+        matched = lookup(rows.select("*", *digest(F.col("seq"))), winners, _DIGEST, how)
+        return matched.select(*rows.columns, "match_id", "n_shared")
+
+    def _winners(self, seqs: DataFrame) -> DataFrame:
+        kmers, n_shards = self._kmers, self._n_shards
+        n_blocks = max(math.ceil(_n_letters(seqs) / LETTERS_PER_BLOCK), 1)
+
+        def match_tile(_: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            entries, index = [], None
+            for batch in batches:
+                n_entries = len(batch) - batch["match_id"].null_count
+                entries += [batch[:n_entries]] if n_entries else []
+                if entries and len(block := batch[n_entries:]):
+                    index = index or _index_of(pa.Table.from_batches(entries), kmers)
+                    best = _best_entries(*index, kmers, block["seq"])
+                    yield {name: block[name] for name in _DIGEST} | {name: best[name] for name in best.schema.names}
+
+        def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+            copies = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
+            return rows.select("*", F.pmod(F.hash("seq"), F.lit(n_own)).alias(own), copies)
+
+        blocks = dealt(seqs.select("seq", *digest(F.col("seq"))), "block", n_blocks, "shard", n_shards)
+        tiles = dealt(self._entries, "shard", n_shards, "block", n_blocks).unionByName(blocks, allowMissingColumns=True)
+        n_tasks = task_count(seqs.sparkSession)
+        tiles = tiles.repartition(n_tasks, *_TILE).sortWithinPartitions(*_TILE, F.isnull("match_id"))
+        found = fold_runs(tiles, _TILE, match_tile, "digest_1 long, digest_2 long, match_id long, n_shared long", [])
+        winner = F.min(F.struct(-F.col("n_shared"), "match_id"))["match_id"]
+        return found.dropna().groupBy(*_DIGEST).agg(winner.alias("match_id"), F.max("n_shared").alias("n_shared"))
+
+
+Matcher = BroadcastMatcher | ShardedMatcher
 
 
 def _may_match(kmers: Kmers, known: KmerFilter) -> Column:
@@ -119,29 +146,10 @@ def _may_match(kmers: Kmers, known: KmerFilter) -> Column:
     return passes.asNondeterministic()("seq")
 
 
-def _each_kmer(kmers: Kmers, known: KmerFilter | None = None) -> Column:
-    """A row per distinct `kmer` of `seq`, or only per one that passes the filter."""
-
-    @F.arrow_udf("array<long>")
-    def codes_of(seqs: pa.Array) -> pa.Array:
-        letters = letters_of(seqs)
-        texts, codes = kmers.codes_by_text(letters, known.may_hold(letters, kmers.k) if known else None)
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(texts, minlength=len(seqs))), codes)
-
-    return F.explode(F.array_distinct(codes_of("seq"))).alias("kmer")
-
-
-def _best(scores: DataFrame, key: str) -> DataFrame:
-    winner = F.min(F.struct(-F.col("n"), "match_id"))["match_id"]
-    return scores.groupBy(key).agg(winner.alias("match_id"), F.max("n").alias("n"))
-
-
-def matcher_for(catalogue: DataFrame, id_column: str, kmers: Kmers) -> BroadcastMatcher | JoinMatcher:
-    """Prepare a catalogue once for any number of calls to `match(rows, key)`.
+def matcher_for(catalogue: DataFrame, id_column: str, kmers: Kmers) -> Matcher:
+    """Prepare a catalogue once for any number of calls to `match(rows)` or `hits(rows)`.
 
-    `match` adds `match_id` and `n_shared` to rows that have a `seq` and a unique `key`. Without a shared k-mer
-    they are null and 0.
+    They add `match_id` and `n_shared` to rows that have a `seq`. Without a shared k-mer these are null and 0.
     """
-    catalogue = catalogue.select(F.col(id_column).alias("match_id"), "seq").where(F.length("seq") >= kmers.k)
-    n_letters = catalogue.agg(F.sum(F.octet_length("seq"))).first()[0] or 0
-    return (BroadcastMatcher if n_letters <= MAX_BROADCAST_LETTERS else JoinMatcher)(catalogue, kmers)
+    catalogue = catalogue.select(F.col(id_column).alias("match_id"), "seq").where(F.length("seq") >= kmers.k).dropna()
+    return (BroadcastMatcher if _n_letters(catalogue) <= MAX_BROADCAST_LETTERS else ShardedMatcher)(catalogue, kmers)

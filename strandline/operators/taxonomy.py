@@ -10,10 +10,14 @@ from strandline.functions.lineages import rank_columns, rank_count, with_ancesto
 from strandline.operators.chunks import CHUNK
 from strandline.operators.joins import lookup
 from strandline.operators.kmer_counts import K
-from strandline.operators.matching import BroadcastMatcher, JoinMatcher, matcher_for
+from strandline.operators.matching import Matcher, matcher_for
 
+UNKNOWN = "UNKNOWN"
+# A contig is long enough to share a few k-mers with a marker by chance.
+MIN_CONTIG_KMERS = 20
 
-def marker_matcher(markers: DataFrame, k: int = K) -> BroadcastMatcher | JoinMatcher:
+
+def marker_matcher(markers: DataFrame, k: int = K) -> Matcher:
     """Prepare the marker genes once, for matching any number of reads."""
     return matcher_for(markers, "marker_id", Kmers.of_dna(k))
 
@@ -24,16 +28,24 @@ def _marker_clades(markers: DataFrame) -> DataFrame:
 
 def marker_hits(reads: DataFrame, markers: DataFrame, k: int = K) -> DataFrame:
     """The best marker of every read that shares a k-mer with one."""
-    matched = marker_matcher(markers, k).match(reads.select("read_idx", "sample_id", "seq"), "read_idx")
-    return lookup(matched.drop("seq"), _marker_clades(markers), ["match_id"]).select(
+    matched = marker_matcher(markers, k).hits(reads.select("read_idx", "sample_id", "seq"))
+    return lookup(matched.drop("seq"), _marker_clades(markers), ["match_id"], is_stored=True).select(
         "read_idx", "sample_id", F.col("match_id").alias("marker_id"), "clade_name", "n_shared"
     )
 
 
-def clade_hits(matched: DataFrame, markers: DataFrame, unit: Sequence[str]) -> DataFrame:
-    """`n_reads` per unit and marker lineage. Reads without a match are counted under a null clade."""
-    per_marker = matched.groupBy(*unit, "match_id").agg(F.count("*").alias("n_reads"))
-    with_clades = per_marker.join(_marker_clades(markers), "match_id", "left")
+def contig_lineages(contigs: DataFrame, markers: DataFrame, min_shared: int = MIN_CONTIG_KMERS) -> DataFrame:
+    """Add each contig's `clade_name`: that of its best marker if they share `min_shared` k-mers, else UNKNOWN."""
+    matched = marker_matcher(markers).match(contigs)
+    matched = lookup(matched, _marker_clades(markers), ["match_id"], "left", is_stored=True)
+    lineage = F.when(F.col("n_shared") >= min_shared, F.col("clade_name"))
+    return matched.select(*contigs.columns, F.coalesce(lineage, F.lit(UNKNOWN)).alias("clade_name"))
+
+
+def clade_hits(hits: DataFrame, markers: DataFrame, unit: Sequence[str]) -> DataFrame:
+    """`n_reads` per unit and marker lineage."""
+    per_marker = hits.groupBy(*unit, "match_id").agg(F.count("*").alias("n_reads"))
+    with_clades = per_marker.join(_marker_clades(markers), "match_id")
     return with_clades.groupBy(*unit, "clade_name").agg(F.sum("n_reads").alias("n_reads"))
 
 
@@ -46,9 +58,9 @@ def with_abundance(hits: DataFrame, markers: DataFrame, unit: Sequence[str]) ->
 
 
 def profile_chunks(chunked: DataFrame, markers: DataFrame, k: int = K) -> DataFrame:
-    """Percent abundance per `chunk` at every rank. A chunk with unassigned reads also has a row with a null clade."""
-    matched = marker_matcher(markers, k).match(chunked.select("read_idx", *CHUNK, "seq"), "read_idx")
-    species = with_abundance(clade_hits(matched, markers, CHUNK), markers, CHUNK)
+    """Percent abundance per `chunk` at every rank. Chunks without hits have no rows."""
+    hits = marker_matcher(markers, k).hits(chunked.select(*CHUNK, "seq"))
+    species = with_abundance(clade_hits(hits, markers, CHUNK), markers, CHUNK)
     credited = species.withColumn("clade_name", F.explode_outer(with_ancestors(F.col("clade_name"))))
     return credited.groupBy(*CHUNK, "clade_name").agg(F.sum("relative_abundance").alias("relative_abundance"))
 

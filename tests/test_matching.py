@@ -28,9 +28,11 @@ def test_families_that_share_motifs(spark, any_limits, monkeypatch):
     matcher = matcher_for(
         spark.createDataFrame(list(entries.items()), "id long, seq string"), "id", Kmers.of_protein(5)
     )
-    matched = matcher.match(spark.createDataFrame(list(enumerate(seqs)), "key long, seq string"), "key")
+    rows = spark.createDataFrame(list(enumerate(seqs)), "key long, seq string")
     peptides = {key: set(brute_force.stretches(seq, 5, RESIDUES)) for key, seq in entries.items()}
-    assert_same_rows(matched, [(key, seq, *brute_force.best_ortholog(seq, peptides)) for key, seq in enumerate(seqs)])
+    expected = [(key, seq, *brute_force.best_ortholog(seq, peptides)) for key, seq in enumerate(seqs)]
+    assert_same_rows(matcher.match(rows), expected)
+    assert_same_rows(matcher.hits(rows), [row for row in expected if row[-1]])
 
 
 def test_a_crowded_filter_keeps_every_known_kmer_and_few_others(spark, monkeypatch):
