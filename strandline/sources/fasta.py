@@ -2,50 +2,85 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.sources import text_files
+from strandline.sources import filesystem, text_files
 
 CONTIG_SUFFIX = ".contigs.fa"
 PROTEIN_SUFFIX = ".faa"
+# What assemblers call the result in each of their output folders.
+ASSEMBLY_FILE = "final.contigs.fa"
 LINE_WIDTH = 60
+# Records without an id of their own are numbered from here, far above any id that a header brings.
+FIRST_GENERATED_ID = 1 << 62
 _ID_TAG = "id="
 
 
-def _read_records(spark: SparkSession, folder: str, pattern: str, kind: str) -> DataFrame:
-    """Records as `<kind>_id`, `sample_id`, `chunk`, `<kind>_name` and `seq`, which is null where there is none.
+def _scan(spark: SparkSession, folder: str, suffixes: Sequence[str], nested_name: str | None = None) -> DataFrame:
+    """A row per record. Files are split between tasks at record boundaries."""
+    reader = spark.read.format("text").option("lineSep", "\n>")
+    return text_files.scan_files(spark, reader, folder, suffixes, nested_name).where(F.col("value").rlike(r"\S"))
 
-    Files are named `<sample>.*` or `<sample>_chunk_<n>*`, and are split between tasks at record boundaries.
+
+def _header_and_seq() -> tuple[Column, Column]:
+    """The separator takes the `>` from all headers but a file's first. `seq` is null where there is none."""
+    pieces = F.split(F.replace("value", F.lit("\r")), "\n", 2)
+    return pieces[0], F.nullif(F.replace(F.get(pieces, 1), F.lit("\n")), F.lit("")).alias("seq")
+
+
+def _keys(stem: Column) -> list[Column]:
+    """The sample and chunk in `<sample>` or `<sample>_chunk_<n>`."""
+    sample = text_files.sample_in_name(stem, text_files.CHUNK_MARK)
+    return [sample.alias("sample_id"), F.coalesce(text_files.chunk_in_name(stem), F.lit(0)).alias("chunk")]
+
+
+def _records(scan: DataFrame, kind: str) -> DataFrame:
+    """Records as `<kind>_id`, `sample_id`, `chunk`, `<kind>_name` and `seq`.
+
+    Files are named `<sample>.*` or `<sample>_chunk_<n>*`, and an ASSEMBLY_FILE goes by the name of its folder.
     Headers made by `header_with_id` keep their id. Others need not be unique, so their records are numbered.
     """
-    scan = spark.read.text(folder, lineSep="\n>", pathGlobFilter=pattern)
-    pieces = F.split(F.replace("value", F.lit("\r")), "\n", 2)
-    records = scan.where(F.col("value").rlike(r"\S")).select(
-        text_files.scanned_file_name().alias("file_name"),
-        # The separator takes the `>` from all records but a file's first.
-        F.regexp_replace(pieces[0], "^>", "").alias("header"),
-        F.replace(F.get(pieces, 1), F.lit("\n")).alias("seq"),
-    )
-    file_name, header = F.col("file_name"), F.col("header")
+    name, (header, seq) = text_files.scanned_file_name(), _header_and_seq()
+    stem = F.regexp_replace(name, rf"\..*?(?={text_files.CHUNK_MARK}|$)", "")
+    stem = F.when(name == ASSEMBLY_FILE, text_files.scanned_folder_name()).otherwise(stem)
+    records = scan.select(stem.alias("stem"), F.regexp_replace(header, "^>", "").alias("header"), seq)
+    header = F.col("header")
     own_id = F.regexp_extract(header, rf"^{_ID_TAG}(-?\d+)(?: |$)", 1).try_cast("long")
     return records.select(
-        F.coalesce(own_id, F.monotonically_increasing_id()).alias(f"{kind}_id"),
-        text_files.sample_in_name(F.substring_index(file_name, text_files.CHUNK_MARK, 1)).alias("sample_id"),
-        F.coalesce(text_files.chunk_in_name(file_name), F.lit(0)).alias("chunk"),
+        F.coalesce(own_id, FIRST_GENERATED_ID + F.monotonically_increasing_id()).alias(f"{kind}_id"),
+        *_keys(F.col("stem")),
         F.when(own_id.isNull(), header).otherwise(F.regexp_replace(header, r"^\S+ ?", "")).alias(f"{kind}_name"),
-        F.nullif("seq", F.lit("")).alias("seq"),
+        "seq",
     )
 
 
 def read_contigs(spark: SparkSession, folder: str) -> DataFrame:
-    """The contigs in a folder's `.fa`, `.fna` and `.fasta` files."""
-    return _read_records(spark, folder, "*.{fa,fna,fasta}", "contig")
+    """The contigs in a folder's `.fa`, `.fna` and `.fasta` files, and in the ASSEMBLY_FILE of each subfolder."""
+    return _records(_scan(spark, folder, [".fa", ".fna", ".fasta"], ASSEMBLY_FILE), "contig")
 
 
 def read_proteins(spark: SparkSession, folder: str) -> DataFrame:
     """The proteins in a folder's `.faa` files."""
-    return _read_records(spark, folder, f"*{PROTEIN_SUFFIX}", "protein")
+    return _records(_scan(spark, folder, [PROTEIN_SUFFIX]), "protein")
+
+
+def read_assemblies(spark: SparkSession, parent: str) -> DataFrame:
+    """The records of every `<sample>_chunk_<n>/final.contigs.fa`, with their `folder` and `record_no` from 1."""
+    folder = text_files.scanned_folder_name()
+    scan = _scan(spark, parent, [f"/{ASSEMBLY_FILE}"], ASSEMBLY_FILE).where(folder.contains(text_files.CHUNK_MARK))
+    records = text_files.with_row_position(scan, "record_no", file_name=folder).withColumnRenamed("file_name", "folder")
+    header, seq = _header_and_seq()
+    name = F.when(F.col("record_no") == 1, F.regexp_replace(header, "^>", "")).otherwise(header)
+    return records.select("folder", *_keys(F.col("folder")), "record_no", name.alias("contig_name"), seq)
+
+
+def assembly_folders(spark: SparkSession, parent: str) -> DataFrame:
+    """Every `folder` that is named like an assembly, also the empty ones, with its sample and chunk."""
+    names = [path.rpartition("/")[2] for path in filesystem.matching(spark, f"{parent}/*{text_files.CHUNK_MARK}*[0-9]")]
+    folders = spark.createDataFrame(pa.table({"folder": pa.array(names, pa.string())}))
+    return folders.select("folder", *_keys(F.col("folder")))
 
 
 def header_with_id(id_column: str, description: Column | str) -> Column:
@@ -53,8 +88,12 @@ def header_with_id(id_column: str, description: Column | str) -> Column:
     return F.concat(F.lit(_ID_TAG), id_column, F.lit(" "), description)
 
 
+def record(header: Column) -> Column:
+    """A row's `seq` in wrapped lines under its header."""
+    wrapped = F.regexp_extract_all("seq", F.lit(f"(?s).{{1,{LINE_WIDTH}}}"), 0)
+    return F.concat_ws("\n", F.concat(F.lit(">"), header), wrapped)
+
+
 def write_fasta(rows: DataFrame, folder: str, suffix: str, header: Column, order: Sequence[str]) -> None:
     """Write `seq` under `header`, in one file per sample, or per sample and chunk if the rows have a `chunk`."""
-    wrapped = F.regexp_extract_all("seq", F.lit(f"(?s).{{1,{LINE_WIDTH}}}"), 0)
-    record = F.concat_ws("\n", F.concat(F.lit(">"), header), wrapped)
-    text_files.write_by_sample(rows, folder, order, suffix, record)
+    text_files.write_by_sample(rows, folder, order, suffix, record(header))

@@ -1,21 +1,23 @@
-"""Gzipped FASTQ: four lines per read, which are the header, the bases, a separator and the qualities."""
+"""FASTQ: four lines per read, which are the header, the bases, a separator and the qualities."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from strandline.functions.values import floor_divide
 from strandline.operators.joins import lookup
-from strandline.operators.ordering import Ordering, with_row_number
+from strandline.operators.ordering import with_row_number
 from strandline.operators.partials import fold_runs
-from strandline.runtime import materialize
+from strandline.runtime import materialize, task_count
 from strandline.sources import text_files
 
 SUFFIX = ".fastq.gz"
-READS_PER_PART = 500_000
+PLAIN_SUFFIX = ".fastq"
+RECORDS_PER_BLOCK = 250_000
 _LINES = ("header", "bases", "separator", "qualities")
 _GZIP_MAGIC = b"\x1f\x8b"
 _RECORD_BITS = 36
@@ -41,17 +43,43 @@ def _in_fours(_: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield records(pa.concat_arrays([pending, pa.nulls(4 - len(pending), pa.string())]), n_records + 1)
 
 
-def read_fastq_records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Every record of a folder's `*.fastq.gz` files, from `spark.read` or `spark.readStream`.
+def _line() -> Column:
+    text = F.make_valid_utf8("value")
+    return F.when(F.col("value").endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _gzip_name() -> Column:
+    """Each part of a written file is a gzip file of whole records, and counts as `<name>/<part>`."""
+    return F.concat_ws("/", text_files.scanned_file_name(), text_files.scanned_part()).alias("file_name")
+
+
+def _gzipped_records(scan: DataFrame) -> DataFrame:
+    """Gzip cannot be split, so one task inflates and numbers a file. All further work is dealt out in blocks."""
+    columns = ", ".join(["record_no long", *(f"{name} string" for name in _LINES)])
+    records = fold_runs(scan.select(_gzip_name(), _line().alias("line")), ["file_name"], _in_fours, columns)
+    block = floor_divide(F.col("record_no"), RECORDS_PER_BLOCK)
+    return records.repartition(task_count(scan.sparkSession), "file_name", block)
+
+
+def _plain_records(scan: DataFrame) -> DataFrame:
+    """Plain files are split anywhere, so a record's lines are found by their numbers."""
+    lines, line_no = text_files.with_row_position(scan, "line_no"), F.col("line_no")
+    records = lines.groupBy("file_name", floor_divide(line_no + 3, 4).alias("record_no"))
+    return records.agg(*[F.max(F.when((line_no - 1) % 4 == i, _line())).alias(name) for i, name in enumerate(_LINES)])
+
+
+def read_fastq_records(
+    spark: SparkSession, folder: str, with_plain: bool = False, stream: DataStreamReader | None = None
+) -> DataFrame:
+    """Every record of a folder's `*.fastq.gz` files, as a `stream` or else `with_plain` `*.fastq` files if asked.
 
     `status` is `ok` or names the damage. Sound records have `read_id`, `seq` and `qual`; damaged ones keep
-    their `lines`. Gzip cannot be split, so a task meets a file's lines in order and no shuffle is needed.
+    their `lines`.
     """
-    scan = reader.text(folder, lineSep="\n", pathGlobFilter=f"*{SUFFIX}")
-    text = F.make_valid_utf8("value")
-    line = F.when(F.col("value").endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    lines = scan.select(text_files.scanned_file_name().alias("file_name"), line.alias("line"))
-    columns = ", ".join(["record_no long", *(f"{name} string" for name in _LINES)])
+    reader = (stream or spark.read).format("text").option("lineSep", "\n")
+    records = _gzipped_records(text_files.scan_files(spark, reader, folder, [SUFFIX]))
+    if with_plain:
+        records = records.unionByName(_plain_records(text_files.scan_text(spark, folder, [PLAIN_SUFFIX], lineSep="\n")))
     header, bases, separator, qualities = map(F.col, _LINES)
     status = (
         F.when(qualities.isNull(), "truncated")
@@ -62,19 +90,15 @@ def read_fastq_records(reader: DataFrameReader | DataStreamReader, folder: str)
         .otherwise("ok")
     )
     sound = F.col("status") == "ok"
-    return (
-        fold_runs(lines, ["file_name"], _in_fours, columns)
-        .withColumn("status", status)
-        .select(
-            "file_name",
-            "record_no",
-            text_files.sample_in_name(F.col("file_name")).alias("sample_id"),
-            "status",
-            F.when(sound, F.substr(header, F.lit(2))).alias("read_id"),
-            F.when(sound, bases).alias("seq"),
-            F.when(sound, qualities).alias("qual"),
-            F.when(~sound, F.concat_ws("\n", *_LINES)).alias("lines"),
-        )
+    return records.withColumn("status", status).select(
+        "file_name",
+        "record_no",
+        text_files.sample_in_name(F.col("file_name")).alias("sample_id"),
+        "status",
+        F.when(sound, F.substr(header, F.lit(2))).alias("read_id"),
+        F.when(sound, bases).alias("seq"),
+        F.when(sound, qualities).alias("qual"),
+        F.when(~sound, F.concat_ws("\n", *_LINES)).alias("lines"),
     )
 
 
@@ -86,9 +110,16 @@ def _numbered_reads(records: DataFrame, file_names: DataFrame) -> DataFrame:
     return numbered.select(read_idx.alias("read_idx"), "sample_id", "read_id", "seq", "qual")
 
 
-def read_fastq(spark: SparkSession, folder: str) -> DataFrame:
-    """The sound reads of a folder of gzipped FASTQ files."""
-    return _numbered_reads(read_fastq_records(spark.read, folder), text_files.list_files(spark, folder, f"*{SUFFIX}"))
+def _files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    return text_files.scan_files(spark, spark.read.format("binaryFile"), folder, [suffix])
+
+
+def read_fastq(spark: SparkSession, folder: str, with_plain: bool = False) -> DataFrame:
+    """The sound reads of a folder's gzipped FASTQ files, and `with_plain` also of its uncompressed ones."""
+    names = _files(spark, folder, SUFFIX).select(_gzip_name())
+    if with_plain:
+        names = names.union(_files(spark, folder, PLAIN_SUFFIX).select(text_files.scanned_file_name()))
+    return _numbered_reads(read_fastq_records(spark, folder, with_plain), names)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
@@ -101,25 +132,21 @@ def _record() -> Column:
     return F.concat(F.lit("@"), "read_id", F.lit("\n"), "seq", F.lit("\n+\n"), "qual")
 
 
-def write_fastq(reads: DataFrame, folder: str, sized_like: DataFrame | None = None) -> None:
-    """Write `<sample>.fastq.gz` in `read_idx` order; deep samples go on in numbered parts.
-
-    Parts are planned on `sized_like` if given, which saves computing `reads` just to measure them.
-    """
-    parts = Ordering.of(reads if sized_like is None else sized_like, ["sample_id"], ["read_idx"], READS_PER_PART)
-    text_files.write_parts(reads, folder, parts, text_files.sample_stem(), SUFFIX, _record())
+def write_fastq(reads: DataFrame, folder: str, stem: Column | None = None, order: str = "read_idx") -> None:
+    """Write `<stem>.fastq.gz`, by default one per sample, with the reads in `order`."""
+    stem = text_files.sample_stem() if stem is None else stem
+    text_files.write_files(reads, folder, stem, SUFFIX, [order], _record())
 
 
 def write_fastq_chunks(reads: DataFrame, folder: str) -> None:
-    """Write one `<sample>_chunk_<n>.fastq.gz` per sample and chunk, in `read_idx` order."""
-    name = F.concat(text_files.chunk_stem(), F.lit(SUFFIX))
-    text_files.write_files(reads, folder, ["sample_id", "chunk"], ["read_idx"], name, _record(), compress=True)
+    """Write `<sample>_chunk_<n>.fastq.gz` in one part per sample and chunk, in `read_idx` order."""
+    text_files.write_files(reads, folder, text_files.chunk_stem(), SUFFIX, ["read_idx"], _record(), in_one_part=True)
 
 
 def require_compressed(spark: SparkSession, folder: str) -> None:
     """Fail if a `*.fastq.gz` file is not really gzip, which would stop every tool that opens it later."""
-    files = text_files.file_heads(spark, folder, f"*{SUFFIX}", len(_GZIP_MAGIC))
-    plain = F.when(F.col("head") != F.lit(_GZIP_MAGIC), F.col("file_name"))
-    n_plain, example = files.agg(F.count(plain), F.min(plain)).first()
+    is_plain = F.substring("content", 1, len(_GZIP_MAGIC)) != F.lit(_GZIP_MAGIC)
+    plain = _files(spark, folder, SUFFIX).where(is_plain).select(_gzip_name())
+    n_plain, example = plain.agg(F.count("*"), F.min("file_name")).first()
     if n_plain:
         raise ValueError(f"{n_plain} files in {folder} are not compressed, such as {example}")

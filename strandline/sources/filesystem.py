@@ -12,6 +12,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that a glob pattern matches, sorted."""
     files, location = _resolve(spark, pattern)
@@ -23,31 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """The operating system's name for a path on mounted storage; None for HDFS and object stores."""
-    files, location = _resolve(spark, path)
-    uri = files.makeQualified(location).toUri()
-    return uri.getPath() if uri.getScheme() == "file" else None
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    files, location = _resolve(spark, path)
-    files.mkdirs(location)
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if the path is taken."""
     files, location = _resolve(spark, path)
     files.create(location, False).close()
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file, failing where Hadoop would only return false."""
-    files, location = _resolve(spark, source)
-    if not files.rename(location, _resolve(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")
-
-
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file or folder, also from one storage to another."""
     settings = spark._jsc.hadoopConfiguration()

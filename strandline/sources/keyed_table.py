@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ class KeyedTable:
 
     An upsert writes only those keys, as a new version, so it is atomic and safe to repeat. Every
     `snapshot_every`-th upsert writes the whole table instead, which bounds what a read has to merge.
-    Versions older than the last snapshot are no longer read.
+    Versions older than the last snapshot are no longer read. A table has one writer at a time, so an object lists
+    the versions once and then keeps track of its own: a stream's batches cost the same however old it is.
     """
 
     spark: SparkSession
@@ -34,7 +36,7 @@ class KeyedTable:
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match `among` on its columns, which must be part of the key."""
-        versions = self._live_versions()
+        versions = self._live_versions
         rows = read_versions(self.spark, versions, "rows", self.columns)
         if among is not None:
             rows = rows.join(among, among.columns, "semi").select(rows.columns)
@@ -43,13 +45,17 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Make `rows` the only rows of their keys."""
         rows = rows.to(StructType.fromDDL(self.columns))
-        is_snapshot = len(self._live_versions()) >= self.snapshot_every
+        is_snapshot = len(self._live_versions) >= self.snapshot_every
         if is_snapshot:
             stored = self.read().withColumn("version_no", F.lit(0))
             rows = self._newest(stored.unionByName(rows.withColumn("version_no", F.lit(1))))
-        with new_version(self.spark, self.folder, _SNAPSHOT if is_snapshot else _CHANGES) as version:
-            rows.write.parquet(f"{version}/rows")
+        live, label = self._live_versions, _SNAPSHOT if is_snapshot else _CHANGES
+        number = live[0].number + 1 if live else 1
+        with new_version(self.spark, self.folder, label, number) as path:
+            rows.write.parquet(f"{path}/rows")
+        live[:] = [Version(path, number, label), *([] if is_snapshot else live)]
 
+    @cached_property
     def _live_versions(self) -> list[Version]:
         live = []
         for version in newest_first(self.spark, self.folder):

@@ -3,14 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.functions.values import floor_divide, parse_decimal
-from strandline.operators.joins import dense_rows, lookup, with_totals
-from strandline.operators.ordering import Ordering, with_row_number
+from strandline.functions.values import parse_decimal
+from strandline.operators.joins import dense_rows, lookup
 from strandline.runtime import materialize, task_count
 from strandline.sources import text_files
 
 COLUMN_SUFFIX = "_profile"
-SAMPLES_PER_FILE = 10_000
 
 
 def read_abundance_matrices(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,7 +17,7 @@ def read_abundance_matrices(spark: SparkSession, folder: str) -> DataFrame:
     A file's header is its first line that is neither empty nor a `#` comment. Sample columns have `profile`
     in their name. Cells that are unparsable, or missing from a short line, are null.
     """
-    lines = text_files.with_row_position(spark.read.text(folder, lineSep="\n"), "line_no")
+    lines = text_files.with_row_position(text_files.scan_text(spark, folder, lineSep="\n"), "line_no")
     lines = lines.where((F.col("value") != "") & ~F.col("value").startswith("#"))
     headers = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_no"), F.min_by("value", "line_no").alias("header")
@@ -44,38 +42,40 @@ def read_abundance_matrices(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _numbers(values: Column) -> Column:
-    return F.array_join(values.cast("array<string>"), "\t", "0")
+def read_matrix_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of a folder's matrices as chunk profiles. Each column that a sample has counts as one of its chunks."""
+    chunk = F.xxhash64("file_name", "column_no").alias("chunk")
+    return read_abundance_matrices(spark, folder).select("sample_id", chunk, "clade_name", "relative_abundance")
 
 
-def write_abundance_matrix(profiles: DataFrame, folder: str, samples_per_file: int = SAMPLES_PER_FILE) -> None:
-    """Write a line per clade and a `<sample>_profile` column per sample, with 0 for absent clades.
+def _write_table(header: DataFrame, body: DataFrame, folder: str, stem: str, suffix: str) -> None:
+    """Write the header's `line`, and then the body's in order of their `key`."""
+    # Wide lines are costly to make, and the writer samples its input before it reads it.
+    lines = materialize(body.unionByName(header, allowMissingColumns=True))
+    text_files.write_files(lines, folder, F.lit(stem), suffix, ["key"], F.col("line"))
 
-    Beyond `samples_per_file` the columns continue in further files, each a whole table with every clade, so
-    that neither a line nor a file grows with the cohort.
+
+def _line(*cells: Column | str) -> Column:
+    return F.concat_ws("\t", *cells).alias("line")
+
+
+def write_abundance_matrix(profiles: DataFrame, folder: str) -> None:
+    """Write `merged_abundance.txt`: a line per clade and a `<sample>_profile` column per sample, 0 where absent.
+
+    Every line holds every sample, and the lines are shared among tasks.
     """
-    samples = with_row_number(materialize(profiles.select("sample_id").distinct()), "position", [], ["sample_id"])
-    page = floor_divide(F.col("position") - 1, samples_per_file)
-    samples = materialize(samples.select("sample_id", page.alias("page")))
-    clades = with_totals(profiles.select("clade_name").distinct(), samples.agg(F.max("page").alias("last_page")))
-    every_line = clades.select("clade_name", F.explode(F.sequence(F.lit(0), "last_page")).alias("page"))
-    cells = profiles.select("sample_id", "clade_name", "relative_abundance").join(samples, "sample_id")
-    cells = cells.unionByName(every_line, allowMissingColumns=True)
-    body = dense_rows(cells, samples, ["page", "clade_name"], "sample_id", within=["page"]).select(
-        "page",
-        "clade_name",
-        F.concat_ws("\t", "clade_name", F.lit("0"), _numbers(F.col("cells.relative_abundance"))).alias("line"),
-    )
+    samples = profiles.select("sample_id").distinct()
     names = F.transform(F.sort_array(F.collect_list("sample_id")), lambda name: F.concat(name, F.lit(COLUMN_SUFFIX)))
-    headers = samples.groupBy("page").agg(F.concat_ws("\t", F.lit("clade_name\tNCBI_tax_id"), names).alias("line"))
-    lines = body.unionByName(headers, allowMissingColumns=True)
-    name = F.format_string("merged_abundance_%05d.txt", "page")
-    text_files.write_files(lines, folder, ["page"], ["clade_name"], name, F.col("line"))
+    cells = profiles.select("sample_id", "clade_name", "relative_abundance")
+    numbers = F.array_join(F.col("cells.relative_abundance").cast("array<string>"), "\t", "0")
+    clades = dense_rows(cells, samples, ["clade_name"], "sample_id")
+    body = clades.select(F.col("clade_name").alias("key"), _line("clade_name", F.lit("0"), numbers))
+    _write_table(samples.agg(_line(F.lit("clade_name\tNCBI_tax_id"), names)), body, folder, "merged_abundance", ".txt")
 
 
 def write_species_table(vectors: DataFrame, folder: str) -> None:
-    """Write a line per sample from its parallel arrays `species` and `abundances`, under a header of species."""
-    header = vectors.limit(1).select(F.concat_ws("\t", F.lit("sample_id"), "species")).scalar()
-    line = F.concat_ws("\t", "sample_id", F.col("abundances").cast("array<string>"))
-    parts = Ordering.of(vectors, [], ["sample_id"], SAMPLES_PER_FILE)
-    text_files.write_parts(vectors, folder, parts, F.lit("species"), ".abundance.tsv", line, header)
+    """Write `species.abundance.tsv`: a line per sample, from its parallel arrays `species` and `abundances`."""
+    header = vectors.limit(1).select(_line(F.lit("sample_id"), "species"))
+    numbers = F.col("abundances").cast("array<string>")
+    body = vectors.select(F.col("sample_id").alias("key"), _line("sample_id", numbers))
+    _write_table(header, body, folder, "species", ".abundance.tsv")

@@ -1,7 +1,5 @@
 """Taxonomic profile files: `#` lines, then clade, taxonomy id and percent abundance, separated by tabs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,53 +7,46 @@ from strandline.functions.values import parse_decimal
 from strandline.sources import text_files
 
 SUFFIX = "_profile.txt"
-CHUNK_FILES = f"*{text_files.CHUNK_MARK}*{SUFFIX}"
 
 
-def _read(spark: SparkSession, folder: str, pattern: str, keys: Sequence[Column]) -> DataFrame:
-    lines = spark.read.text(folder, pathGlobFilter=pattern)
-    cells = F.split("value", "\t")
+def _read(spark: SparkSession, folder: str) -> DataFrame:
+    lines, cells = text_files.scan_text(spark, folder, [SUFFIX]), F.split("value", "\t")
     return lines.where((F.col("value") != "") & ~F.col("value").startswith("#")).select(
-        *keys, cells[0].alias("clade_name"), parse_decimal(F.get(cells, 2)).alias("relative_abundance")
+        text_files.scanned_file_name().alias("file_name"),
+        cells[0].alias("clade_name"),
+        parse_decimal(F.get(cells, 2)).alias("relative_abundance"),
     )
 
 
-def _chunk_keys(file_name: Column) -> list[Column]:
-    sample = text_files.sample_in_name(file_name, text_files.CHUNK_MARK)
-    return [sample.alias("sample_id"), text_files.chunk_in_name(file_name).alias("chunk")]
-
-
 def read_chunk_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Every data row of the `<sample>_chunk_<n>_profile.txt` files. Unparsable abundances are null."""
-    return _read(spark, folder, CHUNK_FILES, _chunk_keys(text_files.scanned_file_name()))
+    name = F.col("file_name")
+    sample, chunk = text_files.sample_in_name(name, text_files.CHUNK_MARK), text_files.chunk_in_name(name)
+    rows = _read(spark, folder).where(name.contains(text_files.CHUNK_MARK))
+    return rows.select(sample.alias("sample_id"), chunk.alias("chunk"), "clade_name", "relative_abundance")
 
 
 def read_sample_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Every data row of the `<sample>_profile.txt` files."""
-    sample = text_files.sample_in_name(text_files.scanned_file_name(), SUFFIX)
-    return _read(spark, folder, f"*{SUFFIX}", [sample.alias("sample_id")])
-
-
-def profiled_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """The `sample_id` and `chunk` of every chunk profile in a folder."""
-    return text_files.list_files(spark, folder, CHUNK_FILES).select(*_chunk_keys(F.col("file_name")))
+    sample = text_files.sample_in_name(F.col("file_name"), SUFFIX)
+    return _read(spark, folder).select(sample.alias("sample_id"), "clade_name", "relative_abundance")
 
 
-def _write(profiles: DataFrame, folder: str, key: Sequence[str], stem: Column, origin: str) -> None:
+def _write(profiles: DataFrame, folder: str, stem: Column, origin: str) -> None:
     header = F.concat(
         F.lit(f"#strandline taxonomic profile\n#{origin}\n#SampleID\t"),
         stem,
         F.lit("\n#clade_name\tNCBI_tax_id\trelative_abundance"),
     )
     line = F.concat("clade_name", F.lit("\t0\t"), F.col("relative_abundance").cast("string"))
-    text_files.write_files(profiles, folder, key, ["clade_name"], F.concat(stem, F.lit(SUFFIX)), line, header)
+    text_files.write_files(profiles, folder, stem, SUFFIX, ["clade_name"], line, header, in_one_part=True)
 
 
 def write_chunk_profiles(profiles: DataFrame, folder: str) -> None:
     """Write one file per sample and chunk. A row with a null clade stands for a chunk without findings."""
-    _write(profiles, folder, ["sample_id", "chunk"], text_files.chunk_stem(), "percent abundance from marker hits")
+    _write(profiles, folder, text_files.chunk_stem(), "percent abundance from marker hits")
 
 
 def write_sample_profiles(profiles: DataFrame, folder: str) -> None:
     """Write one file per sample."""
-    _write(profiles, folder, ["sample_id"], text_files.sample_stem(), "percent abundance, mean over chunks")
+    _write(profiles, folder, text_files.sample_stem(), "percent abundance, mean over chunks")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.runtime import concurrently, spread
-from strandline.sources import fasta, fastq, profiles
+from strandline.sources import fasta, fastq, matrices, profiles
 from strandline.sources.delimited import read_delimited
 from strandline.sources.versions import resolve
 
 COLUMNS = {
     "run_manifest": "run_accession string, sample_title string, submitted_ftp string, fastq_ftp string",
     "seq_reads": "read_idx long, sample_id string, read_id string, seq string, qual string, sequenced_at timestamp_ntz",
+    "deep_reads": "read_idx long, sample_id string, seq string, qual string",
     "chunk_profiles": (
         "sample_id string, chunk long, clade_name string, ncbi_tax_id string, relative_abundance double, "
         "additional_species string, written_at timestamp_ntz"
@@ -67,14 +68,16 @@ _DELIMITED = {
 }
 _FOLDER_READERS = {
     ("seq_reads", "fastq"): fastq.read_fastq,
+    ("seq_reads", "any-fastq"): partial(fastq.read_fastq, with_plain=True),
     ("seq_reads", "records"): fastq.read_ingested,
     ("contigs", "fasta"): fasta.read_contigs,
     ("proteins", "fasta"): fasta.read_proteins,
     ("chunk_profiles", "profiles"): profiles.read_chunk_profiles,
+    ("chunk_profiles", "matrices"): matrices.read_matrix_profiles,
 }
 _FORMATS = {"parquet", *_DELIMITED, *(kind for _, kind in _FOLDER_READERS)}
 # Work on these is per letter, so even a small file is worth spreading over all cores.
-_SEQUENCE_TABLES = {"seq_reads", "contigs", "proteins"}
+_SEQUENCE_TABLES = {"seq_reads", "deep_reads", "contigs", "proteins"}
 
 
 def table_path(folder: str, table: str) -> str:
@@ -97,8 +100,9 @@ def read_table(spark: SparkSession, table: str, source: str) -> DataFrame:
     """Open a table from `[format:]path`.
 
     Any table may be `parquet` (the default), `tsv` or `csv`, or `multiline-tsv` or `multiline-csv` if cells hold
-    line breaks. Reads may also be a folder of `fastq` files or a table of ingested `records`, contigs and
-    proteins a folder of `fasta` files, and chunk profiles a folder of `profiles`.
+    line breaks. Reads may also be a folder of gzipped `fastq` files, of `any-fastq` whether gzipped or plain, or a
+    table of ingested `records`; contigs and proteins a folder of `fasta` files; and chunk profiles a folder of
+    `profiles` or of merged `matrices`.
     """
     kind, path = _locate(spark, source)
     if kind == "parquet":

@@ -1,29 +1,28 @@
-"""Folders of text files whose names carry the keys, as sequencing tools read and write them."""
-
-import gzip
-import os
-import uuid
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
-from urllib.parse import unquote
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+"""Folders of text files whose names carry the keys, as sequencing tools read and write them.
+
+Readers take plain files, and entries called `file=<name>`, which stand for the file `<name>`. Every output is written
+that way, whatever its size: as a folder `file=<name>` whose parts, joined in the order of their numbers, are the file.
+"""
+
+import logging
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from strandline.functions.arrays import unpack
 from strandline.operators.joins import lookup
-from strandline.operators.ordering import Ordering
-from strandline.operators.partials import fold_runs
-from strandline.runtime import task_count
+from strandline.runtime import materialize, task_count
 from strandline.sources import filesystem
 
-GZIP_LEVEL = 1
-CONCURRENT_RENAMES = 64
+log = logging.getLogger(__name__)
+
 CHUNK_MARK = "_chunk_"
+NAME_TAG = "file="
 _EMPTY_KEY = "%00"
+_PATH = "_metadata.file_path"
 
 
 def escape_name(key: Column) -> Column:
@@ -40,32 +39,53 @@ def unescape_name(name: Column) -> Column:
     return F.coalesce(F.when(name.contains("%"), decoded), name)
 
 
+def scanned_folder_name() -> Column:
+    """The name of the folder that holds the file from which a row of a file scan comes."""
+    return unescape_name(F.substring_index(F.substring_index(_PATH, "/", -2), "/", 1))
+
+
+def _is_part() -> Column:
+    return F.substring_index(_PATH, "/", -2).startswith(NAME_TAG)
+
+
 def scanned_file_name() -> Column:
-    """The name of the file that a row of a file scan comes from."""
-    return unescape_name(F.col("_metadata.file_name"))
+    """The name of the file that a row of a file scan belongs to."""
+    entry = F.when(_is_part(), scanned_folder_name()).otherwise(unescape_name(F.col("_metadata.file_name")))
+    return F.when(entry.startswith(NAME_TAG), unescape_name(F.substr(entry, F.lit(len(NAME_TAG) + 1)))).otherwise(entry)
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The `file_name` of every matching file that is not empty. No content is read."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
-    return files.select(scanned_file_name().alias("file_name"))
+def scanned_part() -> Column:
+    """The number of the part that a row comes from, padded so that parts sort in order. Null in a plain file."""
+    number = F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1)
+    return F.when(_is_part(), F.lpad(number, 10, "0"))
 
 
-def file_heads(spark: SparkSession, folder: str, pattern: str, n_bytes: int) -> DataFrame:
-    """`list_files` with each file's first bytes as `head`. On mounted storage no more than these is read."""
-    mounted = filesystem.mounted_path(spark, folder)
+def scan_files(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    folder: str,
+    suffixes: Sequence[str] = ("",),
+    nested_name: str | None = None,
+) -> DataFrame:
+    """Load a folder's files that have one of the suffixes, and the file `nested_name` of each of its subfolders.
 
-    def read_head(name: str) -> bytes:
-        with open(Path(mounted, name), "rb") as file:
-            return file.read(n_bytes)
+    Other files are never opened. Spark cannot read names that start with `_` or `.`, so those are reported.
+    """
+    unseen = filesystem.matching(spark, f"{folder}/[_.]*")
+    if hidden := [path for path in unseen if path.endswith(tuple(suffixes)) and not path.endswith("/_SUCCESS")]:
+        log.warning("skipping %d hidden files such as %s; put %s before their names", len(hidden), hidden[0], NAME_TAG)
+    depth = filesystem.qualified(spark, folder).count("/") + 1
+    entry, subentry = (F.substring_index(_PATH, "/", depth + steps) for steps in (1, 2))
+    has_suffix = reduce(or_, [entry.endswith(suffix) for suffix in suffixes])
+    wanted = has_suffix & ((entry == F.col(_PATH)) | (subentry == F.col(_PATH)) & _is_part())
+    if nested_name:
+        wanted |= subentry.endswith(f"/{nested_name}")
+    return reader.load(folder, recursiveFileLookup=True).where(wanted)
 
-    @F.arrow_udf("binary")
-    def head_of(names: pa.Array) -> pa.Array:
-        return pa.array([read_head(name) for name in names.to_pylist()], pa.binary())
 
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
-    head = head_of("file_name") if mounted else F.substring("content", 1, n_bytes)
-    return files.withColumn("file_name", scanned_file_name()).select("file_name", head.alias("head"))
+def scan_text(spark: SparkSession, folder: str, suffixes: Sequence[str] = ("",), **options: str) -> DataFrame:
+    """`scan_files` with a row per line."""
+    return scan_files(spark, spark.read.format("text").options(**options), folder, suffixes)
 
 
 def sample_in_name(file_name: Column, delimiter: str = ".") -> Column:
@@ -89,21 +109,24 @@ def chunk_stem() -> Column:
     return F.concat(sample_stem(), F.lit(CHUNK_MARK), F.col("chunk"))
 
 
-def with_row_position(scan: DataFrame, name: str, per_file: bool = True) -> DataFrame:
+def with_row_position(scan: DataFrame, name: str, per_file: bool = True, file_name: Column | None = None) -> DataFrame:
     """Number the rows of a file scan from 1 in file order, without shuffling them, and add `file_name`.
 
-    Each split is numbered where it is read and then offset by the row counts of the splits before it.
+    Each split is numbered where it is read and then offset by the row counts of the splits before it. Splits change
+    with the number of executors, so the scan is stored once, and both the offsets and the rows come from that copy.
     """
-    split = ["_path", "_start"]
-    rows = scan.select(
-        "*",
-        scanned_file_name().alias("file_name"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"),
+    split = ["file_name", "_part", "_start"]
+    rows = materialize(
+        scan.select(
+            "*",
+            (scanned_file_name() if file_name is None else file_name).alias("file_name"),
+            F.coalesce(scanned_part(), F.xxhash64(_PATH).cast("string")).alias("_part"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_id"),
+        )
     )
     splits = rows.groupBy(*split).agg(F.max("_id").alias("_last_id"), F.count("*").alias("_n"))
-    rows_so_far = F.sum("_n").over(Window.partitionBy(*(["_path"] if per_file else [])).orderBy(*split))
+    rows_so_far = F.sum("_n").over(Window.partitionBy(*(["file_name"] if per_file else [])).orderBy(*split))
     shifts = splits.select(*split, (rows_so_far - F.col("_last_id")).alias("_shift"))
     return lookup(rows, shifts, split).select(*scan.columns, "file_name", (F.col("_id") + F.col("_shift")).alias(name))
 
@@ -111,82 +134,33 @@ def with_row_position(scan: DataFrame, name: str, per_file: bool = True) -> Data
 def write_files(
     rows: DataFrame,
     folder: str,
-    key: Sequence[str],
+    stem: Column,
+    suffix: str,
     order: Sequence[str],
-    name: Column,
     text: Column,
     header: Column | None = None,
-    compress: bool = False,
+    in_one_part: bool = False,
 ) -> None:
-    """Write one file per `key`, called `name`, that holds `header` and then each row's `text` in `order`.
+    """Write the files `<stem><suffix>` to a new folder. Each holds its `header` and then its rows' `text` in `order`.
 
-    Rows with null text write nothing, which allows for files with a header alone. Each file appears under its
-    name only when it is complete. One task writes a file, so use `write_parts` unless a key is bounded.
+    Rows with null text write nothing, which allows for files with a header alone. A `.gz` suffix compresses every
+    part, and joined gzip parts are a gzip file too. Rows are dealt to tasks by range, so a large file is shared among
+    many; `in_one_part` gives each file to one task instead, and is only for files of bounded size.
     """
-    spark = rows.sparkSession
-    body = F.col("_text")
+    name = F.concat(stem, F.lit(suffix)).alias("file")
+    places = [f"place_{index}" for index in range(len(order))]
+    lines = rows.select(name, text, F.lit(True), *order).toDF("file", "text", "is_body", *places)
     if header is not None:
-        is_first = F.row_number().over(Window.partitionBy(*key).orderBy(*order)) == 1
-        body = F.when(is_first, F.concat_ws("\n", header, body)).otherwise(body)
-    routed = rows.select(*key, *order, text.alias("_text")).repartition(task_count(spark), *key)
-    lines = routed.withColumn("_text", body).dropna(subset=["_text"]).withColumn("_name", name)
-    filesystem.make_folder(spark, folder)
-    if mounted := filesystem.mounted_path(spark, folder):
-        _write_from_tasks(lines.sortWithinPartitions(*key, *order).select("_name", "_text"), mounted, compress)
-    else:
-        _write_and_rename(lines.sortWithinPartitions("_name", *order).select("_name", "_text"), folder, compress)
-
-
-def write_parts(
-    rows: DataFrame, folder: str, parts: Ordering, stem: Column, suffix: str, text: Column, header: Column | None = None
-) -> None:
-    """Write `<stem><suffix>` per group of `parts`. A large group goes on in `<stem>.part00001<suffix>` and so on.
-
-    Each part is written by its own task, and the parts in name order hold the group's rows in order.
-    """
-    order = {f"_order_{index}": part for index, part in enumerate(parts.order)}
-    numbered = parts.with_part(rows, "_part").withColumns(order)
-    part = F.when(F.col("_part") > 0, F.format_string(".part%05d", "_part")).otherwise("")
-    name = F.concat(stem, part, F.lit(suffix))
-    write_files(numbered, folder, [*parts.group, "_part"], list(order), name, text, header, suffix.endswith(".gz"))
+        lines = lines.unionByName(rows.select(name, header.alias("text")).distinct(), allowMissingColumns=True)
+    n_tasks, position = task_count(rows.sparkSession), ["file", "is_body", *places]
+    lines = lines.dropna(subset=["text"])
+    dealt = lines.repartition(n_tasks, "file") if in_one_part else lines.repartitionByRange(n_tasks, *position)
+    writer = dealt.sortWithinPartitions(*position).select("file", "text").write.partitionBy("file")
+    writer.option("maxRecordsPerFile", 0).text(folder, "gzip" if suffix.endswith(".gz") else "none")
 
 
 def write_by_sample(
     rows: DataFrame, folder: str, order: Sequence[str], suffix: str, text: Column, header: Column | None = None
 ) -> None:
-    """`write_parts` per sample, or per sample and chunk if the rows have a `chunk`."""
-    key, stem = (["sample_id", "chunk"], chunk_stem()) if "chunk" in rows.columns else (["sample_id"], sample_stem())
-    write_parts(rows, folder, Ordering.of(rows, key, order), stem, suffix, text, header)
-
-
-def _write_from_tasks(lines: DataFrame, folder: str, compress: bool) -> None:
-    """On mounted storage each task renames its own files into place; a retry writes the same content again."""
-
-    def write(key: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        if os.sep in key["_name"]:
-            raise ValueError(f"{key['_name']} is not a plain file name")
-        draft = Path(folder, f".{uuid.uuid4().hex}")
-        try:
-            with gzip.open(draft, "wb", GZIP_LEVEL) if compress else open(draft, "wb") as file:
-                for batch in batches:
-                    file.write(unpack(batch["_text"], np.uint8).data)
-            draft.rename(Path(folder, key["_name"]))
-        finally:
-            draft.unlink(missing_ok=True)
-        yield {"written": [True]}
-
-    terminated = lines.withColumn("_text", F.concat("_text", F.lit("\n")))
-    fold_runs(terminated, ["_name"], write, "written boolean").write.format("noop").mode("append").save()
-
-
-def _write_and_rename(lines: DataFrame, folder: str, compress: bool) -> None:
-    """Elsewhere Spark's writer commits one file per name to a hidden folder, from which they move into place."""
-    spark = lines.sparkSession
-
-    def move(path: str) -> None:
-        name = unquote(path.split("/")[-2].removeprefix("_name="))
-        filesystem.rename(spark, path, f"{folder}/{name}")
-
-    with filesystem.staging_folder(spark, folder) as staging, ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
-        lines.write.partitionBy("_name").option("maxRecordsPerFile", 0).text(staging, "gzip" if compress else "none")
-        list(pool.map(move, filesystem.matching(spark, f"{staging}/_name=*/part-*")))
+    """`write_files` per sample, or per sample and chunk if the rows have a `chunk`."""
+    write_files(rows, folder, chunk_stem() if "chunk" in rows.columns else sample_stem(), suffix, order, text, header)

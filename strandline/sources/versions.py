@@ -56,9 +56,12 @@ def finished_versions(spark: SparkSession, folder: str) -> list[Version]:
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str, label: str = "run") -> Iterator[str]:
-    """Yield the path of the next version, and mark it as finished if the block succeeds."""
-    number = max((number for _, number in _begun(spark, folder)), default=0) + 1
+def new_version(spark: SparkSession, folder: str, label: str = "run", number: int | None = None) -> Iterator[str]:
+    """Yield the path of the next version, and mark it as finished if the block succeeds.
+
+    A writer that knows the `number` after the newest finished version saves the listing of all earlier ones.
+    """
+    number = number or max((begun for _, begun in _begun(spark, folder)), default=0) + 1
     path = f"{folder}/version={number:08d}-{uuid.uuid4().hex[:8]}"
     yield path
     filesystem.touch(spark, f"{path}/{_MARKER}{quote(label, safe='')}")

@@ -24,7 +24,7 @@ def ingest_fastq(spark: SparkSession, fastq_folder: str, out: str, pace: Pace =
     Appends to `table`, by sample: sound records under `area=reads`, and damaged ones with their lines and
     status under `area=quarantine`. Other jobs read the sound ones as `records:<out>/table`.
     """
-    records = read_fastq_records(pace.reader(spark), fastq_folder)
+    records = read_fastq_records(spark, fastq_folder, stream=pace.reader(spark))
     return append_rows(records.select("*", _area(F.col("status") == "ok")), out, ["area", "sample_id"], pace)
 
 
@@ -59,12 +59,12 @@ def stream_species(spark: SparkSession, reads: str, markers: str, out: str, pace
     table = KeyedTable(spark, f"{out}/table", "sample_id string, clade_name string, n_reads long, batch_id long", key)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        hits = materialize(clade_hits(matcher.match(spread(batch), "read_idx"), genes, ["sample_id"]).dropna())
+        hits = materialize(clade_hits(matcher.hits(spread(batch)), genes, ["sample_id"]))
         stored = table.read(among=hits.select(key)).withColumnRenamed("n_reads", "n_stored")
         pending = hits.join(stored, key, "left").where(~F.col("batch_id").eqNullSafe(batch_id))
         n_reads = F.col("n_reads") + F.zeroifnull("n_stored")
         table.upsert(pending.withColumns({"n_reads": n_reads, "batch_id": F.lit(batch_id)}))
 
-    stream = arriving(spark, "seq_reads", reads, pace).select("read_idx", "sample_id", "seq")
+    stream = arriving(spark, "seq_reads", reads, pace).select("sample_id", "seq")
     run(spark, stream.writeStream.foreachBatch(add_batch), out, pace)
     return with_abundance(table.read().drop("batch_id"), genes, ["sample_id"])

@@ -31,6 +31,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def study() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -50,9 +52,10 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 7)
     monkeypatch.setattr(chunks, "SPAN_BITS", 4)
-    monkeypatch.setattr(fastq, "READS_PER_PART", 20)
+    monkeypatch.setattr(fastq, "RECORDS_PER_BLOCK", 20)
     monkeypatch.setattr(matching, "MAX_BROADCAST_LETTERS", 0)
-    monkeypatch.setattr(matching, "COMMON_FACTOR", 2)
+    monkeypatch.setattr(matching, "LETTERS_PER_SHARD", 500)
+    monkeypatch.setattr(matching, "LETTERS_PER_BLOCK", 3000)
     monkeypatch.setattr(kmer_counts, "BASES_PER_BUCKET", 2000)
     monkeypatch.setattr(unitigs, "PATH_BASES_PER_BUCKET", 4000)
     monkeypatch.setattr(tiles, "ITEMS_PER_BLOCK", 5)

@@ -1,5 +1,6 @@
 """Building small input tables and comparing results."""
 
+import gzip
 import math
 import random
 from collections.abc import Iterable
@@ -45,13 +46,22 @@ def run_sql(study: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(study).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def latest(spark, out: Path | str, name: str) -> Path:
     return Path(resolve(spark, f"{out}/latest/{name}").removeprefix("file:"))
 
 
+def written_files(folder: Path) -> dict[str, str]:
+    """The text of each file of an output folder, joined from its parts."""
+    files = {}
+    for path in sorted(folder.glob("file=*")):
+        data = b"".join(part.read_bytes() for part in sorted(path.glob("part-*")))
+        files[path.name.removeprefix("file=")] = (gzip.decompress(data) if path.suffix == ".gz" else data).decode()
+    return files
+
+
 def latest_table(spark, out: Path | str, name: str) -> DataFrame:
     return spark.read.parquet(str(latest(spark, out, name)))
 

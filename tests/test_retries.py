@@ -1,6 +1,5 @@
 """Jobs give the same rows and files when tasks die midway and are run again."""
 
-import gzip
 from collections import defaultdict
 
 import pytest
@@ -8,11 +7,13 @@ from pyspark import TaskContext
 
 from strandline.jobs import reads
 from strandline.operators import partials
+from strandline.operators.read_quality import usable_reads
 from strandline.plans import functional, profiling, statistics
 from strandline.plans.reads import CLEAN_FASTQ_SQL
-from strandline.sources.tables import table_path
+from strandline.sources import fastq
+from strandline.sources.tables import load
 from tests import brute_force
-from tests.support import assert_same_rows, latest, run_sql, stored_rows, tuples
+from tests.support import assert_same_rows, latest, run_sql, stored_rows, tuples, written_files
 
 
 @pytest.fixture
@@ -33,12 +34,12 @@ def dying_tasks(monkeypatch, tmp_path_factory):
 
 
 def test_fastq_files_hold_every_read_once_and_in_order(spark, study, tmp_path, dying_tasks):
-    reads.clean_reads(spark, table_path(study, "seq_reads"), str(tmp_path))
+    fastq.write_fastq(usable_reads(load(spark, study, "seq_reads")), f"{tmp_path}/raw")
+    reads.clean_reads(spark, f"fastq:{tmp_path}/raw", str(tmp_path))
     expected = defaultdict(str)
     for _, sample, read_id, seq, qual in sorted(tuples(run_sql(study, CLEAN_FASTQ_SQL))):
         expected[f"{sample}.fastq.gz"] += f"@{read_id}\n{seq}\n+\n{qual}\n"
-    files = latest(spark, tmp_path, "fastq").iterdir()
-    assert {path.name: gzip.decompress(path.read_bytes()).decode() for path in files} == expected
+    assert written_files(latest(spark, tmp_path, "fastq")) == expected
 
 
 @pytest.mark.parametrize(

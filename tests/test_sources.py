@@ -4,20 +4,16 @@ import gzip
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from strandline.sources import fasta, fastq, filesystem, matrices, profiles
+from strandline.runtime import shared_folder, working_tables
+from strandline.sources import fasta, fastq, filesystem, matrices, profiles, text_files
 from strandline.sources.delimited import read_delimited, write_delimited
 from strandline.sources.keyed_table import KeyedTable
 from strandline.sources.tables import CLINVAR_HEADINGS, load, read_table
 from strandline.sources.versions import finished_versions, new_version, resolve
 from tests.awkward_study import ODD_SAMPLE
-from tests.support import assert_same_rows, random_text, reads_frame, tuples
-
-
-@pytest.fixture(params=["mounted", "object_store"])
-def any_storage(request, monkeypatch):
-    if request.param == "object_store":
-        monkeypatch.setattr(filesystem, "mounted_path", lambda *_: None)
+from tests.support import assert_same_rows, random_text, reads_frame, tuples, written_files
 
 
 @pytest.fixture
@@ -30,25 +26,27 @@ def tiny_splits(spark):
         spark.conf.unset(name)
 
 
-def test_fastq_reads_back_in_order(spark, tmp_path, any_storage, tiny_limits):
+def test_fastq_reads_back_in_order(spark, tmp_path, any_limits):
     rng = random.Random(0)
     reads = reads_frame(spark, {"deep": [random_text(rng, 9) for _ in range(90)], ODD_SAMPLE: [("AC", "@+"), ("", "")]})
-    fastq.write_fastq(reads, str(tmp_path))
-    fastq.require_compressed(spark, str(tmp_path))
-    assert len(list(tmp_path.glob("deep*.fastq.gz"))) > 2
+    fastq.write_fastq(reads, f"{tmp_path}/out")
+    fastq.require_compressed(spark, f"{tmp_path}/out")
+    assert len(list(tmp_path.glob("out/file=deep.fastq.gz/part-*"))) > 2
+    assert written_files(tmp_path / "out")["deep.fastq.gz"].splitlines()[::4] == [f"@read {i}" for i in range(90)]
 
     def in_order(rows):
         return tuples(rows.orderBy("sample_id", "read_idx").select("sample_id", "read_id", "seq", "qual"))
 
-    assert in_order(read_table(spark, "seq_reads", f"fastq:{tmp_path}")) == in_order(reads)
+    assert in_order(read_table(spark, "seq_reads", f"fastq:{tmp_path}/out")) == in_order(reads)
 
 
-def test_fastq_records_are_judged_by_position(spark, tmp_path, tiny_splits):
+@pytest.mark.parametrize(("suffix", "encode"), [(".gz", gzip.compress), ("", bytes)])
+def test_fastq_records_are_judged_by_position(spark, tmp_path, tiny_splits, suffix, encode):
     text = "@a\r\nAC\r\n+a\r\n@+\r\nb\nA\n+\nI\n@c\nA\n-\nI\n@d\nAC\n+\nI\n@e\nAC\n+\nI\r\r\n@f\n\n+\n\n@g\nA"
-    (tmp_path / "S1.clean.fastq.gz").write_bytes(gzip.compress(text.encode()))
+    (tmp_path / f"S1.clean.fastq{suffix}").write_bytes(encode(text.encode()))
     (tmp_path / "S2.fastq.gz").write_bytes(gzip.compress(b"@h\nA\n+\n\xff\n"))
     (tmp_path / "S1.fastq.gz.html").write_text("<p>")
-    records = fastq.read_fastq_records(spark.read, str(tmp_path)).drop("file_name")
+    records = fastq.read_fastq_records(spark, str(tmp_path), with_plain=True).drop("file_name")
     assert_same_rows(
         records,
         [
@@ -64,19 +62,40 @@ def test_fastq_records_are_judged_by_position(spark, tmp_path, tiny_splits):
     )
 
 
-def test_plain_text_under_a_gzip_name_is_refused(spark, tmp_path, any_storage):
+def test_plain_fastq_is_read_across_splits_but_only_if_asked(spark, tmp_path, tiny_splits):
+    (tmp_path / "S.fastq").write_text("".join(f"@{i}\nACGT\n+\n@@@@\n" for i in range(200)))
+    reads = read_table(spark, "seq_reads", f"any-fastq:{tmp_path}").orderBy("read_idx")
+    assert tuples(reads.select("read_id", "qual")) == [(str(i), "@@@@") for i in range(200)]
+    assert read_table(spark, "seq_reads", f"fastq:{tmp_path}").isEmpty()
+
+
+def test_a_deep_gzip_file_is_shared_among_tasks(spark, tmp_path, tiny_limits):
+    (tmp_path / "S.fastq.gz").write_bytes(gzip.compress(b"@a\nA\n+\nI\n" * 400))
+    assert fastq.read_fastq_records(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_hidden_files_are_reported_and_tagged_ones_read(spark, tmp_path, caplog):
+    (tmp_path / "old").mkdir()
+    for name in ("_A.fastq.gz", "file=_B.fastq.gz", "old/C.fastq.gz"):
+        (tmp_path / name).write_bytes(gzip.compress(b"@a\nA\n+\nI\n"))
+    (tmp_path / "notes.gz").write_text("not gzip")
+    assert tuples(fastq.read_fastq_records(spark, str(tmp_path)).select("file_name")) == [("_B.fastq.gz",)]
+    assert "_A.fastq.gz" in caplog.text
+
+
+def test_plain_text_under_a_gzip_name_is_refused(spark, tmp_path):
     (tmp_path / "S_chunk_1.fastq.gz").write_text("@a\nA\n+\nI\n")
     with pytest.raises(ValueError, match="S_chunk_1"):
         fastq.require_compressed(spark, str(tmp_path))
 
 
-def test_fasta_reads_back(spark, awkward_study, tmp_path, any_storage, tiny_splits):
+def test_fasta_reads_back(spark, awkward_study, tmp_path, tiny_splits):
     contigs = load(spark, awkward_study, "contigs")
     header = fasta.header_with_id("contig_id", "contig_name")
-    fasta.write_fasta(contigs, str(tmp_path), fasta.CONTIG_SUFFIX, header, ["contig_id"])
-    (tmp_path / "notes.txt").write_text(">not a contig\n")
-    assert max(len(line) for path in tmp_path.glob("*.fa") for line in path.read_text().splitlines()) == 60
-    assert_same_rows(fasta.read_contigs(spark, str(tmp_path)), contigs.replace("", None, ["seq"]))
+    fasta.write_fasta(contigs, f"{tmp_path}/out", fasta.CONTIG_SUFFIX, header, ["contig_id"])
+    (tmp_path / "out/notes.txt").write_text(">not a contig\n")
+    assert max(len(line) for text in written_files(tmp_path / "out").values() for line in text.splitlines()) == 60
+    assert_same_rows(fasta.read_contigs(spark, f"{tmp_path}/out"), contigs.replace("", None, ["seq"]))
 
 
 def test_fasta_from_other_tools_gets_distinct_ids(spark, tmp_path):
@@ -84,7 +103,16 @@ def test_fasta_from_other_tools_gets_distinct_ids(spark, tmp_path):
     proteins = fasta.read_proteins(spark, str(tmp_path))
     expected = [("S1", 0, "k_1 # 2", "MKV*"), ("S1", 0, "k_1 # 2", "MA"), ("S1", 0, "k_2", None)]
     assert_same_rows(proteins.drop("protein_id"), expected)
-    assert proteins.select("protein_id").distinct().count() == 3
+    (tmp_path / "S2.faa").write_text(">id=0 a\nM\n>id=1 b\nM\n")
+    assert fasta.read_proteins(spark, str(tmp_path)).select("protein_id").distinct().count() == 5
+
+
+@pytest.mark.parametrize("path", ["", "/*", "/*/final.contigs.fa"])
+def test_contigs_in_an_assemblers_folders(spark, tmp_path, path):
+    (tmp_path / "S.1_chunk_3/drafts").mkdir(parents=True)
+    for name in ("final.contigs.fa", "drafts/k21.contigs.fa"):
+        (tmp_path / "S.1_chunk_3" / name).write_text(">k1 len=2\nAC\n")
+    assert tuples(fasta.read_contigs(spark, f"{tmp_path}{path}").drop("contig_id")) == [("S.1", 3, "k1 len=2", "AC")]
 
 
 def test_chunk_profiles_keep_their_first_row(spark, tmp_path):
@@ -94,28 +122,44 @@ def test_chunk_profiles_keep_their_first_row(spark, tmp_path):
     assert_same_rows(profiles.read_chunk_profiles(spark, str(tmp_path)), expected)
 
 
-def test_sample_profiles_read_back_exactly(spark, tmp_path, any_storage):
+def test_sample_profiles_read_back_exactly(spark, tmp_path):
     rows = [("S1", "k__B", 1 / 3), ("S1", "k__A", 1e-9), (ODD_SAMPLE, "k__é", 0.0)]
     frame = spark.createDataFrame(rows, "sample_id string, clade_name string, relative_abundance double")
-    profiles.write_sample_profiles(frame, str(tmp_path))
-    lines = (tmp_path / "S1_profile.txt").read_text().splitlines()
+    profiles.write_sample_profiles(frame, f"{tmp_path}/out")
+    lines = written_files(tmp_path / "out")["S1_profile.txt"].splitlines()
     assert [line[0] for line in lines] == list("####kk") and lines[4].split("\t")[:2] == ["k__A", "0"]
-    assert sorted(tuples(profiles.read_sample_profiles(spark, str(tmp_path)))) == sorted(rows)
+    assert sorted(tuples(profiles.read_sample_profiles(spark, f"{tmp_path}/out"))) == sorted(rows)
 
 
-@pytest.mark.parametrize(("samples_per_file", "n_files"), [(2, 3), (100, 1)])
-def test_matrix_reads_back(spark, tmp_path, samples_per_file, n_files):
+def test_matrix_reads_back(spark, tmp_path, any_limits):
     values = {(f"S{i}", f"k__{j}"): (i + j) / 7 for i in range(5) for j in range(i + 1)}
     rows = [(*cell, value) for cell, value in values.items()]
     frame = spark.createDataFrame(rows, "sample_id string, clade_name string, relative_abundance double")
-    matrices.write_abundance_matrix(frame, str(tmp_path), samples_per_file)
-    assert len(list(tmp_path.glob("*.txt"))) == n_files
-    cells = matrices.read_abundance_matrices(spark, str(tmp_path)).select(frame.columns)
+    matrices.write_abundance_matrix(frame, f"{tmp_path}/out")
+    cells = read_table(spark, "chunk_profiles", f"matrices:{tmp_path}/out").select(frame.columns)
     assert_same_rows(
         cells, [(f"S{i}", f"k__{j}", values.get((f"S{i}", f"k__{j}"), 0.0)) for i in range(5) for j in range(5)]
     )
 
 
+def test_every_matrix_line_holds_every_sample_of_a_large_cohort(spark, tmp_path):
+    cells = spark.range(25_000).selectExpr("'S' || id sample_id", "'k__' || id % 3 clade_name", "1d relative_abundance")
+    matrices.write_abundance_matrix(cells, f"{tmp_path}/out")
+    (text,) = written_files(tmp_path / "out").values()
+    lines = [line.split("\t") for line in text.splitlines()]
+    assert [line[0] for line in lines] == ["clade_name", "k__0", "k__1", "k__2"]
+    assert set(map(len, lines)) == {25_002}
+
+
+@pytest.mark.parametrize("split_sizes", [(300, 5000), (5000, 300)])
+def test_rows_keep_their_numbers_when_the_splits_change(spark, tmp_path, tiny_splits, split_sizes):
+    (tmp_path / "a.txt").write_text("".join(f"{i}\n" for i in range(1, 2001)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_sizes[0])
+    numbered = text_files.with_row_position(text_files.scan_text(spark, str(tmp_path)), "line_no")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_sizes[1])
+    assert_same_rows(numbered, [(str(i), "a.txt", i) for i in range(1, 2001)])
+
+
 def test_matrix_lines_are_numbered_across_splits(spark, tmp_path, tiny_splits):
     body = [f"k__{i}\tnote\t {i}.5 \tNA\textra" for i in range(4, 90)]
     (tmp_path / "a.txt").write_text("\n".join(["#x\ty", "", "profile\tnotes\tS_1_profile\tprofile", *body, "short"]))
@@ -166,3 +210,21 @@ def test_keyed_table_replaces_whole_keys_across_snapshots(spark, tmp_path):
         table.upsert(spark.createDataFrame([(k, v) for k, values in change.items() for v in values], table.columns))
         expected |= change
         assert_same_rows(table.read(), [(key, value) for key, values in expected.items() for value in values])
+    assert_same_rows(KeyedTable.open(spark, str(tmp_path), ["key"]).read(), table.read())
+
+
+def test_a_writer_lists_its_versions_only_once(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"], snapshot_every=2)
+    table.upsert(spark.range(1))
+    monkeypatch.setattr(filesystem, "matching", lambda *_: pytest.fail("listed again"))
+    for n in (2, 3, 4):
+        table.upsert(spark.range(n))
+    assert table.read().count() == 4
+
+
+def test_working_tables_go_with_their_block(spark):
+    with working_tables(spark) as store:
+        files = store(spark.range(3)).inputFiles()
+        assert all(filesystem.is_file(spark, path) for path in files)
+    assert not any(filesystem.is_file(spark, path) for path in files)
+    assert filesystem.matching(spark, shared_folder(spark))
