@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +21,7 @@ JOBS = (
     read_streams.ingest_fastq,
     reads.report_quality,
     reads.clean_reads,
+    reads.preprocess_uploads,
     reads.split_reads,
     profiles.profile_taxa,
     profiles.merge_profiles,
@@ -30,6 +31,7 @@ JOBS = (
     community.export_heatmap,
     community.export_species_table,
     community.find_differential_species,
+    community.analyze_matrices,
     community.compare_communities,
     community.community_workflow,
     updates.update_profiles,
@@ -37,8 +39,11 @@ JOBS = (
     functional.assemble_contigs,
     functional.predict_proteins,
     functional.annotate_proteins,
+    functional.annotate_assemblies,
+    functional.find_species_functions,
     functional.functional_workflow,
     variants.prepare_variants,
+    variants.rank_phenotypes,
     variants.encode_variants,
     variants.sweep_tree_counts,
     variants.compare_classifiers,
@@ -83,11 +88,11 @@ def _plan_list() -> str:
     return "\n".join(["plans:", *entries])
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(program: str, description: str, jobs: Sequence[Callable]) -> argparse.ArgumentParser:
     """A parser whose commands, flags and help come from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="strandline", description="Metagenomics and variant analytics on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in JOBS:
+    for job in jobs:
         text = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
@@ -116,11 +121,16 @@ def _argument(parameter: inspect.Parameter, flags: dict) -> object:
     return flags[parameter.name]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    flags = vars(build_parser().parse_args(arguments))
+def run(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    """Start a session and run the job that the arguments name."""
+    flags = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("strandline").setLevel(logging.INFO)
     job, settings = flags["job"], SESSION_DEFAULTS | dict(flags["conf"])
     spark = SparkSession.builder.appName(f"strandline {job.__name__}").config(map=settings).getOrCreate()
     job(spark, **{parameter.name: _argument(parameter, flags) for parameter in _parameters(job)})
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one of JOBS."""
+    run(build_parser("strandline", "Metagenomics and variant analytics on Spark.", JOBS), arguments)

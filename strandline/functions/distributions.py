@@ -25,6 +25,12 @@ def t_two_sided(t: Column, df: Column) -> Column:
     return f_upper_tail(t * t, F.lit(1.0), df)
 
 
+def normal_two_sided(z: Column) -> Column:
+    """P(|Z| >= |z|) under the standard normal distribution; null where `z` is."""
+    tail = F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), F.abs(z) / 2**0.5)
+    return F.when(z.isNotNull(), tail.cast("double"))
+
+
 def unless_noise(deviation_squares: Column, value_squares: Column) -> Column:
     """A sum of squared deviations, or null if the values do not really vary."""
     return F.when(deviation_squares > NOISE_SHARE * value_squares, deviation_squares)

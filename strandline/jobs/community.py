@@ -16,14 +16,14 @@ from strandline.operators.abundance import (
     species_vectors,
 )
 from strandline.operators.chunks import READS_PER_CHUNK, assign_chunks
-from strandline.operators.cleaning import CleaningRules, cleaning_report, kept_reads, screen_reads
+from strandline.operators.cleaning import CleaningRules, cleaning_report, kept_reads, screen_reads, store_screened
 from strandline.operators.cohort import titled_only, with_title
 from strandline.operators.distances import bray_curtis, communities
 from strandline.operators.ordination import coordinates, explained_variance, principal_axes
 from strandline.operators.permanova import PERMUTATIONS, permanova
 from strandline.operators.read_quality import quality_report
 from strandline.operators.taxonomy import profile_chunks
-from strandline.runtime import concurrently, materialize, materialize_as_table
+from strandline.runtime import concurrently, materialize, working_tables
 from strandline.sources import matrices, profiles
 from strandline.sources.tables import read_table, source_digest, store, store_all
 from strandline.sources.versions import new_version
@@ -36,18 +36,22 @@ def read_abundance(spark: SparkSession, chunk_profiles: str) -> DataFrame:
     return species_abundance(sample_profiles(read_table(spark, "chunk_profiles", chunk_profiles)))
 
 
+def _without_condition(profiled: DataFrame, runs: DataFrame) -> DataFrame:
+    return with_title(profiled.select("sample_id").distinct(), runs).where(F.isnull("sample_title")).select("sample_id")
+
+
 def export_observations(spark: SparkSession, chunk_profiles: str, manifest: str, out: str) -> DataFrame:
     """Make the long table of every species in every sample that has a condition.
 
     Writes `observations` and `samples_without_condition`.
     """
     runs = read_table(spark, "run_manifest", manifest)
-    profiled = read_table(spark, "chunk_profiles", chunk_profiles).select("sample_id").distinct()
+    profiled = read_table(spark, "chunk_profiles", chunk_profiles)
     with new_version(spark, out) as folder:
         return store_all(
             folder,
             observations=observations(read_abundance(spark, chunk_profiles), runs),
-            samples_without_condition=with_title(profiled, runs).where(F.isnull("sample_title")).select("sample_id"),
+            samples_without_condition=_without_condition(profiled, runs),
         )["observations"]
 
 
@@ -92,6 +96,32 @@ def find_differential_species(
         return _write_models(abundance, runs, folder, alpha)
 
 
+def analyze_matrices(
+    spark: SparkSession, matrix_folder: str, manifest: str, out: str, alpha: float = linear_model.SIGNIFICANCE
+) -> DataFrame:
+    """Run the species analysis on a folder of merged abundance tables, which together form one study.
+
+    Writes `samples_without_condition`, `observations`, the `heatmap` cells, both models' `coefficients` and `fit`,
+    `significant_species`, and a `summary` of every species per condition with its term in the log model.
+    """
+    runs = read_table(spark, "run_manifest", manifest)
+    cells = read_table(spark, "chunk_profiles", f"matrices:{matrix_folder}")
+    abundance = species_abundance(sample_profiles(cells))
+    with new_version(spark, out) as folder:
+        concurrently(
+            spark,
+            lambda: _write_models(abundance, runs, folder, alpha),
+            lambda: store(_without_condition(cells, runs), f"{folder}/samples_without_condition"),
+            lambda: store(observations(abundance, runs), f"{folder}/observations"),
+            lambda: store(heatmap_cells(abundance, runs), f"{folder}/heatmap"),
+        )
+        terms = spark.read.parquet(f"{folder}/coefficients").where(F.col("response") == linear_model.LOGGED)
+        terms = terms.select("species", "estimate", "p_value")
+        summary = species_summary(abundance, runs).join(terms, "species", "left")
+        is_significant = F.coalesce(F.col("p_value") <= alpha, F.lit(False))
+        return store(summary.withColumn("is_significant", is_significant), f"{folder}/summary")
+
+
 def _write_comparison(abundance: DataFrame, runs: DataFrame, folder: str, permutations: int, seed: int) -> DataFrame:
     samples = materialize(titled_only(communities(abundance), runs))
 
@@ -146,10 +176,10 @@ def community_workflow(
         store(quality_report(raw), f"{folder}/report")
 
     def clean(folder: str) -> None:
-        screened = screen_reads(raw, rules)
-        kept = kept_reads(screened)
-        keys = materialize_as_table(kept.select("sample_id", "read_idx"))
-        store_all(folder, reads=assign_chunks(kept, reads_per_chunk, keys), report=cleaning_report(screened))
+        with working_tables(spark) as keep:
+            screened = store_screened(screen_reads(raw, rules), keep)
+            chunked = assign_chunks(kept_reads(screened), reads_per_chunk)
+            store_all(folder, reads=chunked, report=cleaning_report(screened))
 
     def profile(folder: str) -> None:
         chunks = store(profile_chunks(stored.table("clean", "reads"), genes), f"{folder}/chunk_profiles")

@@ -1,17 +1,27 @@
 """Quality control, cleaning and chunking of raw reads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.operators.adapters import with_detected_adapter
 from strandline.operators.chunks import READS_PER_CHUNK, assign_chunks, with_slot
-from strandline.operators.cleaning import CleaningRules, cleaning_report, kept_reads, screen_reads
+from strandline.operators.cleaning import (
+    KEPT,
+    CleaningRules,
+    cleaning_report,
+    kept_reads,
+    screen_reads,
+    screen_records,
+    store_screened,
+)
 from strandline.operators.read_quality import quality_report
 from strandline.runtime import concurrently
 from strandline.sources import fastq
 from strandline.sources.tables import read_table, store
 from strandline.sources.text_files import CHUNK_MARK
-from strandline.sources.versions import new_version
+from strandline.sources.versions import new_version, resolve
 
 
 def report_quality(spark: SparkSession, reads: str, out: str) -> DataFrame:
@@ -28,20 +38,45 @@ def clean_reads(
 ) -> DataFrame:
     """Cut adapters and drop poor reads.
 
-    Writes `fastq`, gzipped per sample, and `report`. With `detect_adapters`, each sample is cut at the adapter
-    found in its own reads, and the given adapter serves only the samples that show none.
+    Writes every read's verdict as `screened`, and from that `fastq`, gzipped per sample, and `report`. With
+    `detect_adapters`, each sample is cut at the adapter found in its own reads, and the given adapter serves only
+    the samples that show none.
     """
     raw = read_table(spark, "seq_reads", reads)
     screened = screen_reads(with_detected_adapter(raw) if detect_adapters else raw, rules)
     with new_version(spark, out) as folder:
+        screened = store_screened(screened, partial(store, path=f"{folder}/screened"))
         concurrently(
             spark,
-            lambda: fastq.write_fastq(kept_reads(screened), f"{folder}/fastq", sized_like=raw),
+            lambda: fastq.write_fastq(kept_reads(screened), f"{folder}/fastq"),
             lambda: store(cleaning_report(screened), f"{folder}/report"),
         )
     return kept_reads(screened)
 
 
+def preprocess_uploads(
+    spark: SparkSession, fastq_folder: str, out: str, rules: CleaningRules = CleaningRules(tail_quality=20)
+) -> DataFrame:
+    """Take a folder of gzipped and plain FASTQ to cleaned FASTQ: check records, cut adapters and tails, and filter.
+
+    Writes every record's verdict as `records`, the damaged ones with their lines as `quarantine`, each input file's
+    kept reads as `<file>.clean.fastq.gz` in `fastq`, and a `report` of records and removed bases per file and status.
+    """
+    uploaded = fastq.read_fastq_records(spark, resolve(spark, fastq_folder), with_plain=True)
+    place, removed = ["file_name", "record_no", "sample_id", "status"], ["n_adapter_bases", "n_tail_bases"]
+    totals = [F.count("*").alias("n_records"), *[F.sum(name).alias(name) for name in removed]]
+    with new_version(spark, out) as folder:
+        records = store(screen_records(uploaded, rules), f"{folder}/records")
+        kept, stem = records.where(F.col("status") == KEPT), F.concat("file_name", F.lit(".clean"))
+        concurrently(
+            spark,
+            lambda: fastq.write_fastq(kept, f"{folder}/fastq", stem, "record_no"),
+            lambda: store(records.select(*place, "lines").dropna(subset=["lines"]), f"{folder}/quarantine"),
+            lambda: store(records.groupBy("file_name", "status").agg(*totals), f"{folder}/report"),
+        )
+    return records.select(*place, *removed, "seq", "qual")
+
+
 def split_reads(spark: SparkSession, reads: str, out: str, reads_per_chunk: int = READS_PER_CHUNK) -> DataFrame:
     """Cut each sample into consecutive chunks.
 

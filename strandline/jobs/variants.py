@@ -20,6 +20,7 @@ from strandline.operators.variants import (
     clean_variants,
     encode_features,
     germline_substitutions,
+    phenotype_odds,
     subset_positions,
 )
 from strandline.runtime import concurrently
@@ -53,6 +54,16 @@ def prepare_variants(spark: SparkSession, variants: str, out: str, per_class: in
     return placed
 
 
+def rank_phenotypes(spark: SparkSession, variants_csv: str, out: str, single_line_cells: bool = False) -> DataFrame:
+    """Tell how strongly each phenotype goes with a pathogenic verdict, from a CSV such as `prepare-variants` writes.
+
+    Writes `phenotypes`. If no cell holds a line break, `single_line_cells` lets many tasks share one large file.
+    """
+    variants = read_table(spark, "variant_summary", f"{'csv' if single_line_cells else 'multiline-csv'}:{variants_csv}")
+    with new_version(spark, out) as folder:
+        return store(phenotype_odds(clean_variants(variants)), f"{folder}/phenotypes")
+
+
 def encode_variants(spark: SparkSession, variants: str, out: str) -> DataFrame:
     """Encode the label and all features of the cleaned variants.
 

@@ -56,16 +56,15 @@ def _chunk_by_search(starts: DataFrame) -> Column:
     return chunk_of("sample_id", "read_idx")
 
 
-def assign_chunks(reads: DataFrame, reads_per_chunk: int = READS_PER_CHUNK, keys: DataFrame | None = None) -> DataFrame:
+def assign_chunks(reads: DataFrame, reads_per_chunk: int = READS_PER_CHUNK) -> DataFrame:
     """Add `chunk`, which counts from 0 in each sample and changes every `reads_per_chunk` reads by `read_idx`.
 
-    Where `reads` are costly to compute, `keys` may give their `sample_id` and `read_idx` as a stored table.
     If the chunks are too many to broadcast their starts, the reads are numbered by a shuffle instead.
     """
     if reads_per_chunk < 1:
         raise ValueError("a chunk must hold at least one read")
     span = F.shiftright("read_idx", SPAN_BITS).alias("span")
-    keys = (reads if keys is None else keys).select("sample_id", "read_idx", span)
+    keys = reads.select("sample_id", "read_idx", span)
     span_sizes = materialize(keys.groupBy(_SPAN).agg(F.count("*").alias("n")))
     samples = span_sizes.groupBy("sample_id").agg(floor_divide(F.sum("n") - 1, reads_per_chunk).alias("n_starts"))
     n_starts = samples.agg(F.sum("n_starts")).first()[0]

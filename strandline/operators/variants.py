@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strandline.functions.values import indicator, recode
 from strandline.operators.joins import with_totals
+from strandline.runtime import materialize
 
 # The verdicts that serve as labels 0 and 1, and the inherited single-base changes that the models are about.
 CLASS_NAMES = ("Benign", "Pathogenic")
@@ -80,6 +81,29 @@ def encode_features(variants: DataFrame, *carry: str) -> DataFrame:
     )
 
 
+def phenotype_odds(cleaned: DataFrame) -> DataFrame:
+    """For every listed phenotype, its verdicts, alleles and genes, and its odds of a pathogenic verdict.
+
+    The odds ratio compares the variants that list it with all others, with a half added to each of the four counts.
+    """
+    label = label_of(F.col("clinical_significance")).alias("label")
+    rows = materialize(cleaned.select(label, "allele_id", "gene_id", "phenotype_list"))
+    verdicts = [F.count_if(F.col("label") == i).alias(f"n_{CLASS_NAMES[i].lower()}") for i in (1, 0)]
+    phenotypes = F.array_remove(F.array_distinct(F.split("phenotype_list", r"\|")), "")
+    counts = rows.withColumn("phenotype", F.explode(phenotypes)).groupBy("phenotype").agg(
+        *verdicts,
+        F.count_distinct("allele_id").alias("n_alleles"),
+        F.count_distinct(F.nullif("gene_id", F.lit(-1))).alias("n_genes"),
+    )
+    a, b = F.col("n_pathogenic"), F.col("n_benign")
+    c, d = F.col("all_pathogenic") - a, F.col("all_benign") - b
+    return with_totals(counts, rows.agg(*verdicts).toDF("all_pathogenic", "all_benign")).select(
+        *counts.columns,
+        (a / (a + b)).alias("pathogenic_share"),
+        ((a + 0.5) * (d + 0.5) / ((b + 0.5) * (c + 0.5))).alias("odds_ratio"),
+    )
+
+
 def subset_positions(cleaned: DataFrame, per_class: int = SUBSET_PER_CLASS) -> DataFrame:
     """`subset_pos` for the first pathogenic rows and then the first benign ones, by `row_id`."""
     labelled = cleaned.select("row_id", label_of(F.col("clinical_significance")).alias("label"))

@@ -1,10 +1,13 @@
 """Plans for assembly, genes, functions and pathways."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandline.jobs import functional as jobs
 from strandline.operators import annotation, assembly, genes
-from strandline.runtime import fresh_folder
+from strandline.runtime import concurrently, fresh_folder
 from strandline.sources.tables import load, table_path
 
 
@@ -21,6 +24,17 @@ def assemble_with_error_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     return contigs.select("sample_id", "contig_id", "seq", "n_bases", "mean_depth")
 
 
+def deep_assembly_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What error removal gains in deeply sequenced samples: their assembly statistics without it and with it."""
+    reads = load(spark, sf_dir, "deep_reads")
+
+    def stats(n_passes: int) -> DataFrame:
+        contigs = assembly.assemble(reads, cleaning_passes=n_passes)
+        return assembly.assembly_stats(contigs).withColumn("cleaning_passes", F.lit(n_passes))
+
+    return DataFrame.unionByName(*concurrently(spark, partial(stats, 0), partial(stats, 3)))
+
+
 def assembly_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sample's assembly in numbers: contigs, total length, longest contig, N50 and GC share."""
     return assembly.assembly_stats(load(spark, sf_dir, "contigs"))
@@ -151,3 +165,9 @@ def functional_analysis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole functional workflow, from raw reads through contigs and proteins to functions per sample."""
     inputs = table_path(sf_dir, "seq_reads"), table_path(sf_dir, "orthologs")
     return jobs.functional_workflow(spark, *inputs, fresh_folder(spark, "functional"))
+
+
+def species_functions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which species carry which gene functions in each condition, from raw reads through contigs and their markers."""
+    inputs = [table_path(sf_dir, table) for table in ("seq_reads", "markers", "orthologs", "run_manifest")]
+    return jobs.find_species_functions(spark, *inputs, fresh_folder(spark, "species-functions"))

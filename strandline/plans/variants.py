@@ -162,12 +162,9 @@ def forest_locus_onco(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def forest_unseen_genes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """`forest_locus_onco` with whole genes held out, which shows how much of its accuracy is memory of known genes."""
-    features = FEATURE_SETS["locus_onco"]
+    """The ROC area of `forest_locus_onco` with and without whole genes held out; the gap is memory of known genes."""
     encoded = jobs.read_features(spark, table_path(sf_dir, "variant_summary"), "gene_id", "allele_id")
-    split = classifiers.split_by_gene(encoded, features)
-    model = VariantModel.fit(split.where(~F.col("is_test")), features)
-    return model.score(split).select("row_id", "label", "is_test", "score", "prediction")
+    return classifiers.memory_gap(encoded, FEATURE_SETS["locus_onco"])
 
 
 def forest_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -266,6 +263,11 @@ SELECT model_name, count(*) FILTER (true_label = 1) AS n_positive, count(*) FILT
 FROM ranked GROUP BY 1"""
 
 
+def compare_model_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the ROC areas of every two scored models differ significantly on the cases that both scored."""
+    return metrics.compare_roc_areas(load(spark, sf_dir, "holdout_scores"))
+
+
 def approx_roc_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The estimated ROC area of every model, for score logs too large to rank in full."""
     return metrics.estimate_roc_areas(load(spark, sf_dir, "holdout_scores"))

@@ -10,6 +10,7 @@ import pytest
 
 from strandline import cli
 from strandline.jobs import cohort, community, functional, profiles, reads, updates, variants
+from strandline.operators.cleaning import CleaningRules
 from strandline.operators.variants import clean_variants
 from strandline.plans.abundance import UPSERT_SAMPLE_PROFILES_SQL
 from strandline.plans.export import available_plans
@@ -34,6 +35,7 @@ from tests.support import (
     stored_rows,
     tuples,
     write_table,
+    written_files,
 )
 
 
@@ -76,7 +78,7 @@ def test_cleaning_from_the_command_line(spark, tmp_path):
     cli.main(["clean-reads", "--reads", source, "--out", f"{tmp_path}/once", *limits])
     cli.main(["clean-reads", "--reads", f"fastq:{tmp_path}/once/latest/fastq", "--out", f"{tmp_path}/twice", *limits])
     for out in ("once", "twice"):
-        written = gzip.decompress(latest(spark, tmp_path / out, "fastq/S.fastq.gz").read_bytes()).decode()
+        written = written_files(latest(spark, tmp_path / out, "fastq"))["S.fastq.gz"]
         assert written == "@read 0\nACGTACGT\n+\nIIIIIIII\n@read 4\nCCCCCCCC\n+\nIIIIIIII\n"
     report = latest_table(spark, tmp_path / "once", "report").first()
     assert (report.n_unusable, report.n_cut, report.n_low_quality, report.n_too_short, report.reads_after) == (
@@ -113,26 +115,67 @@ def test_splitting_again_leaves_no_stale_chunk(spark, tmp_path, any_limits):
     source = write_table(tmp_path / "reads.parquet", "seq_reads", read_rows({"S": ["AC"] * 24 + ["", None]})[::-1])
     for size, expected in ((7, [7, 7, 7, 4]), (20, [20, 5])):
         places = reads.split_reads(spark, source, str(tmp_path / "out"), size).orderBy("read_idx").collect()
-        files = sorted(latest(spark, tmp_path / "out", "fastq").iterdir())
+        files = sorted(latest(spark, tmp_path / "out", "fastq").glob("*/part-*"))
         headers = [gzip.decompress(path.read_bytes()).decode().splitlines()[::4] for path in files]
         assert list(map(len, headers)) == expected
         assert sum(headers, []) == [f"@read {i}" for i in range(25)]
-        assert [(row.chunk_name, row.slot) for row in places] == [(files[i // size].name, i % size) for i in range(25)]
-
-
-def test_profiling_completes_only_the_missing_chunks(spark, awkward_study, tmp_path):
-    markers, rows = table_path(awkward_study, "markers"), stored_rows(awkward_study, "seq_reads")
-
-    def profile(chosen: list, out: str):
-        source = write_table(tmp_path / f"{len(chosen)}.parquet", "seq_reads", chosen)
-        return profiles.profile_taxa(spark, source, markers, str(tmp_path / out), reads_per_chunk=30)
-
-    profile(rows[:60], "resumed")
-    first_files = {path: path.stat().st_mtime_ns for path in (tmp_path / "resumed").iterdir()}
-    assert sorted(path.name for path in first_files) == ["deep_chunk_0_profile.txt", "deep_chunk_1_profile.txt"]
-    assert_same_rows(profile(rows, "resumed"), profile(rows, "unbroken"))
-    assert all(path.stat().st_mtime_ns == written for path, written in first_files.items())
-    assert all(line[0] == "#" for line in (tmp_path / "resumed/ruined_chunk_0_profile.txt").read_text().splitlines())
+        names = [path.parent.name.removeprefix("file=") for path in files]
+        assert [(row.chunk_name, row.slot) for row in places] == [(names[i // size], i % size) for i in range(25)]
+
+
+def test_profiling_again_redoes_only_what_changed(spark, awkward_study, tmp_path, monkeypatch):
+    markers, rows = (stored_rows(awkward_study, table) for table in ("markers", "seq_reads"))
+    profile_chunks, redone = profiles.profile_chunks, []
+
+    def recording(chunked, genes):
+        redone.append(set(tuples(chunked.select("sample_id", "chunk"))))
+        return profile_chunks(chunked, genes)
+
+    def check_rerun(chosen: list, genes: list, size: int) -> set:
+        tables = {"seq_reads": chosen, "markers": genes}
+        paths = [write_table(tmp_path / f"{name}{len(redone)}.parquet", name, table) for name, table in tables.items()]
+        raw, known = (read_table(spark, name, path) for name, path in zip(tables, paths))
+        fresh = profile_chunks(profiles.assign_chunks(raw, size), known)
+        assert_same_rows(profiles.profile_taxa(spark, *paths, f"{tmp_path}/out", size), fresh)
+        assert_same_rows(read_table(spark, "chunk_profiles", f"profiles:{tmp_path}/out/latest/files"), fresh)
+        return redone[-1]
+
+    monkeypatch.setattr(profiles, "profile_chunks", recording)
+    assert check_rerun(rows[:45], markers, 30) == {("deep", 0), ("deep", 1)}
+    late = check_rerun(rows, markers, 30)
+    assert ("deep", 1) in late and ("deep", 0) not in late
+    assert check_rerun(rows, markers, 30) == set()
+    assert check_rerun(rows, markers[1:], 30) == late | {("deep", 0)}
+    assert ("deep", 0) in check_rerun(rows, markers[1:], 50)
+    without_hits = written_files(latest(spark, tmp_path / "out", "files"))["ruined_chunk_0_profile.txt"]
+    assert [line[0] for line in without_hits.splitlines()] == ["#"] * 4
+
+
+def test_uploads_are_checked_cut_and_reported(spark, tmp_path):
+    # The second file's last record is cut off on purpose.
+    insert = "acgt" * 5
+    (tmp_path / "in").mkdir()
+    sound = f"@a\n{insert}GTCAGTTCGACC\n+\n{'I' * 17}544{'I' * 12}\n"
+    (tmp_path / "in/S.fastq.gz").write_bytes(gzip.compress(sound.encode()))
+    (tmp_path / "in/S.fastq").write_text(f"@b\n{insert}\n+\n{'#' * 20}\n@c\n\n+\n\n@d\nA\n")
+    records = reads.preprocess_uploads(spark, f"{tmp_path}/in", str(tmp_path)).drop("file_name", "sample_id")
+    short = [(1, "too_short", 0, 20, None, None), (2, "too_short", 0, 0, None, None)]
+    kept = (1, "kept", 12, 2, insert.upper()[:18], "I" * 17 + "5")
+    assert_same_rows(records, [kept, *short, (3, "truncated", None, None, None, None)])
+    cleaned = written_files(latest(spark, tmp_path, "fastq"))
+    assert cleaned == {"S.fastq.gz.clean.fastq.gz": f"@a\n{kept[4]}\n+\n{kept[5]}\n"}
+    assert tuples(latest_table(spark, tmp_path, "quarantine")) == [("S.fastq", 3, "S", "truncated", "@d\nA")]
+    assert ("S.fastq", "too_short", 2, 0, 20) in tuples(latest_table(spark, tmp_path, "report"))
+
+
+@pytest.mark.parametrize(("rules", "length"), [(CleaningRules(), 30), (CleaningRules(tail_quality=20), 27)])
+def test_a_workflow_trims_tails_only_if_asked(spark, awkward_study, tmp_path, rules, length):
+    seq, qual = "A" * 30, "I" * 27 + "###"
+    source = write_table(tmp_path / "reads.parquet", "seq_reads", read_rows({"S": [(seq, qual)]}))
+    others = [table_path(awkward_study, table) for table in ("markers", "run_manifest")]
+    community.community_workflow(spark, source, *others, str(tmp_path), stages=["clean"], rules=rules)
+    cleaned = latest_table(spark, tmp_path / "clean", "reads")
+    assert tuples(cleaned.select("seq", "qual")) == [(seq[:length], qual[:length])]
 
 
 def test_species_exports(spark, awkward_study, tmp_path):
@@ -142,7 +185,7 @@ def test_species_exports(spark, awkward_study, tmp_path):
     assert_same_rows(untitled, [("untitled",), ("unlisted",), ("unlisted_empty",), ("",)])
 
     vectors = community.export_species_table(spark, chunks, str(tmp_path))
-    text = latest(spark, tmp_path, "wide/species.abundance.tsv").read_text()
+    text = written_files(latest(spark, tmp_path, "wide"))["species.abundance.tsv"]
     header, *lines = (line.split("\t") for line in text.splitlines())
     assert header[0] == "sample_id" and "s__sp._1" in header and header[1:] == sorted(header[1:])
     assert_same_rows([(line[0], list(map(float, line[1:]))) for line in lines], vectors.drop("n_present"))
@@ -198,6 +241,46 @@ def test_functional_workflow_stage_by_stage(spark, tmp_path):
     assert [len(finished_versions(spark, f"{out}/{stage}")) for stage in functional.STAGES] == [1, 1, 1, 2]
 
 
+def test_functions_are_credited_to_the_species_of_their_contig(spark, tmp_path):
+    rng = random.Random(1)
+    # The third base does not matter in these codons, so the two genes spell one protein.
+    stems = rng.choices(["GC", "GG", "CC", "AC", "GT", "CT", "TC", "CG"], k=60)
+    gene = ["ATG" + "".join(stem + third for stem in stems) + "TAA" for third in "AC"]
+    known, faint = (random_text(rng, 200) + "TAA" + bases + random_text(rng, 200) for bases in gene)
+    tables = {
+        "seq_reads": read_rows({"S1": [known, faint] * 2, "S2": [known] * 2, "untitled": [known] * 2}),
+        "markers": [(1, lineage("known"), known[:40]), (2, lineage("faint"), faint[:39])],
+        "orthologs": [(8, brute_force.proteins(gene[0])[0], "kinase", [])],
+        "run_manifest": [("S1", CONTROLS), ("S2", CONTROLS), ("untitled", None)],
+    }
+    inputs = [write_table(tmp_path / f"{name}.parquet", name, rows) for name, rows in tables.items()]
+    expected = [(CONTROLS, lineage("known"), "kinase", 2, 2, 2 / 3), (CONTROLS, "UNKNOWN", "kinase", 1, 1, 1 / 3)]
+    assert_same_rows(functional.find_species_functions(spark, *inputs, f"{tmp_path}/out"), expected)
+
+
+def test_assemblies_are_annotated_and_empty_folders_reported(spark, tmp_path):
+    gene = "ATG" + "GCAAAATGG" * 10 + "TAA"
+    folders = {"S_chunk_0": f">k1\nAC\n>k1\n{gene}\n", "S_chunk_1": "", "T_chunk_0": None, "logs": f">x\n{gene}"}
+    for name, text in folders.items():
+        (tmp_path / "in" / name).mkdir(parents=True)
+        (tmp_path / "in" / name / ("log" if text is None else "final.contigs.fa")).write_text(text or "")
+    orthologs = write_table(tmp_path / "orthologs.parquet", "orthologs", [(8, "MAKWAKW", "kinase", [])])
+    annotated = functional.annotate_assemblies(spark, f"{tmp_path}/in", orthologs, str(tmp_path))
+    assert tuples(annotated) == [("S", 0, 2, "k1", "+", 1, 96, 8, 3, "kinase")]
+    assert written_files(latest(spark, tmp_path, "fasta")) == {"S_chunk_0.faa": f">2:1-96(+) k1\nM{'AKW' * 10}\n"}
+    assert_same_rows(latest_table(spark, tmp_path, "skipped_folders"), [("S_chunk_1", "S", 1), ("T_chunk_0", "T", 0)])
+
+
+def test_a_merged_matrix_gives_the_statistics_of_its_profiles(spark, study, tmp_path):
+    chunks, manifest = table_path(study, "chunk_profiles"), table_path(study, "run_manifest")
+    profiles.build_matrix(spark, chunks, f"{tmp_path}/built")
+    summary = community.analyze_matrices(spark, f"{tmp_path}/built/latest/matrix", manifest, f"{tmp_path}/out")
+    direct = community.find_differential_species(spark, chunks, manifest, f"{tmp_path}/direct")
+    direct = direct.drop("std_err", "t_value")
+    assert_same_rows(summary.where("is_significant").select(direct.columns), direct)
+    assert 0 < direct.count() < summary.count() < latest_table(spark, tmp_path / "out", "observations").count()
+
+
 def test_genes_and_annotations_pass_through_fasta(spark, awkward_study, tmp_path):
     predicted = functional.predict_proteins(
         spark, table_path(awkward_study, "contigs"), str(tmp_path / "genes")
@@ -216,7 +299,7 @@ def test_genes_and_annotations_pass_through_fasta(spark, awkward_study, tmp_path
     annotated = functional.annotate_proteins(spark, source, orthologs, str(tmp_path / "functions")).collect()
     chunks = Counter((row.sample_id, row.chunk) for row in predicted)
     assert Counter((row.sample_id, row.chunk) for row in annotated) == chunks
-    lines = latest(spark, tmp_path / "functions", "files/deep_chunk_0.annotations.tsv").read_text().splitlines()
+    lines = written_files(latest(spark, tmp_path / "functions", "files"))["deep_chunk_0.annotations.tsv"].splitlines()
     assert lines[0].startswith("protein_id\t") and len(lines) == 1 + chunks["deep", 0]
 
 
@@ -234,6 +317,9 @@ def test_variant_subset_reads_back_in_order(spark, awkward_study, tmp_path, per_
         clean_variants(read_table(spark, "variant_summary", f"csv:{folder}")), [row[:-1] for row in subset]
     )
     assert latest_table(spark, tmp_path, "subset_profile").count() == 17
+    listed = Counter(part for row in subset for part in set((row.phenotype_list or "").split("|")) if part)
+    ranked = variants.rank_phenotypes(spark, str(folder), f"{tmp_path}/phenotypes")
+    assert {row.phenotype: row.n_pathogenic + row.n_benign for row in ranked.collect()} == listed
 
 
 def test_profiles_do_not_depend_on_how_rows_are_loaded(spark, awkward_study, tmp_path):

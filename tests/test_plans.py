@@ -24,6 +24,7 @@ ROWS_WITHOUT_DATA = {
     "approx_variant_cardinality": 19,
     "beta_diversity_report": 1,
     "forest_feature_importance": 11,
+    "forest_unseen_genes": 1,
     "permanova": 1,
     "tree_count_sweep": 12,
     "variant_classification": 4,
