@@ -46,7 +46,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     while (n_tasks := math.ceil(links.count() / LINKS_PER_TASK)) > 1:
         dealt = links.mapInArrow(_contract, LINKS).repartition(n_tasks, "id")
         stars = store(dealt.mapInArrow(_contract, LINKS).distinct())
-        parents = stars.groupBy(F.col("id").alias("node")).agg(F.min("component").alias("above"), F.count("*").alias("n"))
+        by_child = stars.groupBy(F.col("id").alias("node"))
+        parents = by_child.agg(F.min("component").alias("above"), F.count("*").alias("n"))
         children = stars.groupBy(F.col("component").alias("node")).agg(F.count("*").alias("n_rows"))
         inner = store(children.join(parents, "node").select(F.col("node").alias("component"), "n_rows", "above"))
         if inner.isEmpty() and parents.where("n > 1").isEmpty():

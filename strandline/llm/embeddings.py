@@ -127,7 +127,8 @@ def _link_counts(members: DataFrame, search: Search, store: Store) -> DataFrame:
     core = members.where(~F.col("probe")).select("id", "group")
     core_sizes = core.groupBy("group").agg(F.count("*").alias("n_rows"), (F.count("*") - 1).alias("n_links"))
     counted = join_groups(core, store(core_sizes), "group", "id").drop("group")
-    tiles = deal_tiles(members.withColumn("load", F.lit(1 / VECTORS_PER_BLOCK)), store).groupBy("group", "left", "right")
+    dealt = deal_tiles(members.withColumn("load", F.lit(1 / VECTORS_PER_BLOCK)), store)
+    tiles = dealt.groupBy("group", "left", "right")
     compared = tiles.applyInArrow(lambda tile: search.count_links(tile), "id long, n_links long")
     return counted.unionByName(compared).groupBy("id").agg(F.sum("n_links").alias("n_links"))
 

@@ -118,7 +118,8 @@ class Ftrl:
 
             turn = F.xxhash64("doc_id", F.lit(epoch))
             shards = rows.withColumns({"turn": turn, "shard": F.pmod(turn, F.lit(n_shards))}).groupBy("shard")
-            changes = shards.applyInArrow(learn_shard, "cell long, change float").groupBy("cell").sum("change").toArrow()
+            changed = shards.applyInArrow(learn_shard, "cell long, change float")
+            changes = changed.groupBy("cell").sum("change").toArrow()
             start.unpersist()
             state = state.copy()
             state.ravel()[changes[0].to_numpy()] += changes[1].to_numpy() / n_shards

@@ -139,7 +139,8 @@ def fit_language_model(
 
     languages = sorted(sizes)
     counts = labelled.select("text").mapInArrow(_document_frequencies, "gram long, n long")
-    common = counts.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(MAX_FEATURES).toArrow()
+    totals = counts.groupBy("gram").agg(F.sum("n").alias("n"))
+    common = totals.orderBy(F.desc("n"), "gram").limit(MAX_FEATURES).toArrow()
     grams = common["gram"].to_numpy()
     idf = (1 + np.log((1 + sum(sizes.values())) / (1 + common["n"].to_numpy()))).astype(np.float32)
     vocabulary = docs.sparkSession.sparkContext.broadcast((grams, idf))

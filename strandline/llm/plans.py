@@ -92,7 +92,8 @@ WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
 ),
 originals AS (
-    SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
+    SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS first,
+        if(payload_bytes >= 100, nullif(first, page_id), NULL) AS refers_to
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to

@@ -104,7 +104,8 @@ def _examples(shard: pa.Table) -> Iterator[Example]:
 
 def _inputs(docs: DataFrame) -> list[Column]:
     kinds = {"text": "string", "source": "string", "lang": "string", "n_chars": "long"}
-    return [(F.col(name) if name in docs.columns else F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()]
+    present = {name: F.col(name) if name in docs.columns else F.lit(None) for name in kinds}
+    return [present[name].cast(kind).alias(name) for name, kind in kinds.items()]
 
 
 def _margins(docs: DataFrame, weights: np.ndarray) -> Column:
@@ -157,7 +158,9 @@ def _scores(margins: Column, model: QualityModel) -> dict[str, Column]:
     return {name: F.coalesce((1 + F.tanh(value / 2)) / 2, F.lit(0.0)) for name, value in odds.items()}
 
 
-def _pseudo_labels(pool: DataFrame, model: QualityModel, good_share: float, plan: CoTraining, store: Store) -> DataFrame:
+def _pseudo_labels(
+    pool: DataFrame, model: QualityModel, good_share: float, plan: CoTraining, store: Store
+) -> DataFrame:
     """The `doc_id`, `label` and `pupil` of what each view teaches the other."""
     scored = pool.select("doc_id", _margins(pool, model.weights).alias("odds")).where("odds.content IS NOT NULL")
     scores = _scores(F.col("odds"), model)
@@ -165,7 +168,8 @@ def _pseudo_labels(pool: DataFrame, model: QualityModel, good_share: float, plan
         F.struct(F.lit(pupil).alias("pupil"), scores[f"{teacher}_score"].alias("score"))
         for teacher, pupil in zip(VIEWS, reversed(VIEWS))
     ]
-    sure = scored.select("doc_id", F.inline(F.array(*lessons))).where(F.abs(F.col("score") - 0.5) >= plan.confidence - 0.5)
+    is_sure = F.greatest("score", 1 - F.col("score")) >= plan.confidence
+    sure = scored.select("doc_id", F.inline(F.array(*lessons))).where(is_sure)
     sure = store(sure.select("doc_id", (F.col("score") > 0.5).cast("int").alias("label"), "pupil"))
     quota = F.when(F.col("label") == 1, good_share).otherwise(1 - good_share) * plan.per_round
     return sample_per_stratum(sure, ["pupil", "label"], quota, "lesson")
@@ -208,7 +212,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     is a value of its own. Ids are only passed on, other columns are ignored, and an empty table gives no rows.
     """
     scored = docs.select("doc_id", _margins(docs, model.weights).alias("odds"))
-    return scored.withColumns(_scores(F.col("odds"), model)).withColumn("kept", F.col("score") >= threshold).drop("odds")
+    scored = scored.withColumns(_scores(F.col("odds"), model)).drop("odds")
+    return scored.withColumn("kept", F.col("score") >= threshold)
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

@@ -68,7 +68,8 @@ def _count_word_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for text in batch["text"].filter(pc.match_substring_regex(batch["text"], _SENSITIVE)).to_pylist():
             lines = filter(sensitive.search, text.split("\n"))
             counts.update({part.lower() for line in lines for part in _WORD_PART.findall(line)})
-        yield pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        if counts:
+            yield pa.record_batch({"word": list(counts), "n": list(counts.values())})
 
 
 def identifier_dictionary(docs: DataFrame) -> bytes:

@@ -1,8 +1,9 @@
 """Exact removal of repeated passages by super-k-mer partitioning.
 
-A window's minimiser is the smallest hash among its short word runs, so equal windows have equal minimisers. Neighbouring
-windows mostly share theirs and travel to its bucket as one string, which moves each word about three times instead of
-once per window. A bucket sorts its windows and compares them word by word: no hash ever decides that two are equal.
+A window's minimiser is the smallest hash among its short word runs, so equal windows have equal minimisers.
+Neighbouring windows mostly share theirs and travel to its bucket as one string, which moves each word about three
+times instead of once per window. A bucket sorts its windows and compares them word by word: no hash ever decides
+that two are equal.
 """
 
 import math
