@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strandline.runtime import Store, materialize
 
 ROWS_PER_SALT = 200
+MAX_SALTS = 50_000
 MAX_SALTED_KEYS = 100_000
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -19,7 +20,8 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, row_id: str, how:
     at most MAX_SALTED_KEYS, are salted by `row_id`, so that their rows are shared among many tasks.
     """
     largest = groups.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"), key).limit(MAX_SALTED_KEYS)
-    hot = F.broadcast(largest.select(key, F.ceil(F.col("n_rows") / ROWS_PER_SALT).alias("_salts")))
+    needed = F.least(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    hot = F.broadcast(largest.select(key, needed.alias("_salts")))
     n_salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
