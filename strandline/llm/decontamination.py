@@ -1,12 +1,10 @@
 """Finding benchmark items in documents, also where their numbers, names and units were changed.
 
 Texts become templates, in which those three kinds of token are typed slots. Windows of the templates are hashed and
-joined. Matches that line up form an alignment, whose slots must be filled consistently. Only built-in functions are used.
+joined. Matches that line up form an alignment, whose slots must be filled consistently. No Python runs on executors.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +16,15 @@ from strandline.runtime import materialize
 # Words and signs that are units where they follow a number. Plurals in -s are added by rule.
 UNITS = """
 % percent $ € £ ¥ dollar cent euro pound pence yen rupee
-mm cm m km millimeter centimeter meter kilometer millimetre centimetre metre kilometre inch inches ft foot feet yard mile
+mm cm m km millimeter centimeter meter kilometer millimetre centimetre metre kilometre
+inch inches ft foot feet yard mile
 mg g kg milligram gram kilogram ton tonne oz ounce lb
-ml l milliliter liter millilitre litre cup pint quart gallon
+ml mL l milliliter liter millilitre litre cup pint quart gallon
 ms sec second min minute h hr hour day week month year
-mph kph degree celsius fahrenheit kelvin watt volt joule calorie byte kb mb gb acre hectare
+mph kph degree celsius fahrenheit kelvin watt volt joule calorie byte kb kB mb gb acre hectare
 """.split()
-# The filter has this many words of 64 bits at most, whatever the size of the benchmark.
-FILTER_WORDS = 1 << 21
+# The filter has at most 2**FILTER_WORD_BITS words of 64 bits, whatever the size of the benchmark.
+FILTER_WORD_BITS = 21
 
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 _CURRENCIES = "$€£¥"
@@ -60,7 +59,10 @@ def _templates(texts: DataFrame) -> DataFrame:
         word = F.lower(token)
         is_unit = token.isin(*_CURRENCIES) | is_number(F.get("tokens", index - 1)) & word.isin(units)
         is_name = (token != word) & (token != F.upper(token))
-        return F.when(is_number(token), _NUMBER).when(is_unit, _UNIT).when(is_name, _NAME).otherwise(F.xxhash64(word))
+        # Most tokens start with a small ASCII letter, and are settled without any change of case.
+        plain = F.when((token >= "a") & (token < "{") & ~token.isin(units), F.xxhash64(token))
+        slots = plain.when(is_number(token), _NUMBER).when(is_unit, _UNIT).when(is_name, _NAME)
+        return slots.otherwise(F.xxhash64(word))
 
     tokenised = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0)).drop("text")
     return tokenised.withColumn("codes", F.transform("tokens", code))
@@ -71,41 +73,43 @@ def _is_slot(code: Column) -> Column:
 
 
 def _windows(texts: DataFrame, matching: Matching) -> DataFrame:
-    """One row per window, with its `start` and `key`. The arrays of its text stay in reach and are not copied."""
+    """One row per window, with its `start` and `template` hash. Its text's arrays stay in reach and are not copied."""
     last = F.size("codes") - matching.window
     # The outer form keeps Catalyst from building each template once more only to test that it is not empty.
     starts = F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last)))
-    places = [F.col("start") + step for step in range(matching.window)]
-    codes = [F.get("codes", place) for place in places]
-    n_slots = reduce(add, [_is_slot(code).cast("int") for code in codes])
-    verbatim = F.xxhash64(*[F.lower(F.get("tokens", place)) for place in places])
-    key = F.when(matching.window - n_slots >= matching.min_literals, F.xxhash64(*codes)).otherwise(verbatim)
-    return _templates(texts).withColumn("start", starts).where(F.col("start").isNotNull()).withColumn("key", key)
+    template = F.xxhash64(*[F.get("codes", F.col("start") + step) for step in range(matching.window)])
+    return _templates(texts).withColumn("start", starts).dropna(subset=["start"]).withColumn("template", template)
 
 
-def _values(matching: Matching) -> Column:
-    return F.transform(F.slice("tokens", F.col("start") + 1, matching.window), lambda token: F.lower(token))
+def _described(windows: DataFrame, matching: Matching) -> DataFrame:
+    """Add each window's own `kinds` and lower-case `values`, and the `key` on which it is joined."""
+    kinds, tokens = (F.slice(name, F.col("start") + 1, matching.window) for name in ("codes", "tokens"))
+    cut = windows.withColumns({"kinds": kinds, "values": F.split(F.lower(F.array_join(tokens, "\t")), "\t")})
+    n_literals = F.size(F.filter("kinds", lambda code: ~_is_slot(code)))
+    key = F.when(n_literals >= matching.min_literals, F.col("template")).otherwise(F.xxhash64("values"))
+    return cut.withColumn("key", key)
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The windows of each item as written, and in lower case for copies whose case was flattened."""
     forms = F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("text")
     items = benchmark.select("item_id", forms).distinct().withColumn("form", F.xxhash64("text"))
-    return _windows(items, matching).select(
+    return _described(_windows(items, matching), matching).select(
+        "template",
         "key",
         "item_id",
         "form",
+        "kinds",
         F.col("start").alias("item_start"),
         F.size("codes").alias("item_tokens"),
-        F.slice("codes", F.col("start") + 1, matching.window).alias("kinds"),
-        _values(matching).alias("item_values"),
+        F.col("values").alias("item_values"),
     )
 
 
 def _passing_filter(windows: DataFrame, items: DataFrame) -> DataFrame:
     """Drop nearly all windows that match no item where they are, through a blocked Bloom filter of bounded size."""
-    word = F.pmod(F.shiftright("key", 18), F.lit(FILTER_WORDS)).alias("word")
-    bits = F.expr("shiftleft(1L, int(key & 63)) | shiftleft(1L, int(key >> 6 & 63)) | shiftleft(1L, int(key >> 12 & 63))")
+    word = F.shiftrightunsigned("template", 64 - FILTER_WORD_BITS).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(template >> {shift} & 63))" for shift in (0, 6, 12)))
     words = items.groupBy(word).agg(F.bit_or(bits).alias("set_bits"))
     probed = windows.withColumn("word", word).join(F.broadcast(words), "word")
     return probed.where(F.col("set_bits").bitwiseAND(bits) == bits)
@@ -134,7 +138,7 @@ def benchmark_alignments(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     """
     items = materialize(_item_windows(benchmark, matching))
     windows = _passing_filter(_windows(docs.select("doc_id", "text"), matching), items)
-    candidates = materialize(windows.select("doc_id", "key", "start", _values(matching).alias("values")))
+    candidates = materialize(_described(windows, matching).select("doc_id", "key", "start", "values"))
     fillings = F.filter(F.arrays_zip("kinds", "item_values", "values"), lambda token: _is_slot(token["kinds"]))
     offset = (F.col("start") - F.col("item_start")).alias("offset")
     verbatim_start = F.when(F.col("values") == F.col("item_values"), F.col("item_start"))
