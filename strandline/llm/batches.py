@@ -18,15 +18,15 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 def slabs(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = SLAB_BYTES, max_rows: int = SLAB_ROWS
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SLAB_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches with a `text` column into slices of bounded size. A longer text gets a slice of its own."""
+    """Cut batches into slices of bounded rows and bytes of a column. A longer value gets a slice of its own."""
     for batch in batches:
-        offsets = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
+        offsets = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())
         start = 0
         while start < batch.num_rows:
             n_fitting = np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1 - start
-            n_rows = int(np.clip(n_fitting, 1, max_rows))
+            n_rows = int(np.clip(n_fitting, 1, SLAB_ROWS))
             yield batch.slice(start, n_rows)
             start += n_rows
 

@@ -76,22 +76,24 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.drop("component").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _around_pivots(members: DataFrame) -> DataFrame:
-    """Group every text with the first-drawn pivot among its buckets. The pivot is the group's only probe."""
-    others = members.where(F.col("id") != F.col("pivot.id"))
+def _bucket_members(distinct: DataFrame, store: Store) -> DataFrame:
+    """The `band` and `id` of every text that shares that bucket with another, each as its own `component`."""
+    banded = distinct.select("id", F.explode("bands").alias("band"))
+    shared = store(banded.groupBy("band").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
+    return store(join_groups(banded, shared, "band", "id").withColumn("component", F.col("id")))
+
+
+def _around_pivots(members: DataFrame, seed: int, store: Store) -> DataFrame:
+    """Draw a pivot in each bucket, and group every text with the first drawn of its pivots, the group's only probe."""
+    drawn = F.struct(F.xxhash64("id", F.lit(seed)).alias("lot"), "id", "component")
+    buckets = store(members.groupBy("band").agg(F.count("*").alias("n_rows"), F.min(drawn).alias("pivot")))
+    others = join_groups(members, buckets, "band", "id").where(F.col("id") != F.col("pivot.id"))
     pairs = others.groupBy("id", "component").agg(F.min("pivot").alias("pivot"))
     group = F.col("pivot.id").alias("group")
     pivots = pairs.select(group, "pivot.id", "pivot.component", F.lit(True).alias("probe")).distinct()
     return pairs.select(group, "id", "component", F.lit(False).alias("probe")).unionByName(pivots)
 
 
-def _with_pivots(members: DataFrame, seed: int, store: Store) -> DataFrame:
-    """The members of buckets that hold several texts, each with a member of its bucket drawn at random."""
-    drawn = F.struct(F.xxhash64("id", F.lit(seed)).alias("lot"), "id", "component")
-    buckets = members.groupBy("band").agg(F.count("*").alias("n_rows"), F.min(drawn).alias("pivot"))
-    return join_groups(members, store(buckets), "band", "id")
-
-
 def _unsettled_buckets(members: DataFrame) -> DataFrame:
     """The buckets with more than one group, with their largest `group` and the number of texts outside it."""
     parts = members.groupBy("band", "component").count()
@@ -105,9 +107,7 @@ def _unsettled_buckets(members: DataFrame) -> DataFrame:
 
 def _components(docs: DataFrame, distinct: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Connect the distinct texts that share a band and are similar."""
-    banded = distinct.select("id", F.explode("bands").alias("band"))
-    shared = store(banded.groupBy("band").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
-    members = store(join_groups(banded, shared, "band", "id").withColumn("component", F.col("id")))
+    members = _bucket_members(distinct, store)
     suspects = store(distinct.join(members, "id", "semi").select(F.col("id").alias("doc_id"), "n_shingles"))
     texts = store(filter_by_id(docs, suspects, "semi").select(F.col("doc_id").alias("id"), "text"))
     load = F.greatest(F.col("n_shingles") / SHINGLES_PER_BLOCK, F.lit(1 / TEXTS_PER_BLOCK))
@@ -119,7 +119,7 @@ def _components(docs: DataFrame, distinct: DataFrame, similarity: Similarity, st
 
     components = members.select("id", "component").limit(0)
     for seed in range(MAX_PIVOT_DRAWS):
-        links = verify(_around_pivots(_with_pivots(members.drop("group"), seed, store)))
+        links = verify(_around_pivots(members, seed, store))
         components = connected_components(components.unionByName(links), store)
         members = store(_with_components(members.drop("group"), components))
         unsettled = store(_unsettled_buckets(members))
@@ -129,6 +129,7 @@ def _components(docs: DataFrame, distinct: DataFrame, similarity: Similarity, st
         members = join_groups(members, unsettled.drop("n_outside"), "band", "id")
         if most_outside < CROWDED_BUCKET:
             break
+    # Buckets with the same largest group are settled together, so that this group is shipped only once.
     rest = members.select("group", "id", "component", (F.col("component") != F.col("group")).alias("probe"))
     return connected_components(components.unionByName(verify(rest.distinct())), store)
 

@@ -23,9 +23,9 @@ def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
-def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the words that each document loses to earlier passages of 20 words, and digest what is left."""
-    cleaned = substrings.remove_repeated_passages(spread(load(spark, folder, "documents")))
+    cleaned = substrings.remove_repeated_passages(spread(load(spark, sf_dir, "documents")))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
@@ -49,12 +49,12 @@ FROM texts LEFT JOIN kept USING (doc_id)
 """
 
 
-def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell for every document whether it holds a benchmark item, as it is or with other numbers, names and units."""
-    return decontamination.find_contamination(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
+    return decontamination.find_contamination(load(spark, sf_dir, "documents"), load(spark, sf_dir, "benchmark"))
 
 
-def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the secrets of every document, and count and digest those of a known form."""
 
     def listed(secrets: Column) -> Column:
@@ -64,7 +64,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     known = [kind for kind, _, _ in secret_scan.KNOWN_FORMS]
-    return secret_scan.find_secrets(load(spark, folder, "documents")).select(
+    return secret_scan.find_secrets(load(spark, sf_dir, "documents")).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known],
         F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),
@@ -72,10 +72,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, with equal payloads stored once, and describe each record as it is read back."""
     archives = fresh_folder(spark, "archives")
-    warc.write_archives(load(spark, folder, "pages"), archives)
+    warc.write_archives(load(spark, sf_dir, "pages"), archives)
     records = warc.read_archives(spark, archives)
     damage = F.raise_error(F.concat_ws(" ", "error", F.lit("at"), "archive", "offset"))
     return records.select(
@@ -101,31 +101,31 @@ FROM originals
 """
 
 
-def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def minhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every document its group of near duplicates, and tell which one of the group stays."""
-    return near_duplicates.near_duplicate_groups(spread(load(spark, folder, "documents")))
+    return near_duplicates.near_duplicate_groups(spread(load(spark, sf_dir, "documents")))
 
 
-def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every vector its number of links at a cosine of 0.9 or more, and its connected component."""
-    return embeddings.similar_vector_groups(load(spark, folder, "embeddings"))
+    return embeddings.similar_vector_groups(load(spark, sf_dir, "embeddings"))
 
 
-def language_id(spark: SparkSession, folder: str) -> DataFrame:
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict the language of every document with a model that never saw the held-out third."""
-    docs = spread(load(spark, folder, "documents"))
+    docs = spread(load(spark, sf_dir, "documents"))
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     predicted = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document with two classifiers that were co-trained from the labelled ones."""
-    docs = spread(load(spark, folder, "documents"))
-    return quality.score_quality(docs, quality.fit_quality_model(docs, load(spark, folder, "labels")))
+    docs = spread(load(spark, sf_dir, "documents"))
+    return quality.score_quality(docs, quality.fit_quality_model(docs, load(spark, sf_dir, "labels")))
 
 
-def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place the tokens of all documents in sequences of 2,048, with a checksum of each piece's ids."""
-    pieces = packing.cut_into_pieces(spread(load(spark, folder, "documents")))
+    pieces = packing.cut_into_pieces(spread(load(spark, sf_dir, "documents")))
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
