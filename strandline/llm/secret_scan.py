@@ -41,6 +41,8 @@ KNOWN_FORMS = (
 NOVEL = "novel"
 
 _SENSITIVE = r"(?i:passw|pwd|passphrase|secret|token|key|auth|bearer|credential|signature|session|private|salt)"
+_CODE_TABLE_BYTES = 15
+_URL_LOGIN = r"://\S+@"
 _SECRET_CHARACTER = r"[A-Za-z0-9+/_!#$%&*^~-]"
 _CHARACTER_CLASSES = [re.compile(characters) for characters in ("[a-z]", r"(?<=.)[A-Z]", "[0-9]")]
 _WORD_PART = re.compile(r"(?<![A-Z0-9])[A-Z]?[a-z]{4,24}(?![a-z0-9])")
@@ -51,8 +53,9 @@ _SECRETS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end":
 class Novelty:
     """When a string of no known form is reported.
 
-    It has at least `min_length` characters of two or more classes, starts within `reach` characters after a sensitive
-    word on its line, and adds at least `min_bytes_per_char` to the compressed size of the `context` on both its sides.
+    It has at least `min_length` characters of two or more classes, follows within `reach` characters on a sensitive
+    word or is the password in a URL, and adds at least `min_bytes_per_char` to the compressed size of the `context`
+    on both its sides.
     """
 
     min_length: int = 16
@@ -60,6 +63,10 @@ class Novelty:
     context: int = 1024
     min_bytes_per_char: float = 0.8
 
+    def least_cost(self, length: int) -> float:
+        """A long string gets a code table of its own, in which even random hex digits take only half a byte."""
+        return min(self.min_bytes_per_char, 0.5 + _CODE_TABLE_BYTES / length)
+
 
 def _count_word_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sensitive = re.compile(_SENSITIVE, re.ASCII)
@@ -93,7 +100,7 @@ class _Scanner:
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, str, list[tuple]]]:
         """The index, text and secrets of every text that might hold any."""
-        anything = "|".join([_SENSITIVE, *[pattern for _, pattern, _ in KNOWN_FORMS]])
+        anything = "|".join([_SENSITIVE, _URL_LOGIN, *[pattern for _, pattern, _ in KNOWN_FORMS]])
         for index in pc.indices_nonzero(pc.match_substring_regex(texts, anything)).to_pylist():
             text = texts[index].as_py()
             yield index, text, self._secrets(text)
@@ -111,15 +118,19 @@ class _Scanner:
         for start, end in self._candidates(text):
             if not all(is_known[start:end]):
                 cost = self._bytes_per_char(text, start, end)
-                if cost >= self.novelty.min_bytes_per_char:
+                if cost >= self.novelty.least_cost(end - start):
                     found.append((NOVEL, start, end, cost))
         return sorted(found, key=lambda secret: secret[1])
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
-        for match in re.finditer(rf"{_SECRET_CHARACTER}{{{self.novelty.min_length},}}=*", text):
-            before = text[max(match.start() - self.novelty.reach, 0) : match.start()].rpartition("\n")[2]
-            if self.sensitive.search(before) and sum(bool(kind.search(match[0])) for kind in _CHARACTER_CLASSES) > 1:
-                yield match.span()
+        """Long runs of mixed characters in a sensitive context. The parts of a web token or key block count as one."""
+        run = f"{_SECRET_CHARACTER}{{{self.novelty.min_length},}}"
+        for match in re.finditer(rf"{run}(?:(?:\.|\r?\n){run})*=*", text):
+            start, end = match.span()
+            before = text[max(start - self.novelty.reach, 0) : start].rstrip().rpartition("\n")[2]
+            is_sensitive = self.sensitive.search(before) or ("://" in before and text[end : end + 1] == "@")
+            if is_sensitive and sum(bool(kind.search(match[0])) for kind in _CHARACTER_CLASSES) > 1:
+                yield start, end
 
     def _bytes_per_char(self, text: str, start: int, end: int) -> float:
         """What the candidate adds to its compressed context.

@@ -61,6 +61,19 @@ def test_random_strings_are_novel_and_identifiers_are_not(spark):
     assert found == {doc_id: [value] for doc_id, value in enumerate([*planted, planted[0]])}
 
 
+def test_secrets_in_urls_web_tokens_and_key_blocks(spark):
+    rng = random.Random(3)
+    parts = [random_text(rng, 64, string.ascii_letters + string.digits) for _ in range(25)]
+    planted = {
+        "engine = connect('postgres://app:{}@db.example/main')": parts[0][:20],
+        "headers = dict(auth='Bearer {}')": ".".join(parts[1:4]),
+        "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----": "\n".join(parts),
+    }
+    docs = documents(spark, enumerate(CODE.format(line=line.format(value)) for line, value in planted.items()))
+    expected = [(i, CODE.format(line=line.format(REDACTED))) for i, line in enumerate(planted)]
+    assert_same_rows(redact_secrets(docs).select("doc_id", "text"), expected)
+
+
 def test_redaction_of_odd_rows(spark):
     secret, long = "0123456789abcdef" * 2, prose(random.Random(2), 300_000)
     rows = [(1, None), (2, ""), (None, f"é token='{secret}' x"), (3, f"{long} {secret}"), (4, "clean"), (4, "clean")]
