@@ -175,6 +175,12 @@ def _pseudo_labels(
     return sample_per_stratum(sure, ["pupil", "label"], quota, "lesson")
 
 
+def _at_most(rows: DataFrame, n_rows: int) -> DataFrame:
+    """A random choice of rows. They are thinned out first, since one task makes the final cut."""
+    lot = draw("quality")
+    return rows.where(lot * rows.count() < 2 * n_rows).orderBy(lot, "doc_id").limit(n_rows)
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()) -> QualityModel:
     """Co-train on `docs`, some of which `labels` gives a `quality` of 1 (good) or 0 by their `doc_id`.
 
@@ -185,7 +191,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoT
     verdicts = labels.where(F.col("quality").cast("int").isin(0, 1)).select("doc_id", "quality")
     verdicts = verdicts.join(docs, "doc_id", "semi").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
     with working_tables(docs.sparkSession) as store:
-        chosen = store(verdicts.orderBy(draw("quality"), "doc_id").limit(plan.max_labelled))
+        chosen = store(_at_most(store(verdicts), plan.max_labelled))
         good_share = chosen.agg(F.avg("label")).first()[0]
         if good_share in (None, 0, 1):
             return QualityModel(np.zeros(len(VIEWS) * VIEW_FEATURES), np.zeros((len(VIEWS), 2)), np.zeros(2))
