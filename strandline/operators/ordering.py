@@ -51,14 +51,14 @@ class Ordering:
         text, n_cuts = sampled.groupBy(*group).agg(spaced.alias("_cuts")).agg(F.to_json(cuts), F.size(cuts)).first()
         return cls(group, order, F.from_json(F.lit(text), ArrayType(keys.schema["_key"].dataType)), n_cuts)
 
-    def _block_at(self, order: Sequence[Column]) -> Column:
-        """The number of boundaries at or below a place in the row's group, by binary search.
+    def block(self) -> Column:
+        """A row's block: the number of boundaries at or below it, by binary search.
 
         The search is one fold. As a chain of columns, Catalyst would inline it to a size exponential in its steps.
         """
         if not self.n_boundaries:
             return F.lit(0)
-        key = _sort_key([*map(F.col, self.group), *order])
+        key = _sort_key([*map(F.col, self.group), *self.order])
 
         def advance(found: Column, step: Column) -> Column:
             return F.when(F.try_element_at(self.boundaries, found + step) <= key, found + step).otherwise(found)
@@ -66,12 +66,6 @@ class Ordering:
         steps = [1 << bit for bit in reversed(range(self.n_boundaries.bit_length()))]
         return F.aggregate(F.lit(steps), F.lit(0), advance)
 
-    def with_part(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of the row's block within its group, from 0."""
-        # Typed nulls sort before every row of the group.
-        start = [F.when(F.lit(False), part) for part in self.order]
-        return rows.withColumn(name, self._block_at(self.order) - self._block_at(start))
-
     def scan(
         self,
         rows: DataFrame,
@@ -91,7 +85,7 @@ class Ordering:
         added = {name: F.sum(value).over(so_far) for name, value in running.items()}
         added |= {name: F.sum(value).over(whole) for name, value in total.items()}
         added |= {name: F.lead(value).over(ordered) for name, value in following.items()}
-        located = rows.withColumn("_block", self._block_at(self.order))
+        located = rows.withColumn("_block", self.block())
         if self.n_boundaries:
             carried = self._carried(located, running, total, following)
             located = located.join(F.broadcast(carried), F.struct(*block) == F.col("_at"), "left")

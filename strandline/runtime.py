@@ -27,8 +27,6 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A job has one session and adds no jars, so generated code need not look for classes over the network.
     "spark.sql.artifact.isolation.enabled": "false",
-    # Sequence files are written for the next tool, and the fastest level of gzip takes a fraction of the time.
-    "spark.hadoop.zlib.compress.level": "BEST_SPEED",
     # A job serves no web page unless it is asked to.
     "spark.ui.enabled": "false",
 }

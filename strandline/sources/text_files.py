@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 CHUNK_MARK = "_chunk_"
 NAME_TAG = "file="
 _EMPTY_KEY = "%00"
+# Files are written for the next tool, and the fastest level of gzip takes a fraction of the time.
+_WRITING = {"maxRecordsPerFile": 0, "zlib.compress.level": "BEST_SPEED"}
 _PATH = "_metadata.file_path"
 
 
@@ -156,7 +158,7 @@ def write_files(
     lines = lines.dropna(subset=["text"])
     dealt = lines.repartition(n_tasks, "file") if in_one_part else lines.repartitionByRange(n_tasks, *position)
     writer = dealt.sortWithinPartitions(*position).select("file", "text").write.partitionBy("file")
-    writer.option("maxRecordsPerFile", 0).text(folder, "gzip" if suffix.endswith(".gz") else "none")
+    writer.options(**_WRITING).text(folder, "gzip" if suffix.endswith(".gz") else "none")
 
 
 def write_by_sample(

@@ -43,10 +43,11 @@ def test_tens_of_thousands_of_blocks_can_be_planned(spark):
 
 
 def test_a_hot_group_is_cut_into_small_ordered_parts(skewed):
-    parts = Ordering.of(skewed, ["team"], ["place"], 25).with_part(skewed, "part")
-    assert parts.where("team LIKE 'cold%' AND part > 0").isEmpty()
+    parts = skewed.withColumn("part", Ordering.of(skewed, ["team"], ["place"], 25).block())
+    cold = parts.where("team LIKE 'cold%'").groupBy("team").agg(F.count_distinct("part").alias("n_parts"))
+    assert cold.where("n_parts > 1").isEmpty()
     numbers = [row.part for row in parts.where("team = 'hot'").orderBy("place").collect()]
-    assert numbers == sorted(numbers) and numbers[0] == 0
+    assert numbers == sorted(numbers)
     assert max(map(numbers.count, numbers)) < 3 * 25
 
 
