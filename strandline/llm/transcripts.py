@@ -188,13 +188,15 @@ def _turns(decoded: _Decoded) -> list[tuple[str, str]]:
 
 
 def _count_paths(batches: Iterator[pa.RecordBatch], model: RoleModel) -> Iterator[pa.RecordBatch]:
-    transitions, *emissions = counts = [np.zeros(table.shape, np.int64) for table in model]
+    transitions, *emissions = counts = RoleModel(*[np.zeros(table.shape, np.int64) for table in model])
     for slab in slabs(batches):
         for _, _, features, states in filter(None, _decode(slab["text"], model)):
             np.add.at(transitions, (np.append(-1, states[:-1]), states), 1)
             for table, values in zip(emissions, features):
                 np.add.at(table, (states, values), 1)
-    cells = np.concatenate([table.ravel() for table in counts])
+    # Spacing belongs to the layout and not to a role, so the roles share their counts of it.
+    pooled = counts.spacing.reshape(2, len(ROLES), -1).sum(axis=1).repeat(len(ROLES), axis=0)
+    cells = np.concatenate([table.ravel() for table in counts._replace(spacing=pooled)])
     yield pa.record_batch({"cell": np.arange(len(cells)), "n": cells})
 
 
