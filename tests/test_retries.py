@@ -47,7 +47,7 @@ def test_fastq_files_hold_every_read_once_and_in_order(spark, study, tmp_path, d
     [(profiling.profile_taxa, profiling.PROFILE_TAXA_SQL), (statistics.bray_curtis, statistics.BRAY_CURTIS_SQL)],
     ids=["profiles", "distances"],
 )
-def test_nothing_is_lost_or_counted_twice(spark, awkward_study, dying_tasks, plan, statement):
+def test_nothing_is_lost_or_counted_twice(spark, awkward_study, tiny_limits, dying_tasks, plan, statement):
     assert_same_rows(plan(spark, awkward_study), run_sql(awkward_study, statement))
 
 
