@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from strandline.functions.arrays import offsets_of, pack, ranges, unpack
 from strandline.llm.batches import slabs
 from strandline.llm.tokens import TextEncoder, encoder_for, load_tokenizer
-from strandline.operators.ordering import with_row_number
+from strandline.operators.ordering import Ordering
 from strandline.runtime import materialize_as_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+# Pieces may carry their ids, and full ones are a large share of all, so lengths are ranked in small blocks.
+PIECES_PER_BLOCK = 256
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOTS = ("length", "first_rank", "n_pieces", "per_bin", "first_sequence", "first_offset")
@@ -130,7 +132,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
     slots = pieces.sparkSession.createDataFrame(_slots(histogram, capacity))
     rows = pieces.select("length", F.struct("*").alias("row"))
-    ranked = with_row_number(rows, "rank", ["length"], ["row.doc_id", "row.piece"])
+    ordering = Ordering.of(rows, ["length"], ["row.doc_id", "row.piece"], PIECES_PER_BLOCK)
+    ranked = ordering.scan(rows, running={"rank": F.lit(1)})
     place = "(rank - 1 - first_rank)"
     return (
         ranked.join(F.broadcast(slots), "length")
