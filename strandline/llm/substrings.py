@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from strandline.functions.arrays import offsets_of, ranges, run_offsets, scramble, tally
 from strandline.llm.batches import Words, hash_runs, slabs
+from strandline.runtime import task_count
 
 WINDOW_WORDS = 20
 MINIMISER_WORDS = 4
@@ -32,7 +33,7 @@ MAX_COMMON_RUNS = 1 << 16
 _AVOIDED = np.uint64(1 << 63)
 _SPANS = "doc_id long, start int, stop int"
 # A packet with `packed` holds super-k-mers. One without passes on spans that are already known to repeat.
-_PACKETS = "bucket long, doc_id array<long>, start array<int>, stop array<int>, packed binary"
+_PACKETS = "bucket int, doc_id array<long>, start array<int>, stop array<int>, packed binary"
 _CLEANED = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: int, stop: int>>"
 
 
@@ -117,7 +118,7 @@ def _packets(buckets: np.ndarray, rows: pa.RecordBatch) -> pa.RecordBatch:
     lists = {name: pa.ListArray.from_arrays(bounds, rows[name]) for name in rows.schema.names}
     packed = [None] * n_packets
     if "text" in lists:
-        compressor = zstandard.ZstdCompressor(level=1)
+        compressor = zstandard.ZstdCompressor(level=3)
         packed = [compressor.compress(lines.as_buffer()) for lines in pc.binary_join(lists["text"], "\n")]
     stop = lists.get("stop", pa.nulls(n_packets, pa.list_(pa.int32())))
     columns = [buckets[bounds[:-1]], lists["doc_id"], lists["start"], stop, pa.array(packed, pa.binary())]
@@ -151,7 +152,7 @@ class _Partitioning:
         return cls(width, run_width, n_buckets, words_per_bucket, np.array(list(top), np.uint64))
 
     def _bucket(self, keys: np.ndarray) -> np.ndarray:
-        return (scramble(keys) % np.uint64(self.n_buckets)).astype(np.int64)
+        return (scramble(keys) % np.uint64(self.n_buckets)).astype(np.int32)
 
     def _minimisers(self, windows: _Windows) -> np.ndarray:
         """Common runs come last in the order. A window that holds nothing else is keyed by all its words."""
@@ -175,12 +176,12 @@ class _Partitioning:
 
     def resolve(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The repeated spans of one bucket. An overfull bucket is reduced to its distinct windows as it arrives."""
+        # A string holds about nine windows, so this is twice what an ordinary bucket receives.
         held, n_strings, limit = [], 0, self.words_per_bucket // 4
         for batch in batches:
             known = batch.filter(batch["packed"].is_null())
             yield pa.record_batch({name: known[name].flatten() for name in ("doc_id", "start", "stop")})
-            packets = batch.filter(batch["packed"].is_valid())
-            for slab in slabs([packets.append_column("text", packets["packed"])]):
+            for slab in slabs([batch.filter(batch["packed"].is_valid())], column="packed"):
                 held.append(_unpacked(slab))
                 n_strings += held[-1].num_rows
                 if n_strings > limit:
@@ -246,6 +247,10 @@ def remove_repeated_passages(
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return partitioning.resolve(batches)
 
-    spans = identified.mapInArrow(partitioning.scatter, _PACKETS).groupBy("bucket").applyInArrow(resolve, _SPANS)
+    # A task that is run again must cut the same slabs, whatever order a shuffle delivers its rows in.
+    packets = identified.sortWithinPartitions("doc_id").mapInArrow(partitioning.scatter, _PACKETS)
+    # Buckets are equally full, so dealing them in turn loads the tasks more evenly than hashing would.
+    dealt = packets.repartitionById(task_count(docs.sparkSession), "bucket")
+    spans = dealt.groupBy("bucket").applyInArrow(resolve, _SPANS)
     per_doc = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     return texts.join(per_doc.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_cut_spans, _CLEANED)
