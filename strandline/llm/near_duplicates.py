@@ -3,6 +3,10 @@
 Exact copies are pooled first. Each text is then verified against one pivot of its buckets, which joins up most
 groups in linear work. Buckets that still hold several groups are settled exactly, in bounded tiles, so no pair that
 shares a band and reaches the threshold is left unconnected, and no table of all pairs ever exists.
+
+Boilerplate fills buckets with texts that are not similar. If shares a and b of two texts' weights lie on shingles that
+any other text has, their similarity is at most 1 / (1/a + 1/b - 1). In a crowded bucket that rules out a text whose
+share is below the threshold, and every pair without a strong text: one whose share would suffice for both.
 """
 
 from collections.abc import Iterator
@@ -11,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.functions.arrays import scramble
@@ -23,12 +27,14 @@ from strandline.runtime import Store, materialize, working_tables
 
 TEXTS_PER_BLOCK = 1024
 SHINGLES_PER_BLOCK = 500_000
-# New pivots are drawn, a few times at most, while a bucket has this many texts outside its largest group.
-CROWDED_BUCKET = 20_000
+CROWDED_BUCKET = 128
+# New pivots are drawn, a few times at most, while a bucket needs this many probes to be settled.
+MANY_PROBES = 20_000
 MAX_PIVOT_DRAWS = 4
 
 _ROUNDING = 1e-9
 _BOUND_SLACK = 0.02
+_MEMBER = ("id", "component", "load")
 _SKETCHES = "id long, digest binary, n_shingles long, bands array<long>"
 
 
@@ -55,6 +61,13 @@ class Similarity:
             columns = {"id": slab["doc_id"], "digest": digests, "n_shingles": shingles.sizes, "bands": bands}
             yield pa.record_batch(columns).filter(shingles.sizes > 0)
 
+    def shingle_shares(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each shingle of each text, with its share of that text's weight."""
+        for slab in slabs(batches):
+            shingles = Shingles.of(slab["text"], self.shingle_words)
+            ids, hashes = slab["id"].take(shingles.owners()), shingles.hashes.view(np.int64)
+            yield pa.record_batch({"id": ids, "shingle": hashes, "share": shingles.shares()})
+
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Links that connect all similar pairs of a tile. Pairs that are already connected are not verified."""
         shingles = Shingles.of(tile["text"].combine_chunks(), self.shingle_words)
@@ -76,62 +89,98 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.drop("component").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _bucket_members(distinct: DataFrame, store: Store) -> DataFrame:
-    """The `band` and `id` of every text that shares that bucket with another, each as its own `component`."""
-    banded = distinct.select("id", F.explode("bands").alias("band"))
-    shared = store(banded.groupBy("band").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
-    return store(join_groups(banded, shared, "band", "id").withColumn("component", F.col("id")))
+def _suspects(distinct: DataFrame, store: Store) -> DataFrame:
+    """The texts that share a bucket with another: those `buckets`, their summed size, and the `load` in a block."""
+    banded = distinct.select("id", "n_shingles", F.explode("bands").alias("band"))
+    sizes = store(banded.groupBy("band").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
+    members = join_groups(banded, sizes.withColumn("size", F.col("n_rows")), "band", "id")
+    return members.groupBy("id").agg(
+        F.collect_set(F.struct("band", "size")).alias("buckets"),
+        F.sum("size").alias("company"),
+        F.greatest(F.max("n_shingles") / SHINGLES_PER_BLOCK, F.lit(1 / TEXTS_PER_BLOCK)).alias("load"),
+    )
+
+
+def _shared_weights(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The share of each text's weight on shingles that another of them has. Ids with several rows are not measured."""
+    sole_id = F.when(F.count("*").over(Window.partitionBy("id")) == 1, F.col("id"))
+    cells = texts.withColumn("id", sole_id).mapInArrow(similarity.shingle_shares, "id long, shingle long, share double")
+    holders = cells.groupBy("shingle").agg(F.count("*"), F.max("id"), F.max("share")).toDF("shingle", "n", "id", "own")
+    return holders.where("n = 1").groupBy("id").agg((1 - F.sum("own")).alias("shared"))
+
 
+def _members(suspects: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row per suspect and bucket in which it might have a partner, with whether it `is_strong` there."""
+    crowd = suspects.where(F.array_max("buckets.size") > CROWDED_BUCKET)
+    measured = suspects.join(_shared_weights(texts.join(crowd, "id", "semi"), similarity), "id", "left")
+    share = F.coalesce(F.when(F.col("size") > CROWDED_BUCKET, F.col("shared")), F.lit(1.0)) + _ROUNDING
+    is_strong = (share >= 2 / (1 / similarity.threshold + 1)).alias("is_strong")
+    rows = measured.select("id", "company", "load", "shared", F.inline("buckets")).where(share >= similarity.threshold)
+    return rows.select("band", "id", F.col("id").alias("component"), "company", "load", is_strong)
 
-def _around_pivots(members: DataFrame, seed: int, store: Store) -> DataFrame:
-    """Draw a pivot in each bucket, and group every text with the first drawn of its pivots, the group's only probe."""
-    drawn = F.struct(F.xxhash64("id", F.lit(seed)).alias("lot"), "id", "component")
-    buckets = store(members.groupBy("band").agg(F.count("*").alias("n_rows"), F.min(drawn).alias("pivot")))
+
+def _around_pivots(members: DataFrame, attempt: int, store: Store) -> DataFrame:
+    """Pick a pivot in each bucket, and group every text with the best of its pivots, the group's only probe.
+
+    At first the text with the most company is best, since that is where an original stands among its edited copies.
+    Later attempts draw lots.
+    """
+    merit = (F.xxhash64("id", F.lit(attempt)) if attempt else F.col("company")).alias("merit")
+    best = F.max(F.struct(merit, *_MEMBER)).alias("pivot")
+    buckets = store(members.groupBy("band").agg(F.count("*").alias("n_rows"), best))
     others = join_groups(members, buckets, "band", "id").where(F.col("id") != F.col("pivot.id"))
-    pairs = others.groupBy("id", "component").agg(F.min("pivot").alias("pivot"))
-    group = F.col("pivot.id").alias("group")
-    pivots = pairs.select(group, "pivot.id", "pivot.component", F.lit(True).alias("probe")).distinct()
-    return pairs.select(group, "id", "component", F.lit(False).alias("probe")).unionByName(pivots)
+    pairs = others.groupBy(*_MEMBER).agg(F.max("pivot").alias("pivot")).withColumn("group", F.col("pivot.id"))
+    pivots = pairs.select("group", "pivot.*", F.lit(True).alias("probe")).drop("merit").distinct()
+    return pairs.select("group", *_MEMBER, F.lit(False).alias("probe")).unionByName(pivots)
 
 
 def _unsettled_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with more than one group, with their largest `group` and the number of texts outside it."""
-    parts = members.groupBy("band", "component").count()
+    """The buckets that may hide a link, with their `largest` group.
+
+    Every such link has a strong text, and a text outside that group. Whichever kind is rarer serves as probes.
+    """
+    parts = members.groupBy("band", "component").agg(F.count("*").alias("n"), F.count_if("is_strong").alias("strong"))
+    n_outside, n_strong = F.sum("n") - F.max("n"), F.sum("strong")
     buckets = parts.groupBy("band").agg(
-        F.sum("count").alias("n_rows"),
-        F.max(F.struct("count", "component"))["component"].alias("group"),
-        (F.sum("count") - F.max("count")).alias("n_outside"),
+        F.sum("n").alias("n_rows"),
+        F.max(F.struct("n", "component"))["component"].alias("largest"),
+        (n_strong < n_outside).alias("by_strength"),
+        F.least(n_strong, n_outside).alias("n_probes"),
     )
-    return buckets.where("n_outside > 0")
+    return buckets.where("n_probes > 0")
+
+
+def _around_largest(members: DataFrame) -> DataFrame:
+    """Settle buckets with the same largest group together, so that this group is shipped only once."""
+    probe = F.when(F.col("by_strength"), F.col("is_strong")).otherwise(F.col("component") != F.col("largest"))
+    group = F.xxhash64("largest", "by_strength")
+    return members.select(group.alias("group"), *_MEMBER, probe.alias("probe")).distinct()
 
 
 def _components(docs: DataFrame, distinct: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Connect the distinct texts that share a band and are similar."""
-    members = _bucket_members(distinct, store)
-    suspects = store(distinct.join(members, "id", "semi").select(F.col("id").alias("doc_id"), "n_shingles"))
-    texts = store(filter_by_id(docs, suspects, "semi").select(F.col("doc_id").alias("id"), "text"))
-    load = F.greatest(F.col("n_shingles") / SHINGLES_PER_BLOCK, F.lit(1 / TEXTS_PER_BLOCK))
-    loads = suspects.select(F.col("doc_id").alias("id"), load.alias("load"))
-
-    def verify(grouped: DataFrame) -> DataFrame:
-        tiles = deal_tiles(store(grouped.join(loads, "id")), store).join(texts, "id")
-        return tiles.groupBy("group", "left", "right").applyInArrow(lambda tile: similarity.link_tile(tile), LINKS)
-
-    components = members.select("id", "component").limit(0)
-    for seed in range(MAX_PIVOT_DRAWS):
-        links = verify(_around_pivots(members, seed, store))
-        components = connected_components(components.unionByName(links), store)
-        members = store(_with_components(members.drop("group"), components))
+    suspects = store(_suspects(distinct, store))
+    texts = filter_by_id(docs, suspects.withColumnRenamed("id", "doc_id"), "semi")
+    texts = store(texts.withColumnRenamed("doc_id", "id"))
+
+    def connect(known: DataFrame, grouped: DataFrame) -> DataFrame:
+        tiles = deal_tiles(store(grouped), store).join(texts, "id").groupBy("group", "left", "right")
+        links = tiles.applyInArrow(lambda tile: similarity.link_tile(tile), LINKS)
+        return connected_components(known.unionByName(links), store)
+
+    members = store(_members(suspects, texts, similarity))
+    columns, components = members.columns, members.select("id", "component").limit(0)
+    for attempt in range(MAX_PIVOT_DRAWS):
+        components = connect(components, _around_pivots(members, attempt, store))
+        members = store(_with_components(members.select(columns), components))
         unsettled = store(_unsettled_buckets(members))
-        most_outside = unsettled.agg(F.max("n_outside")).first()[0]
-        if most_outside is None:
+        most_probes = unsettled.agg(F.max("n_probes")).first()[0]
+        if most_probes is None:
             return components
-        members = join_groups(members, unsettled.drop("n_outside"), "band", "id")
-        if most_outside < CROWDED_BUCKET:
+        members = join_groups(members, unsettled, "band", "id")
+        if most_probes < MANY_PROBES:
             break
-    # Buckets with the same largest group are settled together, so that this group is shipped only once.
-    rest = members.select("group", "id", "component", (F.col("component") != F.col("group")).alias("probe"))
-    return connected_components(components.unionByName(verify(rest.distinct())), store)
+    return connect(components, _around_largest(members))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

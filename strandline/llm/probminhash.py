@@ -50,6 +50,11 @@ class Shingles(NamedTuple):
         """The text of each shingle."""
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
+    def shares(self) -> np.ndarray:
+        """Each shingle's share of its text's weight."""
+        owners = self.owners()
+        return self.weights / np.bincount(owners, self.weights)[owners]
+
     def of_text(self, text: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes and weights of one text."""
         part = slice(self.offsets[text], self.offsets[text + 1])
@@ -100,8 +105,7 @@ def similarity_bounds(shingles: Shingles, left: np.ndarray, right: np.ndarray) -
 
     If shares a and b of two texts' weights lie on common shingles, their similarity is at most 1 / (1/a + 1/b - 1).
     """
-    n_texts, owners = len(shingles.sizes), shingles.owners()
-    shares = shingles.weights / np.bincount(owners, shingles.weights, n_texts)[owners]
+    n_texts, owners, shares = len(shingles.sizes), shingles.owners(), shingles.shares()
     order = np.argsort(shingles.hashes)
     n_holders = np.diff(run_offsets(shingles.hashes[order]))
     order = order[np.repeat(n_holders > 1, n_holders)]

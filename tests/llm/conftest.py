@@ -14,5 +14,6 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 60)
     monkeypatch.setattr(near_duplicates, "TEXTS_PER_BLOCK", 12)
     monkeypatch.setattr(near_duplicates, "CROWDED_BUCKET", 3)
+    monkeypatch.setattr(near_duplicates, "MANY_PROBES", 3)
     monkeypatch.setattr(near_duplicates, "MAX_PIVOT_DRAWS", 2)
     monkeypatch.setattr(embeddings, "VECTORS_PER_BLOCK", 16)

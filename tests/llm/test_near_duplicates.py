@@ -10,7 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strandline.llm import plans
+from strandline.llm import near_duplicates, plans
+from strandline.llm.groups import deal_tiles
 from strandline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from strandline.llm.probminhash import Shingles, probability_jaccard, signatures, similarity_bounds
 from tests.llm.corpus import documents, prose, smallest_reachable, words
@@ -69,6 +70,25 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, any_limits):
     assert_same_rows(near_duplicate_groups(documents(spark, rows.items())), all_pairs(rows))
 
 
+def test_boilerplate_and_edited_copies_cost_linear_work(spark, monkeypatch):
+    rng = random.Random(2)
+    boilerplate, original = prose(rng, 104), words(rng, 204)
+    # Two pages, like most pairs of edits, have a similarity near 0.7. An edit and the original have at least 0.82.
+    pages = [f"{boilerplate} {prose(rng, 20)}" for _ in range(3000)]
+    changes = (rng.sample(range(204), 4) for _ in range(3000))
+    edits = [" ".join(f"x{rng.random()}" if i in at else word for i, word in enumerate(original)) for at in changes]
+    n_probes = []
+
+    def counting(members, store):
+        n_probes.append(members.where("probe").groupBy("group").count().agg({"count": "max"}).first()[0] or 0)
+        return deal_tiles(members, store)
+
+    monkeypatch.setattr(near_duplicates, "deal_tiles", counting)
+    groups = near_duplicate_groups(documents(spark, enumerate([*pages, *edits, " ".join(original)])))
+    assert_same_rows(groups.drop("kept"), [(doc_id, min(doc_id, 3000)) for doc_id in range(6001)])
+    assert max(n_probes) < 300
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(1), 300_000)
     rows = [(1, None), (2, None), (3, ""), (4, " "), (None, "a b"), (5, "a b"), (5, "a b"), (6, "a b"), (7, long)]
