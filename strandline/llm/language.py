@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.arrays import letters_of
-from strandline.llm.batches import slabs
+from strandline.llm.batches import limit_arrow_batches, slabs
 from strandline.llm.ftrl import FEATURE_BITS, Example, Ftrl, SparseRows, log_softmax
 from strandline.llm.groups import draw, sample_per_stratum
 from strandline.runtime import working_tables
@@ -128,6 +128,7 @@ def fit_language_model(
     the temperature are fitted on disjoint parts of about `max_examples` of them, shared equally among the languages.
     Repeated rows count each time. Without any labelled row, the model knows no language.
     """
+    limit_arrow_batches(docs.sparkSession)
     labelled = docs.select("doc_id", *[F.col(name).cast("string") for name in ("text", "lang")])
     labelled = labelled.dropna(subset=["text", "lang"])
     most_languages = MAX_WEIGHTS // MAX_FEATURES
@@ -170,6 +171,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    limit_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.functions.arrays import scramble
-from strandline.llm.batches import slabs
+from strandline.llm.batches import limit_arrow_batches, slabs
 from strandline.llm.components import LINKS, connected_components, star_links
 from strandline.llm.groups import deal_tiles, filter_by_id, join_groups
 from strandline.llm.probminhash import Shingles, probability_jaccard, signatures, similarity_bounds
@@ -193,6 +193,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     rows with a null id, whose `group_id` is null. Rows that share an id are one document and get the same answer.
     Other columns are ignored, and an empty table gives no rows.
     """
+    limit_arrow_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     identified = docs.where(F.col("doc_id").isNotNull())
     with working_tables(docs.sparkSession) as store:

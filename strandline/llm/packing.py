@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.arrays import offsets_of, pack, ranges, unpack
-from strandline.llm.batches import slabs
+from strandline.llm.batches import limit_arrow_batches, slabs
 from strandline.llm.tokens import TextEncoder, encoder_for, load_tokenizer
 from strandline.operators.ordering import Ordering
 from strandline.runtime import materialize_as_table
@@ -56,6 +56,7 @@ def cut_into_pieces(
     (little-endian unsigned 32-bit numbers). A null or empty text is its end token alone. Ids are only passed on, so
     they may be null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
+    limit_arrow_batches(docs.sparkSession)
     tokenizer = load_tokenizer(tokenizer_path)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     cut = partial(_cut, tokenizer=shared, kind=encoder_for(tokenizer), capacity=capacity, end_id=end_id)

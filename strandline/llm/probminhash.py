@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from strandline.functions.arrays import offsets_of, run_offsets, scramble
-from strandline.llm.batches import SLAB_ROW_BITS, Words, hash_runs, slabs
+from strandline.llm.batches import SLAB_ROW_BITS, Words, hash_runs, slices
 
 ARRIVALS_PER_STEP = 1 << 17
 MATRIX_CELLS = 1 << 22
@@ -29,7 +29,7 @@ class Shingles(NamedTuple):
     def of(cls, texts: pa.Array, width: int) -> "Shingles":
         """Shingle at least one text, in lower case. A text of fewer than `width` words is a single shingle."""
         hashes, weights, sizes = [], [], []
-        for slab in slabs([pa.record_batch({"text": texts})]):
+        for slab in slices(pa.record_batch({"text": texts})):
             words = Words.of(pc.utf8_lower(slab["text"]))
             widths = np.clip(words.counts, 1, width)
             text, at = words.windows(widths)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.arrays import letters_of, scramble, translate
-from strandline.llm.batches import Words, hash_strings, slabs
+from strandline.llm.batches import Words, hash_strings, limit_arrow_batches, slabs, slices
 from strandline.llm.ftrl import Example, Ftrl, SparseRows
 from strandline.llm.groups import draw, sample_per_stratum
 from strandline.runtime import Store, working_tables
@@ -110,12 +110,13 @@ def _inputs(docs: DataFrame) -> list[Column]:
 
 def _margins(docs: DataFrame, weights: np.ndarray) -> Column:
     """Each view's uncalibrated log-odds of good quality, null for a text without words."""
+    limit_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     @F.arrow_udf("content double, page double")
     def margins(rows: pa.Array) -> pa.Array:
         parts = []
-        for slab in slabs([pa.RecordBatch.from_struct_array(rows)]):
+        for slab in slices(pa.RecordBatch.from_struct_array(rows)):
             views = _content_view(slab), _page_view(slab)
             is_blank = np.diff(views[0].offsets) == 0
             odds = [pa.array(view.times(shared.value[:, None])[:, 0], mask=is_blank) for view in views]
@@ -187,6 +188,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoT
     Other and null labels are ignored, and a document with conflicting labels counts as bad. Unless both classes
     occur among the documents there is nothing to learn, and the model gives 0.5 to every text with words.
     """
+    limit_arrow_batches(docs.sparkSession)
     docs = docs.select("doc_id", *_inputs(docs)).where(F.col("doc_id").isNotNull())
     verdicts = labels.where(F.col("quality").cast("int").isin(0, 1)).select("doc_id", "quality")
     verdicts = verdicts.join(docs, "doc_id", "semi").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))

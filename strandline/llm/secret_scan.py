@@ -15,6 +15,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandline.llm.batches import limit_arrow_batches
+
 # Words that identifiers in code and settings are commonly made of.
 CODE_WORDS = """
 access account action address admin algorithm api application array attribute auth authentication authorization
@@ -81,6 +83,7 @@ def _count_word_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def identifier_dictionary(docs: DataFrame) -> bytes:
     """CODE_WORDS and the word parts that most documents use on sensitive lines, each in three spellings."""
+    limit_arrow_batches(docs.sparkSession)
     parts = docs.select(F.col("text").cast("string")).mapInArrow(_count_word_parts, "word string, n long")
     counts = parts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
     learned = [row.word for row in counts.orderBy(F.desc("n"), "word").limit(MAX_CORPUS_WORDS).collect()]

@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.arrays import offsets_of, ranges, run_offsets, scramble, tally
-from strandline.llm.batches import Words, hash_runs, slabs
+from strandline.llm.batches import BATCH_BYTES, Words, hash_runs, limit_arrow_batches, slabs, slices
 from strandline.runtime import task_count
 
 WINDOW_WORDS = 20
 MINIMISER_WORDS = 4
 WORDS_PER_BUCKET = 400_000
-SLAB_BYTES = 4 << 20
 # A word run that one slab holds this often is avoided as a minimiser.
 COMMON_IN_SLAB = 16
 MAX_COMMON_RUNS = 1 << 16
@@ -103,7 +102,7 @@ def _run_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
 
 def _count_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The word runs that are common in a slab, and under a null run the slab's number of words."""
-    for slab in slabs(batches, SLAB_BYTES):
+    for slab in slabs(batches, BATCH_BYTES):
         word_hashes = Words.of(slab["text"]).hashes()
         runs, counts = tally(_run_hashes(word_hashes, width).view(np.int64))
         common = counts >= COMMON_IN_SLAB
@@ -163,7 +162,7 @@ class _Partitioning:
 
     def scatter(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Settle the repeats within each slab, and send each of its distinct windows on once."""
-        for slab in slabs(batches, SLAB_BYTES):
+        for slab in slabs(batches, BATCH_BYTES):
             windows = _Windows(slab["text"], slab["doc_id"].to_numpy(), np.zeros(slab.num_rows, np.int64), self.width)
             repeated = windows.repeats()
             spans = windows.spans(repeated)
@@ -181,7 +180,7 @@ class _Partitioning:
         for batch in batches:
             known = batch.filter(batch["packed"].is_null())
             yield pa.record_batch({name: known[name].flatten() for name in ("doc_id", "start", "stop")})
-            for slab in slabs([batch.filter(batch["packed"].is_valid())], column="packed"):
+            for slab in slices(batch.filter(batch["packed"].is_valid()), column="packed"):
                 held.append(_unpacked(slab))
                 n_strings += held[-1].num_rows
                 if n_strings > limit:
@@ -240,6 +239,7 @@ def remove_repeated_passages(
     """
     if window_words < 2:
         raise ValueError("a window needs at least two words")
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     identified = texts.where(F.col("doc_id").isNotNull())
     partitioning = _Partitioning.of(identified, window_words, words_per_bucket)

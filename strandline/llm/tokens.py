@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from strandline.llm.batches import Words
+from strandline.llm.batches import BATCH_BYTES, Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MAX_REMEMBERED_WORDS = 1_000_000
@@ -47,7 +47,7 @@ class WordEncoder(TextEncoder):
     straight to the tokenizer's model, in the spelling that the tokenizer gives to each of its letters.
     """
 
-    slab_bytes = 4 << 20
+    slab_bytes = BATCH_BYTES
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)

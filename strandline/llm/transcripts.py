@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.llm.batches import slabs
+from strandline.llm.batches import limit_arrow_batches, slabs
 
 ROLES = ("system", "user", "assistant")
 # The names under which chat logs and instruction sets commonly list each role.
@@ -202,6 +202,7 @@ def _count_paths(batches: Iterator[pa.RecordBatch], model: RoleModel) -> Iterato
 
 def fit_role_model(transcripts: DataFrame, passes: int = 2) -> RoleModel:
     """Fit the model to all transcripts without labels, by counting along their Viterbi paths."""
+    limit_arrow_batches(transcripts.sparkSession)
     texts, model = transcripts.select(F.col("text").cast("string")), STARTING_MODEL
     edges = np.cumsum([table.size for table in model])
     for _ in range(passes):
@@ -234,5 +235,6 @@ def format_transcripts(transcripts: DataFrame, model: RoleModel = STARTING_MODEL
     def parse(texts: pa.Array) -> pa.Array:
         return pa.array([_turns(decoded) if decoded else [] for decoded in _decode(texts, model)], _TURNS)
 
+    limit_arrow_batches(transcripts.sparkSession)
     parsed = transcripts.withColumn("turns", parse(F.col("text").cast("string")))
     return parsed.withColumn("text", _render(F.col("turns")))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from strandline.llm.batches import BATCH_BYTES, limit_arrow_batches
 from strandline.llm.groups import join_groups
 from strandline.runtime import working_tables
 
@@ -39,7 +40,6 @@ _EMPTY_FRAME = struct.pack("<II", _SKIPPABLE_MAGIC, 0)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _BLANK_LINE = b"\r\n\r\n"
-_BATCH_BYTES = 4 << 20
 _RECORDS = pa.schema(
     {
         "archive": pa.string(),
@@ -123,6 +123,7 @@ def write_archives(
 
     Spark commits the files, so they are whole on any storage even if tasks are lost, and it names them `part-*.txt`.
     """
+    limit_arrow_batches(pages.sparkSession)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     sized = pages.select(
         F.col("page_id").cast("long"),
@@ -258,7 +259,7 @@ def _open(path: str, content: pa.Scalar) -> BinaryIO:
     if content.is_valid:
         return io.BytesIO(content.as_py())
     storage, location = FileSystem.from_uri(path)
-    return storage.open_input_stream(location, compression=None, buffer_size=_BATCH_BYTES)
+    return storage.open_input_stream(location, compression=None, buffer_size=BATCH_BYTES)
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,7 +269,7 @@ def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             with _open(path, content) as stream:
                 for record in decode_archive(stream):
                     rows.append(record | {"archive": path})
-                    if (n_bytes := n_bytes + len(path) + len(record.get("payload") or b"")) > _BATCH_BYTES:
+                    if (n_bytes := n_bytes + len(path) + len(record.get("payload") or b"")) > BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
                         rows, n_bytes = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
@@ -282,6 +283,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     of the one that it refers to. A record with a wrong checksum, version, header, length or digest has only its
     place and an `error`, and so has the point where a file stops being an archive. Empty files give no rows.
     """
+    limit_arrow_batches(spark)
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     loaded = files.where(F.col("length") <= MAX_LOADED_BYTES).select("path", "content")
     streamed = files.where(F.col("length") > MAX_LOADED_BYTES).select(F.col("_metadata.file_path").alias("path"))
