@@ -26,6 +26,7 @@ MIN_CONTEXTS = 4
 # Beyond those, a seed must occur once more for every so many bases of its sample, some 60 times as often as chance.
 BASES_PER_OCCURRENCE = 250_000
 MAX_ONE_CONTEXT_SHARE = 0.6
+MAX_ONE_PREDECESSOR_SHARE = 0.85
 MIN_ONE_STRAND_SHARE = 0.9
 MAX_ONE_BASE_SHARE = 0.6
 MIN_CONSENSUS_READS = 3
@@ -113,11 +114,13 @@ def adapter_seeds(reads: DataFrame) -> DataFrame:
         F.sum(n).alias("n"),
         (F.count(n) + F.sum(n) - n_after_one_base).alias("variety"),
         (F.max(n) / F.sum(n)).alias("one_context_share"),
+        (n_after_one_base / F.sum(n)).alias("one_predecessor_share"),
     )
     seeds = lookup(seeds, sizes, ["sample_id"], is_stored=True).where(n >= _floor())
 
     one_base_share = F.greatest(*[count_letters(F.col("seed"), base) for base in BASES]) / SEED_LENGTH
     plausible = (F.col("one_context_share") <= MAX_ONE_CONTEXT_SHARE) & (one_base_share <= MAX_ONE_BASE_SHARE)
+    plausible &= F.col("one_predecessor_share") <= MAX_ONE_PREDECESSOR_SHARE
     return seeds.where(plausible).groupBy("sample_id").agg(F.max(F.struct("variety", "seed"))["seed"].alias("seed"))
 
 
