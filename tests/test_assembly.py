@@ -126,3 +126,9 @@ def test_study_functions(spark, study):
         if ortholog is not None
     ]
     assert_same_rows(functional.functional_analysis(spark, study), expected)
+
+
+def test_error_removal_recovers_the_deep_samples(spark, study):
+    stats = functional.deep_assembly_stats(spark, study).collect()
+    raw, cleaned = (sum(row.n_bases for row in stats if row.cleaning_passes == n_passes) for n_passes in (0, 3))
+    assert cleaned > 2 * raw
