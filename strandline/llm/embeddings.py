@@ -2,7 +2,8 @@
 
 Each pass orders all vectors by a string of random hyperplane signs, so that similar vectors tend to be neighbours, and
 verifies each against a bounded window of those that follow it (Charikar 2002). The links of all passes are united.
-A window cannot see all of a large group, so links are then counted exactly within each group.
+A window cannot see all of a large group, so links are then counted exactly within each group. Exact copies are pooled
+before all this, so however many there are, they fill one place in a window and are compared once.
 """
 
 import math
@@ -75,22 +76,24 @@ class Search:
         return pa.Table.from_batches([star_links(*ids[np.hstack(pairs)])])
 
     def count_links(self, tile: pa.Table) -> pa.Table:
-        """How many links each vector has among the pairs of a tile."""
+        """How many links each vector has among the pairs of a tile, where a partner counts with all its copies."""
         units, block, probe = _unit_rows(tile["vector"]), tile["block"].to_numpy(), tile["probe"].to_numpy()
         is_left = (block == tile["left"][0].as_py()) & probe
         left, right = np.flatnonzero(is_left), np.flatnonzero(block == tile["right"][0].as_py())
         linked = (units[left] @ units[right].T >= self.threshold) & (left[:, None] != right)
-        n_links = np.zeros(len(block), np.int64)
-        n_links[right] = linked.sum(axis=0)
-        n_links[left] = linked.sum(axis=1)
+        copies, n_links = tile["copies"].to_numpy(), np.zeros(len(block), np.int64)
+        n_links[right] = np.einsum("ij,i->j", linked, copies[left])
+        n_links[left] = np.einsum("ij,j->i", linked, copies[right])
         return pa.table({"id": tile["id"], "n_links": n_links})
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
+    """One `vector` per `id`, with a 128-bit `digest` that its copies share."""
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0))
-    return usable.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.max(vector).alias("vector"))
+    vectors = usable.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.max(vector).alias("vector"))
+    return vectors.withColumn("digest", F.struct(*[F.xxhash64(F.lit(half), "vector") for half in range(2)]))
 
 
 def _neighbour_links(vectors: DataFrame, search: Search, store: Store) -> DataFrame:
@@ -109,7 +112,7 @@ def _dot(one: Column | str, other: Column | str) -> Column:
 
 
 def _link_counts(members: DataFrame, search: Search, store: Store) -> DataFrame:
-    """Count every link within each group.
+    """Count every link between different vectors of each group.
 
     Vectors within half the threshold angle of their group's centre are all linked to each other, so they are only
     counted. The others are compared with their whole group, in tiles.
@@ -124,15 +127,31 @@ def _link_counts(members: DataFrame, search: Search, store: Store) -> DataFrame:
     probe = ~F.coalesce(cosine.isNotNull() & ~F.isnan(cosine) & is_core, F.lit(False))
     members = store(join_groups(members, store(centres), "group", "id").select(*members.columns, probe.alias("probe")))
 
-    core = members.where(~F.col("probe")).select("id", "group")
-    core_sizes = core.groupBy("group").agg(F.count("*").alias("n_rows"), (F.count("*") - 1).alias("n_links"))
-    counted = join_groups(core, store(core_sizes), "group", "id").drop("group")
+    core = members.where(~F.col("probe")).select("id", "group", "copies")
+    core_sizes = core.groupBy("group").agg(F.count("*").alias("n_rows"), F.sum("copies").alias("n_core"))
+    counted = join_groups(core, store(core_sizes), "group", "id").selectExpr("id", "n_core - copies AS n_links")
     dealt = deal_tiles(members.withColumn("load", F.lit(1 / VECTORS_PER_BLOCK)), store)
     tiles = dealt.groupBy("group", "left", "right")
     compared = tiles.applyInArrow(lambda tile: search.count_links(tile), "id long, n_links long")
     return counted.unionByName(compared).groupBy("id").agg(F.sum("n_links").alias("n_links"))
 
 
+def _linked_pools(vectors: DataFrame, search: Search, store: Store) -> DataFrame:
+    """For each `digest` whose vectors have any link: their number `n_rows`, their `group`, and `n_links` of each."""
+    pooled = [F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")]
+    pools = store(vectors.groupBy("digest").agg(*pooled))
+    stars = connected_components(_neighbour_links(pools.select("id", "vector"), search, store), store)
+    roots = stars.select(F.col("component").alias("id"), "component").distinct()
+    members = store(pools.drop("digest").join(stars.unionByName(roots), "id").withColumnRenamed("component", "group"))
+    linked = pools.join(members.select("id", "group").join(_link_counts(members, search, store), "id"), "id", "left")
+    return linked.select(
+        "digest",
+        F.col("copies").alias("n_rows"),
+        F.coalesce("group", "id").alias("group"),
+        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
+    ).where("n_links > 0")
+
+
 def similar_vector_groups(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
     """Link vectors whose cosine, in double precision, reaches the threshold, and group them by their links.
 
@@ -145,10 +164,8 @@ def similar_vector_groups(embeddings: DataFrame, search: Search = Search()) -> D
     """
     with working_tables(embeddings.sparkSession) as store:
         vectors = store(_usable_vectors(embeddings.select("vec_id", "embedding")))
-        stars = connected_components(_neighbour_links(vectors, search, store), store)
-        roots = stars.select(F.col("component").alias("id"), "component").distinct()
-        members = store(vectors.join(stars.unionByName(roots), "id").withColumnRenamed("component", "group"))
-        linked = materialize(members.select("id", "group").join(_link_counts(members, search, store), "id"))
+        pools = store(_linked_pools(vectors, search, store))
+        linked = materialize(join_groups(vectors.select("id", "digest"), pools, "digest", "id").drop("digest"))
     component = F.coalesce("group", "id")
     return (
         embeddings.select(F.col("vec_id").cast("long").alias("id"))

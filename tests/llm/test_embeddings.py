@@ -42,6 +42,22 @@ def test_recall_of_isolated_pairs_at_the_threshold(spark):
     assert len(found) >= 0.99 * 2500
 
 
+def test_copies_count_as_links_of_their_neighbours(spark, any_limits):
+    rng = np.random.default_rng(2)
+    distinct = rng.normal(size=24) + 0.3 * rng.normal(size=(60, 24))
+    vectors = np.repeat(distinct, rng.integers(1, 12, len(distinct)), axis=0)
+    ids = rng.permutation(len(vectors)).tolist()
+    assert_same_rows(similar_vector_groups(table(spark, zip(ids, vectors.tolist()))), all_pairs(ids, vectors))
+
+
+def test_a_chain_of_three_huge_pools_of_copies(spark):
+    # Neighbouring pools lie 0.4 radians apart and are linked. The outer two are not, and are far from the centre.
+    rows = spark.range(300_000).selectExpr("id AS vec_id", "array(cos(id % 3 * 0.4), sin(id % 3 * 0.4)) AS embedding")
+    found = similar_vector_groups(rows).selectExpr("vec_id % 3 AS pool", "n_links", "component_id")
+    expected = [(0, 199_999, 0, 100_000), (1, 299_999, 0, 100_000), (2, 199_999, 0, 100_000)]
+    assert_same_rows(found.groupBy(*found.columns).count(), expected)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (None, [1.0, 1.0]), (30, [1.0, 1.0, 0.0])]
