@@ -31,6 +31,9 @@ _CURRENCIES = "$€£¥"
 _CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*"
 _TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}|[\p{{L}}\p{{M}}]+|[0-9]+(?:[.,/:][0-9]+)*|[%{_CURRENCIES}]"
 
+# More capitalised words in a row than a name has.
+_TITLE_CASE = r"\p{Lu}(?<!\p{L}.)(?:[\p{L}\p{M}'’-]*+\P{L}++\p{Lu}){3}"
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -90,14 +93,24 @@ def _described(windows: DataFrame, matching: Matching) -> DataFrame:
     return cut.withColumn("key", key)
 
 
+def _readings(docs: DataFrame) -> DataFrame:
+    """Each text as written, and also in lower case if it has Title Case, in which every word would pass for a name."""
+    cases = F.when(F.col("text").rlike(_TITLE_CASE), F.lit([False, True])).otherwise(F.lit([False]))
+    readings = docs.select("doc_id", "text", F.explode_outer(cases).alias("is_lowered"))
+    return readings.withColumn("text", F.when(F.col("is_lowered"), F.lower("text")).otherwise(F.col("text")))
+
+
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The windows of each item as written, and in lower case for copies whose case was flattened."""
+    """The windows of each distinct item as written, and in lower case for copies whose case was changed."""
+    copies = benchmark.select("item_id", "text").distinct().groupBy("text")
+    pooled = copies.agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_copies"))
     forms = F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("text")
-    items = benchmark.select("item_id", forms).distinct().withColumn("form", F.xxhash64("text"))
+    items = pooled.select("item_id", "n_copies", forms).withColumn("form", F.xxhash64("text"))
     return _described(_windows(items, matching), matching).select(
         "template",
         "key",
         "item_id",
+        "n_copies",
         "form",
         "kinds",
         F.col("start").alias("item_start"),
@@ -134,16 +147,18 @@ def benchmark_alignments(docs: DataFrame, benchmark: DataFrame, matching: Matchi
 
     Returns `doc_id`, `item_id`, `offset` (the document's token under the item's first), `n_matched` and `n_verbatim`
     (the item's tokens that are covered as a template and literally), `is_consistent` and `is_leak`. A leak is long
-    enough either literally, or as a template with consistent slots.
+    enough either literally, or as a template with consistent slots. Items with equal text are aligned once, under
+    their smallest id and with their number as `n_copies`. `is_lowered` marks the second reading of a text with Title
+    Case, in lower case, in which names must be the item's own.
     """
     items = materialize(_item_windows(benchmark, matching))
-    windows = _passing_filter(_windows(docs.select("doc_id", "text"), matching), items)
-    candidates = materialize(_described(windows, matching).select("doc_id", "key", "start", "values"))
+    windows = _passing_filter(_windows(_readings(docs), matching), items)
+    candidates = materialize(_described(windows, matching).select("doc_id", "is_lowered", "key", "start", "values"))
     fillings = F.filter(F.arrays_zip("kinds", "item_values", "values"), lambda token: _is_slot(token["kinds"]))
     offset = (F.col("start") - F.col("item_start")).alias("offset")
     verbatim_start = F.when(F.col("values") == F.col("item_values"), F.col("item_start"))
-    alignments = lookup(candidates, items, ["key"]).groupBy("doc_id", "item_id", "form", "item_tokens", offset)
-    measured = alignments.agg(
+    matches = lookup(candidates, items, ["key"], is_stored=True)
+    measured = matches.groupBy("doc_id", "is_lowered", "item_id", "n_copies", "form", "item_tokens", offset).agg(
         _n_covered(F.collect_set("item_start"), matching.window).alias("n_matched"),
         _n_covered(F.collect_set(verbatim_start), matching.window).alias("n_verbatim"),
         _is_consistent(F.array_distinct(F.flatten(F.collect_set(fillings)))).alias("is_consistent"),
@@ -164,8 +179,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     clean, and an empty table gives no rows.
     """
     leaks = benchmark_alignments(docs, benchmark, matching).where("is_leak")
-    found = leaks.groupBy(F.col("doc_id").alias("leaking_id")).agg(
-        F.count_distinct(F.struct("item_id")).alias("n_items"),
+    longest = leaks.groupBy("doc_id", "item_id").agg(*[F.max(name).alias(name) for name in ("n_copies", "n_matched")])
+    found = longest.groupBy(F.col("doc_id").alias("leaking_id")).agg(
+        F.sum("n_copies").alias("n_items"),
         F.min(F.struct(-F.col("n_matched"), "item_id"))["item_id"].alias("item_id"),
         F.max("n_matched").alias("n_matched"),
     )

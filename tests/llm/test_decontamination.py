@@ -4,7 +4,7 @@ import random
 import re
 
 from strandline.llm import plans
-from strandline.llm.decontamination import drop_contaminated, find_contamination
+from strandline.llm.decontamination import benchmark_alignments, drop_contaminated, find_contamination
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, stored_rows, tuples
 
@@ -23,6 +23,9 @@ def test_changed_parameters_are_caught_if_their_slots_agree(spark, any_limits):
     leaks = [
         (QUESTION, 0),
         (QUESTION.upper(), 0),
+        (QUESTION.title(), 0),
+        (TEMPLATE.format("Tom", "Ann", 40, 2, "miles").title(), 0),
+        (SHORT.title(), 2),
         (re.sub(r"[,?]", "", QUESTION.lower()).replace(" ", "\n "), 0),
         (TEMPLATE.format("Élise Marie", "Bo", "1,200", 7, "miles"), 0),
         (" ".join(QUESTION.split()[:14]), 0),
@@ -34,6 +37,7 @@ def test_changed_parameters_are_caught_if_their_slots_agree(spark, any_limits):
         "Al walks 2 km to see Bea, and then Cy walks 3 hours back home. How far did Di think that Ed walked?",
         " ".join(QUESTION.split()[:10]),
         "Page is 1 2 3 4 5 6 7 8",
+        "Which Road Leads Around The Newest Of Those Farms",
         "tiny item",
     ]
     cases = [*leaks, *[(text, None) for text in clean]]
@@ -43,6 +47,12 @@ def test_changed_parameters_are_caught_if_their_slots_agree(spark, any_limits):
     assert_same_rows(found.drop("n_matched"), expected)
 
 
+def test_copies_of_an_item_are_aligned_once_and_all_counted(spark):
+    docs, items = documents(spark, [(i, f"so {SHORT}") for i in range(50)]), benchmark(spark, [SUMS, *[SHORT] * 2000])
+    assert benchmark_alignments(docs, items).count() == 50
+    assert_same_rows(find_contamination(docs, items), [(i, True, 2000, 9, 1) for i in range(50)])
+
+
 def test_odd_rows(spark):
     long = f"{prose(random.Random(1), 200_000)} {QUESTION}"
     docs = documents(spark, [(1, None), (2, ""), (None, SHORT), (3, long), (4, SHORT), (4, SHORT), (5, "fine")])
