@@ -26,9 +26,10 @@ def write_warc(spark: SparkSession, pages: str, out: str) -> None:
         warc.write_archives(_read(spark, pages), f"{folder}/result")
 
 
-def read_warc(spark: SparkSession, archives: str, out: str) -> None:
-    """Decode and validate a folder of Zstandard WARC archives."""
-    _publish(warc.read_archives(spark, resolve(spark, archives)), out)
+def read_warc(spark: SparkSession, archives: str, out: str, fill_revisits: bool = False) -> None:
+    """Decode and validate a folder of Zstandard WARC archives, and give revisits their payloads if asked."""
+    records = warc.read_archives(spark, resolve(spark, archives))
+    _publish(warc.fill_revisits(records) if fill_revisits else records, out)
 
 
 def identify_languages(

@@ -8,6 +8,7 @@ import base64
 import hashlib
 import io
 import itertools
+import re
 import struct
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from strandline.llm.batches import BATCH_BYTES, limit_arrow_batches
 from strandline.llm.groups import join_groups
-from strandline.runtime import working_tables
+from strandline.runtime import materialize_as_table, working_tables
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 16 << 20
@@ -40,6 +41,7 @@ _EMPTY_FRAME = struct.pack("<II", _SKIPPABLE_MAGIC, 0)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _BLANK_LINE = b"\r\n\r\n"
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 _RECORDS = pa.schema(
     {
         "archive": pa.string(),
@@ -202,12 +204,27 @@ def _length(text: str) -> int | None:
     return int(text) if text.isascii() and text.isdigit() and len(text) < 19 else None
 
 
-def _check_digest(stated: str | None, data: bytes, part: str) -> None:
+def _has_digest(data: bytes, stated: str | None) -> bool:
+    """Whether the data agrees with a digest in hex or base 32. One that is absent or of an unknown kind agrees."""
     algorithm, _, value = (stated or "").lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
-        digest = hashlib.new(algorithm, data).digest()
-        if value != digest.hex() and value.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
-            raise DamagedArchive(f"wrong {part} digest")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    digest = hashlib.new(algorithm, data).digest()
+    return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
+
+
+def _without_chunking(body: bytes) -> bytes:
+    """Join the chunks of an HTTP body. Some crawlers do that but keep the header, so any other body stays as it is."""
+    chunks, at = [], 0
+    while size := _CHUNK_SIZE.match(body, at):
+        end = size.end() + int(size[1], 16)
+        if end == size.end():
+            return b"".join(chunks)
+        if body[end : end + 2] != b"\r\n":
+            break
+        chunks.append(body[size.end() : end])
+        at = end + 2
+    return body
 
 
 def _parse_record(record: bytes) -> dict:
@@ -219,13 +236,17 @@ def _parse_record(record: bytes) -> dict:
     block = rest.removesuffix(_BLANK_LINE)
     if len(block) == len(rest) or _length(headers["content-length"]) != len(block):
         raise DamagedArchive("wrong content length")
-    http, payload = {}, block
+    if not _has_digest(block, headers.get("warc-block-digest")):
+        raise DamagedArchive("wrong block digest")
+    http, body = {}, block
     if headers.get("content-type", "").startswith("application/http"):
-        _, http, payload = _split_headers(block)
+        _, http, body = _split_headers(block)
+    payload = _without_chunking(body) if "chunked" in http.get("transfer-encoding", "").lower() else body
     is_revisit = headers["warc-type"] == "revisit"
-    _check_digest(headers.get("warc-block-digest"), block, "block")
-    if not (is_revisit or "warc-truncated" in headers or "transfer-encoding" in http):
-        _check_digest(headers.get("warc-payload-digest"), payload, "payload")
+    stated = None if is_revisit or "warc-truncated" in headers else headers.get("warc-payload-digest")
+    # Crawlers differ on whether the digest covers the sizes of the chunks.
+    if not (_has_digest(payload, stated) or _has_digest(body, stated)):
+        raise DamagedArchive("wrong payload digest")
     return {
         "record_type": headers["warc-type"],
         "record_id": headers["warc-record-id"],
@@ -282,6 +303,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     `refers_to`, `payload`, `payload_bytes` and `payload_digest`. A revisit has no payload, but the length and digest
     of the one that it refers to. A record with a wrong checksum, version, header, length or digest has only its
     place and an `error`, and so has the point where a file stops being an archive. Empty files give no rows.
+    A body that was sent in chunks is joined; a content encoding such as gzip belongs to the payload and stays.
     """
     limit_arrow_batches(spark)
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
@@ -290,6 +312,23 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return loaded.unionByName(streamed, allowMissingColumns=True).mapInArrow(_decode_files, from_arrow_schema(_RECORDS))
 
 
+def fill_revisits(records: DataFrame) -> DataFrame:
+    """Give each revisit among the rows of `read_archives` the payload that another record holds under its digest.
+
+    A revisit whose original is missing or damaged keeps a null payload, and all other rows are unchanged. The join is
+    salted, since one page may have been revisited any number of times.
+    """
+    records = materialize_as_table(records)
+    is_open = F.col("record_type").eqNullSafe("revisit") & F.col("payload_digest").isNotNull()
+    revisits = records.where(is_open).drop("payload")
+    wanted = revisits.groupBy("payload_digest").agg(F.count("*").alias("n_rows"))
+    held = records.dropna(subset=["payload"]).groupBy("payload_digest").agg(F.max("payload").alias("payload"))
+    originals = materialize_as_table(wanted.join(held, "payload_digest", "left"))
+    keyed = revisits.select("payload_digest", F.struct("*").alias("row"))
+    filled = join_groups(keyed, originals, "payload_digest", "row", "left").select("row.*", "payload")
+    return records.where(~is_open).unionByName(filled)
+
+
 def page_id_of(record_id: Column | str) -> Column:
     """The page behind a record id that `write_archives` made, or null."""
     return F.regexp_extract(record_id, f"^<{PAGE_URN}(.*)>$", 1).try_cast("long")

@@ -13,6 +13,8 @@ from strandline.llm import plans, warc
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_same_rows, run_sql, tuples
 
+CHUNKED = b"4\r\na\r\nb\r\nA;name=value\r\n0123456789\r\n0\r\nExpires: never\r\n\r\n"
+
 
 def pages(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1))
@@ -48,6 +50,35 @@ def test_odd_pages_read_back(spark, tmp_path, monkeypatch, tiny_limits, max_load
 
     columns = [warc.page_id_of("record_id"), "record_type", warc.page_id_of("refers_to"), "payload"]
     assert_same_rows(records.select(*columns, "payload_bytes", "payload_digest"), [expected(i, h) for i, _, h in rows])
+    filled = warc.fill_revisits(records).select(warc.page_id_of("record_id"), "payload")
+    assert_same_rows(filled, [(page_id, (html or "").encode()) for page_id, _, html in rows])
+
+
+def test_revisits_without_an_original_and_damaged_records_pass_unchanged(spark, tmp_path):
+    revisits = [record(b"", WARC_Type="revisit", WARC_Payload_Digest=digest) for digest in ("sha1:AAAA", None)]
+    (tmp_path / "a.warc.zst").write_bytes(b"".join(map(zstandard.compress, [record(), *revisits, b"rubbish"])))
+    records = with_clashing_columns(warc.read_archives(spark, str(tmp_path)))
+    assert records.count() == 4
+    assert_same_rows(warc.fill_revisits(records), records)
+
+
+@pytest.mark.parametrize(
+    ("body", "digested", "outcome"),
+    [
+        (CHUNKED, b"a\r\nb0123456789", b"a\r\nb0123456789"),
+        (CHUNKED, CHUNKED, b"a\r\nb0123456789"),
+        (b"face\r\nalready joined", b"face\r\nalready joined", b"face\r\nalready joined"),
+        (CHUNKED, b"something else", "wrong payload digest"),
+    ],
+)
+def test_chunked_bodies_are_joined_and_checked(body, digested, outcome):
+    response = record(
+        b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n" + body,
+        Content_Type="application/http",
+        WARC_Payload_Digest=f"sha256:{hashlib.sha256(digested).hexdigest()}",
+    )
+    (found,) = warc.decode_archive(io.BytesIO(zstandard.compress(response)))
+    assert found.get("error", found.get("payload")) == outcome
 
 
 def test_files_are_plain_zstandard_with_a_leading_dictionary(spark, tmp_path):
