@@ -4,6 +4,9 @@ Each pass orders all vectors by a string of random hyperplane signs, so that sim
 verifies each against a bounded window of those that follow it (Charikar 2002). The links of all passes are united.
 A window cannot see all of a large group, so links are then counted exactly within each group. Exact copies are pooled
 before all this, so however many there are, they fill one place in a window and are compared once.
+
+Vectors go through the passes rounded to a byte per number. The angle by which that turned each is known, so a pair is
+surely linked, surely not, or so close to the threshold that it is verified on the vectors themselves.
 """
 
 import math
@@ -16,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strandline.functions.arrays import pack, unpack
 from strandline.llm.components import LINKS, connected_components, star_links
 from strandline.llm.groups import deal_tiles, join_groups
 from strandline.operators.ordering import with_row_number
@@ -36,6 +40,28 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows whose `vector` has the same length, with their unit vectors."""
+    for batch in batches:
+        lengths = batch["vector"].value_lengths().to_numpy()
+        for length in np.unique(lengths):
+            rows = batch.filter(lengths == length)
+            yield rows, _unit_rows(rows["vector"])
+
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+def _rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector's `code` of signed bytes, and its `blur`: a bound on the angle between the two."""
+    for rows, units in _by_length(batches):
+        codes = np.rint(units / np.abs(units).max(axis=1, keepdims=True) * np.iinfo(np.int8).max)
+        blur = _angles((codes * units).sum(axis=1) / np.linalg.norm(codes, axis=1)) + _ANGLE_MARGIN
+        packed = pack(codes.astype(np.int8).ravel(), np.arange(len(codes) + 1) * codes.shape[1])
+        yield pa.record_batch({"id": rows["id"], "code": packed, "blur": blur.astype(np.float32)})
+
+
 @dataclass(frozen=True)
 class Search:
     """What counts as a link, and how hard to look: `recall` is the aim for an isolated pair right at the threshold."""
@@ -53,27 +79,43 @@ class Search:
 
     def sort_keys(self, batches: Iterator[pa.RecordBatch], n_passes: int) -> Iterator[pa.RecordBatch]:
         """Each vector's concatenated signs in every pass."""
-        for batch in batches:
-            lengths = batch["vector"].value_lengths().to_numpy()
-            for length in np.unique(lengths):
-                rows = batch.filter(lengths == length)
-                units = _unit_rows(rows["vector"])
-                for number in range(n_passes):
-                    planes = np.random.default_rng([self.seed, number]).standard_normal((length, KEY_BITS))
-                    key = (units @ planes > 0) @ (1 << np.arange(KEY_BITS))
-                    same = {"pass": np.full(len(key), number), "length": np.full(len(key), length, np.int32)}
-                    yield pa.record_batch({"id": rows["id"], "key": key, **same})
+        for rows, units in _by_length(batches):
+            length = units.shape[1]
+            for number in range(n_passes):
+                planes = np.random.default_rng([self.seed, number]).standard_normal((length, KEY_BITS))
+                key = (units @ planes > 0) @ (1 << np.arange(KEY_BITS))
+                same = {"pass": np.full(len(key), number), "length": np.full(len(key), length, np.int32)}
+                yield pa.record_batch({"id": rows["id"], "key": key, **same})
+
+    def _close_neighbours(self, units: np.ndarray, widest: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """Both places, and the angle, of the rows that are at most a window and the `widest` angle apart."""
+        for start in range(0, len(units), self.window):
+            cosines = units[start : start + self.window] @ units[start : start + 2 * self.window].T
+            one, other = np.nonzero(cosines >= math.cos(min(widest, math.pi)))
+            near = (one < other) & (other <= one + self.window)
+            yield start + one[near], start + other[near], _angles(cosines[one[near], other[near]])
 
     def link_neighbours(self, block: pa.Table) -> pa.Table:
-        """Links that connect the similar pairs at most a window apart in a stretch of one pass."""
-        block = block.sort_by("rank")
-        units, ids = _unit_rows(block["vector"]), block["id"].to_numpy()
-        pairs = []
-        for start in range(0, len(ids), self.window):
-            cosines = units[start : start + self.window] @ units[start : start + 2 * self.window].T
-            one, other = np.nonzero(cosines >= self.threshold)
-            pairs.append(start + np.stack([one, other])[:, (one < other) & (other <= one + self.window)])
-        return pa.Table.from_batches([star_links(*ids[np.hstack(pairs)])])
+        """Links that connect the surely similar neighbours in a stretch of one pass, and the pairs still in doubt."""
+        block, limit = block.sort_by("rank"), math.acos(self.threshold)
+        ids, blur = block["id"].to_numpy(), block["blur"].to_numpy().astype(np.float64)
+        codes = unpack(block["code"].combine_chunks(), np.int8).reshape(len(ids), -1).astype(np.float64)
+        units = codes / np.linalg.norm(codes, axis=1, keepdims=True)
+        one, other, angles = map(np.concatenate, zip(*self._close_neighbours(units, limit + 2 * blur.max())))
+        doubt = blur[one] + blur[other]
+        is_sure = angles + doubt <= limit
+        moved, roots = (column.to_numpy() for column in star_links(one[is_sure], other[is_sure]).columns)
+        root = np.arange(len(ids))
+        root[moved] = roots
+        is_open = (angles - doubt <= limit) & (root[one] != root[other])
+        ends = np.sort(ids[np.hstack([[moved, roots], [one[is_open], other[is_open]]])], axis=0)
+        return pa.table({"id": ends[1], "component": ends[0], "is_sure": np.arange(ends.shape[1]) < len(moved)})
+
+    def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The links whose `vector` and `partner` reach the threshold."""
+        for rows, units in _by_length(batches):
+            cosines = (units * _unit_rows(rows["partner"])).sum(axis=1)
+            yield rows.select(["id", "component"]).filter(cosines >= self.threshold)
 
     def count_links(self, tile: pa.Table) -> pa.Table:
         """How many links each vector has among the pairs of a tile, where a partner counts with all its copies."""
@@ -103,8 +145,14 @@ def _neighbour_links(vectors: DataFrame, search: Search, store: Store) -> DataFr
     # The first window of each block also ends the block before it, so no neighbours are parted.
     size = WINDOWS_PER_BLOCK * search.window
     blocks = F.sequence(F.expr(f"greatest(rank - {search.window}, 0) div {size}"), F.expr(f"rank div {size}"))
-    placed = ranked.select("id", "pass", "length", "rank", F.explode(blocks).alias("block")).join(vectors, "id")
-    return placed.groupBy("pass", "length", "block").applyInArrow(lambda block: search.link_neighbours(block), LINKS)
+    codes = vectors.mapInArrow(_rounded, "id long, code binary, blur float")
+    placed = ranked.select("id", "pass", "length", "rank", F.explode(blocks).alias("block")).join(codes, "id")
+    stretches = placed.groupBy("pass", "length", "block")
+    found = store(stretches.applyInArrow(lambda block: search.link_neighbours(block), f"{LINKS}, is_sure boolean"))
+    # A vector has at most two windows of partners in each pass, so neither join has a hot key.
+    partners = vectors.select(F.col("id").alias("component"), F.col("vector").alias("partner"))
+    doubtful = found.where("NOT is_sure").distinct().join(vectors, "id").join(partners, "component")
+    return found.where("is_sure").drop("is_sure").unionByName(doubtful.mapInArrow(search.verify, LINKS))
 
 
 def _dot(one: Column | str, other: Column | str) -> Column:

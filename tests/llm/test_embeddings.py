@@ -42,6 +42,17 @@ def test_recall_of_isolated_pairs_at_the_threshold(spark):
     assert len(found) >= 0.99 * 2500
 
 
+def test_rounding_never_decides_a_link(spark):
+    # Sparse vectors with one large number lose most by rounding. Each pair has a length of its own.
+    rng, rows, expected = np.random.default_rng(3), [], []
+    for pair in range(40):
+        plane = np.linalg.qr(rng.normal(size=(pair + 2, 2)) ** 7)[0]
+        cosine = 0.9 + (1e-12 if pair % 2 else -1e-12)
+        rows += [(pair, plane[:, 0].tolist()), (100 + pair, (plane @ [cosine, math.sqrt(1 - cosine**2)]).tolist())]
+        expected += [(pair, pair % 2), (100 + pair, pair % 2)]
+    assert_same_rows(similar_vector_groups(table(spark, rows)).select("vec_id", "n_links"), expected)
+
+
 def test_copies_count_as_links_of_their_neighbours(spark, any_limits):
     rng = np.random.default_rng(2)
     distinct = rng.normal(size=24) + 0.3 * rng.normal(size=(60, 24))
