@@ -14,3 +14,14 @@ def test_each_command_reads_the_result_of_the_last(spark, tmp_path):
     safe = latest_table(spark, tmp_path / "safe", "result")
     assert_same_rows(safe.select("doc_id", "text"), [(1, "a b c"), (2, f"token={REDACTED}")])
     assert [row.doc_ids for row in latest_table(spark, tmp_path / "packed", "result").collect()] == [[2, 1]]
+
+
+def test_archived_pages_come_back_whole(spark, tmp_path):
+    html = "<p>the same page</p>" * 10
+    rows = [(i, f"http://a.example/{i}", html) for i in range(3)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages")
+    main(["write-warc", "--pages", f"{tmp_path}/pages", "--out", f"{tmp_path}/warc"])
+    main(["read-warc", "--archives", f"{tmp_path}/warc/latest/result", "--fill-revisits", "--out", f"{tmp_path}/read"])
+    records = latest_table(spark, tmp_path / "read", "result")
+    expected = [(url, "revisit" if i else "response", html.encode()) for i, url, _ in rows]
+    assert_same_rows(records.select("url", "record_type", "payload"), expected)
