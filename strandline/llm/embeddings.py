@@ -5,6 +5,9 @@ verifies each against a bounded window of those that follow it (Charikar 2002).
 A window cannot see all of a large group, so links are then counted exactly within each group. Exact copies are pooled
 before all this, so however many there are, they fill one place in a window and are compared once.
 
+A run is the vectors that share their leading signs in a pass. In a dense region runs outgrow the window, and are then
+compared in tiles as well. So every pair in a run is settled, however many other vectors lie between the two.
+
 Vectors go through the passes rounded to a byte per number. The angle by which that turned each is known, so a pair is
 surely linked, surely not, or so close to the threshold that it is verified on the vectors themselves.
 """
@@ -64,17 +67,20 @@ def _rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class Search:
-    """What counts as a link, and how hard to look: `recall` is the aim for an isolated pair right at the threshold."""
+    """What counts as a link, and how hard to look: `recall` is the least chance that a linked pair is grouped."""
 
     threshold: float = 0.9
     window: int = 256
     recall: float = 0.999
     seed: int = 0
 
+    def n_signs(self, n_vectors: int) -> int:
+        """The leading signs that make a run. Evenly spread vectors fill half a window, so few runs outgrow one."""
+        return max(math.ceil(math.log2(2 * max(n_vectors, 1) / self.window)), 1)
+
     def n_passes(self, n_vectors: int) -> int:
-        """A pair meets in a pass if it agrees on about as many leading signs as narrow all vectors to one window."""
-        n_signs = max(math.log2(max(n_vectors, 1) / self.window), 1.0)
-        chance = (1 - math.acos(self.threshold) / math.pi) ** n_signs
+        """Enough passes that a pair right at the threshold shares a run in one of them, with a chance of `recall`."""
+        chance = (1 - math.acos(self.threshold) / math.pi) ** self.n_signs(n_vectors)
         return 1 if chance == 1 else math.ceil(math.log1p(-self.recall) / math.log1p(-chance))
 
     def sort_keys(self, batches: Iterator[pa.RecordBatch], n_passes: int) -> Iterator[pa.RecordBatch]:
@@ -117,6 +123,14 @@ class Search:
             cosines = (units * _unit_rows(rows["partner"])).sum(axis=1)
             yield rows.select(["id", "component"]).filter(cosines >= self.threshold)
 
+    def link_components(self, tile: pa.Table) -> pa.Table:
+        """Links that connect the components of the similar pairs of a tile."""
+        units, block, probe = _unit_rows(tile["vector"]), tile["block"].to_numpy(), tile["probe"].to_numpy()
+        left, right = (block == tile["left"][0].as_py()) & probe, block == tile["right"][0].as_py()
+        ones, others = (tile["component"].to_numpy()[side] for side in (left, right))
+        one, other = np.nonzero((units[left] @ units[right].T >= self.threshold) & (ones[:, None] != others))
+        return pa.Table.from_batches([star_links(ones[one], others[other])])
+
     def count_links(self, tile: pa.Table) -> pa.Table:
         """How many links each vector has among the pairs of a tile, where a partner counts with all its copies."""
         units, block, probe = _unit_rows(tile["vector"]), tile["block"].to_numpy(), tile["probe"].to_numpy()
@@ -138,9 +152,7 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     return vectors.withColumn("digest", F.struct(*[F.xxhash64(F.lit(half), "vector") for half in range(2)]))
 
 
-def _neighbour_links(vectors: DataFrame, search: Search, store: Store) -> DataFrame:
-    sort_keys = partial(search.sort_keys, n_passes=search.n_passes(vectors.count()))
-    keys = store(vectors.mapInArrow(sort_keys, "id long, key long, pass long, length int"))
+def _neighbour_links(vectors: DataFrame, keys: DataFrame, search: Search, store: Store) -> DataFrame:
     ranked = with_row_number(keys, "rank", ["pass", "length"], ["key", "id"])
     # The first window of each block also ends the block before it, so no neighbours are parted.
     size = WINDOWS_PER_BLOCK * search.window
@@ -155,6 +167,38 @@ def _neighbour_links(vectors: DataFrame, search: Search, store: Store) -> DataFr
     return found.where("is_sure").drop("is_sure").unionByName(doubtful.mapInArrow(search.verify, LINKS))
 
 
+def _merge_in_runs(vectors: DataFrame, runs: DataFrame, stars: DataFrame, search: Search, store: Store) -> DataFrame:
+    """Unite the components in `stars` that have a link within a run (`group`, `id`) too long for a window.
+
+    The members of a run's largest component need not meet each other, so a crowd of near copies costs linear work.
+    """
+    sizes = runs.groupBy("group").agg(F.count("*").alias("n_rows"))
+    long_runs = store(sizes.where(F.col("n_rows") > search.window + 1))
+    if long_runs.isEmpty():
+        return stars
+    crowded = join_groups(runs, long_runs, "group", "id").join(stars, "id", "left")
+    members = store(crowded.withColumn("component", F.coalesce("component", "id")))
+    parts = members.groupBy("group", "component").count()
+    largest = parts.groupBy("group").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"), F.sum("count").alias("n_rows")
+    )
+    probe, load = F.col("component") != F.col("largest"), F.lit(1 / VECTORS_PER_BLOCK)
+    marked = join_groups(members, store(largest), "group", "id").withColumns({"probe": probe, "load": load})
+    tiles = deal_tiles(marked.drop("largest"), store).join(vectors, "id").groupBy("group", "left", "right")
+    links = tiles.applyInArrow(lambda tile: search.link_components(tile), LINKS)
+    return connected_components(stars.unionByName(links), store)
+
+
+def _components(vectors: DataFrame, search: Search, store: Store) -> DataFrame:
+    n_vectors = vectors.count()
+    sort_keys = partial(search.sort_keys, n_passes=search.n_passes(n_vectors))
+    keys = store(vectors.mapInArrow(sort_keys, "id long, key long, pass long, length int"))
+    stars = connected_components(_neighbour_links(vectors, keys, search, store), store)
+    signs = F.shiftright("key", KEY_BITS - search.n_signs(n_vectors))
+    runs = keys.select("id", F.xxhash64("pass", "length", signs).alias("group"))
+    return _merge_in_runs(vectors, runs, stars, search, store)
+
+
 def _dot(one: Column | str, other: Column | str) -> Column:
     return F.aggregate(F.zip_with(one, other, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda a, b: a + b)
 
@@ -188,7 +232,7 @@ def _linked_pools(vectors: DataFrame, search: Search, store: Store) -> DataFrame
     """For each `digest` whose vectors have any link: their number `n_rows`, their `group`, and `n_links` of each."""
     pooled = [F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")]
     pools = store(vectors.groupBy("digest").agg(*pooled))
-    stars = connected_components(_neighbour_links(pools.select("id", "vector"), search, store), store)
+    stars = _components(pools.select("id", "vector"), search, store)
     roots = stars.select(F.col("component").alias("id"), "component").distinct()
     members = store(pools.drop("digest").join(stars.unionByName(roots), "id").withColumnRenamed("component", "group"))
     linked = pools.join(members.select("id", "group").join(_link_counts(members, search, store), "id"), "id", "left")

@@ -42,6 +42,17 @@ def test_recall_of_isolated_pairs_at_the_threshold(spark):
     assert len(found) >= 0.99 * 2500
 
 
+def test_pairs_in_a_dense_region_keep_their_links(spark, any_limits):
+    # Strangers have a cosine of about 0.8, so they share most signs and come between the partners in every pass.
+    rng = np.random.default_rng(4)
+    planes = np.linalg.qr(rng.normal(size=(200, 127, 2)))[0]
+    own = np.vstack([planes[..., 0], 0.501 * planes[..., 0] + math.sqrt(1 - 0.501**2) * planes[..., 1]])
+    vectors = np.column_stack([np.full(len(own), math.sqrt(0.8)), math.sqrt(0.2) * own])
+    ids = rng.permutation(len(vectors)).tolist()
+    found = similar_vector_groups(table(spark, zip(ids, vectors.tolist())), Search(window=4))
+    assert_same_rows(found, all_pairs(ids, vectors))
+
+
 def test_rounding_never_decides_a_link(spark):
     # Sparse vectors with one large number lose most by rounding. Each pair has a length of its own.
     rng, rows, expected = np.random.default_rng(3), [], []
