@@ -40,7 +40,8 @@ class Matching:
     """How much of an item a document must hold.
 
     An alignment must cover `min_tokens` tokens, or all of a shorter item. A window with fewer than `min_literals`
-    ordinary words says too little as a template, so it matches only with its slot values.
+    ordinary words says too little as a template, so it is extended to either side until it has that many.
+    Unextended, it matches only with its slot values.
     """
 
     window: int = 8
@@ -84,12 +85,42 @@ def _windows(texts: DataFrame, matching: Matching) -> DataFrame:
     return _templates(texts).withColumn("start", starts).dropna(subset=["start"]).withColumn("template", template)
 
 
-def _described(windows: DataFrame, matching: Matching) -> DataFrame:
-    """Add each window's own `kinds` and lower-case `values`, and the `key` on which it is joined."""
-    kinds, tokens = (F.slice(name, F.col("start") + 1, matching.window) for name in ("codes", "tokens"))
-    cut = windows.withColumns({"kinds": kinds, "values": F.split(F.lower(F.array_join(tokens, "\t")), "\t")})
+def _extended(windows: DataFrame, matching: Matching, reach: Column) -> DataFrame:
+    """Each window, and for one with too few ordinary words also its shortest extensions forwards and backwards.
+
+    An extension adds at most `reach` tokens. Each row spans `first` to `last` in `near_codes` and `near_tokens`, which
+    begin at the token `origin` of the text and are cut out first, so that a long text is not copied for each window.
+    """
+    start, n_needed = F.col("start"), matching.min_literals
+    n_literals = sum((~_is_slot(F.get("codes", start + step))).cast("int") for step in range(matching.window))
+    margin = F.when(n_literals < n_needed, reach).otherwise(0)
+    placed = windows.withColumn("margin", margin).withColumn("origin", F.greatest(start - F.col("margin"), F.lit(0)))
+    first = start - F.col("origin")
+    last = first + matching.window - 1
+    bounds = (F.col("origin") + 1, last + 1 + F.col("margin"))
+    near = placed.withColumns({f"near_{name}": F.slice(name, *bounds) for name in ("codes", "tokens")})
+
+    def enough_at(begin: Column, end: Column) -> Column:
+        literals = F.filter(F.sequence(begin, end), lambda at: ~_is_slot(F.get("near_codes", at)))
+        return F.get(literals, n_needed - 1)
+
+    def span(begin: Column, end: Column) -> Column:
+        return F.struct(begin.alias("first"), end.alias("last"))
+
+    longer = [span(first, enough_at(first, F.size("near_codes") - 1)), span(enough_at(last, F.lit(0)), last)]
+    spans = F.when(F.col("margin") > 0, F.array(span(first, last), *longer)).otherwise(F.array(span(first, last)))
+    return near.select("*", F.inline_outer(spans)).dropna(subset=["first", "last"])
+
+
+def _described(windows: DataFrame, matching: Matching, reach: Column) -> DataFrame:
+    """The windows and their extensions, with `start`, `kinds`, lower-case `values` and the `key` to join on."""
+    bounds = (F.col("first") + 1, F.col("last") - F.col("first") + 1)
+    kinds, tokens = (F.slice(name, *bounds) for name in ("near_codes", "near_tokens"))
+    values = F.split(F.lower(F.array_join(tokens, "\t")), "\t")
+    own = {"start": F.col("origin") + F.col("first"), "kinds": kinds, "values": values}
+    cut = _extended(windows, matching, reach).withColumns(own)
     n_literals = F.size(F.filter("kinds", lambda code: ~_is_slot(code)))
-    key = F.when(n_literals >= matching.min_literals, F.col("template")).otherwise(F.xxhash64("values"))
+    key = F.when(n_literals >= matching.min_literals, F.xxhash64("kinds")).otherwise(F.xxhash64("values"))
     return cut.withColumn("key", key)
 
 
@@ -106,15 +137,16 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     pooled = copies.agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_copies"))
     forms = F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("text")
     items = pooled.select("item_id", "n_copies", forms).withColumn("form", F.xxhash64("text"))
-    return _described(_windows(items, matching), matching).select(
+    windows = _windows(items, matching).withColumn("item_tokens", F.size("codes"))
+    return _described(windows, matching, F.col("item_tokens")).select(
         "template",
         "key",
         "item_id",
         "n_copies",
         "form",
         "kinds",
+        "item_tokens",
         F.col("start").alias("item_start"),
-        F.size("codes").alias("item_tokens"),
         F.col("values").alias("item_values"),
     )
 
@@ -128,8 +160,8 @@ def _passing_filter(windows: DataFrame, items: DataFrame) -> DataFrame:
     return probed.where(F.col("set_bits").bitwiseAND(bits) == bits)
 
 
-def _n_covered(starts: Column, window: int) -> Column:
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + window - 1)))))
+def _n_covered(spans: Column) -> Column:
+    return F.size(F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(span["first"], span["last"])))))
 
 
 def _is_consistent(fillings: Column) -> Column:
@@ -153,14 +185,18 @@ def benchmark_alignments(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     """
     items = materialize(_item_windows(benchmark, matching))
     windows = _passing_filter(_windows(_readings(docs), matching), items)
-    candidates = materialize(_described(windows, matching).select("doc_id", "is_lowered", "key", "start", "values"))
+    # An extension that is longer than all of the benchmark's cannot match.
+    longest = items.agg(F.max(F.size("kinds"))).first()[0] or matching.window
+    described = _described(windows, matching, F.lit(longest - matching.window))
+    candidates = materialize(described.select("doc_id", "is_lowered", "key", "start", "values"))
     fillings = F.filter(F.arrays_zip("kinds", "item_values", "values"), lambda token: _is_slot(token["kinds"]))
     offset = (F.col("start") - F.col("item_start")).alias("offset")
-    verbatim_start = F.when(F.col("values") == F.col("item_values"), F.col("item_start"))
+    span = F.struct(F.col("item_start").alias("first"), (F.col("item_start") + F.size("kinds") - 1).alias("last"))
+    verbatim_span = F.when(F.col("values") == F.col("item_values"), span)
     matches = lookup(candidates, items, ["key"], is_stored=True)
     measured = matches.groupBy("doc_id", "is_lowered", "item_id", "n_copies", "form", "item_tokens", offset).agg(
-        _n_covered(F.collect_set("item_start"), matching.window).alias("n_matched"),
-        _n_covered(F.collect_set(verbatim_start), matching.window).alias("n_verbatim"),
+        _n_covered(F.collect_set(span)).alias("n_matched"),
+        _n_covered(F.collect_set(verbatim_span)).alias("n_verbatim"),
         _is_consistent(F.array_distinct(F.flatten(F.collect_set(fillings)))).alias("is_consistent"),
     )
     needed = F.least("item_tokens", F.lit(matching.min_tokens))

@@ -47,6 +47,28 @@ def test_changed_parameters_are_caught_if_their_slots_agree(spark, any_limits):
     assert_same_rows(found.drop("n_matched"), expected)
 
 
+def test_items_rich_in_parameters_are_caught_with_other_values(spark, any_limits):
+    def numbers(first: int, n: int = 30) -> str:
+        return " ".join(map(str, range(first, first + n)))
+
+    race = "Tom drives 120 km in 2 hours and Ann drives 90 km in 3 hours. Who is faster?"
+    lists = ["find the mean of {}", "{} are sorted by size", "add up {} and halve"]
+    cases = [
+        ("Sam drives 80 miles in 4 hours and Eva drives 70 miles in 5 hours. Who is faster?", 18, 0),
+        (race, 18, 0),
+        *[(text.format(numbers(500)), 34, item) for item, text in enumerate(lists, 1)],
+        ("Sam drives 80 miles in 4 hours and Sam drives 70 miles in 5 hours. Who is faster?", 0, None),
+        ("Sam rows 80 miles in 4 hours but Eva swims 70 miles in 5 hours. Who gets wet?", 0, None),
+        (numbers(500, 50_000), 0, None),
+    ]
+    rng = random.Random(2)
+    cases += [(f"{prose(rng, 30)} {text} {prose(rng, 5)}", n, item) for text, n, item in cases]
+    docs = documents(spark, [(i, text) for i, (text, _, _) in enumerate(cases)])
+    found = find_contamination(docs, benchmark(spark, [race, *[text.format(numbers(1)) for text in lists]]))
+    expected = [(i, item is not None, n, item) for i, (_, n, item) in enumerate(cases)]
+    assert_same_rows(found.drop("n_items"), expected)
+
+
 def test_copies_of_an_item_are_aligned_once_and_all_counted(spark):
     docs, items = documents(spark, [(i, f"so {SHORT}") for i in range(50)]), benchmark(spark, [SUMS, *[SHORT] * 2000])
     assert benchmark_alignments(docs, items).count() == 50
