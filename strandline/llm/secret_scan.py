@@ -4,6 +4,7 @@ A string that follows a word such as `key` may be a secret or just another ident
 that occur nearby or in other code, so a compressor that has seen both spends few bytes on them. Secrets stay expensive.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -44,10 +45,24 @@ NOVEL = "novel"
 
 _SENSITIVE = r"(?i:passw|pwd|passphrase|secret|token|key|auth|bearer|credential|signature|session|private|salt)"
 _CODE_TABLE_BYTES = 15
+# A cost is the difference of two sizes rounded to bytes, and one random string in 256 may save another byte by luck.
+_NOISE_BYTES = 3
 _URL_LOGIN = r"://\S+@"
 _SECRET_CHARACTER = r"[A-Za-z0-9+/_!#$%&*^~-]"
 _CHARACTER_CLASSES = [re.compile(characters) for characters in ("[a-z]", r"(?<=.)[A-Z]", "[0-9]")]
 _WORD_PART = re.compile(r"(?<![A-Z0-9])[A-Z]?[a-z]{4,24}(?![a-z0-9])")
+_NAME_PART = re.compile("(?:[A-Za-z][a-z]{2,}|[A-Z]{3,}(?![a-z]))[_/-]?")
+# Words with at most a number at the end: the shape of an identifier, not of a random draw.
+_WORDED = re.compile("(?:[A-Z_-]++|[a-z_-]*+(?:[A-Z][a-z_-]++|[A-Z]++[a-z_-]{3,}+)*+)[0-9]*")
+_KEY_PREFIX = re.compile("^(?:[A-Za-z]++[0-9]{0,2}[_-])++")
+# Alphabets from which keys are drawn, by their size.
+_ALPHABETS = {
+    16: re.compile("[0-9a-f-]+|[0-9A-F-]+"),
+    32: re.compile("(?:[2-7a-z]+|[2-7A-Z]+)=*"),
+    36: re.compile("[0-9a-z]+|[0-9A-Z]+"),
+    62: re.compile("[0-9A-Za-z]+"),
+    64: re.compile("(?:[0-9A-Za-z+/]+|[0-9A-Za-z_-]+)=*"),
+}
 _SECRETS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()}))
 
 
@@ -57,7 +72,7 @@ class Novelty:
 
     It has at least `min_length` characters of two or more classes, follows within `reach` characters on a sensitive
     word or is the password in a URL, and adds at least `min_bytes_per_char` to the compressed size of the `context`
-    on both its sides.
+    on both its sides. Where a random string of its alphabet holds less than that, it need only add as much as one.
     """
 
     min_length: int = 16
@@ -65,9 +80,22 @@ class Novelty:
     context: int = 1024
     min_bytes_per_char: float = 0.8
 
-    def least_cost(self, length: int) -> float:
-        """A long string gets a code table of its own, in which even random hex digits take only half a byte."""
-        return min(self.min_bytes_per_char, 0.5 + _CODE_TABLE_BYTES / length)
+    def least_cost(self, candidate: str) -> float:
+        """Among its like a random string costs just its entropy, to which a prefix, dashes and padding add nothing.
+
+        A long string gets a code table of its own, in which even random hex digits take only half a byte.
+        """
+        entropies = [
+            (len(body.rstrip("=").replace("-", "")) * math.log2(size) / 8 - _NOISE_BYTES) / len(candidate)
+            for body in (candidate, _KEY_PREFIX.sub("", candidate))
+            for size, alphabet in _ALPHABETS.items()
+            if len(body) >= self.min_length and alphabet.fullmatch(body) and not _WORDED.fullmatch(body)
+        ]
+        return min(self.min_bytes_per_char, 0.5 + _CODE_TABLE_BYTES / len(candidate), *entropies)
+
+
+def _is_mixed(run: str) -> bool:
+    return sum(bool(kind.search(run)) for kind in _CHARACTER_CLASSES) > 1
 
 
 def _count_word_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,6 +127,7 @@ class _Scanner:
         self.compressor = zstandard.ZstdCompressor(level=19, dict_data=primer, write_content_size=False)
         self.forms = [(kind, re.compile(pattern, re.ASCII), least) for kind, pattern, least in KNOWN_FORMS]
         self.sensitive = re.compile(_SENSITIVE, re.ASCII)
+        self.run = re.compile(f"{_SECRET_CHARACTER}{{{novelty.min_length},}}")
         self.novelty = novelty
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, str, list[tuple]]]:
@@ -121,31 +150,38 @@ class _Scanner:
         for start, end in self._candidates(text):
             if not all(is_known[start:end]):
                 cost = self._bytes_per_char(text, start, end)
-                if cost >= self.novelty.least_cost(end - start):
+                if cost >= self.novelty.least_cost(text[start:end]):
                     found.append((NOVEL, start, end, cost))
         return sorted(found, key=lambda secret: secret[1])
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         """Long runs of mixed characters in a sensitive context. The parts of a web token or key block count as one."""
-        run = f"{_SECRET_CHARACTER}{{{self.novelty.min_length},}}"
+        run = self.run.pattern
         for match in re.finditer(rf"{run}(?:(?:\.|\r?\n){run})*=*", text):
             start, end = match.span()
             before = text[max(start - self.novelty.reach, 0) : start].rstrip().rpartition("\n")[2]
             is_sensitive = self.sensitive.search(before) or ("://" in before and text[end : end + 1] == "@")
-            if is_sensitive and sum(bool(kind.search(match[0])) for kind in _CHARACTER_CLASSES) > 1:
+            if is_sensitive and _is_mixed(match[0]):
                 yield start, end
 
     def _bytes_per_char(self, text: str, start: int, end: int) -> float:
         """What the candidate adds to its compressed context.
 
         A secret that is used twice must not hide itself, so its copies are left out of the context. Only a bare
-        string keeps those on harmless lines, since that is how a variable is declared and used.
+        string keeps those on harmless lines, since that is how a variable is declared and used. Nor may
+        secrets hide each other, so other long mixed runs leave only the words that they share with the candidate.
         """
         candidate, margin = text[start:end], self.novelty.context
+
+        def blanked(run: re.Match) -> str:
+            if candidate in run[0] or run[0] in candidate or not _is_mixed(run[0]):
+                return run[0]
+            return "".join(part for part in _NAME_PART.findall(run[0]) if part.rstrip("_/-") in candidate)
+
         is_quoted = text[end : end + 1] in ("'", '"')
         lines = (text[end : end + margin] + text[max(start - margin, 0) : start]).split("\n")
         kept = [line.replace(candidate, "") if is_quoted or self.sensitive.search(line) else line for line in lines]
-        context = "\n".join(kept).encode()
+        context = self.run.sub(blanked, "\n".join(kept)).encode()
         sizes = [len(self.compressor.compress(data)) for data in (context, context + candidate.encode())]
         return (sizes[1] - sizes[0]) / len(candidate)
 

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+import uuid
 
 from strandline.llm import plans
 from strandline.llm.secret_scan import REDACTED, find_secrets, redact_secrets
@@ -61,6 +62,27 @@ def test_random_strings_are_novel_and_identifiers_are_not(spark):
     assert found == {doc_id: [value] for doc_id, value in enumerate([*planted, planted[0]])}
 
 
+def test_many_keys_in_one_document_do_not_hide_each_other(spark):
+    # The keys, the settings and the log are made up for the test.
+    rng, texts, expected = random.Random(4), [], []
+    layouts = [
+        'signing_key_{n} = "{key}"',
+        "2025-03-01 10:{n:02}:07 INFO request {trace} accepted\n2025-03-01 10:{n:02}:09 DEBUG session {key} opened",
+    ]
+
+    def draw(alphabet: str | None) -> str:
+        return random_text(rng, 32, alphabet) if alphabet else str(uuid.UUID(int=rng.getrandbits(128), version=4))
+
+    for alphabet in (string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, None):
+        for layout in layouts:
+            fields = [{"n": n, "key": draw(alphabet), "trace": draw(alphabet)} for n in range(40)]
+            for listed, changed in ((texts, {}), (expected, {"key": REDACTED})):
+                lines = [layout.format(**line | changed) for line in fields]
+                listed.append(CODE.format(line="\n".join([*lines, "key_source = DefaultAuthenticationProvider"])))
+    redacted = redact_secrets(documents(spark, enumerate(texts)))
+    assert_same_rows(redacted.select("doc_id", "text"), list(enumerate(expected)))
+
+
 def test_secrets_in_urls_web_tokens_and_key_blocks(spark):
     rng = random.Random(3)
     parts = [random_text(rng, 64, string.ascii_letters + string.digits) for _ in range(25)]
