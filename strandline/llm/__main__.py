@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandline import cli
 from strandline.llm import decontamination, embeddings, language, near_duplicates, packing, quality, secret_scan, warc
+from strandline.llm.collocations import Ranking, rank_collocations
+from strandline.llm.differencing import Windows, pack_windows, padded_windows
+from strandline.llm.manifest import FIELDS, Shape, build_manifest, differences, proofs
+from strandline.llm.phrases import Mining, frequent_phrases
 from strandline.llm.substrings import WINDOW_WORDS, remove_repeated_passages
 from strandline.llm.transcripts import fit_role_model, format_transcripts
 from strandline.sources.versions import new_version, resolve
@@ -95,6 +99,37 @@ def pack_sequences(
     _publish(packing.assemble_sequences(packing.pack_pieces(pieces, capacity)), out)
 
 
+def balance_windows(spark: SparkSession, docs: str, tokenizer: str, out: str, windows: Windows = Windows()) -> None:
+    """Tokenise the documents and write padded training windows of near-equal load."""
+    _publish(padded_windows(pack_windows(_read(spark, docs), tokenizer, windows), windows.capacity), out)
+
+
+def mine_collocations(
+    spark: SparkSession, docs: str, out: str, mining: Mining = Mining(), ranking: Ranking = Ranking()
+) -> None:
+    """Rank the frequent phrases of each language by how seldom their parts occur apart."""
+    _publish(rank_collocations(frequent_phrases(_read(spark, docs), mining), ranking), out)
+
+
+def write_manifest(
+    spark: SparkSession, docs: str, out: str, fields: Sequence[str] = FIELDS, shape: Shape = Shape()
+) -> None:
+    """List the documents in a Merkle tree, whose root stands for the whole corpus."""
+    _publish(build_manifest(_read(spark, docs), fields, shape), out)
+
+
+def export_proofs(spark: SparkSession, manifest: str, out: str) -> None:
+    """Give every document of a manifest the proof that it belongs under the root."""
+    _publish(proofs(_read(spark, manifest)), out)
+
+
+def compare_with_manifest(
+    spark: SparkSession, docs: str, manifest: str, out: str, fields: Sequence[str] = FIELDS
+) -> None:
+    """List the documents that were added, removed or changed since a manifest was written."""
+    _publish(differences(_read(spark, manifest), _read(spark, docs), fields), out)
+
+
 JOBS = (
     write_warc,
     read_warc,
@@ -107,6 +142,11 @@ JOBS = (
     redact_secrets,
     format_chats,
     pack_sequences,
+    balance_windows,
+    mine_collocations,
+    write_manifest,
+    export_proofs,
+    compare_with_manifest,
 )
 
 

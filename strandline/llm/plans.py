@@ -1,14 +1,20 @@
 """Each operator applied to a corpus folder, followed by SQL for the same result where SQL can state it."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.llm import (
+    collocations,
     decontamination,
+    differencing,
     embeddings,
     language,
+    manifest,
     near_duplicates,
     packing,
+    phrases,
     quality,
     secret_scan,
     substrings,
@@ -17,6 +23,8 @@ from strandline.llm import (
 from strandline.runtime import fresh_folder, spread
 from strandline.sources.tables import table_path
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+
 
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Open a table of a corpus folder."""
@@ -129,3 +137,60 @@ def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place the tokens of all documents in sequences of 2,048, with a checksum of each piece's ids."""
     pieces = packing.cut_into_pieces(spread(load(spark, sf_dir, "documents")))
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank each language's 2,000 tightest phrases of two to four words among those that occur at least 30 times."""
+    return collocations.rank_collocations(phrases.frequent_phrases(spread(load(spark, sf_dir, "documents"))))
+
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH lowered AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+pieces AS (
+    SELECT lang, regexp_extract_all(unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM lowered
+),
+counts AS (
+    SELECT lang, phrase, count(*) AS f FROM (
+        SELECT lang, unnest([array_to_string(words[i:i + k], ' ') FOR i IN range(1, len(words) - k + 1)]) AS phrase
+        FROM pieces, range(4) AS lengths (k)
+    ) GROUP BY ALL
+),
+candidates AS (SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words FROM counts WHERE f >= 30),
+cuts AS (
+    SELECT c.lang, c.phrase, a, x.f AS l, y.f AS r, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts x ON x.lang = c.lang AND x.phrase = array_to_string(words[:k], ' ')
+    JOIN counts y ON y.lang = c.lang AND y.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+),
+insides AS (
+    SELECT lang, array_to_string(words[i:j], ' ') AS phrase, max(a) AS longer
+    FROM candidates, range(1, 5) AS firsts (i), range(1, 5) AS lasts (j)
+    WHERE i < j AND j <= len(words) AND j - i + 1 < len(words) GROUP BY 1, 2
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM cuts LEFT JOIN insides USING (lang, phrase)
+JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY 1) USING (lang)
+WHERE 100 * coalesce(longer, 0) < 80 * a QUALIFY rank <= 2000
+"""
+
+
+def manifest_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List all documents in a Merkle manifest, and check them against it after half have lost their line feeds."""
+    docs = spread(load(spark, sf_dir, "documents"))
+    tampered = docs.where(F.crc32(F.col("doc_id").cast("string")) % 2 == 0)
+    edits = manifest.edits_of(tampered, {"text": F.replace("text", F.lit("\n"))})
+    return manifest.audit(manifest.build_manifest(docs), edits)
+
+
+def balanced_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place the tokens of all documents in near-equal windows of 1,024, with a checksum of each piece's ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    pieces = differencing.pack_windows(spread(load(spark, sf_dir, "documents")), tokenizer)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -1,6 +1,6 @@
 import pytest
 
-from strandline.llm import components, embeddings, groups, near_duplicates
+from strandline.llm import bloom, components, differencing, embeddings, groups, manifest, near_duplicates, phrases
 from strandline.operators import joins, ordering
 
 
@@ -17,3 +17,8 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(near_duplicates, "MANY_PROBES", 3)
     monkeypatch.setattr(near_duplicates, "MAX_PIVOT_DRAWS", 2)
     monkeypatch.setattr(embeddings, "VECTORS_PER_BLOCK", 16)
+    monkeypatch.setattr(bloom, "MAX_WORDS", 5)
+    monkeypatch.setattr(bloom, "WORDS_PER_SEGMENT", 2)
+    monkeypatch.setattr(phrases, "TEXT_BYTES_PER_BUCKET", 5000)
+    monkeypatch.setattr(manifest, "ROWS_PER_RANKING_BLOCK", 7)
+    monkeypatch.setattr(differencing, "PIECES_PER_POOL", 100)
