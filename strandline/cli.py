@@ -41,6 +41,7 @@ JOBS = (
     functional.annotate_proteins,
     functional.annotate_assemblies,
     functional.find_species_functions,
+    functional.quantify_functions,
     functional.functional_workflow,
     variants.prepare_variants,
     variants.rank_phenotypes,

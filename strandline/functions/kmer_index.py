@@ -1,14 +1,38 @@
-"""An index of k-mer codes that tasks receive by broadcast. It is made of plain arrays, so it pickles anywhere."""
+"""An inverted index of k-mer codes that fits into one task. It is made of plain arrays, so it pickles anywhere."""
 
 import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from strandline.functions.arrays import offsets_of, ranges, run_offsets, scramble, tally
 
 PAIRS_PER_STEP = 4_000_000
-_LOW_HALF = 0xFFFFFFFF
+LOW_HALF = 0xFFFFFFFF
+
+
+class Lists(NamedTuple):
+    """The posting list `owners[start:start + size]` of each distinct code of some texts, in order of text."""
+
+    texts: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def take(self, chosen: np.ndarray | slice) -> "Lists":
+        return Lists(self.texts[chosen], self.starts[chosen], self.sizes[chosen])
+
+    def votes(self, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read the lists whole: every `text << 32 | owner` in ascending order, and the number of lists that have it."""
+        return tally(np.repeat(self.texts, self.sizes) << 32 | owners[ranges(self.starts, self.sizes)])
+
+    def hold(self, owners: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Whether each list has its `wanted` owner, by binary search."""
+        places, sizes = self.starts, self.sizes
+        while sizes.max(initial=0) > 1:
+            half = sizes >> 1
+            places, sizes = np.where(owners[places + half] <= wanted, places + half, places), sizes - half
+        return owners[places] == wanted
 
 
 def build_index(owners: np.ndarray, codes: np.ndarray) -> dict:
@@ -23,7 +47,7 @@ def build_index(owners: np.ndarray, codes: np.ndarray) -> dict:
         # The last hash is a stopper without owners, so that a search never runs off the end.
         "hashes": np.append(hashes, ~np.uint64(0)),
         "starts": np.append(run_offsets(postings >> 32), len(postings)).astype(np.int32),
-        "owners": (postings & _LOW_HALF).astype(np.int32),
+        "owners": (postings & LOW_HALF).astype(np.int32),
     }
 
 
@@ -41,21 +65,13 @@ def _find(index: dict, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return held, slots[held]
 
 
-def best_owners(index: dict, texts: np.ndarray, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield texts, the lowest owner with most of each one's distinct codes, and that number.
-
-    Texts are taken so few at a time that memory stays bounded however many owners a code has.
-    """
+def posting_lists(index: dict, texts: np.ndarray, codes: np.ndarray) -> Iterator[Lists]:
+    """The lists of the texts' codes, for so few texts at a time that memory stays bounded however long they are."""
     held, slots = _find(index, codes)
     hits, _ = tally(texts[held] << 32 | slots)
-    texts, slots = hits >> 32, hits & _LOW_HALF
+    slots = hits & LOW_HALF
     starts = index["starts"][slots]
-    sizes = index["starts"][slots + 1] - starts
-    firsts = run_offsets(texts)
-    steps = firsts[run_offsets(offsets_of(sizes)[firsts[:-1]] // PAIRS_PER_STEP)]
-    for step in itertools.starmap(slice, itertools.pairwise(steps)):
-        owners = index["owners"][ranges(starts[step], sizes[step])]
-        pairs, counts = tally(np.repeat(texts[step], sizes[step]) << 32 | owners)
-        runs = run_offsets(pairs >> 32)[:-1]
-        best = np.maximum.reduceat(counts << 32 | (~pairs & _LOW_HALF), runs)
-        yield pairs[runs] >> 32, ~best & _LOW_HALF, best >> 32
+    lists = Lists(hits >> 32, starts, index["starts"][slots + 1] - starts)
+    firsts = run_offsets(lists.texts)
+    steps = firsts[run_offsets(offsets_of(lists.sizes)[firsts[:-1]] // PAIRS_PER_STEP)]
+    return map(lists.take, itertools.starmap(slice, itertools.pairwise(steps)))

@@ -44,6 +44,11 @@ def digest(value: Column) -> list[Column]:
     return [F.xxhash64(F.lit(half), value).alias(f"digest_{half}") for half in (1, 2)]
 
 
+def content_digest(*columns: str) -> Column:
+    """An aggregate that changes with the rows of a group, but not with their order."""
+    return F.xxhash64(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20, 0)")))
+
+
 def estimate_distinct(value: Column) -> Column:
     """An aggregate: about how many distinct non-null values there are, and never more than there are values."""
     sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)

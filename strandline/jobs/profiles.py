@@ -1,8 +1,9 @@
 """Making, merging, exporting and importing taxonomic profiles."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.functions.values import content_digest
 from strandline.operators.abundance import abundance_matrix, sample_profiles
 from strandline.operators.chunks import CHUNK, READS_PER_CHUNK, assign_chunks
 from strandline.operators.joins import lookup
@@ -13,15 +14,10 @@ from strandline.sources.tables import read_table, store
 from strandline.sources.versions import new_version, newest_version, resolve
 
 
-def _content_digest(*columns: str) -> Column:
-    """An aggregate that changes with the rows of a group, but not with their order."""
-    return F.xxhash64(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20, 0)")))
-
-
-def _current_profiles(chunked: DataFrame, markers: DataFrame, earlier: DataFrame | None) -> DataFrame:
+def _current_profiles(chunked: DataFrame, markers: DataFrame, earlier: DataFrame | None, index: str) -> DataFrame:
     """Every chunk's profile and the `basis` that it was made from. `earlier` ones of the same basis are reused."""
-    markers_digest = markers.agg(_content_digest("marker_id", "clade_name", "seq")).scalar()
-    chunks = chunked.groupBy(*CHUNK).agg(_content_digest("seq").alias("reads_digest"))
+    markers_digest = markers.agg(content_digest("marker_id", "clade_name", "seq")).scalar()
+    chunks = chunked.groupBy(*CHUNK).agg(content_digest("seq").alias("reads_digest"))
     chunks = materialize(chunks.select(*CHUNK, F.xxhash64("reads_digest", markers_digest).alias("basis")))
     # A row without a clade stands for the chunk itself, whether or not it has hits.
     known = chunks
@@ -29,23 +25,30 @@ def _current_profiles(chunked: DataFrame, markers: DataFrame, earlier: DataFrame
         changed = chunks.join(earlier, chunks.columns, "anti")
         chunked = lookup(chunked, changed.drop("basis"), CHUNK)
         known = earlier.join(chunks, chunks.columns, "semi").unionByName(changed, allowMissingColumns=True)
-    return profile_chunks(chunked, markers).join(chunks, CHUNK).unionByName(known, allowMissingColumns=True)
+    profiled = profile_chunks(chunked, markers, index_folder=index)
+    return profiled.join(chunks, CHUNK).unionByName(known, allowMissingColumns=True)
 
 
 def profile_taxa(
-    spark: SparkSession, reads: str, markers: str, out: str, reads_per_chunk: int = READS_PER_CHUNK
+    spark: SparkSession,
+    reads: str,
+    markers: str,
+    out: str,
+    reads_per_chunk: int = READS_PER_CHUNK,
+    index_folder: str = "",
 ) -> DataFrame:
     """Profile every chunk of reads against the marker genes.
 
     Writes `<sample>_chunk_<n>_profile.txt` to `files`. The profiles are kept in `<out>/matched`, and a rerun matches
-    only the chunks that are missing there or whose reads or markers have changed.
+    only the chunks that are missing there or whose reads or markers have changed. With an `index_folder`, the markers
+    are indexed there once for all runs that name it.
     """
     chunked = assign_chunks(read_table(spark, "seq_reads", reads), reads_per_chunk)
     last = newest_version(spark, f"{out}/matched")
     earlier = spark.read.parquet(f"{last.path}/profiles") if last else None
     with new_version(spark, f"{out}/matched") as folder:
         genes = read_table(spark, "markers", markers)
-        matched = store(_current_profiles(chunked, genes, earlier), f"{folder}/profiles")
+        matched = store(_current_profiles(chunked, genes, earlier, index_folder), f"{folder}/profiles")
     with new_version(spark, out) as folder:
         profiles.write_chunk_profiles(matched, f"{folder}/files")
     return matched.dropna(subset=["clade_name"]).drop("basis")

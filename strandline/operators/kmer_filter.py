@@ -29,6 +29,13 @@ def _places(codes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> 12) & (n_words - 1), 1 << (hashes & 63) | 1 << ((hashes >> 6) & 63)
 
 
+def _shape(kmers: Kmers, n_kmers: int) -> tuple[Kmers, int]:
+    """The stretches that a filter for so many k-mers holds, and its number of words."""
+    length = kmers.k - STRETCHES_PER_KMER + 1
+    stretches = replace(kmers, k=length) if length * kmers.bits >= MIN_STRETCH_BITS else kmers
+    return stretches, min(1 << (n_kmers // 4).bit_length(), MAX_WORDS)
+
+
 @dataclass(frozen=True)
 class KmerFilter:
     """The filter's 64-bit `words` as a broadcast, and the `stretches` that were put into it."""
@@ -36,12 +43,15 @@ class KmerFilter:
     stretches: Kmers
     words: Broadcast
 
-    @classmethod
-    def of(cls, catalogue: DataFrame, kmers: Kmers, n_kmers: int) -> "KmerFilter":
-        """Fill a filter from the catalogue's `seq`. Spark merges the words, so at most MAX_WORDS are collected."""
-        length = kmers.k - STRETCHES_PER_KMER + 1
-        stretches = replace(kmers, k=length) if length * kmers.bits >= MIN_STRETCH_BITS else kmers
-        n_words = min(1 << (n_kmers // 4).bit_length(), MAX_WORDS)
+    @staticmethod
+    def is_useful(kmers: Kmers, n_kmers: int) -> bool:
+        """A catalogue that holds a good share of all possible k-mers, as one of peptides does, rules no sequence out."""
+        return 100 * n_kmers < len(kmers.alphabet) ** kmers.k
+
+    @staticmethod
+    def filled_words(catalogue: DataFrame, kmers: Kmers, n_kmers: int) -> DataFrame:
+        """Each `word` in which the catalogue's `seq` sets any `bits`. There are at most MAX_WORDS."""
+        stretches, n_words = _shape(kmers, n_kmers)
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -49,10 +59,15 @@ class KmerFilter:
                 yield pa.record_batch({"word": word, "bits": bits})
 
         placed = catalogue.select("seq").mapInArrow(place, "word long, bits long")
-        filled = placed.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+        return placed.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+
+    @classmethod
+    def from_words(cls, filled: DataFrame, kmers: Kmers, n_kmers: int) -> "KmerFilter":
+        """Collect and broadcast the table that `filled_words` made for the same k-mers."""
+        (stretches, n_words), table = _shape(kmers, n_kmers), filled.toArrow()
         words = np.zeros(n_words, np.int64)
-        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(stretches, catalogue.sparkSession.sparkContext.broadcast(words))
+        words[table["word"].to_numpy()] = table["bits"].to_numpy()
+        return cls(stretches, filled.sparkSession.sparkContext.broadcast(words))
 
     def may_hold(self, letters: Letters, k: int) -> np.ndarray:
         """For every start position in the letters, whether the catalogue may hold the `k` letters from there."""

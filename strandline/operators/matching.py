@@ -1,11 +1,11 @@
 """The catalogue entry that shares most distinct k-mers with each sequence; ties go to the lowest id.
 
 A catalogue that is measured to be small is indexed and broadcast, and sequences are matched where they lie. A larger
-one is cut into shards of that size, each of which meets every block of sequences in one task. Both ways are exact,
-and in both the votes of single entries never leave the task.
+one is searched through a stored index, which sends a sequence only to the shards that can hold its winner. Both ways
+are exact, and in both the votes of single entries never leave the task.
 """
 
-import math
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,45 +14,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.arrays import letters_of
-from strandline.functions.kmer_index import best_owners, build_index
+from strandline.functions.kmer_index import build_index
 from strandline.functions.kmers import Kmers
-from strandline.functions.values import digest
+from strandline.functions.max_score import best_owners
+from strandline.functions.values import content_digest, digest
+from strandline.operators.catalogue_index import CatalogueIndex, letter_count, scoped_codes
 from strandline.operators.joins import lookup
 from strandline.operators.kmer_filter import KmerFilter
-from strandline.operators.partials import fold_runs
-from strandline.runtime import materialize, task_count
+from strandline.operators.partials import fold_past
+from strandline.runtime import fresh_folder, materialize, task_count
+from strandline.sources.versions import new_version, newest_version
+
+log = logging.getLogger(__name__)
 
 MAX_BROADCAST_LETTERS = 8_000_000
-LETTERS_PER_SHARD = 8_000_000
-# A block is streamed past its shard's index, so it may be large, which spares copies of the shards.
-LETTERS_PER_BLOCK = 64_000_000
+# The visitors of a shard are streamed past it in blocks, so that a popular shard is shared among many tasks.
+LETTERS_PER_BLOCK = 32_000_000
 
 _DIGEST = ["digest_1", "digest_2"]
-_TILE = ["block", "shard"]
+_FOUND = "key long, match_id long, n_shared long, n_postings long, n_visited long"
 
 
 def _index_of(entries: pa.Table, kmers: Kmers) -> tuple[dict, np.ndarray]:
     entries = entries.sort_by("match_id")
-    return build_index(*kmers.codes_by_text(letters_of(entries["seq"]))), entries["match_id"].to_numpy()
-
-
-def _best_entries(index: dict, ids: np.ndarray, kmers: Kmers, seqs: pa.Array) -> pa.RecordBatch:
-    match_ids, n_shared = np.zeros((2, len(seqs)), np.int64)
-    for texts, owners, counts in best_owners(index, *kmers.codes_by_text(letters_of(seqs))):
-        match_ids[texts], n_shared[texts] = ids[owners], counts
-    return pa.record_batch({"match_id": pa.array(match_ids, mask=n_shared == 0), "n_shared": n_shared})
+    return build_index(*scoped_codes(entries, kmers)), entries["match_id"].to_numpy()
 
 
-def _n_letters(rows: DataFrame) -> int:
-    return rows.agg(F.sum(F.octet_length("seq"))).first()[0] or 0
+def _best_entries(index: dict, ids: np.ndarray, kmers: Kmers, seqs: pa.RecordBatch, floors: np.ndarray) -> dict:
+    match_ids, n_shared, n_postings, n_visited = columns = np.zeros((4, len(seqs)), np.int64)
+    for texts, owners, *counts in best_owners(index, *scoped_codes(seqs, kmers), floors):
+        columns[:, texts] = ids[owners], *counts
+    effort = {"n_postings": n_postings, "n_visited": n_visited}
+    return {"match_id": pa.array(match_ids, mask=n_shared == 0), "n_shared": n_shared} | effort
 
 
 class BroadcastMatcher:
     """Matches against an index of the whole catalogue, without a shuffle."""
 
     def __init__(self, catalogue: DataFrame, kmers: Kmers):
-        self._kmers = kmers
-        self._shipped = catalogue.sparkSession.sparkContext.broadcast(_index_of(catalogue.toArrow(), kmers))
+        entries = catalogue.select("match_id", "seq").toArrow()
+        self._kmers, self._shipped = kmers, catalogue.sparkSession.sparkContext.broadcast(_index_of(entries, kmers))
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Add `match_id` and `n_shared`, as `matcher_for` describes."""
@@ -61,7 +62,9 @@ class BroadcastMatcher:
         @F.arrow_udf("match_id long, n_shared long")
         def best_match(seqs: pa.Array) -> pa.Array:
             distinct = seqs.fill_null("").dictionary_encode()
-            return _best_entries(*shipped.value, kmers, distinct.dictionary).to_struct_array().take(distinct.indices)
+            batch = pa.record_batch({"seq": distinct.dictionary})
+            best = pa.record_batch(_best_entries(*shipped.value, kmers, batch, np.zeros(len(batch), np.int64)))
+            return best.select(["match_id", "n_shared"]).to_struct_array().take(distinct.indices)
 
         # Catalyst would otherwise match once more for a filter on the result.
         return rows.withColumn("_best", best_match.asNondeterministic()("seq")).select(*rows.columns, "_best.*")
@@ -71,22 +74,17 @@ class BroadcastMatcher:
         return self.match(rows).where("n_shared > 0")
 
 
-class ShardedMatcher:
-    """Matches in tiles of a block of sequences and a shard of the catalogue, for catalogues of any size.
+class IndexedMatcher:
+    """Matches through a stored index, for catalogues of any size.
 
     A Bloom filter of bounded size first drops the sequences that cannot match, which in a metagenome are most. The
-    others are matched once each, however many copies they have. A tile passes on one winner per sequence.
+    others are matched once each, however many copies they have. A sequence first visits the shard that holds most of
+    its k-mers. It then takes the score that it found there to just those shards whose bound reaches it.
     """
 
-    def __init__(self, catalogue: DataFrame, kmers: Kmers):
-        distinct = catalogue.groupBy(F.upper("seq").alias("seq")).agg(F.min("match_id").alias("match_id"))
-        self._entries = materialize(distinct)
-        n_letters = _n_letters(self._entries)
-        self._kmers, self._n_shards = kmers, math.ceil(n_letters / LETTERS_PER_SHARD)
-        # A catalogue that holds most possible k-mers, as one of peptides does, rules no sequence out.
-        is_sparse = n_letters < len(kmers.alphabet) ** kmers.k
-        known = KmerFilter.of(self._entries, kmers, n_letters) if is_sparse else None
-        self._may_match = _may_match(kmers, known) if known else F.lit(True)
+    def __init__(self, index: CatalogueIndex, scope: str | None = None):
+        self._index, self._scope = index, _scope(scope)
+        self._may_match = _may_match(index.kmers, index.known) if index.known else F.isnotnull("seq")
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Add `match_id` and `n_shared`, as `matcher_for` describes."""
@@ -97,39 +95,70 @@ class ShardedMatcher:
         candidates = materialize(rows.where(self._may_match))
         return self._with_winners(candidates, candidates, "inner")
 
+    def effort(self, rows: DataFrame) -> DataFrame:
+        """One row that tells what it takes to match `rows`.
+
+        Its `n_matched` distinct sequences make `n_shard_visits` to the `n_shards`. Their k-mers have `n_postings` in
+        the shards that they visit, of which `n_visited` are read or searched for.
+        """
+        return self._winners(rows.where(self._may_match)).agg(
+            F.lit(self._index.n_shards).alias("n_shards"),
+            F.count("*").alias("n_matched"),
+            *[F.zeroifnull(F.sum(name)).alias(name) for name in ("n_shard_visits", "n_postings", "n_visited")],
+        )
+
     def _with_winners(self, rows: DataFrame, candidates: DataFrame, how: str) -> DataFrame:
-        winners = self._winners(materialize(candidates.select("seq").distinct()))
-        matched = lookup(rows.select("*", *digest(F.col("seq"))), winners, _DIGEST, how)
+        winners = self._winners(candidates).select(*_DIGEST, "match_id", "n_shared")
+        matched = lookup(rows.select("*", *digest(F.struct(self._scope, "seq"))), winners, _DIGEST, how)
         return matched.select(*rows.columns, "match_id", "n_shared")
 
-    def _winners(self, seqs: DataFrame) -> DataFrame:
-        kmers, n_shards = self._kmers, self._n_shards
-        n_blocks = max(math.ceil(_n_letters(seqs) / LETTERS_PER_BLOCK), 1)
-
-        def match_tile(_: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-            entries, index = [], None
+    def _winners(self, candidates: DataFrame) -> DataFrame:
+        distinct = candidates.select(self._scope, "seq").distinct()
+        dealt = distinct.repartition(task_count(candidates.sparkSession), "scope", "seq")
+        seqs = materialize(dealt.withColumn("key", F.monotonically_increasing_id()))
+        n_shards, n_common, floor = self._index.n_shards, F.col("n_common"), F.col("floor")
+        likeliest = F.coalesce(F.array_max("listed")["shard"], F.pmod(F.hash("seq"), F.lit(n_shards)))
+        routes = materialize(seqs.join(self._index.bounds(seqs).hint("merge"), "key").withColumn("shard", likeliest))
+        first = materialize(self._visit(routes.withColumn("floor", F.lit(0).cast("long"))))
+
+        rivals = F.filter("listed", lambda shard: shard["n"] + n_common >= floor)["shard"]
+        rivals = F.when(n_common >= floor, F.sequence(F.lit(0), F.lit(n_shards - 1))).otherwise(rivals)
+        scored = routes.join(first.select("key", F.greatest("n_shared", F.lit(1)).alias("floor")).hint("merge"), "key")
+        unsettled = scored.select("key", "scope", "seq", floor, F.array_remove(rivals, F.col("shard")).alias("shard"))
+        second = self._visit(materialize(unsettled.where(F.size("shard") > 0)).withColumn("shard", F.explode("shard")))
+
+        best = first.unionByName(second).groupBy("key").agg(
+            F.min(F.struct(-F.col("n_shared"), "match_id"))["match_id"].alias("match_id"),
+            F.max("n_shared").alias("n_shared"),
+            F.count("*").alias("n_shard_visits"),
+            *[F.sum(name).alias(name) for name in ("n_postings", "n_visited")],
+        )
+        return best.join(routes.select("key", *digest(F.struct("scope", "seq"))).hint("merge"), "key")
+
+    def _visit(self, visitors: DataFrame) -> DataFrame:
+        """Each visitor's best entry in its `shard`, if that reaches its `floor`. Unvisited shards stay where they are."""
+        kmers = self._index.kmers
+
+        def match_block(shard: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            index = _index_of(shard, kmers)
             for batch in batches:
-                n_entries = len(batch) - batch["match_id"].null_count
-                entries += [batch[:n_entries]] if n_entries else []
-                if entries and len(block := batch[n_entries:]):
-                    index = index or _index_of(pa.Table.from_batches(entries), kmers)
-                    best = _best_entries(*index, kmers, block["seq"])
-                    yield {name: block[name] for name in _DIGEST} | {name: best[name] for name in best.schema.names}
+                yield {"key": batch["key"]} | _best_entries(*index, kmers, batch, batch["floor"].to_numpy())
+
+        n_blocks = F.ceil(F.sum(F.octet_length("seq")) / LETTERS_PER_BLOCK).alias("n_blocks")
+        # A row per shard, that is per million letters or so of the catalogue.
+        demand = materialize(visitors.groupBy("shard").agg(n_blocks))
+        blocks = lookup(visitors.select("shard", "key", "scope", "seq", "floor"), demand, ["shard"], is_stored=True)
+        blocks = blocks.withColumn("block", F.pmod(F.xxhash64("key"), "n_blocks"))
+        shards = self._index.entries.join(demand, "shard")
+        shards = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        return fold_past(shards.drop("n_blocks"), blocks.drop("n_blocks"), ["shard", "block"], match_block, _FOUND)
 
-        def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-            copies = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
-            return rows.select("*", F.pmod(F.hash("seq"), F.lit(n_own)).alias(own), copies)
 
-        blocks = dealt(seqs.select("seq", *digest(F.col("seq"))), "block", n_blocks, "shard", n_shards)
-        tiles = dealt(self._entries, "shard", n_shards, "block", n_blocks).unionByName(blocks, allowMissingColumns=True)
-        n_tasks = task_count(seqs.sparkSession)
-        tiles = tiles.repartition(n_tasks, *_TILE).sortWithinPartitions(*_TILE, F.isnull("match_id"))
-        found = fold_runs(tiles, _TILE, match_tile, "digest_1 long, digest_2 long, match_id long, n_shared long", [])
-        winner = F.min(F.struct(-F.col("n_shared"), "match_id"))["match_id"]
-        return found.dropna().groupBy(*_DIGEST).agg(winner.alias("match_id"), F.max("n_shared").alias("n_shared"))
+Matcher = BroadcastMatcher | IndexedMatcher
 
 
-Matcher = BroadcastMatcher | ShardedMatcher
+def _scope(column: str | None) -> Column:
+    return (F.col(column) if column else F.lit(0)).cast("long").alias("scope")
 
 
 def _may_match(kmers: Kmers, known: KmerFilter) -> Column:
@@ -146,10 +175,30 @@ def _may_match(kmers: Kmers, known: KmerFilter) -> Column:
     return passes.asNondeterministic()("seq")
 
 
-def matcher_for(catalogue: DataFrame, id_column: str, kmers: Kmers) -> Matcher:
+def _current_index(entries: DataFrame, kmers: Kmers, folder: str) -> CatalogueIndex:
+    """The newest index in the folder if it was made from these entries and k-mers, or else a new version."""
+    spark = entries.sparkSession
+    label = f"{kmers.k}-{kmers.alphabet}-{entries.agg(content_digest(*entries.columns)).first()[0]:x}"
+    if (stored := newest_version(spark, folder)) and stored.label == label:
+        log.info("reusing the index %s", stored.path)
+        return CatalogueIndex.open(spark, stored.path)
+    with new_version(spark, folder, label) as path:
+        return CatalogueIndex.build(entries, kmers, path)
+
+
+def matcher_for(
+    catalogue: DataFrame, id_column: str, kmers: Kmers, index_folder: str = "", scope: str | None = None
+) -> Matcher:
     """Prepare a catalogue once for any number of calls to `match(rows)` or `hits(rows)`.
 
-    They add `match_id` and `n_shared` to rows that have a `seq`. Without a shared k-mer these are null and 0.
+    They add `match_id` and `n_shared` to rows that have a `seq`. Without a shared k-mer these are null and 0. If `scope`
+    names a column of small numbers in both tables, a row is matched only with the entries that have its number.
+    An index in `index_folder` is kept for later runs, and is made anew when the catalogue has changed.
     """
-    catalogue = catalogue.select(F.col(id_column).alias("match_id"), "seq").where(F.length("seq") >= kmers.k).dropna()
-    return (BroadcastMatcher if _n_letters(catalogue) <= MAX_BROADCAST_LETTERS else ShardedMatcher)(catalogue, kmers)
+    entries = catalogue.select(F.col(id_column).cast("long").alias("match_id"), _scope(scope), "seq")
+    entries = entries.where(F.length("seq") >= kmers.k).dropna()
+    if not index_folder and not scope and letter_count(entries) <= MAX_BROADCAST_LETTERS:
+        return BroadcastMatcher(entries, kmers)
+    if index_folder:
+        return IndexedMatcher(_current_index(entries, kmers, index_folder), scope)
+    return IndexedMatcher(CatalogueIndex.build(entries, kmers, fresh_folder(entries.sparkSession, "index")), scope)

@@ -60,3 +60,25 @@ def fold_groups(
     """
     grouped = rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys)
     return fold_runs(grouped, keys, kernel, columns, keep)
+
+
+def fold_past(
+    held: DataFrame,
+    passing: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[pa.Table, Iterator[pa.RecordBatch]], Iterator[dict]],
+    columns: str,
+) -> DataFrame:
+    """For each key of both tables, call the kernel with its `held` rows in memory and its `passing` rows as a stream."""
+
+    def meet(_: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        table = None
+        for side, runs in itertools.groupby(_runs(batches, ["_passes"]), lambda run: run[0]):
+            if not side["_passes"]:
+                table = pa.Table.from_batches(batch for _, batch in runs)
+            elif table is not None:
+                yield from kernel(table, (batch for _, batch in runs))
+
+    sides = [rows.withColumn("_passes", F.lit(rows is passing)) for rows in (held, passing)]
+    both = DataFrame.unionByName(*sides, allowMissingColumns=True).repartition(task_count(held.sparkSession), *keys)
+    return fold_runs(both.sortWithinPartitions(*keys, "_passes"), keys, meet, columns, keep=[])

@@ -17,18 +17,18 @@ UNKNOWN = "UNKNOWN"
 MIN_CONTIG_KMERS = 20
 
 
-def marker_matcher(markers: DataFrame, k: int = K) -> Matcher:
+def marker_matcher(markers: DataFrame, k: int = K, index_folder: str = "") -> Matcher:
     """Prepare the marker genes once, for matching any number of reads."""
-    return matcher_for(markers, "marker_id", Kmers.of_dna(k))
+    return matcher_for(markers, "marker_id", Kmers.of_dna(k), index_folder)
 
 
 def _marker_clades(markers: DataFrame) -> DataFrame:
     return markers.select(F.col("marker_id").alias("match_id"), "clade_name")
 
 
-def marker_hits(reads: DataFrame, markers: DataFrame, k: int = K) -> DataFrame:
+def marker_hits(reads: DataFrame, markers: DataFrame, k: int = K, index_folder: str = "") -> DataFrame:
     """The best marker of every read that shares a k-mer with one."""
-    matched = marker_matcher(markers, k).hits(reads.select("read_idx", "sample_id", "seq"))
+    matched = marker_matcher(markers, k, index_folder).hits(reads.select("read_idx", "sample_id", "seq"))
     return lookup(matched.drop("seq"), _marker_clades(markers), ["match_id"], is_stored=True).select(
         "read_idx", "sample_id", F.col("match_id").alias("marker_id"), "clade_name", "n_shared"
     )
@@ -57,9 +57,9 @@ def with_abundance(hits: DataFrame, markers: DataFrame, unit: Sequence[str]) ->
     return hits.join(sizes, "clade_name", "left").select(*hits.columns, percent.alias("relative_abundance"))
 
 
-def profile_chunks(chunked: DataFrame, markers: DataFrame, k: int = K) -> DataFrame:
+def profile_chunks(chunked: DataFrame, markers: DataFrame, k: int = K, index_folder: str = "") -> DataFrame:
     """Percent abundance per `chunk` at every rank. Chunks without hits have no rows."""
-    hits = marker_matcher(markers, k).hits(chunked.select(*CHUNK, "seq"))
+    hits = marker_matcher(markers, k, index_folder).hits(chunked.select(*CHUNK, "seq"))
     species = with_abundance(clade_hits(hits, markers, CHUNK), markers, CHUNK)
     credited = species.withColumn("clade_name", F.explode_outer(with_ancestors(F.col("clade_name"))))
     return credited.groupBy(*CHUNK, "clade_name").agg(F.sum("relative_abundance").alias("relative_abundance"))

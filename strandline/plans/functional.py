@@ -108,6 +108,17 @@ members AS (SELECT ortholog_id, unnest(list_distinct(pathways)) AS pathway FROM
 titled AS (SELECT * FROM matches JOIN run_manifest ON run_accession = sample_id WHERE sample_title IS NOT NULL)"""
 
 
+def indexed_protein_annotations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The closest ortholog of each protein, found through a stored index as for a catalogue too large to broadcast."""
+    proteins, orthologs = load(spark, sf_dir, "proteins").drop("protein_name"), load(spark, sf_dir, "orthologs")
+    return annotation.annotate(proteins, orthologs, index_folder=fresh_folder(spark, "ortholog-index"))
+
+
+INDEXED_PROTEIN_ANNOTATIONS_SQL = f"""WITH {ORTHOLOG_MATCHES_SQL}
+SELECT protein_id, proteins.sample_id, chunk, ortholog_id, coalesce(n_shared, 0) AS n_shared, function_name
+FROM proteins LEFT JOIN matches USING (protein_id)"""
+
+
 def _ortholog_counts(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     orthologs = load(spark, sf_dir, "orthologs")
     return annotation.ortholog_counts(annotation.match_orthologs(load(spark, sf_dir, "proteins"), orthologs)), orthologs
@@ -171,3 +182,9 @@ def species_functions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which species carry which gene functions in each condition, from raw reads through contigs and their markers."""
     inputs = [table_path(sf_dir, table) for table in ("seq_reads", "markers", "orthologs", "run_manifest")]
     return jobs.find_species_functions(spark, *inputs, fresh_folder(spark, "species-functions"))
+
+
+def function_abundance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each gene function's abundance in each sample, with assembled genes weighted by the reads on their contigs."""
+    inputs = [table_path(sf_dir, table) for table in ("seq_reads", "orthologs", "run_manifest")]
+    return jobs.quantify_functions(spark, *inputs, fresh_folder(spark, "function-abundance"))

@@ -1,12 +1,17 @@
 """Plans that go from reads to k-mers, marker genes and taxa."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandline.jobs import community, profiles
 from strandline.operators import kmer_counts, read_sketches, taxonomy
+from strandline.operators.annotation import ortholog_matcher
 from strandline.plans.abundance import species_sql
 from strandline.plans.reads import CLEANED_READS_SQL
-from strandline.runtime import fresh_folder
+from strandline.runtime import concurrently, fresh_folder
 from strandline.sources.tables import load, table_path
 from strandline.streaming.reads import stream_species
 
@@ -69,6 +74,26 @@ def marker_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
 MARKER_HITS_SQL = f"WITH {_hits_sql('seq_reads')} SELECT * FROM hits"
 
 
+def indexed_marker_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The best marker of each read, found through a stored index as for a catalogue too large to broadcast."""
+    reads, markers = load(spark, sf_dir, "seq_reads"), load(spark, sf_dir, "markers")
+    return taxonomy.marker_hits(reads, markers, index_folder=fresh_folder(spark, "marker-index"))
+
+
+INDEXED_MARKER_HITS_SQL = MARKER_HITS_SQL
+
+
+def catalogue_search_effort(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many shards and postings the indexed searches for markers and for orthologs visit, to size such jobs."""
+
+    def effort(prepare: Callable, catalogue: str, sequences: str) -> DataFrame:
+        matcher = prepare(load(spark, sf_dir, catalogue), index_folder=fresh_folder(spark, "index"))
+        return matcher.effort(load(spark, sf_dir, sequences)).select(F.lit(catalogue).alias("catalogue"), "*")
+
+    searches = [(taxonomy.marker_matcher, "markers", "seq_reads"), (ortholog_matcher, "orthologs", "proteins")]
+    return DataFrame.union(*concurrently(spark, *[partial(effort, *search) for search in searches]))
+
+
 def _reads_and_markers(sf_dir: str) -> tuple[str, str]:
     return table_path(sf_dir, "seq_reads"), table_path(sf_dir, "markers")
 

@@ -4,7 +4,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from strandline.operators import chunks, clustering, joins, kmer_counts, matching, ordering, tiles, unitigs
+from strandline.functions import max_score
+from strandline.operators import (
+    catalogue_index,
+    chunks,
+    clustering,
+    joins,
+    kmer_counts,
+    matching,
+    ordering,
+    tiles,
+    unitigs,
+)
 from strandline.runtime import SESSION_DEFAULTS
 from strandline.sources import fastq
 from tests.awkward_study import awkward_tables
@@ -54,7 +65,12 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(chunks, "SPAN_BITS", 4)
     monkeypatch.setattr(fastq, "RECORDS_PER_BLOCK", 20)
     monkeypatch.setattr(matching, "MAX_BROADCAST_LETTERS", 0)
-    monkeypatch.setattr(matching, "LETTERS_PER_SHARD", 500)
+    monkeypatch.setattr(catalogue_index, "LETTERS_PER_SHARD", 500)
+    monkeypatch.setattr(catalogue_index, "KMERS_PER_BUCKET", 300)
+    monkeypatch.setattr(catalogue_index, "LOOKUPS_PER_TASK", 400)
+    monkeypatch.setattr(catalogue_index, "MAX_LISTED_SHARDS", 2)
+    monkeypatch.setattr(max_score, "MIN_PRUNED_LENGTH", 1)
+    monkeypatch.setattr(max_score, "PROBED_LISTS", 2)
     monkeypatch.setattr(matching, "LETTERS_PER_BLOCK", 3000)
     monkeypatch.setattr(kmer_counts, "BASES_PER_BUCKET", 2000)
     monkeypatch.setattr(unitigs, "PATH_BASES_PER_BUCKET", 4000)

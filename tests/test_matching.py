@@ -2,15 +2,19 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
-from strandline.functions import kmer_index
+from strandline.functions import kmer_index, max_score
 from strandline.functions.arrays import letters_of
 from strandline.functions.kmers import RESIDUES, Kmers
-from strandline.operators import kmer_filter
+from strandline.operators import catalogue_index, kmer_filter
+from strandline.operators.kmer_filter import KmerFilter
 from strandline.operators.matching import matcher_for
+from strandline.sources.versions import finished_versions
 from tests import brute_force
-from tests.support import assert_same_rows, random_text
+from tests.support import assert_same_rows, random_text, tuples
 
 
 def test_families_that_share_motifs(spark, any_limits, monkeypatch):
@@ -41,7 +45,7 @@ def test_a_crowded_filter_keeps_every_known_kmer_and_few_others(spark, monkeypat
     rng, kmers = random.Random(1), Kmers.of_dna(21)
     genes = [random_text(rng, 620) for _ in range(125)]
     catalogue = spark.createDataFrame([(gene.lower(),) for gene in genes], "seq string")
-    known = kmer_filter.KmerFilter.of(catalogue, kmers, 125 * 600)
+    known = KmerFilter.from_words(KmerFilter.filled_words(catalogue, kmers, 125 * 600), kmers, 125 * 600)
 
     def n_passing(seqs: list) -> int:
         letters = letters_of(pa.array(seqs, pa.string()))
@@ -50,3 +54,59 @@ def test_a_crowded_filter_keeps_every_known_kmer_and_few_others(spark, monkeypat
     assert n_passing(genes) == n_passing(list(map(brute_force.reverse_complement, genes))) == 125 * 600
     assert n_passing([random_text(rng, 100_020)]) < 1000
     assert [n_passing([genes[0][:length], None]) for length in (0, 17, 18, 20, 21)] == [0, 0, 0, 0, 1]
+
+
+def numbered(spark, seqs):
+    return spark.createDataFrame(pa.table({"id": np.arange(len(seqs)), "seq": seqs}))
+
+
+def mutated(rng: random.Random, seq: str, rate: float, alphabet: str) -> str:
+    return "".join(rng.choice(alphabet) if rng.random() < rate else letter for letter in seq)
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_pruning_keeps_the_lowest_of_the_best_entries(monkeypatch, seed):
+    rng = np.random.default_rng(seed)
+    monkeypatch.setattr(kmer_index, "PAIRS_PER_STEP", 3000)
+    monkeypatch.setattr(max_score, "MIN_PRUNED_LENGTH", seed % 12)
+    monkeypatch.setattr(max_score, "PROBED_LISTS", 1 + seed % 5)
+    entries, texts = ([rng.zipf(1.3, rng.integers(1, 60)) % 90 for _ in range(n)] for n in (rng.integers(1, 200), 50))
+    texts[:5], floors = [entries[0]] * 5, rng.integers(0, 25, 50) * (seed % 2)
+
+    def flat(sets: list) -> tuple[np.ndarray, np.ndarray]:
+        return np.repeat(np.arange(len(sets)), list(map(len, sets))), np.concatenate(sets)
+
+    steps = max_score.best_owners(kmer_index.build_index(*flat(entries)), *flat(texts), floors)
+    found = {text: (owner, score) for step in steps for text, owner, score in zip(*step[:3]) if score}
+    shared = np.array([[len(set(text) & set(entry)) for entry in entries] for text in texts])
+    assert found == {i: (row.argmax(), row.max()) for i, row in enumerate(shared) if row.max() >= max(floors[i], 1)}
+
+
+def test_a_read_visits_no_more_shards_in_a_fourfold_catalogue(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(catalogue_index, "LETTERS_PER_SHARD", 1000)
+    rng = random.Random(2)
+    genes = [random_text(rng, 300) + "A" * 25 for _ in range(400)]
+    reads = numbered(spark, [gene[-100:] for gene in genes[:100]] + [random_text(rng, 100) for _ in range(100)])
+    matchers = [matcher_for(numbered(spark, genes[:n]), "id", Kmers.of_dna(21), f"{tmp_path}/{n}") for n in (100, 400)]
+    small, large = (matcher.effort(reads).first() for matcher in matchers)
+    assert large.n_shards > 3.9 * small.n_shards
+    assert small.n_shard_visits == large.n_shard_visits == large.n_matched == 100
+
+
+def test_the_postings_of_a_common_domain_are_searched_and_not_read(spark, tmp_path):
+    rng = random.Random(3)
+    domain = random_text(rng, 60, RESIDUES)
+    entries = [random_text(rng, 150, RESIDUES) + domain for _ in range(2000)]
+    proteins = numbered(spark, [mutated(rng, entry, 0.05, RESIDUES) for entry in entries[:200]])
+    effort = matcher_for(numbered(spark, entries), "id", Kmers.of_protein(5), str(tmp_path)).effort(proteins).first()
+    assert effort.n_matched == effort.n_shard_visits == 200
+    assert effort.n_visited < effort.n_postings / 10
+
+
+def test_an_index_is_reused_until_its_catalogue_changes(spark, tmp_path):
+    rng, folder, kmers = random.Random(4), str(tmp_path), Kmers.of_dna(21)
+    genes = [random_text(rng, 50) for _ in range(3)]
+    for catalogue, n_versions in ((genes[:2], 1), (genes[:2], 1), (genes[::-1], 2)):
+        matcher = matcher_for(numbered(spark, catalogue), "id", kmers, folder)
+        assert len(finished_versions(spark, folder)) == n_versions
+    assert sorted(tuples(matcher.hits(numbered(spark, genes)).drop("seq"))) == [(0, 2, 30), (1, 1, 30), (2, 0, 30)]
