@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from strandline.jobs import cohort, community, functional, profiles, reads, updates, variants
+from strandline.jobs import cohort, community, functional, maps, profiles, reads, updates, variants
 from strandline.plans.export import available_plans, export_plan
 from strandline.runtime import SESSION_DEFAULTS
 from strandline.streaming import profiles as profile_streams
@@ -32,7 +32,11 @@ JOBS = (
     community.export_species_table,
     community.find_differential_species,
     community.analyze_matrices,
+    community.fit_gapped_matrices,
     community.compare_communities,
+    community.compare_pooled_studies,
+    maps.map_communities,
+    maps.place_samples,
     community.community_workflow,
     updates.update_profiles,
     updates.update_distances,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.jobs.stages import Stages
-from strandline.operators import linear_model
+from strandline.operators import gapped_model, linear_model
 from strandline.operators.abundance import (
     heatmap_cells,
     observations,
@@ -21,6 +21,7 @@ from strandline.operators.cohort import titled_only, with_title
 from strandline.operators.distances import bray_curtis, communities
 from strandline.operators.ordination import coordinates, explained_variance, principal_axes
 from strandline.operators.permanova import PERMUTATIONS, permanova
+from strandline.operators.pooled_permanova import pooled_permanova, with_study
 from strandline.operators.read_quality import quality_report
 from strandline.operators.taxonomy import profile_chunks
 from strandline.runtime import concurrently, materialize, working_tables
@@ -122,6 +123,18 @@ def analyze_matrices(
         return store(summary.withColumn("is_significant", is_significant), f"{folder}/summary")
 
 
+def fit_gapped_matrices(spark: SparkSession, matrix_folder: str, manifest: str, out: str) -> DataFrame:
+    """Fit the plain and the log abundance model to merged tables, taking cells such as `NA` as unmeasured.
+
+    Writes the observed and unmeasured samples of every species per condition as `moments`, and the `coefficients`.
+    """
+    cells = read_table(spark, "chunk_profiles", f"matrices:{matrix_folder}")
+    abundance = gapped_model.measured_abundance(cells, read_table(spark, "run_manifest", manifest))
+    with new_version(spark, out) as folder:
+        moments = store(gapped_model.observed_moments(abundance), f"{folder}/moments")
+        return store(gapped_model.coefficients(moments), f"{folder}/coefficients")
+
+
 def _write_comparison(abundance: DataFrame, runs: DataFrame, folder: str, permutations: int, seed: int) -> DataFrame:
     samples = materialize(titled_only(communities(abundance), runs))
 
@@ -151,6 +164,18 @@ def compare_communities(
         return _write_comparison(abundance, runs, folder, permutations, seed)
 
 
+def compare_pooled_studies(
+    spark: SparkSession, chunk_profiles: str, manifest: str, out: str, permutations: int = PERMUTATIONS, seed: int = 0
+) -> DataFrame:
+    """Test whether communities differ between conditions beyond the differences between the studies that they are from.
+
+    Writes the test record `permanova`.
+    """
+    samples = with_study(communities(read_abundance(spark, chunk_profiles)), read_table(spark, "run_manifest", manifest))
+    with new_version(spark, out) as folder:
+        return store(pooled_permanova(samples, permutations, seed), f"{folder}/permanova")
+
+
 def community_workflow(
     spark: SparkSession,
     reads: str,

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.operators import tiles
@@ -26,7 +26,7 @@ def communities(abundance: DataFrame, keep_empty: bool = False) -> DataFrame:
     return vectors if keep_empty else vectors.where(F.size("values") > 0)
 
 
-def in_blocks(samples: DataFrame, n_blocks: int) -> DataFrame:
+def in_blocks(samples: DataFrame, n_blocks: Column | int) -> DataFrame:
     """Communities as the items of tiles, with their `id` and `block`."""
     return samples.withColumn("block", block_of("sample_id", n_blocks)).withColumnRenamed("sample_id", "id")
 
@@ -71,6 +71,11 @@ def bray_curtis_of_changed(samples: DataFrame) -> DataFrame:
     return _sample_pairs(copies.where(F.col("row_block") < n_first))
 
 
+def double_centred(matrix: np.ndarray) -> np.ndarray:
+    """A whole symmetric matrix with its row and column means taken out."""
+    return matrix + (matrix.mean() - matrix.mean(axis=0) - matrix.mean(axis=1, keepdims=True))
+
+
 def with_centring(samples: DataFrame) -> DataFrame:
     """Add `shift`: the mean of the sample's row of -d^2/2, less half the mean of the whole matrix.
 

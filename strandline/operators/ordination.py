@@ -9,28 +9,25 @@ axes so far to the space, and only inner products of fixed size are collected.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.operators import tiles
-from strandline.operators.distances import bray_curtis_of, centred_of, in_blocks, with_centring
+from strandline.operators.distances import bray_curtis_of, double_centred, in_blocks
 from strandline.operators.joins import with_totals
 from strandline.operators.partials import fold_groups
+from strandline.operators.tiled_matrix import CentredMatrix, Step, centred_matrix, inner_products, rows_of, vectors_of
 from strandline.operators.tiles import Tile, block_count, map_tiles, to_tiles
-from strandline.runtime import materialize, task_count, working_tables
+from strandline.runtime import materialize, working_tables
 
 MIN_EIGENVALUE = 1e-9
 SEARCH_WIDTH = 48
 TOLERANCE = 1e-7
 MAX_PASSES = 200
 _AXES = "sample_id string, axis int, eigenvalue double, trace double, loading double"
-_SPACE = "ids array<string>, space binary, products array<double>"
-_TILE = ["row_block", "column_block"]
 
 
 def _axis_rows(ids: pa.Array, values: np.ndarray, vectors: np.ndarray, trace: float) -> Iterator[dict]:
@@ -41,77 +38,15 @@ def _axis_rows(ids: pa.Array, values: np.ndarray, vectors: np.ndarray, trace: fl
 
 def _solve_in_one_tile(samples: DataFrame, n_axes: int) -> DataFrame:
     def decompose(tile: Tile) -> Iterator[dict]:
-        matrix = bray_curtis_of(tile) ** 2 / -2
-        matrix += matrix.mean() - matrix.mean(axis=0) - matrix.mean(axis=1, keepdims=True)
+        matrix = double_centred(bray_curtis_of(tile) ** 2 / -2)
         values, vectors = np.linalg.eigh(matrix)
         return _axis_rows(tile.rows["id"].combine_chunks(), values[::-1][:n_axes], vectors[:, ::-1], matrix.trace())
 
     return map_tiles(to_tiles(in_blocks(samples, 1), 1), decompose, _AXES)
 
 
-class _Step(NamedTuple):
-    """How to get on from a search space [V, BV], as coefficients of its columns."""
-
-    eigenvalues: np.ndarray
-    basis: np.ndarray
-    image: np.ndarray
-    directions: np.ndarray
-
-
-def _matrix(cell: bytes, n_columns: int) -> np.ndarray:
-    return np.frombuffer(cell).reshape(-1, n_columns)
-
-
-def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
-
-
-def _advance(space: DataFrame, matrix: DataFrame, step: _Step, n_blocks: int) -> DataFrame:
-    """Multiply the step's directions by the matrix and give each block its next space and inner products."""
-    width, n_new = step.directions.shape
-
-    @F.arrow_udf("binary")
-    def directions_of(spaces: pa.Array) -> pa.Array:
-        directions = [_matrix(cell, width) @ step.directions for cell in spaces.to_pylist()]
-        return pa.array([block.tobytes() for block in directions], pa.binary())
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _rows_of(batches):
-            of_rows, of_columns = _matrix(tile["of_rows"], n_new), _matrix(tile["of_columns"], n_new)
-            entries = _matrix(tile["entries"], len(of_columns))
-            # On the diagonal the two blocks are one key, so the tile counts once.
-            products = {tile["column_block"]: entries.T @ of_rows, tile["row_block"]: entries @ of_columns}
-            blocks = pa.array(list(products), pa.int32())
-            yield pa.record_batch({"block": blocks, "product": [product.tobytes() for product in products.values()]})
-
-    def extend(_: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        product = 0
-        for row in _rows_of(batches):
-            if row["space"] is None:
-                product = product + _matrix(row["product"], n_new)
-            else:
-                ids, old = row["ids"], _matrix(row["space"], width)
-        basis = np.hstack([old @ step.basis, old @ step.directions])
-        new = np.hstack([basis, old @ step.image, product])
-        yield {"ids": [ids], "space": [new.tobytes()], "products": [(basis.T @ new).ravel()]}
-
-    copies = to_tiles(space.select("block", directions_of("space").alias("directions")), n_blocks)
-    operands = copies.groupBy(*_TILE).agg(
-        F.min_by("directions", "block").alias("of_rows"), F.max_by("directions", "block").alias("of_columns")
-    )
-    products = matrix.join(operands.hint("merge"), _TILE).mapInArrow(multiply, "block int, product binary")
-    parts = space.select("block", "ids", "space").unionByName(products, allowMissingColumns=True)
-    return fold_groups(parts, ["block"], extend, _SPACE)
-
-
-def _inner_products(space: DataFrame, n_vectors: int) -> list[np.ndarray]:
-    """V'V and V'BV, summed over the blocks."""
-    cells = space.select(F.posexplode("products")).groupBy("pos").agg(F.sum("col").alias("value"))
-    return np.hsplit(cells.toArrow().sort_by("pos")["value"].to_numpy().reshape(n_vectors, -1), 2)
-
-
-def _best_axes(gram: np.ndarray, projected: np.ndarray, width: int) -> _Step:
-    """The Rayleigh-Ritz axes of a search space, with the residuals of the best as new directions."""
+def _best_axes(gram: np.ndarray, projected: np.ndarray, width: int) -> tuple[np.ndarray, Step]:
+    """The Rayleigh-Ritz values and axes of a search space [V, BV], with the residuals of the best as new directions."""
     scale = 1 / np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), np.inf))
     weights, turn = np.linalg.eigh(gram * scale * scale[:, None])
     independent = weights > 1e-9 * weights[-1]
@@ -119,49 +54,31 @@ def _best_axes(gram: np.ndarray, projected: np.ndarray, width: int) -> _Step:
     values, vectors = np.linalg.eigh(orthonormal.T @ (projected + projected.T) @ orthonormal / 2)
     values, axes = values[::-1][: 2 * width], orthonormal @ vectors[:, ::-1][:, : 2 * width]
     basis, image = np.vstack([axes, 0 * axes]), np.vstack([0 * axes, axes])
-    return _Step(values, basis, image, (image - basis * values)[:, :width])
+    return values, Step(basis, image, (image - basis * values)[:, :width])
 
 
-def _converge(space: DataFrame, matrix: DataFrame, width: int, n_blocks: int, n_axes: int) -> tuple[DataFrame, _Step]:
-    step = _Step(np.zeros(0), np.zeros((width, 0)), np.zeros((width, 0)), np.eye(width))
+def _converge(matrix: CentredMatrix, n_axes: int) -> tuple[DataFrame, np.ndarray, Step]:
+    width = max(SEARCH_WIDTH, 2 * n_axes)
+    space, step = matrix.random_space(width), Step.first(width)
     with working_tables(space.sparkSession) as store:
         for _ in range(MAX_PASSES):
-            space, n_kept = store(_advance(space, matrix, step, n_blocks)), len(step.eigenvalues)
-            gram, projected = _inner_products(space, n_kept + step.directions.shape[1])
+            space, n_kept = store(matrix.advance(space, step)), step.basis.shape[1]
+            gram, projected = inner_products(space, step)
             residual = np.sqrt(gram.diagonal()[n_kept : n_kept + n_axes].max())
-            step = _best_axes(gram, projected, width)
-            if n_kept and residual <= TOLERANCE * step.eigenvalues[0]:
-                return materialize(space), step
+            eigenvalues, step = _best_axes(gram, projected, width)
+            if n_kept and residual <= TOLERANCE * eigenvalues[0]:
+                return materialize(space), eigenvalues, step
     raise RuntimeError(f"principal coordinates did not converge in {MAX_PASSES} passes")
 
 
 def _solve_by_iteration(samples: DataFrame, n_blocks: int, n_axes: int) -> DataFrame:
-    width = max(SEARCH_WIDTH, 2 * n_axes)
-
-    def entries(tile: Tile) -> Iterator[dict]:
-        yield {"entries": [centred_of(tile).tobytes()]}
-
-    def random_space(key: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        ids = pa.Table.from_batches(list(batches)).sort_by("id")["id"].to_pylist()
-        space = np.random.default_rng(key["block"]).standard_normal((len(ids), width))
-        yield {"ids": [ids], "space": [space.tobytes()], "products": [[]]}
-
-    blocks = in_blocks(with_centring(samples), n_blocks)
-    trace = -2 * blocks.agg(F.sum("shift")).first()[0]
-    start = fold_groups(blocks.select("block", "id"), ["block"], random_space, _SPACE)
-    matrix = map_tiles(to_tiles(blocks, n_blocks), entries, "entries binary", keep=_TILE)
-    # A cached table keeps its partitioning, so no pass shuffles the tiles. Lost ones are rebuilt from the samples.
-    matrix = matrix.repartition(task_count(samples.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
-    matrix.persist(StorageLevel.DISK_ONLY)
-    try:
-        space, step = _converge(start, matrix, width, n_blocks, n_axes)
-    finally:
-        matrix.unpersist()
+    with centred_matrix(samples, n_blocks) as matrix:
+        (space, eigenvalues, step), trace = _converge(matrix, n_axes), matrix.trace
 
     def loadings(_: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for row in _rows_of(batches):
-            vectors = _matrix(row["space"], len(step.basis)) @ step.basis
-            yield from _axis_rows(pa.array(row["ids"]), step.eigenvalues[:n_axes], vectors, trace)
+        for row in rows_of(batches):
+            vectors = vectors_of(row["space"], len(step.basis)) @ step.basis
+            yield from _axis_rows(pa.array(row["ids"]), eigenvalues[:n_axes], vectors, trace)
 
     return fold_groups(space.drop("products"), ["block"], loadings, _AXES, keep=[])
 

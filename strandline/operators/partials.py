@@ -82,3 +82,16 @@ def fold_past(
     sides = [rows.withColumn("_passes", F.lit(rows is passing)) for rows in (held, passing)]
     both = DataFrame.unionByName(*sides, allowMissingColumns=True).repartition(task_count(held.sparkSession), *keys)
     return fold_runs(both.sortWithinPartitions(*keys, "_passes"), keys, meet, columns, keep=[])
+
+
+def sum_matrices(rows: DataFrame, kernel: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """The sum of the matrices that the kernel makes of each batch. Spark adds up the tasks, so only one is collected."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = sum((kernel(batch) for batch in batches if len(batch)), np.zeros(shape)).ravel()
+        yield pa.record_batch({"cell": np.flatnonzero(cells), "value": cells[cells != 0]})
+
+    sums = rows.mapInArrow(add_up, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(shape)
+    total.ravel()[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+    return total

@@ -4,6 +4,9 @@ Neither the distances nor the shuffled labels are ever stored. A uniform shuffle
 block a hypergeometric share of the labels and then shuffling within blocks, so every tile can draw the labels
 of its own two blocks from the seed alone. It then sums its distances for all shuffles in one matrix product per
 group, and Spark adds up one number per tile and shuffle.
+
+Titles are free text, so a cohort may have nearly as many groups as samples. Then the groups, their pairs and the
+shuffled labels are all kept in tables, and a tile compares the labels of each pair of samples.
 """
 
 import itertools
@@ -13,19 +16,24 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strandline.operators import tiles
 from strandline.operators.distances import bray_curtis_of, in_blocks
+from strandline.operators.joins import lookup
+from strandline.operators.ordering import with_row_number
+from strandline.operators.shuffles import labels_of, with_shuffled_labels
 from strandline.operators.tiles import Tile, block_count, map_tiles, to_tiles
 from strandline.runtime import materialize
 
 METHOD = "PERMANOVA"
 PERMUTATIONS = 999
-# Titles are free text. More of them than this are not the conditions of a study, and their pairs could not be held.
-MAX_CONDITIONS = 200
+# Up to this many conditions, their counts in each block are collected and sent to every tile.
+FEW_CONDITIONS = 32
 # A shuffle that only swaps whole groups ties with the observed labels, up to the order of summation.
-_TIE_TOLERANCE = 1e-9
+TIE_TOLERANCE = 1e-9
+_SUMS = "shuffle int, within double, total double, n_samples long, n_groups long"
 
 
 def _shuffled_labels(counts: np.ndarray, block: int, permutations: int, seed: int) -> np.ndarray:
@@ -42,9 +50,14 @@ def _shuffled_labels(counts: np.ndarray, block: int, permutations: int, seed: in
     return np.random.default_rng([seed, 1, block]).permuted(labels, axis=1)
 
 
-def _tile_sums(tile: Tile, titles: Sequence[str], counts: np.ndarray, permutations: int, seed: int) -> dict:
-    """The tile's part of the total and the within-group sum of squares. Shuffle 0 is the observed labelling."""
+def _tile_sums(squares: np.ndarray, within: np.ndarray, n_samples: int, n_groups: int) -> dict:
+    """A tile's part of the total and the within-group sum of squares. Shuffle 0 is the observed labelling."""
+    constants = {"total": squares.sum() / n_samples, "n_samples": n_samples, "n_groups": n_groups}
+    repeated = {name: np.full(len(within), value) for name, value in constants.items()}
+    return {"shuffle": np.arange(len(within)), "within": within} | repeated
+
 
+def _sums_by_group(tile: Tile, titles: Sequence[str], counts: np.ndarray, permutations: int, seed: int) -> dict:
     def labels(items: pa.Table, block: int) -> np.ndarray:
         observed = pc.index_in(items["sample_title"], pa.array(titles)).to_numpy()
         return np.vstack([observed, _shuffled_labels(counts, block, permutations, seed)])
@@ -55,39 +68,22 @@ def _tile_sums(tile: Tile, titles: Sequence[str], counts: np.ndarray, permutatio
         np.einsum("ij,ij->i", (of_rows == group) @ squares, of_columns == group) / size
         for group, size in enumerate(counts.sum(axis=0))
     )
-    return {
-        "shuffle": np.arange(len(within)),
-        "within": within,
-        "total": np.full(len(within), squares.sum() / counts.sum()),
-        "n_samples": np.full(len(within), counts.sum()),
-    }
+    return _tile_sums(squares, within, counts.sum(), len(titles))
 
 
-def _outcomes(sums: DataFrame, titles: Column) -> DataFrame:
-    """Add up the tiles. A shuffle reaches the observed statistic if its within-group sum is no larger."""
-    shuffles = sums.groupBy("test", "n_samples", "shuffle").agg(
-        F.sum("within").alias("within"), F.sum("total").alias("total")
-    )
-    observed = F.nullifzero(F.min_by("within", "shuffle").over(Window.partitionBy("test")))
-    reaches = F.col("within") <= F.col("observed") * (1 + _TIE_TOLERANCE)
-    between = F.try_divide(F.col("total") - F.col("observed"), F.col("n_groups") - 1)
-    return (
-        shuffles.withColumn("observed", observed)
-        .groupBy("test", "n_samples", "observed")
-        .agg(F.max("total").alias("total"), F.avg(reaches.cast("double")).alias("reached"))
-        .withColumn("titles", F.get(titles, "test"))
-        .withColumn("n_groups", F.size("titles").cast("long"))
-        .withColumn("pseudo_f", between * (F.col("n_samples") - F.col("n_groups")) / F.col("observed"))
-        .withColumn("p_value", F.when(F.isnotnull("pseudo_f"), F.col("reached")))
+def _sums_by_pair(tile: Tile, n_groups: int) -> dict:
+    """For items with `labels` that hold a group's number in their upper half and its size in their lower half."""
+    of_rows, of_columns = labels_of(tile.rows), labels_of(tile.columns)
+    squares = bray_curtis_of(tile) ** 2 / (2 if tile.on_diagonal else 1)
+    groups = np.ascontiguousarray(of_columns >> 32, np.int32)
+    within = sum(
+        (groups == (labels[:, None] >> 32).astype(np.int32)) @ distances / (labels & 0xFFFFFFFF)
+        for labels, distances in zip(of_rows.T, squares)
     )
+    return _tile_sums(squares, within, tile.rows["n_samples"][0].as_py(), n_groups)
 
 
-def _run_tests(samples: DataFrame, pairwise: bool, permutations: int, seed: int) -> DataFrame:
-    """A row per test, with the `titles` it compares. Only the block by condition counts are collected."""
-    samples = materialize(samples)
-    n_samples, n_conditions = samples.agg(F.count("*"), F.count_distinct("sample_title")).first()
-    if n_conditions > MAX_CONDITIONS:
-        raise ValueError(f"the samples have {n_conditions} titles; map them to at most {MAX_CONDITIONS} conditions")
+def _with_few_conditions(samples: DataFrame, n_samples: int, pairwise: bool, permutations: int, seed: int) -> DataFrame:
     n_blocks = block_count(n_samples)
     blocks = in_blocks(samples, n_blocks)
     sizes = Counter({row[:2]: row[2] for row in blocks.groupBy("block", "sample_title").count().collect()})
@@ -97,13 +93,61 @@ def _run_tests(samples: DataFrame, pairwise: bool, permutations: int, seed: int)
     def sum_up(tile: Tile) -> Iterator[dict]:
         compared = tests[tile.key["test"]]
         counts = np.array([[sizes[block, title] for title in compared] for block in range(n_blocks)])
-        yield _tile_sums(tile, compared, counts, permutations, seed)
+        yield _sums_by_group(tile, compared, counts, permutations, seed)
 
     titles = F.lit(tests).cast("array<array<string>>")
     members = blocks.select("*", F.posexplode(titles).alias("test", "titles"))
     copies = to_tiles(members.where(F.array_contains("titles", F.col("sample_title"))).drop("titles"), n_blocks)
-    columns = "shuffle int, within double, total double, n_samples long"
-    return _outcomes(map_tiles(copies, sum_up, columns, by=["test"], keep=["test"]), titles)
+    outcomes = _outcomes(map_tiles(copies, sum_up, _SUMS, by=["test"], keep=["test"]), ["test"])
+    return outcomes.withColumns({f"title_{end}": F.get(F.get(titles, "test"), i) for i, end in enumerate("ab")})
+
+
+def _with_many_conditions(samples: DataFrame, n_samples: int, pairwise: bool, permutations: int, seed: int) -> DataFrame:
+    sizes = materialize(samples.groupBy("sample_title").agg(F.count("*").alias("size")))
+    groups = materialize(with_row_number(sizes, "group", [], ["sample_title"]))
+    n_groups, test = groups.count(), ["group_a", "group_b"]
+    members = lookup(samples, groups, ["sample_title"], is_stored=True)
+    if pairwise:
+        partners = F.explode(F.array_remove(F.sequence(F.lit(1), F.lit(n_groups)).cast("array<long>"), F.col("group")))
+        others = groups.selectExpr("group AS partner", "size AS partner_size")
+        members = lookup(members.withColumn("partner", partners), others, ["partner"], is_stored=True)
+        ends, size = [F.least("group", "partner"), F.greatest("group", "partner")], F.col("size") + F.col("partner_size")
+    else:
+        ends, size = [F.lit(1), F.lit(n_groups)], F.lit(n_samples)
+    described = dict(zip(test, ends)) | {"n_samples": size, "label": F.shiftleft("group", 32) + F.col("size")}
+    members = materialize(members.withColumns(described).select("sample_id", "features", "values", *described))
+    n_blocks = F.ceil(F.col("n_samples") / tiles.ITEMS_PER_BLOCK).cast("int") if pairwise else block_count(n_samples)
+    copies = to_tiles(in_blocks(with_shuffled_labels(members, test, permutations, seed), n_blocks), n_blocks)
+    sums = map_tiles(copies, lambda tile: [_sums_by_pair(tile, 2 if pairwise else n_groups)], _SUMS, test, test)
+    outcomes = _outcomes(sums, test)
+    for end in "ab":
+        outcomes = outcomes.join(groups.selectExpr(f"group AS group_{end}", f"sample_title AS title_{end}"), f"group_{end}")
+    return outcomes
+
+
+def _outcomes(sums: DataFrame, test: Sequence[str]) -> DataFrame:
+    """Add up the tiles. A shuffle reaches the observed statistic if its within-group sum is no larger."""
+    shuffles = sums.groupBy(*test, "n_samples", "n_groups", "shuffle").agg(
+        F.sum("within").alias("within"), F.sum("total").alias("total")
+    )
+    observed = F.nullifzero(F.min_by("within", "shuffle").over(Window.partitionBy(*test)))
+    reaches = F.col("within") <= F.col("observed") * (1 + TIE_TOLERANCE)
+    between = F.try_divide(F.col("total") - F.col("observed"), F.col("n_groups") - 1)
+    return (
+        shuffles.withColumn("observed", observed)
+        .groupBy(*test, "n_samples", "n_groups", "observed")
+        .agg(F.max("total").alias("total"), F.avg(reaches.cast("double")).alias("reached"))
+        .withColumn("pseudo_f", between * (F.col("n_samples") - F.col("n_groups")) / F.col("observed"))
+        .withColumn("p_value", F.when(F.isnotnull("pseudo_f"), F.col("reached")))
+    )
+
+
+def _run_tests(samples: DataFrame, pairwise: bool, permutations: int, seed: int) -> DataFrame:
+    """A row per test. One of two conditions names them as `title_a` and `title_b`."""
+    samples = materialize(samples)
+    n_samples, n_conditions = samples.agg(F.count("*"), F.count_distinct("sample_title")).first()
+    run = _with_few_conditions if n_conditions <= FEW_CONDITIONS else _with_many_conditions
+    return run(samples, n_samples, pairwise, permutations, seed)
 
 
 def permanova(samples: DataFrame, permutations: int = PERMUTATIONS, seed: int = 0) -> DataFrame:
@@ -121,5 +165,4 @@ def permanova(samples: DataFrame, permutations: int = PERMUTATIONS, seed: int =
 
 def pairwise_permanova(samples: DataFrame, permutations: int = PERMUTATIONS, seed: int = 0) -> DataFrame:
     """One test for every two conditions, on their samples alone."""
-    titles = [F.col("titles")[index].alias(name) for index, name in enumerate(("title_a", "title_b"))]
-    return _run_tests(samples, True, permutations, seed).select(*titles, "n_samples", "pseudo_f", "p_value")
+    return _run_tests(samples, True, permutations, seed).select("title_a", "title_b", "n_samples", "pseudo_f", "p_value")

@@ -71,7 +71,7 @@ def block_count(n_items: int) -> int:
     return max(MIN_BLOCKS, math.ceil(math.sqrt(n_items) / 5), math.ceil(n_items / ITEMS_PER_BLOCK))
 
 
-def block_of(item: Column | str, n_blocks: int) -> Column:
+def block_of(item: Column | str, n_blocks: Column | int) -> Column:
     """An item's block, by a hash of its id."""
     return F.pmod(F.xxhash64(item), F.lit(n_blocks)).cast("int")
 
@@ -83,7 +83,7 @@ def sparse_vector(feature: str, value: str) -> list[Column]:
     return [cells["feature"].alias("features"), cells["value"].alias("values")]
 
 
-def to_tiles(blocks: DataFrame, n_blocks: int) -> DataFrame:
+def to_tiles(blocks: DataFrame, n_blocks: Column | int) -> DataFrame:
     """Copy each row to the tiles of its `block`, adding `row_block` <= `column_block`."""
     copies = blocks.withColumn("_partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     place = {"row_block": F.least("block", "_partner"), "column_block": F.greatest("block", "_partner")}

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.jobs import community
+from strandline.jobs.maps import MapStore
 from strandline.jobs.updates import DistanceStore
-from strandline.operators import associations, clustering, distances, diversity, linear_model, ordination
+from strandline.operators import associations, clustering, distances, diversity, linear_model, ordination, spectrum
 from strandline.operators import permanova as permutation_tests
 from strandline.operators.abundance import species_names
 from strandline.operators.cohort import titled_only, with_title
@@ -199,6 +200,11 @@ def pairwise_permanova(spark: SparkSession, sf_dir: str) -> DataFrame:
     return permutation_tests.pairwise_permanova(_titled_communities(spark, sf_dir))
 
 
+def pooled_study_permanova(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A permutation test of the conditions within studies, so that a study effect is not taken for a stage effect."""
+    return community.compare_pooled_studies(spark, *profile_inputs(sf_dir), fresh_folder(spark, "pooled"))
+
+
 def beta_dispersion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether communities scatter more in some conditions, which could pass for a shift in the permutation test."""
     return diversity.dispersion_anova(_titled_communities(spark, sf_dir))
@@ -227,6 +233,22 @@ def pcoa_explained(spark: SparkSession, sf_dir: str) -> DataFrame:
     return axes.where(F.col("eigenvalue") > ordination.MIN_EIGENVALUE)
 
 
+def pcoa_positive_variance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first two principal coordinates' shares of the sum of all positive eigenvalues, as plots report them."""
+    return spectrum.positive_variance(_communities(spark, sf_dir))
+
+
+def place_new_samples(spark: SparkSession, sf_dir: str, new_from: str = "2025-03-01") -> DataFrame:
+    """Every sample on a stored map of the earlier ones, on which those with later chunks were placed afterwards."""
+    is_late = F.col("written_at") >= F.lit(new_from).cast("timestamp_ntz")
+    late = load(spark, sf_dir, "chunk_profiles").where(is_late).select("sample_id").distinct()
+    samples, stored = _communities(spark, sf_dir), MapStore(spark, fresh_folder(spark, "map"))
+    stored.draw(samples.join(late, "sample_id", "anti"))
+    stored.extend(samples)
+    placed = with_title(stored.read(), load(spark, sf_dir, "run_manifest"))
+    return placed.select("sample_id", "sample_title", "is_new", "pc1", "pc2")
+
+
 def species_axis_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How closely each species follows the first two principal coordinates, to pick those that separate samples."""
     abundance = load_abundance(spark, sf_dir)

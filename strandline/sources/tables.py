@@ -11,7 +11,9 @@ from strandline.sources.delimited import read_delimited
 from strandline.sources.versions import resolve
 
 COLUMNS = {
-    "run_manifest": "run_accession string, sample_title string, submitted_ftp string, fastq_ftp string",
+    "run_manifest": (
+        "run_accession string, sample_title string, submitted_ftp string, fastq_ftp string, study_accession string"
+    ),
     "seq_reads": "read_idx long, sample_id string, read_id string, seq string, qual string, sequenced_at timestamp_ntz",
     "deep_reads": "read_idx long, sample_id string, seq string, qual string",
     "chunk_profiles": (
@@ -55,10 +57,14 @@ CLINVAR_HEADINGS = {
 }
 
 # Variant files have no row numbers of their own, and exported subsets leave out two columns.
-_VARIANT_LAYOUT = {
-    "headings": CLINVAR_HEADINGS,
-    "position": "row_id",
-    "optional": ("reference_allele", "alternate_allele"),
+# The manifest of a single study need not name it.
+_TEXT_LAYOUTS = {
+    "variant_summary": {
+        "headings": CLINVAR_HEADINGS,
+        "position": "row_id",
+        "optional": ("reference_allele", "alternate_allele"),
+    },
+    "run_manifest": {"optional": ("study_accession",)},
 }
 _DELIMITED = {
     "tsv": {"separator": "\t"},
@@ -108,8 +114,7 @@ def read_table(spark: SparkSession, table: str, source: str) -> DataFrame:
     if kind == "parquet":
         rows = spark.read.schema(COLUMNS[table]).parquet(path)
     elif kind in _DELIMITED:
-        layout = _VARIANT_LAYOUT if table == "variant_summary" else {}
-        rows = read_delimited(spark, path, COLUMNS[table], **_DELIMITED[kind], **layout)
+        rows = read_delimited(spark, path, COLUMNS[table], **_DELIMITED[kind], **_TEXT_LAYOUTS.get(table, {}))
     elif (table, kind) in _FOLDER_READERS:
         rows = _FOLDER_READERS[table, kind](spark, path)
     else:

@@ -66,7 +66,7 @@ def best_ortholog(protein: str, peptides_of: dict[int, set]) -> tuple[int | None
 
 
 def bray_curtis(matrix: np.ndarray) -> np.ndarray:
-    return np.abs(matrix[:, None] - matrix).sum(axis=2) / (matrix[:, None] + matrix).sum(axis=2)
+    return np.array([np.abs(row - matrix).sum(axis=1) / (row + matrix).sum(axis=1) for row in matrix])
 
 
 def pseudo_f(distances: np.ndarray, labels: Iterable) -> float:
@@ -76,10 +76,26 @@ def pseudo_f(distances: np.ndarray, labels: Iterable) -> float:
     return float((squares.sum() / len(labels) - within) / (len(groups) - 1) / (within / (len(labels) - len(groups))))
 
 
+def centred(distances: np.ndarray) -> np.ndarray:
+    centring = np.eye(len(distances)) - 1 / len(distances)
+    return centring @ (distances**2 / -2) @ centring
+
+
+def adjusted_sums(distances: np.ndarray, studies: Iterable, labels: Iterable) -> tuple:
+    """The sums of squares of study, label and residual, the last two's degrees of freedom and F, from hat matrices."""
+    matrix = centred(distances)
+    by_study, by_label = (np.equal.outer(names, np.unique(names)) * 1.0 for names in (list(studies), list(labels)))
+    designs = by_study, np.hstack([by_study, by_label])
+    study, both = (float(np.trace(design @ np.linalg.pinv(design, 1e-10) @ matrix)) for design in designs)
+    n_studies, rank = map(int, map(np.linalg.matrix_rank, designs))
+    residual, df_label, df_residual = float(matrix.trace()) - both, rank - n_studies, len(matrix) - rank
+    f = (both - study) / df_label / (residual / df_residual) if df_label and df_residual and residual > 1e-9 else None
+    return study, both - study, residual, df_label, df_residual, f
+
+
 def principal_coordinates(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All eigenvalues from the largest down, and the coordinates on the first two axes."""
-    centring = np.eye(len(distances)) - 1 / len(distances)
-    values, vectors = np.linalg.eigh(centring @ (distances**2 / -2) @ centring)
+    values, vectors = np.linalg.eigh(centred(distances))
     placed = vectors[:, :-3:-1] * np.sqrt(values[:-3:-1])
     return values[::-1], placed * np.sign(placed[np.abs(placed).argmax(axis=0), [0, 1]])
 

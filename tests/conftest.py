@@ -14,6 +14,7 @@ from strandline.operators import (
     matching,
     ordering,
     tiles,
+    two_way,
     unitigs,
 )
 from strandline.runtime import SESSION_DEFAULTS
@@ -75,6 +76,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(kmer_counts, "BASES_PER_BUCKET", 2000)
     monkeypatch.setattr(unitigs, "PATH_BASES_PER_BUCKET", 4000)
     monkeypatch.setattr(tiles, "ITEMS_PER_BLOCK", 5)
+    monkeypatch.setattr(two_way, "CELLS_PER_STEP", 4)
     monkeypatch.setattr(clustering, "CLUSTERS_PER_GROUP", 5)
 
 

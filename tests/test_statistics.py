@@ -15,6 +15,7 @@ from strandline.operators.permanova import pairwise_permanova, permanova
 from strandline.plans import functional, statistics
 from strandline.plans.abundance import species_sql
 from tests import brute_force
+from tests.cohorts import WORKED, WORKED_TITLES, dense, frames, titled_communities
 from tests.support import (
     ABUNDANCE,
     assert_same_rows,
@@ -26,29 +27,6 @@ from tests.support import (
     write_study,
 )
 
-# Six samples, two per condition, with four species each.
-WORKED = np.array([[5, 3, 2, 0], [4, 4, 1, 1], [2, 3, 4, 1], [3, 2, 5, 0], [1, 1, 2, 6], [0, 2, 3, 5]]) / 10
-WORKED_TITLES = ["controls"] * 2 + ["adenoma"] * 2 + ["carcinoma"] * 2
-
-
-def frames(spark, matrix, titles=()):
-    cells = [(f"S{i:03d}", f"s__{j}", float(value)) for (i, j), value in np.ndenumerate(matrix) if value]
-    manifest = manifest_frame(spark, {f"S{i:03d}": title for i, title in enumerate(titles)})
-    return spark.createDataFrame(cells, ABUNDANCE), manifest
-
-
-def titled_communities(spark, matrix, titles):
-    abundance, manifest = frames(spark, matrix, titles)
-    return titled_only(distances.communities(abundance), manifest)
-
-
-def dense(study, titled=True, with_species=False):
-    """The sample by species matrix as a pandas table, and the samples' titles."""
-    cells = run_sql(study, f"WITH {species_sql()} FROM {'titled' if titled else 'dense'}").to_pandas()
-    matrix = cells.pivot(index="sample_id", columns="species", values="abundance")
-    matrix = matrix[matrix.sum(axis=1) > 0] if with_species else matrix
-    return matrix, cells.groupby("sample_id")["sample_title"].first()[matrix.index]
-
 
 @pytest.mark.parametrize(
     ("t", "df", "p"),
