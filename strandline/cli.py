@@ -21,8 +21,10 @@ JOBS = (
     read_streams.ingest_fastq,
     reads.report_quality,
     reads.clean_reads,
+    reads.trim_reads,
     reads.preprocess_uploads,
     reads.split_reads,
+    reads.archive_reads,
     profiles.profile_taxa,
     profiles.merge_profiles,
     profiles.build_matrix,

@@ -5,11 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.operators.adapter_trimming import AdapterSearch, trim_adapters, trimming_report
 from strandline.operators.adapters import with_detected_adapter
 from strandline.operators.chunks import READS_PER_CHUNK, assign_chunks, with_slot
 from strandline.operators.cleaning import (
     KEPT,
     CleaningRules,
+    ReadLimits,
     cleaning_report,
     kept_reads,
     screen_reads,
@@ -18,7 +20,7 @@ from strandline.operators.cleaning import (
 )
 from strandline.operators.read_quality import quality_report
 from strandline.runtime import concurrently
-from strandline.sources import fastq
+from strandline.sources import bgzf, blocked_fastq, fastq
 from strandline.sources.tables import read_table, store
 from strandline.sources.text_files import CHUNK_MARK
 from strandline.sources.versions import new_version, resolve
@@ -54,6 +56,23 @@ def clean_reads(
     return kept_reads(screened)
 
 
+def trim_reads(
+    spark: SparkSession, reads: str, out: str, search: AdapterSearch = AdapterSearch(), limits: ReadLimits = ReadLimits()
+) -> DataFrame:
+    """Cut any of several adapters, also where a read ends inside it or has misread it, and drop poor reads.
+
+    Writes every usable read's match and rest as `trimmed`, and from that `fastq`, gzipped per sample, and `report`.
+    """
+    with new_version(spark, out) as folder:
+        trimmed = store(trim_adapters(read_table(spark, "seq_reads", reads), search, limits), f"{folder}/trimmed")
+        concurrently(
+            spark,
+            lambda: fastq.write_fastq(trimmed.where("is_kept"), f"{folder}/fastq"),
+            lambda: store(trimming_report(trimmed), f"{folder}/report"),
+        )
+    return trimmed
+
+
 def preprocess_uploads(
     spark: SparkSession, fastq_folder: str, out: str, rules: CleaningRules = CleaningRules(tail_quality=20)
 ) -> DataFrame:
@@ -88,3 +107,19 @@ def split_reads(spark: SparkSession, reads: str, out: str, reads_per_chunk: int
         fastq.require_compressed(spark, f"{folder}/fastq")
     chunk_name = F.concat("sample_id", F.lit(CHUNK_MARK), "chunk", F.lit(fastq.SUFFIX))
     return with_slot(chunked).select("read_idx", "sample_id", "chunk", "slot", chunk_name.alias("chunk_name"))
+
+
+def archive_reads(spark: SparkSession, reads: str, out: str, block_bytes: int = bgzf.BLOCK_BYTES) -> DataFrame:
+    """Store each sample as one block-compressed FASTQ file, which any gzip tool opens and many tasks can read at once.
+
+    Writes `<sample>.fastq.bgz` to `fastq`, and the reads that FASTQ cannot hold as `skipped_reads`. Every block is
+    read back and checked before the archive counts as finished. Returns the records as they are in the files.
+    """
+    raw = read_table(spark, "seq_reads", reads)
+    with new_version(spark, out) as folder:
+        concurrently(
+            spark,
+            lambda: blocked_fastq.write_blocked_fastq(raw, f"{folder}/fastq", block_bytes),
+            lambda: store(raw.where(~blocked_fastq.is_storable()), f"{folder}/skipped_reads"),
+        )
+        return blocked_fastq.read_blocked_records(spark, f"{folder}/fastq")

@@ -195,6 +195,41 @@ def clean_with_detected_adapters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.clean_reads(spark, table_path(sf_dir, "seq_reads"), fresh_folder(spark, "clean"), detect_adapters=True)
 
 
+def trim_partial_adapters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable read cut at its first adapter, be it whole, partial or misread. Kept reads are written as FASTQ."""
+    trimmed = jobs.trim_reads(spark, table_path(sf_dir, "seq_reads"), fresh_folder(spark, "trimmed"))
+    return trimmed.drop("read_id", "n_removed")
+
+
+TRIM_PARTIAL_ADAPTERS_SQL = f"""WITH {_READS},
+stretches AS (
+    SELECT read_idx, at_base, substr(seq, at_base, 12) AS overlap, length(overlap) AS size
+    FROM (SELECT read_idx, seq, unnest(range(1, n - 2)) AS at_base FROM usable)),
+matches AS (
+    SELECT *, hamming(overlap, left(adapter, size)) AS wrong FROM stretches, adapters WHERE wrong <= (size >= 8)::INT
+    QUALIFY row_number() OVER (PARTITION BY read_idx ORDER BY at_base, wrong, instr('GCT', adapter[1])) = 1),
+cut AS (SELECT *, coalesce(at_base - 1, n) AS rest FROM usable LEFT JOIN matches USING (read_idx))
+SELECT read_idx, sample_id, adapter, size::INT AS n_overlap, wrong::INT AS n_mismatches, left(seq, rest) AS seq,
+       left(qual, rest) AS qual,
+       rest >= 15 AND rest - length(replace(left(cut.seq, rest), 'N', '')) <= 5
+                  AND 10 * len([x FOR x IN q[1:rest] IF x < 15]) <= 4 * rest AS is_kept
+FROM cut"""
+
+
+def blocked_fastq_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every record with its number and offset, as read back in pieces from one block-compressed file per sample."""
+    records = jobs.archive_reads(spark, table_path(sf_dir, "seq_reads"), fresh_folder(spark, "archive"))
+    return records.select("sample_id", "record_no", "byte_offset", "read_id", "seq", "qual")
+
+
+BLOCKED_FASTQ_ARCHIVE_SQL = r"""WITH stored AS (
+    SELECT *, strlen(read_id) + 2 * length(seq) + 6 AS n_bytes FROM seq_reads
+    WHERE length(seq) = length(qual) AND regexp_full_match(seq || qual, '[!-~]*') AND NOT regexp_matches(read_id, '[\n\r]'))
+SELECT sample_id, row_number() OVER in_file AS record_no, (sum(n_bytes) OVER in_file - n_bytes)::BIGINT AS byte_offset,
+       read_id, seq, qual
+FROM stored WINDOW in_file AS (PARTITION BY sample_id ORDER BY read_idx)"""
+
+
 def split_fastq_chunks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chunk of a million reads that each read is written to, and its place there."""
     return jobs.split_reads(spark, table_path(sf_dir, "seq_reads"), fresh_folder(spark, "chunks"))

@@ -18,7 +18,7 @@ from strandline.sources import text_files
 SUFFIX = ".fastq.gz"
 PLAIN_SUFFIX = ".fastq"
 RECORDS_PER_BLOCK = 250_000
-_LINES = ("header", "bases", "separator", "qualities")
+LINES = ("header", "bases", "separator", "qualities")
 _GZIP_MAGIC = b"\x1f\x8b"
 _RECORD_BITS = 36
 _STORED_RECORD = (
@@ -31,7 +31,7 @@ def _in_fours(_: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
     def records(lines: pa.Array, first: int) -> dict:
         starts = np.arange(0, len(lines), 4)
-        return {"record_no": first + starts // 4} | {name: lines.take(starts + i) for i, name in enumerate(_LINES)}
+        return {"record_no": first + starts // 4} | {name: lines.take(starts + i) for i, name in enumerate(LINES)}
 
     pending, n_records = pa.array([], pa.string()), 0
     for batch in batches:
@@ -43,9 +43,10 @@ def _in_fours(_: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield records(pa.concat_arrays([pending, pa.nulls(4 - len(pending), pa.string())]), n_records + 1)
 
 
-def _line() -> Column:
-    text = F.make_valid_utf8("value")
-    return F.when(F.col("value").endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def line_text(raw: Column) -> Column:
+    """A line as valid text, without a closing carriage return."""
+    text = F.make_valid_utf8(raw)
+    return F.when(raw.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _gzip_name() -> Column:
@@ -55,17 +56,18 @@ def _gzip_name() -> Column:
 
 def _gzipped_records(scan: DataFrame) -> DataFrame:
     """Gzip cannot be split, so one task inflates and numbers a file. All further work is dealt out in blocks."""
-    columns = ", ".join(["record_no long", *(f"{name} string" for name in _LINES)])
-    records = fold_runs(scan.select(_gzip_name(), _line().alias("line")), ["file_name"], _in_fours, columns)
+    columns = ", ".join(["record_no long", *(f"{name} string" for name in LINES)])
+    lines = scan.select(_gzip_name(), line_text(F.col("value")).alias("line"))
+    records = fold_runs(lines, ["file_name"], _in_fours, columns)
     block = floor_divide(F.col("record_no"), RECORDS_PER_BLOCK)
     return records.repartition(task_count(scan.sparkSession), "file_name", block)
 
 
 def _plain_records(scan: DataFrame) -> DataFrame:
     """Plain files are split anywhere, so a record's lines are found by their numbers."""
-    lines, line_no = text_files.with_row_position(scan, "line_no"), F.col("line_no")
+    lines, line_no, line = text_files.with_row_position(scan, "line_no"), F.col("line_no"), line_text(F.col("value"))
     records = lines.groupBy("file_name", floor_divide(line_no + 3, 4).alias("record_no"))
-    return records.agg(*[F.max(F.when((line_no - 1) % 4 == i, _line())).alias(name) for i, name in enumerate(_LINES)])
+    return records.agg(*[F.max(F.when((line_no - 1) % 4 == i, line)).alias(name) for i, name in enumerate(LINES)])
 
 
 def read_fastq_records(
@@ -80,7 +82,12 @@ def read_fastq_records(
     records = _gzipped_records(text_files.scan_files(spark, reader, folder, [SUFFIX]))
     if with_plain:
         records = records.unionByName(_plain_records(text_files.scan_text(spark, folder, [PLAIN_SUFFIX], lineSep="\n")))
-    header, bases, separator, qualities = map(F.col, _LINES)
+    return checked_records(records)
+
+
+def checked_records(records: DataFrame, *carried: str) -> DataFrame:
+    """Judge records that have the columns LINES, which are null where a file ends too soon."""
+    header, bases, separator, qualities = map(F.col, LINES)
     status = (
         F.when(qualities.isNull(), "truncated")
         .when(~header.startswith("@"), "bad_header")
@@ -93,16 +100,17 @@ def read_fastq_records(
     return records.withColumn("status", status).select(
         "file_name",
         "record_no",
+        *carried,
         text_files.sample_in_name(F.col("file_name")).alias("sample_id"),
         "status",
         F.when(sound, F.substr(header, F.lit(2))).alias("read_id"),
         F.when(sound, bases).alias("seq"),
         F.when(sound, qualities).alias("qual"),
-        F.when(~sound, F.concat_ws("\n", *_LINES)).alias("lines"),
+        F.when(~sound, F.concat_ws("\n", *LINES)).alias("lines"),
     )
 
 
-def _numbered_reads(records: DataFrame, file_names: DataFrame) -> DataFrame:
+def numbered_reads(records: DataFrame, file_names: DataFrame) -> DataFrame:
     """Sound records as reads, with a unique `read_idx` that follows file name and then file order."""
     files = with_row_number(materialize(file_names.distinct()), "file_no", [], ["file_name"])
     read_idx = F.shiftleft("file_no", _RECORD_BITS) + F.col("record_no")
@@ -119,28 +127,29 @@ def read_fastq(spark: SparkSession, folder: str, with_plain: bool = False) -> Da
     names = _files(spark, folder, SUFFIX).select(_gzip_name())
     if with_plain:
         names = names.union(_files(spark, folder, PLAIN_SUFFIX).select(text_files.scanned_file_name()))
-    return _numbered_reads(read_fastq_records(spark, folder, with_plain), names)
+    return numbered_reads(read_fastq_records(spark, folder, with_plain), names)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The sound reads of a stored table of FASTQ records."""
     records = spark.read.schema(_STORED_RECORD).parquet(table).fillna("", ["sample_id"])
-    return _numbered_reads(records, records.select("file_name"))
+    return numbered_reads(records, records.select("file_name"))
 
 
-def _record() -> Column:
+def record_text() -> Column:
+    """A read's four lines, without the last line feed."""
     return F.concat(F.lit("@"), "read_id", F.lit("\n"), "seq", F.lit("\n+\n"), "qual")
 
 
 def write_fastq(reads: DataFrame, folder: str, stem: Column | None = None, order: str = "read_idx") -> None:
     """Write `<stem>.fastq.gz`, by default one per sample, with the reads in `order`."""
     stem = text_files.sample_stem() if stem is None else stem
-    text_files.write_files(reads, folder, stem, SUFFIX, [order], _record())
+    text_files.write_files(reads, folder, stem, SUFFIX, [order], record_text())
 
 
 def write_fastq_chunks(reads: DataFrame, folder: str) -> None:
     """Write `<sample>_chunk_<n>.fastq.gz` in one part per sample and chunk, in `read_idx` order."""
-    text_files.write_files(reads, folder, text_files.chunk_stem(), SUFFIX, ["read_idx"], _record(), in_one_part=True)
+    text_files.write_files(reads, folder, text_files.chunk_stem(), SUFFIX, ["read_idx"], record_text(), in_one_part=True)
 
 
 def require_compressed(spark: SparkSession, folder: str) -> None:

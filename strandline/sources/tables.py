@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.runtime import concurrently, spread
-from strandline.sources import fasta, fastq, matrices, profiles
+from strandline.sources import blocked_fastq, fasta, fastq, matrices, profiles
 from strandline.sources.delimited import read_delimited
 from strandline.sources.versions import resolve
 
@@ -75,6 +75,7 @@ _DELIMITED = {
 _FOLDER_READERS = {
     ("seq_reads", "fastq"): fastq.read_fastq,
     ("seq_reads", "any-fastq"): partial(fastq.read_fastq, with_plain=True),
+    ("seq_reads", "blocked-fastq"): blocked_fastq.read_blocked_fastq,
     ("seq_reads", "records"): fastq.read_ingested,
     ("contigs", "fasta"): fasta.read_contigs,
     ("proteins", "fasta"): fasta.read_proteins,
@@ -106,9 +107,9 @@ def read_table(spark: SparkSession, table: str, source: str) -> DataFrame:
     """Open a table from `[format:]path`.
 
     Any table may be `parquet` (the default), `tsv` or `csv`, or `multiline-tsv` or `multiline-csv` if cells hold
-    line breaks. Reads may also be a folder of gzipped `fastq` files, of `any-fastq` whether gzipped or plain, or a
-    table of ingested `records`; contigs and proteins a folder of `fasta` files; and chunk profiles a folder of
-    `profiles` or of merged `matrices`.
+    line breaks. Reads may also be a folder of gzipped `fastq` files, of `any-fastq` whether gzipped or plain, or of
+    `blocked-fastq`, or a table of ingested `records`; contigs and proteins a folder of `fasta` files; and chunk
+    profiles a folder of `profiles` or of merged `matrices`.
     """
     kind, path = _locate(spark, source)
     if kind == "parquet":

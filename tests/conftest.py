@@ -18,7 +18,7 @@ from strandline.operators import (
     unitigs,
 )
 from strandline.runtime import SESSION_DEFAULTS
-from strandline.sources import fastq
+from strandline.sources import blocked_fastq, fastq
 from tests.awkward_study import awkward_tables
 from tests.support import write_study
 
@@ -65,6 +65,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 7)
     monkeypatch.setattr(chunks, "SPAN_BITS", 4)
     monkeypatch.setattr(fastq, "RECORDS_PER_BLOCK", 20)
+    monkeypatch.setattr(blocked_fastq, "BLOCKS_PER_PIECE", 3)
     monkeypatch.setattr(matching, "MAX_BROADCAST_LETTERS", 0)
     monkeypatch.setattr(catalogue_index, "LETTERS_PER_SHARD", 500)
     monkeypatch.setattr(catalogue_index, "KMERS_PER_BUCKET", 300)
