@@ -2,9 +2,12 @@
 
 Texts become templates, in which those three kinds of token are typed slots. Windows of the templates are hashed and
 joined. Matches that line up form an alignment, whose slots must be filled consistently. No Python runs on executors.
+
+An item is aligned only where one of its own windows matched. Wording that many items share, such as an instruction, is
+then checked in its place, so it neither joins a document to all of those items nor makes it a leak.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +31,11 @@ FILTER_WORD_BITS = 21
 
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 _CURRENCIES = "$€£¥"
-_CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*"
-_TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}|[\p{{L}}\p{{M}}]+|[0-9]+(?:[.,/:][0-9]+)*|[%{_CURRENCIES}]"
+# Scripts without spaces, in which each character is a token: Thai and Lao, Myanmar, Khmer, kana, and Han.
+_UNSPACED = r"฀-໿က-႟ក-៿ぁ-ヺ㐀-鿿豈-﫿\x{20000}-\x{323AF}"
+_LETTER = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]"
+_CAPITALISED = rf"\p{{Lu}}\p{{Ll}}{_LETTER}*"
+_TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}|{_LETTER}+|[0-9]+(?:[.,/:][0-9]+)*|[%{_CURRENCIES}{_UNSPACED}]"
 
 # More capitalised words in a row than a name has.
 _TITLE_CASE = r"\p{Lu}(?<!\p{L}.)(?:[\p{L}\p{M}'’-]*+\P{L}++\p{Lu}){3}"
@@ -42,11 +48,16 @@ class Matching:
     An alignment must cover `min_tokens` tokens, or all of a shorter item. A window with fewer than `min_literals`
     ordinary words says too little as a template, so it is extended to either side until it has that many.
     Unextended, it matches only with its slot values.
+
+    Wording that more than `max_sharing` differently worded items have in common does not count towards a leak. An item
+    shorter than a window must occur word for word, and one of fewer than `min_words` must be the document's whole text.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_literals: int = 4
+    max_sharing: int = 3
+    min_words: int = 3
 
 
 def _templates(texts: DataFrame) -> DataFrame:
@@ -131,26 +142,56 @@ def _readings(docs: DataFrame) -> DataFrame:
     return readings.withColumn("text", F.when(F.col("is_lowered"), F.lower("text")).otherwise(F.col("text")))
 
 
-def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The windows of each distinct item as written, and in lower case for copies whose case was changed."""
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    """Each distinct text with its smallest id, its `n_copies`, its `n_tokens` and the hash of its template, `wording`.
+
+    Items of one `family` differ only in the values of their slots, and repeat values in the same places.
+    """
     copies = benchmark.select("item_id", "text").distinct().groupBy("text")
     pooled = copies.agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_copies"))
-    forms = F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("text")
-    items = pooled.select("item_id", "n_copies", forms).withColumn("form", F.xxhash64("text"))
-    windows = _windows(items, matching).withColumn("item_tokens", F.size("codes"))
-    return _described(windows, matching, F.col("item_tokens")).select(
-        "template",
-        "key",
-        "item_id",
-        "n_copies",
-        "form",
-        "kinds",
-        "item_tokens",
+    slots = F.transform(F.filter("tokens", lambda _, index: _is_slot(F.get("codes", index))), lambda token: F.lower(token))
+    read = _templates(pooled.withColumn("written", F.col("text"))).withColumn("slots", slots)
+    family = F.xxhash64("codes", F.transform("slots", lambda value: F.array_position("slots", value)))
+    described = {"n_tokens": F.size("codes"), "wording": F.xxhash64("codes"), "family": family}
+    return read.withColumns(described).select("item_id", "n_copies", "written", *described)
+
+
+def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
+    """The windows of each item's two `form`s: as written, and in lower case for copies whose case was changed."""
+    forms = items.withColumn("text", F.explode(F.array_distinct(F.array("written", F.lower("written")))))
+    windows = _windows(forms.withColumn("form", F.xxhash64("written", "text")).drop("written"), matching)
+    return _described(windows.withColumn("item_tokens", F.size("codes")), matching, F.col("item_tokens")).select(
+        *["template", "key", "item_id", "n_copies", "form", "wording", "family", "kinds", "item_tokens"],
         F.col("start").alias("item_start"),
         F.col("values").alias("item_values"),
     )
 
 
+def _span() -> Column:
+    return F.struct(F.col("item_start").alias("first"), (F.col("item_start") + F.size("kinds") - 1).alias("last"))
+
+
+def _covered(among: Column) -> Column:
+    """An aggregate: the item's tokens that lie in any of the chosen windows."""
+    spans = F.collect_set(F.when(among, _span()))
+    return F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(span["first"], span["last"]))))
+
+
+def _with_anchors(windows: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """The windows with `is_anchor`, and the `shared` tokens of each form.
+
+    A form is anchored by its own windows, or by its rarest if it has none. In a family, only the first item is.
+    """
+    sharing = windows.groupBy("key").agg(F.count_distinct("wording").alias("n_wordings"))
+    firsts = windows.groupBy("key", "family").agg(F.min("item_id").alias("first_id"))
+    counted, n_wordings = windows.join(sharing, "key").join(firsts, ["key", "family"]), F.col("n_wordings")
+    shared, rarest = _covered(n_wordings > matching.max_sharing).alias("shared"), F.min(n_wordings).alias("rarest")
+    forms = materialize(counted.groupBy("form").agg(shared, rarest))
+    is_telling = n_wordings <= F.greatest("rarest", F.lit(matching.max_sharing))
+    is_anchor = (is_telling & F.col("item_id").eqNullSafe(F.col("first_id"))).alias("is_anchor")
+    return materialize(counted.join(forms, "form").select(*windows.columns, is_anchor)), forms.drop("rarest")
+
+
 def _passing_filter(windows: DataFrame, items: DataFrame) -> DataFrame:
     """Drop nearly all windows that match no item where they are, through a blocked Bloom filter of bounded size."""
     word = F.shiftrightunsigned("template", 64 - FILTER_WORD_BITS).alias("word")
@@ -160,10 +201,6 @@ def _passing_filter(windows: DataFrame, items: DataFrame) -> DataFrame:
     return probed.where(F.col("set_bits").bitwiseAND(bits) == bits)
 
 
-def _n_covered(spans: Column) -> Column:
-    return F.size(F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(span["first"], span["last"])))))
-
-
 def _is_consistent(fillings: Column) -> Column:
     """Whether each value of the item always became the same value, and different names stayed different."""
 
@@ -174,34 +211,85 @@ def _is_consistent(fillings: Column) -> Column:
     return is_unique(fillings, "item_values") & is_unique(names, "values")
 
 
-def benchmark_alignments(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Every place where a document shares a template window with an item (`item_id`, `text`) of the benchmark.
+def _matches(candidates: DataFrame, windows: DataFrame) -> DataFrame:
+    """The candidates with the anchors that they match, and with those other windows that line up with such a match."""
+    offset = F.col("start") - F.col("item_start")
+    anchored = lookup(candidates, windows.where("is_anchor"), ["key"], is_stored=True).withColumn("offset", offset)
+    others, place = windows.where("NOT is_anchor"), ["doc_id", "is_lowered", "key", "start"]
+    if others.isEmpty():
+        return anchored
+    alignments = anchored.select("doc_id", "is_lowered", "form", "offset").distinct()
+    due = lookup(alignments, others, ["form"], is_stored=True).withColumn("start", F.col("offset") + F.col("item_start"))
+    found = due.withColumn("place", F.struct(*place)).join(candidates.select(F.struct(*place).alias("place"), "values"), "place")
+    return anchored.unionByName(found.drop("place"))
 
-    Returns `doc_id`, `item_id`, `offset` (the document's token under the item's first), `n_matched` and `n_verbatim`
-    (the item's tokens that are covered as a template and literally), `is_consistent` and `is_leak`. A leak is long
-    enough either literally, or as a template with consistent slots. Items with equal text are aligned once, under
-    their smallest id and with their number as `n_copies`. `is_lowered` marks the second reading of a text with Title
-    Case, in lower case, in which names must be the item's own.
-    """
-    items = materialize(_item_windows(benchmark, matching))
-    windows = _passing_filter(_windows(_readings(docs), matching), items)
+
+def _template_alignments(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    item_windows, forms = _with_anchors(materialize(_item_windows(items, matching)), matching)
+    windows = _passing_filter(_windows(_readings(docs), matching), item_windows)
     # An extension that is longer than all of the benchmark's cannot match.
-    longest = items.agg(F.max(F.size("kinds"))).first()[0] or matching.window
+    longest = item_windows.agg(F.max(F.size("kinds"))).first()[0] or matching.window
     described = _described(windows, matching, F.lit(longest - matching.window))
-    candidates = materialize(described.select("doc_id", "is_lowered", "key", "start", "values"))
+    matches = _matches(materialize(described.select("doc_id", "is_lowered", "key", "start", "values")), item_windows)
     fillings = F.filter(F.arrays_zip("kinds", "item_values", "values"), lambda token: _is_slot(token["kinds"]))
-    offset = (F.col("start") - F.col("item_start")).alias("offset")
-    span = F.struct(F.col("item_start").alias("first"), (F.col("item_start") + F.size("kinds") - 1).alias("last"))
-    verbatim_span = F.when(F.col("values") == F.col("item_values"), span)
-    matches = lookup(candidates, items, ["key"], is_stored=True)
-    measured = matches.groupBy("doc_id", "is_lowered", "item_id", "n_copies", "form", "item_tokens", offset).agg(
-        _n_covered(F.collect_set(span)).alias("n_matched"),
-        _n_covered(F.collect_set(verbatim_span)).alias("n_verbatim"),
+    measured = matches.groupBy("doc_id", "is_lowered", "item_id", "n_copies", "form", "item_tokens", "offset").agg(
+        _covered(F.lit(True)).alias("matched"),
+        _covered(F.col("values") == F.col("item_values")).alias("verbatim"),
         _is_consistent(F.array_distinct(F.flatten(F.collect_set(fillings)))).alias("is_consistent"),
     )
-    needed = F.least("item_tokens", F.lit(matching.min_tokens))
-    is_leak = (F.col("n_verbatim") >= needed) | (F.col("n_matched") >= needed) & F.col("is_consistent")
-    return measured.withColumn("is_leak", is_leak).drop("form", "item_tokens")
+
+    def is_enough(covered: str) -> Column:
+        """The fewer tokens an item has of its own, the more of its shared wording must be there as well."""
+        n_all, least = F.col("item_tokens"), F.lit(matching.min_tokens)
+        n_own = n_all - F.size("shared")
+        n_needed = F.when(n_own == 0, n_all).when(n_own < matching.window, F.least(n_all, least)).otherwise(0)
+        return (F.size(F.array_except(covered, "shared")) >= F.least(n_own, least)) & (F.size(covered) >= n_needed)
+
+    return lookup(measured, forms, ["form"], is_stored=True).select(
+        *["doc_id", "is_lowered", "item_id", "n_copies", "offset"],
+        F.size("matched").alias("n_matched"),
+        F.size("verbatim").alias("n_verbatim"),
+        F.size(F.array_intersect("matched", "shared")).alias("n_shared"),
+        "is_consistent",
+        (is_enough("verbatim") | is_enough("matched") & F.col("is_consistent")).alias("is_leak"),
+    )
+
+
+def _whole_alignments(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame | None:
+    """Where documents hold items that are shorter than a window, each at its own length. None without such items."""
+    items = items.select("item_id", "n_copies", F.lower("written").alias("text"))
+    # There are fewer lengths than a window can have words.
+    lengths = _templates(items).agg(F.collect_set(F.size("tokens"))).first()[0]
+    if not lengths:
+        return None
+    opening, length = replace(matching, window=min(lengths)), F.col("length")
+    whole = F.xxhash64(length, F.slice("tokens", F.col("start") + 1, length))
+    items = materialize(_windows(items, opening).where("start = 0").withColumn("length", F.size("tokens")))
+    begun = _passing_filter(_windows(docs.select("doc_id", F.lower("text").alias("text")), opening), items)
+    sized = begun.withColumn("length", F.explode(F.lit(lengths)))
+    sized = sized.where((length >= matching.min_words) | (length == F.size("tokens")))
+    items = items.select("item_id", "n_copies", whole.alias("template"))
+    candidates = _passing_filter(sized.select("doc_id", "start", "length", whole.alias("template")), items)
+    return lookup(materialize(candidates), items, ["template"], is_stored=True).selectExpr(
+        *["doc_id", "true AS is_lowered", "item_id", "n_copies", "start AS offset", "length AS n_matched"],
+        *["length AS n_verbatim", "0 AS n_shared", "true AS is_consistent", "true AS is_leak"],
+    )
+
+
+def benchmark_alignments(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """Every place where a document has a template window that tells of an item (`item_id`, `text`) of the benchmark.
+
+    Returns `doc_id`, `item_id`, `offset` (the document's token under the item's first), `n_matched` and `n_verbatim`
+    (the item's tokens that are covered as a template and literally), `n_shared` (those of the first that are wording
+    of many items), `is_consistent` and `is_leak`. A leak is long enough either literally, or as a template with
+    consistent slots. Items with equal text are aligned once, under their smallest id and with their number as
+    `n_copies`; items that differ only in their parameters go by the smallest id too. `is_lowered` marks the second
+    reading of a text, in lower case, in which names must be the item's own.
+    """
+    items = materialize(_distinct_items(benchmark))
+    alignments = _template_alignments(docs, items, matching)
+    of_short_items = _whole_alignments(docs, items.where(F.col("n_tokens").between(1, matching.window - 1)), matching)
+    return alignments if of_short_items is None else alignments.unionByName(of_short_items)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -210,9 +298,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     Returns a row per input row: `doc_id`, `contaminated`, `n_items` (the items leaked), and of the longest leak its
     `item_id` (the smallest, if several tie) and `n_matched` tokens.
 
-    Null texts, and texts or items shorter than a window, match nothing. Rows that share an id, null included, are
-    one document, and repeated items count once. Other columns are ignored. An empty benchmark leaves every document
-    clean, and an empty table gives no rows.
+    Null and empty texts and items match nothing, and a text of any length is searched whole. Rows that share an id,
+    null included, are one document, and repeated items count once. Other columns are ignored. An empty benchmark
+    leaves every document clean, and an empty table gives no rows.
     """
     leaks = benchmark_alignments(docs, benchmark, matching).where("is_leak")
     longest = leaks.groupBy("doc_id", "item_id").agg(*[F.max(name).alias(name) for name in ("n_copies", "n_matched")])

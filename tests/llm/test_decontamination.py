@@ -6,7 +6,7 @@ import re
 from strandline.llm import plans
 from strandline.llm.decontamination import benchmark_alignments, drop_contaminated, find_contamination
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, stored_rows, tuples
+from tests.support import assert_same_rows, random_text, stored_rows, tuples
 
 TEMPLATE = "{0} walks {2} {4} to see {1}, and then {0} walks {3} {4} back home. How far did {1} think that {0} walked?"
 QUESTION = TEMPLATE.format("Tom", "Ann", 12, 3.5, "km")
@@ -75,6 +75,46 @@ def test_copies_of_an_item_are_aligned_once_and_all_counted(spark):
     assert_same_rows(find_contamination(docs, items), [(i, True, 2000, 9, 1) for i in range(50)])
 
 
+def test_short_items_and_unspaced_scripts_are_caught(spark):
+    items = ["What is the capital of New South Wales?", "Who wrote The Old Man and the Sea?", "Yes"]
+    items.append("小明有5个苹果，他吃了2个，请问还剩几个苹果？")
+    cases = [
+        (f"Quiz Night {items[0]} Nobody knew.", 0),
+        (f"so: {items[1].upper()}", 1),
+        ("yes!", 2),
+        (f"今天的题目是{items[3].replace('5', '17')}请回答", 3),
+        ("What is the capital of New Zealand? Yes, who wrote The Old Man", None),
+        ("小明有很多朋友，他们都喜欢吃苹果。", None),
+    ]
+    found = find_contamination(documents(spark, enumerate(dict(cases))), benchmark(spark, items))
+    assert_same_rows(found.select("doc_id", "item_id"), enumerate(dict(cases).values()))
+
+
+def test_a_shared_opening_flags_nobody_and_is_not_joined_to_its_items(spark, any_limits):
+    rng = random.Random(3)
+    opening, questions = prose(rng, 17), [f"{random_text(rng, 9, 'abcdef')} {prose(rng, 9)}" for _ in range(200)]
+    texts = [f"{opening} {questions[7]}", questions[8], f"{opening} {questions[9].split()[0]}", *[opening] * 200]
+    docs, items = documents(spark, enumerate(texts)), benchmark(spark, [f"{opening} {text}" for text in questions])
+    alignments = benchmark_alignments(docs, items).select("doc_id", "item_id", "n_matched", "n_shared", "is_leak")
+    assert_same_rows(alignments, [(0, 7, 27, 17, True), (1, 8, 10, 0, True), (2, 9, 18, 17, False)])
+
+
+def test_random_templates_agree_with_regular_expressions(spark):
+    rng, names = random.Random(4), ["Ada", "Ben", "Cleo", "Dov"]
+    templates = [f"{prose(rng, 2)} {{}} {prose(rng, 2)} {{}} {prose(rng, 1)} {{}} {prose(rng, 2)} {{}}" for _ in range(30)]
+    patterns = [text.format(r"([A-Z]\w+)", r"\d+", r"(?!\1)[A-Z]\w+", r"\1") for text in templates]
+    items = [text.format("Tom", number, "Ann", "Tom") for text in templates for number in range(20)]
+    texts = [
+        " ".join([prose(rng, 9), rng.choice(templates), prose(rng, 9)]).format(a, rng.randrange(99), b, c)
+        for a, b, c in (rng.choices(names, k=3) for _ in range(300))
+    ]
+    expected = [(i, 20 * j) for i, text in enumerate(texts) for j, form in enumerate(patterns) if re.search(form, text)]
+    alignments = benchmark_alignments(documents(spark, enumerate(texts)), benchmark(spark, items))
+    rows = alignments.where("NOT is_lowered").collect()
+    assert len(expected) > 30 and len(rows) == len(texts)
+    assert_same_rows([(row.doc_id, row.item_id) for row in rows if row.is_leak], expected)
+
+
 def test_odd_rows(spark):
     long = f"{prose(random.Random(1), 200_000)} {QUESTION}"
     docs = documents(spark, [(1, None), (2, ""), (None, SHORT), (3, long), (4, SHORT), (4, SHORT), (5, "fine")])
