@@ -32,7 +32,6 @@ remote replace repository request required reset resource response result sample
 service session setting signature signing source storage store string system template test timeout token type update
 user username validate validation value variable verify version with write your
 """.split()
-MAX_CORPUS_WORDS = 2000
 REDACTED = "[REDACTED]"
 
 # Secrets of a known form, in the order that breaks ties: kind, pattern whose group 1 is the secret, least length.
@@ -73,12 +72,16 @@ class Novelty:
     It has at least `min_length` characters of two or more classes, follows within `reach` characters on a sensitive
     word or is the password in a URL, and adds at least `min_bytes_per_char` to the compressed size of the `context`
     on both its sides. Where a random string of its alphabet holds less than that, it need only add as much as one.
+
+    The compressor is primed with the `dictionary_words` word parts that most documents use on sensitive lines. More of
+    them explain more identifiers away, and make every measurement slower.
     """
 
     min_length: int = 16
     reach: int = 40
     context: int = 1024
     min_bytes_per_char: float = 0.8
+    dictionary_words: int = 2000
 
     def least_cost(self, candidate: str) -> float:
         """Among its like a random string costs just its entropy, to which a prefix, dashes and padding add nothing.
@@ -109,12 +112,12 @@ def _count_word_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield pa.record_batch({"word": list(counts), "n": list(counts.values())})
 
 
-def identifier_dictionary(docs: DataFrame) -> bytes:
+def identifier_dictionary(docs: DataFrame, n_words: int = Novelty.dictionary_words) -> bytes:
     """CODE_WORDS and the word parts that most documents use on sensitive lines, each in three spellings."""
     limit_arrow_batches(docs.sparkSession)
     parts = docs.select(F.col("text").cast("string")).mapInArrow(_count_word_parts, "word string, n long")
     counts = parts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    learned = [row.word for row in counts.orderBy(F.desc("n"), "word").limit(MAX_CORPUS_WORDS).collect()]
+    learned = [row.word for row in counts.orderBy(F.desc("n"), "word").limit(n_words).collect()]
     # The end of a dictionary is the cheapest to refer to.
     words = [*reversed(learned), *CODE_WORDS]
     return "_".join([*map(str.upper, words), "".join(map(str.capitalize, words)), *words]).encode()
@@ -193,10 +196,10 @@ def find_secrets(docs: DataFrame, novelty: Novelty = Novelty()) -> DataFrame:
     ordered by start and then kind. KNOWN_FORMS are always reported. Kind `novel` adds the incompressible strings in
     a sensitive context, with their marginal bytes per character as `novelty`.
 
-    A null or empty text has no secrets. Ids are only passed on, so they may be null or repeated. Other columns are
-    ignored, and an empty table gives no rows.
+    A null or empty text has no secrets, and a text of any length is searched whole. Ids are only passed on, so they
+    may be null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
-    dictionary = identifier_dictionary(docs)
+    dictionary = identifier_dictionary(docs, novelty.dictionary_words)
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long, novelty: double>>")
     def secrets(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -219,7 +222,7 @@ def _redacted(text: str, secrets: list[tuple]) -> str:
 
 def redact_secrets(docs: DataFrame, novelty: Novelty = Novelty()) -> DataFrame:
     """Replace what `find_secrets` finds in `text` with REDACTED, once where secrets overlap. All else is unchanged."""
-    dictionary = identifier_dictionary(docs)
+    dictionary = identifier_dictionary(docs, novelty.dictionary_words)
 
     @F.arrow_udf("string")
     def redacted(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
