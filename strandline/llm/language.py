@@ -21,7 +21,7 @@ from strandline.runtime import working_tables
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 1 << 16
+# Where n-grams times languages are more than this, n-grams share rows of weights. None is dropped.
 MAX_WEIGHTS = 1 << 24
 CALIBRATION_SHARE = 0.15
 # Each text is also learned from in one random excerpt of so many characters, for the sake of short documents.
@@ -33,7 +33,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class LanguageModel(NamedTuple):
-    """`grams` are the hashes of the vocabulary; `idf` and `weights` have a row for each of them."""
+    """`grams` are the hashes of the vocabulary; each has its `idf`, and they take the rows of `weights` in turn."""
 
     languages: list[str]
     grams: np.ndarray
@@ -65,15 +65,16 @@ def _gram_counts(texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
 
 
 class _Vectoriser:
-    def __init__(self, grams: np.ndarray, idf: np.ndarray):
-        self.idf, self.places = idf, np.full(1 << FEATURE_BITS, -1, np.int32)
+    def __init__(self, grams: np.ndarray, idf: np.ndarray, n_rows: int):
+        self.idf, self.n_rows, self.places = idf, n_rows, np.full(1 << FEATURE_BITS, -1, np.int32)
         self.places[grams] = np.arange(len(grams))
 
     def __call__(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
         counts, has_letter = _gram_counts(texts)
         places = self.places[counts.indices]
         known = counts._replace(indices=places).keeping(places >= 0)
-        return known._replace(values=(1 + np.log(known.values)) * self.idf[known.indices]).normalised(), has_letter
+        values = (1 + np.log(known.values)) * self.idf[known.indices]
+        return known._replace(indices=known.indices % self.n_rows, values=values).normalised(), has_letter
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,32 +125,31 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows whose `text` and `lang` are not null; `doc_id` only seeds the sampling.
 
-    The vocabulary, the MAX_FEATURES commonest n-grams, and its IDF are counted over all those rows. The weights and
+    The vocabulary is every hashed n-gram of all those rows, and the L1 penalty selects among them. The weights and
     the temperature are fitted on disjoint parts of about `max_examples` of them, shared equally among the languages.
     Repeated rows count each time. Without any labelled row, the model knows no language.
     """
     limit_arrow_batches(docs.sparkSession)
     labelled = docs.select("doc_id", *[F.col(name).cast("string") for name in ("text", "lang")])
     labelled = labelled.dropna(subset=["text", "lang"])
-    most_languages = MAX_WEIGHTS // MAX_FEATURES
-    sizes = dict(labelled.groupBy("lang").count().limit(most_languages + 1).collect())
-    if len(sizes) > most_languages:
-        raise ValueError(f"a model holds at most {most_languages} languages")
+    sizes = dict(labelled.groupBy("lang").count().collect())
     if not sizes:
         return LanguageModel([], np.zeros(0, np.int64), np.zeros(0, np.float32), np.zeros((0, 0), np.float32), 1.0)
 
     languages = sorted(sizes)
     counts = labelled.select("text").mapInArrow(_document_frequencies, "gram long, n long")
     totals = counts.groupBy("gram").agg(F.sum("n").alias("n"))
-    common = totals.orderBy(F.desc("n"), "gram").limit(MAX_FEATURES).toArrow()
+    # Hashes have FEATURE_BITS, which bounds their number.
+    common = totals.toArrow().sort_by([("n", "descending"), ("gram", "ascending")])
     grams = common["gram"].to_numpy()
     idf = (1 + np.log((1 + sum(sizes.values())) / (1 + common["n"].to_numpy()))).astype(np.float32)
-    vocabulary = docs.sparkSession.sparkContext.broadcast((grams, idf))
+    n_rows = max(min(len(grams), MAX_WEIGHTS // len(languages)), 1)
+    vocabulary = docs.sparkSession.sparkContext.broadcast((grams, idf, n_rows))
     with working_tables(docs.sparkSession) as store:
         sample = sample_per_stratum(labelled, ["lang"], max(max_examples // len(languages), 1), "language")
         label = (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("label")
         sample = store(sample.select("doc_id", "text", label, _is_held_back(sizes).alias("held_back")))
-        state = np.zeros((2, len(grams), len(languages)), np.float32)
+        state = np.zeros((2, n_rows, len(languages)), np.float32)
         state = rule.train(sample.where("NOT held_back"), partial(_examples, vocabulary=vocabulary), state, epochs)
         weights = rule.weights(state)
         temperature = _temperature(sample.where("held_back"), vocabulary, weights)
@@ -176,7 +176,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, grams, idf, weights, temperature = shared.value
-        vectorise, names = _Vectoriser(grams, idf), pa.array([*languages, UNDETERMINED])
+        vectorise, names = _Vectoriser(grams, idf, len(weights)), pa.array([*languages, UNDETERMINED])
         for slab in slabs(batches, _SLAB_BYTES):
             vectors, has_letter = vectorise(slab["text"])
             chances = np.exp(log_softmax(vectors.times(weights) / temperature))

@@ -6,9 +6,9 @@ import zlib
 import numpy as np
 import pytest
 
-from strandline.llm import plans
+from strandline.llm import language, plans
 from strandline.llm.ftrl import Ftrl
-from strandline.llm.language import fit_language_model, identify_languages
+from strandline.llm.language import LanguageModel, fit_language_model, identify_languages
 from tests.llm.corpus import SYLLABLES, documents, prose
 from tests.support import assert_same_rows, stored_rows, tuples
 
@@ -39,6 +39,36 @@ def test_scores_are_calibrated_where_languages_overlap(spark):
     assert 0 < np.mean(model.weights == 0) < 1
 
 
+def test_a_rare_script_keeps_its_grams_beside_a_rich_one(spark):
+    rng, han = random.Random(2), [chr(0x4E00 + i) for i in range(3000)]
+    rich = [(i, "".join(rng.choices(han, k=300)), "zh") for i in range(200)] * 2
+    rare = [(1000, "αβγ δεζ ηθι", "el")]
+    alone, beside = (fit_language_model(documents(spark, rows, ", lang string")) for rows in (rare, rare + rich))
+    assert len(beside.grams) > 100_000 and set(alone.grams) < set(beside.grams)
+
+
+def test_hundreds_of_languages_share_a_bounded_table_of_weights(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_WEIGHTS", 300 * 2000)
+    rows = [(i, "".join(chr(0x4E00 + 4 * i + step) for step in range(4)), f"l{i}") for i in range(300)]
+    docs = documents(spark, rows, ", lang string")
+    model = fit_language_model(docs)
+    assert len(model.weights) == 2000 < len(model.grams)
+    assert_same_rows(identify_languages(docs, model).drop("score"), [(i, name) for i, _, name in rows])
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    model = LanguageModel(["aa", "bb"], np.array([1]), np.ones(1, np.float32), np.zeros((1, 2), np.float32), 1.0)
+    assert tuples(identify_languages(documents(spark, [(1, "ba")]), model)) == [(1, "aa", 0.5)]
+
+
+def test_held_out_labels_have_no_say(spark, tmp_path):
+    docs, results = labelled(spark, 3, 300, 5)[0], []
+    for name, lang in (("true", "lang"), ("false", "if(crc32(string(doc_id)) % 3 = 1, 'zz', lang)")):
+        docs.selectExpr("doc_id", "text", f"{lang} AS lang").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        results.append(tuples(plans.language_id(spark, f"{tmp_path}/{name}")))
+    assert_same_rows(*results)
+
+
 def test_odd_rows(spark):
     lessons = [(1, "ba co di", "aa"), (1, "ba co di", "aa"), (None, "да не", "cc"), (2, None, "dd"), (3, "zo", None)]
     model = fit_language_model(documents(spark, [*lessons, (4, "", "aa")], ", lang string"))
