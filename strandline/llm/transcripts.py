@@ -1,8 +1,8 @@
 """Recovering the turns of chat transcripts in unknown layouts, and rendering them in one chat template.
 
-A hidden Markov model explains each line as opening or continuing a turn of the system, the user or the assistant. It
-sees the line's speaker marker and a few features of its form, and the Viterbi path gives the roles. So a marker that is
-quoted inside a message opens no turn, while a turn whose marker is missing or unknown is still found.
+A hidden Markov model explains each line as opening or continuing a turn of the system, the user, the assistant or a
+tool. It sees the line's speaker marker and a few features of its form, and the Viterbi path gives the roles. So a
+marker that is quoted inside a message opens no turn, while a turn whose marker is missing or unknown is still found.
 """
 
 import re
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from strandline.llm.batches import limit_arrow_batches, slabs
 
-ROLES = ("system", "user", "assistant")
+ROLES = ("system", "user", "assistant", "tool")
 # The names under which chat logs and instruction sets commonly list each role.
 ROLE_NAMES = (
     ("system", "sys", "developer", "context"),
     ("user", "human", "q", "question", "prompt", "instruction", "customer", "client", "me"),
     ("assistant", "ai", "a", "answer", "response", "reply", "bot", "chatbot", "model", "agent"),
+    ("tool", "function", "observation", "tool output", "tool result"),
 )
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # The starting model counts as this many lines of each state when it is fitted to a corpus.
@@ -40,12 +41,12 @@ _MARKER_SHAPES = (
 )
 _MARKER = re.compile(rf"(?:\[\d[\d:. /-]*\] )?(?:{'|'.join(_MARKER_SHAPES)}) ?")
 _KNOWN = {name: 1 + role for role, names in enumerate(ROLE_NAMES) for name in names}
-_UNMARKED, _SYSTEM, _USER, _ASSISTANT, _FIRST_SPEAKER, _SECOND_SPEAKER, _OTHER_NAME, _QUOTED = range(8)
+_UNMARKED, _SYSTEM, _USER, _ASSISTANT, _TOOL, _FIRST_SPEAKER, _SECOND_SPEAKER, _OTHER_NAME, _QUOTED = range(9)
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "content": pa.string()}))
 
 
 class RoleModel(NamedTuple):
-    """Probabilities with a row per state: system, user and assistant opening a turn, then the same continuing it.
+    """Probabilities with a row per state: each of the ROLES opening a turn, then the same continuing it.
 
     `transitions` has a last row for the first line. The other tables give the chances of a line's features.
     """
@@ -64,28 +65,31 @@ class RoleModel(NamedTuple):
 STARTING_MODEL = RoleModel.normalised(
     RoleModel(
         transitions=[
-            [1, 45, 4, 50, 0, 0],
-            [0.2, 2, 48, 0, 50, 0],
-            [0.2, 38, 2, 0, 0, 60],
-            [1, 27, 2, 70, 0, 0],
-            [0.1, 1, 29, 0, 70, 0],
-            [0.1, 19, 1, 0, 0, 80],
-            [25, 70, 5, 0, 0, 0],
+            [1, 45, 4, 0.01, 50, 0, 0, 0],
+            [0.2, 2, 48, 0.1, 0, 50, 0, 0],
+            [0.2, 38, 2, 2, 0, 0, 60, 0],
+            [0.2, 4, 40, 4, 0, 0, 0, 50],
+            [1, 27, 2, 0.01, 70, 0, 0, 0],
+            [0.1, 1, 29, 0.1, 0, 70, 0, 0],
+            [0.1, 19, 1, 1, 0, 0, 80, 0],
+            [0.1, 2, 20, 2, 0, 0, 0, 75],
+            [25, 70, 5, 0.1, 0, 0, 0, 0],
         ],
-        # None; a name of the system, user or assistant; the first or second unknown speaker; another name; quoted.
+        # None; a name of each of the roles; the first or second unknown speaker; another name; quoted.
         markers=[
-            [8, 88, 0.01, 0.01, 0.1, 0.1, 3, 1],
-            [6, 0.01, 70, 0.01, 20, 0.1, 2, 1],
-            [6, 0.01, 0.01, 70, 0.1, 20, 2, 1],
-            *[[96, 0.01, 0.01, 0.01, 0.05, 0.05, 2, 2]] * 3,
+            [8, 88, 0.01, 0.01, 0.01, 0.1, 0.1, 3, 1],
+            [6, 0.01, 70, 0.01, 0.01, 20, 0.1, 2, 1],
+            [6, 0.01, 0.01, 70, 0.01, 0.1, 20, 2, 1],
+            [0.1, 0.01, 0.01, 0.01, 99, 0.01, 0.01, 0.1, 0.1],
+            *[[96, 0.01, 0.01, 0.01, 0.01, 0.05, 0.05, 2, 2]] * 4,
         ],
         # Directly after a line, or after a blank line; first in a transcript that does not space its turns, then in
         # one that does.
-        spacing=[*[[45, 5, 0.5, 49.5]] * 3, *[[42, 8, 45, 5]] * 3],
+        spacing=[*[[45, 5, 0.5, 49.5]] * 4, *[[42, 8, 45, 5]] * 4],
         # Under 16, 64 and 256 characters, or longer.
-        lengths=[[1, 1, 1, 1]] * 6,
+        lengths=[[1, 1, 1, 1]] * 8,
         # Without and with a closing question mark.
-        questions=[[98, 2], [75, 25], [95, 5]] * 2,
+        questions=[[98, 2], [75, 25], [95, 5], [98, 2]] * 2,
     )
 )
 
@@ -113,7 +117,10 @@ def _filled_lines(lines: list[str]) -> list[_Line]:
 
 
 def _marker_classes(lines: list[_Line]) -> list[int]:
-    """Markers count as speakers only in the transcript's usual shape, which is that of its first marked line."""
+    """Markers count as speakers only in the transcript's usual shape, which is that of its first marked line.
+
+    A bare `Name:` may as well be a label such as `Note:`, so unknown names in that shape count only if some name recurs.
+    """
     marked = [line for line in lines if line.marker and not line.is_fenced]
     opening = [line for line in marked if line is lines[0] or line.name in _KNOWN] or marked
     usual = [line for line in marked if line.marker.lastindex == opening[0].marker.lastindex]
@@ -121,7 +128,8 @@ def _marker_classes(lines: list[_Line]) -> list[int]:
     classes = {name: _KNOWN[name] for name in counts if name in _KNOWN}
     sides = ((_USER, _FIRST_SPEAKER), (_ASSISTANT, _SECOND_SPEAKER))
     vacant = [speaker for role, speaker in sides if role not in classes.values()]
-    frequent = [name for name, _ in counts.most_common() if name not in classes][: len(vacant)]
+    is_dialogue = len(usual) > len(counts) or any(line.marker.start(line.marker.lastindex) for line in usual)
+    frequent = [name for name, _ in counts.most_common() if is_dialogue and name not in classes][: len(vacant)]
     classes |= zip([name for name in counts if name in frequent], vacant)
     by_number = {line.number: classes.get(line.name, _OTHER_NAME) for line in usual}
     return [by_number.get(line.number, _QUOTED if line.marker else _UNMARKED) for line in lines]
@@ -227,8 +235,9 @@ def format_transcripts(transcripts: DataFrame, model: RoleModel = STARTING_MODEL
     """Parse the `text` of each row, one transcript, and replace it with its canonical rendering.
 
     Adds `turns`, each with its `role` and trimmed `content`, in place of any column of that name. A null or blank
-    transcript has no turns and an empty rendering. Ties go to the first state in the model's order. Rows are
-    independent, so they may repeat; all other columns are passed on, and an empty table gives no rows.
+    transcript has no turns and an empty rendering. Ties go to the first state in the model's order. A transcript of
+    any length is decoded whole. Rows are independent, so they may repeat; all other columns are passed on, and an empty
+    table gives no rows.
     """
 
     @F.arrow_udf("array<struct<role: string, content: string>>")
