@@ -210,5 +210,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `near_duplicate_groups` keeps."""
-    return filter_by_id(docs, near_duplicate_groups(docs, similarity).where(~F.col("kept")), "anti")
+    """The rows of `docs`, with all their columns, that `near_duplicate_groups` keeps.
+
+    Of rows with the same text and the same id, which is not null, only one stays.
+    """
+    verdicts = near_duplicate_groups(docs, similarity).dropna(subset=["doc_id"]).groupBy("doc_id", "kept").count()
+    listed = materialize(verdicts.where("NOT kept OR count > 1"))
+    single, repeated = filter_by_id(docs, listed, "anti"), listed.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(filter_by_id(docs, repeated, "semi").dropDuplicates(["doc_id", "text"]))

@@ -93,7 +93,7 @@ def test_odd_rows(spark):
     long = prose(random.Random(1), 300_000)
     rows = [(1, None), (2, None), (3, ""), (4, " "), (None, "a b"), (5, "a b"), (5, "a b"), (6, "a b"), (7, long)]
     docs = documents(spark, [*rows, (8, f"{long} more")])
-    assert_same_rows(drop_near_duplicates(docs), docs.where("doc_id IS NULL OR doc_id NOT IN (6, 8)"))
+    assert_same_rows(drop_near_duplicates(docs), docs.where("doc_id IS NULL OR doc_id NOT IN (6, 8)").distinct())
 
 
 def test_an_empty_table(spark):

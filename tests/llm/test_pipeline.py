@@ -8,7 +8,7 @@ import corpus_pipeline
 from strandline.llm.secret_scan import REDACTED
 from strandline.sources.tables import store
 from tests.llm.corpus import documents, prose
-from tests.support import tuples
+from tests.support import stored_rows, tuples
 
 METADATA = ", lang string, source string, n_chars long"
 
@@ -43,7 +43,16 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert list(dropped.values()) == [set(dict(junk)), {300, 301}, {400}, set(), set()]
     redacted = before.where("doc_id = 500").first()
     assert redacted.text.endswith(f"password={REDACTED}") and redacted.n_chars == len(redacted.text)
-    assert docs.where("piece = 0").count() == before.count() == 64
+    assert docs.where("piece = 0").count() == before.count() == 63
+    assert docs.where("doc_id = 5").count() == 1
+
+
+def test_a_real_corpus_is_packed_without_its_copies(spark, study):
+    texts = {doc["doc_id"]: doc["text"] for doc in stored_rows(study, "documents")}
+    pieces = corpus_pipeline.run(spark, study)
+    kept = [texts[doc_id] for (doc_id,) in tuples(pieces.where("piece = 0").select("doc_id"))]
+    assert len(texts) / 2 < len(kept) == len(set(kept)) < len(set(texts.values()))
+    assert pieces.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").isEmpty()
 
 
 @pytest.mark.parametrize("texts", [[], [(1, None)]])
