@@ -1,8 +1,8 @@
 """A document quality classifier, co-trained from few labels (Blum and Mitchell 1998).
 
-Two classifiers see separate views of a document. The content view has its words. The page view has only metadata: its
-source, language and size, and measures of its layout. In each round, either labels the documents that it is sure about
-for the other to learn from. Their calibrated opinions are then combined.
+Two classifiers see separate views of a document. The content view has only its text: its words and measures of its
+layout. The page view has only metadata: its source, language and size. In each round, either labels the documents that
+it is sure about for the other to learn from. Their calibrated opinions are then combined.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,8 @@ _CHARACTER_CLASSES = bytes(
     for char in map(chr, range(256))
 )
 _RIDGE = 1e-3
+# The first features of the content view are those of the layout.
+_LAYOUT_FEATURES = 1 << 11
 
 
 @dataclass(frozen=True)
@@ -59,13 +61,29 @@ class QualityModel(NamedTuple):
     combination: np.ndarray
 
 
-def _view(rows: list[np.ndarray], hashes: list[np.ndarray], n_rows: int, view: int) -> SparseRows:
-    features = np.concatenate([scramble(part + np.uint64(kind << 32)) for kind, part in enumerate(hashes)])
-    return SparseRows.counting(np.concatenate(rows), features % VIEW_FEATURES + view * VIEW_FEATURES, n_rows)
+def _features(hashes: list[np.ndarray], first: int, end: int) -> np.ndarray:
+    """Several kinds of hashes as features in a range."""
+    return first + np.concatenate([scramble(part + np.uint64(kind << 32)) for kind, part in enumerate(hashes)]) % (end - first)
+
+
+def _binned(measure: np.ndarray) -> np.ndarray:
+    return np.floor(np.log2(measure)).astype(np.int64).view(np.uint64)
+
+
+def _layout(texts: pa.Array) -> list[np.ndarray]:
+    """The binned shares of the character classes, and the binned compressibility."""
+    letters = letters_of(texts)
+    classes, compressor = translate(letters.points, _CHARACTER_CLASSES), zstandard.ZstdCompressor(level=1)
+    amounts = [letters.sum_per_text(classes == kind) for kind in range(1, 6)]
+    amounts.append(np.array([len(compressor.compress(text.as_buffer())) for text in texts.fill_null("")]))
+    return [_binned((amount + 1) / (letters.lengths + 1)) for amount in amounts]
 
 
 def _content_view(slab: pa.RecordBatch) -> SparseRows:
-    """Every word, its shape, and how far back it last occurred, as square roots of their shares."""
+    """Every word, its shape, and how far back it last occurred, as square roots of their shares.
+
+    The layout weighs as much as all words together. A text without words has no features.
+    """
     words = Words.of(slab["text"])
     owners, _ = words.windows(1)
     spelling = letters_of(words.vocabulary)
@@ -76,21 +94,22 @@ def _content_view(slab: pa.RecordBatch) -> SparseRows:
     for lag in (2, 1):
         echoes[lag:][(words.codes[lag:] == words.codes[:-lag]) & (owners[lag:] == owners[:-lag])] = lag
     hashes = [hash_strings(pc.utf8_lower(words.vocabulary))[words.codes], shapes[words.codes] << 2 | echoes]
-    counts = _view([owners, owners], hashes, slab.num_rows, VIEWS.index("content"))
-    return counts._replace(values=np.sqrt(counts.values)).normalised()
+    worded = np.flatnonzero(words.counts)
+    layout = [measure[worded] for measure in _layout(slab["text"])]
+    features = [_features(hashes, _LAYOUT_FEATURES, VIEW_FEATURES), _features(layout, 0, _LAYOUT_FEATURES)]
+    rows = np.concatenate([owners] * len(hashes) + [worded] * len(layout))
+    counts = SparseRows.counting(rows, np.concatenate(features), slab.num_rows)
+    layout_weights = np.repeat(words.counts * len(hashes) / len(layout), np.diff(counts.offsets))
+    weights = np.where(counts.indices < _LAYOUT_FEATURES, layout_weights, counts.values)
+    return counts._replace(values=np.sqrt(weights, dtype=np.float32)).normalised()
 
 
 def _page_view(slab: pa.RecordBatch) -> SparseRows:
-    """Source, language, and the binned size, character class shares and compressibility of the page."""
-    letters = letters_of(slab["text"])
-    classes, compressor = translate(letters.points, _CHARACTER_CLASSES), zstandard.ZstdCompressor(level=1)
-    amounts = [letters.sum_per_text(classes == kind) for kind in range(1, 6)]
-    amounts.append(np.array([len(compressor.compress(text.as_buffer())) for text in slab["text"].fill_null("")]))
-    measures = [(amount + 1) / (letters.lengths + 1) for amount in amounts]
-    measures.append(np.maximum(slab["n_chars"].fill_null(0).to_numpy(), 0) + 1.0)
-    hashes = [np.floor(np.log2(measure)).astype(np.int64).view(np.uint64) for measure in measures]
-    hashes += [hash_strings(slab["source"]), hash_strings(slab["lang"]), np.zeros(slab.num_rows, np.uint64)]
-    return _view([np.arange(slab.num_rows)] * len(hashes), hashes, slab.num_rows, VIEWS.index("page")).normalised()
+    """Source, language and binned size."""
+    size = _binned(np.maximum(slab["n_chars"].fill_null(0).to_numpy(), 0) + 1.0)
+    hashes = [size, hash_strings(slab["source"]), hash_strings(slab["lang"]), np.zeros(slab.num_rows, np.uint64)]
+    rows, features = np.tile(np.arange(slab.num_rows), len(hashes)), _features(hashes, VIEW_FEATURES, 2 * VIEW_FEATURES)
+    return SparseRows.counting(rows, features, slab.num_rows).normalised()
 
 
 def _examples(shard: pa.Table) -> Iterator[Example]:

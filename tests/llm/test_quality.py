@@ -6,9 +6,16 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from strandline.llm import plans
-from strandline.llm.quality import CoTraining, drop_low_quality, fit_quality_model, score_quality
+from strandline.llm.quality import (
+    VIEW_FEATURES,
+    CoTraining,
+    QualityModel,
+    drop_low_quality,
+    fit_quality_model,
+    score_quality,
+)
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, stored_rows, tuples
 
 METADATA = ", source string, lang string, n_chars long"
 
@@ -40,6 +47,20 @@ def test_the_page_view_teaches_the_content_view_words_that_no_label_covers(spark
     assert content_accuracy(rounds=0) < 0.7 < 0.95 < content_accuracy(rounds=2)
 
 
+def test_each_view_sees_only_its_own_columns(spark):
+    model = QualityModel(np.random.default_rng(0).normal(size=2 * VIEW_FEATURES), np.eye(2)[[0, 0]], np.eye(2)[0])
+    rows = [(1, "ba co", "site", "aa", 5), (2, "BUY!! 12\nNOW", "site", "aa", 5), (3, "ba co", "shop", "bb", 900)]
+    first, other_text, other_page = score_quality(documents(spark, rows, METADATA), model).orderBy("doc_id").collect()
+    assert other_page.content_score == first.content_score != other_text.content_score
+    assert other_text.page_score == first.page_score != other_page.page_score
+
+
+def test_plan_scores_every_document(spark, study):
+    kept = dict(tuples(plans.quality_scores(spark, study).select("doc_id", "kept")))
+    assert sorted(kept) == sorted(doc["doc_id"] for doc in stored_rows(study, "documents"))
+    assert np.mean([kept[row["doc_id"]] == row["quality"] for row in stored_rows(study, "labels")]) > 0.97
+
+
 def test_odd_rows(spark):
     rng = random.Random(1)
     rows = [(i, prose(rng, 60) if i % 2 else "BUY!! NOW!! " * 30, "site", "aa", 360) for i in range(80)]
