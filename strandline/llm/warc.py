@@ -13,31 +13,40 @@ import struct
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from strandline.llm.batches import BATCH_BYTES, limit_arrow_batches
 from strandline.llm.groups import join_groups
-from strandline.runtime import materialize_as_table, working_tables
+from strandline.runtime import materialize_as_table, task_count, working_tables
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 16 << 20
 DICTIONARY_BYTES = 32 << 10
 TRAINING_BYTES = 1 << 20
-# Archives up to this size are loaded by Spark. Larger ones are streamed from their storage.
+# Spark loads archives up to this size whole, and larger ones piece by piece.
 MAX_LOADED_BYTES = 64 << 20
 MAX_RECORD_BYTES = 1 << 30
 PAGE_URN = "urn:strandline:page:"
 
 _FRAME_MAGIC, _DICTIONARY_FRAME_MAGIC, _SKIPPABLE_MAGIC = 0xFD2FB528, 0x184D2A5D, 0x184D2A50
 _EMPTY_FRAME = struct.pack("<II", _SKIPPABLE_MAGIC, 0)
+# With these options Spark's text reader cuts a file at the frames' magic number, and leaves a `.zst` file compressed.
+_IN_PIECES = {
+    "lineSep": zstandard.FRAME_HEADER.decode("latin-1"),
+    "encoding": "ISO-8859-1",
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".zst",
+    # The same setting, as the Hadoop client that comes with Spark spells it.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".zst",
+}
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _BLANK_LINE = b"\r\n\r\n"
@@ -151,7 +160,7 @@ def write_archives(
 
 
 def _read_exactly(stream: BinaryIO, n_bytes: int) -> bytes:
-    data = stream.read(min(n_bytes, MAX_RECORD_BYTES))
+    data = stream.read(n_bytes)
     if len(data) < n_bytes:
         raise DamagedArchive("truncated frame")
     return data
@@ -178,18 +187,18 @@ def _read_frame(stream: BinaryIO) -> tuple[int, bytes] | None:
     return kind, b"".join([*parts, _read_exactly(stream, 4 if has_checksum else 0)])
 
 
-def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes) -> bytes:
+def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, max_bytes: int) -> bytes:
     parts, n_bytes = [], 0
     for part in decompressor.read_to_iter(frame):
         parts.append(part)
-        if (n_bytes := n_bytes + len(part)) > MAX_RECORD_BYTES:
+        if (n_bytes := n_bytes + len(part)) > max_bytes:
             raise DamagedArchive("record too large")
     return b"".join(parts)
 
 
-def _primed(dictionary: bytes) -> zstandard.ZstdDecompressor:
+def _primed(dictionary: bytes, max_bytes: int) -> zstandard.ZstdDecompressor:
     if dictionary.startswith(zstandard.FRAME_HEADER):
-        dictionary = _decompress(zstandard.ZstdDecompressor(), dictionary)
+        dictionary = _decompress(zstandard.ZstdDecompressor(), dictionary, max_bytes)
     return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
 
 
@@ -259,16 +268,16 @@ def _parse_record(record: bytes) -> dict:
     }
 
 
-def decode_archive(stream: BinaryIO) -> Iterator[dict]:
+def decode_archive(stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[dict]:
     """The records of one archive. A damaged record is reported and skipped; damaged framing ends the archive."""
     decompressor, offset = zstandard.ZstdDecompressor(), 0
     try:
         for kind, frame in iter(partial(_read_frame, stream), None):
             if kind == _DICTIONARY_FRAME_MAGIC:
-                decompressor = _primed(frame[len(_EMPTY_FRAME) :])
+                decompressor = _primed(frame[len(_EMPTY_FRAME) :], max_record_bytes)
             elif kind == _FRAME_MAGIC:
                 try:
-                    yield _parse_record(_decompress(decompressor, frame)) | {"offset": offset}
+                    yield _parse_record(_decompress(decompressor, frame, max_record_bytes)) | {"offset": offset}
                 except (DamagedArchive, zstandard.ZstdError) as error:
                     yield {"offset": offset, "error": str(error)}
             offset += len(frame)
@@ -276,27 +285,45 @@ def decode_archive(stream: BinaryIO) -> Iterator[dict]:
         yield {"offset": offset, "error": str(error)}
 
 
-def _open(path: str, content: pa.Scalar) -> BinaryIO:
-    if content.is_valid:
-        return io.BytesIO(content.as_py())
-    storage, location = FileSystem.from_uri(path)
-    return storage.open_input_stream(location, compression=None, buffer_size=BATCH_BYTES)
+class _JoinedPieces(io.BufferedIOBase):
+    """A file of a known size, from the pieces between the magic numbers in it."""
 
+    def __init__(self, pieces: Iterator[bytes], size: int):
+        self._pieces, self._n_left, self._held = pieces, size, bytearray()
 
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, n_bytes = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            with _open(path, content) as stream:
-                for record in decode_archive(stream):
-                    rows.append(record | {"archive": path})
-                    if (n_bytes := n_bytes + len(path) + len(record.get("payload") or b"")) > BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                        rows, n_bytes = [], 0
+    def read(self, size: int) -> bytes:
+        size = min(size, self._n_left)
+        while len(self._held) < size and (piece := next(self._pieces, None)) is not None:
+            self._held += piece + zstandard.FRAME_HEADER
+        data, self._n_left = bytes(self._held[:size]), self._n_left - size
+        del self._held[:size]
+        return data
+
+
+def _decode_files(batches: Iterator[pa.RecordBatch], max_record_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Decode files whose pieces come one after another, each with the file's `path` and `length`."""
+    pieces, rows, n_bytes = (piece for batch in batches for piece in batch.to_pylist()), [], 0
+    for (path, length), own in itertools.groupby(pieces, itemgetter("path", "length")):
+        for record in decode_archive(_JoinedPieces(map(itemgetter("content"), own), length), max_record_bytes):
+            rows.append(record | {"archive": path})
+            if (n_bytes := n_bytes + len(path) + len(record.get("payload") or b"")) > BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                rows, n_bytes = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def _pieces_of_large_files(spark: SparkSession, folder: str) -> DataFrame:
+    scan = spark.read.options(**_IN_PIECES).text(folder, recursiveFileLookup=True)
+    pieces = scan.where(F.col("_metadata.file_size") > MAX_LOADED_BYTES).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("length"),
+        F.col("value").cast("binary").alias("content"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+    )
+    return pieces.repartition(task_count(spark), "path").sortWithinPartitions("path", "place").drop("place")
+
+
+def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Read every file under a folder as an archive, one task per archive or group of small ones.
 
     Returns a row per record: its `archive` and the `offset` of its frame, `record_type`, `record_id`, `date`, `url`,
@@ -304,12 +331,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     of the one that it refers to. A record with a wrong checksum, version, header, length or digest has only its
     place and an `error`, and so has the point where a file stops being an archive. Empty files give no rows.
     A body that was sent in chunks is joined; a content encoding such as gzip belongs to the payload and stays.
+    A record that inflates to more than `max_record_bytes` is reported as an error too, so none can exhaust a task.
     """
     limit_arrow_batches(spark)
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    loaded = files.where(F.col("length") <= MAX_LOADED_BYTES).select("path", "content")
-    streamed = files.where(F.col("length") > MAX_LOADED_BYTES).select(F.col("_metadata.file_path").alias("path"))
-    return loaded.unionByName(streamed, allowMissingColumns=True).mapInArrow(_decode_files, from_arrow_schema(_RECORDS))
+    pieces = files.where(F.col("length") <= MAX_LOADED_BYTES).select("path", "length", "content")
+    if not files.where(F.col("length") > MAX_LOADED_BYTES).isEmpty():
+        pieces = pieces.unionByName(_pieces_of_large_files(spark, folder))
+    return pieces.mapInArrow(partial(_decode_files, max_record_bytes=max_record_bytes), from_arrow_schema(_RECORDS))
 
 
 def fill_revisits(records: DataFrame) -> DataFrame:

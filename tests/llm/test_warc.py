@@ -28,8 +28,8 @@ def record(block: bytes = b"hello", **changed: str | None) -> bytes:
     return f"WARC/1.0\r\n{''.join(lines)}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def errors(archive: bytes) -> list[str | None]:
-    return [found.get("error") for found in warc.decode_archive(io.BytesIO(archive))]
+def errors(archive: bytes, **limits: int) -> list[str | None]:
+    return [found.get("error") for found in warc.decode_archive(io.BytesIO(archive), **limits)]
 
 
 @pytest.mark.parametrize("max_loaded_bytes", [warc.MAX_LOADED_BYTES, 0])
@@ -112,13 +112,29 @@ def test_a_damaged_record_is_reported_and_skipped(damaged, error):
     assert errors(b"".join(map(zstandard.compress, [record(), damaged, record(b"a" * 400_000)]))) == [None, error, None]
 
 
-def test_damaged_framing(monkeypatch):
+def test_large_archives_are_read_through_a_scheme_that_only_hadoop_knows(spark, tmp_path, monkeypatch):
+    # Random bytes are stored as they are, so the magic number also turns up inside the frames.
+    rng = random.Random(1)
+    blocks = [rng.randbytes(3000) + zstandard.FRAME_HEADER + rng.randbytes(i) for i in range(40)]
+    archive = b"".join(warc.compress_records(map(record, blocks)))
+    (tmp_path / "whole.warc.zst").write_bytes(archive)
+    (tmp_path / "cut").write_bytes(archive + zstandard.FRAME_HEADER)
+    monkeypatch.setattr(warc, "MAX_LOADED_BYTES", 1000)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawl.link./archives", tmp_path.as_uri())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_001)
+    try:
+        records = warc.read_archives(spark, "viewfs://crawl/archives").select("payload", "error").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(records, [(None, "truncated frame"), *[(block, None) for block in blocks * 2]])
+
+
+def test_damaged_framing():
     frame = zstandard.ZstdCompressor(write_checksum=True).compress(record())
     assert errors(frame + frame[:-5]) == [None, "truncated frame"]
     assert errors(frame + b"rubbish") == [None, "not a Zstandard frame"]
     assert [bool(error) for error in errors(frame[:-1] + bytes([frame[-1] ^ 1]) + frame)] == [True, False]
-    monkeypatch.setattr(warc, "MAX_RECORD_BYTES", 1000)
-    assert errors(zstandard.compress(record(b"a" * 5000))) == ["record too large"]
+    assert errors(zstandard.compress(record(b"a" * 5000)), max_record_bytes=1000) == ["record too large"]
 
 
 def test_an_uncompressed_dictionary():
