@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder with the side tables.
-All but the last return the columns that they were given. The operators' docstrings say what becomes of odd rows.
+All but the last return the columns that they were given. Every stage works on whole texts of any length, passes over
+extra columns whatever their names, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,29 +15,44 @@ from strandline.sources.tables import store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the co-trained classifier rejects, null and blank texts among them."""
+    """Drop the documents that the co-trained classifier rejects, null and blank texts among them.
+
+    Null metadata is a value of its own, and rows with a null or repeated id are judged like any other.
+    """
     docs = spread(docs)
     return quality.drop_low_quality(docs, quality.fit_quality_model(docs, load(spark, sf_dir, "labels")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A repeated row stays once. Null and blank texts, and rows with a null id, match nothing and stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts stay. Rows that share an id, null included, stay or go together.
+    """
     return decontamination.drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a placeholder, and bring `n_chars` up to date."""
+    """Replace every secret with a placeholder, and bring `n_chars` up to date.
+
+    Every row stays, also a repeated one, and null and empty texts are unchanged.
+    """
     redacted = secret_scan.redact_secrets(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give a row per piece: its token ids, their checksum, its sequence and its offset."""
+    """Tokenise the documents and give a row per piece: its token ids, their checksum, its sequence and its offset.
+
+    A null or empty text is its end token alone, and rows with a null or repeated id are packed like any other.
+    """
     return packing.pack_pieces(packing.cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 

@@ -171,7 +171,8 @@ def compare_pooled_studies(
 
     Writes the test record `permanova`.
     """
-    samples = with_study(communities(read_abundance(spark, chunk_profiles)), read_table(spark, "run_manifest", manifest))
+    runs = read_table(spark, "run_manifest", manifest)
+    samples = with_study(communities(read_abundance(spark, chunk_profiles)), runs)
     with new_version(spark, out) as folder:
         return store(pooled_permanova(samples, permutations, seed), f"{folder}/permanova")
 

@@ -57,7 +57,11 @@ def clean_reads(
 
 
 def trim_reads(
-    spark: SparkSession, reads: str, out: str, search: AdapterSearch = AdapterSearch(), limits: ReadLimits = ReadLimits()
+    spark: SparkSession,
+    reads: str,
+    out: str,
+    search: AdapterSearch = AdapterSearch(),
+    limits: ReadLimits = ReadLimits(),
 ) -> DataFrame:
     """Cut any of several adapters, also where a read ends inside it or has misread it, and drop poor reads.
 

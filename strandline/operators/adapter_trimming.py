@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.arrays import Letters, letters_of, ranges, run_offsets
-from strandline.functions.sequences import is_usable_read
 from strandline.operators.cleaning import KEPT, ReadLimits
-from strandline.operators.read_quality import ADAPTERS
+from strandline.operators.read_quality import ADAPTERS, usable_reads
 
 
 @dataclass(frozen=True)
@@ -91,7 +90,7 @@ def trim_adapters(
     `adapter`, `n_overlap` and `n_mismatches` describe the match and are null without one. `n_removed` bases were cut
     off, and `is_kept` tells whether the rest, which may be empty, stays within the limits.
     """
-    usable = reads.where(is_usable_read()).select("read_idx", "sample_id", "read_id", F.upper("seq").alias("seq"), "qual")
+    usable = usable_reads(reads.select("read_idx", "sample_id", "read_id", "seq", "qual"))
     match = F.col("match")
     length = F.coalesce(match["start"], F.length("seq"))
     cut = usable.withColumn("match", first_adapter(F.col("seq"), search)).select(

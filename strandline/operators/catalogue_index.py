@@ -1,8 +1,8 @@
 """A stored index of a catalogue of any size, such as a million marker genes or all contigs of a study.
 
 The catalogue is cut into shards that fit into a task, with similar entries side by side. An inverted directory, hashed
-into buckets that also fit into a task, lists the shards that hold each k-mer. Looking up a sequence's k-mers there tells
-how many of them each shard holds, and no entry of that shard can share more.
+into buckets that also fit into a task, lists the shards that hold each k-mer. Looking up a sequence's k-mers there
+tells how many of them each shard holds, and no entry of that shard can share more.
 
 A k-mer of very many shards is listed as being EVERYWHERE instead. That bounds the cost of a lookup and only loosens the
 bounds: no k-mer is ignored. If the entries have a `scope`, such as the number of their sample, a sequence meets only

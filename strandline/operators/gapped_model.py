@@ -29,7 +29,9 @@ COLUMNS = (
     "n_observations long"
 )
 _TERM_NAMES = {"sample_title": "sample_title[T.%s]", "species": "Species[T.%s]"}
-_ROW_TERMS = "model_name string, level string, estimate double, spread double, n long, residual_ss double, value_ss double"
+_ROW_TERMS = (
+    "model_name string, level string, estimate double, spread double, n long, residual_ss double, value_ss double"
+)
 
 
 class _Solution(NamedTuple):
@@ -47,14 +49,15 @@ def measured_abundance(cells: DataFrame, manifest: DataFrame) -> DataFrame:
     """
     usable = F.avg(F.when(has_abundance(), F.col("relative_abundance"))).alias("value")
     clades = cells.groupBy("sample_id", "clade_name").agg(usable).repartition("sample_id")
-    sums = clades.groupBy("sample_id", species_of(F.col("clade_name")).alias("species")).agg(F.sum("value").alias("value"))
+    species = species_of(F.col("clade_name")).alias("species")
+    sums = clades.groupBy("sample_id", species).agg(F.sum("value").alias("value"))
     totals = sums.withColumn("total", F.sum("value").over(Window.partitionBy("sample_id"))).where(F.col("total") > 0)
     shares = totals.select("sample_id", "species", (F.col("value") / F.col("total")).alias("abundance"))
     return materialize(titled_only(shares, manifest))
 
 
 def observed_moments(abundance: DataFrame) -> DataFrame:
-    """Per species and condition: its `n` observations, its `n_unmeasured` samples, and each model's mean and scatter."""
+    """Per species and condition: `n` observations, `n_unmeasured` samples, and each model's mean and scatter."""
     responses = dict(zip(MODELS, (F.col("abundance"), F.log1p("abundance"))))
     listed = abundance.dropna(subset=["species"]).groupBy("species", "sample_title").agg(
         F.count("abundance").alias("n_filled"),
@@ -123,7 +126,8 @@ def _column_terms(table: TwoWayTable, solution: _Solution, name: str) -> DataFra
         "estimate": solution.effects.ravel(),
         "spread": np.tile(solution.spreads.diagonal(), len(MODELS)),
     }
-    levels = table.columns.toDF("level", "column").where("column > 0").withColumn("term", F.format_string(name, "level"))
+    levels = table.columns.toDF("level", "column").where("column > 0")
+    levels = levels.withColumn("term", F.format_string(name, "level"))
     return levels.join(levels.sparkSession.createDataFrame(pa.table(solved)), "column")
 
 
@@ -138,11 +142,12 @@ def coefficients(moments: DataFrame) -> DataFrame:
     table = TwoWayTable.of(cells, absorbed, kept)
     if not table.n_columns or not (solution := _solve(table)):
         return cells.sparkSession.createDataFrame([], COLUMNS)
-    of_rows, of_columns = _row_terms(table, solution, _TERM_NAMES[absorbed]), _column_terms(table, solution, _TERM_NAMES[kept])
+    of_rows = _row_terms(table, solution, _TERM_NAMES[absorbed])
+    of_columns = _column_terms(table, solution, _TERM_NAMES[kept]).select("model_name", "term", "estimate", "spread")
     fits = of_rows.groupBy("model_name").agg(
         F.sum("n").alias("n_observations"), unless_noise(F.sum("residual_ss"), F.sum("value_ss")).alias("residual_ss")
     )
-    terms = DataFrame.union(*[part.select("model_name", "term", "estimate", "spread") for part in (of_rows, of_columns)])
+    terms = of_rows.select(of_columns.columns).union(of_columns)
     df_resid = F.col("n_observations") - sum(sizes) + 1
     return (
         terms.join(F.broadcast(fits), "model_name")

@@ -45,7 +45,7 @@ class KmerFilter:
 
     @staticmethod
     def is_useful(kmers: Kmers, n_kmers: int) -> bool:
-        """A catalogue that holds a good share of all possible k-mers, as one of peptides does, rules no sequence out."""
+        """A catalogue that holds a good share of all possible k-mers, as one of peptides does, rules nothing out."""
         return 100 * n_kmers < len(kmers.alphabet) ** kmers.k
 
     @staticmethod

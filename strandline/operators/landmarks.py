@@ -25,7 +25,9 @@ from strandline.runtime import task_count
 LANDMARKS = 1024
 MIN_LANDMARKS = 3
 SPARE_AXES = 30
-MAP_COLUMNS = "sample_id string, features array<long>, values array<double>, weights array<double>, origin array<double>"
+MAP_COLUMNS = (
+    "sample_id string, features array<long>, values array<double>, weights array<double>, origin array<double>"
+)
 
 
 class _Landmarks(NamedTuple):

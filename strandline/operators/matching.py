@@ -136,7 +136,7 @@ class IndexedMatcher:
         return best.join(routes.select("key", *digest(F.struct("scope", "seq"))).hint("merge"), "key")
 
     def _visit(self, visitors: DataFrame) -> DataFrame:
-        """Each visitor's best entry in its `shard`, if that reaches its `floor`. Unvisited shards stay where they are."""
+        """Each visitor's best entry in its `shard`, if that reaches its `floor`. Unvisited shards are not indexed."""
         kmers = self._index.kmers
 
         def match_block(shard: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -191,8 +191,8 @@ def matcher_for(
 ) -> Matcher:
     """Prepare a catalogue once for any number of calls to `match(rows)` or `hits(rows)`.
 
-    They add `match_id` and `n_shared` to rows that have a `seq`. Without a shared k-mer these are null and 0. If `scope`
-    names a column of small numbers in both tables, a row is matched only with the entries that have its number.
+    They add `match_id` and `n_shared` to rows that have a `seq`. Without a shared k-mer these are null and 0. If
+    `scope` names a column of small numbers in both tables, a row is matched only with the entries that have its number.
     An index in `index_folder` is kept for later runs, and is made anew when the catalogue has changed.
     """
     entries = catalogue.select(F.col(id_column).cast("long").alias("match_id"), _scope(scope), "seq")

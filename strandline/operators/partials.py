@@ -69,7 +69,7 @@ def fold_past(
     kernel: Callable[[pa.Table, Iterator[pa.RecordBatch]], Iterator[dict]],
     columns: str,
 ) -> DataFrame:
-    """For each key of both tables, call the kernel with its `held` rows in memory and its `passing` rows as a stream."""
+    """For each key of both tables, call the kernel with its `held` rows in memory and its `passing` ones streamed."""
 
     def meet(_: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         table = None
@@ -85,13 +85,14 @@ def fold_past(
 
 
 def sum_matrices(rows: DataFrame, kernel: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
-    """The sum of the matrices that the kernel makes of each batch. Spark adds up the tasks, so only one is collected."""
+    """The sum of the matrices that the kernel makes of each batch. Spark adds them up, so only one is collected."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = sum((kernel(batch) for batch in batches if len(batch)), np.zeros(shape)).ravel()
         yield pa.record_batch({"cell": np.flatnonzero(cells), "value": cells[cells != 0]})
 
-    sums = rows.mapInArrow(add_up, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    cells = rows.mapInArrow(add_up, "cell long, value double")
+    sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(shape)
     total.ravel()[sums["cell"].to_numpy()] = sums["value"].to_numpy()
     return total

@@ -102,7 +102,9 @@ def _with_few_conditions(samples: DataFrame, n_samples: int, pairwise: bool, per
     return outcomes.withColumns({f"title_{end}": F.get(F.get(titles, "test"), i) for i, end in enumerate("ab")})
 
 
-def _with_many_conditions(samples: DataFrame, n_samples: int, pairwise: bool, permutations: int, seed: int) -> DataFrame:
+def _with_many_conditions(
+    samples: DataFrame, n_samples: int, pairwise: bool, permutations: int, seed: int
+) -> DataFrame:
     sizes = materialize(samples.groupBy("sample_title").agg(F.count("*").alias("size")))
     groups = materialize(with_row_number(sizes, "group", [], ["sample_title"]))
     n_groups, test = groups.count(), ["group_a", "group_b"]
@@ -111,7 +113,7 @@ def _with_many_conditions(samples: DataFrame, n_samples: int, pairwise: bool, pe
         partners = F.explode(F.array_remove(F.sequence(F.lit(1), F.lit(n_groups)).cast("array<long>"), F.col("group")))
         others = groups.selectExpr("group AS partner", "size AS partner_size")
         members = lookup(members.withColumn("partner", partners), others, ["partner"], is_stored=True)
-        ends, size = [F.least("group", "partner"), F.greatest("group", "partner")], F.col("size") + F.col("partner_size")
+        ends, size = [F.least("group", "partner"), F.greatest("group", "partner")], F.expr("size + partner_size")
     else:
         ends, size = [F.lit(1), F.lit(n_groups)], F.lit(n_samples)
     described = dict(zip(test, ends)) | {"n_samples": size, "label": F.shiftleft("group", 32) + F.col("size")}
@@ -121,7 +123,8 @@ def _with_many_conditions(samples: DataFrame, n_samples: int, pairwise: bool, pe
     sums = map_tiles(copies, lambda tile: [_sums_by_pair(tile, 2 if pairwise else n_groups)], _SUMS, test, test)
     outcomes = _outcomes(sums, test)
     for end in "ab":
-        outcomes = outcomes.join(groups.selectExpr(f"group AS group_{end}", f"sample_title AS title_{end}"), f"group_{end}")
+        titles = groups.selectExpr(f"group AS group_{end}", f"sample_title AS title_{end}")
+        outcomes = outcomes.join(titles, f"group_{end}")
     return outcomes
 
 
@@ -165,4 +168,5 @@ def permanova(samples: DataFrame, permutations: int = PERMUTATIONS, seed: int =
 
 def pairwise_permanova(samples: DataFrame, permutations: int = PERMUTATIONS, seed: int = 0) -> DataFrame:
     """One test for every two conditions, on their samples alone."""
-    return _run_tests(samples, True, permutations, seed).select("title_a", "title_b", "n_samples", "pseudo_f", "p_value")
+    tests = _run_tests(samples, True, permutations, seed)
+    return tests.select("title_a", "title_b", "n_samples", "pseudo_f", "p_value")

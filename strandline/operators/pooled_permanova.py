@@ -1,8 +1,8 @@
 """PERMANOVA for a cohort pooled from several studies (McArdle and Anderson 2001).
 
-Studies differ in their methods and populations, and also in which conditions they sample, so a study effect can pass for
-an effect of the condition. Here the condition is credited only with what it explains beyond the study, and labels are
-shuffled only within a study.
+Studies differ in their methods and populations, and also in which conditions they sample, so a study effect can pass
+for an effect of the condition. Here the condition is credited only with what it explains beyond the study, and labels
+are shuffled only within a study.
 
 Studies are absorbed, so their number is not limited. What is left of the conditions is a set of orthonormal contrasts:
 a sample's value in each is that of its label less the mean of its study. Shuffles within studies change neither, so a
@@ -91,12 +91,13 @@ def pooled_permanova(samples: DataFrame, permutations: int = PERMUTATIONS, seed:
     to_reach = observed.select(F.col("explained") - TIE_TOLERANCE * F.col("within")).scalar()
     reached = shuffles.agg(F.avg((F.col("explained") >= to_reach).cast("double")).alias("reached"))
     is_testable = (residual > MIN_RESIDUAL) & F.lit(all(freedom.values()))
+    pseudo_f = F.try_divide(F.col("explained") * freedom["df_residual"], residual * df_group)
     return with_totals(observed, reached).select(
         *[F.lit(value).cast("long").alias(name) for name, value in counts.items()],
         (F.try_divide("squares", F.lit(n_samples)) - F.col("within")).alias("ss_study"),
         F.col("explained").alias("ss_group"),
         residual.alias("ss_residual"),
         *[F.lit(value).cast("long").alias(name) for name, value in freedom.items()],
-        F.when(is_testable, F.try_divide(F.col("explained") * freedom["df_residual"], residual * df_group)).alias("pseudo_f"),
+        F.when(is_testable, pseudo_f).alias("pseudo_f"),
         F.when(is_testable, F.col("reached")).alias("p_value"),
     )

@@ -23,7 +23,8 @@ def with_shuffled_labels(members: DataFrame, strata: Sequence[str], permutations
     copies = members.select(*strata, "sample_id", F.explode(F.sequence(F.lit(0), F.lit(permutations))).alias("shuffle"))
     dealt = copies.select("*", place).join(observed, [*strata, "place"])
     labels = F.sort_array(F.collect_list(F.struct("shuffle", "label")))["label"].alias("labels")
-    return materialize(members.drop("label").join(dealt.groupBy(*strata, "sample_id").agg(labels), [*strata, "sample_id"]))
+    key = [*strata, "sample_id"]
+    return materialize(members.drop("label").join(dealt.groupBy(*key).agg(labels), key))
 
 
 def labels_of(items: pa.Table) -> np.ndarray:

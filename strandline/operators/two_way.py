@@ -1,9 +1,9 @@
 """Least squares on two crossed factors whose cells hold unequal numbers of observations.
 
 The design matrix has two ones per row, and the block of its normal equations that belongs to one factor is diagonal.
-That factor is absorbed: each of its levels is a row of a distributed table and is eliminated where it lies. What is left
-is a system in the levels of the other factor alone, such as the conditions of a study. Only that system is collected, and
-it is solved directly, which unlike an iteration also gives exact standard errors.
+That factor is absorbed: each of its levels is a row of a distributed table and is eliminated where it lies. What is
+left is a system in the levels of the other factor alone, such as the conditions of a study. Only that system is
+collected, and it is solved directly, which unlike an iteration also gives exact standard errors.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -224,7 +224,8 @@ def blocked_fastq_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 BLOCKED_FASTQ_ARCHIVE_SQL = r"""WITH stored AS (
     SELECT *, strlen(read_id) + 2 * length(seq) + 6 AS n_bytes FROM seq_reads
-    WHERE length(seq) = length(qual) AND regexp_full_match(seq || qual, '[!-~]*') AND NOT regexp_matches(read_id, '[\n\r]'))
+    WHERE length(seq) = length(qual) AND regexp_full_match(seq || qual, '[!-~]*')
+          AND NOT regexp_matches(read_id, '[\n\r]'))
 SELECT sample_id, row_number() OVER in_file AS record_no, (sum(n_bytes) OVER in_file - n_bytes)::BIGINT AS byte_offset,
        read_id, seq, qual
 FROM stored WINDOW in_file AS (PARTITION BY sample_id ORDER BY read_idx)"""

@@ -1,8 +1,8 @@
 """Blocked gzip (BGZF): a gzip file made of small members, each of which states its size and can be inflated alone.
 
 Every member starts with the same sixteen bytes. Spark's text reader takes them for the end of a line, so it splits a
-file by byte ranges on any storage, and hands each task whole members. The bytes are not valid UTF-8, so no text can hold
-them, and a member that was cut anywhere else fails its checksum.
+file by byte ranges on any storage, and hands each task whole members. The bytes are not valid UTF-8, so no text can
+hold them, and a member that was cut anywhere else fails its checksum.
 
 Hadoop inflates whatever is called `*.gz` itself and never splits it, which is why these files end in `.bgz`.
 """
@@ -27,7 +27,7 @@ from strandline.sources import text_files
 BLOCK_BYTES = 0xFF00
 # A gzip header with the extra field BC, up to the size that this field holds.
 HEADER = bytes.fromhex("1f8b 08 04 00000000 00 ff 0600 4243 0200")
-# A member ends with the length of its text, of which the two upper bytes are zero. The writer adds them as its line end.
+# A member ends with the length of its text, whose two upper bytes are zero. The writer adds them as its line end.
 _LINE_END = b"\0\0"
 
 
@@ -88,7 +88,7 @@ def scan_blocks(spark: SparkSession, folder: str, suffixes: Sequence[str]) -> Da
 
     Splits sort in the order of the file, and the members of each come in order and in one task.
     """
-    scan = text_files.scan_text(spark, folder, suffixes, lineSep=HEADER.decode("latin-1"), encoding="ISO-8859-1")
+    scan = text_files.scan_text(spark, folder, suffixes, **text_files.cut_at(HEADER))
     start = F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")
     return scan.where(F.octet_length("value") > 0).select(
         text_files.scanned_file_name().alias("file_name"),

@@ -26,7 +26,9 @@ SUFFIX = ".fastq.bgz"
 BLOCKS_PER_PIECE = 64
 _LINES = len(fastq.LINES)
 _PIECE = ["file_name", "split", "piece_no"]
-_COUNTED = "piece_no long, n_bytes long, n_lines long, head binary, tail binary, ends_file boolean, blocks array<binary>"
+_COUNTED = (
+    "piece_no long, n_bytes long, n_lines long, head binary, tail binary, ends_file boolean, blocks array<binary>"
+)
 _RECORDS = "file_name string, record_no long, byte_offset long, text binary"
 
 
@@ -119,7 +121,8 @@ def _edge_records(placed: DataFrame) -> DataFrame:
     fragments = placed.select("file_name", F.inline(both)).where(F.octet_length("text") > 0)
     in_order = F.sort_array(F.collect_list(F.struct("byte_offset", "text")))["text"]
     text = F.aggregate(in_order, F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return fragments.groupBy("file_name", "record_no").agg(F.min("byte_offset").alias("byte_offset"), text.alias("text"))
+    records = fragments.groupBy("file_name", "record_no")
+    return records.agg(F.min("byte_offset").alias("byte_offset"), text.alias("text"))
 
 
 def read_blocked_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +133,8 @@ def read_blocked_records(spark: SparkSession, folder: str) -> DataFrame:
     pieces = _stored_pieces(spark, folder)
     placed = _placed(pieces.drop("blocks"))
     places = placed.select(*_PIECE, "bytes_before", "lines_before")
-    inner = lookup(pieces.select(*_PIECE, "blocks"), places, _PIECE, is_stored=True).mapInArrow(_inner_records, _RECORDS)
+    filled = lookup(pieces.select(*_PIECE, "blocks"), places, _PIECE, is_stored=True)
+    inner = filled.mapInArrow(_inner_records, _RECORDS)
     text = F.col("text").cast("string")
     n_lines = F.size("lines") - text.endswith("\n").cast("int")
     records = inner.union(_edge_records(placed)).withColumn("lines", F.split(text, "\n"))

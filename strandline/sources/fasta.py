@@ -40,19 +40,24 @@ def _records(scan: DataFrame, kind: str) -> DataFrame:
     """Records as `<kind>_id`, `sample_id`, `chunk`, `<kind>_name` and `seq`.
 
     Files are named `<sample>.*` or `<sample>_chunk_<n>*`, and an ASSEMBLY_FILE goes by the name of its folder.
-    Headers made by `header_with_id` keep their id. Others need not be unique, so their records are numbered.
+    Headers made by `header_with_id` keep their id. Others need not be unique, so their records are numbered in the
+    order of the files.
     """
     name, (header, seq) = text_files.scanned_file_name(), _header_and_seq()
     stem = F.regexp_replace(name, rf"\..*?(?={text_files.CHUNK_MARK}|$)", "")
     stem = F.when(name == ASSEMBLY_FILE, text_files.scanned_folder_name()).otherwise(stem)
-    records = scan.select(stem.alias("stem"), F.regexp_replace(header, "^>", "").alias("header"), seq)
-    header = F.col("header")
+    records = text_files.stored_scan(scan, F.struct(stem.alias("stem"), name))
+    header = F.regexp_replace(header, "^>", "")
     own_id = F.regexp_extract(header, rf"^{_ID_TAG}(-?\d+)(?: |$)", 1).try_cast("long")
+    record_id = own_id
+    if records.where(own_id.isNull()).count():
+        records = text_files.numbered_rows(records, "place", per_file=False)
+        record_id = F.coalesce(own_id, FIRST_GENERATED_ID + F.col("place"))
     return records.select(
-        F.coalesce(own_id, FIRST_GENERATED_ID + F.monotonically_increasing_id()).alias(f"{kind}_id"),
-        *_keys(F.col("stem")),
+        record_id.alias(f"{kind}_id"),
+        *_keys(F.col("file_name.stem")),
         F.when(own_id.isNull(), header).otherwise(F.regexp_replace(header, r"^\S+ ?", "")).alias(f"{kind}_name"),
-        "seq",
+        seq,
     )
 
 

@@ -149,13 +149,16 @@ def write_fastq(reads: DataFrame, folder: str, stem: Column | None = None, order
 
 def write_fastq_chunks(reads: DataFrame, folder: str) -> None:
     """Write `<sample>_chunk_<n>.fastq.gz` in one part per sample and chunk, in `read_idx` order."""
-    text_files.write_files(reads, folder, text_files.chunk_stem(), SUFFIX, ["read_idx"], record_text(), in_one_part=True)
+    stem = text_files.chunk_stem()
+    text_files.write_files(reads, folder, stem, SUFFIX, ["read_idx"], record_text(), in_one_part=True)
 
 
 def require_compressed(spark: SparkSession, folder: str) -> None:
     """Fail if a `*.fastq.gz` file is not really gzip, which would stop every tool that opens it later."""
-    is_plain = F.substring("content", 1, len(_GZIP_MAGIC)) != F.lit(_GZIP_MAGIC)
-    plain = _files(spark, folder, SUFFIX).where(is_plain).select(_gzip_name())
+    scan = text_files.scan_text(spark, folder, [SUFFIX], lineSep="\n@", **text_files.left_compressed(".gz"))
+    has_magic = F.startswith(F.col("value").cast("binary"), F.lit(_GZIP_MAGIC)).alias("has_magic")
+    pieces = scan.select(_gzip_name(), has_magic, F.monotonically_increasing_id().alias("place"))
+    plain = pieces.groupBy("file_name").agg(F.min_by("has_magic", "place").alias("is_gzip")).where("NOT is_gzip")
     n_plain, example = plain.agg(F.count("*"), F.min("file_name")).first()
     if n_plain:
         raise ValueError(f"{n_plain} files in {folder} are not compressed, such as {example}")

@@ -22,8 +22,14 @@ log = logging.getLogger(__name__)
 CHUNK_MARK = "_chunk_"
 NAME_TAG = "file="
 _EMPTY_KEY = "%00"
-# Files are written for the next tool, and the fastest level of gzip takes a fraction of the time.
-_WRITING = {"maxRecordsPerFile": 0, "zlib.compress.level": "BEST_SPEED"}
+# Files are written for the next tool. The fastest level of gzip takes a fraction of the time, and on a local disk no
+# tool wants the hidden checksum file that Hadoop would put beside each one.
+_WRITING = {
+    "maxRecordsPerFile": 0,
+    "zlib.compress.level": "BEST_SPEED",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 _PATH = "_metadata.file_path"
 
 
@@ -90,6 +96,19 @@ def scan_text(spark: SparkSession, folder: str, suffixes: Sequence[str] = ("",),
     return scan_files(spark, spark.read.format("text").options(**options), folder, suffixes)
 
 
+def cut_at(separator: bytes) -> dict[str, str]:
+    """Options with which Spark's text reader takes any bytes for the end of a line."""
+    return {"lineSep": separator.decode("latin-1"), "encoding": "ISO-8859-1"}
+
+
+def left_compressed(suffix: str) -> dict[str, str]:
+    """Options with which Spark's text reader passes on the bytes of files with that suffix as they are."""
+    setting = "io.compress.passthrough.extension"
+    # The Hadoop client that comes with Spark knows the setting by a longer name.
+    names = setting, f"org.apache.hadoop.shaded.{setting}"
+    return {"io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec"} | dict.fromkeys(names, suffix)
+
+
 def sample_in_name(file_name: Column, delimiter: str = ".") -> Column:
     """The sample of a file: its name up to the first delimiter."""
     stem = F.substring_index(file_name, delimiter, 1)
@@ -111,14 +130,12 @@ def chunk_stem() -> Column:
     return F.concat(sample_stem(), F.lit(CHUNK_MARK), F.col("chunk"))
 
 
-def with_row_position(scan: DataFrame, name: str, per_file: bool = True, file_name: Column | None = None) -> DataFrame:
-    """Number the rows of a file scan from 1 in file order, without shuffling them, and add `file_name`.
+def stored_scan(scan: DataFrame, file_name: Column | None = None) -> DataFrame:
+    """A file scan with its `file_name` and what `numbered_rows` needs.
 
-    Each split is numbered where it is read and then offset by the row counts of the splits before it. Splits change
-    with the number of executors, so the scan is stored once, and both the offsets and the rows come from that copy.
+    Splits change with the number of executors, so the scan is stored once, and all numbers come from that copy.
     """
-    split = ["file_name", "_part", "_start"]
-    rows = materialize(
+    return materialize(
         scan.select(
             "*",
             (scanned_file_name() if file_name is None else file_name).alias("file_name"),
@@ -127,10 +144,21 @@ def with_row_position(scan: DataFrame, name: str, per_file: bool = True, file_na
             F.monotonically_increasing_id().alias("_id"),
         )
     )
+
+
+def numbered_rows(rows: DataFrame, name: str, per_file: bool = True) -> DataFrame:
+    """Number a `stored_scan`. Each split is numbered where it lies, and offset by the rows of the splits before it."""
+    split = ["file_name", "_part", "_start"]
     splits = rows.groupBy(*split).agg(F.max("_id").alias("_last_id"), F.count("*").alias("_n"))
     rows_so_far = F.sum("_n").over(Window.partitionBy(*(["file_name"] if per_file else [])).orderBy(*split))
     shifts = splits.select(*split, (rows_so_far - F.col("_last_id")).alias("_shift"))
-    return lookup(rows, shifts, split).select(*scan.columns, "file_name", (F.col("_id") + F.col("_shift")).alias(name))
+    kept = rows.drop("_part", "_start", "_id").columns
+    return lookup(rows, shifts, split).select(*kept, (F.col("_id") + F.col("_shift")).alias(name))
+
+
+def with_row_position(scan: DataFrame, name: str, per_file: bool = True, file_name: Column | None = None) -> DataFrame:
+    """Number the rows of a file scan from 1 in file order, without shuffling them, and add `file_name`."""
+    return numbered_rows(stored_scan(scan, file_name), name, per_file)
 
 
 def write_files(

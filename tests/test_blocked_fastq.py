@@ -34,7 +34,8 @@ def blocked(text: bytes, size: int) -> bytes:
 def confusing_reads(n: int) -> list[tuple[str, str]]:
     """Reads whose lines look like headers and separators, from empty ones to some longer than many blocks."""
     rng = random.Random(n)
-    return [(random_text(rng, size, "ACgt@+"), random_text(rng, size, "@+")) for size in rng.choices([0, 1, 30, 700], k=n)]
+    sizes = rng.choices([0, 1, 30, 700], k=n)
+    return [(random_text(rng, size, "ACgt@+"), random_text(rng, size, "@+")) for size in sizes]
 
 
 @pytest.mark.parametrize("block_bytes", [37, bgzf.BLOCK_BYTES])
@@ -49,7 +50,7 @@ def test_files_are_plain_gzip_and_come_back_whatever_their_blocks(spark, tmp_pat
 
     (part,) = latest(spark, tmp_path / "out", "fastq").glob("file=deep.fastq.bgz/part-*")
     data, start = part.read_bytes(), 0
-    text = "".join(f"@{name}\n{seq}\n+\n{qual}\n" for sample, *_, name, seq, qual in tuples(expected) if sample == "deep")
+    text = "".join("@{}\n{}\n+\n{}\n".format(*row[3:]) for row in tuples(expected) if row[0] == "deep")
     assert gzip.decompress(data).decode() == text
     while data[start:] != END_MARKER:
         assert data.startswith(bgzf.HEADER, start)
@@ -58,7 +59,8 @@ def test_files_are_plain_gzip_and_come_back_whatever_their_blocks(spark, tmp_pat
 
 def test_many_tasks_read_one_file_as_the_serial_reader_does(spark, tmp_path, small_splits, tiny_limits):
     records = [f"@é{i}\n{seq}\n+\n{qual}\n" for i, (seq, qual) in enumerate(confusing_reads(200))]
-    text = "".join([*records[:90], "@a\r\nAC\r\n+a\r\nII\r\n", "x\nA\n+\nI\n\n\n\n\n", *records[90:], "@cut\nAC\n+\n"]).encode()
+    records.insert(90, "@a\r\nAC\r\n+a\r\nII\r\nx\nA\n+\nI\n\n\n\n\n")
+    text = "".join([*records, "@cut\nAC\n+\n"]).encode()
     (tmp_path / "S.fastq.bgz").write_bytes(blocked(text, 61))
     (tmp_path / "S.fastq.gz").write_bytes(gzip.compress(text))
     assert bgzf.scan_blocks(spark, str(tmp_path), [".bgz"]).select("split").distinct().count() > 10

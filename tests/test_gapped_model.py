@@ -65,7 +65,7 @@ def test_rank_counts_connected_columns():
 def test_unusable_cells_are_gaps_and_unlisted_species_are_zeros(spark, tmp_path):
     files = {
         "one": ["clade\tA_profile\tB_profile\tE_profile", f"{lineage('x')}\t1\tNA\t0", f"{lineage('y')}\t3\t2\t0"],
-        "two": ["clade\tC_profile\tD_profile\tA_profile", f"{lineage('x')}\t2\t1\t1,5", f"{lineage('z')}\t6\t-1", "k__B\t\t1"],
+        "two": ["c\tC_profile\tD_profile\tA_profile", f"{lineage('x')}\t2\t1\t1,5", f"{lineage('z')}\t6\t-1", "k\t\t1"],
     }
     (tmp_path / "in").mkdir()
     for name, lines in files.items():

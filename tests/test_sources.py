@@ -228,3 +228,17 @@ def test_working_tables_go_with_their_block(spark):
         assert all(filesystem.is_file(spark, path) for path in files)
     assert not any(filesystem.is_file(spark, path) for path in files)
     assert filesystem.matching(spark, shared_folder(spark))
+
+
+def test_generated_fasta_ids_do_not_depend_on_the_splits(spark, tmp_path):
+    for sample in "BA":
+        (tmp_path / f"{sample}.fa").write_text("".join(f">c{i}\n{'ACGT' * 20}\n" for i in range(100)))
+    names = [(sample, f"c{i}") for sample in "AB" for i in range(100)]
+    expected = [(number, *name) for number, name in enumerate(names, fasta.FIRST_GENERATED_ID + 1)]
+    for split_bytes in (1 << 27, 1000):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        try:
+            contigs = fasta.read_contigs(spark, str(tmp_path))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert_same_rows(contigs.select("contig_id", "sample_id", "contig_name"), expected)
