@@ -149,7 +149,8 @@ def _distinct_items(benchmark: DataFrame) -> DataFrame:
     """
     copies = benchmark.select("item_id", "text").distinct().groupBy("text")
     pooled = copies.agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_copies"))
-    slots = F.transform(F.filter("tokens", lambda _, index: _is_slot(F.get("codes", index))), lambda token: F.lower(token))
+    filled = F.filter("tokens", lambda _, index: _is_slot(F.get("codes", index)))
+    slots = F.transform(filled, lambda token: F.lower(token))
     read = _templates(pooled.withColumn("written", F.col("text"))).withColumn("slots", slots)
     family = F.xxhash64("codes", F.transform("slots", lambda value: F.array_position("slots", value)))
     described = {"n_tokens": F.size("codes"), "wording": F.xxhash64("codes"), "family": family}
@@ -219,8 +220,9 @@ def _matches(candidates: DataFrame, windows: DataFrame) -> DataFrame:
     if others.isEmpty():
         return anchored
     alignments = anchored.select("doc_id", "is_lowered", "form", "offset").distinct()
-    due = lookup(alignments, others, ["form"], is_stored=True).withColumn("start", F.col("offset") + F.col("item_start"))
-    found = due.withColumn("place", F.struct(*place)).join(candidates.select(F.struct(*place).alias("place"), "values"), "place")
+    due = lookup(alignments, others, ["form"], is_stored=True)
+    due = due.withColumn("start", F.col("offset") + F.col("item_start")).withColumn("place", F.struct(*place))
+    found = due.join(candidates.select(F.struct(*place).alias("place"), "values"), "place")
     return anchored.unionByName(found.drop("place"))
 
 

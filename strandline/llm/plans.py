@@ -11,7 +11,6 @@ from strandline.llm import (
     differencing,
     embeddings,
     language,
-    manifest,
     near_duplicates,
     packing,
     phrases,
@@ -181,14 +180,6 @@ WHERE 100 * coalesce(longer, 0) < 80 * a QUALIFY rank <= 2000
 """
 
 
-def manifest_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List all documents in a Merkle manifest, and check them against it after half have lost their line feeds."""
-    docs = spread(load(spark, sf_dir, "documents"))
-    tampered = docs.where(F.crc32(F.col("doc_id").cast("string")) % 2 == 0)
-    edits = manifest.edits_of(tampered, {"text": F.replace("text", F.lit("\n"))})
-    return manifest.audit(manifest.build_manifest(docs), edits)
-
-
 def balanced_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place the tokens of all documents in near-equal windows of 1,024, with a checksum of each piece's ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)

@@ -63,7 +63,8 @@ class QualityModel(NamedTuple):
 
 def _features(hashes: list[np.ndarray], first: int, end: int) -> np.ndarray:
     """Several kinds of hashes as features in a range."""
-    return first + np.concatenate([scramble(part + np.uint64(kind << 32)) for kind, part in enumerate(hashes)]) % (end - first)
+    mixed = np.concatenate([scramble(part + np.uint64(kind << 32)) for kind, part in enumerate(hashes)])
+    return first + mixed % (end - first)
 
 
 def _binned(measure: np.ndarray) -> np.ndarray:

@@ -119,7 +119,7 @@ def _filled_lines(lines: list[str]) -> list[_Line]:
 def _marker_classes(lines: list[_Line]) -> list[int]:
     """Markers count as speakers only in the transcript's usual shape, which is that of its first marked line.
 
-    A bare `Name:` may as well be a label such as `Note:`, so unknown names in that shape count only if some name recurs.
+    A bare `Name:` may as well be a label such as `Note:`, so unknown names of that shape count only if a name recurs.
     """
     marked = [line for line in lines if line.marker and not line.is_fenced]
     opening = [line for line in marked if line is lines[0] or line.name in _KNOWN] or marked

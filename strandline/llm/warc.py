@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from strandline.llm.batches import BATCH_BYTES, limit_arrow_batches
 from strandline.llm.groups import join_groups
 from strandline.runtime import materialize_as_table, task_count, working_tables
+from strandline.sources.text_files import cut_at, left_compressed
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 16 << 20
@@ -38,15 +39,6 @@ PAGE_URN = "urn:strandline:page:"
 
 _FRAME_MAGIC, _DICTIONARY_FRAME_MAGIC, _SKIPPABLE_MAGIC = 0xFD2FB528, 0x184D2A5D, 0x184D2A50
 _EMPTY_FRAME = struct.pack("<II", _SKIPPABLE_MAGIC, 0)
-# With these options Spark's text reader cuts a file at the frames' magic number, and leaves a `.zst` file compressed.
-_IN_PIECES = {
-    "lineSep": zstandard.FRAME_HEADER.decode("latin-1"),
-    "encoding": "ISO-8859-1",
-    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
-    "io.compress.passthrough.extension": ".zst",
-    # The same setting, as the Hadoop client that comes with Spark spells it.
-    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".zst",
-}
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _BLANK_LINE = b"\r\n\r\n"
@@ -313,7 +305,9 @@ def _decode_files(batches: Iterator[pa.RecordBatch], max_record_bytes: int) -> I
 
 
 def _pieces_of_large_files(spark: SparkSession, folder: str) -> DataFrame:
-    scan = spark.read.options(**_IN_PIECES).text(folder, recursiveFileLookup=True)
+    """Spark's text reader streams a file of any size from any storage, and cuts it at the frames' magic number."""
+    reader = spark.read.options(**cut_at(zstandard.FRAME_HEADER), **left_compressed(".zst"))
+    scan = reader.text(folder, recursiveFileLookup=True)
     pieces = scan.where(F.col("_metadata.file_size") > MAX_LOADED_BYTES).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_size").alias("length"),

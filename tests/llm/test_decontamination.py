@@ -101,7 +101,7 @@ def test_a_shared_opening_flags_nobody_and_is_not_joined_to_its_items(spark, any
 
 def test_random_templates_agree_with_regular_expressions(spark):
     rng, names = random.Random(4), ["Ada", "Ben", "Cleo", "Dov"]
-    templates = [f"{prose(rng, 2)} {{}} {prose(rng, 2)} {{}} {prose(rng, 1)} {{}} {prose(rng, 2)} {{}}" for _ in range(30)]
+    templates = [" ".join(f"{prose(rng, n_words)} {{}}" for n_words in (2, 2, 1, 2)) for _ in range(30)]
     patterns = [text.format(r"([A-Z]\w+)", r"\d+", r"(?!\1)[A-Z]\w+", r"\1") for text in templates]
     items = [text.format("Tom", number, "Ann", "Tom") for text in templates for number in range(20)]
     texts = [
