@@ -11,15 +11,16 @@ those of its own.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.functions.arrays import letters_of, pack, run_offsets, scramble, unpack
+from strandline.functions.arrays import letters_of, offsets_of, pack, run_offsets, scramble, unpack
 from strandline.functions.kmer_index import LOW_HALF, build_index, posting_lists
 from strandline.functions.kmers import Kmers
 from strandline.functions.values import floor_divide
@@ -118,6 +119,7 @@ class CatalogueIndex:
     entries: DataFrame
     directory: DataFrame
     known: KmerFilter | None
+    n_letters: int
     n_shards: int
     n_buckets: int
 
@@ -151,7 +153,25 @@ class CatalogueIndex:
             known = KmerFilter.from_words(spark.read.parquet(f"{folder}/filter"), kmers, n_letters)
         entries = spark.read.schema(_ENTRIES).parquet(f"{folder}/entries")
         directory = spark.read.schema(_DIRECTORY).parquet(f"{folder}/directory")
-        return cls(kmers, entries, directory, known, n_shards, n_buckets)
+        return cls(kmers, entries, directory, known, n_letters, n_shards, n_buckets)
+
+    def narrowed_to(self, seqs: DataFrame) -> "CatalogueIndex":
+        """Leave out what shares no k-mer with a smaller table, so that the rest of the index is never shuffled."""
+        n_letters = letter_count(seqs)
+        if n_letters > self.n_letters or not KmerFilter.is_useful(self.kmers, n_letters):
+            return self
+        wanted = KmerFilter.from_words(KmerFilter.filled_words(seqs, self.kmers, n_letters), self.kmers, n_letters)
+
+        def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                codes, shards = unpack(batch["codes"], np.int64), unpack(batch["shards"], np.int32)
+                kept = wanted.passing_codes(codes)
+                rows = np.searchsorted(kept, offsets_of(pc.binary_length(batch["codes"]).to_numpy()) // codes.itemsize)
+                columns = [batch["bucket"], pack(codes[kept], rows), pack(shards[kept], rows)]
+                yield pa.record_batch(columns, batch.schema.names).filter(np.diff(rows) > 0)
+
+        entries = materialize(self.entries.where(wanted.may_share_kmer()))
+        return replace(self, entries=entries, directory=self.directory.mapInArrow(sift, _DIRECTORY))
 
     def bounds(self, seqs: DataFrame) -> DataFrame:
         """For each `key` of a stored table with `scope` and `seq`, where in the catalogue its distinct k-mers are.

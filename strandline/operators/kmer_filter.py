@@ -11,13 +11,15 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.arrays import Letters, letters_of, scramble
-from strandline.functions.kmers import Kmers, any_in_window
+from strandline.functions.arrays import Letters, letters_of, pack, run_offsets, scramble, unpack
+from strandline.functions.kmers import Kmers, any_in_window, reverse_complement_codes
+from strandline.operators.partials import fold_groups
 
 MAX_WORDS = 1 << 25
+SEGMENTS = 256
 STRETCHES_PER_KMER = 4
 # A large catalogue would hold most stretches of fewer bits by chance, so short k-mers are stored whole.
 MIN_STRETCH_BITS = 36
@@ -33,13 +35,14 @@ def _shape(kmers: Kmers, n_kmers: int) -> tuple[Kmers, int]:
     """The stretches that a filter for so many k-mers holds, and its number of words."""
     length = kmers.k - STRETCHES_PER_KMER + 1
     stretches = replace(kmers, k=length) if length * kmers.bits >= MIN_STRETCH_BITS else kmers
-    return stretches, min(1 << (n_kmers // 4).bit_length(), MAX_WORDS)
+    return stretches, min(max(1 << (n_kmers // 4).bit_length(), SEGMENTS), MAX_WORDS)
 
 
 @dataclass(frozen=True)
 class KmerFilter:
-    """The filter's 64-bit `words` as a broadcast, and the `stretches` that were put into it."""
+    """The filter's 64-bit `words` as a broadcast, and the `stretches` of its `kmers` that were put into it."""
 
+    kmers: Kmers
     stretches: Kmers
     words: Broadcast
 
@@ -49,29 +52,65 @@ class KmerFilter:
         return 100 * n_kmers < len(kmers.alphabet) ** kmers.k
 
     @staticmethod
-    def filled_words(catalogue: DataFrame, kmers: Kmers, n_kmers: int) -> DataFrame:
-        """Each `word` in which the catalogue's `seq` sets any `bits`. There are at most MAX_WORDS."""
+    def filled_words(rows: DataFrame, kmers: Kmers, n_kmers: int) -> DataFrame:
+        """The `words` of each `segment` of a filter for the k-mers in `seq`. They are at most MAX_WORDS in all."""
         stretches, n_words = _shape(kmers, n_kmers)
+        segment_words = n_words // SEGMENTS
 
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                word, bits = _places(stretches.codes(letters_of(batch["seq"])), n_words)
-                yield pa.record_batch({"word": word, "bits": bits})
+                codes = stretches.codes(letters_of(batch["seq"]))
+                segments = (_places(codes, n_words)[0] // segment_words).astype(np.int16)
+                order = np.argsort(segments, kind="stable")
+                runs = run_offsets(segments[order])
+                yield pa.record_batch({"segment": segments[order[runs[:-1]]], "codes": pack(codes[order], runs)})
+
+        def fill(_: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            words = np.zeros(segment_words, np.int64)
+            for batch in batches:
+                word, bits = _places(unpack(batch["codes"], np.int64), n_words)
+                np.bitwise_or.at(words, word % segment_words, bits)
+            yield {"words": [words.tobytes()]}
 
-        placed = catalogue.select("seq").mapInArrow(place, "word long, bits long")
-        return placed.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+        packets = rows.select("seq").mapInArrow(deal, "segment short, codes binary")
+        return fold_groups(packets, ["segment"], fill, "words binary")
 
     @classmethod
     def from_words(cls, filled: DataFrame, kmers: Kmers, n_kmers: int) -> "KmerFilter":
         """Collect and broadcast the table that `filled_words` made for the same k-mers."""
         (stretches, n_words), table = _shape(kmers, n_kmers), filled.toArrow()
-        words = np.zeros(n_words, np.int64)
-        words[table["word"].to_numpy()] = table["bits"].to_numpy()
-        return cls(stretches, filled.sparkSession.sparkContext.broadcast(words))
+        words = np.zeros((SEGMENTS, n_words // SEGMENTS), np.int64)
+        words[table["segment"].to_numpy()] = unpack(table["words"], np.int64).reshape(-1, words.shape[1])
+        return cls(kmers, stretches, filled.sparkSession.sparkContext.broadcast(words.ravel()))
 
-    def may_hold(self, letters: Letters, k: int) -> np.ndarray:
-        """For every start position in the letters, whether the catalogue may hold the `k` letters from there."""
-        codes, _ = self.stretches.windows(letters)
+    def _has_stretch(self, codes: np.ndarray) -> np.ndarray:
         word, bits = _places(codes, len(self.words.value))
-        is_absent = (self.words.value[word] & bits) != bits
-        return ~any_in_window(is_absent, k - self.stretches.k + 1)
+        return (self.words.value[word] & bits) == bits
+
+    def may_hold(self, letters: Letters) -> np.ndarray:
+        """For every start position in the letters, whether the filter may hold the k-mer from there."""
+        is_absent = ~self._has_stretch(self.stretches.windows(letters)[0])
+        return ~any_in_window(is_absent, self.kmers.k - self.stretches.k + 1)
+
+    def passing_codes(self, codes: np.ndarray) -> np.ndarray:
+        """The indexes of the k-mer codes that the filter may hold. Bits above a code's letters are ignored."""
+        passing, length, bits = np.arange(len(codes)), self.stretches.k, self.kmers.bits
+        for skipped in range(self.kmers.k - length + 1):
+            stretches = codes[passing] >> skipped * bits & (1 << length * bits) - 1
+            if self.kmers.both_strands:
+                stretches = np.minimum(stretches, reverse_complement_codes(stretches, length))
+            passing = passing[self._has_stretch(stretches)]
+        return passing
+
+    def may_share_kmer(self) -> Column:
+        """Whether the filter may hold any k-mer of `seq`."""
+
+        @F.arrow_udf("boolean")
+        def passes(seqs: pa.Array) -> pa.Array:
+            distinct = seqs.fill_null("").dictionary_encode()
+            letters = letters_of(distinct.dictionary)
+            texts, _ = self.kmers.codes_by_text(letters, self.may_hold(letters))
+            return pa.array(np.isin(distinct.indices.to_numpy(), texts))
+
+        # Catalyst would otherwise move the test below a repartition that was made to spread its work.
+        return passes.asNondeterministic()("seq")

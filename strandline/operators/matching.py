@@ -13,14 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.arrays import letters_of
 from strandline.functions.kmer_index import build_index
 from strandline.functions.kmers import Kmers
 from strandline.functions.max_score import best_owners
 from strandline.functions.values import content_digest, digest
 from strandline.operators.catalogue_index import CatalogueIndex, letter_count, scoped_codes
 from strandline.operators.joins import lookup
-from strandline.operators.kmer_filter import KmerFilter
 from strandline.operators.partials import fold_past
 from strandline.runtime import fresh_folder, materialize, task_count
 from strandline.sources.versions import new_version, newest_version
@@ -84,7 +82,7 @@ class IndexedMatcher:
 
     def __init__(self, index: CatalogueIndex, scope: str | None = None):
         self._index, self._scope = index, _scope(scope)
-        self._may_match = _may_match(index.kmers, index.known) if index.known else F.isnotnull("seq")
+        self._may_match = index.known.may_share_kmer() if index.known else F.isnotnull("seq")
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Add `match_id` and `n_shared`, as `matcher_for` describes."""
@@ -116,16 +114,19 @@ class IndexedMatcher:
         distinct = candidates.select(self._scope, "seq").distinct()
         dealt = distinct.repartition(task_count(candidates.sparkSession), "scope", "seq")
         seqs = materialize(dealt.withColumn("key", F.monotonically_increasing_id()))
-        n_shards, n_common, floor = self._index.n_shards, F.col("n_common"), F.col("floor")
+        index = self._index.narrowed_to(seqs)
+        n_shards, n_common, floor = index.n_shards, F.col("n_common"), F.col("floor")
         likeliest = F.coalesce(F.array_max("listed")["shard"], F.pmod(F.hash("seq"), F.lit(n_shards)))
-        routes = materialize(seqs.join(self._index.bounds(seqs).hint("merge"), "key").withColumn("shard", likeliest))
-        first = materialize(self._visit(routes.withColumn("floor", F.lit(0).cast("long"))))
+        routes = materialize(seqs.join(index.bounds(seqs).hint("merge"), "key").withColumn("shard", likeliest))
+        first = materialize(_visit(index, routes.withColumn("floor", F.lit(0).cast("long"))))
 
         rivals = F.filter("listed", lambda shard: shard["n"] + n_common >= floor)["shard"]
         rivals = F.when(n_common >= floor, F.sequence(F.lit(0), F.lit(n_shards - 1))).otherwise(rivals)
-        scored = routes.join(first.select("key", F.greatest("n_shared", F.lit(1)).alias("floor")).hint("merge"), "key")
+        scored = routes.join(first.select("key", "n_shared").hint("merge"), "key", "left")
+        scored = scored.withColumn("floor", F.greatest("n_shared", F.lit(1)))
         unsettled = scored.select("key", "scope", "seq", floor, F.array_remove(rivals, F.col("shard")).alias("shard"))
-        second = self._visit(materialize(unsettled.where(F.size("shard") > 0)).withColumn("shard", F.explode("shard")))
+        unsettled = materialize(unsettled.where(F.size("shard") > 0))
+        second = _visit(index, unsettled.withColumn("shard", F.explode("shard")))
 
         best = first.unionByName(second).groupBy("key").agg(
             F.min(F.struct(-F.col("n_shared"), "match_id"))["match_id"].alias("match_id"),
@@ -135,44 +136,31 @@ class IndexedMatcher:
         )
         return best.join(routes.select("key", *digest(F.struct("scope", "seq"))).hint("merge"), "key")
 
-    def _visit(self, visitors: DataFrame) -> DataFrame:
-        """Each visitor's best entry in its `shard`, if that reaches its `floor`. Unvisited shards are not indexed."""
-        kmers = self._index.kmers
-
-        def match_block(shard: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-            index = _index_of(shard, kmers)
-            for batch in batches:
-                yield {"key": batch["key"]} | _best_entries(*index, kmers, batch, batch["floor"].to_numpy())
-
-        n_blocks = F.ceil(F.sum(F.octet_length("seq")) / LETTERS_PER_BLOCK).alias("n_blocks")
-        # A row per shard, that is per million letters or so of the catalogue.
-        demand = materialize(visitors.groupBy("shard").agg(n_blocks))
-        blocks = lookup(visitors.select("shard", "key", "scope", "seq", "floor"), demand, ["shard"], is_stored=True)
-        blocks = blocks.withColumn("block", F.pmod(F.xxhash64("key"), "n_blocks"))
-        shards = self._index.entries.join(demand, "shard")
-        shards = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        return fold_past(shards.drop("n_blocks"), blocks.drop("n_blocks"), ["shard", "block"], match_block, _FOUND)
-
 
 Matcher = BroadcastMatcher | IndexedMatcher
 
 
-def _scope(column: str | None) -> Column:
-    return (F.col(column) if column else F.lit(0)).cast("long").alias("scope")
+def _visit(catalogue: CatalogueIndex, visitors: DataFrame) -> DataFrame:
+    """Each visitor's best entry in its `shard`, if that reaches its `floor`. Unvisited shards stay where they are."""
+    kmers = catalogue.kmers
+
+    def match_block(shard: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        index = _index_of(shard, kmers)
+        for batch in batches:
+            yield {"key": batch["key"]} | _best_entries(*index, kmers, batch, batch["floor"].to_numpy())
 
+    def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
+        return lookup(rows, demand, ["shard"], is_stored=True).select(*rows.columns, block.alias("block"))
 
-def _may_match(kmers: Kmers, known: KmerFilter) -> Column:
-    """Whether any k-mer of `seq` passes the filter."""
+    n_blocks = F.ceil(F.sum(F.octet_length("seq")) / LETTERS_PER_BLOCK).alias("n_blocks")
+    demand = materialize(visitors.groupBy("shard").agg(n_blocks))
+    blocks = in_blocks(visitors.select("shard", "key", "scope", "seq", "floor"), F.pmod(F.xxhash64("key"), "n_blocks"))
+    shards = in_blocks(catalogue.entries, F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return fold_past(shards, blocks, ["shard", "block"], match_block, _FOUND)
 
-    @F.arrow_udf("boolean")
-    def passes(seqs: pa.Array) -> pa.Array:
-        distinct = seqs.fill_null("").dictionary_encode()
-        letters = letters_of(distinct.dictionary)
-        texts, _ = kmers.codes_by_text(letters, known.may_hold(letters, kmers.k))
-        return pa.array(np.isin(distinct.indices.to_numpy(), texts))
 
-    # Catalyst would otherwise move the test below a repartition that was made to spread its work.
-    return passes.asNondeterministic()("seq")
+def _scope(column: str | None) -> Column:
+    return (F.col(column) if column else F.lit(0)).cast("long").alias("scope")
 
 
 def _current_index(entries: DataFrame, kmers: Kmers, folder: str) -> CatalogueIndex:

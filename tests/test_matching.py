@@ -49,7 +49,7 @@ def test_a_crowded_filter_keeps_every_known_kmer_and_few_others(spark, monkeypat
 
     def n_passing(seqs: list) -> int:
         letters = letters_of(pa.array(seqs, pa.string()))
-        return len(kmers.codes_by_text(letters, known.may_hold(letters, kmers.k))[1])
+        return len(kmers.codes_by_text(letters, known.may_hold(letters))[1])
 
     assert n_passing(genes) == n_passing(list(map(brute_force.reverse_complement, genes))) == 125 * 600
     assert n_passing([random_text(rng, 100_020)]) < 1000

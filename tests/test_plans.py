@@ -23,6 +23,7 @@ SIZE_DEPENDENT = """
 ROWS_WITHOUT_DATA = {
     "approx_variant_cardinality": 19,
     "beta_diversity_report": 1,
+    "catalogue_search_effort": 2,
     "forest_feature_importance": 11,
     "forest_unseen_genes": 1,
     "permanova": 1,
