@@ -127,9 +127,9 @@ def test_profiling_again_redoes_only_what_changed(spark, awkward_study, tmp_path
     markers, rows = (stored_rows(awkward_study, table) for table in ("markers", "seq_reads"))
     profile_chunks, redone = profiles.profile_chunks, []
 
-    def recording(chunked, genes):
+    def recording(chunked, genes, **options):
         redone.append(set(tuples(chunked.select("sample_id", "chunk"))))
-        return profile_chunks(chunked, genes)
+        return profile_chunks(chunked, genes, **options)
 
     def check_rerun(chosen: list, genes: list, size: int) -> set:
         tables = {"seq_reads": chosen, "markers": genes}

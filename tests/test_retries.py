@@ -9,7 +9,7 @@ from strandline.jobs import reads
 from strandline.operators import partials
 from strandline.operators.read_quality import usable_reads
 from strandline.plans import functional, profiling, statistics
-from strandline.plans.reads import CLEAN_FASTQ_SQL
+from strandline.plans.reads import BLOCKED_FASTQ_ARCHIVE_SQL, CLEAN_FASTQ_SQL, blocked_fastq_archive
 from strandline.sources import fastq
 from strandline.sources.tables import load
 from tests import brute_force
@@ -44,8 +44,12 @@ def test_fastq_files_hold_every_read_once_and_in_order(spark, study, tmp_path, d
 
 @pytest.mark.parametrize(
     ("plan", "statement"),
-    [(profiling.profile_taxa, profiling.PROFILE_TAXA_SQL), (statistics.bray_curtis, statistics.BRAY_CURTIS_SQL)],
-    ids=["profiles", "distances"],
+    [
+        (profiling.profile_taxa, profiling.PROFILE_TAXA_SQL),
+        (statistics.bray_curtis, statistics.BRAY_CURTIS_SQL),
+        (blocked_fastq_archive, BLOCKED_FASTQ_ARCHIVE_SQL),
+    ],
+    ids=["profiles", "distances", "archive"],
 )
 def test_nothing_is_lost_or_counted_twice(spark, awkward_study, tiny_limits, dying_tasks, plan, statement):
     assert_same_rows(plan(spark, awkward_study), run_sql(awkward_study, statement))
