@@ -10,22 +10,12 @@ from pyspark.sql import functions as F
 
 from strandline.functions.distributions import f_upper_tail, t_two_sided
 from strandline.operators import associations, clustering, distances, diversity, linear_model, ordination, tiles
-from strandline.operators.cohort import STAGE_TITLES, titled_only
+from strandline.operators.cohort import STAGE_TITLES
 from strandline.operators.permanova import pairwise_permanova, permanova
 from strandline.plans import functional, statistics
-from strandline.plans.abundance import species_sql
 from tests import brute_force
 from tests.cohorts import WORKED, WORKED_TITLES, dense, frames, titled_communities
-from tests.support import (
-    ABUNDANCE,
-    assert_same_rows,
-    lineage,
-    manifest_frame,
-    profile_row,
-    run_sql,
-    tuples,
-    write_study,
-)
+from tests.support import assert_same_rows, lineage, profile_row, run_sql, tuples, write_study
 
 
 @pytest.mark.parametrize(
