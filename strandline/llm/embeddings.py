@@ -5,16 +5,18 @@ verifies each against a bounded window of those that follow it (Charikar 2002).
 A window cannot see all of a large group, so links are then counted exactly within each group. Exact copies are pooled
 before all this, so however many there are, they fill one place in a window and are compared once.
 
-A run is the vectors that share their leading signs in a pass. In a dense region runs outgrow the window, and are then
-compared in tiles as well. So every pair in a run is settled, however many other vectors lie between the two.
+A run is the vectors that share their leading signs in a pass. In a dense region runs outgrow the window, because
+planes through the origin seldom cut it. Such a run is sorted again, by fresh planes through its own centre and still
+with a bounded window. The number of these sweeps is doubled until that hardly finds anything new.
 
 Vectors go through the passes rounded to a byte per number. The angle by which that turned each is known, so a pair is
 surely linked, surely not, or so close to the threshold that it is verified on the vectors themselves.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -24,14 +26,17 @@ from pyspark.sql import functions as F
 
 from strandline.functions.arrays import pack, unpack
 from strandline.llm.components import LINKS, connected_components, star_links
-from strandline.llm.groups import deal_tiles, join_groups
+from strandline.llm.groups import deal_tiles, draw, join_groups
 from strandline.operators.ordering import with_row_number
 from strandline.runtime import Store, materialize, working_tables
 
 KEY_BITS = 62
 WINDOWS_PER_BLOCK = 16
 VECTORS_PER_BLOCK = 2048
+# About this many members of a run give its centre. Any point would do; a central one only splits the run more evenly.
+VECTORS_PER_CENTRE = 64
 _ANGLE_MARGIN = 1e-6
+_KEYS = "id long, key long, pass long, length int"
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -56,6 +61,23 @@ def _angles(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1, 1))
 
 
+def _decoded(codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Codes of one length as a matrix with rows of norm 1."""
+    matrix = unpack(codes, np.int8).reshape(len(codes), -1).astype(np.float64)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _signs(points: np.ndarray, *seeds: int) -> np.ndarray:
+    """The side of each of KEY_BITS random planes on which a point lies, as the bits of one number."""
+    planes = np.random.default_rng(seeds).standard_normal((points.shape[1], KEY_BITS))
+    return (points @ planes > 0) @ (1 << np.arange(KEY_BITS))
+
+
+def _centres(samples: pa.Array) -> pa.Array:
+    """The mean of each list of codes, as packed 32-bit floats."""
+    return pa.array([_decoded(codes.values).mean(axis=0, dtype=np.float32).tobytes() for codes in samples], pa.binary())
+
+
 def _rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each vector's `code` of signed bytes, and its `blur`: a bound on the angle between the two."""
     for rows, units in _by_length(batches):
@@ -67,12 +89,18 @@ def _rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class Search:
-    """What counts as a link, and how hard to look: `recall` is the least chance that a linked pair is grouped."""
+    """What counts as a link, and how hard to look.
+
+    `recall` is the least chance that a linked pair shares a run in some pass. Runs that outgrow the `window` are swept
+    with the `crowd_window`, until doubling the sweeps has joined at most `slack` times as many groups as they hold.
+    """
 
     threshold: float = 0.9
     window: int = 256
     recall: float = 0.999
     seed: int = 0
+    crowd_window: int = 512
+    slack: float = 0.1
 
     def n_signs(self, n_vectors: int) -> int:
         """The leading signs that make a run. Evenly spread vectors fill half a window, so few runs outgrow one."""
@@ -86,28 +114,40 @@ class Search:
     def sort_keys(self, batches: Iterator[pa.RecordBatch], n_passes: int) -> Iterator[pa.RecordBatch]:
         """Each vector's concatenated signs in every pass."""
         for rows, units in _by_length(batches):
-            length = units.shape[1]
             for number in range(n_passes):
-                planes = np.random.default_rng([self.seed, number]).standard_normal((length, KEY_BITS))
-                key = (units @ planes > 0) @ (1 << np.arange(KEY_BITS))
-                same = {"pass": np.full(len(key), number), "length": np.full(len(key), length, np.int32)}
-                yield pa.record_batch({"id": rows["id"], "key": key, **same})
-
-    def _close_neighbours(self, units: np.ndarray, widest: float) -> Iterator[tuple[np.ndarray, ...]]:
-        """Both places, and the angle, of the rows that are at most a window and the `widest` angle apart."""
+                same = {"pass": np.full(len(units), number), "length": np.full(len(units), units.shape[1], np.int32)}
+                yield pa.record_batch({"id": rows["id"], "key": _signs(units, self.seed, number), **same})
+
+    def centred_keys(self, batches: Iterator[pa.RecordBatch], sweeps: range) -> Iterator[pa.RecordBatch]:
+        """Each member's concatenated signs as seen from the `centre` of its `run`. A sweep of a run is a new pass."""
+        for batch in batches:
+            origins = batch["pass"].to_numpy() << 32 | batch["length"].to_numpy()
+            for origin in np.unique(origins):
+                rows = batch.filter(origins == origin)
+                offsets = _decoded(rows["code"]) - unpack(rows["centre"], np.float32).reshape(len(rows), -1)
+                for sweep in sweeps:
+                    key, name = _signs(offsets, self.seed, origin >> 32, sweep), rows["run"].to_numpy() ^ sweep
+                    yield pa.record_batch({"id": rows["id"], "key": key, "pass": name, "length": rows["length"]})
+
+    def _close_neighbours(self, units: np.ndarray, known: np.ndarray, widest: float) -> Iterator[tuple]:
+        """Both places, and the angle, of rows of different `known` groups within a window and the `widest` angle."""
         for start in range(0, len(units), self.window):
-            cosines = units[start : start + self.window] @ units[start : start + 2 * self.window].T
-            one, other = np.nonzero(cosines >= math.cos(min(widest, math.pi)))
-            near = (one < other) & (other <= one + self.window)
+            own, ahead = slice(start, start + self.window), slice(start, start + 2 * self.window)
+            cosines = units[own] @ units[ahead].T
+            one, other = np.divmod(np.flatnonzero(cosines >= math.cos(min(widest, math.pi))), cosines.shape[1])
+            near = (one < other) & (other <= one + self.window) & (known[own][one] != known[ahead][other])
             yield start + one[near], start + other[near], _angles(cosines[one[near], other[near]])
 
     def link_neighbours(self, block: pa.Table) -> pa.Table:
-        """Links that connect the surely similar neighbours in a stretch of one pass, and the pairs still in doubt."""
+        """Links that connect the surely similar neighbours in a stretch of one pass, and the pairs still in doubt.
+
+        If the rows have a `root`, those that share it are known to be connected already.
+        """
         block, limit = block.sort_by("rank"), math.acos(self.threshold)
         ids, blur = block["id"].to_numpy(), block["blur"].to_numpy().astype(np.float64)
-        codes = unpack(block["code"].combine_chunks(), np.int8).reshape(len(ids), -1).astype(np.float64)
-        units = codes / np.linalg.norm(codes, axis=1, keepdims=True)
-        one, other, angles = map(np.concatenate, zip(*self._close_neighbours(units, limit + 2 * blur.max())))
+        known = block["root"].to_numpy() if "root" in block.column_names else ids
+        close = self._close_neighbours(_decoded(block["code"]), known, limit + 2 * blur.max())
+        one, other, angles = map(np.concatenate, zip(*close))
         doubt = blur[one] + blur[other]
         is_sure = angles + doubt <= limit
         moved, roots = (column.to_numpy() for column in star_links(one[is_sure], other[is_sure]).columns)
@@ -123,14 +163,6 @@ class Search:
             cosines = (units * _unit_rows(rows["partner"])).sum(axis=1)
             yield rows.select(["id", "component"]).filter(cosines >= self.threshold)
 
-    def link_components(self, tile: pa.Table) -> pa.Table:
-        """Links that connect the components of the similar pairs of a tile."""
-        units, block, probe = _unit_rows(tile["vector"]), tile["block"].to_numpy(), tile["probe"].to_numpy()
-        left, right = (block == tile["left"][0].as_py()) & probe, block == tile["right"][0].as_py()
-        ones, others = (tile["component"].to_numpy()[side] for side in (left, right))
-        one, other = np.nonzero((units[left] @ units[right].T >= self.threshold) & (ones[:, None] != others))
-        return pa.Table.from_batches([star_links(ones[one], others[other])])
-
     def count_links(self, tile: pa.Table) -> pa.Table:
         """How many links each vector has among the pairs of a tile, where a partner counts with all its copies."""
         units, block, probe = _unit_rows(tile["vector"]), tile["block"].to_numpy(), tile["probe"].to_numpy()
@@ -152,12 +184,11 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     return vectors.withColumn("digest", F.struct(*[F.xxhash64(F.lit(half), "vector") for half in range(2)]))
 
 
-def _neighbour_links(vectors: DataFrame, keys: DataFrame, search: Search, store: Store) -> DataFrame:
+def _neighbour_links(vectors: DataFrame, codes: DataFrame, keys: DataFrame, search: Search, store: Store) -> DataFrame:
     ranked = with_row_number(keys, "rank", ["pass", "length"], ["key", "id"])
     # The first window of each block also ends the block before it, so no neighbours are parted.
     size = WINDOWS_PER_BLOCK * search.window
     blocks = F.sequence(F.expr(f"greatest(rank - {search.window}, 0) div {size}"), F.expr(f"rank div {size}"))
-    codes = vectors.mapInArrow(_rounded, "id long, code binary, blur float")
     placed = ranked.select("id", "pass", "length", "rank", F.explode(blocks).alias("block")).join(codes, "id")
     stretches = placed.groupBy("pass", "length", "block")
     found = store(stretches.applyInArrow(lambda block: search.link_neighbours(block), f"{LINKS}, is_sure boolean"))
@@ -167,36 +198,59 @@ def _neighbour_links(vectors: DataFrame, keys: DataFrame, search: Search, store:
     return found.where("is_sure").drop("is_sure").unionByName(doubtful.mapInArrow(search.verify, LINKS))
 
 
-def _merge_in_runs(vectors: DataFrame, runs: DataFrame, stars: DataFrame, search: Search, store: Store) -> DataFrame:
-    """Unite the components in `stars` that have a link within a run (`group`, `id`) too long for a window.
+def _rooted(rows: DataFrame, stars: DataFrame) -> DataFrame:
+    """Add `root`, the smallest id that each `id` is known to reach."""
+    return rows.join(stars, "id", "left").select(*rows.columns, F.coalesce("component", "id").alias("root"))
 
-    The members of a run's largest component need not meet each other, so a crowd of near copies costs linear work.
-    """
-    sizes = runs.groupBy("group").agg(F.count("*").alias("n_rows"))
-    long_runs = store(sizes.where(F.col("n_rows") > search.window + 1))
+
+def _crowds(runs: DataFrame, codes: DataFrame, stars: DataFrame, window: int, store: Store) -> DataFrame | None:
+    """The members of each `run` that outgrows the window and is not yet one group, with its `size` and `centre`."""
+    long_runs = store(runs.groupBy("run").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > window + 1))
     if long_runs.isEmpty():
-        return stars
-    crowded = join_groups(runs, long_runs, "group", "id").join(stars, "id", "left")
-    members = store(crowded.withColumn("component", F.coalesce("component", "id")))
-    parts = members.groupBy("group", "component").count()
-    largest = parts.groupBy("group").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"), F.sum("count").alias("n_rows")
-    )
-    probe, load = F.col("component") != F.col("largest"), F.lit(1 / VECTORS_PER_BLOCK)
-    marked = join_groups(members, store(largest), "group", "id").withColumns({"probe": probe, "load": load})
-    tiles = deal_tiles(marked.drop("largest"), store).join(vectors, "id").groupBy("group", "left", "right")
-    links = tiles.applyInArrow(lambda tile: search.link_components(tile), LINKS)
-    return connected_components(stars.unionByName(links), store)
+        return None
+    members = store(_rooted(join_groups(runs, long_runs.withColumn("size", F.col("n_rows")), "run", "id"), stars))
+    divided = members.groupBy("run").agg((F.min("root") < F.max("root")).alias("is_divided")).where("is_divided")
+    drawn = members.where(draw("centre", "id") * F.col("size") < VECTORS_PER_CENTRE).join(divided, "run", "semi")
+    samples = drawn.join(codes, "id").groupBy("run", "size").agg(F.sort_array(F.collect_list("code")).alias("codes"))
+    centre = F.arrow_udf(_centres, "binary")("codes").alias("centre")
+    centres = store(samples.select("run", F.col("size").alias("n_rows"), centre))
+    if centres.isEmpty():
+        return None
+    return store(join_groups(members.drop("root").join(codes.drop("blur"), "id"), centres, "run", "id"))
+
+
+def _sweep(
+    vectors: DataFrame, codes: DataFrame, crowds: DataFrame, stars: DataFrame, search: Search, store: Store
+) -> DataFrame:
+    """Extend `stars` by the links within crowded runs.
+
+    Each sweep finds about the same share of the links that are still missing. So if the later half of the sweeps adds a
+    tenth to what was found, about a hundredth is left, however small that share is.
+    """
+    widened, n_joined = replace(search, window=search.crowd_window), stars.count()
+    crowded_ids = store(crowds.select("id").distinct())
+    for step in itertools.count():
+        keys = store(crowds.mapInArrow(partial(search.centred_keys, sweeps=range(1 << step, 2 << step)), _KEYS))
+        links = _neighbour_links(vectors, _rooted(codes, stars), keys, widened, store)
+        stars = connected_components(stars.unionByName(links), store)
+        n_new = stars.count() - n_joined
+        n_joined += n_new
+        # A shorter run was seen whole.
+        crowds = crowds.where(F.col("size") > widened.window + 1)
+        groups = stars.join(crowded_ids, "id", "semi").select("component").distinct()
+        if not n_new or crowds.isEmpty() or n_new <= search.slack * groups.count():
+            return stars
 
 
 def _components(vectors: DataFrame, search: Search, store: Store) -> DataFrame:
     n_vectors = vectors.count()
-    sort_keys = partial(search.sort_keys, n_passes=search.n_passes(n_vectors))
-    keys = store(vectors.mapInArrow(sort_keys, "id long, key long, pass long, length int"))
-    stars = connected_components(_neighbour_links(vectors, keys, search, store), store)
+    keys = store(vectors.mapInArrow(partial(search.sort_keys, n_passes=search.n_passes(n_vectors)), _KEYS))
+    codes = store(vectors.mapInArrow(_rounded, "id long, code binary, blur float"))
+    stars = connected_components(_neighbour_links(vectors, codes, keys, search, store), store)
     signs = F.shiftright("key", KEY_BITS - search.n_signs(n_vectors))
-    runs = keys.select("id", F.xxhash64("pass", "length", signs).alias("group"))
-    return _merge_in_runs(vectors, runs, stars, search, store)
+    runs = keys.select("id", "pass", "length", F.xxhash64("pass", "length", signs).alias("run"))
+    crowds = _crowds(runs, codes, stars, search.window, store)
+    return stars if crowds is None else _sweep(vectors, codes, crowds, stars, search, store)
 
 
 def _dot(one: Column | str, other: Column | str) -> Column:

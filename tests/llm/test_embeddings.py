@@ -3,8 +3,9 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
-from strandline.llm import plans
+from strandline.llm import embeddings, plans
 from strandline.llm.embeddings import Search, similar_vector_groups
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 from tests.support import assert_same_rows, stored_rows, tuples
@@ -53,6 +54,29 @@ def test_pairs_in_a_dense_region_keep_their_links(spark, any_limits):
     assert_same_rows(found, all_pairs(ids, vectors))
 
 
+def test_a_region_of_many_windows_is_swept_until_few_links_are_left(spark):
+    # Strangers have a cosine of about 0.7, partners just over 0.9, and no window sees a hundredth of the region.
+    planes = np.linalg.qr(np.random.default_rng(5).normal(size=(1500, 127, 2)))[0]
+    own = np.vstack([planes[..., 0], 0.668 * planes[..., 0] + math.sqrt(1 - 0.668**2) * planes[..., 1]])
+    vectors = np.column_stack([np.full(len(own), math.sqrt(0.7)), math.sqrt(0.3) * own])
+    linked = {row for row in all_pairs(list(range(3000)), vectors) if row[1]}
+    groups = similar_vector_groups(table(spark, enumerate(vectors.tolist())), Search(window=4, crowd_window=8))
+    found = set(tuples(groups.where("n_links > 0")))
+    assert found <= linked and len(found) >= 0.95 * len(linked)
+
+
+def test_planes_through_the_centre_halve_a_tight_region():
+    vectors = 1 + 0.2 * np.random.default_rng(6).normal(size=(2000, 32))
+    (coded,) = embeddings._rounded([pa.record_batch({"id": np.arange(2000), "vector": vectors.tolist()})])
+    centre = embeddings._centres(pa.ListArray.from_arrays([0, 2000], coded["code"]))[0]
+    run = {"pass": np.zeros(2000, int), "length": np.full(2000, 32, np.int32), "run": np.full(2000, 77)}
+    members = pa.record_batch({"id": coded["id"], "code": coded["code"], "centre": pa.repeat(centre, 2000), **run})
+    first, second = Search().centred_keys([members], range(2, 4))
+    shares = (first["key"].to_numpy()[:, None] >> np.arange(embeddings.KEY_BITS) & 1).mean(axis=0)
+    assert np.abs(shares - 0.5).max() < 0.05
+    assert first["pass"][0] != second["pass"][0] and first["key"] != second["key"]
+
+
 def test_rounding_never_decides_a_link(spark):
     # Sparse vectors with one large number lose most by rounding. Each pair has a length of its own.
     rng, rows, expected = np.random.default_rng(3), [], []
