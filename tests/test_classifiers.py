@@ -9,11 +9,11 @@ import pytest
 
 from strandline.jobs import variants as jobs
 from strandline.operators import classifiers, splits
-from strandline.operators.classifiers import VariantModel
-from strandline.operators.forests import ForestSettings
+from strandline.operators.classifiers import FeatureSpace, VariantModel
+from strandline.operators.forests import BinaryGrove, Forest, ForestSettings, Grove
 from strandline.operators.variants import FEATURE_SETS
 from strandline.plans import variants
-from strandline.sources.models import load_model
+from strandline.sources.models import load_model, save_model
 from strandline.sources.tables import table_path
 from tests.support import (
     CARCINOMA,
@@ -115,6 +115,22 @@ def test_every_row_is_bootstrapped_up_to_the_bound(spark):
     assert spread(40_000) < 0.005 and 0.01 < spread(400) < 0.05
 
 
+def test_binary_groves_split_as_gini_trees_do_and_both_kinds_are_saved(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    features = rng.integers(0, 9, (900, 3))
+    labels = (features.sum(axis=1) + rng.normal(0, 2, 900) > 15).astype(int)
+    rows = spark.createDataFrame(list(zip(features.tolist(), labels.tolist())), "features array<long>, label int")
+    scores = {}
+    # A third class without any row leaves the Gini impurity as it is.
+    for kind, n_classes in ((BinaryGrove, 2), (Grove, 3)):
+        grown = Forest.grow(rows, ForestSettings(max_depth=1), n_classes, grove_sizes=[30])
+        save_model(spark, VariantModel(FeatureSpace(list("xyz")), grown), f"{tmp_path}/{n_classes}")
+        forest = load_model(spark, f"{tmp_path}/{n_classes}").forest
+        assert isinstance(forest.groves[0], kind)
+        scores[kind] = np.array(tuples(forest.with_votes(rows).select(forest.probability(0), forest.probability(1))))
+    assert scores[BinaryGrove] == pytest.approx(scores[Grove]) and scores[Grove].std() > 0.05
+
+
 def test_comparison_writes_models_that_give_the_same_scores(spark, study, tmp_path):
     source = table_path(study, "variant_summary")
     summary = {row.model_name: row for row in jobs.compare_classifiers(spark, source, str(tmp_path)).collect()}
