@@ -4,6 +4,9 @@ A window's minimiser is the smallest hash among its short word runs, so equal wi
 Neighbouring windows mostly share theirs and travel to its bucket as one string, which moves each word about three
 times instead of once per window. A bucket sorts its windows and compares them word by word: no hash ever decides
 that two are equal.
+
+The more buckets there are, the less a slab sends to each. Packets are therefore compressed with a shared dictionary,
+which keeps small ones nearly as dense as large ones.
 """
 
 import math
@@ -28,6 +31,10 @@ WORDS_PER_BUCKET = 400_000
 # A word run that one slab holds this often is avoided as a minimiser.
 COMMON_IN_SLAB = 16
 MAX_COMMON_RUNS = 1 << 16
+# The packets' dictionary, and the excerpts that it learns from. It bears only on the size of the shuffle.
+DICTIONARY_BYTES = 1 << 16
+N_EXCERPTS = 1000
+EXCERPT_CHARS = 2000
 
 _AVOIDED = np.uint64(1 << 63)
 _SPANS = "doc_id long, start int, stop int"
@@ -110,22 +117,38 @@ def _count_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
         yield pa.record_batch({"run": run, "n": np.append(len(word_hashes), counts[common])})
 
 
-def _packets(buckets: np.ndarray, rows: pa.RecordBatch) -> pa.RecordBatch:
+def _dictionary_for(texts: DataFrame) -> bytes:
+    """A Zstandard dictionary, which is empty if there is too little text to learn from."""
+    rows = texts.where(F.col("text") != "").select(F.left("text", F.lit(EXCERPT_CHARS)).cast("binary"))
+    excerpts = [b" ".join(bytes(row[0]).split()) + b"\n" for row in rows.head(N_EXCERPTS)]
+    if sum(map(len, excerpts)) < DICTIONARY_BYTES:
+        return b""
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, excerpts, k=200, d=8, f=16).as_bytes()
+    except zstandard.ZstdError:
+        return b""
+
+
+def _loaded(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
+    return zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+
+
+def _packets(buckets: np.ndarray, rows: pa.RecordBatch, dictionary: bytes = b"") -> pa.RecordBatch:
     """One packet per run of equal buckets, from rows that are either strings or spans."""
     bounds = run_offsets(buckets).astype(np.int32)
     n_packets = len(bounds) - 1
     lists = {name: pa.ListArray.from_arrays(bounds, rows[name]) for name in rows.schema.names}
     packed = [None] * n_packets
     if "text" in lists:
-        compressor = zstandard.ZstdCompressor(level=3)
+        compressor = zstandard.ZstdCompressor(level=3, dict_data=_loaded(dictionary), write_dict_id=False)
         packed = [compressor.compress(lines.as_buffer()) for lines in pc.binary_join(lists["text"], "\n")]
     stop = lists.get("stop", pa.nulls(n_packets, pa.list_(pa.int32())))
     columns = [buckets[bounds[:-1]], lists["doc_id"], lists["start"], stop, pa.array(packed, pa.binary())]
     return pa.record_batch(columns, ["bucket", "doc_id", "start", "stop", "packed"])
 
 
-def _unpacked(packets: pa.RecordBatch) -> pa.RecordBatch:
-    decompressor = zstandard.ZstdDecompressor()
+def _unpacked(packets: pa.RecordBatch, dictionary: bytes) -> pa.RecordBatch:
+    decompressor = zstandard.ZstdDecompressor(dict_data=_loaded(dictionary))
     lines = pa.array(map(decompressor.decompress, packets["packed"].to_pylist()), pa.binary()).view(pa.string())
     text = pc.split_pattern(lines, "\n").flatten()
     return pa.record_batch({"doc_id": packets["doc_id"].flatten(), "start": packets["start"].flatten(), "text": text})
@@ -140,6 +163,7 @@ class _Partitioning:
     n_buckets: int
     words_per_bucket: int
     common_runs: np.ndarray
+    dictionary: bytes
 
     @classmethod
     def of(cls, texts: DataFrame, width: int, words_per_bucket: int) -> "_Partitioning":
@@ -148,7 +172,7 @@ class _Partitioning:
         totals = counts.groupBy("run").agg(F.sum("n").alias("n"))
         top = dict(totals.orderBy(F.desc("n"), "run").limit(MAX_COMMON_RUNS + 1).collect())
         n_buckets = max(math.ceil(top.pop(None, 0) / words_per_bucket), 1)
-        return cls(width, run_width, n_buckets, words_per_bucket, np.array(list(top), np.uint64))
+        return cls(width, run_width, n_buckets, words_per_bucket, np.array(list(top), np.uint64), _dictionary_for(texts))
 
     def _bucket(self, keys: np.ndarray) -> np.ndarray:
         return (scramble(keys) % np.uint64(self.n_buckets)).astype(np.int32)
@@ -171,7 +195,7 @@ class _Partitioning:
             first, n_words = windows.stretches(~repeated, minimisers)
             buckets = self._bucket(minimisers[first])
             order = np.argsort(buckets, kind="stable")
-            yield _packets(buckets[order], windows.strings(first[order], n_words[order]))
+            yield _packets(buckets[order], windows.strings(first[order], n_words[order]), self.dictionary)
 
     def resolve(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The repeated spans of one bucket. An overfull bucket is reduced to its distinct windows as it arrives."""
@@ -181,7 +205,7 @@ class _Partitioning:
             known = batch.filter(batch["packed"].is_null())
             yield pa.record_batch({name: known[name].flatten() for name in ("doc_id", "start", "stop")})
             for slab in slices(batch.filter(batch["packed"].is_valid()), column="packed"):
-                held.append(_unpacked(slab))
+                held.append(_unpacked(slab, self.dictionary))
                 n_strings += held[-1].num_rows
                 if n_strings > limit:
                     windows = self._windows_of(held)
@@ -235,7 +259,7 @@ def remove_repeated_passages(
 
     A null text counts as empty, and a text shorter than a window loses nothing. Rows with a null id are compared
     with nothing. Rows that share an id are one document: they do not remove each other and lose the same places.
-    Other columns are ignored, and an empty table gives no rows.
+    A very long text is read whole, in one task's memory. Other columns are ignored, and an empty table gives no rows.
     """
     if window_words < 2:
         raise ValueError("a window needs at least two words")

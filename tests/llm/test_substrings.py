@@ -2,6 +2,7 @@
 
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,21 @@ def test_a_text_longer_than_a_slab(spark):
     assert_same_rows(cleaned.select("doc_id", "n_removed"), [(1, 0), (2, 25)])
 
 
+def test_the_dictionary_keeps_small_packets_dense_and_changes_no_result(spark):
+    rng = random.Random(1)
+    shared = prose(rng, 40)
+    rows = [(doc_id, f"{prose(rng, 250)} {shared}") for doc_id in range(300)]
+    docs = documents(spark, rows)
+    slab = pa.record_batch({"doc_id": [row[0] for row in rows], "text": [row[1] for row in rows]})
+    primed = substrings._Partitioning.of(docs, 20, words_per_bucket=30)
+
+    def n_bytes(partitioning) -> int:
+        return sum(packets["packed"].nbytes for packets in partitioning.scatter([slab]))
+
+    assert n_bytes(primed) < 0.9 * n_bytes(replace(primed, dictionary=b""))
+    assert_same_rows(remove_repeated_passages(docs, 20, 3000).drop("removed"), scan_all_windows(rows, 20))
+
+
 def test_equal_hashes_never_decide(monkeypatch):
     monkeypatch.setattr(substrings, "hash_runs", lambda _, starts, __: np.zeros(len(starts), np.uint64))
     windows = substrings._Windows(pa.array(["a b c a b", "x b c"]), np.array([5, 1]), np.zeros(2, int), 2)
