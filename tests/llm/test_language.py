@@ -29,6 +29,22 @@ def test_one_update_by_hand():
     assert rule.weights(state) == pytest.approx(np.array([[-0.1, 0.1], [0, 0], [0, 0]]))
 
 
+def test_sparse_updates_equal_the_dense_leader_of_the_whole_history():
+    rng, rule = np.random.default_rng(0), Ftrl(alpha=0.5, beta=1, l1=0.3, l2=0.2)
+    rows, labels = rng.random((80, 12)) * (rng.random((80, 12)) < 0.3), rng.integers(3, size=80)
+    gradients, history = [], [np.zeros((12, 3))]
+    for row, label in zip(rows, labels):
+        odds = np.exp(row @ history[-1])
+        gradients.append(np.outer(row, odds / odds.sum() - np.eye(3)[label]))
+        pulls = np.diff(np.sqrt(np.cumsum(np.square(gradients), axis=0)), axis=0, prepend=0) / rule.alpha
+        slope = (gradients - pulls * history).sum(axis=0)
+        curvature = rule.beta / rule.alpha + pulls.sum(axis=0) + rule.l2
+        history.append(-np.sign(slope) * np.maximum(np.abs(slope) - rule.l1, 0) / curvature)
+    state = np.zeros((2, 12, 3))
+    rule.learn(state, [(np.flatnonzero(row), row[row > 0], label) for row, label in zip(rows, labels)])
+    assert rule.weights(state) == pytest.approx(history[-1]) and 0 < np.count_nonzero(history[-1]) < 36
+
+
 def test_scores_are_calibrated_where_languages_overlap(spark):
     model = fit_language_model(labelled(spark, 0, 9000, 3)[0], max_examples=6000)
     held_out, names = labelled(spark, 1, 3000, 3)

@@ -11,7 +11,7 @@ import zstandard
 
 from strandline.llm import plans, warc
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, run_sql, stored_rows, tuples
 
 CHUNKED = b"4\r\na\r\nb\r\nA;name=value\r\n0123456789\r\n0\r\nExpires: never\r\n\r\n"
 
@@ -150,3 +150,13 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_plan_matches_sql(spark, study):
     assert_same_rows(plans.warc_round_trip(spark, study), run_sql(study, plans.WARC_ROUND_TRIP_SQL))
+
+
+def test_plan_equals_a_walk_over_the_pages(spark, study):
+    firsts, expected = {}, []
+    for page in sorted(stored_rows(study, "pages"), key=lambda page: page["page_id"]):
+        payload = (page["html"] or "").encode()
+        first = firsts.setdefault(payload, page["page_id"])
+        kind = ("revisit", first) if len(payload) >= 100 and first != page["page_id"] else ("response", None)
+        expected.append((page["page_id"], len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    assert_same_rows(plans.warc_round_trip(spark, study), expected)
