@@ -172,7 +172,8 @@ class _Partitioning:
         totals = counts.groupBy("run").agg(F.sum("n").alias("n"))
         top = dict(totals.orderBy(F.desc("n"), "run").limit(MAX_COMMON_RUNS + 1).collect())
         n_buckets = max(math.ceil(top.pop(None, 0) / words_per_bucket), 1)
-        return cls(width, run_width, n_buckets, words_per_bucket, np.array(list(top), np.uint64), _dictionary_for(texts))
+        common_runs = np.array(list(top), np.uint64)
+        return cls(width, run_width, n_buckets, words_per_bucket, common_runs, _dictionary_for(texts))
 
     def _bucket(self, keys: np.ndarray) -> np.ndarray:
         return (scramble(keys) % np.uint64(self.n_buckets)).astype(np.int32)
