@@ -26,6 +26,7 @@ JOBS = (
     reads.split_reads,
     reads.archive_reads,
     profiles.profile_taxa,
+    profiles.profile_species,
     profiles.merge_profiles,
     profiles.build_matrix,
     profiles.import_matrices,
@@ -45,6 +46,7 @@ JOBS = (
     functional.assemble_contigs,
     functional.predict_proteins,
     functional.annotate_proteins,
+    functional.find_domains,
     functional.annotate_assemblies,
     functional.find_species_functions,
     functional.quantify_functions,

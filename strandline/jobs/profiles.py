@@ -7,7 +7,8 @@ from strandline.functions.values import content_digest
 from strandline.operators.abundance import abundance_matrix, sample_profiles
 from strandline.operators.chunks import CHUNK, READS_PER_CHUNK, assign_chunks
 from strandline.operators.joins import lookup
-from strandline.operators.taxonomy import profile_chunks
+from strandline.operators.marker_evidence import Evidence, marker_specificity, supported_profile
+from strandline.operators.taxonomy import marker_matcher, profile_chunks
 from strandline.runtime import materialize
 from strandline.sources import matrices, profiles
 from strandline.sources.tables import read_table, store
@@ -54,6 +55,21 @@ def profile_taxa(
     return matched.dropna(subset=["clade_name"]).drop("basis")
 
 
+def profile_species(
+    spark: SparkSession, reads: str, markers: str, out: str, evidence: Evidence = Evidence(), index_folder: str = ""
+) -> DataFrame:
+    """Profile each sample by the species that several of their own markers support.
+
+    Writes the `specificity` of every marker, and the `species` of every sample with the evidence for each. With an
+    `index_folder`, the markers are indexed there once for all runs that name it.
+    """
+    genes, seqs = read_table(spark, "markers", markers), read_table(spark, "seq_reads", reads)
+    hits = marker_matcher(genes, index_folder=index_folder).hits(seqs.select("sample_id", "seq"))
+    with new_version(spark, out) as folder:
+        specificity = store(marker_specificity(genes), f"{folder}/specificity")
+        return store(supported_profile(hits, specificity, ["sample_id"], evidence), f"{folder}/species")
+
+
 def merge_profiles(spark: SparkSession, chunk_profiles: str, out: str) -> DataFrame:
     """Average each sample's chunk profiles.
 

@@ -49,19 +49,19 @@ def _best_entries(index: dict, ids: np.ndarray, kmers: Kmers, seqs: pa.RecordBat
 class BroadcastMatcher:
     """Matches against an index of the whole catalogue, without a shuffle."""
 
-    def __init__(self, catalogue: DataFrame, kmers: Kmers):
-        entries = catalogue.select("match_id", "seq").toArrow()
+    def __init__(self, catalogue: DataFrame, kmers: Kmers, min_shared: int = 1):
+        entries, self._min_shared = catalogue.select("match_id", "seq").toArrow(), min_shared
         self._kmers, self._shipped = kmers, catalogue.sparkSession.sparkContext.broadcast(_index_of(entries, kmers))
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Add `match_id` and `n_shared`, as `matcher_for` describes."""
-        shipped, kmers = self._shipped, self._kmers
+        shipped, kmers, floor = self._shipped, self._kmers, self._min_shared
 
         @F.arrow_udf("match_id long, n_shared long")
         def best_match(seqs: pa.Array) -> pa.Array:
             distinct = seqs.fill_null("").dictionary_encode()
             batch = pa.record_batch({"seq": distinct.dictionary})
-            best = pa.record_batch(_best_entries(*shipped.value, kmers, batch, np.zeros(len(batch), np.int64)))
+            best = pa.record_batch(_best_entries(*shipped.value, kmers, batch, np.full(len(batch), floor)))
             return best.select(["match_id", "n_shared"]).to_struct_array().take(distinct.indices)
 
         # Catalyst would otherwise match once more for a filter on the result.
@@ -80,8 +80,8 @@ class IndexedMatcher:
     its k-mers. It then takes the score that it found there to just those shards whose bound reaches it.
     """
 
-    def __init__(self, index: CatalogueIndex, scope: str | None = None):
-        self._index, self._scope = index, _scope(scope)
+    def __init__(self, index: CatalogueIndex, scope: str | None = None, min_shared: int = 1):
+        self._index, self._scope, self._min_shared = index, _scope(scope), F.lit(min_shared).cast("long")
         self._may_match = index.known.may_share_kmer() if index.known else F.isnotnull("seq")
 
     def match(self, rows: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ class IndexedMatcher:
         )
 
     def _with_winners(self, rows: DataFrame, candidates: DataFrame, how: str) -> DataFrame:
-        winners = self._winners(candidates).select(*_DIGEST, "match_id", "n_shared")
+        winners = self._winners(candidates).where("n_shared > 0").select(*_DIGEST, "match_id", "n_shared")
         matched = lookup(rows.select("*", *digest(F.struct(self._scope, "seq"))), winners, _DIGEST, how)
         return matched.select(*rows.columns, "match_id", "n_shared")
 
@@ -117,13 +117,14 @@ class IndexedMatcher:
         index = self._index.narrowed_to(seqs)
         n_shards, n_common, floor = index.n_shards, F.col("n_common"), F.col("floor")
         likeliest = F.coalesce(F.array_max("listed")["shard"], F.pmod(F.hash("seq"), F.lit(n_shards)))
-        routes = materialize(seqs.join(index.bounds(seqs).hint("merge"), "key").withColumn("shard", likeliest))
-        first = materialize(_visit(index, routes.withColumn("floor", F.lit(0).cast("long"))))
+        hopeful = index.bounds(seqs).where(F.zeroifnull(F.array_max("listed")["n"]) + n_common >= self._min_shared)
+        routes = materialize(seqs.join(hopeful.hint("merge"), "key").withColumn("shard", likeliest))
+        first = materialize(_visit(index, routes.withColumn("floor", self._min_shared)))
 
         rivals = F.filter("listed", lambda shard: shard["n"] + n_common >= floor)["shard"]
         rivals = F.when(n_common >= floor, F.sequence(F.lit(0), F.lit(n_shards - 1))).otherwise(rivals)
         scored = routes.join(first.select("key", "n_shared").hint("merge"), "key", "left")
-        scored = scored.withColumn("floor", F.greatest("n_shared", F.lit(1)))
+        scored = scored.withColumn("floor", F.greatest("n_shared", self._min_shared))
         unsettled = scored.select("key", "scope", "seq", floor, F.array_remove(rivals, F.col("shard")).alias("shard"))
         unsettled = materialize(unsettled.where(F.size("shard") > 0))
         second = _visit(index, unsettled.withColumn("shard", F.explode("shard")))
@@ -175,18 +176,27 @@ def _current_index(entries: DataFrame, kmers: Kmers, folder: str) -> CatalogueIn
 
 
 def matcher_for(
-    catalogue: DataFrame, id_column: str, kmers: Kmers, index_folder: str = "", scope: str | None = None
+    catalogue: DataFrame,
+    id_column: str,
+    kmers: Kmers,
+    index_folder: str = "",
+    scope: str | None = None,
+    min_shared: int = 1,
 ) -> Matcher:
     """Prepare a catalogue once for any number of calls to `match(rows)` or `hits(rows)`.
 
     They add `match_id` and `n_shared` to rows that have a `seq`. Without a shared k-mer these are null and 0. If
     `scope` names a column of small numbers in both tables, a row is matched only with the entries that have its number.
     An index in `index_folder` is kept for later runs, and is made anew when the catalogue has changed.
+    Fewer k-mers than `min_shared` count as none, and shards and entries that cannot have so many are skipped.
     """
+    if min_shared < 1:
+        raise ValueError(f"a match takes at least one shared k-mer, not {min_shared}")
     entries = catalogue.select(F.col(id_column).cast("long").alias("match_id"), _scope(scope), "seq")
     entries = entries.where(F.length("seq") >= kmers.k).dropna()
     if not index_folder and not scope and letter_count(entries) <= MAX_BROADCAST_LETTERS:
-        return BroadcastMatcher(entries, kmers)
+        return BroadcastMatcher(entries, kmers, min_shared)
     if index_folder:
-        return IndexedMatcher(_current_index(entries, kmers, index_folder), scope)
-    return IndexedMatcher(CatalogueIndex.build(entries, kmers, fresh_folder(entries.sparkSession, "index")), scope)
+        return IndexedMatcher(_current_index(entries, kmers, index_folder), scope, min_shared)
+    index = CatalogueIndex.build(entries, kmers, fresh_folder(entries.sparkSession, "index"))
+    return IndexedMatcher(index, scope, min_shared)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.jobs import functional as jobs
-from strandline.operators import annotation, assembly, genes
+from strandline.operators import annotation, assembly, domains, genes
 from strandline.runtime import concurrently, fresh_folder
 from strandline.sources.tables import load, table_path
 
@@ -119,6 +119,42 @@ SELECT protein_id, proteins.sample_id, chunk, ortholog_id, coalesce(n_shared, 0)
 FROM proteins LEFT JOIN matches USING (protein_id)"""
 
 
+def protein_domains(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every ortholog that each protein holds and where, so that a fused gene keeps all its functions."""
+    return domains.protein_domains(load(spark, sf_dir, "proteins"), load(spark, sf_dir, "orthologs"))
+
+
+PROTEIN_DOMAINS_SQL = f"""WITH RECURSIVE unmasked AS (
+    SELECT protein_id, 1 AS domain_no, ortholog_id, pos, kmer
+    FROM (SELECT *, unnest(range(1, length(seq) - 3)) AS pos FROM proteins)
+    JOIN {_peptides_sql("orthologs", "ortholog_id")} ON kmer = upper(substr(seq, pos, 5))
+    UNION ALL
+    SELECT protein_id, domain_no + 1, ortholog_id, pos, kmer FROM (
+        SELECT *, dense_rank() OVER (PARTITION BY protein_id ORDER BY -n_shared, ortholog_id) AS place
+        FROM (SELECT *, count(DISTINCT kmer) OVER (PARTITION BY protein_id, ortholog_id) AS n_shared FROM unmasked)
+        WHERE n_shared >= 15)
+    QUALIFY min(place) OVER (PARTITION BY protein_id ORDER BY pos RANGE BETWEEN 4 PRECEDING AND 4 FOLLOWING) > 1),
+candidates AS (
+    SELECT protein_id, domain_no, ortholog_id, count(DISTINCT kmer) AS n_shared,
+           min(pos) AS start_pos, max(pos) + 4 AS end_pos
+    FROM unmasked GROUP BY ALL HAVING n_shared >= 15)
+SELECT protein_id, sample_id, domain_no, ortholog_id, function_name, n_shared, start_pos, end_pos
+FROM candidates JOIN proteins USING (protein_id) JOIN orthologs USING (ortholog_id)
+QUALIFY row_number() OVER (PARTITION BY protein_id, domain_no ORDER BY -n_shared, ortholog_id) = 1"""
+
+
+def fused_functions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The functions that lie next to each other in one protein, which hints that they work together."""
+    return domains.fused_functions(protein_domains(spark, sf_dir))
+
+
+FUSED_FUNCTIONS_SQL = f"""WITH pairs AS (
+    SELECT *, lead(function_name) OVER along AS next_function FROM ({PROTEIN_DOMAINS_SQL})
+    WINDOW along AS (PARTITION BY protein_id ORDER BY start_pos + end_pos, domain_no))
+SELECT function_name, next_function, count(DISTINCT protein_id) AS n_proteins, count(DISTINCT sample_id) AS n_samples
+FROM pairs WHERE function_name <> next_function GROUP BY ALL"""
+
+
 def _ortholog_counts(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     orthologs = load(spark, sf_dir, "orthologs")
     return annotation.ortholog_counts(annotation.match_orthologs(load(spark, sf_dir, "proteins"), orthologs)), orthologs

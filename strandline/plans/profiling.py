@@ -106,6 +106,39 @@ def profile_taxa(spark: SparkSession, sf_dir: str) -> DataFrame:
 PROFILE_TAXA_SQL = f"WITH {_hits_sql('seq_reads')} SELECT * FROM profiled"
 
 
+def supported_species_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each sample's species by the trimmed depth of their own markers, so that one stray gene makes no species."""
+    out, index = fresh_folder(spark, "species"), fresh_folder(spark, "marker-index")
+    return profiles.profile_species(spark, *_reads_and_markers(sf_dir), out, index_folder=index)
+
+
+_MARKER_SPECIFICITY = f"""WITH owned AS (
+    SELECT DISTINCT marker_id, kmer, count(DISTINCT clade_name) OVER (PARTITION BY kmer) AS n_clades
+    FROM {_kmers_sql("markers", "marker_id, clade_name")})
+SELECT marker_id, clade_name, length(seq) AS n_bases, count(kmer) AS n_kmers,
+       count(*) FILTER (n_clades > 1) AS n_foreign, 1 - n_foreign / nullif(n_kmers, 0) AS specificity
+FROM markers LEFT JOIN owned USING (marker_id) GROUP BY 1, 2, 3"""
+SUPPORTED_SPECIES_PROFILE_SQL = f"""WITH {_hits_sql("seq_reads")},
+judged AS (SELECT *, n_kmers > 0 AND 5 * n_foreign <= n_kmers AS is_specific FROM ({_MARKER_SPECIFICITY})),
+grid AS (
+    SELECT sample_id, clade_name, is_specific, n_bases, coalesce(n, 0) AS n
+    FROM (SELECT DISTINCT sample_id, clade_name FROM hits) JOIN judged USING (clade_name)
+    LEFT JOIN (SELECT sample_id, marker_id, count(*) AS n FROM hits GROUP BY ALL) USING (sample_id, marker_id)),
+species AS (
+    SELECT sample_id, clade_name, count(*) FILTER (is_specific) AS n_markers,
+           count(*) FILTER (is_specific AND n > 0) AS n_markers_hit, sum(if(is_specific, n, 0))::BIGINT AS n_reads,
+           sum(if(is_specific, 0, n))::BIGINT AS n_ambiguous,
+           list_sort(list(n / n_bases) FILTER (is_specific)) AS depths
+    FROM grid GROUP BY 1, 2),
+measured AS (
+    SELECT * EXCLUDE (depths), coalesce(list_avg(depths[n_markers // 5 + 1:n_markers - n_markers // 5]), 0) AS depth,
+           depth > 0 AND 2 * n_markers_hit >= n_markers AS is_supported
+    FROM species)
+SELECT *, if(is_supported, 100 * depth / sum(depth) FILTER (is_supported) OVER (PARTITION BY sample_id), 0)
+    AS relative_abundance
+FROM measured"""
+
+
 def stream_species_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sample's species profile, after all its reads have arrived as a stream."""
     return stream_species(spark, *_reads_and_markers(sf_dir), fresh_folder(spark, "species-stream"))

@@ -103,6 +103,15 @@ def test_the_postings_of_a_common_domain_are_searched_and_not_read(spark, tmp_pa
     assert effort.n_visited < effort.n_postings / 10
 
 
+def test_a_least_score_keeps_unrelated_proteins_out_of_the_shards(spark, tmp_path):
+    rng, kmers = random.Random(5), Kmers.of_protein(5)
+    entries, unrelated = ([random_text(rng, 300, RESIDUES) for _ in range(n)] for n in (400, 150))
+    catalogue, proteins = numbered(spark, entries), numbered(spark, entries[:50] + unrelated)
+    matchers = [matcher_for(catalogue, "id", kmers, str(tmp_path), min_shared=least) for least in (1, 20)]
+    lenient, strict = (matcher.effort(proteins).first() for matcher in matchers)
+    assert strict.n_shard_visits == 50 < lenient.n_shard_visits / 10
+
+
 def test_an_index_is_reused_until_its_catalogue_changes(spark, tmp_path):
     rng, folder, kmers = random.Random(4), str(tmp_path), Kmers.of_dna(21)
     genes = [random_text(rng, 50) for _ in range(3)]
