@@ -8,7 +8,7 @@ from strandline import cli
 from strandline.llm import decontamination, embeddings, language, near_duplicates, packing, quality, secret_scan, warc
 from strandline.llm.collocations import Ranking, rank_collocations
 from strandline.llm.differencing import Windows, pack_windows, padded_windows
-from strandline.llm.manifest import FIELDS, Shape, build_manifest, differences, proofs
+from strandline.llm.manifest import FIELDS, Shape, amend, build_manifest, differences, proofs, verify
 from strandline.llm.phrases import Mining, frequent_phrases
 from strandline.llm.substrings import WINDOW_WORDS, remove_repeated_passages
 from strandline.llm.transcripts import fit_role_model, format_transcripts
@@ -123,6 +123,18 @@ def export_proofs(spark: SparkSession, manifest: str, out: str) -> None:
     _publish(proofs(_read(spark, manifest)), out)
 
 
+def verify_documents(
+    spark: SparkSession, docs: str, proof_table: str, root: str, out: str, fields: Sequence[str] = FIELDS
+) -> None:
+    """Check any part of a corpus against a trusted root, with exported proofs in place of the manifest."""
+    _publish(verify(_read(spark, docs), _read(spark, proof_table), root, fields), out)
+
+
+def amend_manifest(spark: SparkSession, manifest: str, edits: str, out: str) -> None:
+    """Apply a table of `leaf` and `new_leaf` as one version, and write the nodes that it copies with its root."""
+    _publish(amend(_read(spark, manifest), _read(spark, edits)), out)
+
+
 def compare_with_manifest(
     spark: SparkSession, docs: str, manifest: str, out: str, fields: Sequence[str] = FIELDS
 ) -> None:
@@ -146,6 +158,8 @@ JOBS = (
     mine_collocations,
     write_manifest,
     export_proofs,
+    verify_documents,
+    amend_manifest,
     compare_with_manifest,
 )
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.values import floor_divide
+from strandline.operators.joins import with_totals
 from strandline.operators.ordering import Ordering
 from strandline.runtime import Store, materialize_as_table, working_tables
 
@@ -27,6 +28,7 @@ ROWS_PER_RANKING_BLOCK = 256
 _PATH = "array<struct<in_crown: boolean, level: int, index: long, left: string, right: string>>"
 _NODES = "array<struct<in_crown: boolean, level: int, index: long, digest: string>>"
 _BLOCK = ["tree", "block"]
+_DIGEST_LENGTH = 64
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,11 @@ def _parent(step: Column, child: Column) -> Column:
     return F.sha2(F.concat(step["left"], child, step["right"]), 256)
 
 
+def _parents(children: Column, arity: Column) -> Column:
+    firsts = F.sequence(F.lit(1), F.size(children), arity)
+    return F.transform(firsts, lambda first: F.sha2(F.array_join(F.slice(children, first, arity), ""), 256))
+
+
 def _numbered(nodes: DataFrame, store: Store) -> DataFrame:
     """Add each node's `index` in its `tree`, by `member` and then `digest`, and the tree's `width`."""
     nodes = store(nodes)
@@ -74,9 +81,7 @@ def _grow(nodes: DataFrame, shape: Shape, in_crown: bool, store: Store) -> list[
     arity, size, tiers = shape.arity, shape.block_size, []
 
     def with_parents(levels: Column, span: Column) -> Column:
-        children = F.element_at(levels, -1)
-        firsts = F.sequence(F.lit(1), F.size(children), F.lit(arity))
-        parents = F.transform(firsts, lambda first: F.sha2(F.array_join(F.slice(children, first, arity), ""), 256))
+        parents = _parents(F.element_at(levels, -1), F.lit(arity))
         return F.when(F.col("width") > span, F.array_append(levels, parents)).otherwise(levels)
 
     nodes, spans = _numbered(nodes, store), F.lit([arity**height for height in range(shape.block_height)])
@@ -179,6 +184,10 @@ def _leaf_blocks(manifest: DataFrame) -> DataFrame:
     return manifest.where("level = 0 AND NOT in_crown")
 
 
+def _leaves(manifest: DataFrame) -> DataFrame:
+    return _leaf_blocks(manifest).select(*_BLOCK, F.posexplode(F.col("levels")[0]).alias("slot", "leaf"))
+
+
 def nodes(manifest: DataFrame) -> DataFrame:
     """Every node once: its `source` (null in the crown), `in_crown`, `level`, `index` and `digest`."""
     levels = manifest.select("*", F.posexplode("levels").alias("height", "nodes")).drop("levels", "members", "above")
@@ -204,6 +213,23 @@ def siblings(proof: Column | str) -> Column:
     return F.array_join(F.transform(proof, lambda step: F.concat(step["left"], step["right"])), "")
 
 
+def verify(docs: DataFrame, given: DataFrame, root: str, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Check any part of a corpus against a trusted `root`, with the `proofs` that were `given` and no manifest.
+
+    Returns each distinct document's `doc_id`, `leaf`, `n_rows` and whether it is `verified`: whether some proof leads
+    from its leaf to the root. Proofs are not trusted. Their siblings must be whole digests, or a listed text that
+    quotes a digest could pass for its parent. Null fields and texts of any length are hashed as in the manifest,
+    a null or missing proof verifies nothing, other columns are ignored, and an empty table gives no rows.
+    """
+    whole_digests = rf"\A(?:[0-9a-f]{{{_DIGEST_LENGTH}}})*\z"
+    is_sound = F.forall("proof", lambda step: step["left"].rlike(whole_digests) & step["right"].rlike(whole_digests))
+    proven = given.where(is_sound & (fold("leaf", "proof") == root)).select("leaf", F.lit(True).alias("verified"))
+    present = docs.groupBy("doc_id", leaf_digest(fields).alias("leaf")).agg(F.count("*").alias("n_rows"))
+    return present.join(proven.distinct().hint("merge"), "leaf", "left").select(
+        *present.columns, F.isnotnull("verified").alias("verified")
+    )
+
+
 def edits_of(docs: DataFrame, changes: Mapping[str, Column], fields: Sequence[str] = FIELDS) -> DataFrame:
     """The `leaf` of each document, and its `new_leaf` once the named fields have the given values."""
     return docs.select(leaf_digest(fields).alias("leaf"), leaf_digest(fields, changes).alias("new_leaf"))
@@ -230,8 +256,7 @@ def fork(manifest: DataFrame, edits: DataFrame) -> DataFrame:
     An edit that changes nothing, or that names no leaf of the manifest, makes no version. Repeated edits count once,
     and each of a repeated document's leaves gets a version of its own.
     """
-    blocks = _leaf_blocks(manifest)
-    leaves = blocks.select(*_BLOCK, F.posexplode(F.col("levels")[0]).alias("slot", "leaf"))
+    blocks, leaves = _leaf_blocks(manifest), _leaves(manifest)
     changes = materialize_as_table(edits.select("leaf", "new_leaf")).where("leaf != new_leaf").distinct()
     touched, slot = leaves.join(changes.hint("merge"), "leaf"), F.col("slot")
     new_leaf = F.array(F.struct(*_place(F.lit(0), slot), F.col("new_leaf").alias("digest")))
@@ -247,6 +272,56 @@ def fork(manifest: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def _with_new_bottom(levels: Column, changed: Column) -> Column:
+    """A block's levels once the map `changed` has replaced some of its bottom slots. Shared nodes are null."""
+    bottom = F.transform(levels[0], lambda digest, slot: F.coalesce(changed[slot], digest))
+    regrown = F.aggregate(
+        F.slice(levels, 2, F.size(levels)),
+        F.array(bottom),
+        lambda grown, _: F.array_append(grown, _parents(F.element_at(grown, -1), F.col("arity"))),
+    )
+    return F.zip_with(regrown, levels, lambda new, old: F.zip_with(new, old, lambda a, b: F.when(a != b, a)))
+
+
+def _slots_above(copies: DataFrame) -> DataFrame:
+    """The slot that the new top of each copied block takes in the block above it."""
+    step = F.col("above")[0]
+    index = step["index"] * F.col("arity") + floor_divide(F.length(step["left"]), _DIGEST_LENGTH)
+    return copies.where(F.size("above") > 0).select(
+        _tree_of(F.when(~step["in_crown"], F.col("tree.source"))),
+        floor_divide(index, F.col("size")).alias("block"),
+        (index % F.col("size")).cast("int").alias("slot"),
+        F.element_at("levels", -1)[0].alias("digest"),
+        step["in_crown"].alias("in_crown"),
+        (step["level"] - 1).alias("level"),
+    )
+
+
+def amend(manifest: DataFrame, edits: DataFrame) -> DataFrame:
+    """One version of the tree with all `edits` (`leaf`, `new_leaf`) in it, as after a redaction of many documents.
+
+    Returns the nodes that it copies, laid out as by `nodes`, each with the version's `new_root`. It shares all others
+    with the manifest. Edits meet block by block, so a common ancestor is copied once and no text is read.
+
+    An edit that changes nothing, holds a null or names no leaf is ignored, and without others there are no rows.
+    Of several edits of one leaf the lowest `new_leaf` counts, and it replaces every copy of a repeated document.
+    """
+    changes = materialize_as_table(edits.select("leaf", "new_leaf")).where("leaf != new_leaf")
+    lowest = changes.groupBy("leaf").agg(F.min("new_leaf").alias("digest"))
+    edited = _leaves(manifest).join(lowest.hint("merge"), "leaf").drop("leaf")
+    changed, copies = edited.withColumns({"in_crown": F.lit(False), "level": F.lit(0)}), manifest.limit(0)
+    # Tiers are as few as the logarithm of the corpus.
+    for in_crown, level in sorted(manifest.select("in_crown", "level").distinct().collect()):
+        in_tier = (F.col("in_crown") == in_crown) & (F.col("level") == level)
+        slots = F.map_from_entries(F.collect_list(F.struct("slot", "digest"))).alias("changed")
+        touched = manifest.where(in_tier).join(changed.where(in_tier).groupBy(_BLOCK).agg(slots).hint("merge"), _BLOCK)
+        copied = touched.withColumn("levels", _with_new_bottom(F.col("levels"), F.col("changed"))).drop("changed")
+        copies = copies.unionByName(materialize_as_table(copied))
+        changed = _slots_above(copies)
+    new_root = copies.where(F.size("above") == 0).agg(F.max(F.element_at("levels", -1)[0]).alias("new_root"))
+    return with_totals(nodes(copies).dropna(subset=["digest"]), new_root)
+
+
 def audit(manifest: DataFrame, edits: DataFrame) -> DataFrame:
     """Check every listed document, as the `edits` leave it, against the root with the siblings that were listed.
 

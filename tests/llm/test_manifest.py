@@ -7,7 +7,19 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from strandline.llm.manifest import Shape, audit, build_manifest, differences, edits_of, fork, nodes
+from strandline.llm.manifest import (
+    Shape,
+    amend,
+    audit,
+    build_manifest,
+    differences,
+    edits_of,
+    fold,
+    fork,
+    nodes,
+    proofs,
+    verify,
+)
 from tests.llm.corpus import documents
 from tests.support import assert_same_rows
 
@@ -116,6 +128,39 @@ def test_a_version_copies_exactly_the_nodes_that_change(spark):
         assert copied == dict(rebuilt.items() - shared.items())
 
 
+@pytest.mark.parametrize("rows", [odd_rows(), [(4, "a\nb", None, None, None)], []], ids=["odd", "lone", "empty"])
+def test_one_version_with_all_edits_equals_a_rebuilt_tree(spark, rows):
+    docs = documents(spark, rows, METADATA)
+    listed, rebuilt = (
+        all_nodes({source: [digest(*row) for row in own] for source, own in by_source(rows).items()})
+        for digest in (leaf, tampered_leaf)
+    )
+    expected = [(*place, digest, [*rebuilt.values()][-1]) for place, digest in rebuilt.items() - listed.items()]
+    idle = [("unlisted", "x"), (None, "x"), *[(leaf(*row), None) for row in rows[:9]]]
+    higher = [(leaf(*row), "g") for row in rows if leaf(*row) != tampered_leaf(*row)]
+    edits = tamper(docs).union(spark.createDataFrame(idle + higher, "leaf string, new_leaf string"))
+    assert bool(expected) == bool(rows)
+    assert_same_rows(amend(build_manifest(docs, shape=Shape(3, 2)), edits), expected)
+
+
+def test_proofs_verify_listed_documents_and_no_forgery(spark):
+    # The forgery is made up for the test. A listed text quotes its leaf, and a false proof takes that for its parent.
+    forged = (9, "forged", "a", "en", 6)
+    rows = [(1, leaf(*forged), "a", "en", 64), (2, None, "a", None, None), (None, "x" * 1_000_000, None, "en", 0)]
+    given, root = proofs(build_manifest(documents(spark, rows, METADATA))), audited(rows)[0][3]
+    false_proof = [(False, 0, 0, "1:11:a2:en2:6464:", ""), *given.where("doc_id = 1").first().proof]
+    given = given.select("leaf", "proof")
+    false = spark.createDataFrame([(leaf(*forged), false_proof), (leaf(*forged), None)], given.schema.toNullable())
+    assert false.where(fold("leaf", "proof") == root).count() == 1
+
+    strangers = [forged, (2, "", "a", None, None)]
+    received = documents(spark, [*rows, *rows, *strangers], METADATA)
+    expected = [(row[0], leaf(*row), 1 + (row in rows), row in rows) for row in rows + strangers]
+    assert_same_rows(verify(received, given.union(given).union(false), root), expected)
+    assert verify(received, given, sha("another corpus")).where("verified").isEmpty()
+    assert verify(received.limit(0), given, root).isEmpty()
+
+
 def test_differences_name_what_happened_to_each_document(spark):
     rows = [(i, f"text {i}", "site", "en", 6) for i in range(6)]
     manifest = build_manifest(documents(spark, rows, METADATA))
