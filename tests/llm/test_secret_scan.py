@@ -6,8 +6,10 @@ import re
 import string
 import uuid
 
+import zstandard
+
 from strandline.llm import plans
-from strandline.llm.secret_scan import REDACTED, find_secrets, redact_secrets
+from strandline.llm.secret_scan import REDACTED, find_secrets, identifier_dictionary, redact_secrets
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, random_text, stored_rows, tuples
 
@@ -117,3 +119,25 @@ def test_plan_digests_the_known_forms(spark, study):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()))
     assert_same_rows(plans.secret_spans(spark, study).drop("spans"), expected)
+
+
+def test_novelty_equals_two_plain_compressions(spark):
+    rng = random.Random(7)
+    keys = [random_text(rng, rng.randrange(20, 45), string.ascii_letters + string.digits) + "!" for _ in range(40)]
+    names = ["defaultServiceAccount!", "GatewayClientSettings2!", "replaceWithYourPassword1!"]
+    texts = [CODE.format(line=f'signing_key = "{value}"') for value in keys + names]
+    docs, expected = documents(spark, enumerate(texts)), []
+    primer = zstandard.ZstdCompressionDict(identifier_dictionary(docs), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    primer.precompute_compress(level=19)
+
+    def size(text: str) -> int:
+        return len(zstandard.ZstdCompressor(19, primer, write_content_size=False).compress(text.encode()))
+
+    for doc_id, (text, value) in enumerate(zip(texts, keys + names)):
+        before, after = text.split(value)
+        # The only other long run of mixed characters might be a secret too, so it is no part of the context.
+        context = (after + before).replace("quarterly_ledger_v2", "")
+        novelty = (size(context + value) - size(context)) / len(value)
+        expected += [(doc_id, "novel", len(before), len(before + value), novelty)] * (novelty >= 0.8)
+    assert [row[0] for row in expected] == list(range(len(keys)))
+    assert_same_rows(find_secrets(docs).selectExpr("doc_id", "inline(secrets)"), expected)
