@@ -94,7 +94,7 @@ def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a file scan. Inputs that already keep half the cores busy are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     n_busy = scan.rdd.getNumPartitions()
-    if cores / 2 < n_busy <= 2 * cores and len(scan.inputFiles()) < n_busy:
+    if cores / 2 < n_busy <= 2 * cores and 0 < len(scan.inputFiles()) < n_busy:
         # A Parquet file is split by size, but a split in which no row group lies is empty.
         n_busy = scan.select(F.spark_partition_id()).distinct().count()
     return scan if n_busy > cores / 2 else scan.repartition(cores)

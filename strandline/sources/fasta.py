@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.sources import filesystem, text_files
@@ -46,11 +46,12 @@ def _records(scan: DataFrame, kind: str) -> DataFrame:
     name, (header, seq) = text_files.scanned_file_name(), _header_and_seq()
     stem = F.regexp_replace(name, rf"\..*?(?={text_files.CHUNK_MARK}|$)", "")
     stem = F.when(name == ASSEMBLY_FILE, text_files.scanned_folder_name()).otherwise(stem)
-    records = text_files.stored_scan(scan, F.struct(stem.alias("stem"), name))
     header = F.regexp_replace(header, "^>", "")
     own_id = F.regexp_extract(header, rf"^{_ID_TAG}(-?\d+)(?: |$)", 1).try_cast("long")
-    record_id = own_id
-    if records.where(own_id.isNull()).count():
+    record_id, seen = own_id, Observation()
+    watched = scan.observe(seen, F.bool_or(own_id.isNull()).alias("lacks_ids"))
+    records = text_files.stored_scan(watched, F.struct(stem.alias("stem"), name))
+    if seen.get["lacks_ids"]:
         records = text_files.numbered_rows(records, "place", per_file=False)
         record_id = F.coalesce(own_id, FIRST_GENERATED_ID + F.col("place"))
     return records.select(
