@@ -141,3 +141,19 @@ def test_novelty_equals_two_plain_compressions(spark):
         expected += [(doc_id, "novel", len(before), len(before + value), novelty)] * (novelty >= 0.8)
     assert [row[0] for row in expected] == list(range(len(keys)))
     assert_same_rows(find_secrets(docs).selectExpr("doc_id", "inline(secrets)"), expected)
+
+
+def test_plan_counts_and_digests_hand_worked_rows(spark, tmp_path):
+    cases = {
+        None: (0, 0, 0, ""),
+        "": (0, 0, 0, ""),
+        f"token=abcde AKIA{'Z' * 15} {'f' * 23} secret\t=abcdef": (0, 0, 0, ""),
+        f"😀 PassWD' : '{'f' * 24}'": (1, 0, 1, "assign:13:37,hex:13:37"),
+        f"ApiKey=AKIA{'0' * 24}": (1, 1, 1, "assign:7:35,access:7:35,hex:11:35"),
+    }
+    documents(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+    assert_same_rows(plans.secret_spans(spark, str(tmp_path)), expected)
