@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.llm.batches import limit_arrow_batches, slabs
+from strandline.llm.batches import slabs
+from strandline.runtime import limit_arrow_batches
 
 ROLES = ("system", "user", "assistant", "tool")
 # The names under which chat logs and instruction sets commonly list each role.

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.functions.arrays import letters_of, offsets_of, pack, run_offsets, scramble, unpack
+from strandline.functions.arrays import in_steps, letters_of, offsets_of, pack, run_offsets, scramble, unpack
 from strandline.functions.kmer_index import LOW_HALF, build_index, posting_lists
 from strandline.functions.kmers import Kmers
 from strandline.functions.values import floor_divide
@@ -33,6 +33,8 @@ LETTERS_PER_SHARD = 2_000_000
 KMERS_PER_BUCKET = 1_000_000
 # A bucket is copied to as many tasks as it takes to keep the lookups of each below this.
 LOOKUPS_PER_TASK = 8_000_000
+# The k-mers of so many letters are dealt at once, which fills the packets of many buckets in bounded memory.
+LETTERS_PER_DEAL = 1 << 19
 MAX_LISTED_SHARDS = 16
 EVERYWHERE = (1 << 31) - 1
 
@@ -70,7 +72,7 @@ def _dealt_kmers(rows: DataFrame, tag: str, kmers: Kmers, n_buckets: int) -> Dat
     """The distinct pairs of a k-mer and its row's `tag` in each batch of rows, as packets."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_steps(batches, LETTERS_PER_DEAL):
             texts, codes = scoped_codes(batch, kmers)
             pairs = pa.table({"code": codes, "tag": batch[tag].to_numpy()[texts]})
             distinct = pairs.group_by(["code", "tag"], use_threads=False).aggregate([])
