@@ -20,7 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.functions.arrays import in_steps, letters_of, offsets_of, pack, run_offsets, scramble, unpack
+from strandline.functions.arrays import (
+    in_steps,
+    letters_of,
+    map_distinct,
+    offsets_of,
+    pack,
+    run_offsets,
+    scramble,
+    unpack,
+)
 from strandline.functions.kmer_index import LOW_HALF, build_index, posting_lists
 from strandline.functions.kmers import Kmers
 from strandline.functions.values import floor_divide
@@ -96,14 +105,17 @@ def _list_shards(_: dict, batches: Iterator[pa.RecordBatch], max_listed: int) ->
 def _in_shards(catalogue: DataFrame, kmers: Kmers) -> tuple[DataFrame, int, int]:
     """The distinct entries with their `shard`, and the numbers of their letters and of the shards."""
 
-    @F.arrow_udf("long")
-    def family(seqs: pa.Array) -> pa.Array:
-        """The least hash of a sequence's k-mers, which similar sequences are likely to share."""
+    def least_hash(seqs: pa.Array) -> pa.Array:
         texts, codes = kmers.codes_by_text(letters_of(seqs))
         least = np.full(len(seqs), np.iinfo(np.int64).max)
         np.minimum.at(least, texts, scramble(codes).view(np.int64))
         return pa.array(least)
 
+    @F.arrow_udf("long")
+    def family(seqs: pa.Array) -> pa.Array:
+        """The least hash of a sequence's k-mers, which similar sequences are likely to share."""
+        return map_distinct(least_hash, seqs)
+
     distinct = catalogue.groupBy("scope", F.upper("seq").alias("seq")).agg(F.min("match_id").alias("match_id"))
     entries = materialize(distinct.withColumn("family", family("seq")))
     n_letters, length = letter_count(entries), F.octet_length("seq")

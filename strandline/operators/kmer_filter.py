@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.arrays import Letters, letters_of, pack, run_offsets, scramble, unpack
+from strandline.functions.arrays import Letters, in_steps, letters_of, map_distinct, pack, run_offsets, scramble, unpack
 from strandline.functions.kmers import Kmers, any_in_window, reverse_complement_codes
 from strandline.operators.partials import fold_groups
 
@@ -59,7 +59,7 @@ class KmerFilter:
         segment_words = n_words // SEGMENTS
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_steps(batches):
                 codes = stretches.codes(letters_of(batch["seq"]))
                 segments = (_places(codes, n_words)[0] // segment_words).astype(np.int16)
                 order = np.argsort(segments, kind="stable")
@@ -104,15 +104,17 @@ class KmerFilter:
             passing = passing[self._has_stretch(stretches)]
         return passing
 
+    def _may_share(self, seqs: pa.Array) -> pa.Array:
+        letters = letters_of(seqs)
+        texts, _ = self.kmers.codes_by_text(letters, self.may_hold(letters))
+        return pa.array(np.bincount(texts, minlength=len(seqs)) > 0)
+
     def may_share_kmer(self) -> Column:
         """Whether the filter may hold any k-mer of `seq`."""
 
         @F.arrow_udf("boolean")
         def passes(seqs: pa.Array) -> pa.Array:
-            distinct = seqs.fill_null("").dictionary_encode()
-            letters = letters_of(distinct.dictionary)
-            texts, _ = self.kmers.codes_by_text(letters, self.may_hold(letters))
-            return pa.array(np.isin(distinct.indices.to_numpy(), texts))
+            return map_distinct(self._may_share, seqs)
 
         # Catalyst would otherwise move the test below a repartition that was made to spread its work.
         return passes.asNondeterministic()("seq")

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strandline.functions.arrays import in_steps
 from strandline.functions.kmer_index import build_index
 from strandline.functions.kmers import Kmers
 from strandline.functions.max_score import best_owners
@@ -147,7 +148,7 @@ def _visit(catalogue: CatalogueIndex, visitors: DataFrame) -> DataFrame:
 
     def match_block(shard: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         index = _index_of(shard, kmers)
-        for batch in batches:
+        for batch in in_steps(batches):
             yield {"key": batch["key"]} | _best_entries(*index, kmers, batch, batch["floor"].to_numpy())
 
     def in_blocks(rows: DataFrame, block: Column) -> DataFrame:

@@ -1,12 +1,47 @@
 """A task's working memory does not grow with the rows that it is given. All sequences are made up for the tests."""
 
+import random
+import tracemalloc
+from collections.abc import Callable
+
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from strandline.functions.kmers import Kmers
+from strandline.operators.kmer_filter import KmerFilter
 from strandline.operators.partials import fold_past
+from tests.support import random_text
 
 MB = 1 << 20
 
 
+@pytest.fixture(scope="module")
+def reads() -> list[str]:
+    bases = random_text(random.Random(0), 4_000_000)
+    return [bases[start : start + 1000] for start in range(0, len(bases), 1000)]
+
+
+@pytest.fixture
+def udfs(monkeypatch) -> list[Callable]:
+    """The functions behind the Arrow UDFs that a test defines, so that it can measure them in its own process."""
+    defined, arrow_udf = [], F.arrow_udf
+
+    def recorded(kind: str) -> Callable:
+        return lambda function: defined.append(function) or arrow_udf(kind)(function)
+
+    monkeypatch.setattr(F, "arrow_udf", recorded)
+    return defined
+
+
+def with_peak(compute: Callable, *args) -> tuple:
+    tracemalloc.start()
+    try:
+        return compute(*args), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_large_rows_pass_a_held_table_a_few_at_a_time(spark):
     def sizes(_, batches):
         return ({"n_rows": [len(batch)], "n_bytes": [batch.nbytes]} for batch in batches)
@@ -15,3 +50,11 @@ def test_large_rows_pass_a_held_table_a_few_at_a_time(spark):
     seen = fold_past(spark.range(1), packets, ["id"], sizes, "n_rows long, n_bytes long").collect()
     assert sum(row.n_rows for row in seen) == 300
     assert max(row.n_bytes for row in seen) <= 4 * MB
+
+
+def test_a_large_batch_is_filtered_in_little_memory(spark, reads, udfs):
+    genes, kmers = spark.createDataFrame([(seq,) for seq in reads[::400]], "seq string"), Kmers.of_dna(21)
+    KmerFilter.from_words(KmerFilter.filled_words(genes, kmers, 100_000), kmers, 100_000).may_share_kmer()
+    passes, peak = with_peak(udfs[-1], pa.array([*reads, None, reads[0]]))
+    assert passes.to_pylist() == [*(index % 400 == 0 for index in range(len(reads))), False, True]
+    assert peak < 32 * MB
