@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strandline.functions.kmers import Kmers
 from strandline.operators.kmer_filter import KmerFilter
+from strandline.operators.matching import matcher_for
 from strandline.operators.partials import fold_past
 from tests.support import random_text
 
@@ -58,3 +59,12 @@ def test_a_large_batch_is_filtered_in_little_memory(spark, reads, udfs):
     passes, peak = with_peak(udfs[-1], pa.array([*reads, None, reads[0]]))
     assert passes.to_pylist() == [*(index % 400 == 0 for index in range(len(reads))), False, True]
     assert peak < 32 * MB
+
+
+def test_a_large_batch_is_matched_in_little_memory(spark, reads, udfs):
+    genes = spark.createDataFrame(list(enumerate(reads))[::400], "id long, seq string")
+    matcher_for(genes, "id", Kmers.of_dna(25)).match(genes)
+    found, peak = with_peak(udfs[-1], pa.array([*reads, None, reads[0]]))
+    expected = [(None, 0) if index % 400 else (index, 976) for index in range(len(reads))]
+    assert [tuple(best.values()) for best in found.to_pylist()] == [*expected, (None, 0), (0, 976)]
+    assert peak < 32 * MB
