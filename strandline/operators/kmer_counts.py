@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.arrays import Letters, letters_of, pack, run_offsets, scramble, tally, unpack
+from strandline.functions.arrays import Letters, in_steps, letters_of, pack, run_offsets, scramble, tally, unpack
 from strandline.functions.kmers import Kmers, spell_kmers
 from strandline.operators.joins import lookup
 from strandline.operators.partials import fold_groups, fold_within_tasks
@@ -24,6 +24,8 @@ K = 21
 MIN_COUNT = 2
 BASES_PER_BUCKET = 4_000_000
 BASES_PER_TASK = 32_000_000
+# A graph gains from large buckets, but counting does not, and it takes about a hundred bytes for each code in hand.
+COUNTS_PER_BUCKET = 4
 PACKET = "bucket long, codes binary, counts binary"
 
 Finish = Callable[[dict, np.ndarray, np.ndarray], dict]
@@ -93,18 +95,19 @@ def count_codes(
 ) -> DataFrame:
     """Count the codes that `extract` finds in each sample's reads, and hand every bucket to `finish`.
 
+    A sample is counted in COUNTS_PER_BUCKET times its `n_buckets`, and a slab of reads is as small as one of these.
     Codes that differ only in their lowest `detail_bits` share a bucket. `keep(key, codes, counts)` may choose which
     codes of each slab of reads are worth shuffling. Reads that are counted repeatedly may come from `sized_reads`.
     """
-    bucket_size = BASES_PER_BUCKET
+    slab_size = BASES_PER_BUCKET // COUNTS_PER_BUCKET
 
     def deal(key: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for found in _in_slabs((extract(letters_of(batch["seq"])) for batch in batches), bucket_size):
+        for found in _in_slabs((extract(letters_of(batch["seq"])) for batch in in_steps(batches)), slab_size):
             codes, counts = tally(found)
             if keep:
                 kept = keep(key, codes, counts)
                 codes, counts = codes[kept], counts[kept]
-            yield packets(bucket_of(codes >> detail_bits, key["n_buckets"]), codes, counts)
+            yield packets(bucket_of(codes >> detail_bits, COUNTS_PER_BUCKET * key["n_buckets"]), codes, counts)
 
     rows, n_tasks = reads if isinstance(reads, SizedReads) else sized_reads(reads, sample_sizes(reads))
     return merge_packets(fold_within_tasks(rows, ["sample_id", "n_buckets"], deal, PACKET), finish, columns, n_tasks)
@@ -115,8 +118,8 @@ def _in_slabs(arrays: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
     for array in arrays:
         held.append(array)
         if sum(map(len, held)) >= size:
-            yield np.concatenate(held)
-            held = []
+            slab, held = np.concatenate(held), []
+            yield slab
     if held:
         yield np.concatenate(held)
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strandline.functions.kmers import Kmers
+from strandline.operators.kmer_counts import count_codes
 from strandline.operators.kmer_filter import KmerFilter
 from strandline.operators.matching import matcher_for
 from strandline.operators.partials import fold_past
@@ -68,3 +69,16 @@ def test_a_large_batch_is_matched_in_little_memory(spark, reads, udfs):
     expected = [(None, 0) if index % 400 else (index, 976) for index in range(len(reads))]
     assert [tuple(best.values()) for best in found.to_pylist()] == [*expected, (None, 0), (0, 976)]
     assert peak < 32 * MB
+
+
+def test_a_deep_sample_is_counted_a_million_codes_at_a_time(spark, reads):
+    def in_small_slab(_, codes, counts):
+        return (counts > 0) & (len(codes) < 1_300_000)
+
+    def size(_, codes, counts):
+        return {"n_codes": [len(codes)], "n": [counts.sum()]}
+
+    sample = spark.createDataFrame(pa.table({"sample_id": ["S"] * len(reads), "seq": reads})).coalesce(1)
+    buckets = count_codes(sample, Kmers.of_dna(21).codes, size, "n_codes long, n long", keep=in_small_slab).collect()
+    assert sum(row.n for row in buckets) == 980 * len(reads)
+    assert max(row.n_codes for row in buckets) <= 1_000_000
