@@ -203,8 +203,9 @@ def trim_partial_adapters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 TRIM_PARTIAL_ADAPTERS_SQL = f"""WITH {_READS},
 stretches AS (
-    SELECT read_idx, at_base, substr(seq, at_base, 12) AS overlap, length(overlap) AS size
-    FROM (SELECT read_idx, seq, unnest(range(1, n - 2)) AS at_base FROM usable)),
+    SELECT read_idx, at_base, substr(bases, at_base, 12) AS overlap, length(overlap) AS size
+    FROM (SELECT read_idx, regexp_replace(seq, '[^ACGT]', 'N', 'g') AS bases, unnest(range(1, n - 2)) AS at_base
+          FROM usable)),
 matches AS (
     SELECT *, hamming(overlap, left(adapter, size)) AS wrong FROM stretches, adapters WHERE wrong <= (size >= 8)::INT
     QUALIFY row_number() OVER (PARTITION BY read_idx ORDER BY at_base, wrong, instr('GCT', adapter[1])) = 1),
